@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
-from nextstop.models.inputs import input_vector
+from nextstop.models.inputs import TrainingSet, input_vector
 from nextstop.models.settings import Boosting, Task
 
 VECTOR = "_inputs"
@@ -80,13 +80,20 @@ class Booster:
     n_rounds: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, task: Task, boosting: Boosting) -> Booster:
-        """Fit on numeric rows: log loss for a classifier, squared error for a regressor."""
+    def fit(
+        cls, training: TrainingSet, task: Task, boosting: Boosting, held_out: int | None = None
+    ) -> Booster:
+        """Fit on all folds but `held_out`: by log loss as a classifier, else by squared error."""
+        rows = training.rows
+        if held_out is not None:
+            rows = rows.where(F.col("fold") != held_out)
+            if rows.isEmpty():
+                raise ValueError(f"validating {task.label} takes labelled waves in two folds")
         estimator = (GBTClassifier if task.is_classifier else GBTRegressor)(
             featuresCol=VECTOR,
             leafCol=LEAVES,
             maxIter=boosting.max_rounds,
-            maxDepth=boosting.depth,
+            maxDepth=boosting.depth(training.n_rows),
             stepSize=boosting.learning_rate,
             featureSubsetStrategy=str(float(boosting.feature_fraction)),
             subsamplingRate=boosting.row_fraction,

@@ -34,7 +34,7 @@ class Ensemble:
     def fit(cls, labelled: DataFrame, task: Task, boosting: Boosting = Boosting()) -> Ensemble:
         """A single booster and its vocabulary, from these materialized rows and nothing else."""
         training = TrainingSet.whole(labelled, task, boosting)
-        return cls(task, training.vocabulary, [Booster.fit(training.rows, task, boosting)])
+        return cls(task, training.vocabulary, [Booster.fit(training, task, boosting)])
 
     @property
     def member_columns(self) -> list[str]:
@@ -66,6 +66,11 @@ class Ensemble:
             f"feature string, {columns}, importance double, sort_no bigint",
         )
 
+    def gain_importance(self) -> dict[str, float]:
+        """Each input's mean share of the impurity gain of all grown trees, largest first."""
+        gains = np.mean([booster.model.featureImportances.toArray() for booster in self.boosters], 0)
+        return dict(sorted(zip(self.task.input_names, gains.tolist()), key=lambda pair: -pair[1]))
+
     def save(self, path: str) -> None:
         """Write to a new folder. The description comes last and marks the model as complete."""
         spark = self.vocabulary.entries.sparkSession

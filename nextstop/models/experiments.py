@@ -18,11 +18,12 @@ from nextstop.models.next_action import (
     out_of_fold_scores,
     score_candidates,
 )
-from nextstop.models.settings import NEXT_ACTION, Boosting, Task
+from nextstop.models.settings import NEXT_ACTION, SLACKS, Boosting, Task
 from nextstop.models.validation import cross_validate
 from nextstop.operators.folds import wave_folds
 from nextstop.operators.joins import union_tables
 from nextstop.operators.metrics import mean_abs_error, roc_auc, top1_accuracy, top1_hit, with_total
+from nextstop.operators.ranking import with_blocked_flag
 from nextstop.operators.samples import distinct_dates
 from nextstop.schemas import ALL, CANDIDATE
 from nextstop.session import for_each, small_frame, together
@@ -95,13 +96,25 @@ def feature_source_ablation(
     """Validate the classifier with all features, and without those of each source in turn."""
     tasks = {ALL: NEXT_ACTION}
     tasks.update({f"no_{name}": NEXT_ACTION.without(dropped) for name, dropped in sources.items()})
-    trials = [(task, boosting) for task in tasks.values()]
-    results = _compare(classifier_training_set(features, boosting), trials)
-    return small_frame(
-        features.sparkSession,
-        [(name, len(tasks[name].features), *result) for name, result in zip(tasks, results)],
-        "variant string, n_features int, n_waves bigint, auc double, wave_accuracy double",
-    )
+    return _compare_tasks(classifier_training_set(features, boosting), tasks, boosting)
+
+
+def feature_addition_trials(features: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
+    """Validate the classifier with inputs that trees cannot work out from the usual features.
+
+    `slack` adds the time from the last known action to the order's deadlines, which carries
+    over to later days as epoch seconds do not. `blocked` adds whether a delivery still waits
+    for its pickup.
+    """
+    with_flag = (*NEXT_ACTION.features, "is_blocked")
+    tasks = {
+        "none": NEXT_ACTION,
+        "slack": replace(NEXT_ACTION, differences=SLACKS),
+        "blocked": replace(NEXT_ACTION, features=with_flag),
+        "both": replace(NEXT_ACTION, features=with_flag, differences=SLACKS),
+    }
+    flagged = materialize(with_blocked_flag(features))
+    return _compare_tasks(classifier_training_set(flagged, boosting, tasks["both"]), tasks, boosting)
 
 
 def later_days_backtest(
@@ -122,6 +135,17 @@ def held_out_accuracy(model: Ensemble, labelled: DataFrame, by: Sequence[str] =
     return top1_accuracy(top1_hit(score_candidates(model, labelled, ["target"])), by)
 
 
+def _compare_tasks(
+    training: TrainingSet, tasks: Mapping[str, Task], boosting: Boosting
+) -> DataFrame:
+    results = _compare(training, [(task, boosting) for task in tasks.values()])
+    return small_frame(
+        training.rows.sparkSession,
+        [(name, len(tasks[name].input_names), *result) for name, result in zip(tasks, results)],
+        "variant string, n_features int, n_waves bigint, auc double, wave_accuracy double",
+    )
+
+
 def _compare(training: TrainingSet, trials: Sequence[tuple[Task, Boosting]]) -> list[tuple]:
     """Per trial, its number of waves and its pooled out-of-fold AUC and top-1 accuracy."""
 

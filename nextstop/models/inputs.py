@@ -68,6 +68,7 @@ class TrainingSet:
     """Labelled numeric rows, shuffled and materialized once for all the fits that read them."""
 
     rows: DataFrame
+    n_rows: int
     vocabulary: Vocabulary
 
     @classmethod
@@ -119,4 +120,4 @@ class TrainingSet:
             .repartition(n_partitions, key)
             .sortWithinPartitions(key, *map(numeric_name, task.features))
         )
-        return cls(materialize(shuffled), vocabulary)
+        return cls(materialize(shuffled), n_rows, vocabulary)

@@ -7,18 +7,22 @@ from dataclasses import dataclass, replace
 
 from nextstop.operators.folds import N_FOLDS, SEED
 
+FEWEST_LEAVES = 8
+MOST_LEAVES = 64
+
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of the boosted trees and of their validation.
 
     `max_rounds` trees are grown per fold. The fold's model is then cut at its best validation
-    score, looking no further than `patience` trees past an improvement.
+    score, looking no further than `patience` trees past an improvement. Without `max_leaves`,
+    trees grow with the training rows, from 8 to 64 leaves.
     """
 
     max_rounds: int = 10
     patience: int = 50
-    max_leaves: int = 64
+    max_leaves: int | None = None
     max_depth: int = 10
     learning_rate: float = 0.1
     feature_fraction: float = 0.8
@@ -31,13 +35,17 @@ class Boosting:
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience) < 1:
             raise ValueError("max_rounds and patience must be at least 1")
-        if min(self.max_leaves, self.n_folds) < 2:
+        if self.n_folds < 2 or (self.max_leaves is not None and self.max_leaves < 2):
             raise ValueError("max_leaves and n_folds must be at least 2")
 
-    @property
-    def depth(self) -> int:
-        """MLlib grows whole levels, so the limit on leaves is kept by limiting the depth."""
-        return min(self.max_depth, self.max_leaves.bit_length() - 1)
+    def depth(self, n_rows: int) -> int:
+        """MLlib grows whole levels, so the limit on leaves is kept by limiting the depth.
+
+        It also has no penalty on leaf values and gives its first tree full weight, so large
+        trees overfit few rows. Like a histogram's bins, leaves follow the rows' cube root.
+        """
+        fitting = min(max(int(n_rows ** (1 / 3) / 2), FEWEST_LEAVES), MOST_LEAVES)
+        return min(self.max_depth, (self.max_leaves or fitting).bit_length() - 1)
 
 
 @dataclass(frozen=True)

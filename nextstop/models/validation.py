@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,12 +82,7 @@ def learning_curve(training: TrainingSet, task: Task, boosting: Boosting) -> Dat
 
 
 def _fit_folds(training: TrainingSet, task: Task, boosting: Boosting) -> list[Booster]:
-    def fit(fold: int) -> Booster:
-        others = training.rows.where(F.col("fold") != fold)
-        if others.isEmpty():
-            raise ValueError(f"validating {task.label} takes labelled waves in at least two folds")
-        return Booster.fit(others, task, boosting)
-
+    fit = partial(Booster.fit, training, task, boosting)
     return for_each(training.rows.sparkSession, fit, range(boosting.n_folds))
 
 

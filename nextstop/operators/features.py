@@ -17,7 +17,9 @@ from nextstop.operators.samples import (
     SplitRule,
     assign_ids,
     candidates_with_state,
+    distinct_dates,
     last_state,
+    on_days,
 )
 from nextstop.schemas import COURIER_DAY, LEG, WAVE
 from nextstop.sources.inputs import Lookups
@@ -97,8 +99,8 @@ def features_from_actions(
 def with_leg_length(moves: DataFrame, distances: DataFrame) -> DataFrame:
     """Add `leg_distance`, the shortest measurement of each move's leg. No row is multiplied."""
     moves = materialize(moves)
-    shortest = F.min("leg_distance").alias("leg_distance")
-    return lookup(moves, legs_of(moves, distances).groupBy(*LEG).agg(shortest), LEG)
+    legs = legs_of(moves, on_days(distances, distinct_dates(moves)))
+    return lookup(moves, legs.groupBy(*LEG).agg(F.min("leg_distance").alias("leg_distance")), LEG)
 
 
 def order_deadlines(orders: DataFrame) -> DataFrame:

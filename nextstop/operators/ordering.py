@@ -83,6 +83,12 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def numbers_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Grouping keys in the order that sorts fastest: an id tells rows apart, a day hardly does."""
+    kinds = dict(rows.dtypes)
+    return sorted(keys, key=lambda key: kinds[key] == "string")
+
+
 class OrderedGroups:
     """Groups by `keys` (nulls equal), each ascending by `order` (nulls first).
 
@@ -116,7 +122,7 @@ class OrderedGroups:
     def _windowed(
         self, rows: DataFrame, keys: list[str], measures: dict[str, Measure]
     ) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*self.order)
+        window = Window.partitionBy(*numbers_first(rows, keys)).orderBy(*self.order)
         return rows.withColumns(
             {
                 name: measure.aggregate(measure.value).over(window.rowsBetween(*measure.frame))

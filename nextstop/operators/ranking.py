@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextstop.functions.actions import is_delivery, is_pickup
 from nextstop.operators.joins import lookup
-from nextstop.operators.ordering import annotate_groups, position
+from nextstop.operators.ordering import annotate_groups, numbers_first, position
 from nextstop.schemas import WAVE
 
 
@@ -30,8 +31,9 @@ def best_per_wave(candidates: DataFrame, preference: Sequence[Column], *extra: C
     """Each wave's best row, with `n_candidates` and any `extra` aggregates of the wave."""
     others = [name for name in candidates.columns if name not in WAVE]
     best = F.min_by(F.struct(*others), _sort_key(preference)).alias("_best")
-    waves = candidates.groupBy(*WAVE).agg(best, F.count("*").alias("n_candidates"), *extra)
-    return waves.select(*["_best.*" if name == "_best" else name for name in waves.columns])
+    by_wave = candidates.groupBy(*numbers_first(candidates, WAVE))
+    waves = by_wave.agg(best, F.count("*").alias("n_candidates"), *extra)
+    return waves.select(*WAVE, "_best.*", *waves.drop(*WAVE, "_best").columns)
 
 
 def rank_in_wave(candidates: DataFrame, preference: Sequence[Column]) -> DataFrame:
@@ -46,6 +48,14 @@ def flag_best(candidates: DataFrame, preference: Sequence[Column]) -> DataFrame:
     return ranked.withColumn("label", (F.col("wave_rank") == 1).cast("int")).drop("wave_rank")
 
 
+def with_blocked_flag(candidates: DataFrame) -> DataFrame:
+    """Add `is_blocked`: true on a delivery whose pickup is among its wave's candidates."""
+    order = [*WAVE, "tracking_id"]
+    pickups = candidates.where(is_pickup()).groupBy(order).agg(F.count("*").alias("n_pickups"))
+    is_blocked = is_delivery() & F.isnotnull("n_pickups")
+    return lookup(candidates, pickups, order).withColumn("is_blocked", is_blocked).drop("n_pickups")
+
+
 def next_action_ids(
     labelled: DataFrame, pending: DataFrame, preference: Sequence[Column]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ pending rows. `line_id` alone orders a wave; times never do.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import in_wave, is_pending, is_test, is_train, wave_key
-from nextstop.operators.ordering import OrderedGroups, group_max, group_size, number_rows, position
+from nextstop.operators.ordering import (
+    OrderedGroups,
+    group_max,
+    group_size,
+    number_rows,
+    numbers_first,
+    position,
+)
 from nextstop.schemas import DAY_WAVE, WAVE
 
 # Columns of the last state, and the columns of the last known row that they come from.
@@ -59,6 +67,11 @@ def distinct_dates(rows: DataFrame) -> list[str]:
     return sorted(day for (day,) in rows.select("file_date").distinct().collect())
 
 
+def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The rows of some days, as a filter that reaches the scan and skips the other days' files."""
+    return rows.where(F.col("file_date").isin(list(days)))
+
+
 def sample_order() -> list[Column | str]:
     """Train before test, then by day, courier, wave and line."""
     return [is_test().alias("is_test"), *DAY_WAVE, "line_id"]
@@ -103,7 +116,7 @@ def build_samples(actions: DataFrame, rule: SplitRule = SplitRule()) -> Samples:
 
 def last_state(history: DataFrame) -> DataFrame:
     """Per wave, `n_history` and its last known row. Nulls in that row stay null."""
-    latest = history.groupBy(*WAVE).agg(
+    latest = history.groupBy(*numbers_first(history, WAVE)).agg(
         F.count("*").alias("n_history"), F.max(as_state()).alias("state")
     )
     return latest.select(*WAVE, "n_history", "state.*")

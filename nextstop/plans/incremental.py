@@ -5,15 +5,19 @@ Every function here can be run again on a batch, after a stop or by mistake, wit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import all_present
 from nextstop.functions.days import UNKNOWN_DAY, storage_day_of_text
 from nextstop.operators.joins import lookup, union_tables
-from nextstop.operators.samples import SplitRule, candidate_rows, distinct_dates, split_waves
+from nextstop.operators.samples import (
+    SplitRule,
+    candidate_rows,
+    distinct_dates,
+    on_days,
+    split_waves,
+)
 from nextstop.schemas import CANDIDATE, COURIER_DAY, STOP
 from nextstop.session import together
 from nextstop.sources.tables import Stage, Table
@@ -47,10 +51,6 @@ def day_batches(n_batches: int, *tables: DataFrame) -> list[list[str]]:
     return [days[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
-def on_days(rows: DataFrame, days: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("file_date").isin(list(days)))
-
-
 def upsert_orders(stage: Stage, listings: DataFrame) -> None:
     """Merge listings into `current_orders`, one row per order. Batches may come in any order."""
     current, keyless = _by_file_date(stage, CURRENT_ORDERS), _by_file_date(stage, KEYLESS_ORDERS)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextstop.functions.actions import in_wave, wave_key
-from nextstop.operators.ordering import annotate_groups, position
+from nextstop.operators.ordering import OrderedGroups, position
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER, WAVE, Entity
-from nextstop.session import together
-from nextstop.sources.daily_files import path_dataset, scan_daily
+from nextstop.sources.daily_files import PLACE, path_dataset, scan_daily
 from nextstop.sources.inputs import Lookups
 from nextstop.sources.tables import Stage
 
@@ -20,8 +20,6 @@ ORDERS = "orders"
 DISTANCES = "distances"
 COURIERS = "couriers"
 
-PLACE = ("file_path", "line_no")
-
 # Later rosters also name the vehicle; it is null for the days before.
 COURIER_WITH_VEHICLE = COURIER.extended(vehicle="string")
 
@@ -30,13 +28,11 @@ Roots = Mapping[str, str]
 
 def ingest_actions(roots: Roots, stage: Stage, entity: Entity = ACTION) -> DataFrame:
     """Stage the actions with their `dataset` and with `seq`, their place in the wave."""
-
-    def shape(good: DataFrame) -> DataFrame:
-        rows = annotate_groups(good.withColumn("dataset", path_dataset()), WAVE, PLACE, seq=position())
-        seq = F.when(in_wave(), F.col("seq")).alias("seq")
-        return rows.select(*PLACE, "file_date", "dataset", seq, *entity.columns)
-
-    return _ingest(roots, stage, entity, ACTIONS, shape)
+    lines = _ingest(roots, stage, entity, "action_lines", dataset=path_dataset())
+    placed = OrderedGroups(lines, WAVE, PLACE).annotate(lines, seq=position())
+    seq = F.when(in_wave(), F.col("seq")).alias("seq")
+    rows = placed.select(*PLACE, "file_date", "dataset", seq, *entity.columns)
+    return stage.overwrite(ACTIONS, rows)
 
 
 def ingest_orders(roots: Roots, stage: Stage, entity: Entity = ORDER) -> DataFrame:
@@ -46,11 +42,7 @@ def ingest_orders(roots: Roots, stage: Stage, entity: Entity = ORDER) -> DataFra
 
 def ingest_distances(roots: Roots, stage: Stage, entity: Entity = DISTANCE) -> DataFrame:
     """Stage the legs with their `wave_key`. The lines of this largest input are not shuffled."""
-
-    def shape(good: DataFrame) -> DataFrame:
-        return good.select(*PLACE, "file_date", wave_key().alias("wave_key"), *entity.columns)
-
-    return _ingest(roots, stage, entity, DISTANCES, shape)
+    return _ingest(roots, stage, entity, DISTANCES, wave_key=wave_key())
 
 
 def ingest_couriers(roots: Roots, stage: Stage, entity: Entity = COURIER_WITH_VEHICLE) -> DataFrame:
@@ -74,13 +66,17 @@ def _ingest(
     stage: Stage,
     entity: Entity,
     table: str,
-    shape: Callable[[DataFrame], DataFrame] = lambda good: good,
     keep_undeclared: bool = False,
+    **keys: Column,
 ) -> DataFrame:
+    """Parse an entity's files once, into its table and its quarantine. `keys` follow the day."""
     parsed = scan_daily(stage.spark, roots, entity, keep_undeclared)
-    staged, _ = together(
-        stage.spark,
-        lambda: stage.overwrite(table, shape(parsed.good), declared=list(entity.columns)),
-        lambda: stage.overwrite(f"quarantine/{entity.name}", parsed.bad),
-    )
+    rows = parsed.judged.withColumns(keys)
+    good_columns = dict.fromkeys([*PLACE, "file_date", *keys, *parsed.good.columns])
+    schemas = {
+        f"quarantine/{entity.name}": parsed.bad.schema,
+        table: StructType([rows.schema[name] for name in good_columns]),
+    }
+    is_good = F.isnull("reason").cast("int")
+    _, staged = stage.overwrite_several(rows, is_good, schemas, declared=list(entity.columns))
     return staged

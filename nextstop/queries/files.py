@@ -9,7 +9,7 @@ from nextstop.plans import ingest
 from nextstop.queries.common import new_stage, unpacked_roots
 from nextstop.reports import files
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER, TRAIN
-from nextstop.sources.daily_files import TextFiles
+from nextstop.sources.daily_files import PLACE, TextFiles
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import scratch_folder
 from nextstop.sources.text_files import unpack_lines
@@ -33,7 +33,7 @@ def ingest_distance_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_courier_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all courier files, aligned by column name across changing layouts."""
     staged = ingest.ingest_couriers(unpacked_roots(spark, data_dir, COURIER), new_stage(spark))
-    return staged.select(*ingest.PLACE, "file_date", *ingest.COURIER_WITH_VEHICLE.columns)
+    return staged.select(*PLACE, "file_date", *ingest.COURIER_WITH_VEHICLE.columns)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

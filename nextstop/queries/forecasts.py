@@ -9,10 +9,10 @@ from nextstop.operators.features import ORDER_FEATURES, numbered_features, with_
 from nextstop.operators.ranking import next_action_ids
 from nextstop.operators.samples import STATE_SOURCES, assign_ids, candidates_with_state
 from nextstop.plans import forecast
-from nextstop.plans.ingest import PLACE
 from nextstop.queries.common import new_stage, unpacked_roots
 from nextstop.reports.baselines import nearest_band, nearest_stop_forecast
 from nextstop.schemas import ACTION, DAY_WAVE, LAST_STOP, STOP, TEST, TRAIN, WAVE
+from nextstop.sources.daily_files import PLACE
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.results import write_daily
 from nextstop.sources.scratch import scratch_folder
@@ -36,6 +36,15 @@ def forecast_from_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.select(*dict.fromkeys([*DAY_WAVE, "line_id", *ACTION.columns]))
 
 
+def forecast_relative_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast with each action timed from the courier's last known one, and its error."""
+    inputs, stage = Inputs(spark, data_dir), new_stage(spark)
+    forecast.stage_tables(inputs.actions, inputs.lookups, stage)
+    settings = forecast.ForecastSettings(relative_time=True)
+    done = forecast.forecast_from_stage(spark, stage.root, stage.path("results"), settings)
+    return done.rows.select(*DAY_WAVE, "line_id", *STOP, "expect_time", "mae")
+
+
 def prepare_features_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled candidate feature table, made from the raw files of all four entities."""
     stage = new_stage(spark)

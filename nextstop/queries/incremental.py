@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextstop.operators.samples import on_days
 from nextstop.plans import incremental
-from nextstop.plans.incremental import day_batches, on_days
+from nextstop.plans.incremental import day_batches
 from nextstop.queries.common import new_stage
 from nextstop.sources.inputs import Inputs
 

@@ -56,6 +56,11 @@ def feature_source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.feature_source_ablation(feature_table(spark, data_dir))
 
 
+def feature_addition_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the classifier would gain from deadline slack and from pickup-before-delivery."""
+    return experiments.feature_addition_trials(feature_table(spark, data_dir))
+
+
 def later_days_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on each of the last seven train days, after learning from earlier days only."""
     return experiments.later_days_backtest(feature_table(spark, data_dir))

@@ -38,8 +38,11 @@ def wave_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate joined to its wave's last state, its leg, its order and its courier."""
-    inputs = Inputs(spark, data_dir)
+    """Every candidate joined to its wave's last state, its leg, its order and its courier.
+
+    Any further columns of the distance and courier tables are passed on.
+    """
+    inputs = Inputs(spark, data_dir, all_columns=True)
     rows = features.numbered_features(inputs.actions, inputs.lookups)
     return new_stage(spark).overwrite(FEATURES, rows)
 

@@ -15,7 +15,7 @@ MAX_WAVE_SIZE_SETTING = "spark.nextstop.maxWaveSizePerTask"
 DEFAULT_MAX_WAVE_SIZE = 1_000_000
 
 MIN_BATCH_SIZE = 15_000
-MAX_BATCH_SIZE = 500_000
+MAX_BATCH_SIZE = 150_000
 
 
 class WaveBatches:

@@ -18,10 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.functions.actions import is_delivery, is_pickup
+from nextstop.functions.actions import is_delivery
 from nextstop.operators.joins import lookup
 from nextstop.operators.ordering import annotate_groups, running_sum
-from nextstop.operators.ranking import best_per_wave, lowest
+from nextstop.operators.ranking import best_per_wave, lowest, with_blocked_flag
 from nextstop.operators.samples import pending_candidates
 from nextstop.routing.batches import WaveBatches
 from nextstop.routing.open_waves import (
@@ -32,7 +32,7 @@ from nextstop.routing.open_waves import (
     roll_out_by_joins,
     stop_key,
 )
-from nextstop.schemas import DAY_WAVE, DELIVERY, LEG, PICKUP, STOP
+from nextstop.schemas import DAY_WAVE, LEG, PICKUP, STOP
 from nextstop.sources.scratch import materialize
 
 # The length of each known leg, by the stop it starts at and the stop it ends at.
@@ -97,9 +97,7 @@ class GreedyRoutes:
         legs = materialize(self.batches.oversized(self.legs))
 
         def choose(unvisited: DataFrame) -> DataFrame:
-            blocked = unvisited.where(is_pickup()).withColumn("action_type", F.lit(DELIVERY))
-            stop = [*DAY_WAVE, *STOP]
-            allowed = unvisited.join(blocked.select(stop), stop, "left_anti")
+            allowed = with_blocked_flag(unvisited).where("NOT is_blocked")
             return best_per_wave(lookup(allowed, legs, LEG), lowest(F.col("leg_distance")))
 
         steps = roll_out_by_joins(self.batches.oversized(self.pending), choose)

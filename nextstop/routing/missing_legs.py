@@ -55,26 +55,34 @@ def _without_loops(legs: DataFrame) -> DataFrame:
 
 def _fill_batch(batch: pa.Table) -> pa.Table:
     """Solve a batch of whole waves, those with the same number of stops together."""
-    stop_columns = [*DAY_WAVE, *SOURCE]
-    targets = batch.select([*DAY_WAVE, *TARGET]).rename_columns(stop_columns)
-    ends = pa.concat_tables([batch.select(stop_columns), targets], promote_options="default")
-    coded = ends.to_pandas(strings_to_categorical=True)
-
-    # Stops are numbered in sorted order, so each wave's stops have consecutive numbers.
-    stop_of_end = _group_numbers(coded, stop_columns)
-    an_end_of_stop = np.empty(stop_of_end.max() + 1, int)
+    waves = batch.select(DAY_WAVE)
+    ends = pa.concat_tables(
+        [batch.select(SOURCE), batch.select(TARGET).rename_columns(SOURCE)],
+        promote_options="default",
+    )
+    wave_of_end, stop_of_end = np.tile(_row_codes(waves), 2), _row_codes(ends)
+
+    # Stops are numbered wave by wave, so each wave's stops have consecutive numbers.
+    stop_of_end, stops = pd.factorize(wave_of_end * len(ends) + stop_of_end, sort=True)
+    an_end_of_stop = np.empty(len(stops), int)
     an_end_of_stop[stop_of_end] = np.arange(len(ends))
-    wave_of_stop = _group_numbers(coded.iloc[an_end_of_stop], list(DAY_WAVE))
-    source, target = np.split(stop_of_end, 2)
-    *gaps, lengths = _fill_numbered(wave_of_stop, source, target, batch["leg_distance"].to_numpy())
+    *gaps, lengths = _fill_numbered(
+        wave_of_end[an_end_of_stop], *np.split(stop_of_end, 2), batch["leg_distance"].to_numpy()
+    )
 
-    origins, destinations = (ends.take(an_end_of_stop[stops]) for stops in gaps)
-    columns = [*origins.columns, *destinations.select(SOURCE).columns, pa.array(lengths)]
-    return pa.table(columns, names=[*DISTANCE_KEY, "leg_distance"])
+    start, end = (an_end_of_stop[stop] for stop in gaps)
+    parts = waves.take(start % len(batch)), ends.take(start), ends.take(end)
+    columns = [column for part in parts for column in part.columns]
+    return pa.table([*columns, lengths], names=[*DISTANCE_KEY, "leg_distance"])
 
 
-def _group_numbers(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
-    return rows.groupby(keys, observed=True, sort=True).ngroup().to_numpy()
+def _row_codes(table: pa.Table) -> np.ndarray:
+    """A number below the row count for each row; equal rows get equal numbers."""
+    codes = np.zeros(len(table), int)
+    for column in table.columns:
+        value_codes = column.combine_chunks().dictionary_encode().indices.to_numpy()
+        codes, _ = pd.factorize(codes * len(table) + value_codes)
+    return codes
 
 
 def _fill_numbered(

@@ -26,7 +26,10 @@ BAD_WIDTH = "bad_width"
 BAD_NUMBER = "bad_number"
 
 MAX_UNDECLARED_COLUMNS = 500
-ADDED_COLUMNS = ("file_path", "line_no", "line_text", "reason", "file_date", "dataset")
+
+PLACE = ("file_path", "line_no")
+QUARANTINE_COLUMNS = (*PLACE, "reason", "line_text")
+ADDED_COLUMNS = (*QUARANTINE_COLUMNS, "file_date", "dataset")
 
 
 def is_data_file(*entities: Entity) -> Column:
@@ -46,17 +49,16 @@ def path_entity() -> Column:
 def scan_folder(
     reader: DataFrameReader | DataStreamReader, folder: Location, label: str
 ) -> DataFrame:
-    """The raw lines of the files directly in `folder`, with `<label>/<name>` as `file_path`.
+    """The raw lines of the files directly in `folder`, which go by `<label>/<name>`.
 
     As everywhere in Spark, names starting with `_` or `.` count as unfinished and are skipped.
     """
     encoded_name = F.col("_metadata.file_name")
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
     address = folder.uri.split(":", 1)[1].lstrip("/")
     is_child = F.col("_metadata.file_path").endswith(F.concat(F.lit(f"/{address}/"), encoded_name))
     raw = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
     return raw.where(is_child).select(
-        F.concat(F.lit(f"{label}/"), name).alias("file_path"),
+        F.concat(F.lit(f"{label}/"), encoded_name).alias("encoded_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -64,7 +66,7 @@ def scan_folder(
 
 def no_lines(spark: SparkSession) -> DataFrame:
     """What `scan_folder` gives where there are no files."""
-    return small_frame(spark, [], "file_path string, split_start bigint, line_text string")
+    return small_frame(spark, [], "encoded_path string, split_start bigint, line_text string")
 
 
 @dataclass(frozen=True)
@@ -87,23 +89,26 @@ class TextFiles:
         Large files are read in several splits. A first pass counts each split's lines; a line's
         number is then its place in its split plus the lines of the file's earlier splits.
         """
+        split = ["encoded_path", "split_start"]
         placed = raw.withColumn("place", F.monotonically_increasing_id())
-        so_far = Window.partitionBy("file_path").orderBy("split_start")
+        so_far = Window.partitionBy("encoded_path").orderBy("split_start")
+        decoded = F.url_decode(F.replace("encoded_path", F.lit("+"), F.lit("%2B")))
         splits = materialize(
-            placed.groupBy("file_path", "split_start")
+            placed.groupBy(split)
             .agg(
                 F.min("place").alias("first_place"),
                 F.count("*").alias("n_lines"),
                 F.min_by("line_text", "place").alias("line_text"),
             )
             .withColumn("n_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
+            .withColumn("file_path", decoded)
         )
         splits = broadcast_if_small(splits, *_measure(splits))
         within = F.col("place") - F.col("first_place") + 1
         line_no = F.when(within.between(1, F.col("n_lines")), F.col("n_before") + within).otherwise(
-            F.raise_error(F.concat(F.lit("changed while being read: "), "file_path"))
+            F.raise_error(F.concat(F.lit("changed while being read: "), "encoded_path"))
         )
-        lines = placed.join(splits.drop("line_text"), ["file_path", "split_start"], "left").select(
+        lines = placed.join(splits.drop("line_text"), split, "left").select(
             "file_path", line_no.alias("line_no"), "line_text"
         )
         return cls(lines, _parse_headers(splits.where("n_before = 0")))
@@ -133,10 +138,22 @@ class TextFiles:
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """An entity's non-empty lines after the header: typed `good` ones, and `bad` ones as text."""
+    """An entity's non-empty lines after the header. Bad ones have a `reason` and their text."""
+
+    judged: DataFrame
+
+    @property
+    def good(self) -> DataFrame:
+        return self._filterable().where("reason IS NULL").drop("reason", "line_text")
 
-    good: DataFrame
-    bad: DataFrame
+    @property
+    def bad(self) -> DataFrame:
+        return self._filterable().where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+
+    def _filterable(self) -> DataFrame:
+        # A generator keeps filters on the reason from being pushed under the parsing, where
+        # they would split each line once per column.
+        return self.judged.withColumn("reason", F.explode(F.array("reason")))
 
 
 def parse_lines(files: TextFiles, entity: Entity, keep_undeclared: bool = False) -> ParsedLines:
@@ -145,25 +162,14 @@ def parse_lines(files: TextFiles, entity: Entity, keep_undeclared: bool = False)
     kinds = {**entity.columns, **dict.fromkeys(undeclared, "string")}
     texts = _field_texts(files, entity, list(kinds))
 
-    values = {f"value_{no}": parse_field(F.col(f"text_{no}"), kind) for no, kind in _numbered(kinds)}
-    misfits = [
-        f"(text_{no} IS NOT NULL AND value_{no} IS NULL)"
-        for no, kind in _numbered(kinds)
-        if kind != "string"
-    ]
-    reason = F.when(~F.col("fits_header"), BAD_WIDTH).when(
-        F.expr(" OR ".join(misfits or ["false"])), BAD_NUMBER
-    )
-    # Passing the verdict through a generator keeps the filters below from being pushed under
-    # the projections, where each would split the line once per column.
-    judged = texts.withColumns(values).withColumn("reason", F.explode(F.array(reason)))
-
-    typed = [F.col(f"value_{no}").alias(name) for no, name in enumerate(_column_names(kinds))]
-    day = file_date(F.col("file_path")).alias("file_date")
-    return ParsedLines(
-        good=judged.where("reason IS NULL").select("file_path", "line_no", day, *typed),
-        bad=judged.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "line_text"),
-    )
+    numbered = list(enumerate(kinds.values()))
+    values = {f"value_{no}": parse_field(F.col(f"text_{no}"), kind) for no, kind in numbered}
+    misfits = [f"(text_{no} IS NOT NULL AND value_{no} IS NULL)" for no, _ in numbered]
+    reason = F.when(~F.col("fits_header"), BAD_WIDTH).when(F.expr(" OR ".join(misfits)), BAD_NUMBER)
+    typed = [F.col(value).alias(name) for value, name in zip(values, _column_names(kinds))]
+    bad_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    judged = texts.withColumns(values).withColumn("reason", reason)
+    return ParsedLines(judged.select(*PLACE, "file_date", *typed, "reason", bad_text))
 
 
 def scan_daily(
@@ -197,6 +203,7 @@ def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFram
     """Each data line with `fits_header` and, in `text_<n>`, the field of the n-th name."""
     layouts = files.headers.select(
         "file_path",
+        file_date(F.col("file_path")).alias("file_date"),
         "has_returns",
         F.size("names").alias("width"),
         F.array(*[F.array_position("names", name).cast("int") - 1 for name in names]).alias("at"),
@@ -209,15 +216,13 @@ def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFram
         .where(F.col("line_text") != "")
         .withColumn("fields", split_fields(F.col("line_text")))
     )
-    texts = {
-        f"text_{no}": F.nullif(unquote(F.get("fields", F.col("at")[no])), F.lit(""))
-        for no in range(len(names))
-    }
-    return split.withColumns({**texts, "fits_header": F.size("fields") == F.col("width")})
-
-
-def _numbered(kinds: Mapping[str, str]) -> list[tuple[int, str]]:
-    return list(enumerate(kinds.values()))
+    places = range(len(names))
+    fields = {f"text_{no}": F.get("fields", F.col("at")[no]) for no in places}
+    return (
+        split.withColumns({**fields, "fits_header": F.size("fields") == F.col("width")})
+        .withColumns({name: unquote(F.col(name)) for name in fields})
+        .withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in fields})
+    )
 
 
 def _column_names(header_names: Mapping[str, str]) -> list[str]:

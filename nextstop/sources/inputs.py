@@ -9,6 +9,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER
+
+SCHEMAS = {
+    "wave_actions": f"line_id bigint, {ACTION.ddl}, file_date string, dataset string",
+    "delivery_orders": f"{ORDER.ddl}, file_date string",
+    "stop_distances": f"{DISTANCE.ddl}, file_date string",
+    "courier_days": f"{COURIER.ddl}, file_date string",
+    "file_lines": "file_path string, line_no bigint, line_text string",
+}
+
 
 class Lookups(NamedTuple):
     """The three tables that describe a candidate: its leg, its order and its courier."""
@@ -25,10 +35,11 @@ class Lookups(NamedTuple):
 
 @dataclass(frozen=True)
 class Inputs:
-    """Opens `<data_dir>/<table>.parquet` on demand, with whatever further columns it has."""
+    """Opens `<data_dir>/<table>.parquet` on demand: its declared columns, or `all_columns`."""
 
     spark: SparkSession
     data_dir: str
+    all_columns: bool = False
 
     @property
     def actions(self) -> DataFrame:
@@ -56,4 +67,5 @@ class Inputs:
         return Lookups(self.distances, self.orders, self.couriers)
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.data_dir}/{table}.parquet")
+        reader = self.spark.read if self.all_columns else self.spark.read.schema(SCHEMAS[table])
+        return reader.parquet(f"{self.data_dir}/{table}.parquet")

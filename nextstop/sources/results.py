@@ -15,6 +15,9 @@ from nextstop.sources.text_files import GZIP_SUFFIX, write_csv_files
 
 COMPRESSED_FOLDER = "compressed"
 
+# A predicted time has a fraction.
+RESULT = ACTION.extended(expect_time="double")
+
 
 @dataclass(frozen=True)
 class ResultFiles:
@@ -28,11 +31,11 @@ class ResultFiles:
     def read(self) -> DataFrame:
         """The rows as a consumer sees them, after `file_name` and the `file_date` it gives."""
         if not self.names:
-            return small_frame(self.spark, [], f"file_name string, file_date string, {ACTION.ddl}")
+            return small_frame(self.spark, [], f"file_name string, file_date string, {RESULT.ddl}")
         # A file is split among tasks unless one of its values spans lines.
         rows = self.spark.read.csv(
             [f"{self.folder}/{name}" for name in self.names],
-            schema=ACTION.ddl,
+            schema=RESULT.ddl,
             header=True,
             escape='"',
             lineSep="\n",

@@ -9,8 +9,9 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -26,6 +27,7 @@ FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "nullValue": r"\N",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -36,6 +38,7 @@ FORMAT_OPTIONS = {
 KEPT_VERSIONS = 5
 
 _DAY = "storage_day"
+_VERSION_FOLDER = re.compile(r"v\d+-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -127,17 +130,35 @@ class Table:
         kept = [(day, folder) for day, folder in commit.folders if day not in days]
         self._publish(rows, kept, {**commit.notes, **notes})
 
+    def adopt(self, files: Location, schema: StructType, **notes: Any) -> DataFrame:
+        """`overwrite` with a folder of Parquet files, which is moved in; no folder, no rows."""
+        folder, folders = self._new_folder(), []
+        if files.exists():
+            self.location.make_folder()
+            files.rename(folder)
+            folders.append((UNKNOWN_DAY, folder.name))
+        self._commit(folder, "parquet", schema, folders, notes)
+        return self.read()
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to clear."""
-        used = _top_folders(self.commit) | {"_commits"}
-        return [f"{self.location.path}/{n}" for n in self.location.names() if n not in used]
+        versions = set(filter(_VERSION_FOLDER.fullmatch, self.location.names()))
+        unused = sorted(versions - _top_folders(self.commit))
+        return [f"{self.location.path}/{name}" for name in unused]
 
     def _publish(self, rows: DataFrame, kept: list[tuple[int, str]], notes: dict) -> None:
-        version = self.commit.version + 1
-        folder = OwnFolder(self.location, f"v{version}")
-        folders = kept + self._write(rows, folder)
-        schema = rows.schema.jsonValue()
-        commit = Commit(version, folder.name, self.file_format, schema, folders, notes)
+        folder = self._new_folder()
+        self._commit(folder, self.file_format, rows.schema, kept + self._write(rows, folder), notes)
+
+    def _new_folder(self) -> OwnFolder:
+        return OwnFolder(self.location, f"v{self.commit.version + 1}")
+
+    def _commit(
+        self, folder: OwnFolder, file_format: str, schema: StructType, folders: list, notes: dict
+    ) -> None:
+        """Publish the version after the one this write began with; fail if another writer has."""
+        version = self._recent[-1].version + 1
+        commit = Commit(version, folder.name, file_format, schema.jsonValue(), folders, notes)
         self._commit_file(version).create_text(json.dumps(asdict(commit)))
         self._recent.append(commit)
         self._written.append(folder)
@@ -177,13 +198,12 @@ class Stage:
 
     spark: SparkSession
     root: str
-    file_format: str = "parquet"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str, day: Column | None = None) -> Table:
-        return Table(self.spark, self.path(name), day, self.file_format)
+        return Table(self.spark, self.path(name), day)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -191,3 +211,17 @@ class Stage:
     def overwrite(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace a table and return it as read back."""
         return self.table(name).overwrite(rows, **notes)
+
+    def overwrite_several(
+        self, rows: DataFrame, table_no: Column, schemas: Mapping[str, StructType], **notes: Any
+    ) -> list[DataFrame]:
+        """Replace several tables in one pass: each row goes to the `table_no`-th of `schemas`."""
+        work = OwnFolder(Location(self.spark, self.root), "_writing")
+        try:
+            rows.withColumn("table_no", table_no).write.parquet(work.path, partitionBy="table_no")
+            return [
+                self.table(name).adopt(work / f"table_no={no}", schema, **notes)
+                for no, (name, schema) in enumerate(schemas.items())
+            ]
+        finally:
+            work.remove()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -13,8 +15,8 @@ import duckdb
 from nextstop.queries import sql
 from nextstop.schemas import COURIER, DISTANCE, ORDER
 from nextstop.session import small_frame
-
-TABLES = ("wave_actions", "delivery_orders", "stop_distances", "courier_days", "file_lines")
+from nextstop.sources.inputs import SCHEMAS
+from nextstop.sources.tables import Stage
 
 ACTION_DDL = (
     "line_id bigint, dataset string, file_date string, courier_id bigint, wave_index bigint, "
@@ -51,12 +53,54 @@ def configured(spark, settings):
                 spark.conf.set(name, value)
 
 
+def started(jobs):
+    """Run independent jobs side by side and yield their futures by name, for use in a fixture.
+
+    On small inputs Spark mostly waits between stages, so this shortens the suite a good deal.
+    """
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(job) for name, job in jobs.items()}
+    pool.shutdown(cancel_futures=True)
+
+
+def selected_parameters(request, name):
+    """The values of a parameter among the tests of the current module that are about to run."""
+    own = [item for item in request.session.items if item.module is request.module]
+    calls = [item.callspec.params for item in own if hasattr(item, "callspec")]
+    return [params[name] for params in calls if name in params]
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@dataclass(frozen=True)
+class ShakyStage(Stage):
+    """A stage whose application stops right after a table first commits a new state."""
+
+    states: set = field(default_factory=set)
+
+    def table(self, name, day=None):
+        table = super().table(name, day)
+        replace_days = table.replace_days
+
+        def replace_days_and_stop(rows, days, **notes):
+            replace_days(rows, days, **notes)
+            state = name, str(table.notes), frozenset(table.days())
+            if state not in self.states:
+                self.states.add(state)
+                raise Stopped(name)
+
+        table.replace_days = replace_days_and_stop
+        return table
+
+
 class Database:
     """The tables of a folder in an in-process DuckDB, with the library's shared SQL views."""
 
     def __init__(self, folder):
         self.connection = duckdb.connect()
-        for table in TABLES:
+        for table in SCHEMAS:
             self.connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
 
     def add(self, name, frame):

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from nextstop.schemas import DAY_WAVE, DELIVERY, PICKUP, TEST, TRAIN
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_present(*names: str) -> Column:
     """True where none of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def in_wave() -> Column:

@@ -24,6 +24,19 @@ from nextstop.models.settings import Boosting, Task
 
 VECTOR = "_inputs"
 LEAVES = "_leaves"
+LEAF_TABLE = "_leaf_values"
+
+# MLlib's own outputs, from all trees. They are dropped, so Spark never computes them.
+UNUSED_OUTPUTS = {
+    "predictionCol": "_prediction",
+    "rawPredictionCol": "_margins",
+    "probabilityCol": "_probabilities",
+}
+
+# For each kept tree, the value of the leaf that the row falls in.
+_TREE_VALUES = (
+    f"zip_with({LEAF_TABLE}, slice({LEAVES}, 1, size({LEAF_TABLE})), (tree, no) -> tree[int(no)])"
+)
 
 # MLlib's description of a model: a heading per tree, then its splits and leaves in preorder.
 TREE_HEADING = re.compile(r"Tree \d+ \(weight (\S+)\):")
@@ -101,6 +114,8 @@ class Booster:
             maxBins=boosting.max_bins,
             seed=boosting.seed,
         )
+        for param in filter(estimator.hasParam, UNUSED_OUTPUTS):
+            estimator.set(estimator.getParam(param), UNUSED_OUTPUTS[param])
         label = F.col(task.label).cast("double").alias("label")
         model = estimator.fit(rows.select(input_vector(task).alias(VECTOR), label))
         return cls(task, model, model.getNumTrees)
@@ -125,24 +140,20 @@ class Booster:
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability or value to numeric rows."""
-        margin = F.aggregate(self._leaf_values(), F.lit(0.0), lambda total, value: total + value)
-        prediction = 1 / (1 + F.exp(-2 * margin)) if self.task.is_classifier else margin
-        return self._with_leaves(rows).select(*rows.columns, prediction.alias(name))
+        margin = f"aggregate({_TREE_VALUES}, 0D, (total, value) -> total + value)"
+        probability = f"1 / (1 + exp(-2 * {margin}))"
+        return self._with_column(rows, name, probability if self.task.is_classifier else margin)
 
     def with_staged_margins(self, rows: DataFrame, name: str) -> DataFrame:
         """Add an array of the sum of the first 1, 2, ... trees."""
+        extend = "(sums, value) -> array_append(sums, element_at(sums, -1) + value)"
+        sums = f"aggregate({_TREE_VALUES}, array(0D), {extend})"
+        return self._with_column(rows, name, f"slice({sums}, 2, {self.n_rounds})")
 
-        def extend(sums: Column, value: Column) -> Column:
-            return F.array_append(sums, F.element_at(sums, -1) + value)
-
-        start = F.array(F.lit(0.0)).cast("array<double>")
-        margins = F.slice(F.aggregate(self._leaf_values(), start, extend), 2, self.n_rounds)
-        return self._with_leaves(rows).select(*rows.columns, margins.alias(name))
-
-    def _with_leaves(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(rows.withColumn(VECTOR, input_vector(self.task)))
-
-    def _leaf_values(self) -> Column:
+    def _with_column(self, rows: DataFrame, name: str, expression: str) -> DataFrame:
+        """Add a SQL expression over `_TREE_VALUES`."""
         table = array_literal([tree.leaf_values for tree in self.trees], "array<array<double>>")
-        leaves = F.slice(vector_to_array(F.col(LEAVES)), 1, self.n_rounds).cast("array<int>")
-        return F.zip_with(table, leaves, lambda values, leaf: values[leaf])
+        inputs = rows.withColumns({VECTOR: input_vector(self.task), LEAF_TABLE: table})
+        leaves = self.model.transform(inputs).withColumn(LEAVES, vector_to_array(F.col(LEAVES)))
+        added = leaves.withColumn(name, F.expr(expression))
+        return added.drop(VECTOR, LEAVES, LEAF_TABLE, *UNUSED_OUTPUTS.values())

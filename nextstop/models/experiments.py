@@ -22,7 +22,14 @@ from nextstop.models.settings import NEXT_ACTION, SLACKS, Boosting, Task
 from nextstop.models.validation import cross_validate
 from nextstop.operators.folds import wave_folds
 from nextstop.operators.joins import union_tables
-from nextstop.operators.metrics import mean_abs_error, roc_auc, top1_accuracy, top1_hit, with_total
+from nextstop.operators.metrics import (
+    mean_abs_error,
+    roc_auc,
+    top1_accuracy,
+    top1_hit,
+    with_rows_for,
+    with_total,
+)
 from nextstop.operators.ranking import with_blocked_flag
 from nextstop.operators.samples import distinct_dates
 from nextstop.schemas import ALL, CANDIDATE
@@ -55,14 +62,10 @@ def cross_validation_report(features: DataFrame, boosting: Boosting = Boosting()
         return per_fold.agg(F.count("*").alias("n_labels"), error.alias("mae"))
 
     ranking, timing = together(spark, classify, time)
-    labels = [*map(str, range(boosting.n_folds)), ALL]
-    return (
-        small_frame(spark, [[label] for label in labels], "fold string")
-        .join(ranking, "fold", "left")
-        .join(timing, "fold", "left")
-        .fillna(0, ["n_waves", "n_labels"])
-        .select("fold", "n_waves", "n_labels", "auc", "wave_accuracy", "mae")
+    report = ranking.join(timing, "fold", "left").select(
+        "fold", "n_waves", "n_labels", "auc", "wave_accuracy", "mae"
     )
+    return with_rows_for(report, fold=[*map(str, range(boosting.n_folds)), ALL])
 
 
 def tune_classifier(
@@ -114,7 +117,8 @@ def feature_addition_trials(features: DataFrame, boosting: Boosting = Boosting()
         "both": replace(NEXT_ACTION, features=with_flag, differences=SLACKS),
     }
     flagged = materialize(with_blocked_flag(features))
-    return _compare_tasks(classifier_training_set(flagged, boosting, tasks["both"]), tasks, boosting)
+    training = classifier_training_set(flagged, boosting, tasks["both"])
+    return _compare_tasks(training, tasks, boosting)
 
 
 def later_days_backtest(

@@ -38,28 +38,33 @@ def fit_vocabulary(rows: DataFrame, task: Task) -> Vocabulary:
 
 
 def with_numbers(rows: DataFrame, features: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
-    """Add each feature as a nullable double under its `numeric_name`."""
+    """Add each feature as a nullable number under its `numeric_name`."""
     lacking = [name for name in features if name not in rows.columns]
     if lacking:
         raise ValueError(f"the input lacks the feature columns {lacking}")
-    rows = rows.withColumns({numeric_name(name): F.col(name) for name in features})
-    for name in text_columns(rows, features):
+    texts = text_columns(rows, features)
+    copies = [
+        f"CAST(`{name}` AS {'string' if name in texts else 'double'}) AS `{numeric_name(name)}`"
+        for name in features
+    ]
+    rows = rows.selectExpr("*", *copies)
+    for name in texts:
         rows = vocabulary.encode_column(rows, numeric_name(name), name)
-    numeric = map(numeric_name, features)
-    return rows.withColumns({name: F.col(name).cast("double") for name in numeric})
+    return rows
 
 
 def input_vector(task: Task) -> Column:
     """The feature vector of a row from `with_numbers`."""
-    values = {name: F.col(numeric_name(name)) for name in task.features}
-    inputs = [*values.values(), *[values[left] - values[right] for left, right in task.differences]]
-    return array_to_vector(F.array(*[F.coalesce(value, F.lit(MISSING)) for value in inputs]))
+    values = {name: f"`{numeric_name(name)}`" for name in task.features}
+    inputs = [*values.values(), *[f"{values[a]} - {values[b]}" for a, b in task.differences]]
+    filled = ", ".join(f"coalesce({value}, {MISSING}D)" for value in inputs)
+    return array_to_vector(F.expr(f"array({filled})"))
 
 
 def input_matrix(task: Task, rows: pd.DataFrame) -> np.ndarray:
     """`input_vector` for a batch of rows inside a task."""
     values = {name: rows[numeric_name(name)].to_numpy(float) for name in task.features}
-    inputs = [*values.values(), *[values[left] - values[right] for left, right in task.differences]]
+    inputs = [*values.values(), *[values[a] - values[b] for a, b in task.differences]]
     return np.nan_to_num(np.column_stack(inputs), nan=MISSING)
 
 

@@ -78,15 +78,10 @@ class Vocabulary:
         code = (F.col("rank") - 1).alias("code")
         return cls(materialize(ranked.select("feature", "category", code, "n_train", "n_test")))
 
-    @property
-    def features(self) -> list[str]:
-        return sorted(self._sizes)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace each coded column by its codes. A category not in the table becomes null."""
-        for feature in self.features:
-            if feature in rows.columns:
-                rows = self.encode_column(rows, feature, feature)
+    def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace text columns by their codes. A category not in the table becomes null."""
+        for feature in features:
+            rows = self.encode_column(rows, feature, feature)
         return rows
 
     def encode_column(self, rows: DataFrame, name: str, feature: str) -> DataFrame:
@@ -107,5 +102,5 @@ class Vocabulary:
 
 def label_encode(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Code the text among `features` with one vocabulary over all of `rows`."""
-    rows = materialize(rows)
-    return Vocabulary.fit(rows, text_columns(rows, features)).encode(rows)
+    rows, texts = materialize(rows), text_columns(rows, features)
+    return Vocabulary.fit(rows, texts).encode(rows, texts)

@@ -17,9 +17,9 @@ from nextstop.operators.samples import (
     SplitRule,
     assign_ids,
     candidates_with_state,
-    distinct_dates,
     last_state,
     on_days,
+    rows_per_date,
 )
 from nextstop.schemas import COURIER_DAY, LEG, WAVE
 from nextstop.sources.inputs import Lookups
@@ -48,8 +48,10 @@ def rekey_distance(distances: DataFrame) -> DataFrame:
 
 
 def legs_of(moves: DataFrame, distances: DataFrame) -> DataFrame:
-    """The rekeyed distance rows that `moves` can match: a small share of the table."""
-    return narrow_to(rekey_distance(distances), moves, LEG)
+    """The rekeyed distance rows that materialized `moves` can match: a small share of them."""
+    n_moves = rows_per_date(moves)
+    legs = rekey_distance(on_days(distances, n_moves))
+    return narrow_to(legs, moves, LEG, sum(n_moves.values()))
 
 
 def join_last_state(candidates: DataFrame, history: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def features_from_actions(
 def with_leg_length(moves: DataFrame, distances: DataFrame) -> DataFrame:
     """Add `leg_distance`, the shortest measurement of each move's leg. No row is multiplied."""
     moves = materialize(moves)
-    legs = legs_of(moves, on_days(distances, distinct_dates(moves)))
+    legs = legs_of(moves, distances)
     return lookup(moves, legs.groupBy(*LEG).agg(F.min("leg_distance").alias("leg_distance")), LEG)
 
 

@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextstop.functions.actions import quoted
+
 BROADCAST_BYTES_SETTING = "spark.nextstop.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 # What a row of a broadcast hash table takes beyond its text.
 ROW_OVERHEAD_BYTES = 96
@@ -24,20 +26,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     tag = _key_hash(rows, table, keys)
     joined = rows.withColumn("_key", tag).join(table.withColumn("_key", tag), ["_key", *keys], how)
-    return joined.select(*rows.columns, *[name for name in table.columns if name not in keys])
+    names = [*rows.columns, *[name for name in table.columns if name not in keys]]
+    return joined.selectExpr(*map(quoted, names))
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
     """Discard rows of a large table whose key is not in `wanted`, ahead of an exact join.
 
-    Only 64-bit hashes are compared, so Spark can broadcast them for far larger inputs than it
-    could whole keys, and shuffles beyond its threshold. A collision keeps a needless row.
+    Only 64-bit hashes are compared; a collision keeps a needless row. The hashes are broadcast
+    if `n_wanted`, the counted rows of `wanted`, allows it, and the table is shuffled otherwise.
     """
     tag = _key_hash(table, wanted, keys)
-    return table.join(wanted.select(tag.alias("_wanted")), tag == F.col("_wanted"), "left_semi")
+    hashes = broadcast_if_small(wanted.select(tag.alias("_wanted")), n_wanted)
+    return table.join(hashes, tag == F.col("_wanted"), "left_semi")
 
 
-def broadcast_if_small(table: DataFrame, n_rows: int, text_bytes: int) -> DataFrame:
+def broadcast_if_small(table: DataFrame, n_rows: int, text_bytes: int = 0) -> DataFrame:
     """Mark a table of measured size for broadcast if it fits, else for a shuffle join."""
     conf = table.sparkSession.conf
     limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -54,4 +58,4 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     differing = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
     if differing:
         raise TypeError(f"join keys must have the same type on both sides: {differing}")
-    return F.xxhash64(*keys)
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))})")

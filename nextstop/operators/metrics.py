@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nextstop.operators.ordering import annotate_groups, running_sum
 from nextstop.schemas import ALL, WAVE
+from nextstop.session import small_frame
 
 
 def with_total(rows: DataFrame, name: str) -> DataFrame:
@@ -16,6 +17,17 @@ def with_total(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(F.col(name).cast("string"), F.lit(ALL))))
 
 
+def with_rows_for(report: DataFrame, **labels: Sequence[str]) -> DataFrame:
+    """Make sure a report has rows with these labels, even if no input row bears on them.
+
+    In such a row the counts, whose names start with `n_`, are 0 and other figures are null.
+    """
+    ddl = ", ".join(f"{name} string" for name in labels)
+    wanted = small_frame(report.sparkSession, zip(*labels.values()), ddl)
+    counts = [name for name in report.columns if name.startswith("n_")]
+    return report.join(wanted, list(labels), "full").fillna(0, counts)
+
+
 def class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """`n_positive` and `n_negative` rows per group and distinct `score`."""
     return scored.groupBy(*by, "score").agg(
@@ -48,16 +60,9 @@ def top1_hit(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = list(dict.fromkeys([*by, *WAVE]))
     tied = F.col("n_positive") + F.col("n_negative")
-    return (
-        class_counts(scored, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum(tied).alias("n_candidates"),
-            F.max_by(F.col("n_positive") / tied, F.coalesce("score", F.lit(float("-inf")))).alias(
-                "hit"
-            ),
-        )
-    )
+    hit = F.max_by(F.col("n_positive") / tied, F.coalesce("score", F.lit(float("-inf"))))
+    per_wave = class_counts(scored, keys).groupBy(*keys)
+    return per_wave.agg(F.sum(tied).alias("n_candidates"), hit.alias("hit"))
 
 
 def top1_accuracy(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:

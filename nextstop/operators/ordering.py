@@ -11,17 +11,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal, with_search_position
 from nextstop.sources.scratch import materialize
 
-SLICE_ROWS_SETTING = "spark.nextstop.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+GROUP_ROWS_SETTING = "spark.nextstop.groupRowsPerTask"
+DEFAULT_GROUP_ROWS = 250_000
+
+# A group near that limit is cut into this many slices, which lets them even out over the tasks.
+SLICES_AT_LIMIT = 5
 
 # Cuts come from a sample of at most MAX_DRAWS rows, one cut per DRAWS_PER_SLICE of them. That
-# bounds both broadcast tables, the cuts and the carried aggregates, to some 30,000 rows.
+# bounds both broadcast tables, the cuts and the carried aggregates, to under 30,000 rows.
 DRAWS_PER_SLICE = 10
 MAX_DRAWS = 200_000
 
@@ -78,11 +81,6 @@ def group_size() -> Measure:
     return group_sum(F.lit(1))
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one group a task is given."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 def numbers_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Grouping keys in the order that sorts fastest: an id tells rows apart, a day hardly does."""
     kinds = dict(rows.dtypes)
@@ -106,15 +104,14 @@ class OrderedGroups:
         """Add one column per measure."""
         if not self._most_cuts:
             return self._windowed(rows, self.keys, measures)
-        sliced = self._sliced(rows)
         combined = {
             name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, measure in measures.items()
         }
         return (
-            self._windowed(sliced, [*self.keys, "_slice"], measures)
+            self._windowed(self._sliced(rows), [*self.keys, "_slice"], measures)
             .withColumn("_group", F.struct(*self.keys))
-            .join(F.broadcast(self._carried(sliced, measures)), ["_group", "_slice"], "left")
+            .join(F.broadcast(self._carried(rows, measures)), ["_group", "_slice"], "left")
             .withColumns(combined)
             .select(*rows.columns, *measures)
         )
@@ -140,10 +137,12 @@ class OrderedGroups:
         is_cut = F.col("_cuts").isNotNull()
         return placed.select(*rows.columns, F.when(is_cut, F.col("_range")).alias("_slice"))
 
-    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Per slice, what the group's other slices contribute to each measure."""
+        is_large = F.struct(*self.keys) == F.col("_group")
+        large = rows.join(F.broadcast(self._cuts.select("_group")), is_large, "left_semi")
         per_slice = (
-            sliced.where(F.col("_slice").isNotNull())
+            self._sliced(large)
             .groupBy(F.struct(*self.keys).alias("_group"), "_slice")
             .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
         )
@@ -159,17 +158,18 @@ class OrderedGroups:
         return materialize(per_slice.select("_group", "_slice", *carried))
 
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        n_rows, limit = rows.count(), slice_rows(rows.sparkSession)
-        if n_rows <= 2 * limit:
+        n_rows = rows.count()
+        limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+        if n_rows <= limit:
             return None, 0
-        share = min(1.0, DRAWS_PER_SLICE / limit, 0.9 * MAX_DRAWS / n_rows)
+        share = min(1.0, SLICES_AT_LIMIT * DRAWS_PER_SLICE / limit, 0.9 * MAX_DRAWS / n_rows)
         draws = (
             rows.select(F.struct(*self.keys).alias("_group"), F.struct(*self.order).alias("_at"))
             .sample(share, seed=0)
             .limit(MAX_DRAWS)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_list("_at")).alias("_draws"))
-            .where(F.size("_draws") > 2 * DRAWS_PER_SLICE)
+            .where(F.size("_draws") > SLICES_AT_LIMIT * DRAWS_PER_SLICE / 2)
         )
         spaced = F.filter("_draws", lambda _, place: (place + 1) % DRAWS_PER_SLICE == 0)
         cuts = materialize(draws.select("_group", spaced.alias("_cuts")))

@@ -62,9 +62,13 @@ def filter_split(rows: DataFrame, dataset: str) -> DataFrame:
     return rows.where(F.col("dataset") == dataset)
 
 
+def rows_per_date(rows: DataFrame) -> dict[str, int]:
+    """The number of rows of each day present. The calendar bounds the number of days."""
+    return dict(rows.groupBy("file_date").count().collect())
+
+
 def distinct_dates(rows: DataFrame) -> list[str]:
-    """The days present, in order. The calendar bounds their number."""
-    return sorted(day for (day,) in rows.select("file_date").distinct().collect())
+    return sorted(rows_per_date(rows))
 
 
 def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import is_test, is_train
+from nextstop.functions.days import file_date
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.next_action import validate_classifier
 from nextstop.queries.common import dataset_roots, feature_table, new_stage
@@ -26,10 +27,11 @@ from nextstop.streaming.sessions import CourierSessions
 
 
 def stream_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of the action files, each loaded once as it lands, in no particular order."""
+    """Daily totals of the action files, each loaded once as it lands."""
     lines = Inputs(spark, data_dir).file_lines.where(is_data_file(ACTION))
+    lines = lines.withColumn("file_date", F.coalesce(file_date(F.col("file_path")), F.lit("")))
     stage, folder = new_stage(spark), scratch_folder(spark, "files")
-    delivery = F.pmod(F.xxhash64("file_path"), N_DELIVERIES)
+    delivery = delivery_by_day(lines)
     for delivery_no in range(N_DELIVERIES):
         unpack_lines(lines.where(delivery == delivery_no), folder)
         stream = watch_action_folders(spark, dataset_roots(folder))

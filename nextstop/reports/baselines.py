@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from nextstop.functions.actions import is_delivery, is_pickup, is_timed
 from nextstop.operators.features import order_deadlines, with_leg_length
 from nextstop.operators.joins import lookup
-from nextstop.operators.metrics import mean_abs_error, roc_auc, top1_accuracy, top1_hit, with_total
+from nextstop.operators.metrics import (
+    mean_abs_error,
+    roc_auc,
+    top1_accuracy,
+    top1_hit,
+    with_rows_for,
+    with_total,
+)
 from nextstop.operators.ordering import group_min
 from nextstop.operators.ranking import best_per_wave, flag_best, lowest
 from nextstop.operators.samples import (
@@ -17,7 +24,7 @@ from nextstop.operators.samples import (
     ordered_waves,
     pending_candidates,
 )
-from nextstop.schemas import COURIER_DAY, TRAIN, UNKNOWN_LEG_METRES, WAVE
+from nextstop.schemas import ALL, COURIER_DAY, TRAIN, UNKNOWN_LEG_METRES, WAVE
 
 TYPICAL_METRES_PER_SECOND = 4.0
 DISTANCE_BAND_METRES = 500
@@ -52,13 +59,14 @@ def flag_most_urgent(actions: DataFrame, orders: DataFrame) -> DataFrame:
 
 def nearness_accuracy(actions: DataFrame, distances: DataFrame) -> DataFrame:
     """Per day and overall, how often the nearest stop is the true next action."""
-    hits = top1_hit(_scored_by_nearness(actions, distances))
-    return top1_accuracy(with_total(hits, "file_date"), ["file_date"])
+    hits = with_total(top1_hit(_scored_by_nearness(actions, distances)), "file_date")
+    return with_rows_for(top1_accuracy(hits, ["file_date"]), file_date=[ALL])
 
 
 def nearness_auc(actions: DataFrame, distances: DataFrame) -> DataFrame:
     """Per day and overall, the ROC AUC of nearness as a score for the next action."""
-    return roc_auc(with_total(_scored_by_nearness(actions, distances), "file_date"), ["file_date"])
+    scored = with_total(_scored_by_nearness(actions, distances), "file_date")
+    return with_rows_for(roc_auc(scored, ["file_date"]), file_date=[ALL])
 
 
 def nearness_rank_profile(actions: DataFrame, distances: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def travel_time_error(actions: DataFrame, distances: DataFrame, couriers: DataFr
     rows = lookup(with_leg_length(true_next, distances), speeds, COURIER_DAY)
     usable = is_timed() & (F.col("last_time") > 0) & (F.col("speed") > 0)
     arrival = F.when(usable, F.col("last_time") + F.try_divide("leg_distance", "speed"))
-    return (
+    errors = (
         with_total(rows.withColumn("arrival", arrival), "file_date")
         .groupBy("file_date")
         .agg(
@@ -92,6 +100,7 @@ def travel_time_error(actions: DataFrame, distances: DataFrame, couriers: DataFr
             mean_abs_error(F.col("expect_time"), F.col("arrival")).alias("mae"),
         )
     )
+    return with_rows_for(errors, file_date=[ALL])
 
 
 def _train_candidates(actions: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from nextstop.functions.actions import all_present, is_test, is_train
 from nextstop.operators.features import legs_of
 from nextstop.operators.joins import lookup, union_tables
+from nextstop.operators.metrics import with_rows_for
 from nextstop.operators.ordering import annotate_groups, group_sum, running_sum
 from nextstop.schemas import COURIER_DAY, DATASETS, DAY_WAVE, DISTANCE_KEY, LEG, STOP, WAVE
-from nextstop.session import for_each, small_frame
+from nextstop.session import for_each
 from nextstop.sources.inputs import Lookups
 from nextstop.sources.scratch import materialize
 from nextstop.sources.tables import Stage
@@ -80,7 +81,7 @@ def join_coverage(stated: DataFrame, lookups: Lookups) -> DataFrame:
 
     Matches are counted per key first, so the multiplied rows are never built.
     """
-    rows = stated = materialize(stated.select(*WAVE, "last_line_id", *LEG[len(DAY_WAVE) :]))
+    rows = stated = materialize(stated.select("dataset", "last_line_id", *LEG))
     for name, table, key in (
         ("n_legs", legs_of(stated, lookups.distances), LEG),
         ("n_listings", lookups.orders, ["tracking_id"]),
@@ -109,16 +110,14 @@ def distance_matrix_audit(actions: DataFrame, distances: DataFrame) -> DataFrame
     target = _stop("target_tracking_id", "target_type")
     out = F.min(F.when(source < target, F.col("leg_distance")))
     back = F.min(F.when(source > target, F.col("leg_distance")))
-    lopsided = (out > LOPSIDED_FACTOR * back).cast("int") + (back > LOPSIDED_FACTOR * out).cast("int")
+    directions = (out, back), (back, out)
+    known = sum(leg.isNotNull().cast("int") for leg, _ in directions)
+    lopsided = sum((leg > LOPSIDED_FACTOR * reverse).cast("int") for leg, reverse in directions)
+    low, high = F.least(source, target).alias("low"), F.greatest(source, target).alias("high")
     pairs = (
         distances.where(all_present(*DISTANCE_KEY, "leg_distance") & (source != target))
-        .groupBy(
-            *DAY_WAVE, F.least(source, target).alias("low"), F.greatest(source, target).alias("high")
-        )
-        .agg(
-            (out.isNotNull().cast("int") + back.isNotNull().cast("int")).alias("known"),
-            lopsided.alias("lopsided"),
-        )
+        .groupBy(*DAY_WAVE, low, high)
+        .agg(known.alias("known"), lopsided.alias("lopsided"))
     )
     pairs = lookup(pairs, stops.withColumnRenamed("stop", "low"), [*DAY_WAVE, "low"], "inner")
     pairs = lookup(pairs, stops.withColumnRenamed("stop", "high"), [*WAVE, "high"], "inner")
@@ -163,9 +162,9 @@ def feature_drift(features: DataFrame, names: Sequence[str] = DRIFT_FEATURES) ->
         F.try_divide(F.sum(F.col("value") * n_valued), F.sum(n_valued)).alias(f"{name}_mean")
         for name, n_valued in valued.items()
     ]
-    drift = cumulated.groupBy("feature").agg(*null_shares, *means, F.max(F.abs(gap)).alias("max_gap"))
-    every = small_frame(features.sparkSession, [[name] for name in names], "feature string")
-    return every.join(drift, "feature", "left")
+    max_gap = F.max(F.abs(gap)).alias("max_gap")
+    drift = cumulated.groupBy("feature").agg(*null_shares, *means, max_gap)
+    return with_rows_for(drift, feature=names)
 
 
 def _stop(order: str, kind: str) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.actions import all_present
 from nextstop.functions.arrays import array_literal, with_search_position
-from nextstop.operators.metrics import roc_auc, with_total
-from nextstop.session import small_frame
+from nextstop.operators.metrics import roc_auc, with_rows_for, with_total
 from nextstop.sources.scratch import materialize
 
 # A whole-table summary is merged from one summary per task, so the tasks are limited.
@@ -135,9 +134,7 @@ def binned_auc(labelled: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
     placed = with_search_position(with_cuts, "place", F.col("cuts"), F.col("value"), AUC_BINS - 1)
     on_cut = F.get("cuts", F.col("place") - 1).eqNullSafe(F.col("value"))
     binned = placed.withColumn("score", on_cut.cast("int") - 2 * F.col("place"))
-    every = small_frame(labelled.sparkSession, [[name] for name in signals], "signal_name string")
-    found = every.join(roc_auc(binned, ["signal_name"]), "signal_name", "left")
-    return found.fillna(0, ["n_positive", "n_negative"])
+    return with_rows_for(roc_auc(binned, ["signal_name"]), signal_name=list(signals))
 
 
 def _even_cuts(value: Column, n_bins: int) -> Column:

@@ -18,6 +18,7 @@ from nextstop.functions.actions import (
     is_train,
     wave_key,
 )
+from nextstop.operators.metrics import with_rows_for
 from nextstop.operators.ordering import OrderedGroups, group_min, max_before, running_sum
 from nextstop.operators.samples import SplitRule, ordered_waves
 from nextstop.schemas import ALL, DAY_WAVE, STOP, WAVE
@@ -41,7 +42,7 @@ def split_counts(actions: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame
         _sum_if(in_wave() & ~kept, size).alias("n_short"),
         _sum_if(~in_wave(), size).alias("n_keyless"),
     )
-    return counts.fillna(ALL)
+    return with_rows_for(counts.fillna(ALL), dataset=[ALL], file_date=[ALL])
 
 
 def split_ratio_comparison(actions: DataFrame, percents: Sequence[int] = (55, 60)) -> DataFrame:
@@ -96,6 +97,7 @@ def wave_summary(actions: DataFrame) -> DataFrame:
     """Per wave, its size, its time span and the number of orders on board at most and at last."""
     time = F.when(is_timed(), F.col("expect_time"))
     moves_load = is_timed() & F.col("tracking_id").isNotNull()
+    first_moving_line = F.min(F.when(moves_load, F.col("line_id")))
     stops = (
         actions.where(in_wave())
         .groupBy(*WAVE, *STOP)
@@ -103,9 +105,7 @@ def wave_summary(actions: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.min(time).alias("start_time"),
             F.max(time).alias("end_time"),
-            F.coalesce(F.min(F.when(moves_load, F.col("line_id"))), F.min("line_id")).alias(
-                "line_id"
-            ),
+            F.coalesce(first_moving_line, F.min("line_id")).alias("line_id"),
             F.bool_or(moves_load).alias("moves_load"),
         )
     )

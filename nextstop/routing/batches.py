@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nextstop.operators.joins import union_tables
+from nextstop.operators.joins import broadcast_if_small, union_tables
 from nextstop.schemas import DAY_WAVE
 from nextstop.sources.scratch import materialize
 
@@ -34,7 +34,8 @@ class WaveBatches:
         total, n_oversized = sizes.agg(F.sum(F.when(fits, size)), F.count_if(~fits)).first()
         self.has_oversized = n_oversized > 0
         if self.has_oversized:
-            self._oversized = materialize(sizes.where(~fits).select(*DAY_WAVE))
+            waves = materialize(sizes.where(~fits).select(*DAY_WAVE))
+            self._oversized = broadcast_if_small(waves, n_oversized)
 
         cores, total = spark.sparkContext.defaultParallelism, total or 1
         self._n_batches = max(

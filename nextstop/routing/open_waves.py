@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nextstop.functions.actions import all_present, wave_key
 from nextstop.operators.features import rekey_distance
 from nextstop.operators.joins import lookup, narrow_to
-from nextstop.operators.samples import distinct_dates, on_days
+from nextstop.operators.samples import on_days, rows_per_date
 from nextstop.schemas import DAY_WAVE, LAST_STOP, LEG, STOP
 from nextstop.sources.scratch import materialize, scratch_folder
 
@@ -37,9 +37,11 @@ def move_keys() -> list[Column]:
 def legs_ahead(pending: DataFrame, distances: DataFrame) -> DataFrame:
     """The rekeyed distance rows to a pending stop, from another or from the last known one."""
     origins = pending.select(*DAY_WAVE, *LAST_STOP).union(pending.select(*DAY_WAVE, *STOP))
-    legs = rekey_distance(on_days(distances, distinct_dates(pending))).where(all_present(*LEG))
-    to_pending = narrow_to(legs, pending, [*DAY_WAVE, *STOP])
-    return narrow_to(to_pending, origins, [*DAY_WAVE, *LAST_STOP])
+    per_day = rows_per_date(pending)
+    n_pending = sum(per_day.values())
+    legs = rekey_distance(on_days(distances, per_day)).where(all_present(*LEG))
+    to_pending = narrow_to(legs, pending, [*DAY_WAVE, *STOP], n_pending)
+    return narrow_to(to_pending, origins, [*DAY_WAVE, *LAST_STOP], 2 * n_pending)
 
 
 def roll_out_by_joins(pending: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -7,8 +7,10 @@ not fit its type; bad lines are set aside with a reason and never stop a load.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +36,10 @@ ADDED_COLUMNS = (*QUARANTINE_COLUMNS, "file_date", "dataset")
 
 def is_data_file(*entities: Entity) -> Column:
     """True where `file_path` lies directly in `<dataset>/<entity>/`; by default any entity's."""
-    names = "|".join(rf"\Q{entity.name}\E" for entity in entities or ENTITIES)
-    return F.col("file_path").rlike(rf"\A({'|'.join(DATASETS)})/({names})/[^/]+\z")
+    path = F.col("file_path")
+    folders = [f"{dataset}/{e.name}/" for dataset in DATASETS for e in entities or ENTITIES]
+    is_below = reduce(operator.or_, map(path.startswith, folders))
+    return is_below & (F.substring_index(path, "/", 3) == path)
 
 
 def path_dataset() -> Column:

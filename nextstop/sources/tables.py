@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -37,6 +37,8 @@ FORMAT_OPTIONS = {
 # Readers of this many recent versions can finish while the writer moves on.
 KEPT_VERSIONS = 5
 
+MAX_FOLDERS_PER_DAY = 64
+
 _DAY = "storage_day"
 _VERSION_FOLDER = re.compile(r"v\d+-[0-9a-f]+")
 
@@ -121,8 +123,12 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows and update notes, in one commit."""
-        self.replace_days(rows, (), **notes)
+        """Add rows and update notes, in one commit. Days in many pieces are compacted with it."""
+        pieces = Counter(day for day, _ in self.commit.folders if self.day is not None)
+        crowded = {day for day, n_pieces in pieces.items() if n_pieces >= MAX_FOLDERS_PER_DAY}
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        self.replace_days(rows, crowded, **notes)
 
     def replace_days(self, rows: DataFrame, days: Collection[int], **notes: Any) -> None:
         """Drop the stored rows of `days`, add `rows` and update notes, in one commit."""
@@ -130,16 +136,6 @@ class Table:
         kept = [(day, folder) for day, folder in commit.folders if day not in days]
         self._publish(rows, kept, {**commit.notes, **notes})
 
-    def adopt(self, files: Location, schema: StructType, **notes: Any) -> DataFrame:
-        """`overwrite` with a folder of Parquet files, which is moved in; no folder, no rows."""
-        folder, folders = self._new_folder(), []
-        if files.exists():
-            self.location.make_folder()
-            files.rename(folder)
-            folders.append((UNKNOWN_DAY, folder.name))
-        self._commit(folder, "parquet", schema, folders, notes)
-        return self.read()
-
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to clear."""
         versions = set(filter(_VERSION_FOLDER.fullmatch, self.location.names()))
@@ -150,6 +146,16 @@ class Table:
         folder = self._new_folder()
         self._commit(folder, self.file_format, rows.schema, kept + self._write(rows, folder), notes)
 
+    def _adopt(self, files: Location, schema: StructType, **notes: Any) -> DataFrame:
+        """`overwrite` with a folder of Parquet files, which is moved in; no folder, no rows."""
+        folder, folders = self._new_folder(), []
+        if files.exists():
+            self.location.make_folder()
+            files.rename(folder)
+            folders.append((UNKNOWN_DAY, folder.name))
+        self._commit(folder, "parquet", schema, folders, notes)
+        return self.read()
+
     def _new_folder(self) -> OwnFolder:
         return OwnFolder(self.location, f"v{self.commit.version + 1}")
 
@@ -220,7 +226,7 @@ class Stage:
         try:
             rows.withColumn("table_no", table_no).write.parquet(work.path, partitionBy="table_no")
             return [
-                self.table(name).adopt(work / f"table_no={no}", schema, **notes)
+                self.table(name)._adopt(work / f"table_no={no}", schema, **notes)
                 for no, (name, schema) in enumerate(schemas.items())
             ]
         finally:

@@ -135,7 +135,7 @@ class PickupDeliveryPairs(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         days = {day + offset for day in self.seen.days_of(batch) for offset in (-1, 0, 1)}
-        earlier = narrow_to(self.seen.read_like(batch, days), batch, self.KEY)
+        earlier = narrow_to(self.seen.read_like(batch, days), batch, self.KEY, batch.count())
         pairs = self._pair(batch, batch.unionByName(earlier)).union(self._pair(earlier, batch))
         # Pairs are committed first, so they are never made from a `seen` that has this batch.
         append_batch(self.pairs, pairs, batch_id)

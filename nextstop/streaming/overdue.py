@@ -9,7 +9,6 @@ from nextstop.functions.actions import is_delivery, is_timed
 from nextstop.functions.days import storage_day, storage_day_of_time
 from nextstop.operators.features import order_deadlines
 from nextstop.operators.joins import narrow_to
-from nextstop.session import together
 from nextstop.sources.scratch import materialize
 from nextstop.sources.tables import Stage
 from nextstop.streaming.job import StreamJob, has_batch
@@ -52,20 +51,17 @@ class OverdueOrders(StreamJob):
         return alerts.select("tracking_id", "promise_time", "deliver_time", seconds, "status")
 
     def _update_orders(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.orders.notes.get("clock")
+        latest = F.greatest(F.max("expect_time"), F.lit(before))
+        n_lines, clock = batch.agg(F.count("*"), latest).first()
+        promises = order_deadlines(narrow_to(self.listings, batch, ["tracking_id"], n_lines))
         first_delivery = F.min("deliver_time").alias("deliver_time")
-        promises = order_deadlines(narrow_to(self.listings, batch, ["tracking_id"]))
-        promised = (
+        changes = materialize(
             batch.groupBy("tracking_id")
             .agg(first_delivery)
             .join(promises.where(F.isnotnull("promise_time")), "tracking_id")
             .select("tracking_id", "promise_time", "deliver_time")
         )
-        before = self.orders.notes.get("clock")
-        changes, (clock,) = together(
-            batch.sparkSession,
-            lambda: materialize(promised),
-            batch.agg(F.greatest(F.max("expect_time"), F.lit(before))).first,
-        )
         days = self.orders.days_of(changes)
         passed = range(storage_day(before or 0), storage_day(clock or 0) + 1)
         merged = self.orders.read_like(changes, days).unionByName(changes)

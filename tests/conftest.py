@@ -1,7 +1,7 @@
 import pytest
 
 from nextstop.operators.joins import BROADCAST_BYTES_SETTING
-from nextstop.operators.ordering import SLICE_ROWS_SETTING
+from nextstop.operators.ordering import GROUP_ROWS_SETTING
 from nextstop.session import build_session
 from nextstop.sources.tables import Stage
 from tests.odd_tables import write_odd_tables
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 def strained(spark):
     """A session that treats small data as huge: groups are sliced and lookups are shuffled."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "10")
+    session.conf.set(GROUP_ROWS_SETTING, "10")
     session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

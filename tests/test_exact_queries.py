@@ -7,15 +7,35 @@ import pytest
 from nextstop.queries import sql
 from nextstop.queries.catalog import QUERIES
 from nextstop.sources.scratch import materialize
+from tests.odd_tables import write_tables
 from tests.support import Database, data_dir, selected_parameters, started
 
 CASES = [f"{tables}:{name}" for tables in ("sample", "odd") for name in sql.names()]
+CASES += [
+    f"empty:{name}"
+    for name in (
+        "baseline_wave_accuracy",
+        "encode_feature_matrix",
+        "split_counts",
+        "stream_action_files",
+        "stream_wave_state",
+        "train_test_drift",
+        "upsert_daily_orders",
+        "write_daily_results",
+    )
+]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, strained, odd_dir):
+def results(request, spark, strained, odd_dir, tmp_path_factory):
     """The sample tables get the usual plans; the odd ones get the plans meant for huge data."""
-    setups = {"sample": (spark, data_dir("sf0.001")), "odd": (strained, odd_dir)}
+    empty_dir = tmp_path_factory.mktemp("empty")
+    write_tables(empty_dir, {})
+    setups = {
+        "sample": (spark, data_dir("sf0.001")),
+        "odd": (strained, odd_dir),
+        "empty": (spark, str(empty_dir)),
+    }
 
     def run(tables, name):
         session, folder = setups[tables]

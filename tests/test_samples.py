@@ -129,7 +129,7 @@ def test_a_stored_vocabulary_applies_later_and_keeps_rows_with_unseen_text(spark
     known = small_frame(spark, [("train", "a"), ("test", "b")], "dataset string, text string")
     stage.overwrite("vocabulary", Vocabulary.fit(known, ["text"]).entries)
     later = small_frame(spark, [(1, "b"), (2, "new"), (3, None)], "no int, text string")
-    coded = Vocabulary(stage.read("vocabulary")).encode(later)
+    coded = Vocabulary(stage.read("vocabulary")).encode(later, ["text"])
     assert_same_rows(coded.collect(), [(1, 1), (2, None), (3, None)])
 
 

@@ -45,6 +45,14 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, stage):
     assert table.read({0}).inputFiles() == untouched
 
 
+def test_appending_compacts_a_day_that_is_in_many_pieces(spark, stage, monkeypatch):
+    monkeypatch.setattr("nextstop.sources.tables.MAX_FOLDERS_PER_DAY", 2)
+    table = stage.table("numbers", F.lit(7))
+    for no in range(3):
+        table.append(spark.range(no, no + 1))
+    assert (values(table), len(table.commit.folders)) == ([0, 1, 2], 1)
+
+
 def test_a_writer_clears_only_its_own_superseded_versions(spark, stage):
     stage.overwrite("numbers", spark.range(1, numPartitions=1))
     folder = Path(stage.path("numbers"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ from nextstop.operators.features import features_from_actions, join_lookups
 from nextstop.operators.samples import SplitRule, filter_split, pending_candidates
 from nextstop.plans import forecast
 from nextstop.queries.catalog import QUERIES
-from nextstop.schemas import FIELD_TYPES, TRAIN
+from nextstop.schemas import TRAIN
 from nextstop.session import build_session
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import materialize
@@ -32,12 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    settings = _settings(
-        arguments,
-        split=SplitRule(arguments.ratio),
-        distance_columns=dict(arguments.distance_column),
-        courier_columns=dict(arguments.courier_column),
-    )
+    settings = replace(_settings(arguments), split=SplitRule(arguments.ratio))
     folders = arguments.train, arguments.test, arguments.output, arguments.stage
     _report(forecast.forecast_from_files(spark, *folders, settings))
 
@@ -78,22 +74,15 @@ def _boosting(arguments: argparse.Namespace) -> Boosting:
     return Boosting(max_rounds=arguments.trees, max_leaves=arguments.leaves, seed=arguments.seed)
 
 
-def _settings(arguments: argparse.Namespace, **more: object) -> forecast.ForecastSettings:
+def _settings(arguments: argparse.Namespace) -> forecast.ForecastSettings:
     return forecast.ForecastSettings(
         boosting=_boosting(arguments),
+        all_columns=arguments.all_columns,
         relative_time=arguments.relative_time,
         compressed_copy=arguments.compressed_copy,
-        **more,
     )
 
 
-def _column(text: str) -> tuple[str, str]:
-    name, _, kind = text.partition(":")
-    if not name or kind not in FIELD_TYPES:
-        raise argparse.ArgumentTypeError(f"expected NAME:TYPE with a type of {FIELD_TYPES}")
-    return name, kind
-
-
 def _parser() -> argparse.ArgumentParser:
     trees = argparse.ArgumentParser(add_help=False)
     trees.add_argument("--trees", type=int, default=Boosting.max_rounds, help="trees per model")
@@ -102,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
 
     results = argparse.ArgumentParser(add_help=False, parents=[trees])
     results.add_argument("--output", required=True, help="folder for the result folders")
+    results.add_argument("--all-columns", action="store_true", help="use undeclared columns too")
     results.add_argument("--relative-time", action="store_true", help="time from the last action")
     results.add_argument("--compressed-copy", action="store_true", help="also write gzip files")
 
@@ -116,15 +106,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--test", required=True, help="folder of the days with open waves")
     command.add_argument("--stage", help="folder that keeps the staged tables, for resume")
     command.add_argument("--ratio", type=float, default=SplitRule.ratio, help="candidate share")
-    for entity in ("distance", "courier"):
-        command.add_argument(
-            f"--{entity}-column",
-            type=_column,
-            action="append",
-            default=[],
-            metavar="NAME:TYPE",
-            help=f"a further column of the {entity} files to use as a feature",
-        )
     command.set_defaults(run=_forecast)
 
     command = commands.add_parser("resume", parents=[results], help="staged tables to results")

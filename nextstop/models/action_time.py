@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from nextstop.functions.actions import is_test, is_timed, is_train
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.inputs import TrainingSet
-from nextstop.models.settings import ACTION_TIME, SECONDS_TO_ACTION, Boosting
+from nextstop.models.settings import ACTION_TIME, SECONDS_TO_ACTION, Boosting, Task
 from nextstop.models.validation import Validation, cross_validate
 from nextstop.operators.encoding import Vocabulary
 from nextstop.operators.joins import lookup
 from nextstop.operators.metrics import mean_abs_error
 from nextstop.schemas import CANDIDATE
-from nextstop.session import together
 from nextstop.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -39,26 +38,33 @@ class TimedActions:
 
 
 def time_training_set(
-    next_rows: DataFrame, boosting: Boosting = Boosting(), folds: DataFrame | None = None
+    next_rows: DataFrame,
+    boosting: Boosting = Boosting(),
+    task: Task = ACTION_TIME,
+    folds: DataFrame | None = None,
 ) -> TrainingSet:
     """The timed train rows of a materialized table with one next action per wave."""
-    return TrainingSet.folded(next_rows, is_train() & is_timed(), ACTION_TIME, boosting, folds)
+    return TrainingSet.folded(next_rows, is_train() & is_timed(), task, boosting, folds)
 
 
 def out_of_fold_times(
-    next_rows: DataFrame, boosting: Boosting = Boosting(), folds: DataFrame | None = None
+    next_rows: DataFrame,
+    boosting: Boosting = Boosting(),
+    task: Task = ACTION_TIME,
+    folds: DataFrame | None = None,
 ) -> TimedActions:
     """The timed train rows with `fold` and the basic model's out-of-fold `predicted_time`."""
-    training = time_training_set(next_rows, boosting, folds)
-    validation = cross_validate(training, ACTION_TIME, boosting)
+    validation = cross_validate(time_training_set(next_rows, boosting, task, folds), task, boosting)
     rows = materialize(validation.out_of_fold().withColumnRenamed("prediction", "predicted_time"))
     mae = _pooled_error(rows, "expect_time", "predicted_time")
     return TimedActions(rows, mae, validation.model)
 
 
-def predict_action_time(next_rows: DataFrame, boosting: Boosting = Boosting()) -> TimedActions:
+def predict_action_time(
+    next_rows: DataFrame, boosting: Boosting = Boosting(), task: Task = ACTION_TIME
+) -> TimedActions:
     """The test rows, with `expect_time` replaced by the mean of the basic fold models."""
-    validated = out_of_fold_times(next_rows, boosting)
+    validated = out_of_fold_times(next_rows, boosting, task)
     timed = validated.model.predict(next_rows.where(is_test()))
     rows = timed.withColumn("expect_time", F.col("prediction")).select(*next_rows.columns)
     return TimedActions(rows, validated.mae, validated.model)
@@ -76,14 +82,15 @@ def gap_labelled(features: DataFrame) -> DataFrame:
 
 
 def validate_seconds(
-    features: DataFrame, boosting: Boosting = Boosting(), vocabulary: Vocabulary | None = None
+    features: DataFrame,
+    boosting: Boosting = Boosting(),
+    task: Task = SECONDS_TO_ACTION,
+    vocabulary: Vocabulary | None = None,
 ) -> Validation:
     """Cross-validate the relative model on a materialized feature table."""
     rows, is_labelled = with_gap_label(features), F.isnotnull("gap_seconds")
-    training = TrainingSet.folded(
-        rows, is_labelled, SECONDS_TO_ACTION, boosting, vocabulary=vocabulary
-    )
-    return cross_validate(training, SECONDS_TO_ACTION, boosting)
+    training = TrainingSet.folded(rows, is_labelled, task, boosting, vocabulary=vocabulary)
+    return cross_validate(training, task, boosting)
 
 
 def seconds_per_candidate(predicted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,9 +99,11 @@ def seconds_per_candidate(predicted: DataFrame, keep: Sequence[str] = ()) -> Dat
     return predicted.groupBy(*CANDIDATE, *keep).agg(seconds.alias("predicted_seconds"))
 
 
-def out_of_fold_seconds(features: DataFrame, boosting: Boosting = Boosting()) -> TimedActions:
+def out_of_fold_seconds(
+    features: DataFrame, boosting: Boosting = Boosting(), task: Task = SECONDS_TO_ACTION
+) -> TimedActions:
     """Each true next action with `gap_seconds` and its out-of-fold `predicted_seconds`."""
-    validation = validate_seconds(features, boosting)
+    validation = validate_seconds(features, boosting, task)
     keep = ["last_time", "gap_seconds", "fold"]
     rows = materialize(seconds_per_candidate(validation.out_of_fold(), keep))
     mae = _pooled_error(rows, "gap_seconds", "predicted_seconds")
@@ -116,18 +125,13 @@ def relative_times(model: Ensemble, chosen: DataFrame, features: DataFrame) -> D
     return lookup(chosen, seconds.select(*CANDIDATE, arrival), CANDIDATE)
 
 
-def predict_relative_time(
-    next_rows: DataFrame, features: DataFrame, boosting: Boosting = Boosting()
+def prefer_relative_times(
+    basic: TimedActions, relative: TimedActions, features: DataFrame
 ) -> TimedActions:
-    """`predict_action_time` with the relative model wherever it applies, and with its error."""
-    basic, relative = together(
-        features.sparkSession,
-        lambda: predict_action_time(next_rows, boosting),
-        lambda: out_of_fold_seconds(features, boosting),
-    )
+    """`predict_action_time`'s rows, timed by the validated relative model wherever it applies."""
     timed = relative_times(relative.model, basic.rows, features.where(is_test()))
     rows = timed.withColumn("expect_time", F.coalesce("predicted_time", "expect_time"))
-    return TimedActions(rows.select(*next_rows.columns), relative.mae, relative.model)
+    return TimedActions(rows.drop("predicted_time"), relative.mae, relative.model)
 
 
 def _pooled_error(rows: DataFrame, label: str, prediction: str) -> float | None:

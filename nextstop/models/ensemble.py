@@ -68,8 +68,9 @@ class Ensemble:
 
     def gain_importance(self) -> dict[str, float]:
         """Each input's mean share of the impurity gain of all grown trees, largest first."""
-        gains = np.mean([booster.model.featureImportances.toArray() for booster in self.boosters], 0)
-        return dict(sorted(zip(self.task.input_names, gains.tolist()), key=lambda pair: -pair[1]))
+        shares = [booster.model.featureImportances.toArray() for booster in self.boosters]
+        gains = zip(self.task.input_names, np.mean(shares, axis=0).tolist())
+        return dict(sorted(gains, key=lambda gain: -gain[1]))
 
     def save(self, path: str) -> None:
         """Write to a new folder. The description comes last and marks the model as complete."""

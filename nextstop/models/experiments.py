@@ -56,7 +56,7 @@ def cross_validation_report(features: DataFrame, boosting: Boosting = Boosting()
 
     def time() -> DataFrame:
         true_next = features.where("target = 1").select(*CANDIDATE, "action_type", "expect_time")
-        times = out_of_fold_times(materialize(true_next.distinct()), boosting, folds).rows
+        times = out_of_fold_times(materialize(true_next.distinct()), boosting, folds=folds).rows
         error = mean_abs_error(F.col("expect_time"), F.col("predicted_time"))
         per_fold = with_total(times, "fold").groupBy("fold")
         return per_fold.agg(F.count("*").alias("n_labels"), error.alias("mae"))

@@ -100,12 +100,13 @@ def _curves(training: TrainingSet, boosters: list[Booster], held_out_only: bool)
     for fold, booster in enumerate(boosters):
         held_out = F.col("fold") == fold
         rows = training.rows.where(held_out) if held_out_only else training.rows
+        # An outer explode spares the check for empty arrays, which would score each row again.
         parts.append(
             booster.with_staged_margins(rows, "margins").select(
                 F.lit(fold).alias("fold"),
                 held_out.alias("held_out"),
                 F.col(task.label).alias("target"),
-                F.posexplode("margins").alias("place", "score"),
+                F.posexplode_outer("margins").alias("place", "score"),
             )
         )
     staged, by = union_tables(*parts), ["fold", "held_out", "place"]

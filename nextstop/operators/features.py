@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.operators.joins import lookup, narrow_to
+from nextstop.operators.joins import lookup, lookup_all, narrow_to
 from nextstop.operators.samples import (
     Samples,
     SplitRule,
@@ -60,12 +60,12 @@ def join_last_state(candidates: DataFrame, history: DataFrame) -> DataFrame:
 
 def join_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
     """Add every measure of the leg from the last stop to the row's own."""
-    return _join_payload(rows, legs_of(rows, distances), LEG, "distance")
+    return _join_payload(rows, materialize(legs_of(rows, distances)), LEG, "distance")
 
 
 def join_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the order's weather, places and planned times, from listings of any day."""
-    return lookup(rows, orders.select("tracking_id", *ORDER_FEATURES), ["tracking_id"])
+    return lookup_all(rows, orders.select("tracking_id", *ORDER_FEATURES), ["tracking_id"])
 
 
 def join_courier(rows: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -125,4 +125,4 @@ def _join_all(stated: DataFrame, lookups: Lookups) -> DataFrame:
 def _join_payload(rows: DataFrame, table: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
     """Join all of a table's columns; one whose name is taken gets the source as a prefix."""
     taken = (set(table.columns) & set(rows.columns)) - set(keys)
-    return lookup(rows, table.withColumnsRenamed({n: f"{source}_{n}" for n in taken}), keys)
+    return lookup_all(rows, table.withColumnsRenamed({n: f"{source}_{n}" for n in taken}), keys)

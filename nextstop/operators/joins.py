@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.functions.actions import quoted
+from nextstop.functions.actions import all_present, quoted
+from nextstop.operators.skew import CUTS, find_large_groups
 
 BROADCAST_BYTES_SETTING = "spark.nextstop.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -30,6 +31,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.selectExpr(*map(quoted, names))
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup` in a scanned or materialized table that may repeat a key very often.
+
+    Adaptive execution splits only the left side of a left join. So the table's large groups are
+    salted here, and the rows that match them are sent to every salt.
+    """
+    large = find_large_groups(table.where(all_present(*keys)), keys)
+    if large is None:
+        return lookup(rows, table, keys)
+    n_salts = F.array_size(CUTS)
+    one_salt = (F.rand(seed=0) * n_salts).cast("int") + 1
+    every_salt = F.sequence(F.lit(1), n_salts)
+    salted = large.with_cuts(table).withColumn("_salt", F.coalesce(one_salt, F.lit(0)))
+    copies = large.with_cuts(rows).withColumn("_salts", F.coalesce(every_salt, F.lit([0])))
+    copies = copies.drop(CUTS).withColumn("_salt", F.explode("_salts")).drop("_salts")
+    joined = lookup(copies, salted.drop(CUTS).withColumn("_found", F.lit(True)), [*keys, "_salt"])
+    # A salted key has matches, so a copy that found none under its salt is not an unmatched row.
+    return joined.where("_salt = 0 OR _found").drop("_salt", "_found")
+
+
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
     """Discard rows of a large table whose key is not in `wanted`, ahead of an exact join.
 

@@ -15,19 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal, with_search_position
+from nextstop.operators.skew import CUTS, find_large_groups
 from nextstop.sources.scratch import materialize
 
-GROUP_ROWS_SETTING = "spark.nextstop.groupRowsPerTask"
-DEFAULT_GROUP_ROWS = 250_000
-
-# A group near that limit is cut into this many slices, which lets them even out over the tasks.
-SLICES_AT_LIMIT = 5
-
-# Cuts come from a sample of at most MAX_DRAWS rows, one cut per DRAWS_PER_SLICE of them. That
-# bounds both broadcast tables, the cuts and the carried aggregates, to under 30,000 rows.
-DRAWS_PER_SLICE = 10
-MAX_DRAWS = 200_000
-
 _THROUGH = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -90,19 +80,18 @@ def numbers_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
 class OrderedGroups:
     """Groups by `keys` (nulls equal), each ascending by `order` (nulls first).
 
-    Creating it counts `rows` and, if they are many, samples them to find the large groups, so
-    pass a table scan or a materialized frame. The sample only places the cuts: `annotate` is
+    `rows`, a table scan or a materialized frame, only serves to place the cuts: `annotate` is
     exact for any frame with these columns, and balanced for frames spread like `rows`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts, self._most_cuts = self._find_cuts(rows)
+        self._large = find_large_groups(rows, keys, order)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        if not self._most_cuts:
+        if self._large is None:
             return self._windowed(rows, self.keys, measures)
         combined = {
             name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
@@ -129,20 +118,20 @@ class OrderedGroups:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`: the row's range within a large group, null in other groups."""
-        tagged = rows.withColumn("_group", F.struct(*self.keys))
-        tagged = tagged.join(F.broadcast(self._cuts), "_group", "left")
         placed = with_search_position(
-            tagged, "_range", F.col("_cuts"), F.struct(*self.order), self._most_cuts
+            self._large.with_cuts(rows),
+            "_range",
+            F.col(CUTS),
+            F.struct(*self.order),
+            self._large.most_cuts,
         )
-        is_cut = F.col("_cuts").isNotNull()
+        is_cut = F.col(CUTS).isNotNull()
         return placed.select(*rows.columns, F.when(is_cut, F.col("_range")).alias("_slice"))
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """Per slice, what the group's other slices contribute to each measure."""
-        is_large = F.struct(*self.keys) == F.col("_group")
-        large = rows.join(F.broadcast(self._cuts.select("_group")), is_large, "left_semi")
+        """One row per slice, so a bounded table: what the other slices add to each measure."""
         per_slice = (
-            self._sliced(large)
+            self._sliced(self._large.only(rows))
             .groupBy(F.struct(*self.keys).alias("_group"), "_slice")
             .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
         )
@@ -157,24 +146,6 @@ class OrderedGroups:
             carried.append(value.alias(f"_carried_{name}"))
         return materialize(per_slice.select("_group", "_slice", *carried))
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        n_rows = rows.count()
-        limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-        if n_rows <= limit:
-            return None, 0
-        share = min(1.0, SLICES_AT_LIMIT * DRAWS_PER_SLICE / limit, 0.9 * MAX_DRAWS / n_rows)
-        draws = (
-            rows.select(F.struct(*self.keys).alias("_group"), F.struct(*self.order).alias("_at"))
-            .sample(share, seed=0)
-            .limit(MAX_DRAWS)
-            .groupBy("_group")
-            .agg(F.sort_array(F.collect_list("_at")).alias("_draws"))
-            .where(F.size("_draws") > SLICES_AT_LIMIT * DRAWS_PER_SLICE / 2)
-        )
-        spaced = F.filter("_draws", lambda _, place: (place + 1) % DRAWS_PER_SLICE == 0)
-        cuts = materialize(draws.select("_group", spaced.alias("_cuts")))
-        return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-
 
 def annotate_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure

@@ -11,25 +11,30 @@ the steps that are finished and still valid.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextstop.models.action_time import predict_action_time, predict_relative_time
+from nextstop.models.action_time import (
+    out_of_fold_seconds,
+    predict_action_time,
+    prefer_relative_times,
+)
 from nextstop.models.next_action import predict_next_action
-from nextstop.models.settings import NEXT_ACTION, Boosting, Task
+from nextstop.models.settings import ACTION_TIME, NEXT_ACTION, SECONDS_TO_ACTION, Boosting, Task
 from nextstop.operators.encoding import select_features
 from nextstop.operators.features import build_features
 from nextstop.operators.ranking import next_action_rows
 from nextstop.operators.samples import Samples, SplitRule, build_samples
 from nextstop.plans import ingest
-from nextstop.plans.ingest import COURIERS, DISTANCES, ORDERS, Roots, staged_lookups
-from nextstop.schemas import DISTANCE, TEST, TRAIN
+from nextstop.plans.ingest import COURIERS, DISTANCES, ORDERS, Roots, read_loaded
+from nextstop.schemas import TEST, TRAIN
 from nextstop.session import together
+from nextstop.sources.daily_files import PLACE
 from nextstop.sources.filesystem import Location
 from nextstop.sources.inputs import Lookups
 from nextstop.sources.results import ResultFiles, result_folder, write_daily
@@ -53,14 +58,13 @@ STAGED_INPUTS = (CANDIDATES, HISTORY, DISTANCES, ORDERS, COURIERS)
 class ForecastSettings:
     """Options of a run.
 
-    `distance_columns` and `courier_columns` declare further columns of those files, by name
-    and type; they become features. `relative_time` times actions from the last known one.
+    With `all_columns`, undeclared columns of the action, distance and courier files become
+    features too. `relative_time` times each action from the courier's last known one.
     """
 
     split: SplitRule = SplitRule()
     boosting: Boosting = Boosting()
-    distance_columns: Mapping[str, str] = field(default_factory=dict)
-    courier_columns: Mapping[str, str] = field(default_factory=dict)
+    all_columns: bool = False
     relative_time: bool = False
     compressed_copy: bool = False
 
@@ -127,17 +131,16 @@ def stage_files(
             log.warning("the %s folder does not exist: %s", dataset, root)
 
     def samples() -> Samples:
-        actions = ingest.ingest_actions(roots, stage).withColumnRenamed("seq", "line_id")
-        return stage_samples(actions, stage, settings.split)
+        ingest.ingest_actions(roots, stage, settings.all_columns)
+        actions = read_loaded(stage, ingest.ACTIONS, settings.all_columns)
+        return stage_samples(actions.withColumnRenamed("seq", "line_id"), stage, settings.split)
 
-    distance = DISTANCE.extended(**settings.distance_columns)
-    courier = ingest.COURIER_WITH_VEHICLE.extended(**settings.courier_columns)
     together(
         stage.spark,
         samples,
         partial(ingest.ingest_orders, roots, stage),
-        partial(ingest.ingest_distances, roots, stage, distance),
-        partial(ingest.ingest_couriers, roots, stage, courier),
+        partial(ingest.ingest_distances, roots, stage, settings.all_columns),
+        partial(ingest.ingest_couriers, roots, stage),
     )
 
 
@@ -171,12 +174,11 @@ def stage_features(
 ) -> DataFrame:
     """Join the staged samples and lookups into the feature table."""
     samples = Samples(stage.read(CANDIDATES), stage.read(HISTORY))
-    return stage.overwrite(FEATURES, build_features(samples, staged_lookups(stage)), **notes)
-
-
-def classifier_task(features: DataFrame) -> Task:
-    """Learn the next action from every column of the feature table that may be a feature."""
-    return replace(NEXT_ACTION, features=tuple(select_features(features)))
+    lookups = Lookups._make(
+        read_loaded(stage, name, settings.all_columns).drop(*PLACE, "wave_key")
+        for name in (DISTANCES, ORDERS, COURIERS)
+    )
+    return stage.overwrite(FEATURES, build_features(samples, lookups), **notes)
 
 
 def stage_choices(
@@ -184,7 +186,7 @@ def stage_choices(
 ) -> DataFrame:
     """Train the classifier and stage its choices, their ids and its feature importances."""
     features = stage.read(FEATURES)
-    chosen = predict_next_action(features, settings.boosting, classifier_task(features))
+    chosen = predict_next_action(features, settings.boosting, _on_all(NEXT_ACTION, features))
     log.info("out-of-fold top-1 accuracy: %.4f", chosen.accuracy)
     choices, _ = together(
         stage.spark,
@@ -214,10 +216,15 @@ def stage_times(
 ) -> DataFrame:
     """Train the time model, and stage the open waves' timed next actions and its importances."""
     next_rows = stage.read(NEXT_ACTIONS)
+    basic_task = _on_all(ACTION_TIME, next_rows)
+    basic = partial(predict_action_time, next_rows, settings.boosting, basic_task)
     if settings.relative_time:
-        timed = predict_relative_time(next_rows, stage.read(FEATURES), settings.boosting)
+        features = stage.read(FEATURES)
+        task = _on_all(SECONDS_TO_ACTION, features)
+        relative = partial(out_of_fold_seconds, features, settings.boosting, task)
+        timed = prefer_relative_times(*together(stage.spark, basic, relative), features)
     else:
-        timed = predict_action_time(next_rows, settings.boosting)
+        timed = basic()
     stage.overwrite("importance/action_time", timed.model.feature_importance())
     rows = timed.rows.withColumn("mae", F.lit(timed.mae))
     return stage.overwrite(FORECAST, rows, mae=timed.mae, **notes)
@@ -233,6 +240,11 @@ def publish(
     return Forecast(rows, files, stage.table(NEXT_ACTION_IDS).notes.get("accuracy"), mae)
 
 
+def _on_all(task: Task, rows: DataFrame) -> Task:
+    """The task, learned from every column of `rows` that may be a feature."""
+    return replace(task, features=tuple(select_features(rows)))
+
+
 @dataclass(frozen=True)
 class Step:
     """How a table is made, and the `tables` and settings (`options`) that it depends on."""
@@ -243,7 +255,7 @@ class Step:
 
 
 STEPS = {
-    FEATURES: Step(stage_features, STAGED_INPUTS),
+    FEATURES: Step(stage_features, STAGED_INPUTS, ("all_columns",)),
     NEXT_ACTION_IDS: Step(stage_choices, (FEATURES,), ("boosting",)),
     NEXT_ACTIONS: Step(stage_next_actions, (NEXT_ACTION_IDS, CANDIDATES)),
     FORECAST: Step(stage_times, (NEXT_ACTIONS, FEATURES), ("boosting", "relative_time")),

@@ -1,4 +1,7 @@
-"""Load daily files into staged tables, with bad lines in `quarantine/<entity>`."""
+"""Load daily files into staged tables, with bad lines in `quarantine/<entity>`.
+
+With `keep_undeclared`, columns that the schema does not name are staged too, as text.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,16 @@ from pyspark.sql.types import StructType
 from nextstop.functions.actions import in_wave, wave_key
 from nextstop.operators.ordering import OrderedGroups, position
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER, WAVE, Entity
-from nextstop.sources.daily_files import PLACE, path_dataset, scan_daily
-from nextstop.sources.inputs import Lookups
+from nextstop.sources.daily_files import (
+    ADDED_COLUMNS,
+    PLACE,
+    path_dataset,
+    scan_daily,
+    with_inferred_numbers,
+)
 from nextstop.sources.tables import Stage
 
+ACTION_LINES = "action_lines"
 ACTIONS = "actions"
 ORDERS = "orders"
 DISTANCES = "distances"
@@ -23,60 +32,54 @@ COURIERS = "couriers"
 # Later rosters also name the vehicle; it is null for the days before.
 COURIER_WITH_VEHICLE = COURIER.extended(vehicle="string")
 
+# The root folder of each dataset.
 Roots = Mapping[str, str]
 
 
-def ingest_actions(roots: Roots, stage: Stage, entity: Entity = ACTION) -> DataFrame:
+def ingest_actions(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
     """Stage the actions with their `dataset` and with `seq`, their place in the wave."""
-    lines = _ingest(roots, stage, entity, "action_lines", dataset=path_dataset())
+    dataset = path_dataset()
+    lines = ingest_entity(roots, stage, ACTION, ACTION_LINES, keep_undeclared, dataset=dataset)
     placed = OrderedGroups(lines, WAVE, PLACE).annotate(lines, seq=position())
-    seq = F.when(in_wave(), F.col("seq")).alias("seq")
-    rows = placed.select(*PLACE, "file_date", "dataset", seq, *entity.columns)
-    return stage.overwrite(ACTIONS, rows)
+    rows = placed.withColumn("seq", F.when(in_wave(), F.col("seq")))
+    columns = dict.fromkeys([*PLACE, "file_date", "dataset", "seq", *lines.columns])
+    return stage.overwrite(ACTIONS, rows.select(*columns), **stage.table(ACTION_LINES).notes)
 
 
-def ingest_orders(roots: Roots, stage: Stage, entity: Entity = ORDER) -> DataFrame:
+def ingest_orders(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
     """Stage every listing of every order."""
-    return _ingest(roots, stage, entity, ORDERS)
+    return ingest_entity(roots, stage, ORDER, ORDERS, keep_undeclared)
 
 
-def ingest_distances(roots: Roots, stage: Stage, entity: Entity = DISTANCE) -> DataFrame:
+def ingest_distances(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
     """Stage the legs with their `wave_key`. The lines of this largest input are not shuffled."""
-    return _ingest(roots, stage, entity, DISTANCES, wave_key=wave_key())
-
-
-def ingest_couriers(roots: Roots, stage: Stage, entity: Entity = COURIER_WITH_VEHICLE) -> DataFrame:
-    """Stage the rosters. Their columns change over time, so undeclared ones are kept as text."""
-    return _ingest(roots, stage, entity, COURIERS, keep_undeclared=True)
-
+    return ingest_entity(roots, stage, DISTANCE, DISTANCES, keep_undeclared, wave_key=wave_key())
 
-def staged_lookups(stage: Stage) -> Lookups:
-    """The three staged lookup tables; of one loaded from files, only the declared columns."""
 
-    def read(name: str) -> DataFrame:
-        table = stage.table(name)
-        declared = table.notes.get("declared")
-        return table.read().select("file_date", *declared) if declared else table.read()
+def ingest_couriers(roots: Roots, stage: Stage, keep_undeclared: bool = True) -> DataFrame:
+    """Stage the rosters. Their columns change over time, so by default all are kept."""
+    return ingest_entity(roots, stage, COURIER_WITH_VEHICLE, COURIERS, keep_undeclared)
 
-    return Lookups(read(DISTANCES), read(ORDERS), read(COURIERS))
 
-
-def _ingest(
-    roots: Roots,
-    stage: Stage,
-    entity: Entity,
-    table: str,
-    keep_undeclared: bool = False,
-    **keys: Column,
+def ingest_entity(
+    roots: Roots, stage: Stage, entity: Entity, table: str, keep_undeclared: bool, **keys: Column
 ) -> DataFrame:
     """Parse an entity's files once, into its table and its quarantine. `keys` follow the day."""
     parsed = scan_daily(stage.spark, roots, entity, keep_undeclared)
     rows = parsed.judged.withColumns(keys)
-    good_columns = dict.fromkeys([*PLACE, "file_date", *keys, *parsed.good.columns])
+    columns = dict.fromkeys([*PLACE, "file_date", *keys, *parsed.good.columns])
+    undeclared = [name for name in columns if name not in (*ADDED_COLUMNS, *keys, *entity.columns)]
     schemas = {
         f"quarantine/{entity.name}": parsed.bad.schema,
-        table: StructType([rows.schema[name] for name in good_columns]),
+        table: StructType([rows.schema[name] for name in columns]),
     }
     is_good = F.isnull("reason").cast("int")
-    _, staged = stage.overwrite_several(rows, is_good, schemas, declared=list(entity.columns))
+    _, staged = stage.overwrite_several(rows, is_good, schemas, undeclared=undeclared)
     return staged
+
+
+def read_loaded(stage: Stage, name: str, use_undeclared: bool) -> DataFrame:
+    """A staged table, either without its undeclared columns or with numeric ones as numbers."""
+    table = stage.table(name)
+    rows, undeclared = table.read(), table.notes.get("undeclared", [])
+    return with_inferred_numbers(rows, undeclared) if use_undeclared else rows.drop(*undeclared)

@@ -21,7 +21,7 @@ from nextstop.streaming import actions
 from nextstop.streaming.files import ActionFileLoader, watch_action_folders
 from nextstop.streaming.overdue import OverdueOrders
 from nextstop.streaming.refresh import CLASSIFIER, TIMER, ModelRefresh, ModelRegistry
-from nextstop.streaming.replay import N_DELIVERIES, replay
+from nextstop.streaming.replay import N_DELIVERIES, delivery_by_day, replay
 from nextstop.streaming.scoring import LiveForecast
 from nextstop.streaming.sessions import CourierSessions
 

@@ -32,7 +32,7 @@ from nextstop.routing.open_waves import (
     roll_out_by_joins,
     stop_key,
 )
-from nextstop.schemas import DAY_WAVE, LEG, PICKUP, STOP
+from nextstop.schemas import DAY_WAVE, LEG, PICKUP
 from nextstop.sources.scratch import materialize
 
 # The length of each known leg, by the stop it starts at and the stop it ends at.

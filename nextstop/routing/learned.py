@@ -55,7 +55,7 @@ class RouteModels:
         classifier, timer = together(
             features.sparkSession,
             lambda: cross_validate(training, NEXT_ACTION, boosting),
-            lambda: validate_seconds(features, boosting, training.vocabulary),
+            lambda: validate_seconds(features, boosting, vocabulary=training.vocabulary),
         )
         return cls(classifier.model, timer.model)
 

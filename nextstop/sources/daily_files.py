@@ -8,7 +8,8 @@ not fit its type; bad lines are set aside with a reason and never stop a load.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,7 +32,7 @@ MAX_UNDECLARED_COLUMNS = 500
 
 PLACE = ("file_path", "line_no")
 QUARANTINE_COLUMNS = (*PLACE, "reason", "line_text")
-ADDED_COLUMNS = (*QUARANTINE_COLUMNS, "file_date", "dataset")
+ADDED_COLUMNS = (*QUARANTINE_COLUMNS, "file_date", "dataset", "wave_key", "seq", "line_id", "id")
 
 
 def is_data_file(*entities: Entity) -> Column:
@@ -183,6 +184,15 @@ def scan_daily(
     return parse_lines(TextFiles.from_folders(spark, roots, entity), entity, keep_undeclared)
 
 
+def with_inferred_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make doubles of those text columns in which every value is a number."""
+    if not names:
+        return rows
+    numbers = {name: parse_field(F.col(name), "double") for name in names}
+    all_fit = rows.agg(*[F.count(name) == F.count(numbers[name]) for name in names]).first()
+    return rows.withColumns({name: numbers[name] for name, fit in zip(names, all_fit) if fit})
+
+
 def _measure(lines: DataFrame) -> tuple[int, int]:
     n_bytes = F.sum(F.octet_length("file_path") + F.octet_length("line_text"))
     n_rows, text_bytes = lines.agg(F.count("*"), n_bytes).first()
@@ -230,9 +240,10 @@ def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFram
 
 
 def _column_names(header_names: Mapping[str, str]) -> list[str]:
-    """Header names as column names; one that is taken, in any case, gets `extra_` in front."""
+    """Header names as plain column names; one that is taken, in any case, starts with `extra_`."""
     taken, names = {"", *ADDED_COLUMNS}, []
-    for name in header_names:
+    for header_name in header_names:
+        name = re.sub(r"\W", "_", header_name)
         while name.lower() in taken:
             name = f"extra_{name}"
         taken.add(name.lower())

@@ -23,7 +23,7 @@ from nextstop.operators.joins import lookup, narrow_to
 from nextstop.operators.samples import STATE_SOURCES, as_state
 from nextstop.schemas import STOP, WAVE
 from nextstop.sources.tables import Stage
-from nextstop.streaming.job import StreamJob, append_batch, has_batch, merge_batch
+from nextstop.streaming.job import StreamJob, append_batch, merge_batch
 
 SECONDS_PER_HOUR = 3600
 

@@ -1,7 +1,7 @@
 import pytest
 
 from nextstop.operators.joins import BROADCAST_BYTES_SETTING
-from nextstop.operators.ordering import GROUP_ROWS_SETTING
+from nextstop.operators.skew import GROUP_ROWS_SETTING
 from nextstop.session import build_session
 from nextstop.sources.tables import Stage
 from tests.odd_tables import write_odd_tables

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from nextstop import cli
-from nextstop.models.settings import Boosting
+from nextstop.models.settings import CANDIDATE_FEATURES, Boosting
 from nextstop.plans import forecast
 from nextstop.queries.catalog import QUERIES
 from nextstop.schemas import ACTION
@@ -29,15 +29,15 @@ def options(**values):
 def test_command_line_from_daily_files_to_result_files(spark, odd_dir, tmp_path, capsys):
     unpack_lines(Inputs(spark, odd_dir).file_lines, str(tmp_path))
     shared = options(stage=tmp_path / "stage", output=tmp_path / "out", trees=1)
-    own = options(train=tmp_path / "train", test=tmp_path / "test", distance_column="vehicle:string")
-    cli.main(["forecast", *shared, *own])
+    shared.append("--all-columns")
+    cli.main(["forecast", *shared, *options(train=tmp_path / "train", test=tmp_path / "test")])
     cli.main(["resume", *shared])
     assert "top-1 accuracy" in capsys.readouterr().out
 
     stage = Stage(spark, str(tmp_path / "stage"))
     assert versions(stage) == [1, 1, 1, 1]
     learned = {row.feature for row in stage.read("importance/next_action").collect()}
-    assert len(learned) == 14 and {"vehicle", "courier_vehicle"} <= learned
+    assert learned > {*CANDIDATE_FEATURES, "vehicle", "export_batch"}
 
     [folder] = (tmp_path / "out").iterdir()
     assert folder.name == str(int(stage.table(forecast.FORECAST).notes["mae"]))

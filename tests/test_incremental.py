@@ -60,7 +60,8 @@ def test_candidates_survive_a_stop_after_every_commit(spark, odd_dir, shaky):
 
 
 def test_a_late_listing_rewrites_only_the_day_it_concerns(spark, stage):
-    actions = action_frame(spark, [("test", f"2024030{no}", 1, 0, no, "PICKUP", 0) for no in (1, 2)])
+    pending = [("test", f"2024030{no}", 1, 0, no, "PICKUP", 0) for no in (1, 2)]
+    actions = action_frame(spark, pending)
     listing = small_frame(spark, [("20240305", 2, None, None, None, 99, None, None)], ORDER_DDL)
     incremental.update_daily_candidates(stage, actions, listing.limit(0))
     before = set(stage.read(incremental.DAILY_CANDIDATES).inputFiles())

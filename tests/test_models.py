@@ -55,7 +55,8 @@ def best_candidates(models, features):
 def test_a_cut_model_predicts_like_one_trained_with_that_many_trees(booster, training, n_trees):
     shorter = Booster.fit(training, NEXT_ACTION, replace(BRIEF, max_rounds=n_trees)).model
     rows = replace(booster, n_rounds=n_trees).with_prediction(training.rows, "cut")
-    rows = booster.with_staged_margins(rows, "margins").withColumn(VECTOR, input_vector(NEXT_ACTION))
+    rows = booster.with_staged_margins(rows, "margins")
+    rows = rows.withColumn(VECTOR, input_vector(NEXT_ACTION))
     native = [vector_to_array(F.col(name))[1] for name in ("_probabilities", "_margins")]
     ours = ["cut", F.element_at("margins", n_trees)]
     for row in shorter.transform(rows).select(*ours, *native).collect():

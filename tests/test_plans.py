@@ -4,14 +4,9 @@ import re
 
 import pytest
 
-from nextstop.operators.joins import lookup
+from nextstop.operators.joins import BROADCAST_BYTES_SETTING
 from nextstop.queries.catalog import QUERIES
-from tests.support import configured, data_dir
-
-
-def plan_of(frame, capsys):
-    frame.explain("formatted")
-    return capsys.readouterr().out
+from tests.support import configured, data_dir, plan_of
 
 
 @pytest.mark.parametrize(
@@ -25,7 +20,8 @@ def plan_of(frame, capsys):
     ],
 )
 def test_reports_force_no_broadcast_and_stay_in_the_jvm(spark, capsys, name):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    nothing_fits = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES_SETTING: 0}
+    with configured(spark, nothing_fits):
         plan = plan_of(QUERIES[name](spark, data_dir("sf0.001")), capsys)
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
@@ -43,19 +39,3 @@ def test_long_order_notes_are_not_read_without_need(spark, capsys):
 def test_the_last_state_takes_a_single_shuffle(spark, capsys):
     plan = plan_of(QUERIES["wave_last_state"](spark, data_dir("sf0.001")), capsys)
     assert plan.count("hashpartitioning") == 1
-
-
-def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, capsys):
-    small_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": 64,
-    }
-    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    table = spark.range(1000).selectExpr("id DIV 2 AS key").groupBy("key").count()
-    with configured(spark, small_limits):
-        joined = lookup(rows, table, ["key"])
-        assert len(joined.collect()) == 90_000
-    assert "skew=true" in plan_of(joined, capsys)

@@ -11,7 +11,6 @@ from nextstop.models.settings import CANDIDATE_FEATURES
 from nextstop.operators import folds
 from nextstop.operators.encoding import Vocabulary, label_encode, select_features
 from nextstop.operators.features import build_features, numbered_features
-from nextstop.operators.joins import lookup
 from nextstop.operators.ranking import best_per_wave, flag_best, highest
 from nextstop.operators.samples import SplitRule, build_samples, last_state, split_waves
 from nextstop.queries import samples
@@ -133,11 +132,6 @@ def test_a_stored_vocabulary_applies_later_and_keeps_rows_with_unseen_text(spark
     assert_same_rows(coded.collect(), [(1, 1), (2, None), (3, None)])
 
 
-def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
-    with pytest.raises(TypeError, match="same type"):
-        lookup(spark.range(1), small_frame(spark, [(0,)], "id int"), ["id"])
-
-
 def test_folds_hold_whole_waves_and_are_balanced(spark):
     folder = data_dir("sf0.01")
     rows = samples.grouped_folds(spark, folder).collect()

@@ -20,6 +20,13 @@ from nextstop.session import build_session
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import materialize
 
+SWITCHES = {
+    "all_columns": "make features of undeclared action, distance and courier columns",
+    "derived_features": "also learn from deadline slack and from pickup-before-delivery",
+    "relative_time": "time each action from the courier's last known one",
+    "compressed_copy": "also write the result files with gzip",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -75,12 +82,8 @@ def _boosting(arguments: argparse.Namespace) -> Boosting:
 
 
 def _settings(arguments: argparse.Namespace) -> forecast.ForecastSettings:
-    return forecast.ForecastSettings(
-        boosting=_boosting(arguments),
-        all_columns=arguments.all_columns,
-        relative_time=arguments.relative_time,
-        compressed_copy=arguments.compressed_copy,
-    )
+    switches = {name: getattr(arguments, name) for name in SWITCHES}
+    return forecast.ForecastSettings(boosting=_boosting(arguments), **switches)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,9 +94,8 @@ def _parser() -> argparse.ArgumentParser:
 
     results = argparse.ArgumentParser(add_help=False, parents=[trees])
     results.add_argument("--output", required=True, help="folder for the result folders")
-    results.add_argument("--all-columns", action="store_true", help="use undeclared columns too")
-    results.add_argument("--relative-time", action="store_true", help="time from the last action")
-    results.add_argument("--compressed-copy", action="store_true", help="also write gzip files")
+    for name, meaning in SWITCHES.items():
+        results.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
 
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="folder of the Parquet input tables")

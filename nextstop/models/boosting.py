@@ -6,12 +6,10 @@ Adding up those leaves' values gives the prediction after every boosting round i
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 from nextstop.functions.arrays import array_literal
 from nextstop.models.inputs import TrainingSet, input_vector
 from nextstop.models.settings import Boosting, Task
+from nextstop.models.trees import Tree, read_trees
 
 VECTOR = "_inputs"
 LEAVES = "_leaves"
@@ -38,51 +37,6 @@ _TREE_VALUES = (
     f"zip_with({LEAF_TABLE}, slice({LEAVES}, 1, size({LEAF_TABLE})), (tree, no) -> tree[int(no)])"
 )
 
-# MLlib's description of a model: a heading per tree, then its splits and leaves in preorder.
-TREE_HEADING = re.compile(r"Tree \d+ \(weight (\S+)\):")
-NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-LEAF = -1
-
-
-@dataclass(frozen=True)
-class Tree:
-    """A tree's nodes in preorder, so a split's left child follows it directly.
-
-    `number` is a split's threshold, or a leaf's value times the weight of the tree.
-    """
-
-    feature: np.ndarray
-    number: np.ndarray
-    right_child: np.ndarray
-
-    @classmethod
-    def from_description(cls, weight: float, description: str) -> Tree:
-        nodes = NODE.findall(description)
-        right_child, open_splits = np.zeros(len(nodes), int), []
-        for place, (feature, _, _) in enumerate(nodes):
-            if feature:
-                open_splits.append(place)
-            elif open_splits:
-                right_child[open_splits.pop()] = place + 1
-        return cls(
-            np.array([int(feature or LEAF) for feature, _, _ in nodes]),
-            np.array([float(cut) if cut else weight * float(value) for _, cut, value in nodes]),
-            right_child,
-        )
-
-    @property
-    def leaf_values(self) -> list[float]:
-        return self.number[self.feature == LEAF].tolist()
-
-    def values(self, inputs: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row of `inputs` falls in."""
-        rows, node = np.arange(len(inputs)), np.zeros(len(inputs), int)
-        while (at_split := self.feature[node] != LEAF).any():
-            goes_left = inputs[rows, self.feature[node]] <= self.number[node]
-            node = np.where(at_split, np.where(goes_left, node + 1, self.right_child[node]), node)
-        return self.number[node]
-
 
 @dataclass(frozen=True)
 class Booster:
@@ -127,15 +81,14 @@ class Booster:
 
     @cached_property
     def trees(self) -> list[Tree]:
-        _, *parts = TREE_HEADING.split(self.model.toDebugString)
-        described = list(zip(parts[::2], parts[1::2]))[: self.n_rounds]
-        if len(described) != self.n_rounds:
-            raise ValueError(f"the model describes {len(described)} of {self.n_rounds} trees")
-        return [Tree.from_description(float(weight), text) for weight, text in described]
+        trees = read_trees(self.model.toDebugString)
+        if len(trees) < self.n_rounds:
+            raise ValueError(f"the model describes {len(trees)} of {self.n_rounds} trees")
+        return trees[: self.n_rounds]
 
     def split_counts(self) -> dict[str, int]:
         """How often each input is split on."""
-        counts = Counter(feature for tree in self.trees for feature in tree.feature.tolist())
+        counts = Counter(feature for tree in self.trees for feature in tree.feature)
         return {name: counts[place] for place, name in enumerate(self.task.input_names)}
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from statistics import fmean
@@ -12,9 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextstop.models.boosting import Booster, Tree
+from nextstop.models.boosting import Booster
 from nextstop.models.inputs import TrainingSet, input_matrix, with_numbers
 from nextstop.models.settings import Boosting, Task
+from nextstop.models.trees import Tree, TreeStack
 from nextstop.operators.encoding import Vocabulary
 from nextstop.session import small_frame, together
 from nextstop.sources.filesystem import Location
@@ -102,16 +104,17 @@ class Ensemble:
         return cls(task, Vocabulary(entries), boosters)
 
 
-@dataclass(frozen=True)
 class BatchPredictor:
     """An ensemble's trees as arrays, for loops that must predict many times within one task."""
 
-    task: Task
-    members: list[list[Tree]]
+    def __init__(self, task: Task, members: Sequence[Sequence[Tree]]) -> None:
+        self.task = task
+        self.trees = TreeStack([tree for trees in members for tree in trees])
+        self.member_ends = np.cumsum([len(trees) for trees in members])
 
     def predict(self, numeric_rows: pd.DataFrame) -> np.ndarray:
-        inputs = input_matrix(self.task, numeric_rows)
-        margins = [sum(tree.values(inputs) for tree in trees) for trees in self.members]
+        values = self.trees.leaf_values(input_matrix(self.task, numeric_rows))
+        margins = [sum(member) for member in np.split(values, self.member_ends[:-1])]
         if self.task.is_classifier:
             margins = [1 / (1 + np.exp(-2 * margin)) for margin in margins]
         return sum(margins) / len(margins)

@@ -109,12 +109,11 @@ def feature_addition_trials(features: DataFrame, boosting: Boosting = Boosting()
     over to later days as epoch seconds do not. `blocked` adds whether a delivery still waits
     for its pickup.
     """
-    with_flag = (*NEXT_ACTION.features, "is_blocked")
     tasks = {
         "none": NEXT_ACTION,
-        "slack": replace(NEXT_ACTION, differences=SLACKS),
-        "blocked": replace(NEXT_ACTION, features=with_flag),
-        "both": replace(NEXT_ACTION, features=with_flag, differences=SLACKS),
+        "slack": NEXT_ACTION.extended(differences=SLACKS),
+        "blocked": NEXT_ACTION.extended(["is_blocked"]),
+        "both": NEXT_ACTION.extended(["is_blocked"], SLACKS),
     }
     flagged = materialize(with_blocked_flag(features))
     training = classifier_training_set(flagged, boosting, tasks["both"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from nextstop.operators.folds import N_FOLDS, SEED
@@ -62,6 +62,15 @@ class Task:
         """The names of the model's inputs, in the order of its feature vector."""
         return [*self.features, *[f"{left} - {right}" for left, right in self.differences]]
 
+    def extended(
+        self, features: Sequence[str] = (), differences: Sequence[tuple[str, str]] = ()
+    ) -> Task:
+        return replace(
+            self,
+            features=(*self.features, *features),
+            differences=(*self.differences, *differences),
+        )
+
     def without(self, dropped: Collection[str]) -> Task:
         return replace(
             self,

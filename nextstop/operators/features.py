@@ -54,6 +54,17 @@ def legs_of(moves: DataFrame, distances: DataFrame) -> DataFrame:
     return narrow_to(legs, moves, LEG, sum(n_moves.values()))
 
 
+def lookups_for(actions: DataFrame, lookups: Lookups) -> Lookups:
+    """Lookups cut down to a batch of actions, so that a small batch shuffles no whole table."""
+    n_actions = rows_per_date(actions)
+    listings = lookups.orders.select("tracking_id", *ORDER_FEATURES)
+    return Lookups(
+        on_days(lookups.distances, n_actions),
+        materialize(narrow_to(listings, actions, ["tracking_id"], sum(n_actions.values()))),
+        on_days(lookups.couriers, n_actions),
+    )
+
+
 def join_last_state(candidates: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(candidates, last_state(history).drop("n_history", "last_line_id"), WAVE)
 

@@ -25,10 +25,17 @@ from nextstop.models.action_time import (
     prefer_relative_times,
 )
 from nextstop.models.next_action import predict_next_action
-from nextstop.models.settings import ACTION_TIME, NEXT_ACTION, SECONDS_TO_ACTION, Boosting, Task
+from nextstop.models.settings import (
+    ACTION_TIME,
+    NEXT_ACTION,
+    SECONDS_TO_ACTION,
+    SLACKS,
+    Boosting,
+    Task,
+)
 from nextstop.operators.encoding import select_features
 from nextstop.operators.features import build_features
-from nextstop.operators.ranking import next_action_rows
+from nextstop.operators.ranking import next_action_rows, with_blocked_flag
 from nextstop.operators.samples import Samples, SplitRule, build_samples
 from nextstop.plans import ingest
 from nextstop.plans.ingest import COURIERS, DISTANCES, ORDERS, Roots, read_loaded
@@ -38,7 +45,7 @@ from nextstop.sources.daily_files import PLACE
 from nextstop.sources.filesystem import Location
 from nextstop.sources.inputs import Lookups
 from nextstop.sources.results import ResultFiles, result_folder, write_daily
-from nextstop.sources.scratch import scratch_folder
+from nextstop.sources.scratch import materialize, scratch_folder
 from nextstop.sources.tables import Stage
 
 log = logging.getLogger(__name__)
@@ -59,12 +66,14 @@ class ForecastSettings:
     """Options of a run.
 
     With `all_columns`, undeclared columns of the action, distance and courier files become
-    features too. `relative_time` times each action from the courier's last known one.
+    features too. `derived_features` also tells the classifier how soon an order is due and
+    whether it is picked up yet. `relative_time` times each action from the last known one.
     """
 
     split: SplitRule = SplitRule()
     boosting: Boosting = Boosting()
     all_columns: bool = False
+    derived_features: bool = False
     relative_time: bool = False
     compressed_copy: bool = False
 
@@ -186,7 +195,11 @@ def stage_choices(
 ) -> DataFrame:
     """Train the classifier and stage its choices, their ids and its feature importances."""
     features = stage.read(FEATURES)
-    chosen = predict_next_action(features, settings.boosting, _on_all(NEXT_ACTION, features))
+    task = _on_all(NEXT_ACTION, features)
+    if settings.derived_features:
+        features = materialize(with_blocked_flag(features))
+        task = task.extended(["is_blocked"], SLACKS)
+    chosen = predict_next_action(features, settings.boosting, task)
     log.info("out-of-fold top-1 accuracy: %.4f", chosen.accuracy)
     choices, _ = together(
         stage.spark,
@@ -256,7 +269,7 @@ class Step:
 
 STEPS = {
     FEATURES: Step(stage_features, STAGED_INPUTS, ("all_columns",)),
-    NEXT_ACTION_IDS: Step(stage_choices, (FEATURES,), ("boosting",)),
+    NEXT_ACTION_IDS: Step(stage_choices, (FEATURES,), ("boosting", "derived_features")),
     NEXT_ACTIONS: Step(stage_next_actions, (NEXT_ACTION_IDS, CANDIDATES)),
     FORECAST: Step(stage_times, (NEXT_ACTIONS, FEATURES), ("boosting", "relative_time")),
 }

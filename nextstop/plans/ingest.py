@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextstop.functions.actions import in_wave, wave_key
+from nextstop.functions.actions import all_present, wave_key
 from nextstop.operators.ordering import OrderedGroups, position
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER, WAVE, Entity
 from nextstop.sources.daily_files import (
@@ -41,7 +41,7 @@ def ingest_actions(roots: Roots, stage: Stage, keep_undeclared: bool = False) ->
     dataset = path_dataset()
     lines = ingest_entity(roots, stage, ACTION, ACTION_LINES, keep_undeclared, dataset=dataset)
     placed = OrderedGroups(lines, WAVE, PLACE).annotate(lines, seq=position())
-    rows = placed.withColumn("seq", F.when(in_wave(), F.col("seq")))
+    rows = placed.withColumn("seq", F.when(all_present("courier_id", "wave_index"), F.col("seq")))
     columns = dict.fromkeys([*PLACE, "file_date", "dataset", "seq", *lines.columns])
     return stage.overwrite(ACTIONS, rows.select(*columns), **stage.table(ACTION_LINES).notes)
 

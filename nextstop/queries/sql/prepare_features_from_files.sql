@@ -1,7 +1,7 @@
 WITH placed AS (
     SELECT *, row_number() OVER (wave ORDER BY file_path, line_no) AS seq, count(*) OVER wave AS n
     FROM loaded_actions
-    WHERE courier_id IS NOT NULL AND wave_index IS NOT NULL
+    WHERE file_date IS NOT NULL AND courier_id IS NOT NULL AND wave_index IS NOT NULL
     WINDOW wave AS (PARTITION BY dataset, file_date, courier_id, wave_index)
 ), kept AS (
     SELECT *, if(dataset = 'test', expect_time IS NOT DISTINCT FROM 0,

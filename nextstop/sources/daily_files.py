@@ -29,6 +29,7 @@ BAD_WIDTH = "bad_width"
 BAD_NUMBER = "bad_number"
 
 MAX_UNDECLARED_COLUMNS = 500
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 PLACE = ("file_path", "line_no")
 QUARANTINE_COLUMNS = (*PLACE, "reason", "line_text")
@@ -123,6 +124,7 @@ class TextFiles:
         cls, spark: SparkSession, roots: Mapping[str, str], *entities: Entity
     ) -> TextFiles:
         """From the entities' folders under each dataset's root. Missing folders hold no lines."""
+        _pin_file_splits(spark)
         scans = [
             scan_folder(spark.read, folder, f"{dataset}/{entity.name}")
             for dataset, root in roots.items()
@@ -193,6 +195,15 @@ def with_inferred_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: numbers[name] for name, fit in zip(names, all_fit) if fit})
 
 
+def _pin_file_splits(spark: SparkSession) -> None:
+    """Make both passes split the files alike, even if executors come or go between them.
+
+    Unless this setting is given, Spark sizes splits by the cores it has at that moment.
+    """
+    if spark.conf.get(MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def _measure(lines: DataFrame) -> tuple[int, int]:
     n_bytes = F.sum(F.octet_length("file_path") + F.octet_length("line_text"))
     n_rows, text_bytes = lines.agg(F.count("*"), n_bytes).first()

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER
 
@@ -27,11 +25,6 @@ class Lookups(NamedTuple):
     orders: DataFrame
     couriers: DataFrame
 
-    def for_days(self, days: Iterable[str]) -> Lookups:
-        """Only what candidates of these days can match. Orders match on any day."""
-        wanted = F.col("file_date").isin(list(days))
-        return Lookups(self.distances.where(wanted), self.orders, self.couriers.where(wanted))
-
 
 @dataclass(frozen=True)
 class Inputs:

@@ -65,6 +65,6 @@ def merge_batch(
     """
     if has_batch(table, batch_id):
         return
-    days = table.days() and table.days() & table.days_of(partials)
+    days = table.days_of(partials) if table.exists() else set()
     merged = reduce(table.read_like(partials, days).unionByName(partials))
     table.replace_days(merged, days, batch_id=batch_id)

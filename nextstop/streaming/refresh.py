@@ -16,7 +16,7 @@ from nextstop.models.ensemble import Ensemble
 from nextstop.models.experiments import held_out_accuracy
 from nextstop.models.next_action import score_candidates
 from nextstop.models.settings import NEXT_ACTION, SECONDS_TO_ACTION, Boosting, Task
-from nextstop.operators.features import features_from_actions, join_lookups
+from nextstop.operators.features import features_from_actions, join_lookups, lookups_for
 from nextstop.operators.ranking import best_per_wave, highest
 from nextstop.operators.samples import distinct_dates, pending_candidates
 from nextstop.schemas import CANDIDATE, STOP
@@ -140,7 +140,7 @@ class ModelRefresh(StreamJob):
         if has_batch(self.registry.trials, batch_id):
             return
         if not has_batch(self.features, batch_id):
-            lookups = self.lookups.for_days(distinct_dates(batch))
+            lookups = lookups_for(batch, self.lookups)
             self.features.append(features_from_actions(batch, lookups), batch_id=batch_id)
         features = self.features.read()
         days = distinct_dates(features)

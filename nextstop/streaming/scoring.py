@@ -11,11 +11,12 @@ from nextstop.functions.actions import in_wave, is_test
 from nextstop.functions.days import storage_day_of_text
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.next_action import score_candidates
-from nextstop.operators.features import join_lookups
+from nextstop.operators.features import join_lookups, lookups_for
 from nextstop.operators.ranking import best_per_wave, highest
 from nextstop.operators.samples import pending_candidates
 from nextstop.schemas import CANDIDATE, DAY_WAVE, STOP
 from nextstop.sources.inputs import Lookups
+from nextstop.sources.scratch import materialize
 from nextstop.sources.tables import Stage
 from nextstop.streaming.job import StreamJob, append_batch, has_batch
 
@@ -45,19 +46,17 @@ class LiveForecast(StreamJob):
             return
         append_batch(self.lines, batch, batch_id)
 
-        days = dict(batch.select("file_date", self.lines.day).distinct().collect())
-        stored_days = set(days.values())
-        changed = batch.select(*DAY_WAVE)
-        lines = self.lines.read(stored_days).join(changed, list(DAY_WAVE), "left_semi")
-        features = join_lookups(pending_candidates(lines), self.lookups.for_days(days))
+        days, changed = self.lines.days_of(batch), batch.select(*DAY_WAVE)
+        lines = materialize(self.lines.read(days).join(changed, list(DAY_WAVE), "left_semi"))
+        features = join_lookups(pending_candidates(lines), lookups_for(lines, self.lookups))
         scored = score_candidates(self.current_model(), features, ["last_line_id"])
         fresh = best_per_wave(scored, highest(F.col("score"))).select(
             *DAY_WAVE, "n_candidates", "last_line_id", "line_id", "score"
         )
-        if stored_days & self.forecasts.days():
-            kept = self.forecasts.read(stored_days).join(changed, list(DAY_WAVE), "left_anti")
+        if days & self.forecasts.days():
+            kept = self.forecasts.read(days).join(changed, list(DAY_WAVE), "left_anti")
             fresh = fresh.unionByName(kept)
-        self.forecasts.replace_days(fresh, stored_days, batch_id=batch_id)
+        self.forecasts.replace_days(fresh, days, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.forecasts.read()

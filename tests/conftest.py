@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Far from UTC, since no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, so that tests can make the first one fail.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -138,6 +138,7 @@ def _file_lines(rng, entities):
     files = {
         "train/action/action_20240222.txt": [",".join(ACTION.columns)],
         "train/courier/courier_20240230.txt": ["courier_id", "5"],
+        "test/action/undated.txt": ["courier_id,wave_index,expect_time", "1,0,0"],
         "train/action/old/action_20240228.txt": ["courier_id", "1"],
         "train/_notes/.a b+c%41.v2.txt": ["a note"],
         "train/backup/action_20240228.txt.bak": ["a backup"],

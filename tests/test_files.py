@@ -5,6 +5,7 @@ import gzip
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from nextstop.plans import ingest
 from nextstop.reports.files import file_manifest, write_manifest
 from nextstop.schemas import ACTION, COURIER, ORDER
 from nextstop.session import small_frame
+from nextstop.sources import text_files
 from nextstop.sources.daily_files import scan_daily
 from nextstop.sources.results import RESULT, write_daily
 from nextstop.sources.text_files import unpack_lines
@@ -68,6 +70,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert sorted(row[:2] for row in rows) == [(no, no) for no in range(2, 5001) if no % 50]
 
 
+def test_line_numbers_survive_a_change_in_the_number_of_cores(spark, tmp_path):
+    lines = ["courier_id", *map(str, range(2, 3001))]
+    roots = lay_out(tmp_path, {"train/courier/courier_20240201.txt": "\n".join(lines)})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    good = scan_daily(session, roots, COURIER).good
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 37)
+    assert good.where("line_no = courier_id").count() == len(lines) - 1
+
+
 def test_windows_files_and_very_long_quoted_fields(spark, tmp_path):
     note = 'say "hi", ' * 20_000
     quoted = note.replace('"', '""')
@@ -118,6 +130,22 @@ def test_one_large_file_is_written_by_many_tasks_in_line_order(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b"]
 
 
+def test_tasks_that_die_after_writing_are_retried_without_harm(spark, tmp_path, monkeypatch):
+    def dying_once(work):
+        def attempt(*arguments):
+            yield from work(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("stands for a lost executor")
+
+        return attempt
+
+    for name in ("_spool", "_assemble"):
+        monkeypatch.setattr(text_files, name, dying_once(getattr(text_files, name)))
+    lines = spark.range(3).selectExpr("'a.txt' AS file_path", "id AS line_no", "'x' AS line_text")
+    assert unpack_lines(lines, str(tmp_path)) == 1
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["x\nx\nx\n"]
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     ddl = "file_path string, line_no bigint, line_text string"
     with pytest.raises(PythonException, match="not a plain relative path"):

@@ -29,7 +29,7 @@ def options(**values):
 def test_command_line_from_daily_files_to_result_files(spark, odd_dir, tmp_path, capsys):
     unpack_lines(Inputs(spark, odd_dir).file_lines, str(tmp_path))
     shared = options(stage=tmp_path / "stage", output=tmp_path / "out", trees=1)
-    shared.append("--all-columns")
+    shared += ["--all-columns", "--derived-features"]
     cli.main(["forecast", *shared, *options(train=tmp_path / "train", test=tmp_path / "test")])
     cli.main(["resume", *shared])
     assert "top-1 accuracy" in capsys.readouterr().out
@@ -37,7 +37,7 @@ def test_command_line_from_daily_files_to_result_files(spark, odd_dir, tmp_path,
     stage = Stage(spark, str(tmp_path / "stage"))
     assert versions(stage) == [1, 1, 1, 1]
     learned = {row.feature for row in stage.read("importance/next_action").collect()}
-    assert learned > {*CANDIDATE_FEATURES, "vehicle", "export_batch"}
+    assert learned > {*CANDIDATE_FEATURES, "vehicle", "export_batch", "is_blocked"}
 
     [folder] = (tmp_path / "out").iterdir()
     assert folder.name == str(int(stage.table(forecast.FORECAST).notes["mae"]))

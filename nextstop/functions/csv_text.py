@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 # A field and its closing comma. Possessive quantifiers keep very long fields off the stack.
 FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+# In a quoted field: the opening quote, the closing one, or a pair that stands for one.
+QUOTING = r'\A"|"\z|"(")'
+
 # What a field must look like to be read as a number: no padding, no "nan", no type suffix.
 NUMBER_FORMATS = {
     "bigint": r"\A[+-]?[0-9]++\z",
     "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
 }
 
+# A number pattern with room for the fraction of the smallest double.
+ALL_DIGITS = "0.0" + "#" * 339
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. Lines without quotes take a plain split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
+def split_fields(line: Column) -> Column:
+    """The line's fields, unquoted. Lines without quotes take a plain split.
 
-def unquote(field: Column) -> Column:
-    """The field's text without enclosing quotes, and with doubled inner quotes made single."""
-    enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    Unquoting here rather than per column keeps the generated code small enough for the JIT.
+    """
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def parse_field(text: Column, kind: str) -> Column:
@@ -58,14 +60,9 @@ def format_field(value: Column, kind: str) -> Column:
 
 def plain_decimal(value: Column) -> Column:
     """A double's exact digits without an exponent: 1.5E9 is written 1500000000.0."""
-    text = F.abs(value).cast("string")
-    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.|0+\z", "")
-    whole = F.substring_index(text, "E", -1).try_cast("int") + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), whole + 1), "0")
-    large = F.concat(
-        padded.substr(F.lit(1), whole), F.lit("."), padded.substr(whole + 1, F.length(padded))
-    )
-    tiny = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
-    sign = F.when(value < 0, "-").otherwise("")
-    expanded = F.concat(sign, F.when(whole > 0, large).otherwise(tiny))
-    return F.when(text.contains("E"), expanded).otherwise(value.cast("string"))
+    return F.call_function("format_number", value, F.lit(ALL_DIGITS))
+
+
+def _unquote(field: Column) -> Column:
+    """The field's text without enclosing quotes, and with doubled inner quotes made single."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, QUOTING, "$1")).otherwise(field)

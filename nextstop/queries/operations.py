@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextstop.reports import operations, waves
+from nextstop.reports import operations, pickup_error, waves
 from nextstop.sources.inputs import Inputs
 
 
@@ -40,4 +40,4 @@ def courier_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop, how far the estimated pickup times are from the actual ones."""
     inputs = Inputs(spark, data_dir)
-    return operations.pickup_estimate_error(inputs.actions, inputs.orders)
+    return pickup_error.pickup_estimate_error(inputs.actions, inputs.orders)

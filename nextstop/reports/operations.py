@@ -9,7 +9,7 @@ from nextstop.functions.actions import all_present, in_wave, is_delivery, is_pic
 from nextstop.functions.days import calendar_day
 from nextstop.operators.features import order_deadlines, with_leg_length
 from nextstop.operators.joins import lookup, union_tables
-from nextstop.operators.ordering import annotate_groups, group_sum, max_before, running_sum
+from nextstop.operators.ordering import max_before
 from nextstop.operators.samples import as_state, ordered_waves
 from nextstop.schemas import ALL, COURIER_DAY, MISSING_TEXT, STOP, WAVE
 from nextstop.sources.scratch import materialize
@@ -141,35 +141,3 @@ def courier_scorecard(actions: DataFrame, orders: DataFrame) -> DataFrame:
         }
     )
     return lookup(with_week, ranks, ["file_date", "n_deliveries"])
-
-
-def pickup_estimate_error(actions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per shop, the mean, absolute and exact median error of the estimated pickup times.
-
-    Copies of a row on either side become one weighted row before the join.
-    """
-    pickups = (
-        actions.where(is_pickup() & is_timed())
-        .groupBy("tracking_id", "expect_time")
-        .agg(F.count("*").alias("n_pickups"))
-    )
-    estimates = (
-        orders.where((F.col("estimate_pick_time") > 0) & all_present("shop_id"))
-        .groupBy("tracking_id", "shop_id", "estimate_pick_time")
-        .agg(F.count("*").alias("n_listings"))
-    )
-    errors = (
-        lookup(pickups, estimates, ["tracking_id"], "inner")
-        .groupBy("shop_id", (F.col("expect_time") - F.col("estimate_pick_time")).alias("error"))
-        .agg(F.sum(F.col("n_pickups") * F.col("n_listings")).alias("weight"))
-    )
-    error, weight = F.col("error"), F.col("weight")
-    ranked = annotate_groups(
-        errors, ["shop_id"], ["error"], upto=running_sum(weight), total=group_sum(weight)
-    )
-    return ranked.groupBy("shop_id").agg(
-        F.sum(weight).alias("n_pairs"),
-        (F.sum(F.abs(error).cast("double") * weight) / F.sum(weight)).alias("mae"),
-        (F.sum(error.cast("double") * weight) / F.sum(weight)).alias("bias"),
-        F.min(F.when(2 * F.col("upto") >= F.col("total"), error)).alias("median_error"),
-    )

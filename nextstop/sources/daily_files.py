@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from nextstop.functions.csv_text import parse_field, split_fields, unquote
+from nextstop.functions.csv_text import parse_field, split_fields
 from nextstop.functions.days import file_date
 from nextstop.operators.joins import broadcast_if_small, union_tables
 from nextstop.schemas import DATASETS, ENTITIES, Entity
@@ -219,19 +219,20 @@ def _parse_headers(first_lines: DataFrame) -> DataFrame:
     header = F.col("line_text")
     return first_lines.select(
         "file_path",
-        F.transform(split_fields(_without_return(header)), unquote).alias("names"),
+        split_fields(_without_return(header)).alias("names"),
         header.endswith("\r").alias("has_returns"),
     )
 
 
 def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFrame:
     """Each data line with `fits_header` and, in `text_<n>`, the field of the n-th name."""
+    places = [F.array_position("names", name).cast("int") - 1 for name in names]
     layouts = files.headers.select(
         "file_path",
         file_date(F.col("file_path")).alias("file_date"),
         "has_returns",
         F.size("names").alias("width"),
-        F.array(*[F.array_position("names", name).cast("int") - 1 for name in names]).alias("at"),
+        *[place.alias(f"at_{no}") for no, place in enumerate(places)],
     )
     line = F.when(F.col("has_returns"), _without_return(F.col("line_text")))
     split = (
@@ -241,13 +242,9 @@ def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFram
         .where(F.col("line_text") != "")
         .withColumn("fields", split_fields(F.col("line_text")))
     )
-    places = range(len(names))
-    fields = {f"text_{no}": F.get("fields", F.col("at")[no]) for no in places}
-    return (
-        split.withColumns({**fields, "fits_header": F.size("fields") == F.col("width")})
-        .withColumns({name: unquote(F.col(name)) for name in fields})
-        .withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in fields})
-    )
+    fields = {f"text_{no}": F.get("fields", F.col(f"at_{no}")) for no in range(len(names))}
+    picked = split.withColumns({**fields, "fits_header": F.size("fields") == F.col("width")})
+    return picked.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in fields})
 
 
 def _column_names(header_names: Mapping[str, str]) -> list[str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import fnmatch
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 from nextstop.functions.days import file_date
 from nextstop.schemas import ACTION
 from nextstop.session import small_frame
+from nextstop.sources.filesystem import Location
 from nextstop.sources.scratch import materialize
 from nextstop.sources.text_files import GZIP_SUFFIX, write_csv_files
 
+log = logging.getLogger(__name__)
+
 COMPRESSED_FOLDER = "compressed"
 
 # A predicted time has a fraction.
@@ -54,7 +59,8 @@ def result_folder(output_root: str, mae: float) -> str:
 def write_daily(results: DataFrame, folder: str, compressed_copy: bool = False) -> ResultFiles:
     """Write `action_<file_date>.txt` for each day with results, replacing that day's file.
 
-    With `compressed_copy`, gzip copies of the files go to the subfolder `compressed`.
+    With `compressed_copy`, gzip copies of the files go to the subfolder `compressed`. Files that
+    an earlier run wrote for other days stay, with a warning.
     """
     name = F.concat(F.lit(f"{ACTION.name}_"), "file_date", F.lit(".txt"))
     rows = materialize(results.select(name.alias("file_path"), *ACTION.columns))
@@ -64,6 +70,9 @@ def write_daily(results: DataFrame, folder: str, compressed_copy: bool = False)
         copy = F.concat(F.lit(f"{COMPRESSED_FOLDER}/"), "file_path", F.lit(GZIP_SUFFIX))
         rows = rows.withColumn("file_path", F.explode(F.array("file_path", copy)))
     write_csv_files(rows, folder, list(ACTION.columns), order=["courier_id", "wave_index"])
-    return ResultFiles(
-        results.sparkSession, folder, sorted(breaks_by_file), any(breaks_by_file.values())
-    )
+
+    spark = results.sparkSession
+    present = fnmatch.filter(Location(spark, folder).names(), f"{ACTION.name}_*.txt")
+    if others := [name for name in present if name not in breaks_by_file]:
+        log.warning("%s also holds files of an earlier run: %s", folder, ", ".join(others))
+    return ResultFiles(spark, folder, sorted(breaks_by_file), any(breaks_by_file.values()))

@@ -6,6 +6,8 @@ import pytest
 
 from nextstop.queries import sql
 from nextstop.queries.catalog import QUERIES
+from nextstop.reports.pickup_error import pickup_estimate_error
+from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import materialize
 from tests.odd_tables import write_tables
 from tests.support import Database, data_dir, selected_parameters, started
@@ -49,3 +51,9 @@ def results(request, spark, strained, odd_dir, tmp_path_factory):
 def test_query_equals_its_statement(results, case):
     result, folder = results[case].result()
     Database(folder).assert_equal(result, sql.statement(case.split(":")[1]))
+
+
+def test_pickup_errors_are_the_same_without_forming_pairs(strained, odd_dir):
+    inputs = Inputs(strained, odd_dir)
+    result = pickup_estimate_error(inputs.actions, inputs.orders, max_rows_to_pair=0)
+    Database(odd_dir).assert_equal(result, sql.statement("pickup_estimate_error"))

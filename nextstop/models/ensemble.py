@@ -9,12 +9,11 @@ from functools import partial
 from statistics import fmean
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.models.boosting import Booster
-from nextstop.models.inputs import TrainingSet, input_matrix, with_numbers
+from nextstop.models.inputs import Arrays, TrainingSet, input_matrix, with_numbers
 from nextstop.models.settings import Boosting, Task
 from nextstop.models.trees import Tree, TreeStack
 from nextstop.operators.encoding import Vocabulary
@@ -112,7 +111,7 @@ class BatchPredictor:
         self.trees = TreeStack([tree for trees in members for tree in trees])
         self.member_ends = np.cumsum([len(trees) for trees in members])
 
-    def predict(self, numeric_rows: pd.DataFrame) -> np.ndarray:
+    def predict(self, numeric_rows: Arrays) -> np.ndarray:
         values = self.trees.leaf_values(input_matrix(self.task, numeric_rows))
         margins = [sum(member) for member in np.split(values, self.member_ends[:-1])]
         if self.task.is_classifier:

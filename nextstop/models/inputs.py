@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,12 @@ from nextstop.sources.scratch import materialize
 MISSING = -1e19
 
 # Every tree level is a job over all training partitions, so small inputs get few of them.
-MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# Rows inside a task, as one array per column name.
+Arrays = Mapping[str, np.ndarray]
+
 
 def numeric_name(feature: str) -> str:
     return f"x_{feature}"
@@ -61,9 +63,9 @@ def input_vector(task: Task) -> Column:
     return array_to_vector(F.expr(f"array({filled})"))
 
 
-def input_matrix(task: Task, rows: pd.DataFrame) -> np.ndarray:
+def input_matrix(task: Task, rows: Arrays) -> np.ndarray:
     """`input_vector` for a batch of rows inside a task."""
-    values = {name: rows[numeric_name(name)].to_numpy(float) for name in task.features}
+    values = {name: np.asarray(rows[numeric_name(name)], float) for name in task.features}
     inputs = [*values.values(), *[values[a] - values[b] for a, b in task.differences]]
     return np.nan_to_num(np.column_stack(inputs), nan=MISSING)
 

@@ -11,6 +11,7 @@ the steps that are finished and still valid.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -168,12 +169,12 @@ def stage_tables(
 
 def stage_samples(actions: DataFrame, stage: Stage, rule: SplitRule = SplitRule()) -> Samples:
     """Stage the candidate and history tables, and return them as read back."""
-    samples = build_samples(actions, rule)
+    samples, split_id = build_samples(actions, rule), uuid.uuid4().hex
     return Samples._make(
         together(
             stage.spark,
-            partial(stage.overwrite, CANDIDATES, samples.candidates),
-            partial(stage.overwrite, HISTORY, samples.history),
+            partial(stage.overwrite, CANDIDATES, samples.candidates, split_id=split_id),
+            partial(stage.overwrite, HISTORY, samples.history, split_id=split_id),
         )
     )
 
@@ -182,7 +183,10 @@ def stage_features(
     stage: Stage, settings: ForecastSettings = ForecastSettings(), **notes: Any
 ) -> DataFrame:
     """Join the staged samples and lookups into the feature table."""
-    samples = Samples(stage.read(CANDIDATES), stage.read(HISTORY))
+    candidates, history = stage.table(CANDIDATES), stage.table(HISTORY)
+    if candidates.notes.get("split_id") != history.notes.get("split_id"):
+        raise ValueError(f"{CANDIDATES} and {HISTORY} are from different runs; stage them again")
+    samples = Samples(candidates.read(), history.read())
     lookups = Lookups._make(
         read_loaded(stage, name, settings.all_columns).drop(*PLACE, "wave_key")
         for name in (DISTANCES, ORDERS, COURIERS)

@@ -66,7 +66,7 @@ def ingest_entity(
 ) -> DataFrame:
     """Parse an entity's files once, into its table and its quarantine. `keys` follow the day."""
     parsed = scan_daily(stage.spark, roots, entity, keep_undeclared)
-    rows = parsed.judged.withColumns(keys)
+    rows = parsed.checked.withColumns(keys)
     columns = dict.fromkeys([*PLACE, "file_date", *keys, *parsed.good.columns])
     undeclared = [name for name in columns if name not in (*ADDED_COLUMNS, *keys, *entity.columns)]
     schemas = {

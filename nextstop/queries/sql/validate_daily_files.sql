@@ -13,5 +13,5 @@ SELECT file_path, entity, coalesce(array_to_string(missing, ','), '') AS missing
        count(*) FILTER (verdict = 'bad_width') AS n_bad_width,
        count(*) FILTER (verdict = 'bad_number') AS n_bad_number,
        count(*) FILTER (verdict = 'good') AS n_good
-FROM headers LEFT JOIN (SELECT file_path, verdict FROM judged_lines) USING (file_path)
+FROM headers LEFT JOIN (SELECT file_path, verdict FROM checked_lines) USING (file_path)
 GROUP BY ALL

@@ -6,5 +6,5 @@ SELECT file_path, line_no, file_date, dataset,
        try_cast(field['courier_wave_start_lat'] AS DOUBLE) AS courier_wave_start_lat,
        field['action_type'] AS action_type,
        try_cast(field['expect_time'] AS BIGINT) AS expect_time
-FROM judged_lines
+FROM checked_lines
 WHERE entity = 'action' AND verdict = 'good'

@@ -6,5 +6,5 @@ SELECT file_path, line_no, file_date,
        try_cast(field['target_tracking_id'] AS BIGINT) AS target_tracking_id,
        field['target_type'] AS target_type,
        try_cast(field['leg_distance'] AS DOUBLE) AS leg_distance
-FROM judged_lines
+FROM checked_lines
 WHERE entity = 'distance' AND verdict = 'good'

@@ -5,5 +5,5 @@ SELECT file_path, line_no, file_date,
        try_cast(field['promise_deliver_time'] AS BIGINT) AS promise_deliver_time,
        try_cast(field['estimate_pick_time'] AS BIGINT) AS estimate_pick_time,
        field['order_note'] AS order_note
-FROM judged_lines
+FROM checked_lines
 WHERE entity = 'order' AND verdict = 'good'

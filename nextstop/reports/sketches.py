@@ -118,7 +118,7 @@ def binned_auc(labelled: DataFrame, signals: Mapping[str, Column]) -> DataFrame:
     """Per signal, its ROC AUC within 0.003, where a smaller value predicts `target` 1.
 
     Values are binned at quantiles of the positives, and a value equal to a cut has a bin to
-    itself. Only pairs that share a bin between two cuts are misjudged, by half a pair each, and
+    itself. Only pairs that share a bin between two cuts are miscounted, by half a pair each, and
     such a bin holds at most about 1/256 of the positives, whatever the outliers.
     """
     columns = [value.cast("double").alias(name) for name, value in signals.items()]

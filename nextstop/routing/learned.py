@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextstop.models.action_time import validate_seconds
 from nextstop.models.ensemble import BatchPredictor, Ensemble
-from nextstop.models.inputs import numeric_name, with_numbers
+from nextstop.models.inputs import Arrays, numeric_name, with_numbers
 from nextstop.models.next_action import classifier_training_set
 from nextstop.models.settings import NEXT_ACTION, Boosting
 from nextstop.models.validation import cross_validate
@@ -109,6 +109,7 @@ def _in_tasks(
         "line_id",
         *DAY_WAVE,
         *move_keys(),
+        F.to_json(F.struct(*STOP)).alias("place"),
         *map(numeric_name, own_features),
         F.col("tracking_id").cast("double").alias("order_as_last"),
         F.col("kind").cast("double").alias("type_as_last"),
@@ -124,32 +125,88 @@ def _roll_out(
     rows: pd.DataFrame, legs: pd.DataFrame, classifier: BatchPredictor, timer: BatchPredictor
 ) -> pd.DataFrame:
     """All steps of a batch of waves. The waves advance together, so each step is one scoring."""
-    stop_no = pd.Index(pd.unique(pd.concat([rows["origin"], rows["stop"]]))).get_indexer
-    rows, legs = (
-        table.assign(origin=stop_no(table["origin"]), stop=stop_no(table["stop"]))
-        for table in (rows, legs[["origin", "stop", _LEG_LENGTH]])
-    )
-    rows["wave"] = rows.groupby(list(DAY_WAVE)).ngroup()
-    rows["candidate"] = rows.groupby(["wave", "line_id"]).ngroup()
-
-    steps = []
-    while len(rows):
-        onward = legs[legs["origin"].isin(rows["origin"])]
-        options = rows.merge(onward, how="left", on=["origin", "stop"])
-        options["score"] = classifier.predict(options)
-        ranked = options.sort_values(["score", "line_id"], ascending=[False, True])
-        best = ranked.drop_duplicates("wave").set_index("wave")
-
-        own_rows = options[options["candidate"].isin(best["candidate"])]
-        per_wave = own_rows.assign(seconds=timer.predict(own_rows)).groupby("wave")
-        departure = best[_LAST_TIME].where(best[_LAST_TIME] > 0)
-        best = best.assign(
-            step_no=len(steps) + 1,
-            leg_distance=per_wave[_LEG_LENGTH].min(),
-            predicted_time=departure + np.maximum(per_wave["seconds"].mean(), 0),
-        )
-        steps.append(best[["line_id", *DAY_WAVE, "step_no", *FORECAST_COLUMNS]])
+    waves, steps = _Unvisited(rows, legs), []
+    while options := waves.options():
+        score = classifier.predict(options)
+        ranked = np.lexsort((options["line_id"], -score, options["wave"]))
+        best = ranked[_run_starts(options["wave"])]
+        step = {**_take(options, best), "score": score[best]}
+
+        own = _take(options, np.isin(options["place"], step["place"]))
+        starts = _run_starts(own["wave"])
+        n_own = np.diff(starts, append=len(own["wave"]))
+        seconds = np.maximum(np.add.reduceat(timer.predict(own), starts) / n_own, 0)
+        step["predicted_time"] = np.where(step[_LAST_TIME] > 0, step[_LAST_TIME] + seconds, np.nan)
+        step["leg_distance"] = np.fmin.reduceat(own[_LEG_LENGTH], starts)
+        step["step_no"] = np.full(len(best), len(steps) + 1)
+
+        waves.visit(step)
+        steps.append([step[name] for name in ("line_id", *DAY_WAVE, "step_no", *FORECAST_COLUMNS)])
+    return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*steps)))))
+
+
+class _Unvisited:
+    """Where a batch's couriers are, and where they can still go.
+
+    Candidates at the same `place` have the same features, so they wait in line order and only
+    the first of them is scored.
+    """
 
-        rows = rows[~rows["candidate"].isin(best["candidate"])]
-        rows = rows.assign(**{new: rows["wave"].map(best[old]) for old, new in _NEW_STATE.items()})
-    return pd.concat(steps) if steps else pd.DataFrame()
+    def __init__(self, rows: pd.DataFrame, legs: pd.DataFrame) -> None:
+        # Stops are numbered from 1; a leg's end that is no stop of the batch becomes 0.
+        stops = pd.Index(pd.concat([rows["origin"], rows["stop"]]).unique())
+        rows, legs = (
+            table.assign(**{end: stops.get_indexer(table[end]) + 1 for end in ("origin", "stop")})
+            for table in (rows, legs)
+        )
+        self.n_stops = len(stops) + 1
+        legs = legs.assign(move=legs["origin"] * self.n_stops + legs["stop"]).sort_values("move")
+        self.moves, self.lengths = legs["move"].to_numpy(), np.append(legs[_LEG_LENGTH], np.nan)
+
+        rows["wave"] = rows.groupby(list(DAY_WAVE)).ngroup()
+        rows["place"] = rows.groupby(["wave", "place"]).ngroup()
+        rows = rows.sort_values(["place", "line_id"])
+        queue = rows.drop_duplicates(["place", "line_id"])
+        self.queue = queue["line_id"].to_numpy()
+        self.queue_head = _run_starts(queue["place"].to_numpy())
+        self.queue_end = np.append(self.queue_head[1:], len(queue))
+
+        first_in_line = rows[rows["line_id"] == self.queue[self.queue_head[rows["place"]]]]
+        self.rows = {name: column.to_numpy() for name, column in first_in_line.items()}
+        waves = rows.drop_duplicates("wave")
+        self.state = {
+            name: np.array(waves[name], int if name == "origin" else float)
+            for name in _NEW_STATE.values()
+        }
+
+    def options(self) -> Arrays:
+        """The feature rows of all possible next moves, wave by wave; nothing once all are done."""
+        place = self.rows["place"]
+        self.rows = rows = _take(self.rows, self.queue_head[place] < self.queue_end[place])
+        if not len(rows["place"]):
+            return {}
+        # A left join with the legs: one row per measurement, or one with a missing length.
+        move = self.state["origin"][rows["wave"]] * self.n_stops + rows["stop"]
+        first, end = (np.searchsorted(self.moves, move, side) for side in ("left", "right"))
+        row = np.repeat(np.arange(len(move)), np.maximum(end - first, 1))
+        leg = first[row] + np.arange(len(row)) - _run_starts(row)[row]
+        return {
+            **_take(rows, row),
+            **_take(self.state, rows["wave"][row]),
+            "line_id": self.queue[self.queue_head[rows["place"][row]]],
+            _LEG_LENGTH: self.lengths[np.where(leg < end[row], leg, -1)],
+        }
+
+    def visit(self, chosen: Arrays) -> None:
+        self.queue_head[chosen["place"]] += 1
+        for own_name, state_name in _NEW_STATE.items():
+            self.state[state_name][chosen["wave"]] = chosen[own_name]
+
+
+def _take(arrays: Arrays, which: np.ndarray) -> Arrays:
+    return {name: values[which] for name, values in arrays.items()}
+
+
+def _run_starts(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative numbers begins."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1))

@@ -77,16 +77,20 @@ def no_lines(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextFiles:
-    """Numbered `lines` (`file_path`, `line_no`, `line_text`) and each file's parsed header."""
+    """Numbered `lines` (`file_path`, `line_no`, `line_text`) and each file's parsed header.
+
+    `headers_size` bounds the number of headers and the bytes of their text.
+    """
 
     lines: DataFrame
     headers: DataFrame
+    headers_size: tuple[int, int]
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> TextFiles:
         """From a table whose lines are already numbered."""
         first = materialize(lines.where("line_no = 1").select("file_path", "line_text"))
-        return cls(lines, _parse_headers(broadcast_if_small(first, *_measure(first))))
+        return cls(lines, _parse_headers(first), _measure(first))
 
     @classmethod
     def from_scan(cls, raw: DataFrame) -> TextFiles:
@@ -109,15 +113,16 @@ class TextFiles:
             .withColumn("n_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
             .withColumn("file_path", decoded)
         )
-        splits = broadcast_if_small(splits, *_measure(splits))
+        size = _measure(splits)
+        index = broadcast_if_small(splits.drop("line_text"), *size)
         within = F.col("place") - F.col("first_place") + 1
         line_no = F.when(within.between(1, F.col("n_lines")), F.col("n_before") + within).otherwise(
             F.raise_error(F.concat(F.lit("changed while being read: "), "encoded_path"))
         )
-        lines = placed.join(splits.drop("line_text"), split, "left").select(
+        lines = placed.join(index, split, "left").select(
             "file_path", line_no.alias("line_no"), "line_text"
         )
-        return cls(lines, _parse_headers(splits.where("n_before = 0")))
+        return cls(lines, _parse_headers(splits.where("n_before = 0")), size)
 
     @classmethod
     def from_folders(
@@ -147,7 +152,7 @@ class TextFiles:
 class ParsedLines:
     """An entity's non-empty lines after the header. Bad ones have a `reason` and their text."""
 
-    judged: DataFrame
+    checked: DataFrame
 
     @property
     def good(self) -> DataFrame:
@@ -160,7 +165,7 @@ class ParsedLines:
     def _filterable(self) -> DataFrame:
         # A generator keeps filters on the reason from being pushed under the parsing, where
         # they would split each line once per column.
-        return self.judged.withColumn("reason", F.explode(F.array("reason")))
+        return self.checked.withColumn("reason", F.explode(F.array("reason")))
 
 
 def parse_lines(files: TextFiles, entity: Entity, keep_undeclared: bool = False) -> ParsedLines:
@@ -175,8 +180,8 @@ def parse_lines(files: TextFiles, entity: Entity, keep_undeclared: bool = False)
     reason = F.when(~F.col("fits_header"), BAD_WIDTH).when(F.expr(" OR ".join(misfits)), BAD_NUMBER)
     typed = [F.col(value).alias(name) for value, name in zip(values, _column_names(kinds))]
     bad_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    judged = texts.withColumns(values).withColumn("reason", reason)
-    return ParsedLines(judged.select(*PLACE, "file_date", *typed, "reason", bad_text))
+    checked = texts.withColumns(values).withColumn("reason", reason)
+    return ParsedLines(checked.select(*PLACE, "file_date", *typed, "reason", bad_text))
 
 
 def scan_daily(
@@ -227,7 +232,7 @@ def _parse_headers(first_lines: DataFrame) -> DataFrame:
 def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFrame:
     """Each data line with `fits_header` and, in `text_<n>`, the field of the n-th name."""
     places = [F.array_position("names", name).cast("int") - 1 for name in names]
-    layouts = files.headers.select(
+    layouts = files.headers.where(is_data_file(entity)).select(
         "file_path",
         file_date(F.col("file_path")).alias("file_date"),
         "has_returns",
@@ -237,7 +242,7 @@ def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFram
     line = F.when(F.col("has_returns"), _without_return(F.col("line_text")))
     split = (
         files.lines.where(F.col("line_no") > 1)
-        .join(layouts.where(is_data_file(entity)), "file_path")
+        .join(broadcast_if_small(layouts, *files.headers_size), "file_path")
         .withColumn("line_text", line.otherwise(F.col("line_text")))
         .where(F.col("line_text") != "")
         .withColumn("fields", split_fields(F.col("line_text")))

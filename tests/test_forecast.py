@@ -77,6 +77,13 @@ def test_a_restart_redoes_only_unfinished_or_outdated_steps(spark, odd_dir, stag
     assert versions(stage) == [2, 1, 1, 1]
 
 
+def test_samples_from_two_different_runs_are_refused(spark, stage):
+    stage.overwrite(forecast.CANDIDATES, spark.range(1), split_id="new")
+    stage.overwrite(forecast.HISTORY, spark.range(1), split_id="old")
+    with pytest.raises(ValueError, match="different runs"):
+        forecast.stage_features(stage)
+
+
 def test_a_chosen_id_without_a_candidate_is_an_error(spark, stage):
     stage.overwrite(forecast.CANDIDATES, spark.range(2).selectExpr("id", "'test' AS dataset"))
     stage.overwrite(forecast.NEXT_ACTION_IDS, spark.range(1, 3))

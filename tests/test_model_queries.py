@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 
 from nextstop.models.settings import CANDIDATE_FEATURES, Boosting
+from nextstop.queries import sql
 from nextstop.queries.catalog import QUERIES
 from nextstop.schemas import DAY_WAVE
 from nextstop.sources.scratch import materialize
@@ -239,6 +240,12 @@ def every_open_wave_in_the_files_gets_one_of_its_pending_lines(rows, db):
     assert not db.rows(f"{line} FROM result EXCEPT {line} {pending}")
     assert_basic_times(rows, db)
 
+    features = sql.statement("prepare_features_from_files")
+    db.connection.execute(f"CREATE TABLE prepared AS {features}")
+    chosen = f"SEMI JOIN result USING ({WAVE}, tracking_id, action_type)"
+    median = "SELECT median(leg_distance) FROM prepared {} WHERE dataset = 'test'"
+    assert db.value(median.format(chosen)) < db.value(median.format(""))
+
 
 @checks("model_route_rollout")
 def routes_visit_every_stop_and_time_never_runs_back(rows, db):

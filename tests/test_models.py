@@ -129,7 +129,7 @@ def test_routes_are_the_same_in_tasks_and_by_joins(spark, odd_dir, models, best_
     first_steps = in_tasks.where("step_no = 1").select("line_id", "score")
     assert_same_rows(first_steps.collect(), best_candidates)
 
-    short = in_tasks.groupBy(*DAY_WAVE).count().where("count BETWEEN 2 AND 5")
+    short = in_tasks.groupBy(*DAY_WAVE).count().where("count BETWEEN 2 AND 9")
     actions = inputs.actions.join(short, list(DAY_WAVE), "semi")
     expected = in_tasks.join(short, list(DAY_WAVE), "semi").select(in_tasks.columns).collect()
     assert expected

@@ -12,13 +12,20 @@ from pyspark.sql import SparkSession
 from nextstop.models.next_action import score_with_saved, train_and_save
 from nextstop.models.settings import Boosting
 from nextstop.operators.features import features_from_actions, join_lookups
-from nextstop.operators.samples import SplitRule, filter_split, pending_candidates
-from nextstop.plans import forecast
+from nextstop.operators.samples import SplitRule, filter_split, on_days, pending_candidates
+from nextstop.plans import forecast, incremental
 from nextstop.queries.catalog import QUERIES
 from nextstop.schemas import TRAIN
 from nextstop.session import build_session
-from nextstop.sources.inputs import Inputs
+from nextstop.sources.inputs import SCHEMAS, Inputs
 from nextstop.sources.scratch import materialize
+from nextstop.sources.tables import Stage
+from nextstop.streaming import actions
+from nextstop.streaming.job import StreamJob, watch_files
+from nextstop.streaming.overdue import OverdueOrders
+from nextstop.streaming.refresh import ModelRefresh, ModelRegistry
+from nextstop.streaming.scoring import LiveForecast
+from nextstop.streaming.sessions import CourierSessions
 
 SWITCHES = {
     "all_columns": "make features of undeclared action, distance and courier columns",
@@ -27,6 +34,23 @@ SWITCHES = {
     "compressed_copy": "also write the result files with gzip",
 }
 
+# How each table takes in a batch of whole days, and the input tables that make up the batch.
+MERGES = {
+    "orders": (incremental.upsert_orders, ["delivery_orders"]),
+    "couriers": (incremental.merge_courier_history, ["courier_days"]),
+    "candidates": (incremental.update_daily_candidates, ["wave_actions", "delivery_orders"]),
+}
+
+STREAMS = {
+    "wave-state": lambda stage, inputs: actions.WaveState(stage),
+    "hourly-actions": lambda stage, inputs: actions.HourlyActions(stage),
+    "distinct-actions": lambda stage, inputs: actions.DistinctActions(stage),
+    "pairs": lambda stage, inputs: actions.PickupDeliveryPairs(stage),
+    "sessions": lambda stage, inputs: CourierSessions(stage),
+    "overdue-orders": lambda stage, inputs: OverdueOrders(stage, inputs.orders),
+    "model-refresh": lambda stage, inputs: ModelRefresh(stage, inputs.lookups),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -63,6 +87,29 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     scores.write.parquet(arguments.output, partitionBy="file_date")
 
 
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    merge, tables = MERGES[arguments.table]
+    batch = [on_days(Inputs(spark, arguments.data).read(name), arguments.days) for name in tables]
+    merge(Stage(spark, arguments.stage), *batch)
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = STREAMS[arguments.job](Stage(spark, arguments.stage), Inputs(spark, arguments.data))
+    _watch_inbox(job, arguments)
+
+
+def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    registry = ModelRegistry(Stage(spark, arguments.models))
+    stage, lookups = Stage(spark, arguments.stage), Inputs(spark, arguments.data).lookups
+    _watch_inbox(LiveForecast(stage, lookups, registry.live_model), arguments)
+
+
+def _watch_inbox(job: StreamJob, arguments: argparse.Namespace) -> None:
+    stream = watch_files(job.stage.spark).schema(SCHEMAS["wave_actions"]).parquet(arguments.inbox)
+    trigger = {"processingTime": arguments.every} if arguments.every else {}
+    job.start(stream, **trigger).awaitTermination()
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = QUERIES[arguments.name](spark, arguments.data)
     if arguments.output:
@@ -100,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="folder of the Parquet input tables")
 
+    watching = argparse.ArgumentParser(add_help=False, parents=[tables])
+    watching.add_argument("--inbox", required=True, help="folder where Parquet action rows land")
+    watching.add_argument("--stage", required=True, help="this job's own folder of tables")
+    watching.add_argument("--every", help="such as '1 minute' (default: catch up and stop)")
+
     parser = argparse.ArgumentParser(prog="nextstop", description="Forecast courier actions.")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -123,6 +175,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="new folder for the scores, by day")
     command.set_defaults(run=_score)
 
+    command = commands.add_parser("merge", parents=[tables], help="merge days into a table")
+    command.add_argument("table", choices=MERGES)
+    command.add_argument("days", nargs="+", metavar="yyyyMMdd")
+    command.add_argument("--stage", required=True, help="folder of the merged tables")
+    command.set_defaults(run=_merge)
+
+    command = commands.add_parser("stream", parents=[watching], help="run a streaming job")
+    command.add_argument("job", choices=STREAMS)
+    command.set_defaults(run=_stream)
+
+    command = commands.add_parser("live", parents=[watching], help="keep a live forecast")
+    command.add_argument("--models", required=True, help="stage folder of the model-refresh job")
+    command.set_defaults(run=_live)
+
     command = commands.add_parser("query", parents=[tables], help="run a ready-made job")
     command.add_argument("name", choices=QUERIES, metavar="NAME")
     command.add_argument("--output", help="new folder for the result (default: show its start)")

@@ -44,7 +44,7 @@ from nextstop.schemas import TEST, TRAIN
 from nextstop.session import together
 from nextstop.sources.daily_files import PLACE
 from nextstop.sources.filesystem import Location
-from nextstop.sources.inputs import Lookups
+from nextstop.sources.inputs import Inputs, Lookups
 from nextstop.sources.results import ResultFiles, result_folder, write_daily
 from nextstop.sources.scratch import materialize, scratch_folder
 from nextstop.sources.tables import Stage
@@ -154,17 +154,12 @@ def stage_files(
     )
 
 
-def stage_tables(
-    actions: DataFrame, lookups: Lookups, stage: Stage, rule: SplitRule = SplitRule()
-) -> None:
-    """Stage the five inputs of the forecast from typed tables."""
-    together(
-        stage.spark,
-        partial(stage_samples, actions, stage, rule),
-        partial(stage.overwrite, DISTANCES, lookups.distances),
-        partial(stage.overwrite, ORDERS, lookups.orders),
-        partial(stage.overwrite, COURIERS, lookups.couriers),
-    )
+def stage_tables(inputs: Inputs, stage: Stage, rule: SplitRule = SplitRule()) -> None:
+    """Stage the five inputs of the forecast from typed tables. The lookups are not copied."""
+    stage_samples(inputs.actions, stage, rule)
+    sources = {DISTANCES: "stop_distances", ORDERS: "delivery_orders", COURIERS: "courier_days"}
+    for name, source in sources.items():
+        stage.table(name).point_to(inputs.path(source), inputs.read(source).schema)
 
 
 def stage_samples(actions: DataFrame, stage: Stage, rule: SplitRule = SplitRule()) -> Samples:

@@ -30,7 +30,7 @@ def forecast_from_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame
     """The forecast from staged tables, stopped after the classifier and then resumed."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
     output = scratch_folder(spark, "results")
-    forecast.stage_tables(inputs.actions, inputs.lookups, stage)
+    forecast.stage_tables(inputs, stage)
     forecast.forecast_from_stage(spark, stage.root, output, stop_after=forecast.NEXT_ACTION_IDS)
     rows = forecast.forecast_from_stage(spark, stage.root, output).rows
     return rows.select(*dict.fromkeys([*DAY_WAVE, "line_id", *ACTION.columns]))
@@ -39,7 +39,7 @@ def forecast_from_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame
 def forecast_relative_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast with each action timed from the courier's last known one, and its error."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
-    forecast.stage_tables(inputs.actions, inputs.lookups, stage)
+    forecast.stage_tables(inputs, stage)
     settings = forecast.ForecastSettings(relative_time=True)
     done = forecast.forecast_from_stage(spark, stage.root, stage.path("results"), settings)
     return done.rows.select(*DAY_WAVE, "line_id", *STOP, "expect_time", "mae")

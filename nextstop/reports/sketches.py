@@ -15,8 +15,10 @@ from nextstop.sources.scratch import materialize
 # A whole-table summary is merged from one summary per task, so the tasks are limited.
 MAX_SUMMARIES = 8192
 
-# Quantile summaries of this accuracy are off by at most 1/2500 of the values in rank.
+# A quantile summary of accuracy n is off by at most 1/n of the values in rank. Those kept per
+# courier are many, and so are coarser.
 QUANTILE_ACCURACY = 2500
+COURIER_QUANTILE_ACCURACY = 500
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -48,7 +50,7 @@ def quantile_cuts(table: DataFrame, features: Sequence[str], n_bins: int = 255)
 def courier_leg_percentiles(distances: DataFrame) -> DataFrame:
     """Per courier, the median, 90th and 99th percentile and the maximum of the leg lengths."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    percentiles = F.percentile_approx("leg_distance", list(shares.values()), QUANTILE_ACCURACY)
+    percentiles = F.percentile_approx("leg_distance", [*shares.values()], COURIER_QUANTILE_ACCURACY)
     return (
         distances.where(all_present("courier_id", "leg_distance"))
         .groupBy("courier_id")

@@ -36,29 +36,32 @@ class Inputs:
 
     @property
     def actions(self) -> DataFrame:
-        return self._read("wave_actions")
+        return self.read("wave_actions")
 
     @property
     def orders(self) -> DataFrame:
-        return self._read("delivery_orders")
+        return self.read("delivery_orders")
 
     @property
     def distances(self) -> DataFrame:
-        return self._read("stop_distances")
+        return self.read("stop_distances")
 
     @property
     def couriers(self) -> DataFrame:
-        return self._read("courier_days")
+        return self.read("courier_days")
 
     @property
     def file_lines(self) -> DataFrame:
         """An archive of raw daily files: `file_path`, `line_no` and `line_text`."""
-        return self._read("file_lines")
+        return self.read("file_lines")
 
     @property
     def lookups(self) -> Lookups:
         return Lookups(self.distances, self.orders, self.couriers)
 
-    def _read(self, table: str) -> DataFrame:
+    def path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
         reader = self.spark.read if self.all_columns else self.spark.read.schema(SCHEMAS[table])
-        return reader.parquet(f"{self.data_dir}/{table}.parquet")
+        return reader.parquet(self.path(table))

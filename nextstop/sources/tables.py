@@ -14,6 +14,7 @@ from collections import Counter, deque
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,10 @@ _VERSION_FOLDER = re.compile(r"v\d+-[0-9a-f]+")
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its data folders by day, and the writer's progress notes."""
+    """One version of a table: its data folders by day, and the writer's progress notes.
+
+    A folder is named relative to the table, or by its full address if it lies elsewhere.
+    """
 
     version: int = 0
     write_id: str = ""
@@ -111,7 +115,8 @@ class Table:
             blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(blanks).limit(0)
         reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[commit.file_format])
-        return reader.load([f"{self.location.path}/{name}" for name in folders], commit.file_format)
+        paths = [name if ":" in name else f"{self.location.path}/{name}" for name in folders]
+        return reader.load(paths, commit.file_format)
 
     def read_like(self, template: DataFrame, days: Collection[int] | None = None) -> DataFrame:
         """`read`, but before the first write an empty frame with `template`'s columns."""
@@ -122,6 +127,11 @@ class Table:
         self._publish(rows, [], notes)
         return self.read()
 
+    def point_to(self, parquet_path: str, schema: StructType) -> None:
+        """Replace all rows by those of Parquet files elsewhere, without copying them."""
+        folders = [(UNKNOWN_DAY, unquote(Location(self.spark, parquet_path).uri))]
+        self._commit(self._new_folder(), "parquet", schema, folders, {})
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows and update notes, in one commit. Days in many pieces are compacted with it."""
         pieces = Counter(day for day, _ in self.commit.folders if self.day is not None)

@@ -14,7 +14,7 @@ from nextstop.session import together
 from nextstop.sources.daily_files import TextFiles, parse_lines, path_dataset, scan_folder
 from nextstop.sources.filesystem import Location
 from nextstop.sources.tables import Stage
-from nextstop.streaming.job import StreamJob, append_batch
+from nextstop.streaming.job import StreamJob, append_batch, watch_files
 
 
 def watch_action_folders(
@@ -25,9 +25,7 @@ def watch_action_folders(
     for dataset, root in roots.items():
         folder = Location(spark, root) / ACTION.name
         folder.make_folder()
-        reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-        # By default Spark ignores files that are a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = watch_files(spark).option("maxFilesPerTrigger", max_files_per_batch)
         streams.append(scan_folder(reader, folder, f"{dataset}/{ACTION.name}"))
     return union_tables(*streams)
 

@@ -6,8 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from nextstop.sources.tables import Stage, Table
 
@@ -45,6 +45,11 @@ class StreamJob(ABC):
         )
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A file stream reader that takes every new file, also one weeks older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) >= batch_id
 

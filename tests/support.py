@@ -121,6 +121,11 @@ class Database:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def options(**values):
+    """Command-line options."""
+    return [f"--{name.replace('_', '-')}={value}" for name, value in values.items()]
+
+
 def plan_of(frame, capsys):
     frame.explain("formatted")
     return capsys.readouterr().out

@@ -8,12 +8,11 @@ import pytest
 from nextstop import cli
 from nextstop.models.settings import CANDIDATE_FEATURES, Boosting
 from nextstop.plans import forecast
-from nextstop.queries.catalog import QUERIES
 from nextstop.schemas import ACTION
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.tables import Stage
 from nextstop.sources.text_files import unpack_lines
-from tests.support import Database, assert_same_rows
+from tests.support import Database, assert_same_rows, options
 
 BRIEF = forecast.ForecastSettings(boosting=Boosting(max_rounds=1, n_folds=2))
 
@@ -22,10 +21,6 @@ def versions(stage):
     return [stage.table(name).commit.version for name in forecast.STEPS]
 
 
-def options(**values):
-    return [f"--{name.replace('_', '-')}={value}" for name, value in values.items()]
-
-
 def test_command_line_from_daily_files_to_result_files(spark, odd_dir, tmp_path, capsys):
     unpack_lines(Inputs(spark, odd_dir).file_lines, str(tmp_path))
     shared = options(stage=tmp_path / "stage", output=tmp_path / "out", trees=1)
@@ -60,7 +55,7 @@ def test_a_restart_redoes_only_unfinished_or_outdated_steps(spark, odd_dir, stag
     with pytest.raises(FileNotFoundError, match="candidates, history, distances"):
         run()
     inputs = Inputs(spark, odd_dir)
-    forecast.stage_tables(inputs.actions, inputs.lookups, stage)
+    forecast.stage_tables(inputs, stage)
     assert run(forecast.NEXT_ACTION_IDS) is None
     assert versions(stage) == [1, 1, 0, 0]
 
@@ -90,19 +85,3 @@ def test_a_chosen_id_without_a_candidate_is_an_error(spark, stage):
     with pytest.raises(ValueError, match="2 chosen ids fetched 1"):
         forecast.stage_next_actions(stage)
     assert not stage.table(forecast.NEXT_ACTIONS).exists()
-
-
-def test_command_line_trains_and_scores_separately(spark, odd_dir, tmp_path):
-    shared = options(data=odd_dir, model=tmp_path / "model")
-    cli.main(["train", *shared, *options(trees=1)])
-    cli.main(["score", *shared, *options(output=tmp_path / "scores")])
-    scored = spark.read.parquet(str(tmp_path / "scores")).dropna().select("line_id")
-    expected = Database(odd_dir).rows("SELECT line_id FROM candidates WHERE dataset = 'test'")
-    assert_same_rows(scored.collect(), expected)
-
-
-def test_command_line_lists_and_runs_ready_made_jobs(spark, odd_dir, capsys):
-    cli.main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-    cli.main(["query", "split_counts", *options(data=odd_dir)])
-    assert "n_keyless" in capsys.readouterr().out

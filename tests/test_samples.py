@@ -124,6 +124,10 @@ def test_codes_follow_code_point_order_and_null_is_a_category(spark):
     assert [row.text for row in sorted(coded.collect())] == [3, 2, 4, 0, 1, 4]
 
 
+def test_features_without_text_need_no_codes(actions):
+    assert_same_rows(label_encode(actions, ["courier_id"]).collect(), actions.collect())
+
+
 def test_a_stored_vocabulary_applies_later_and_keeps_rows_with_unseen_text(spark, stage):
     known = small_frame(spark, [("train", "a"), ("test", "b")], "dataset string, text string")
     stage.overwrite("vocabulary", Vocabulary.fit(known, ["text"]).entries)

@@ -14,6 +14,7 @@ from nextstop.streaming import actions
 from nextstop.streaming.files import ActionFileLoader, watch_action_folders
 from nextstop.streaming.overdue import OverdueOrders
 from nextstop.streaming.refresh import CLASSIFIER, ModelRefresh, ModelRegistry
+from nextstop.streaming.replay import replay
 from nextstop.streaming.sessions import CourierSessions
 from tests.support import ORDER_DDL, Database, ShakyStage, Stopped, action_frame, started
 
@@ -76,6 +77,17 @@ def test_random_arrival_with_a_stop_after_every_commit(results, odd_dir, name):
         assert_each_action_once(results[name].result(), Database(odd_dir))
 
 
+def test_micro_batches_run_with_adaptive_execution_so_hot_keys_are_split(spark, stage):
+    class Recorder(actions.WaveState):
+        def update(self, batch, batch_id):
+            for setting in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+                assert batch.sparkSession.conf.get(setting) == "true"
+            super().update(batch, batch_id)
+
+    lines = action_frame(spark, [(*WAVE, 1, "PICKUP", 1)])
+    assert replay(lines, partial(Recorder, stage)).count() == 1
+
+
 def test_distinct_actions_arriving_day_by_day(spark, odd_dir):
     assert_each_action_once(streams.stream_distinct_actions(spark, odd_dir), Database(odd_dir))
 

@@ -68,6 +68,16 @@ def test_a_writer_clears_only_its_own_superseded_versions(spark, stage):
     assert len(table.unused_folders()) == KEPT_VERSIONS
 
 
+def test_files_that_a_table_points_to_are_read_in_place_and_never_removed(spark, stage, tmp_path):
+    source, table = tmp_path / "my numbers", stage.table("numbers")
+    spark.range(2).write.parquet(str(source))
+    table.point_to(str(source), spark.range(0).schema)
+    assert values(table) == [0, 1]
+    for _ in range(KEPT_VERSIONS + 1):
+        table.overwrite(spark.range(1, numPartitions=1))
+    assert spark.read.parquet(str(source)).count() == 2
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "trial")
 

@@ -43,6 +43,15 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def publish_as(self, target: Location) -> None:
+        """Move this file to `target`, where it takes the place of any earlier file."""
+        jvm = self.spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        self._fs.mkdirs(target._path.getParent())
+        jvm.org.apache.hadoop.fs.FileUtil.rename(self._fs, self._path, target._path, options)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

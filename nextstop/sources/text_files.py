@@ -3,6 +3,9 @@
 Spark's writers choose their own file names, but consumers of daily files expect
 `action_20240301.txt`. Lines are sorted, encoded and compressed in parallel, however large one
 file is; only the final byte-for-byte concatenation of a file is done by a single task.
+
+That takes a file system which Arrow can reach. On any other, Spark writes each file from one
+task under a name of its own, and the files are then renamed.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.csv_text import format_field
+from nextstop.operators.joins import union_tables
+from nextstop.operators.ordering import OrderedGroups, max_before
+from nextstop.session import small_frame
 from nextstop.sources.filesystem import Location, OwnFolder
 
 Batches = Iterator[pa.RecordBatch]
@@ -44,22 +50,13 @@ def write_text_files(
     Each file appears whole and takes the place of an earlier file of its name. Names ending in
     `.gz` are compressed. Every task attempt writes under names of its own, so retries are safe.
     """
-    spark = lines.sparkSession
-    target = Location(spark, folder)
+    target = Location(lines.sparkSession, folder)
     work = OwnFolder(target, "_writing")
     work.make_folder()
     try:
-        pieces = (
-            lines.orderBy("file_path", *order)
-            .select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
-            .mapInArrow(partial(_spool, work.uri), _PIECE)
-        )
-        return (
-            pieces.repartition(spark.sparkContext.defaultParallelism, "file_path")
-            .sortWithinPartitions("file_path", "part", "start")
-            .mapInArrow(partial(_assemble, work.uri, header), "file_path string")
-            .count()
-        )
+        if _arrow_reaches(work):
+            return _write_with_arrow(lines, order, header, work)
+        return _write_and_rename(lines, order, header, work, target)
     finally:
         work.remove()
 
@@ -75,13 +72,31 @@ def write_csv_files(
 
 
 def unpack_lines(file_lines: DataFrame, folder: str) -> int:
-    """Restore the files of a line archive (`file_path`, `line_no`, `line_text`)."""
+    """Restore the files of a line archive (`file_path`, `line_no`, `line_text`).
+
+    A line that the archive lacks is left empty, so the lines after it keep their numbers.
+    """
+    n_lost = file_lines.groupBy("file_path").agg(F.expr("max(line_no) - count(*) AS n"))
+    if not n_lost.where("n > 0").isEmpty():
+        files = OrderedGroups(file_lines, ["file_path"], ["line_no"])
+        placed = files.annotate(file_lines, previous=max_before(F.col("line_no")))
+        gap = F.repeat(F.lit("\n"), F.expr("int(line_no - coalesce(previous, 0) - 1)"))
+        file_lines = placed.withColumn("line_text", F.concat(gap, "line_text"))
     return write_text_files(file_lines, folder, ["line_no"])
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative `path` of every file below `folder`, empty and hidden ones included."""
-    listing = partial(_list, Location(spark, folder).uri)
+    """The relative `path` of every file below `folder`.
+
+    Empty and hidden files are found only where Arrow can reach the folder.
+    """
+    root = Location(spark, folder)
+    if not root.exists():
+        return small_frame(spark, [], "path string")
+    if not _arrow_reaches(root):
+        found = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
+        return found.select(F.substr("path", F.lit(len(unquote(root.uri)) + 2)).alias("path"))
+    listing = partial(_list, root.uri)
     entry = "path string, is_folder boolean"
     top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "true AS is_folder")
     children = top.mapInArrow(partial(listing, False), entry)
@@ -89,6 +104,59 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(partial(listing, True), entry).where("NOT is_folder").select("path")
 
 
+def _write_with_arrow(
+    lines: DataFrame, order: Sequence[str], header: str | None, work: Location
+) -> int:
+    pieces = (
+        lines.orderBy("file_path", *order)
+        .select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+        .mapInArrow(partial(_spool, work.uri), _PIECE)
+    )
+    return (
+        pieces.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_path")
+        .sortWithinPartitions("file_path", "part", "start")
+        .mapInArrow(partial(_assemble, work.uri, header), "file_path string")
+        .count()
+    )
+
+
+def _write_and_rename(
+    lines: DataFrame, order: Sequence[str], header: str | None, work: Location, target: Location
+) -> int:
+    rows = lines.withColumns({"file": F.sha2("file_path", 256), "is_content": F.lit(True)})
+    names = rows.select("file", "file_path").distinct()
+    if header is not None:
+        rows = union_tables(rows, names.withColumn("line_text", F.lit(header)))
+    codec = F.when(F.col("file_path").endswith(GZIP_SUFFIX), "gzip").otherwise("none")
+    for name in ("none", "gzip"):
+        by_file = rows.where(codec == name).repartition("file")
+        in_order = by_file.sortWithinPartitions("file", "is_content", *order)
+        writer = in_order.select("file", "line_text").write.partitionBy("file")
+        writer.text((work / name).path, compression=name)
+
+    n_files = 0
+    for file, file_path, name in names.select("*", codec).toLocalIterator():
+        written = work / f"{name}/file={file}"
+        [part] = [part for part in written.names() if part.startswith("part-")]
+        (written / part).publish_as(target / _plain_path(file_path))
+        n_files += 1
+    return n_files
+
+
+def _plain_path(file_path: str) -> str:
+    if {"", ".", ".."} & set(file_path.split("/")):
+        raise ValueError(f"not a plain relative path: {file_path!r}")
+    return file_path
+
+
+def _arrow_reaches(folder: Location) -> bool:
+    try:
+        files, path = _open(folder.uri)
+        return files.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _open(uri: str) -> tuple[FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@%')}")
@@ -122,9 +190,8 @@ def _assemble(work_uri: str, header: str | None, batches: Batches) -> Batches:
     files, work = _open(work_uri)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for file_path, own_pieces in groupby(pieces, itemgetter("file_path")):
-        if {"", ".", ".."} & set(file_path.split("/")):
-            raise ValueError(f"not a plain relative path: {file_path!r}")
-        draft, target = f"{work}/{uuid.uuid4().hex}", f"{posixpath.dirname(work)}/{file_path}"
+        draft = f"{work}/{uuid.uuid4().hex}"
+        target = f"{posixpath.dirname(work)}/{_plain_path(file_path)}"
         with files.open_output_stream(draft) as output:
             if header is not None:
                 output.write(_encoded(file_path, f"{header}\n".encode()))
@@ -143,7 +210,7 @@ def _list(root_uri: str, recursive: bool, batches: Batches) -> Batches:
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
         for path in batch["path"].filter(batch["is_folder"]).to_pylist():
-            selector = FileSelector(f"{root}/{path}".rstrip("/"), True, recursive)
+            selector = FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
             found = files.get_file_info(selector)
             paths = [posixpath.relpath(entry.path, root) for entry in found]
             is_folder = [entry.type == FileType.Directory for entry in found]

@@ -24,6 +24,7 @@ TEXTS = [None, "", " ", "nan", "all", "Z", "b", "10", "9", "é", "～", "🌧",
 LENGTHS = [None, 0.0, -5.0, 0.25, 100.0, 100.0, 400.0, 499.0, 500.0, 1200.0, 250_000.0]
 COORDINATES = [None, 0.0, -140.123456, 1.25e-7, 3e21]
 BAD_NUMBERS = ["1.5x", " 7", "7 ", "nan", "inf", "1e999", "9223372036854775808", "1d", "٣", "+"]
+LOST_LINES = (30, 31)
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
@@ -154,6 +155,7 @@ def _file_lines(rng, entities):
         {"file_path": path, "line_no": no, "line_text": text}
         for path, lines in files.items()
         for no, text in enumerate(lines, 1)
+        if no not in LOST_LINES
     ]
 
 

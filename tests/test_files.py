@@ -16,7 +16,9 @@ from nextstop.schemas import ACTION, COURIER, ORDER
 from nextstop.session import small_frame
 from nextstop.sources import text_files
 from nextstop.sources.daily_files import scan_daily
+from nextstop.sources.inputs import SCHEMAS
 from nextstop.sources.results import RESULT, write_daily
+from nextstop.sources.tables import Stage
 from nextstop.sources.text_files import unpack_lines
 from tests.support import assert_same_rows, configured
 
@@ -180,3 +182,22 @@ def test_a_rerun_replaces_each_days_file_and_its_compressed_copy(spark, tmp_path
     for name in names:
         assert (tmp_path / name).read_bytes() == expected
         assert gzip.decompress((tmp_path / "compressed" / f"{name}.gz").read_bytes()) == expected
+
+
+def test_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.trial.link./shared", tmp_path.as_uri())
+    root = "viewfs://trial/shared"
+    for time in (1.0, 2.0):
+        rows = [("20240301", no, 0, 1, None, None, "PICKUP", time) for no in (8, 7)]
+        files = write_daily(small_frame(spark, rows, RESULT_DDL), f"{root}/out", True)
+    assert_same_rows(files.read().drop("file_name").collect(), rows)
+    packed = (tmp_path / "out/compressed/action_20240301.txt.gz").read_bytes()
+    assert gzip.decompress(packed).split()[1:] == [b"7,0,1,,,PICKUP,2.0", b"8,0,1,,,PICKUP,2.0"]
+
+    path = "train/courier/courier_20240201.txt"
+    archive = small_frame(spark, [(path, 2, "5"), (path, 1, "courier_id")], SCHEMAS["file_lines"])
+    assert unpack_lines(archive, root) == 1
+    assert [row.path for row in file_manifest(spark, f"{root}/train", "train/").collect()] == [path]
+    staged = ingest.ingest_couriers({"train": f"{root}/train"}, Stage(spark, f"{root}/stage"))
+    assert staged.select("file_path", "line_no", "courier_id").collect() == [(path, 2, 5)]

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for file systems that Arrow knows under another scheme.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Resolve a `Location.uri` inside a task, where there is no session."""
+    scheme, rest = uri.split(":", 1)
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@%')}")
+
 
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""

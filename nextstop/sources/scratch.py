@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +14,22 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder; where none is set, one below the warehouse."""
     context = spark.sparkContext
     with _setup:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="nextstop-"))
+            context.setCheckpointDir(folder or _below_warehouse(spark))
         return context.getCheckpointDir()
 
 
+def _below_warehouse(spark: SparkSession) -> str:
+    folder = Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints"
+    if folder.uri.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors can reach")
+    return folder.path
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts until the application ends."""
     folder = OwnFolder(Location(spark, shared_folder(spark)), purpose)
@@ -37,3 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into shared Parquet files, which are compact and can be pruned."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

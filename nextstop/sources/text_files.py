@@ -17,11 +17,11 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,12 @@ from nextstop.functions.csv_text import format_field
 from nextstop.operators.joins import union_tables
 from nextstop.operators.ordering import OrderedGroups, max_before
 from nextstop.session import small_frame
-from nextstop.sources.filesystem import Location, OwnFolder
+from nextstop.sources.filesystem import Location, OwnFolder, arrow_file_system
 
 Batches = Iterator[pa.RecordBatch]
 
 GZIP_SUFFIX = ".gz"
 
-# Hadoop's names for file systems that Arrow knows under another scheme.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 _PIECE = "file_path string, part bigint, spool string, start bigint, length bigint"
 
 
@@ -151,17 +148,12 @@ def _plain_path(file_path: str) -> str:
 
 def _arrow_reaches(folder: Location) -> bool:
     try:
-        files, path = _open(folder.uri)
+        files, path = arrow_file_system(folder.uri)
         return files.get_file_info(path).type == FileType.Directory
     except (OSError, pa.ArrowException):
         return False
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
-    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@%')}")
-
-
 def _encoded(file_path: str, content: bytes) -> bytes:
     """Gzip members can be concatenated, so every piece is compressed by itself."""
     return gzip.compress(content, mtime=0) if file_path.endswith(GZIP_SUFFIX) else content
@@ -169,7 +161,7 @@ def _encoded(file_path: str, content: bytes) -> bytes:
 
 def _spool(work_uri: str, batches: Batches) -> Batches:
     """Write a partition's lines to one spool file, and tell where each file's pieces lie."""
-    files, work = _open(work_uri)
+    files, work = arrow_file_system(work_uri)
     spool = f"{work}/{uuid.uuid4().hex}"
     origin = {"part": TaskContext.get().partitionId(), "spool": spool}
     with files.open_output_stream(spool) as output:
@@ -187,7 +179,7 @@ def _spool(work_uri: str, batches: Batches) -> Batches:
 
 def _assemble(work_uri: str, header: str | None, batches: Batches) -> Batches:
     """Concatenate each file's pieces and move the result into place."""
-    files, work = _open(work_uri)
+    files, work = arrow_file_system(work_uri)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for file_path, own_pieces in groupby(pieces, itemgetter("file_path")):
         draft = f"{work}/{uuid.uuid4().hex}"
@@ -206,7 +198,7 @@ def _assemble(work_uri: str, header: str | None, batches: Batches) -> Batches:
 
 def _list(root_uri: str, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder entry by its contents."""
-    files, root = _open(root_uri)
+    files, root = arrow_file_system(root_uri)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))
         for path in batch["path"].filter(batch["is_folder"]).to_pylist():

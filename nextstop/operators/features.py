@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.operators.joins import lookup, lookup_all, narrow_to
+from nextstop.operators.joins import fits_broadcast, lookup, lookup_all, narrow_to
 from nextstop.operators.samples import (
     Samples,
     SplitRule,
@@ -70,8 +70,16 @@ def join_last_state(candidates: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def join_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
-    """Add every measure of the leg from the last stop to the row's own."""
-    return _join_payload(rows, materialize(legs_of(rows, distances)), LEG, "distance")
+    """Add every measure of the leg from the last stop to the row's own.
+
+    If the wanted legs can be broadcast, they are picked out without a shuffle. Otherwise the
+    exact join is the one shuffle of the distances.
+    """
+    per_day = rows_per_date(rows)
+    legs, n_rows = rekey_distance(on_days(distances, per_day)), sum(per_day.values())
+    if fits_broadcast(rows.sparkSession, n_rows):
+        legs = materialize(narrow_to(legs, rows, LEG, n_rows))
+    return _join_payload(rows, legs, LEG, "distance")
 
 
 def join_order(rows: DataFrame, orders: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import all_present, quoted
@@ -58,15 +58,21 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted
     if `n_wanted`, the counted rows of `wanted`, allows it, and the table is shuffled otherwise.
     """
     tag = _key_hash(table, wanted, keys)
-    hashes = broadcast_if_small(wanted.select(tag.alias("_wanted")), n_wanted)
-    return table.join(hashes, tag == F.col("_wanted"), "left_semi")
+    hashes = wanted.where(all_present(*keys)).select(tag.alias("_wanted"))
+    if not fits_broadcast(table.sparkSession, n_wanted):
+        # A shuffled semi join cannot split its right side, so no key may repeat there.
+        hashes = hashes.distinct()
+    return table.join(broadcast_if_small(hashes, n_wanted), tag == F.col("_wanted"), "left_semi")
+
+
+def fits_broadcast(spark: SparkSession, n_rows: int, text_bytes: int = 0) -> bool:
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return n_rows * ROW_OVERHEAD_BYTES + text_bytes <= limit
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int, text_bytes: int = 0) -> DataFrame:
     """Mark a table of measured size for broadcast if it fits, else for a shuffle join."""
-    conf = table.sparkSession.conf
-    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    fits = n_rows * ROW_OVERHEAD_BYTES + text_bytes <= limit
+    fits = fits_broadcast(table.sparkSession, n_rows, text_bytes)
     return table.hint("broadcast" if fits else "merge")
 
 

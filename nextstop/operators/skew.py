@@ -16,10 +16,10 @@ DEFAULT_GROUP_ROWS = 250_000
 # A group at that limit is cut into this many slices, which lets them even out over the tasks.
 SLICES_AT_LIMIT = 5
 
-# Cuts come from a sample of at most MAX_DRAWS rows, one cut per DRAWS_PER_SLICE of them. So
-# there are at most 20,000 cuts in all, whatever the size of the input, and they can be broadcast.
+# Cuts come from a sample, one per DRAWS_PER_SLICE of its rows. Where the large groups would get
+# more than MAX_CUTS in all, their slices are widened, so that the cuts can always be broadcast.
 DRAWS_PER_SLICE = 10
-MAX_DRAWS = 200_000
+MAX_CUTS = 100_000
 
 CUTS = "_cuts"
 
@@ -56,16 +56,22 @@ def find_large_groups(
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     if n_rows <= limit:
         return None
-    share = min(1.0, SLICES_AT_LIMIT * DRAWS_PER_SLICE / limit, 0.9 * MAX_DRAWS / n_rows)
-    draws = (
-        rows.select(F.struct(*keys).alias("_large_group"), F.struct(*order or keys).alias("at"))
-        .sample(share, seed=0)
-        .limit(MAX_DRAWS)
+    share = min(1.0, SLICES_AT_LIMIT * DRAWS_PER_SLICE / limit)
+    placed = rows.select(F.struct(*keys).alias("_large_group"), F.struct(*order or keys).alias("at"))
+    draws = materialize(placed.sample(share, seed=0))
+    sizes = draws.groupBy("_large_group").count()
+    large = sizes.where(F.col("count") > SLICES_AT_LIMIT * DRAWS_PER_SLICE / 2)
+    n_draws = large.agg(F.sum("count")).first()[0]
+    if not n_draws:
+        return None
+    spaced = F.filter("draws", lambda _, place: (place + 1) % DRAWS_PER_SLICE == 0)
+    table = materialize(
+        draws.sample(min(1.0, MAX_CUTS * DRAWS_PER_SLICE / n_draws), seed=1)
+        .join(large, "_large_group", "left_semi")
         .groupBy("_large_group")
         .agg(F.sort_array(F.collect_list("at")).alias("draws"))
-        .where(F.size("draws") > SLICES_AT_LIMIT * DRAWS_PER_SLICE / 2)
+        .where(F.size("draws") >= DRAWS_PER_SLICE)
+        .select("_large_group", spaced.alias(CUTS))
     )
-    spaced = F.filter("draws", lambda _, place: (place + 1) % DRAWS_PER_SLICE == 0)
-    table = materialize(draws.select("_large_group", spaced.alias(CUTS)))
     most_cuts = table.agg(F.max(F.size(CUTS))).first()[0]
     return LargeGroups(keys, table, most_cuts) if most_cuts else None

@@ -14,6 +14,7 @@ from nextstop.operators.features import legs_of
 from nextstop.operators.joins import lookup, union_tables
 from nextstop.operators.metrics import with_rows_for
 from nextstop.operators.ordering import annotate_groups, group_sum, running_sum
+from nextstop.operators.skew import find_large_groups
 from nextstop.schemas import COURIER_DAY, DATASETS, DAY_WAVE, DISTANCE_KEY, LEG, STOP, WAVE
 from nextstop.session import for_each
 from nextstop.sources.inputs import Lookups
@@ -108,19 +109,28 @@ def distance_matrix_audit(actions: DataFrame, distances: DataFrame) -> DataFrame
     # Both directions of a leg meet in one row, which halves the table and saves a self-join.
     source = _stop("tracking_id", "source_type")
     target = _stop("target_tracking_id", "target_type")
-    out = F.min(F.when(source < target, F.col("leg_distance")))
-    back = F.min(F.when(source > target, F.col("leg_distance")))
+    low, high = F.least(source, target).alias("low"), F.greatest(source, target).alias("high")
+    legs = distances.where(all_present(*DISTANCE_KEY, "leg_distance") & (source != target))
+    legs = legs.select(*DAY_WAVE, low, high, (source < target).alias("is_out"), "leg_distance")
+    lows, by_low = stops.withColumnRenamed("stop", "low"), [*DAY_WAVE, "low"]
+
+    out = F.min(F.when(F.col("is_out"), F.col("leg_distance")))
+    back = F.min(F.when(~F.col("is_out"), F.col("leg_distance")))
     directions = (out, back), (back, out)
     known = sum(leg.isNotNull().cast("int") for leg, _ in directions)
     lopsided = sum((leg > LOPSIDED_FACTOR * reverse).cast("int") for leg, reverse in directions)
-    low, high = F.least(source, target).alias("low"), F.greatest(source, target).alias("high")
-    pairs = (
-        distances.where(all_present(*DISTANCE_KEY, "leg_distance") & (source != target))
-        .groupBy(*DAY_WAVE, low, high)
-        .agg(known.alias("known"), lopsided.alias("lopsided"))
-    )
-    pairs = lookup(pairs, stops.withColumnRenamed("stop", "low"), [*DAY_WAVE, "low"], "inner")
-    pairs = lookup(pairs, stops.withColumnRenamed("stop", "high"), [*WAVE, "high"], "inner")
+
+    def paired(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by_low, "high").agg(known.alias("known"), lopsided.alias("lopsided"))
+
+    if find_large_groups(distances, DAY_WAVE) is None:
+        # No wave overfills a task, so one shuffle serves both the aggregate and the join.
+        pairs = paired(legs.repartition(*by_low)).join(lows, by_low)
+    else:
+        pairs = lookup(paired(legs), lows, by_low, "inner")
+    sums = [F.sum(name).alias(name) for name in ("known", "lopsided")]
+    highs, by_high = stops.withColumnRenamed("stop", "high"), [*WAVE, "high"]
+    pairs = lookup(pairs.groupBy(by_high).agg(*sums), highs, by_high, "inner")
 
     n_stops, n_known = F.count("stop"), F.coalesce(F.sum("known"), F.lit(0))
     return (

@@ -43,3 +43,9 @@ def test_wanted_keys_are_broadcast_only_if_they_fit(spark, capsys, limit, is_bro
         narrowed = narrow_to(spark.range(100), spark.range(98, 108), ["id"], n_wanted=10)
     assert ("BroadcastHashJoin" in plan_of(narrowed, capsys)) == is_broadcast
     assert_same_rows(narrowed.collect(), [(98,), (99,)])
+
+
+def test_wanted_keys_are_made_distinct_before_they_are_shuffled(strained, capsys):
+    wanted = strained.range(1000).selectExpr("nullif(id % 2, 0) AS id")
+    narrowed = narrow_to(small_frame(strained, [(1,), (None,)], "id bigint"), wanted, ["id"], 1000)
+    assert "HashAggregate" in plan_of(narrowed, capsys) and narrowed.collect() == [(1,)]

@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from nextstop.operators.features import join_distance
 from nextstop.operators.joins import BROADCAST_BYTES_SETTING
+from nextstop.operators.samples import candidates_with_state
 from nextstop.queries.catalog import QUERIES
+from nextstop.sources.inputs import Inputs
+from nextstop.sources.scratch import materialize
 from tests.support import configured, data_dir, plan_of
 
+NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES_SETTING: 0}
+
 
 @pytest.mark.parametrize(
     "name",
@@ -20,8 +26,7 @@ from tests.support import configured, data_dir, plan_of
     ],
 )
 def test_reports_force_no_broadcast_and_stay_in_the_jvm(spark, capsys, name):
-    nothing_fits = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_BYTES_SETTING: 0}
-    with configured(spark, nothing_fits):
+    with configured(spark, NOTHING_FITS):
         plan = plan_of(QUERIES[name](spark, data_dir("sf0.001")), capsys)
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
@@ -39,3 +44,18 @@ def test_long_order_notes_are_not_read_without_need(spark, capsys):
 def test_the_last_state_takes_a_single_shuffle(spark, capsys):
     plan = plan_of(QUERIES["wave_last_state"](spark, data_dir("sf0.001")), capsys)
     assert plan.count("hashpartitioning") == 1
+
+
+def test_without_broadcasts_the_distance_join_shuffles_each_side_once(spark, capsys):
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    candidates = materialize(candidates_with_state(inputs.actions))
+    with configured(spark, NOTHING_FITS):
+        plan = plan_of(join_distance(candidates, inputs.distances), capsys)
+    assert plan.count("stop_distances.parquet") == 1 and plan.count("hashpartitioning") == 2
+
+
+def test_the_matrix_audit_shuffles_the_legs_once(spark, capsys):
+    with configured(spark, NOTHING_FITS):
+        plan = plan_of(QUERIES["distance_matrix_audit"](spark, data_dir("sf0.001")), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len([columns for columns in shuffled if "low#" in columns and "high#" in columns]) == 1

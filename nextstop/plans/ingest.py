@@ -1,6 +1,7 @@
 """Load daily files into staged tables, with bad lines in `quarantine/<entity>`.
 
-With `keep_undeclared`, columns that the schema does not name are staged too, as text.
+With `keep_undeclared`, columns that the schema does not name are staged too, in one column of
+JSON text. A file that Spark cannot read because of its name is quarantined without a line number.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql.types import StructType
 from nextstop.functions.actions import all_present, wave_key
 from nextstop.operators.ordering import OrderedGroups, position
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER, WAVE, Entity
+from nextstop.session import small_frame
 from nextstop.sources.daily_files import (
-    ADDED_COLUMNS,
     PLACE,
+    UNDECLARED,
+    UNREADABLE_NAME,
     path_dataset,
     scan_daily,
-    with_inferred_numbers,
+    unreadable_files,
+    with_undeclared_columns,
 )
 from nextstop.sources.tables import Stage
 
@@ -43,7 +47,7 @@ def ingest_actions(roots: Roots, stage: Stage, keep_undeclared: bool = False) ->
     placed = OrderedGroups(lines, WAVE, PLACE).annotate(lines, seq=position())
     rows = placed.withColumn("seq", F.when(all_present("courier_id", "wave_index"), F.col("seq")))
     columns = dict.fromkeys([*PLACE, "file_date", "dataset", "seq", *lines.columns])
-    return stage.overwrite(ACTIONS, rows.select(*columns), **stage.table(ACTION_LINES).notes)
+    return stage.overwrite(ACTIONS, rows.select(*columns))
 
 
 def ingest_orders(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
@@ -68,18 +72,22 @@ def ingest_entity(
     parsed = scan_daily(stage.spark, roots, entity, keep_undeclared)
     rows = parsed.checked.withColumns(keys)
     columns = dict.fromkeys([*PLACE, "file_date", *keys, *parsed.good.columns])
-    undeclared = [name for name in columns if name not in (*ADDED_COLUMNS, *keys, *entity.columns)]
+    quarantine = f"quarantine/{entity.name}"
     schemas = {
-        f"quarantine/{entity.name}": parsed.bad.schema,
+        quarantine: parsed.bad.schema,
         table: StructType([rows.schema[name] for name in columns]),
     }
     is_good = F.isnull("reason").cast("int")
-    _, staged = stage.overwrite_several(rows, is_good, schemas, undeclared=undeclared)
+    bad, staged = stage.overwrite_several(rows, is_good, schemas)
+    if skipped := unreadable_files(stage.spark, roots, entity):
+        reported = [(path, None, UNREADABLE_NAME, None) for path in skipped]
+        stage.table(quarantine).append(small_frame(stage.spark, reported, bad.schema.toDDL()))
     return staged
 
 
 def read_loaded(stage: Stage, name: str, use_undeclared: bool) -> DataFrame:
     """A staged table, either without its undeclared columns or with numeric ones as numbers."""
-    table = stage.table(name)
-    rows, undeclared = table.read(), table.notes.get("undeclared", [])
-    return with_inferred_numbers(rows, undeclared) if use_undeclared else rows.drop(*undeclared)
+    rows = stage.read(name)
+    if use_undeclared and UNDECLARED in rows.columns:
+        return with_undeclared_columns(rows)
+    return rows.drop(UNDECLARED)

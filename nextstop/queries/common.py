@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextstop.operators.features import features_from_actions
 from nextstop.schemas import DATASETS, Entity
-from nextstop.sources.daily_files import is_data_file
+from nextstop.sources.daily_files import is_data_file, with_readable_names
 from nextstop.sources.inputs import Inputs
-from nextstop.sources.scratch import materialize, scratch_folder
+from nextstop.sources.scratch import scratch_folder, scratch_table
 from nextstop.sources.tables import Stage
 from nextstop.sources.text_files import unpack_lines
 
@@ -24,7 +24,8 @@ def dataset_roots(folder: str) -> dict[str, str]:
 def unpacked_roots(spark: SparkSession, data_dir: str, *entities: Entity) -> dict[str, str]:
     """Restore the archived daily files of some or all entities; return each dataset's root."""
     folder = scratch_folder(spark, "files")
-    unpack_lines(Inputs(spark, data_dir).file_lines.where(is_data_file(*entities)), folder)
+    lines = Inputs(spark, data_dir).file_lines.where(is_data_file(*entities))
+    unpack_lines(with_readable_names(lines), folder)
     return dataset_roots(folder)
 
 
@@ -36,4 +37,4 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """`feature_rows`, computed once for the many passes of a model."""
-    return materialize(feature_rows(spark, data_dir).drop("shop_id"))
+    return scratch_table(feature_rows(spark, data_dir).drop("shop_id"), "features")

@@ -7,6 +7,7 @@ not fit its type; bad lines are set aside with a reason and never stop a load.
 
 from __future__ import annotations
 
+import logging
 import operator
 import re
 from collections.abc import Mapping, Sequence
@@ -25,10 +26,21 @@ from nextstop.session import small_frame
 from nextstop.sources.filesystem import Location
 from nextstop.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BAD_WIDTH = "bad_width"
 BAD_NUMBER = "bad_number"
+UNREADABLE_NAME = "unreadable_name"
+
+# A JSON object of the fields that a line has beyond its entity's columns.
+UNDECLARED = "undeclared"
+
+# Spark skips names like these as unfinished, or cannot open them.
+UNREADABLE = re.compile(r"\A[_.]|\._COPYING_\Z|:")
+
+# Any other name than these is laid out as `=<name>=`, with `%` and `:` percent-encoded.
+PLAIN_NAME = r"\A[A-Za-z0-9][^:]*\.txt\z"
 
-MAX_UNDECLARED_COLUMNS = 500
 MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 PLACE = ("file_path", "line_no")
@@ -52,18 +64,39 @@ def path_entity() -> Column:
     return F.get(F.split("file_path", "/"), 1)
 
 
+def with_readable_names(file_lines: DataFrame) -> DataFrame:
+    """Escape the names in a line archive that Spark might skip. Reading restores them."""
+    name = F.substring_index("file_path", "/", -1)
+    encoded = F.regexp_replace(F.regexp_replace(name, "%", "%25"), ":", "%3A")
+    escaped = _renamed(F.col("file_path"), F.concat(F.lit("="), encoded, F.lit("=")))
+    path = F.when(name.rlike(PLAIN_NAME), F.col("file_path")).otherwise(escaped)
+    return file_lines.withColumn("file_path", path)
+
+
+def unreadable_files(spark: SparkSession, roots: Mapping[str, str], entity: Entity) -> list[str]:
+    """The paths in an entity's folders that a scan leaves out, each with a warning."""
+    paths = [
+        f"{dataset}/{entity.name}/{name}"
+        for dataset, root in roots.items()
+        for name in filter(UNREADABLE.search, (Location(spark, root) / entity.name).names())
+    ]
+    for path in paths:
+        log.warning("not loaded, as Spark cannot read a file of this name: %s", path)
+    return paths
+
+
 def scan_folder(
     reader: DataFrameReader | DataStreamReader, folder: Location, label: str
 ) -> DataFrame:
     """The raw lines of the files directly in `folder`, which go by `<label>/<name>`.
 
-    As everywhere in Spark, names starting with `_` or `.` count as unfinished and are skipped.
+    That leaves out the `unreadable_files`.
     """
     encoded_name = F.col("_metadata.file_name")
     address = folder.uri.split(":", 1)[1].lstrip("/")
     is_child = F.col("_metadata.file_path").endswith(F.concat(F.lit(f"/{address}/"), encoded_name))
     raw = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
-    return raw.where(is_child).select(
+    return raw.where(is_child & ~encoded_name.rlike(":|%3A")).select(
         F.concat(F.lit(f"{label}/"), encoded_name).alias("encoded_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -111,7 +144,7 @@ class TextFiles:
                 F.min_by("line_text", "place").alias("line_text"),
             )
             .withColumn("n_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
-            .withColumn("file_path", decoded)
+            .withColumn("file_path", _unescaped(decoded))
         )
         size = _measure(splits)
         index = broadcast_if_small(splits.drop("line_text"), *size)
@@ -138,15 +171,6 @@ class TextFiles:
         ]
         return cls.from_scan(union_tables(*scans) if scans else no_lines(spark))
 
-    def undeclared_columns(self, entity: Entity) -> list[str]:
-        """The header names, over all files, that `entity` does not declare."""
-        names = self.headers.select(F.explode("names").alias("name"))
-        unknown = names.where(~F.col("name").isin(*entity.columns)).distinct()
-        found = sorted(name for (name,) in unknown.limit(MAX_UNDECLARED_COLUMNS + 1).collect())
-        if len(found) > MAX_UNDECLARED_COLUMNS:
-            raise ValueError(f"over {MAX_UNDECLARED_COLUMNS} undeclared {entity.name} columns")
-        return found
-
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -169,16 +193,19 @@ class ParsedLines:
 
 
 def parse_lines(files: TextFiles, entity: Entity, keep_undeclared: bool = False) -> ParsedLines:
-    """Type the lines of an entity's files. Absent columns and empty fields are null."""
-    undeclared = files.undeclared_columns(entity) if keep_undeclared else []
-    kinds = {**entity.columns, **dict.fromkeys(undeclared, "string")}
-    texts = _field_texts(files, entity, list(kinds))
+    """Type the lines of an entity's files. Absent columns and empty fields are null.
 
-    numbered = list(enumerate(kinds.values()))
+    With `keep_undeclared`, all further fields go into the one column `UNDECLARED`.
+    """
+    texts = _field_texts(files, entity)
+    numbered = list(enumerate(entity.columns.values()))
     values = {f"value_{no}": parse_field(F.col(f"text_{no}"), kind) for no, kind in numbered}
     misfits = [f"(text_{no} IS NOT NULL AND value_{no} IS NULL)" for no, _ in numbered]
     reason = F.when(~F.col("fits_header"), BAD_WIDTH).when(F.expr(" OR ".join(misfits)), BAD_NUMBER)
-    typed = [F.col(value).alias(name) for value, name in zip(values, _column_names(kinds))]
+    typed = [F.col(value).alias(name) for value, name in zip(values, entity.columns)]
+    if keep_undeclared:
+        others = F.expr("transform(others_at, at -> nullif(get(fields, at), ''))")
+        typed.append(F.to_json(F.map_from_arrays("others", others)).alias(UNDECLARED))
     bad_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
     checked = texts.withColumns(values).withColumn("reason", reason)
     return ParsedLines(checked.select(*PLACE, "file_date", *typed, "reason", bad_text))
@@ -191,6 +218,17 @@ def scan_daily(
     return parse_lines(TextFiles.from_folders(spark, roots, entity), entity, keep_undeclared)
 
 
+def with_undeclared_columns(rows: DataFrame) -> DataFrame:
+    """Spread `UNDECLARED` into a column per name, numeric where all its values are numbers."""
+    fields = F.from_json(UNDECLARED, "map<string, string>")
+    rows = rows.withColumn(UNDECLARED, F.explode(F.array(fields)))
+    found = rows.select(F.explode(F.map_keys(UNDECLARED))).distinct()
+    header_names = sorted(name for (name,) in found.collect())
+    names = _column_names(header_names, rows.columns)
+    spread = rows.withColumns({name: rows[UNDECLARED][key] for name, key in zip(names, header_names)})
+    return with_inferred_numbers(spread.drop(UNDECLARED), names)
+
+
 def with_inferred_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Make doubles of those text columns in which every value is a number."""
     if not names:
@@ -200,6 +238,16 @@ def with_inferred_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: numbers[name] for name, fit in zip(names, all_fit) if fit})
 
 
+def _renamed(path: Column, name: Column) -> Column:
+    return F.concat(F.substring_index(path, "/", 2), F.lit("/"), name)
+
+
+def _unescaped(path: Column) -> Column:
+    inner = F.regexp_extract(F.substring_index(path, "/", -1), r"(?s)\A=(.+)=\z", 1)
+    name = F.regexp_replace(F.regexp_replace(inner, "%3A", ":"), "%25", "%")
+    return F.when(inner == "", path).otherwise(_renamed(path, name))
+
+
 def _pin_file_splits(spark: SparkSession) -> None:
     """Make both passes split the files alike, even if executors come or go between them.
 
@@ -229,15 +277,22 @@ def _parse_headers(first_lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFrame:
-    """Each data line with `fits_header` and, in `text_<n>`, the field of the n-th name."""
-    places = [F.array_position("names", name).cast("int") - 1 for name in names]
+def _field_texts(files: TextFiles, entity: Entity) -> DataFrame:
+    """Each data line with `fits_header` and, in `text_<n>`, the field of the n-th column."""
+
+    def place(name: Column | str) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    names = list(entity.columns)
+    others = F.array_except("names", F.lit(names))
     layouts = files.headers.where(is_data_file(entity)).select(
         "file_path",
         file_date(F.col("file_path")).alias("file_date"),
         "has_returns",
         F.size("names").alias("width"),
-        *[place.alias(f"at_{no}") for no, place in enumerate(places)],
+        *[place(name).alias(f"at_{no}") for no, name in enumerate(names)],
+        others.alias("others"),
+        F.transform(others, place).alias("others_at"),
     )
     line = F.when(F.col("has_returns"), _without_return(F.col("line_text")))
     split = (
@@ -252,9 +307,9 @@ def _field_texts(files: TextFiles, entity: Entity, names: list[str]) -> DataFram
     return picked.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in fields})
 
 
-def _column_names(header_names: Mapping[str, str]) -> list[str]:
+def _column_names(header_names: Sequence[str], columns: Sequence[str]) -> list[str]:
     """Header names as plain column names; one that is taken, in any case, starts with `extra_`."""
-    taken, names = {"", *ADDED_COLUMNS}, []
+    taken, names = {"", *ADDED_COLUMNS, *columns}, []
     for header_name in header_names:
         name = re.sub(r"\W", "_", header_name)
         while name.lower() in taken:

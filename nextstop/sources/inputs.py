@@ -14,6 +14,10 @@ SCHEMAS = {
     "delivery_orders": f"{ORDER.ddl}, file_date string",
     "stop_distances": f"{DISTANCE.ddl}, file_date string",
     "courier_days": f"{COURIER.ddl}, file_date string",
+    "action_outcomes": (
+        "report_id bigint, courier_id bigint, wave_index bigint, tracking_id bigint, "
+        "action_type string, done_time bigint, file_date string"
+    ),
     "file_lines": "file_path string, line_no bigint, line_text string",
 }
 
@@ -50,6 +54,11 @@ class Inputs:
     def couriers(self) -> DataFrame:
         return self.read("courier_days")
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Reports of stops done, which arrive after the forecasts are made."""
+        return self.read("action_outcomes")
+
     @property
     def file_lines(self) -> DataFrame:
         """An archive of raw daily files: `file_path`, `line_no` and `line_text`."""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import fnmatch
-import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,10 @@ from nextstop.sources.filesystem import Location
 from nextstop.sources.scratch import materialize
 from nextstop.sources.text_files import GZIP_SUFFIX, write_csv_files
 
-log = logging.getLogger(__name__)
-
 COMPRESSED_FOLDER = "compressed"
 
+RESULT_NAME = re.compile(rf"{ACTION.name}_[0-9]{{8}}\.txt")
+
 # A predicted time has a fraction.
 RESULT = ACTION.extended(expect_time="double")
 
@@ -33,6 +32,14 @@ class ResultFiles:
     names: list[str]
     has_line_breaks: bool
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> ResultFiles:
+        """The files of a published folder, whichever forecast wrote them."""
+        location = Location(spark, folder)
+        if not location.exists():
+            raise FileNotFoundError(f"no result folder at {folder}")
+        return cls(spark, folder, list(filter(RESULT_NAME.fullmatch, location.names())), True)
+
     def read(self) -> DataFrame:
         """The rows as a consumer sees them, after `file_name` and the `file_date` it gives."""
         if not self.names:
@@ -59,20 +66,26 @@ def result_folder(output_root: str, mae: float) -> str:
 def write_daily(results: DataFrame, folder: str, compressed_copy: bool = False) -> ResultFiles:
     """Write `action_<file_date>.txt` for each day with results, replacing that day's file.
 
-    With `compressed_copy`, gzip copies of the files go to the subfolder `compressed`. Files that
-    an earlier run wrote for other days stay, with a warning.
+    With `compressed_copy`, gzip copies of the files go to the subfolder `compressed`. Once there
+    are such copies, every run keeps them current. The library removes no file of an earlier run,
+    so a run that would leave one behind is refused before it writes anything.
     """
+    spark = results.sparkSession
     name = F.concat(F.lit(f"{ACTION.name}_"), "file_date", F.lit(".txt"))
     rows = materialize(results.select(name.alias("file_path"), *ACTION.columns))
     breaks = F.count_if(F.col("action_type").contains("\n"))
     breaks_by_file = dict(rows.groupBy("file_path").agg(breaks).collect())
-    if compressed_copy:
+
+    target = Location(spark, folder)
+    copies = [name.removesuffix(GZIP_SUFFIX) for name in (target / COMPRESSED_FOLDER).names()]
+    earlier = set(filter(RESULT_NAME.fullmatch, [*target.names(), *copies]))
+    if stale := sorted(earlier - breaks_by_file.keys()):
+        raise FileExistsError(
+            f"{folder} holds results for days that this run lacks: {', '.join(stale)}. "
+            "Remove them and any compressed copies, or write to another folder."
+        )
+    if compressed_copy or earlier.intersection(copies):
         copy = F.concat(F.lit(f"{COMPRESSED_FOLDER}/"), "file_path", F.lit(GZIP_SUFFIX))
         rows = rows.withColumn("file_path", F.explode(F.array("file_path", copy)))
     write_csv_files(rows, folder, list(ACTION.columns), order=["courier_id", "wave_index"])
-
-    spark = results.sparkSession
-    present = fnmatch.filter(Location(spark, folder).names(), f"{ACTION.name}_*.txt")
-    if others := [name for name in present if name not in breaks_by_file]:
-        log.warning("%s also holds files of an earlier run: %s", folder, ", ".join(others))
     return ResultFiles(spark, folder, sorted(breaks_by_file), any(breaks_by_file.values()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(rows: DataFrame, purpose: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into shared Parquet files, which are compact and can be pruned."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(folders_by))
     return spark.read.schema(rows.schema).parquet(path)

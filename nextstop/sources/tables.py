@@ -23,12 +23,14 @@ from pyspark.sql.types import StructType
 from nextstop.functions.days import UNKNOWN_DAY
 from nextstop.sources.filesystem import Location, OwnFolder
 
+# In comma-separated files an empty field is null, so empty text comes back null. All else survives.
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
         "header": "true",
         "escape": '"',
-        "nullValue": r"\N",
+        "emptyValue": "",
+        "lineSep": "\n",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -158,6 +160,8 @@ class Table:
 
     def _adopt(self, files: Location, schema: StructType, **notes: Any) -> DataFrame:
         """`overwrite` with a folder of Parquet files, which is moved in; no folder, no rows."""
+        if self.file_format != "parquet" and files.exists():
+            return self.overwrite(self.spark.read.schema(schema).parquet(files.path), **notes)
         folder, folders = self._new_folder(), []
         if files.exists():
             self.location.make_folder()
@@ -214,12 +218,13 @@ class Stage:
 
     spark: SparkSession
     root: str
+    file_format: str = "parquet"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def table(self, name: str, day: Column | None = None) -> Table:
-        return Table(self.spark, self.path(name), day)
+        return Table(self.spark, self.path(name), day, self.file_format)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

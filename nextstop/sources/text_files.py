@@ -170,7 +170,8 @@ def _spool(work_uri: str, batches: Batches) -> Batches:
             ends = runs.run_ends.to_pylist()
             pieces = []
             for file_path, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                content = _encoded(file_path, b"".join(batch["line"][first:end].to_pylist()))
+                run = pa.ListArray.from_arrays([first, end], batch["line"])
+                content = _encoded(file_path, pc.binary_join(run, b"")[0].as_py())
                 span = {"start": output.tell(), "length": len(content)}
                 pieces.append({"file_path": file_path, **origin, **span})
                 output.write(content)

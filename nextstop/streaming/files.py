@@ -11,7 +11,13 @@ from nextstop.functions.days import storage_day_of_text
 from nextstop.operators.joins import union_tables
 from nextstop.schemas import ACTION
 from nextstop.session import together
-from nextstop.sources.daily_files import TextFiles, parse_lines, path_dataset, scan_folder
+from nextstop.sources.daily_files import (
+    TextFiles,
+    parse_lines,
+    path_dataset,
+    scan_folder,
+    unreadable_files,
+)
 from nextstop.sources.filesystem import Location
 from nextstop.sources.tables import Stage
 from nextstop.streaming.job import StreamJob, append_batch, watch_files
@@ -20,7 +26,11 @@ from nextstop.streaming.job import StreamJob, append_batch, watch_files
 def watch_action_folders(
     spark: SparkSession, roots: Mapping[str, str], max_files_per_batch: int = 10_000
 ) -> DataFrame:
-    """A stream of the raw lines of new files in each root's action folder."""
+    """A stream of the raw lines of new files in each root's action folder.
+
+    Files already there that Spark cannot read because of their names are warned about.
+    """
+    unreadable_files(spark, roots, ACTION)
     streams = []
     for dataset, root in roots.items():
         folder = Location(spark, root) / ACTION.name

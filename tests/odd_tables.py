@@ -25,6 +25,14 @@ LENGTHS = [None, 0.0, -5.0, 0.25, 100.0, 100.0, 400.0, 499.0, 500.0, 1200.0, 250
 COORDINATES = [None, 0.0, -140.123456, 1.25e-7, 3e21]
 BAD_NUMBERS = ["1.5x", " 7", "7 ", "nan", "inf", "1e999", "9223372036854775808", "1d", "٣", "+"]
 LOST_LINES = (30, 31)
+ODD_NAMES = [
+    "_20240223.txt",
+    ".action_20240223.txt",
+    "action_20240224.txt._COPYING_",
+    "action_20240224_10:30%3A.txt",
+    "action_20240225.txt.bz2",
+    "=action_20240225.txt=",
+]
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
@@ -61,6 +69,7 @@ def write_odd_tables(folder, seed=7):
         "delivery_orders": orders,
         "courier_days": couriers,
         "file_lines": _file_lines(rng, entities),
+        "action_outcomes": _reports(rng, actions),
     }
     write_tables(folder, tables)
 
@@ -135,11 +144,21 @@ def _roster(rng, key):
     ]
 
 
+def _reports(rng, actions):
+    """Reports that are lost, repeated, tied, untimed, or about stops that were not pending."""
+    reported = [row for row in actions for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2, 3]))]
+    return [
+        {**row, "report_id": 2 * no - 99, "done_time": _time(rng, row["file_date"])}
+        for no, row in enumerate(rng.sample(reported, len(reported)))
+    ]
+
+
 def _file_lines(rng, entities):
     files = {
         "train/action/action_20240222.txt": [",".join(ACTION.columns)],
         "train/courier/courier_20240230.txt": ["courier_id", "5"],
         "test/action/undated.txt": ["courier_id,wave_index,expect_time", "1,0,0"],
+        **{f"train/action/{name}": ["courier_id,wave_index", "1,0", "2,0"] for name in ODD_NAMES},
         "train/action/old/action_20240228.txt": ["courier_id", "1"],
         "train/_notes/.a b+c%41.v2.txt": ["a note"],
         "train/backup/action_20240228.txt.bak": ["a backup"],

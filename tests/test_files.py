@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.csv_text import parse_field, plain_decimal
 from nextstop.plans import ingest
-from nextstop.reports.files import file_manifest, write_manifest
+from nextstop.reports.files import file_manifest, validate_files, write_manifest
 from nextstop.schemas import ACTION, COURIER, ORDER
 from nextstop.session import small_frame
 from nextstop.sources import text_files
-from nextstop.sources.daily_files import scan_daily
+from nextstop.sources.daily_files import TextFiles, scan_daily
 from nextstop.sources.inputs import SCHEMAS
-from nextstop.sources.results import RESULT, write_daily
+from nextstop.sources.results import RESULT, ResultFiles, write_daily
 from nextstop.sources.tables import Stage
 from nextstop.sources.text_files import unpack_lines
+from nextstop.streaming.files import ActionFileLoader, watch_action_folders
 from tests.support import assert_same_rows, configured
 
 RESULT_DDL = f"file_date string, {RESULT.ddl}"
@@ -98,9 +99,11 @@ def test_bad_lines_are_quarantined_and_undeclared_columns_kept(stage, tmp_path):
         second: "courier_id,max.load,Vehicle\n3,007,van\n",
     }
     staged = ingest.ingest_couriers(lay_out(tmp_path, files), stage)
+    assert staged.where("courier_id = 3").first().undeclared == '{"max.load":"007","Vehicle":"van"}'
+    spread = ingest.read_loaded(stage, ingest.COURIERS, use_undeclared=True)
     assert_same_rows(
-        staged.select("file_date", "courier_id", "max_load", "extra_Vehicle").collect(),
-        [("20240201", 1, None, None), ("20240301", 3, "007", "van")],
+        spread.select("file_date", "courier_id", "max_load", "extra_Vehicle").collect(),
+        [("20240201", 1, None, None), ("20240301", 3, 7.0, "van")],
     )
     assert_same_rows(
         stage.read("quarantine/courier").collect(),
@@ -116,6 +119,29 @@ def test_undeclared_columns_are_used_on_request_and_as_numbers_if_they_all_are(s
     assert_same_rows(rows.select("load", "team").collect(), [(7.0, "12"), (None, "north")])
 
 
+def test_hundreds_of_undeclared_columns_stop_no_load(spark, stage, tmp_path):
+    header = ",".join(["courier_id", *[f"extra{no}" for no in range(501)]])
+    text = "\n".join([header, "1" + ",x" * 501, "2" + "," * 501, "3,too few"])
+    files = {f"train/{name}/{name}_20240201.txt": text for name in ("courier", "action")}
+    roots = lay_out(tmp_path, files)
+    checked = TextFiles.from_folders(spark, roots, COURIER, ACTION)
+    assert [row.n_good for row in validate_files(checked, stage.table("bad")).collect()] == [2, 2]
+    kept = ingest.ingest_couriers(roots, stage).selectExpr("size(json_object_keys(undeclared))")
+    assert kept.collect() == [(501,), (501,)]
+    loader = ActionFileLoader(stage)
+    loader.start(watch_action_folders(spark, roots)).awaitTermination()
+    assert loader.actions.read().count() == 2
+
+
+def test_files_that_spark_cannot_read_by_name_are_reported(stage, tmp_path):
+    names = ["courier_20240201.txt", "_20240202.txt", ".a", "b._COPYING_", "courier_10:30.txt"]
+    good, *skipped = paths = [f"train/courier/{name}" for name in names]
+    staged = ingest.ingest_couriers(lay_out(tmp_path, dict.fromkeys(paths, "courier_id\n1")), stage)
+    assert [row.file_path for row in staged.collect()] == [good]
+    reported = [(path, None, "unreadable_name", None) for path in skipped]
+    assert_same_rows(stage.read("quarantine/courier").collect(), reported)
+
+
 def test_an_entity_without_files_loads_as_an_empty_table(stage, tmp_path):
     assert ingest.ingest_orders(lay_out(tmp_path, {}), stage).count() == 0
 
@@ -184,6 +210,33 @@ def test_a_rerun_replaces_each_days_file_and_its_compressed_copy(spark, tmp_path
         assert gzip.decompress((tmp_path / "compressed" / f"{name}.gz").read_bytes()) == expected
 
 
+def publish(spark, folder, days, time, compressed_copy=False):
+    rows = [(day, 7, 0, 1, 0.5, None, "PICKUP", time) for day in days]
+    write_daily(small_frame(spark, rows, RESULT_DDL), str(folder), compressed_copy)
+
+
+def contents(folder):
+    return {path.name: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def test_a_rerun_without_compression_keeps_an_existing_copy_current(spark, tmp_path):
+    (tmp_path / "action_notes.txt").write_text("not a result")
+    publish(spark, tmp_path, ["20240301"], 1.0, compressed_copy=True)
+    publish(spark, tmp_path, ["20240301"], 2.0)
+    files = contents(tmp_path)
+    assert gzip.decompress(files.pop("action_20240301.txt.gz")) == files.pop("action_20240301.txt")
+    assert files == {"action_notes.txt": b"not a result"}
+    assert ResultFiles.in_folder(spark, str(tmp_path)).read().first().expect_time == 2.0
+
+
+def test_a_rerun_with_a_day_fewer_is_refused_and_changes_nothing(spark, tmp_path):
+    publish(spark, tmp_path, ["20240301", "20240302"], 1.0, compressed_copy=True)
+    before = contents(tmp_path)
+    with pytest.raises(FileExistsError, match="lacks: action_20240302.txt"):
+        publish(spark, tmp_path, ["20240301"], 2.0)
+    assert contents(tmp_path) == before
+
+
 def test_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop.set("fs.viewfs.mounttable.trial.link./shared", tmp_path.as_uri())

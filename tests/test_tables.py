@@ -16,10 +16,13 @@ def values(table):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_rows_read_back_unchanged(spark, tmp_path, file_format):
-    rows = [(1, ' a,"b"\n\\ ', 1.5), (2, "", None), (None, None, -1e-9)]
+    texts = [' a,"b"\n\\ ', "\\N", "nan", "#", '"', '""', " ", "a\r\nb\rc", "007", "🌧"]
+    rows = [(1, text, 0.1 + 0.2) for text in texts] + [(None, None, -1e-9), (2, "", None)]
     frame = small_frame(spark, rows, "id bigint, text string, x double")
     Table(spark, str(tmp_path), file_format=file_format).overwrite(frame)
-    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), rows)
+    empty_text = "" if file_format == "parquet" else None
+    expected = [*rows[:-1], (2, empty_text, None)]
+    assert_same_rows(Table(spark, str(tmp_path)).read().collect(), expected)
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, stage):
@@ -82,7 +85,20 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "trial")
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def without_checkpoint_folder(spark, master, warehouse):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    settings = {"spark.sql.warehouse.dir": warehouse}
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse(spark, tmp_path):
+    session = without_checkpoint_folder(spark, "local[2]", str(tmp_path))
+    assert shared_folder(session) == f"{tmp_path}/checkpoints"
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, tmp_path):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(without_checkpoint_folder(spark, "yarn", str(tmp_path)))

@@ -3,6 +3,7 @@
 The basic model learns the epoch second itself from the courier and the action type. It applies
 to every wave, but has no clock to go by. The relative model learns the seconds since the last
 known action from all joined features, and is far closer wherever that action has a time.
+Where it has none, the second of the wave's own day is learned from the basic model's features.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import is_test, is_timed, is_train
+from nextstop.functions.days import SECONDS_PER_DAY, calendar_day
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.inputs import TrainingSet
-from nextstop.models.settings import ACTION_TIME, SECONDS_TO_ACTION, Boosting, Task
+from nextstop.models.settings import ACTION_TIME, SECONDS_TO_ACTION, TIME_OF_DAY, Boosting, Task
 from nextstop.models.validation import Validation, cross_validate
 from nextstop.operators.encoding import Vocabulary
 from nextstop.operators.joins import lookup
@@ -44,7 +46,8 @@ def time_training_set(
     folds: DataFrame | None = None,
 ) -> TrainingSet:
     """The timed train rows of a materialized table with one next action per wave."""
-    return TrainingSet.folded(next_rows, is_train() & is_timed(), task, boosting, folds)
+    is_labelled = is_train() & is_timed() & F.isnotnull(task.label)
+    return TrainingSet.folded(next_rows, is_labelled, task, boosting, folds, keep=["action_type"])
 
 
 def out_of_fold_times(
@@ -56,7 +59,7 @@ def out_of_fold_times(
     """The timed train rows with `fold` and the basic model's out-of-fold `predicted_time`."""
     validation = cross_validate(time_training_set(next_rows, boosting, task, folds), task, boosting)
     rows = materialize(validation.out_of_fold().withColumnRenamed("prediction", "predicted_time"))
-    mae = _pooled_error(rows, "expect_time", "predicted_time")
+    mae = _pooled_error(rows, task.label, "predicted_time")
     return TimedActions(rows, mae, validation.model)
 
 
@@ -70,6 +73,18 @@ def predict_action_time(
     return TimedActions(rows, validated.mae, validated.model)
 
 
+def predict_time_of_day(
+    next_rows: DataFrame, boosting: Boosting = Boosting(), task: Task = TIME_OF_DAY
+) -> TimedActions:
+    """The test rows, with `expect_time` replaced by a learned second of their own `file_date`."""
+    midnight = F.unix_date(calendar_day(F.col("file_date"))).cast("long") * SECONDS_PER_DAY
+    labelled = next_rows.withColumn(task.label, F.col("expect_time") - midnight)
+    timed = predict_action_time(labelled, boosting, task)
+    second = F.least(F.greatest("expect_time", F.lit(0)), F.lit(SECONDS_PER_DAY - 1))
+    rows = timed.rows.withColumn("expect_time", midnight + second).drop(task.label)
+    return TimedActions(rows, timed.mae, timed.model)
+
+
 def with_gap_label(features: DataFrame) -> DataFrame:
     """Add `gap_seconds` to the true next actions that follow a timed action; null elsewhere."""
     usable = F.expr("target = 1 AND last_time > 0 AND expect_time >= last_time")
@@ -89,7 +104,9 @@ def validate_seconds(
 ) -> Validation:
     """Cross-validate the relative model on a materialized feature table."""
     rows, is_labelled = with_gap_label(features), F.isnotnull("gap_seconds")
-    training = TrainingSet.folded(rows, is_labelled, task, boosting, vocabulary=vocabulary)
+    training = TrainingSet.folded(
+        rows, is_labelled, task, boosting, vocabulary=vocabulary, keep=["last_time"]
+    )
     return cross_validate(training, task, boosting)
 
 
@@ -126,12 +143,21 @@ def relative_times(model: Ensemble, chosen: DataFrame, features: DataFrame) -> D
 
 
 def prefer_relative_times(
-    basic: TimedActions, relative: TimedActions, features: DataFrame
+    fallback: TimedActions, relative: TimedActions, features: DataFrame
 ) -> TimedActions:
-    """`predict_action_time`'s rows, timed by the validated relative model wherever it applies."""
-    timed = relative_times(relative.model, basic.rows, features.where(is_test()))
-    rows = timed.withColumn("expect_time", F.coalesce("predicted_time", "expect_time"))
-    return TimedActions(rows.drop("predicted_time"), relative.mae, relative.model)
+    """`predict_time_of_day`'s rows, timed by the validated relative model wherever it applies.
+
+    `timed_by` names the model behind each row's time, and the column `mae` is that model's error.
+    """
+    timed = relative_times(relative.model, fallback.rows, features.where(is_test()))
+    applies = F.isnotnull("predicted_time")
+    columns = {
+        "expect_time": F.coalesce("predicted_time", "expect_time"),
+        "timed_by": F.when(applies, "last_action").otherwise("time_of_day"),
+        "mae": F.when(applies, relative.mae).otherwise(fallback.mae),
+    }
+    rows = timed.withColumns(columns).drop("predicted_time")
+    return TimedActions(rows, relative.mae, relative.model)
 
 
 def _pooled_error(rows: DataFrame, label: str, prediction: str) -> float | None:

@@ -1,7 +1,7 @@
-"""One MLlib gradient-boosted model, usable after any number of its trees.
+"""One MLlib gradient-boosted model, which can be measured and cut after any of its trees.
 
-MLlib predicts with all trees only, but it can name the leaf that each tree sends a row to.
-Adding up those leaves' values gives the prediction after every boosting round in one pass.
+MLlib can name the leaf that each tree sends a row to. Adding up those leaves' values gives the
+margin after every boosting round in one pass, from which validation picks the round to cut at.
 """
 
 from __future__ import annotations
@@ -12,39 +12,37 @@ from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Params
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
 from nextstop.models.inputs import TrainingSet, input_vector
 from nextstop.models.settings import Boosting, Task
 from nextstop.models.trees import Tree, read_trees
+from nextstop.sources.scratch import scratch_folder
 
 VECTOR = "_inputs"
 LEAVES = "_leaves"
 LEAF_TABLE = "_leaf_values"
 
-# MLlib's own outputs, from all trees. They are dropped, so Spark never computes them.
-UNUSED_OUTPUTS = {
+# MLlib's columns. Spark computes only those outputs that are used.
+COLUMNS = {
+    "featuresCol": VECTOR,
+    "leafCol": LEAVES,
     "predictionCol": "_prediction",
     "rawPredictionCol": "_margins",
     "probabilityCol": "_probabilities",
 }
 
-# For each kept tree, the value of the leaf that the row falls in.
-_TREE_VALUES = (
-    f"zip_with({LEAF_TABLE}, slice({LEAVES}, 1, size({LEAF_TABLE})), (tree, no) -> tree[int(no)])"
-)
-
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model that predicts with its first `n_rounds` trees."""
+    """A fitted model and the task that it learned."""
 
     task: Task
     model: GBTClassificationModel | GBTRegressionModel
-    n_rounds: int
 
     @classmethod
     def fit(
@@ -57,10 +55,8 @@ class Booster:
             if rows.isEmpty():
                 raise ValueError(f"validating {task.label} takes labelled waves in two folds")
         estimator = (GBTClassifier if task.is_classifier else GBTRegressor)(
-            featuresCol=VECTOR,
-            leafCol=LEAVES,
             maxIter=boosting.max_rounds,
-            maxDepth=boosting.depth(training.n_rows),
+            maxDepth=boosting.depth,
             stepSize=boosting.learning_rate,
             featureSubsetStrategy=str(float(boosting.feature_fraction)),
             subsamplingRate=boosting.row_fraction,
@@ -68,45 +64,62 @@ class Booster:
             maxBins=boosting.max_bins,
             seed=boosting.seed,
         )
-        for param in filter(estimator.hasParam, UNUSED_OUTPUTS):
-            estimator.set(estimator.getParam(param), UNUSED_OUTPUTS[param])
         label = F.col(task.label).cast("double").alias("label")
-        model = estimator.fit(rows.select(input_vector(task).alias(VECTOR), label))
-        return cls(task, model, model.getNumTrees)
+        examples = rows.select(input_vector(task).alias(VECTOR), label)
+        return cls(task, _with_columns(estimator).fit(examples.coalesce(training.n_partitions)))
 
     @classmethod
-    def load(cls, path: str, task: Task, n_rounds: int) -> Booster:
+    def load(cls, path: str, task: Task) -> Booster:
         kind = GBTClassificationModel if task.is_classifier else GBTRegressionModel
-        return cls(task, kind.load(path), n_rounds)
+        return cls(task, kind.load(path))
+
+    @property
+    def n_rounds(self) -> int:
+        return self.model.getNumTrees
+
+    def cut(self, n_rounds: int) -> Booster:
+        """An MLlib model of the first trees. Only MLlib's Java API has the constructor for it."""
+        whole = self.model._java_obj
+        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        first = construct(whole.uid(), whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds])
+        return Booster(self.task, _with_columns(type(self.model)(first)))
 
     @cached_property
     def trees(self) -> list[Tree]:
-        trees = read_trees(self.model.toDebugString)
-        if len(trees) < self.n_rounds:
-            raise ValueError(f"the model describes {len(trees)} of {self.n_rounds} trees")
-        return trees[: self.n_rounds]
+        spark = SparkSession.active()
+        path = f"{scratch_folder(spark, 'trees')}/model"
+        self.model.save(path)
+        return read_trees(spark, path, self.model.treeWeights)
 
     def split_counts(self) -> dict[str, int]:
         """How often each input is split on."""
-        counts = Counter(feature for tree in self.trees for feature in tree.feature)
+        counts = Counter(feature for tree in self.trees for feature in tree.split_features)
         return {name: counts[place] for place, name in enumerate(self.task.input_names)}
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability or value to numeric rows."""
-        margin = f"aggregate({_TREE_VALUES}, 0D, (total, value) -> total + value)"
-        probability = f"1 / (1 + exp(-2 * {margin}))"
-        return self._with_column(rows, name, probability if self.task.is_classifier else margin)
-
-    def with_staged_margins(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add an array of the sum of the first 1, 2, ... trees."""
-        extend = "(sums, value) -> array_append(sums, element_at(sums, -1) + value)"
-        sums = f"aggregate({_TREE_VALUES}, array(0D), {extend})"
-        return self._with_column(rows, name, f"slice({sums}, 2, {self.n_rounds})")
-
-    def _with_column(self, rows: DataFrame, name: str, expression: str) -> DataFrame:
-        """Add a SQL expression over `_TREE_VALUES`."""
-        table = array_literal([tree.leaf_values for tree in self.trees], "array<array<double>>")
+        scored = self.model.transform(rows.withColumn(VECTOR, input_vector(self.task)))
+        if self.task.is_classifier:
+            prediction = vector_to_array(F.col(COLUMNS["probabilityCol"]))[1]
+        else:
+            prediction = F.col(COLUMNS["predictionCol"])
+        return scored.withColumn(name, prediction).drop(*COLUMNS.values())
+
+    def with_staged_margins(self, rows: DataFrame, name: str, rounds: range) -> DataFrame:
+        """Add an array of the sums of the first n trees, for each n in `rounds`."""
+        leaf_values = [tree.leaf_values for tree in self.trees[: rounds[-1]]]
+        table = array_literal(leaf_values, "array<array<double>>")
         inputs = rows.withColumns({VECTOR: input_vector(self.task), LEAF_TABLE: table})
         leaves = self.model.transform(inputs).withColumn(LEAVES, vector_to_array(F.col(LEAVES)))
-        added = leaves.withColumn(name, F.expr(expression))
-        return added.drop(VECTOR, LEAVES, LEAF_TABLE, *UNUSED_OUTPUTS.values())
+        reached = f"slice({LEAVES}, 1, {rounds[-1]})"
+        values = f"zip_with({LEAF_TABLE}, {reached}, (tree, no) -> tree[int(no)])"
+        last_sums = f"slice(sums, greatest(1, size(sums) - {len(rounds) - 2}), {len(rounds) - 1})"
+        extend = f"(sums, value) -> array_append({last_sums}, element_at(sums, -1) + value)"
+        staged = leaves.withColumn(name, F.expr(f"aggregate({values}, array(0D), {extend})"))
+        return staged.drop(LEAF_TABLE, *COLUMNS.values())
+
+
+def _with_columns(stage: Params) -> Params:
+    for param in filter(stage.hasParam, COLUMNS):
+        stage.set(stage.getParam(param), COLUMNS[param])
+    return stage

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from statistics import fmean
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextstop.functions.actions import quoted
 from nextstop.models.boosting import Booster
-from nextstop.models.inputs import Arrays, TrainingSet, input_matrix, with_numbers
+from nextstop.models.inputs import TrainingSet, numeric_name, with_numbers
 from nextstop.models.settings import Boosting, Task
-from nextstop.models.trees import Tree, TreeStack
-from nextstop.operators.encoding import Vocabulary
-from nextstop.session import small_frame, together
+from nextstop.operators.encoding import Vocabulary, text_columns
+from nextstop.schemas import DATASETS, TEST, TRAIN
+from nextstop.session import for_each, small_frame, together
 from nextstop.sources.filesystem import Location
 
 DESCRIPTION_FILE = "model.json"
@@ -46,33 +45,53 @@ class Ensemble:
 
         Nulls and unknown text drop no row; input that lacks a feature column is refused.
         """
-        scored = with_numbers(rows, self.task.features, self.vocabulary)
+        scored = self.predict_numeric(with_numbers(rows, self.task.features, self.vocabulary))
+        return scored.drop(*map(numeric_name, self.task.features))
+
+    def predict_numeric(self, rows: DataFrame) -> DataFrame:
+        """`predict` for rows that have been through `with_numbers`."""
         for booster, name in zip(self.boosters, self.member_columns):
-            scored = booster.with_prediction(scored, name)
+            rows = booster.with_prediction(rows, name)
         mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
-        return scored.select(*rows.columns, *self.member_columns, mean.alias("prediction"))
-
-    def for_tasks(self) -> BatchPredictor:
-        return BatchPredictor(self.task, [booster.trees for booster in self.boosters])
+        return rows.withColumn("prediction", mean)
 
     def feature_importance(self) -> DataFrame:
         """Each input's splits per booster and their mean, ranked from 1 in `sort_no`."""
-        counts = [booster.split_counts() for booster in self.boosters]
+        spark = self.vocabulary.entries.sparkSession
+        counts = for_each(spark, Booster.split_counts, self.boosters)
         splits = {name: [count[name] for count in counts] for name in self.task.input_names}
         ranked = sorted(splits, key=lambda name: (-sum(splits[name]), name))
         columns = ", ".join(f"splits_{no} bigint" for no in range(len(counts)))
         return small_frame(
-            self.vocabulary.entries.sparkSession,
+            spark,
             [(name, *splits[name], fmean(splits[name]), no) for no, name in enumerate(ranked, 1)],
             f"feature string, {columns}, importance double, sort_no bigint",
         )
 
     def gain_importance(self) -> dict[str, float]:
-        """Each input's mean share of the impurity gain of all grown trees, largest first."""
-        shares = [booster.model.featureImportances.toArray() for booster in self.boosters]
-        gains = zip(self.task.input_names, np.mean(shares, axis=0).tolist())
+        """Each input's mean share of the boosters' impurity gain, largest first."""
+        names = self.task.input_names
+        shares = [dict(zip(names, b.model.featureImportances.toArray())) for b in self.boosters]
+        gains = [(name, fmean(share.get(name, 0.0) for share in shares)) for name in names]
         return dict(sorted(gains, key=lambda gain: -gain[1]))
 
+    def describe_features(self, rows: DataFrame) -> DataFrame:
+        """Per feature: whether it is text, how many train and test `rows` fill it, its splits."""
+        spark, names = rows.sparkSession, self.task.features
+        counts = rows.groupBy("dataset").agg(F.array(*[F.count(quoted(name)) for name in names]))
+        filled = dict.fromkeys(DATASETS, [0] * len(names)) | dict(counts.collect())
+        splits = for_each(spark, Booster.split_counts, self.boosters)
+        texts = text_columns(rows, names)
+        return small_frame(
+            spark,
+            [
+                (name, name in texts, n_train, n_test, sum(own[name] for own in splits))
+                for name, n_train, n_test in zip(names, filled[TRAIN], filled[TEST])
+            ],
+            "feature string, is_text boolean, n_train_filled bigint, n_test_filled bigint, "
+            "n_splits bigint",
+        )
+
     def save(self, path: str) -> None:
         """Write to a new folder. The description comes last and marks the model as complete."""
         spark = self.vocabulary.entries.sparkSession
@@ -81,7 +100,7 @@ class Ensemble:
             partial(self.vocabulary.entries.write.parquet, f"{path}/vocabulary"),
             *[partial(b.model.save, f"{path}/booster_{no}") for no, b in enumerate(self.boosters)],
         )
-        description = {**asdict(self.task), "n_rounds": [b.n_rounds for b in self.boosters]}
+        description = {**asdict(self.task), "n_boosters": len(self.boosters)}
         (Location(spark, path) / DESCRIPTION_FILE).create_text(json.dumps(description))
 
     @classmethod
@@ -96,24 +115,8 @@ class Ensemble:
             spark,
             partial(spark.read.parquet, f"{path}/vocabulary"),
             *[
-                partial(Booster.load, f"{path}/booster_{no}", task, n_rounds)
-                for no, n_rounds in enumerate(saved["n_rounds"])
+                partial(Booster.load, f"{path}/booster_{no}", task)
+                for no in range(saved["n_boosters"])
             ],
         )
         return cls(task, Vocabulary(entries), boosters)
-
-
-class BatchPredictor:
-    """An ensemble's trees as arrays, for loops that must predict many times within one task."""
-
-    def __init__(self, task: Task, members: Sequence[Sequence[Tree]]) -> None:
-        self.task = task
-        self.trees = TreeStack([tree for trees in members for tree in trees])
-        self.member_ends = np.cumsum([len(trees) for trees in members])
-
-    def predict(self, numeric_rows: Arrays) -> np.ndarray:
-        values = self.trees.leaf_values(input_matrix(self.task, numeric_rows))
-        margins = [sum(member) for member in np.split(values, self.member_ends[:-1])]
-        if self.task.is_classifier:
-            margins = [1 / (1 + np.exp(-2 * margin)) for margin in margins]
-        return sum(margins) / len(margins)

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextstop.functions.actions import quoted
 from nextstop.models.settings import Boosting, Task
 from nextstop.operators.encoding import Vocabulary, text_columns
 from nextstop.operators.folds import shuffle_key, wave_folds
 from nextstop.operators.joins import lookup
-from nextstop.schemas import WAVE
+from nextstop.schemas import CANDIDATE, WAVE
 from nextstop.session import together
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import scratch_table
 
 # MLlib trees take no missing values. This one lies below every bigint, so a single split on the
 # feature itself can set the missing rows apart.
@@ -27,8 +27,8 @@ MISSING = -1e19
 MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 
-# Rows inside a task, as one array per column name.
-Arrays = Mapping[str, np.ndarray]
+# What identifies a training row, as far as the input has it.
+KEYS = ("id", *CANDIDATE, "fold")
 
 
 def numeric_name(feature: str) -> str:
@@ -63,19 +63,12 @@ def input_vector(task: Task) -> Column:
     return array_to_vector(F.expr(f"array({filled})"))
 
 
-def input_matrix(task: Task, rows: Arrays) -> np.ndarray:
-    """`input_vector` for a batch of rows inside a task."""
-    values = {name: np.asarray(rows[numeric_name(name)], float) for name in task.features}
-    inputs = [*values.values(), *[values[a] - values[b] for a, b in task.differences]]
-    return np.nan_to_num(np.column_stack(inputs), nan=MISSING)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled numeric rows, shuffled and materialized once for all the fits that read them."""
+    """Keys, label and numeric inputs, shuffled and stored by fold for all the fits on them."""
 
     rows: DataFrame
-    n_rows: int
+    n_partitions: int
     vocabulary: Vocabulary
 
     @classmethod
@@ -95,10 +88,12 @@ class TrainingSet:
         boosting: Boosting,
         folds: DataFrame | None = None,
         vocabulary: Vocabulary | None = None,
+        keep: Sequence[str] = (),
     ) -> TrainingSet:
         """For validation: the labelled ones of materialized `rows`, with a `fold` per wave.
 
         Unless they are given, folds are dealt out evenly and the vocabulary covers all `rows`.
+        `keep` names further columns to store.
         """
         labelled = rows.where(is_labelled)
         codes, dealt, n_rows = together(
@@ -108,11 +103,17 @@ class TrainingSet:
             labelled.count,
         )
         in_folds = lookup(labelled, dealt.select(*WAVE, "fold"), WAVE)
-        return cls._prepare(in_folds, n_rows, codes, task, boosting)
+        return cls._prepare(in_folds, n_rows, codes, task, boosting, keep)
 
     @classmethod
     def _prepare(
-        cls, rows: DataFrame, n_rows: int, vocabulary: Vocabulary, task: Task, boosting: Boosting
+        cls,
+        rows: DataFrame,
+        n_rows: int,
+        vocabulary: Vocabulary,
+        task: Task,
+        boosting: Boosting,
+        keep: Sequence[str] = (),
     ) -> TrainingSet:
         if not n_rows:
             raise ValueError(f"there are no labelled rows to learn {task.label} from")
@@ -121,10 +122,13 @@ class TrainingSet:
             min(math.ceil(n_rows / MIN_PARTITION_ROWS), cores),
             math.ceil(n_rows / MAX_PARTITION_ROWS),
         )
-        key = shuffle_key(boosting.seed)
+        key, inputs = shuffle_key(boosting.seed), [quoted(numeric_name(x)) for x in task.features]
+        keys = [name for name in KEYS if name in rows.columns]
+        by_fold = [name for name in keys if name == "fold"]
         shuffled = (
             with_numbers(rows, task.features, vocabulary)
+            .select(*keys, *keep, task.label, *inputs)
             .repartition(n_partitions, key)
-            .sortWithinPartitions(key, *map(numeric_name, task.features))
+            .sortWithinPartitions(*by_fold, key, *inputs)
         )
-        return cls(materialize(shuffled), n_rows, vocabulary)
+        return cls(scratch_table(shuffled, "training", by_fold), n_partitions, vocabulary)

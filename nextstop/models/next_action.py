@@ -93,10 +93,21 @@ def predict_next_action(
 
 
 def train_and_save(
-    features: DataFrame, path: str, boosting: Boosting = Boosting(), task: Task = NEXT_ACTION
+    features: DataFrame,
+    path: str,
+    boosting: Boosting = Boosting(),
+    task: Task = NEXT_ACTION,
+    validated: bool = False,
 ) -> Ensemble:
-    """Fit one classifier and its vocabulary on the train rows alone, and save both."""
-    model = Ensemble.fit(features.where(is_train()), task, boosting)
+    """Fit a classifier and its vocabulary on the train rows alone, and save both.
+
+    It is one model of all rounds, or if `validated` the fold models, each stopped at its best.
+    """
+    train = features.where(is_train())
+    if validated:
+        model = validate_classifier(train, boosting, task).model
+    else:
+        model = Ensemble.fit(train, task, boosting)
     model.save(path)
     return model
 

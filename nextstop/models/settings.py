@@ -5,24 +5,28 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame, SparkSession
+
+from nextstop.operators.encoding import select_features
 from nextstop.operators.folds import N_FOLDS, SEED
 
-FEWEST_LEAVES = 8
-MOST_LEAVES = 64
+ROUNDS_SETTING = "spark.nextstop.boostingRounds"
+
+# A budget that only a stall in validation will end.
+OPEN_BUDGET = 10_000_000
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of the boosted trees and of their validation.
 
-    `max_rounds` trees are grown per fold. The fold's model is then cut at its best validation
-    score, looking no further than `patience` trees past an improvement. Without `max_leaves`,
-    trees grow with the training rows, from 8 to 64 leaves.
+    A fold's training ends after `patience` trees without a better validation score, or after
+    `max_rounds`, and its model is cut at the best one. Without validation, all rounds are grown.
     """
 
-    max_rounds: int = 10
+    max_rounds: int = 100
     patience: int = 50
-    max_leaves: int | None = None
+    max_leaves: int = 64
     max_depth: int = 10
     learning_rate: float = 0.1
     feature_fraction: float = 0.8
@@ -35,17 +39,18 @@ class Boosting:
     def __post_init__(self) -> None:
         if min(self.max_rounds, self.patience) < 1:
             raise ValueError("max_rounds and patience must be at least 1")
-        if self.n_folds < 2 or (self.max_leaves is not None and self.max_leaves < 2):
+        if min(self.n_folds, self.max_leaves) < 2:
             raise ValueError("max_leaves and n_folds must be at least 2")
 
-    def depth(self, n_rows: int) -> int:
-        """MLlib grows whole levels, so the limit on leaves is kept by limiting the depth.
+    @classmethod
+    def of(cls, spark: SparkSession) -> Boosting:
+        """The defaults, with the session's round budget if it sets one."""
+        return cls(max_rounds=int(spark.conf.get(ROUNDS_SETTING, str(cls.max_rounds))))
 
-        It also has no penalty on leaf values and gives its first tree full weight, so large
-        trees overfit few rows. Like a histogram's bins, leaves follow the rows' cube root.
-        """
-        fitting = min(max(int(n_rows ** (1 / 3) / 2), FEWEST_LEAVES), MOST_LEAVES)
-        return min(self.max_depth, (self.max_leaves or fitting).bit_length() - 1)
+    @property
+    def depth(self) -> int:
+        """MLlib grows whole levels, so the limit on leaves is kept by limiting the depth."""
+        return min(self.max_depth, self.max_leaves.bit_length() - 1)
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,10 @@ class Task:
             differences=(*self.differences, *differences),
         )
 
+    def on_all(self, rows: DataFrame) -> Task:
+        """The task, learned from every column of `rows` that may be a feature."""
+        return replace(self, features=tuple(select_features(rows)))
+
     def without(self, dropped: Collection[str]) -> Task:
         return replace(
             self,
@@ -99,4 +108,5 @@ SLACKS = (("promise_deliver_time", "last_time"), ("estimate_pick_time", "last_ti
 
 NEXT_ACTION = Task("target", True, CANDIDATE_FEATURES)
 ACTION_TIME = Task("expect_time", False, ("courier_id", "action_type"))
+TIME_OF_DAY = replace(ACTION_TIME, label="second_of_day")
 SECONDS_TO_ACTION = Task("gap_seconds", False, CANDIDATE_FEATURES, SLACKS)

@@ -1,76 +1,33 @@
-"""The splits and leaves of fitted trees, which PySpark exposes only as a description."""
+"""The leaves and splits of fitted trees, from the node table of a saved MLlib model."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.sql import SparkSession
 
-# MLlib's description of a model: a heading per tree, then its splits and leaves in preorder.
-TREE_HEADING = re.compile(r"Tree \d+ \(weight (\S+)\):")
-NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-LEAF = -1
-
-# Pairs of a row and a tree that are followed at once; few enough to stay in the CPU cache.
-PATHS_AT_ONCE = 16_384
+_NODE_TABLE = (
+    "treeID int, "
+    "nodeData struct<id int, prediction double, leftChild int, split struct<featureIndex int>>"
+)
 
 
 class Tree(NamedTuple):
-    """A tree's nodes in preorder, so a split's left child follows it directly.
-
-    `number` is a split's threshold, or a leaf's value times the weight of the tree.
-    """
-
-    feature: list[int]
-    number: list[float]
-    right_child: list[int]
-
-    @property
-    def leaf_values(self) -> list[float]:
-        return [number for feature, number in zip(self.feature, self.number) if feature == LEAF]
-
-
-def read_trees(description: str) -> list[Tree]:
-    """The trees in a boosted model's `toDebugString`."""
-    _, *parts = TREE_HEADING.split(description)
-    trees = []
-    for weight, text in zip(parts[::2], parts[1::2]):
-        tree, open_splits = Tree([], [], []), []
-        for place, (feature, threshold, value) in enumerate(NODE.findall(text)):
-            tree.feature.append(int(feature or LEAF))
-            tree.number.append(float(threshold) if feature else float(weight) * float(value))
-            tree.right_child.append(place)
-            if feature:
-                open_splits.append(place)
-            elif open_splits:
-                tree.right_child[open_splits.pop()] = place + 1
-        trees.append(tree)
+    """The leaves' values times the tree's weight, from left to right, and each split's input."""
+
+    leaf_values: list[float]
+    split_features: list[int]
+
+
+def read_trees(spark: SparkSession, model_path: str, weights: Sequence[float]) -> list[Tree]:
+    """The trees with these weights. The model's settings bound their size."""
+    nodes = spark.read.schema(_NODE_TABLE).parquet(f"{model_path}/data")
+    trees = [Tree([], []) for _ in weights]
+    # Node ids run in preorder, which meets the leaves from left to right.
+    for no, _, value, left_child, split in sorted(nodes.select("treeID", "nodeData.*").collect()):
+        if left_child < 0:
+            trees[no].leaf_values.append(weights[no] * value)
+        else:
+            trees[no].split_features.append(split.featureIndex)
     return trees
-
-
-class TreeStack:
-    """Many trees in one set of arrays, so that a batch of rows descends them all together."""
-
-    def __init__(self, trees: Sequence[Tree]) -> None:
-        sizes = [len(tree.feature) for tree in trees]
-        self.roots = np.cumsum([0, *sizes[:-1]])
-        self.feature, self.number, right = (np.concatenate(column) for column in zip(*trees))
-        # A leaf is its own child on both sides, so rows that have arrived stay where they are.
-        left = np.arange(len(self.feature)) + (self.feature != LEAF)
-        self.children = np.column_stack([left, right + np.repeat(self.roots, sizes)]).ravel()
-
-    def leaf_values(self, inputs: np.ndarray) -> np.ndarray:
-        """For each tree and each row of `inputs`, the value of the leaf that the row falls in."""
-        n_chunks = len(inputs) * len(self.roots) // PATHS_AT_ONCE + 1
-        return np.hstack([self._descend(chunk) for chunk in np.array_split(inputs, n_chunks)])
-
-    def _descend(self, inputs: np.ndarray) -> np.ndarray:
-        row_start = np.arange(len(inputs)) * inputs.shape[1]
-        node = np.repeat(self.roots[:, None], len(inputs), axis=1)
-        while ((feature := self.feature.take(node)) != LEAF).any():
-            goes_right = inputs.take(row_start + feature) > self.number.take(node)
-            node = self.children.take(2 * node + goes_right)
-        return self.number.take(node)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -16,10 +17,20 @@ from nextstop.models.inputs import TrainingSet, numeric_name
 from nextstop.models.settings import Boosting, Task
 from nextstop.operators.joins import union_tables
 from nextstop.operators.metrics import mean_abs_error, roc_auc
+from nextstop.schemas import WAVE
 from nextstop.session import for_each, small_frame
 
-# Per fold and part (True for the held-out one), the metric after each boosting round.
-Curves = dict[tuple[int, bool], list[float | None]]
+log = logging.getLogger(__name__)
+
+# Rounds measured in one query, which handles every scored row this many times.
+BLOCK_ROUNDS = 32
+
+
+class Curve(NamedTuple):
+    """A fold's AUC or error after each boosting round. `train` is null unless it was asked for."""
+
+    train: list[float | None]
+    valid: list[float | None]
 
 
 class Stopping(NamedTuple):
@@ -47,6 +58,8 @@ class Validation:
 
     model: Ensemble
     training: TrainingSet
+    curves: list[Curve]
+    stops: list[Stopping]
 
     def out_of_fold(self) -> DataFrame:
         """Every training row with the `prediction` of the model that did not see its fold."""
@@ -56,67 +69,89 @@ class Validation:
         ]
         return union_tables(*parts).drop(*map(numeric_name, self.model.task.features))
 
-
-def cross_validate(training: TrainingSet, task: Task, boosting: Boosting) -> Validation:
-    """Fit one model per fold, and cut each where its held-out AUC or error is best."""
-    boosters = _fit_folds(training, task, boosting)
-    stops = _stops(_curves(training, boosters, held_out_only=True), task, boosting)
-    cut = [replace(booster, n_rounds=stop.best_round) for booster, stop in zip(boosters, stops)]
-    return Validation(Ensemble(task, training.vocabulary, cut), training)
-
-
-def learning_curve(training: TrainingSet, task: Task, boosting: Boosting) -> DataFrame:
-    """Per fold and boosting round until it stops, the train and validation AUC or error."""
-    curves = _curves(training, _fit_folds(training, task, boosting), held_out_only=False)
-    rows = [
-        (fold, no, curves[fold, False][no - 1], curves[fold, True][no - 1], no == stop.best_round)
-        for fold, stop in enumerate(_stops(curves, task, boosting))
-        for no in range(1, stop.last_round + 1)
-    ]
-    metric = "auc" if task.is_classifier else "mae"
-    return small_frame(
-        training.rows.sparkSession,
-        rows,
-        f"fold int, round_no int, train_{metric} double, valid_{metric} double, is_best boolean",
-    )
-
-
-def _fit_folds(training: TrainingSet, task: Task, boosting: Boosting) -> list[Booster]:
-    fit = partial(Booster.fit, training, task, boosting)
-    return for_each(training.rows.sparkSession, fit, range(boosting.n_folds))
-
-
-def _stops(curves: Curves, task: Task, boosting: Boosting) -> list[Stopping]:
-    return [
-        best_iteration(curves[fold, True], task.is_classifier, boosting.patience)
-        for fold in range(boosting.n_folds)
-    ]
-
-
-def _curves(training: TrainingSet, boosters: list[Booster], held_out_only: bool) -> Curves:
-    """Measure every fold after every tree in one query; only the metrics are collected."""
-    task, n_rounds = boosters[0].task, boosters[0].n_rounds
-    parts = []
-    for fold, booster in enumerate(boosters):
+    def learning_curve(self) -> DataFrame:
+        """Per fold and boosting round until it stopped, the train and validation AUC or error."""
+        rows = [
+            (fold, no, curve.train[no - 1], curve.valid[no - 1], no == stop.best_round)
+            for fold, (curve, stop) in enumerate(zip(self.curves, self.stops))
+            for no in range(1, stop.last_round + 1)
+        ]
+        name = "auc" if self.model.task.is_classifier else "mae"
+        ddl = f"fold int, round_no int, train_{name} double, valid_{name} double, is_best boolean"
+        return small_frame(self.training.rows.sparkSession, rows, ddl)
+
+    def fold_summary(self) -> DataFrame:
+        """Per fold, its waves, its best and last round, and the held-out metric on the way."""
+        rows = self.training.rows
+        n_waves = dict(rows.groupBy("fold").agg(F.count_distinct(*WAVE)).collect())
+        summary = [
+            (fold, n_waves.get(fold, 0), *stop, *[curve.valid[no - 1] for no in (1, *stop)])
+            for fold, (curve, stop) in enumerate(zip(self.curves, self.stops))
+        ]
+        ddl = (
+            "fold int, n_waves bigint, best_round int, last_round int, "
+            "first_metric double, best_metric double, last_metric double"
+        )
+        return small_frame(rows.sparkSession, summary, ddl)
+
+
+def cross_validate(
+    training: TrainingSet, task: Task, boosting: Boosting, trace_train: bool = False
+) -> Validation:
+    """Fit one model per fold until its held-out AUC or error stalls, and cut it at its best.
+
+    MLlib cannot resume a fit. So a fold first gets little more than `patience` rounds, and twice
+    as many for as long as it has not stalled. The same seed grows the same first trees. The time
+    thus follows the rounds that are needed, not the budget. `trace_train` also measures each
+    model on its own training rows.
+    """
+    spark = training.rows.sparkSession
+    finished: dict[int, tuple[Booster, Curve, Stopping]] = {}
+    n_rounds = (boosting.patience // BLOCK_ROUNDS + 1) * BLOCK_ROUNDS
+    while folds := [fold for fold in range(boosting.n_folds) if fold not in finished]:
+        n_rounds = min(n_rounds, boosting.max_rounds)
+        fit = partial(Booster.fit, training, task, replace(boosting, max_rounds=n_rounds))
+        running = dict(zip(folds, for_each(spark, fit, folds)))
+        curves = {fold: Curve([], []) for fold in folds}
+        for first in range(1, n_rounds + 1, BLOCK_ROUNDS):
+            rounds = range(first, min(first + BLOCK_ROUNDS, n_rounds + 1))
+            measured = _measure(training, running, rounds, trace_train) if running else {}
+            for fold in list(running):
+                curve = curves[fold]
+                curve.train.extend(measured.get((fold, False, no)) for no in rounds)
+                curve.valid.extend(measured.get((fold, True, no)) for no in rounds)
+                latest = task.label, fold, rounds[-1], curve.train[-1], curve.valid[-1]
+                log.info("%s, fold %d, round %d: train %s, validation %s", *latest)
+                stop = best_iteration(curve.valid, task.is_classifier, boosting.patience)
+                if stop.last_round == min(stop.best_round + boosting.patience, boosting.max_rounds):
+                    finished[fold] = running.pop(fold).cut(stop.best_round), curve, stop
+        n_rounds *= 2
+    boosters, curves, stops = map(list, zip(*map(finished.get, sorted(finished))))
+    return Validation(Ensemble(task, training.vocabulary, boosters), training, curves, stops)
+
+
+def _measure(
+    training: TrainingSet, boosters: Mapping[int, Booster], rounds: range, trace_train: bool
+) -> dict[tuple[int, bool, int], float | None]:
+    """The metric by fold, part (True for the held-out one) and round, from one query."""
+    task = next(iter(boosters.values())).task
+
+    def staged_scores(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        rows = training.rows.where(held_out) if held_out_only else training.rows
+        rows = training.rows if trace_train else training.rows.where(held_out)
+        margins = boosters[fold].with_staged_margins(rows, "margins", rounds)
         # An outer explode spares the check for empty arrays, which would score each row again.
-        parts.append(
-            booster.with_staged_margins(rows, "margins").select(
-                F.lit(fold).alias("fold"),
-                held_out.alias("held_out"),
-                F.col(task.label).alias("target"),
-                F.posexplode_outer("margins").alias("place", "score"),
-            )
+        return margins.select(
+            F.lit(fold).alias("fold"),
+            held_out.alias("held_out"),
+            F.col(task.label).alias("target"),
+            F.posexplode_outer("margins").alias("place", "score"),
         )
-    staged, by = union_tables(*parts), ["fold", "held_out", "place"]
+
+    staged = union_tables(*for_each(training.rows.sparkSession, staged_scores, boosters))
+    by = ["fold", "held_out", "place"]
     if task.is_classifier:
         measured = roc_auc(staged, by).select(*by, "auc")
     else:
         measured = staged.groupBy(*by).agg(mean_abs_error(F.col("target"), F.col("score")))
-
-    folds = range(len(boosters))
-    curves = {(fold, part): [None] * n_rounds for fold in folds for part in (False, True)}
-    for fold, part, place, value in measured.collect():
-        curves[fold, part][place] = value
-    return curves
+    return {(fold, part, rounds[place]): value for fold, part, place, value in measured.collect()}

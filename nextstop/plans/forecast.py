@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.models.action_time import (
+    TimedActions,
     out_of_fold_seconds,
     predict_action_time,
+    predict_time_of_day,
     prefer_relative_times,
 )
 from nextstop.models.next_action import predict_next_action
@@ -31,8 +33,8 @@ from nextstop.models.settings import (
     NEXT_ACTION,
     SECONDS_TO_ACTION,
     SLACKS,
+    TIME_OF_DAY,
     Boosting,
-    Task,
 )
 from nextstop.operators.encoding import select_features
 from nextstop.operators.features import build_features
@@ -41,7 +43,7 @@ from nextstop.operators.samples import Samples, SplitRule, build_samples
 from nextstop.plans import ingest
 from nextstop.plans.ingest import COURIERS, DISTANCES, ORDERS, Roots, read_loaded
 from nextstop.schemas import TEST, TRAIN
-from nextstop.session import together
+from nextstop.session import small_frame, together
 from nextstop.sources.daily_files import PLACE
 from nextstop.sources.filesystem import Location
 from nextstop.sources.inputs import Inputs, Lookups
@@ -69,6 +71,7 @@ class ForecastSettings:
     With `all_columns`, undeclared columns of the action, distance and courier files become
     features too. `derived_features` also tells the classifier how soon an order is due and
     whether it is picked up yet. `relative_time` times each action from the last known one.
+    `stage_format` is that of the tables written, `parquet` or `csv`.
     """
 
     split: SplitRule = SplitRule()
@@ -77,6 +80,7 @@ class ForecastSettings:
     derived_features: bool = False
     relative_time: bool = False
     compressed_copy: bool = False
+    stage_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,8 @@ def forecast_from_files(
     if not Location(spark, train_root).exists():
         raise FileNotFoundError(f"the train folder does not exist: {train_root}")
     stage_root = stage_root or scratch_folder(spark, "stage")
-    stage_files({TRAIN: train_root, TEST: test_root}, Stage(spark, stage_root), settings)
+    stage = Stage(spark, stage_root, settings.stage_format)
+    stage_files({TRAIN: train_root, TEST: test_root}, stage, settings)
     return forecast_from_stage(spark, stage_root, output_root, settings)
 
 
@@ -115,11 +120,8 @@ def forecast_from_stage(
     """Run or resume the forecast from staged inputs; with `stop_after`, only up to that table."""
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {list(STEPS)}: {stop_after}")
-    stage = Stage(spark, stage_root)
-    missing = [name for name in STAGED_INPUTS if not stage.table(name).exists()]
-    if missing:
-        raise FileNotFoundError(f"staged tables missing from {stage_root}: {', '.join(missing)}")
-
+    stage = Stage(spark, stage_root, settings.stage_format)
+    _require_inputs(stage)
     for name, step in STEPS.items():
         made_from = {table: stage.table(table).commit.write_id for table in step.tables}
         made_from.update({option: repr(getattr(settings, option)) for option in step.options})
@@ -150,16 +152,19 @@ def stage_files(
         samples,
         partial(ingest.ingest_orders, roots, stage),
         partial(ingest.ingest_distances, roots, stage, settings.all_columns),
-        partial(ingest.ingest_couriers, roots, stage),
+        partial(ingest.ingest_couriers, roots, stage, settings.all_columns),
     )
 
 
 def stage_tables(inputs: Inputs, stage: Stage, rule: SplitRule = SplitRule()) -> None:
-    """Stage the five inputs of the forecast from typed tables. The lookups are not copied."""
+    """Stage the five inputs of the forecast from typed tables. Parquet lookups are not copied."""
     stage_samples(inputs.actions, stage, rule)
     sources = {DISTANCES: "stop_distances", ORDERS: "delivery_orders", COURIERS: "courier_days"}
     for name, source in sources.items():
-        stage.table(name).point_to(inputs.path(source), inputs.read(source).schema)
+        if stage.file_format == "parquet":
+            stage.table(name).point_to(inputs.path(source), inputs.read(source).schema)
+        else:
+            stage.overwrite(name, inputs.read(source))
 
 
 def stage_samples(actions: DataFrame, stage: Stage, rule: SplitRule = SplitRule()) -> Samples:
@@ -179,8 +184,9 @@ def stage_features(
 ) -> DataFrame:
     """Join the staged samples and lookups into the feature table."""
     candidates, history = stage.table(CANDIDATES), stage.table(HISTORY)
-    if candidates.notes.get("split_id") != history.notes.get("split_id"):
+    if len({table.notes.get("split_id") for table in (candidates, history) if table.exists()}) > 1:
         raise ValueError(f"{CANDIDATES} and {HISTORY} are from different runs; stage them again")
+    _require_inputs(stage)
     samples = Samples(candidates.read(), history.read())
     lookups = Lookups._make(
         read_loaded(stage, name, settings.all_columns).drop(*PLACE, "wave_key")
@@ -194,7 +200,7 @@ def stage_choices(
 ) -> DataFrame:
     """Train the classifier and stage its choices, their ids and its feature importances."""
     features = stage.read(FEATURES)
-    task = _on_all(NEXT_ACTION, features)
+    task = NEXT_ACTION.on_all(features)
     if settings.derived_features:
         features = materialize(with_blocked_flag(features))
         task = task.extended(["is_blocked"], SLACKS)
@@ -228,20 +234,29 @@ def stage_times(
 ) -> DataFrame:
     """Train the time model, and stage the open waves' timed next actions and its importances."""
     next_rows = stage.read(NEXT_ACTIONS)
-    basic_task = _on_all(ACTION_TIME, next_rows)
-    basic = partial(predict_action_time, next_rows, settings.boosting, basic_task)
     if settings.relative_time:
-        features = stage.read(FEATURES)
-        task = _on_all(SECONDS_TO_ACTION, features)
-        relative = partial(out_of_fold_seconds, features, settings.boosting, task)
-        timed = prefer_relative_times(*together(stage.spark, basic, relative), features)
+        features, boosting = stage.read(FEATURES), settings.boosting
+        fallback = partial(predict_time_of_day, next_rows, boosting, TIME_OF_DAY.on_all(next_rows))
+        task = SECONDS_TO_ACTION.on_all(features)
+        relative = partial(out_of_fold_seconds, features, boosting, task)
+        timed = prefer_relative_times(*together(stage.spark, fallback, relative), features)
+        rows = timed.rows
     else:
-        timed = basic()
+        timed = predict_action_time(next_rows, settings.boosting, ACTION_TIME.on_all(next_rows))
+        rows = timed.rows.withColumn("mae", F.lit(timed.mae))
     stage.overwrite("importance/action_time", timed.model.feature_importance())
-    rows = timed.rows.withColumn("mae", F.lit(timed.mae))
     return stage.overwrite(FORECAST, rows, mae=timed.mae, **notes)
 
 
+def stage_validation(stage: Stage, validated: TimedActions) -> DataFrame:
+    """Stage a time model's pooled out-of-fold error as `errors/<label>`, and return its rows."""
+    label = validated.model.task.label
+    error = [(label, validated.rows.count(), validated.mae)]
+    report = small_frame(stage.spark, error, "label string, n_rows bigint, mae double")
+    stage.overwrite(f"errors/{label}", report)
+    return validated.rows
+
+
 def publish(
     stage: Stage, output_root: str, settings: ForecastSettings = ForecastSettings()
 ) -> Forecast:
@@ -252,9 +267,10 @@ def publish(
     return Forecast(rows, files, stage.table(NEXT_ACTION_IDS).notes.get("accuracy"), mae)
 
 
-def _on_all(task: Task, rows: DataFrame) -> Task:
-    """The task, learned from every column of `rows` that may be a feature."""
-    return replace(task, features=tuple(select_features(rows)))
+def _require_inputs(stage: Stage) -> None:
+    missing = [name for name in STAGED_INPUTS if not stage.table(name).exists()]
+    if missing:
+        raise FileNotFoundError(f"staged tables missing from {stage.root}: {', '.join(missing)}")
 
 
 @dataclass(frozen=True)

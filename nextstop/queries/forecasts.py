@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextstop.functions.actions import is_test
+from nextstop.models.settings import Boosting
 from nextstop.operators.features import ORDER_FEATURES, numbered_features, with_leg_length
+from nextstop.operators.joins import union_tables
 from nextstop.operators.ranking import next_action_ids
 from nextstop.operators.samples import STATE_SOURCES, assign_ids, candidates_with_state
 from nextstop.plans import forecast
 from nextstop.queries.common import new_stage, unpacked_roots
 from nextstop.reports.baselines import nearest_band, nearest_stop_forecast
+from nextstop.reports.columns import column_profile
 from nextstop.schemas import ACTION, DAY_WAVE, LAST_STOP, STOP, TEST, TRAIN, WAVE
 from nextstop.sources.daily_files import PLACE
 from nextstop.sources.inputs import Inputs
@@ -18,31 +22,46 @@ from nextstop.sources.results import write_daily
 from nextstop.sources.scratch import scratch_folder
 from nextstop.sources.tables import Stage
 
+# The names by which the receivers of comma-separated stages know the staged tables.
+EXCHANGED_STAGES = {
+    "courier": forecast.COURIERS,
+    "order": forecast.ORDERS,
+    "distance": forecast.DISTANCES,
+    "action_history": forecast.HISTORY,
+    "base_feature": forecast.CANDIDATES,
+    "part1_feature": forecast.FEATURES,
+}
+
 
 def forecast_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw daily files to daily result files: each open wave's next action and its time."""
     roots, output = unpacked_roots(spark, data_dir), scratch_folder(spark, "results")
-    done = forecast.forecast_from_files(spark, roots[TRAIN], roots[TEST], output)
+    folders = roots[TRAIN], roots[TEST], output
+    done = forecast.forecast_from_files(spark, *folders, settings=_settings(spark))
     return done.files.read().drop("file_name")
 
 
 def forecast_from_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast from staged tables, stopped after the classifier and then resumed."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
-    output = scratch_folder(spark, "results")
+    output, settings = scratch_folder(spark, "results"), _settings(spark)
     forecast.stage_tables(inputs, stage)
-    forecast.forecast_from_stage(spark, stage.root, output, stop_after=forecast.NEXT_ACTION_IDS)
-    rows = forecast.forecast_from_stage(spark, stage.root, output).rows
+    forecast.forecast_from_stage(spark, stage.root, output, settings, forecast.NEXT_ACTION_IDS)
+    rows = forecast.forecast_from_stage(spark, stage.root, output, settings).rows
     return rows.select(*dict.fromkeys([*DAY_WAVE, "line_id", *ACTION.columns]))
 
 
 def forecast_relative_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast with each action timed from the courier's last known one, and its error."""
+    """The forecast with each action timed from the courier's last known one.
+
+    Where that has no time, a learned second of the wave's day stands in. `timed_by` says which
+    model timed a row, and `mae` is that model's out-of-fold error.
+    """
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
     forecast.stage_tables(inputs, stage)
-    settings = forecast.ForecastSettings(relative_time=True)
+    settings = _settings(spark, relative_time=True)
     done = forecast.forecast_from_stage(spark, stage.root, stage.path("results"), settings)
-    return done.rows.select(*DAY_WAVE, "line_id", *STOP, "expect_time", "mae")
+    return done.rows.select(*DAY_WAVE, "line_id", *STOP, "expect_time", "timed_by", "mae")
 
 
 def prepare_features_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +75,24 @@ def prepare_features_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def exchange_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the inputs and their features as comma-separated files, and profile what reads back."""
+    root = scratch_folder(spark, "stage")
+    forecast.stage_tables(Inputs(spark, data_dir, all_columns=True), Stage(spark, root, "csv"))
+    receiver = Stage(spark, root, "csv")
+    forecast.stage_features(receiver)
+    profiles = [
+        column_profile(receiver.read(table)).select(F.lit(name).alias("stage"), "*")
+        for name, table in EXCHANGED_STAGES.items()
+    ]
+    return union_tables(*profiles)
+
+
 def predict_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """One action per wave, chosen by a classifier validated on five folds of whole waves."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
     stage.overwrite(forecast.FEATURES, numbered_features(inputs.actions, inputs.lookups))
-    return forecast.stage_choices(stage).drop("id")
+    return forecast.stage_choices(stage, _settings(spark)).drop("id")
 
 
 def select_next_action_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +104,7 @@ def predict_action_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each open wave's next action, learned on five folds and written by day."""
     stage = new_stage(spark)
     _stage_next_actions_by_nearness(Inputs(spark, data_dir), stage)
-    forecast.stage_times(stage)
+    forecast.stage_times(stage, _settings(spark))
     done = forecast.publish(stage, scratch_folder(spark, "results"))
     return done.rows.select("file_date", *ACTION.columns, "mae")
 
@@ -85,6 +117,10 @@ def write_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read().drop("file_date")
 
 
+def _settings(spark: SparkSession, **options: bool) -> forecast.ForecastSettings:
+    return forecast.ForecastSettings(boosting=Boosting.of(spark), **options)
+
+
 def _stage_next_actions_by_nearness(inputs: Inputs, stage: Stage) -> DataFrame:
     stated = assign_ids(candidates_with_state(inputs.actions))
     candidates = stage.overwrite(forecast.CANDIDATES, stated.drop(*STATE_SOURCES))

@@ -8,27 +8,30 @@ from pyspark.sql import functions as F
 from nextstop.functions.actions import is_test, is_train
 from nextstop.functions.days import storage_day_of_text
 from nextstop.models import action_time, experiments, next_action
-from nextstop.models.settings import ACTION_TIME, NEXT_ACTION, Boosting
-from nextstop.models.validation import learning_curve
-from nextstop.operators.joins import lookup
+from nextstop.models.inputs import TrainingSet
+from nextstop.models.settings import ACTION_TIME, NEXT_ACTION, OPEN_BUDGET, Boosting, Task
+from nextstop.models.validation import cross_validate
+from nextstop.operators.joins import lookup, union_tables
 from nextstop.operators.ranking import flag_best, highest
 from nextstop.operators.samples import split_waves
+from nextstop.plans.forecast import stage_validation
 from nextstop.queries.common import feature_table, new_stage
 from nextstop.schemas import CANDIDATE, DAY_WAVE
+from nextstop.session import together
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import materialize
 
 
 def classifier_oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train candidate, scored by a classifier that never saw its wave."""
-    validation = next_action.validate_classifier(feature_table(spark, data_dir))
+    validation = next_action.validate_classifier(feature_table(spark, data_dir), Boosting.of(spark))
     return next_action.out_of_fold_scores(validation).drop("dataset")
 
 
 def classifier_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test candidate's five fold scores and their mean, with each wave's best flagged."""
     features = feature_table(spark, data_dir)
-    model = next_action.validate_classifier(features).model
+    model = next_action.validate_classifier(features, Boosting.of(spark)).model
     scored = next_action.score_candidates(model, features.where(is_test()))
     flagged = flag_best(scored, highest(F.col("score")))
     return flagged.select("line_id", *DAY_WAVE, *model.member_columns, "score", "label")
@@ -37,45 +40,51 @@ def classifier_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's train and validation AUC after every tree, and each fold's best."""
     training = next_action.classifier_training_set(feature_table(spark, data_dir))
-    return learning_curve(training, NEXT_ACTION, Boosting())
+    validation = cross_validate(training, NEXT_ACTION, Boosting.of(spark), trace_train=True)
+    return validation.learning_curve()
 
 
 def classifier_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's features, ranked by their mean number of splits over the folds."""
-    validation = next_action.validate_classifier(feature_table(spark, data_dir))
+    validation = next_action.validate_classifier(feature_table(spark, data_dir), Boosting.of(spark))
     return validation.model.feature_importance()
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two tree sizes and two learning rates, compared on the same folds."""
-    return experiments.tune_classifier(feature_table(spark, data_dir))
+    features = feature_table(spark, data_dir)
+    return experiments.tune_classifier(features, boosting=Boosting.of(spark))
 
 
 def feature_source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each joined table adds to the classifier, measured by training without it."""
-    return experiments.feature_source_ablation(feature_table(spark, data_dir))
+    features = feature_table(spark, data_dir)
+    return experiments.feature_source_ablation(features, boosting=Boosting.of(spark))
 
 
 def feature_addition_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the classifier would gain from deadline slack and from pickup-before-delivery."""
-    return experiments.feature_addition_trials(feature_table(spark, data_dir))
+    features = feature_table(spark, data_dir)
+    return experiments.feature_addition_trials(features, boosting=Boosting.of(spark))
 
 
 def later_days_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy on each of the last seven train days, after learning from earlier days only."""
-    return experiments.later_days_backtest(feature_table(spark, data_dir))
+    features = feature_table(spark, data_dir)
+    return experiments.later_days_backtest(features, boosting=Boosting.of(spark))
 
 
 def cross_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' out-of-fold quality, per fold and pooled."""
-    return experiments.cross_validation_report(feature_table(spark, data_dir))
+    features = feature_table(spark, data_dir)
+    return experiments.cross_validation_report(features, boosting=Boosting.of(spark))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test candidates scored by a saved and reloaded classifier, and by it before saving."""
     stage, features = new_stage(spark), feature_table(spark, data_dir)
     test = features.where(is_test())
-    model = next_action.train_and_save(features, stage.path("model"))
+    model = next_action.train_and_save(features, stage.path("model"), Boosting.of(spark))
     ranked = next_action.score_with_saved(spark, stage.path("model"), test)
     fresh_score = F.col("score").alias("fresh_score")
     fresh = next_action.score_candidates(model, test).select(*CANDIDATE, fresh_score)
@@ -87,7 +96,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regressor_oof_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every true next action's time, predicted by a model that never saw its wave."""
-    return action_time.out_of_fold_times(_true_next_actions(spark, data_dir)).rows.select(
+    timed = action_time.out_of_fold_times(_true_next_actions(spark, data_dir), Boosting.of(spark))
+    return stage_validation(new_stage(spark), timed).select(
         *DAY_WAVE, "line_id", "action_type", "expect_time", "fold", "predicted_time"
     )
 
@@ -95,16 +105,42 @@ def regressor_oof_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time model's train and validation error after every tree, and each fold's best."""
     training = action_time.time_training_set(_true_next_actions(spark, data_dir))
-    return learning_curve(training, ACTION_TIME, Boosting())
+    validation = cross_validate(training, ACTION_TIME, Boosting.of(spark), trace_train=True)
+    return validation.learning_curve()
 
 
 def predict_seconds_to_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold predictions of the seconds from the last known action to the next one."""
-    return action_time.out_of_fold_seconds(feature_table(spark, data_dir)).rows.select(
+    timed = action_time.out_of_fold_seconds(feature_table(spark, data_dir), Boosting.of(spark))
+    return stage_validation(new_stage(spark), timed).select(
         *DAY_WAVE, "line_id", "last_time", "gap_seconds", "fold", "predicted_seconds"
     )
 
 
+def train_until_stalled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models, trained without a limit on rounds: where each fold stalled, and at what score.
+
+    The learning curves are staged, and the models saved at their best rounds.
+    """
+    stage, boosting = new_stage(spark), Boosting(max_rounds=OPEN_BUDGET)
+
+    def train(name: str, training: TrainingSet, task: Task) -> DataFrame:
+        validation = cross_validate(training, task, boosting, trace_train=True)
+        validation.model.save(stage.path(f"models/{name}"))
+        stage.overwrite(f"curves/{name}", validation.learning_curve())
+        return validation.fold_summary().select(F.lit(name).alias("model"), "*")
+
+    def classifier() -> DataFrame:
+        training = next_action.classifier_training_set(feature_table(spark, data_dir))
+        return train("classifier", training, NEXT_ACTION)
+
+    def regressor() -> DataFrame:
+        training = action_time.time_training_set(_true_next_actions(spark, data_dir))
+        return train("regressor", training, ACTION_TIME)
+
+    return union_tables(*together(spark, classifier, regressor))
+
+
 def _true_next_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_waves(Inputs(spark, data_dir).actions.where(is_train()))
     return materialize(split.where("target = 1").select(*CANDIDATE, "action_type", "expect_time"))

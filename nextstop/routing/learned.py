@@ -3,41 +3,36 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.models.action_time import validate_seconds
-from nextstop.models.ensemble import BatchPredictor, Ensemble
-from nextstop.models.inputs import Arrays, numeric_name, with_numbers
+from nextstop.models.ensemble import Ensemble
+from nextstop.models.inputs import numeric_name, with_numbers
 from nextstop.models.next_action import classifier_training_set
 from nextstop.models.settings import NEXT_ACTION, Boosting
 from nextstop.models.validation import cross_validate
 from nextstop.operators.features import join_courier, join_order
 from nextstop.operators.joins import lookup
-from nextstop.operators.ranking import best_per_wave, highest
 from nextstop.operators.samples import pending_candidates
-from nextstop.routing.batches import WaveBatches
-from nextstop.routing.open_waves import ROUTE_COLUMNS, legs_ahead, move_keys, roll_out_by_joins
-from nextstop.schemas import CANDIDATE, DAY_WAVE, LEG, STOP
+from nextstop.routing.open_waves import legs_ahead
+from nextstop.schemas import DAY_WAVE, LAST_STOP, LEG, STOP
 from nextstop.session import together
 from nextstop.sources.inputs import Lookups
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import materialize, scratch_folder, scratch_table
 
-FORECAST_COLUMNS = ("score", "leg_distance", "predicted_time")
+# Visited lines are remembered in the wave's state, and struck from the candidates this often.
+STEPS_PER_REWRITE = 16
 
-_LEG_LENGTH = numeric_name("leg_distance")
-_LAST_TIME = numeric_name("last_time")
+_LAST_ORDER, _LAST_TYPE, _LAST_TIME = map(numeric_name, (*LAST_STOP, "last_time"))
 
-# What a chosen candidate hands on to the rest of its wave, and under which name.
-_NEW_STATE = {
-    "stop": "origin",
-    "order_as_last": numeric_name("last_tracking_id"),
-    "type_as_last": numeric_name("last_action_type"),
-    "predicted_time": _LAST_TIME,
+# A wave's state, and the columns of the chosen candidate that it comes from.
+_STATE = {
+    **dict(zip(LAST_STOP, STOP)),
+    _LAST_ORDER: "order_as_last",
+    _LAST_TYPE: "type_as_last",
+    _LAST_TIME: "predicted_time",
 }
 
 
@@ -63,150 +58,59 @@ class RouteModels:
 def model_route(actions: DataFrame, lookups: Lookups, models: RouteModels) -> DataFrame:
     """Every pending action with its `step_no`, `score`, `leg_distance` and `predicted_time`.
 
-    Times are null in a wave whose last known action has none.
+    Times are null in a wave whose last known action has none. All waves advance together, so there
+    is one round of joins and MLlib scoring for each step of the longest route.
     """
+    spark, vocabulary = actions.sparkSession, models.classifier.vocabulary
     pending = materialize(pending_candidates(actions))
-    described, legs = together(
-        actions.sparkSession,
-        lambda: materialize(join_courier(join_order(pending, lookups.orders), lookups.couriers)),
-        lambda: materialize(legs_ahead(pending, lookups.distances).select(*LEG, "leg_distance")),
+    described = join_courier(join_order(pending, lookups.orders), lookups.couriers)
+    numeric = with_numbers(described, NEXT_ACTION.without(["leg_distance"]).features, vocabulary)
+    numeric = numeric.withColumns(
+        {"order_as_last": F.expr("double(tracking_id)"), "type_as_last": F.col("action_type")}
     )
-    batches = WaveBatches.by_row_count(described, legs)
-    steps = _in_tasks(batches, described, legs, models)
-    if not batches.has_oversized:
-        return steps
-    choose = partial(_choose, materialize(batches.oversized(legs)), models)
-    by_joins = roll_out_by_joins(batches.oversized(described), choose)
-    return steps.union(by_joins.select(steps.columns))
-
-
-def _choose(legs: DataFrame, models: RouteModels, unvisited: DataFrame) -> DataFrame:
-    """One step of every wave, as joins and aggregates."""
-    options = lookup(unvisited, legs, LEG)
-    score = F.col("prediction").alias("score")
-    scored = models.classifier.predict(options).select(*options.columns, score)
-    departure = F.when(F.max("last_time") > 0, F.max("last_time"))
+    numeric = vocabulary.encode_column(numeric, "type_as_last", "last_action_type")
+    legs = legs_ahead(pending, lookups.distances).select(*LEG, "leg_distance")
+    candidates, legs, (n_steps,) = together(
+        spark,
+        lambda: scratch_table(numeric, "candidates"),
+        lambda: scratch_table(legs, "legs"),
+        pending.groupBy(*DAY_WAVE).count().agg(F.max("count")).first,
+    )
+
+    state = candidates.select(*DAY_WAVE, *_STATE).distinct()
+    state = state.withColumn("visited", F.array().cast("array<bigint>"))
+    candidates, folder = candidates.drop(*_STATE), scratch_folder(spark, "route-steps")
+    for step_no in range(1, (n_steps or 1) + 1):
+        unvisited = lookup(candidates, state, DAY_WAVE, "inner")
+        unvisited = unvisited.where("NOT array_contains(visited, line_id)")
+        if step_no % STEPS_PER_REWRITE == 0:
+            unvisited = unvisited.withColumn("visited", F.slice("visited", 1, 0))
+            unvisited = scratch_table(unvisited, "candidates")
+            candidates = unvisited.select(candidates.columns)
+        chosen, path = _choose(lookup(unvisited, legs, LEG), models), f"{folder}/step_no={step_no}"
+        chosen.write.parquet(path)
+        moved = [f"{source} AS {name}" for name, source in _STATE.items()]
+        state = spark.read.schema(chosen.schema).parquet(path)
+        state = state.selectExpr(*DAY_WAVE, *moved, "array_append(visited, line_id) AS visited")
+    forecast = ["bigint(step_no) AS step_no", "score", "leg_distance", "predicted_time"]
+    return spark.read.parquet(folder).selectExpr("line_id", *DAY_WAVE, *forecast)
+
+
+def _choose(options: DataFrame, models: RouteModels) -> DataFrame:
+    """Each wave's best-scored candidate, from the feature rows of all its unvisited ones."""
+    options = options.withColumn(numeric_name("leg_distance"), F.col("leg_distance"))
+    scored = models.classifier.predict_numeric(options).withColumnRenamed("prediction", "score")
+    departure = F.when(F.max(_LAST_TIME) > 0, F.max(_LAST_TIME))
+    own = ["line_id", *STOP, "order_as_last", "type_as_last", "visited"]
     per_candidate = (
-        models.timer.predict(scored)
-        .groupBy(*CANDIDATE, *STOP)
+        models.timer.predict_numeric(scored)
+        .groupBy(*DAY_WAVE, *own)
         .agg(
             F.max("score").alias("score"),
             F.min("leg_distance").alias("leg_distance"),
             (departure + F.greatest(F.avg("prediction"), F.lit(0.0))).alias("predicted_time"),
         )
     )
-    best = best_per_wave(per_candidate, highest(F.col("score")))
-    return best.withColumn("last_time", F.col("predicted_time"))
-
-
-def _in_tasks(
-    batches: WaveBatches, rows: DataFrame, legs: DataFrame, models: RouteModels
-) -> DataFrame:
-    vocabulary = models.classifier.vocabulary
-    own_features = NEXT_ACTION.without(["leg_distance"]).features
-    numeric = with_numbers(rows, own_features, vocabulary).withColumn("kind", F.col("action_type"))
-    visits = vocabulary.encode_column(numeric, "kind", "last_action_type").select(
-        "line_id",
-        *DAY_WAVE,
-        *move_keys(),
-        F.to_json(F.struct(*STOP)).alias("place"),
-        *map(numeric_name, own_features),
-        F.col("tracking_id").cast("double").alias("order_as_last"),
-        F.col("kind").cast("double").alias("type_as_last"),
-    )
-    lengths = legs.select(*DAY_WAVE, *move_keys(), F.col("leg_distance").alias(_LEG_LENGTH))
-    predictors = models.classifier.for_tasks(), models.timer.for_tasks()
-    ddl = ", ".join([ROUTE_COLUMNS, *[f"{name} double" for name in FORECAST_COLUMNS]])
-    paired = batches.batched(visits).cogroup(batches.batched(lengths))
-    return paired.applyInPandas(lambda left, right: _roll_out(left, right, *predictors), ddl)
-
-
-def _roll_out(
-    rows: pd.DataFrame, legs: pd.DataFrame, classifier: BatchPredictor, timer: BatchPredictor
-) -> pd.DataFrame:
-    """All steps of a batch of waves. The waves advance together, so each step is one scoring."""
-    waves, steps = _Unvisited(rows, legs), []
-    while options := waves.options():
-        score = classifier.predict(options)
-        ranked = np.lexsort((options["line_id"], -score, options["wave"]))
-        best = ranked[_run_starts(options["wave"])]
-        step = {**_take(options, best), "score": score[best]}
-
-        own = _take(options, np.isin(options["place"], step["place"]))
-        starts = _run_starts(own["wave"])
-        n_own = np.diff(starts, append=len(own["wave"]))
-        seconds = np.maximum(np.add.reduceat(timer.predict(own), starts) / n_own, 0)
-        step["predicted_time"] = np.where(step[_LAST_TIME] > 0, step[_LAST_TIME] + seconds, np.nan)
-        step["leg_distance"] = np.fmin.reduceat(own[_LEG_LENGTH], starts)
-        step["step_no"] = np.full(len(best), len(steps) + 1)
-
-        waves.visit(step)
-        steps.append([step[name] for name in ("line_id", *DAY_WAVE, "step_no", *FORECAST_COLUMNS)])
-    return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*steps)))))
-
-
-class _Unvisited:
-    """Where a batch's couriers are, and where they can still go.
-
-    Candidates at the same `place` have the same features, so they wait in line order and only
-    the first of them is scored.
-    """
-
-    def __init__(self, rows: pd.DataFrame, legs: pd.DataFrame) -> None:
-        # Stops are numbered from 1; a leg's end that is no stop of the batch becomes 0.
-        stops = pd.Index(pd.concat([rows["origin"], rows["stop"]]).unique())
-        rows, legs = (
-            table.assign(**{end: stops.get_indexer(table[end]) + 1 for end in ("origin", "stop")})
-            for table in (rows, legs)
-        )
-        self.n_stops = len(stops) + 1
-        legs = legs.assign(move=legs["origin"] * self.n_stops + legs["stop"]).sort_values("move")
-        self.moves, self.lengths = legs["move"].to_numpy(), np.append(legs[_LEG_LENGTH], np.nan)
-
-        rows["wave"] = rows.groupby(list(DAY_WAVE)).ngroup()
-        rows["place"] = rows.groupby(["wave", "place"]).ngroup()
-        rows = rows.sort_values(["place", "line_id"])
-        queue = rows.drop_duplicates(["place", "line_id"])
-        self.queue = queue["line_id"].to_numpy()
-        self.queue_head = _run_starts(queue["place"].to_numpy())
-        self.queue_end = np.append(self.queue_head[1:], len(queue))
-
-        first_in_line = rows[rows["line_id"] == self.queue[self.queue_head[rows["place"]]]]
-        self.rows = {name: column.to_numpy() for name, column in first_in_line.items()}
-        waves = rows.drop_duplicates("wave")
-        self.state = {
-            name: np.array(waves[name], int if name == "origin" else float)
-            for name in _NEW_STATE.values()
-        }
-
-    def options(self) -> Arrays:
-        """The feature rows of all possible next moves, wave by wave; nothing once all are done."""
-        place = self.rows["place"]
-        self.rows = rows = _take(self.rows, self.queue_head[place] < self.queue_end[place])
-        if not len(rows["place"]):
-            return {}
-        # A left join with the legs: one row per measurement, or one with a missing length.
-        move = self.state["origin"][rows["wave"]] * self.n_stops + rows["stop"]
-        first, end = (np.searchsorted(self.moves, move, side) for side in ("left", "right"))
-        row = np.repeat(np.arange(len(move)), np.maximum(end - first, 1))
-        leg = first[row] + np.arange(len(row)) - _run_starts(row)[row]
-        return {
-            **_take(rows, row),
-            **_take(self.state, rows["wave"][row]),
-            "line_id": self.queue[self.queue_head[rows["place"][row]]],
-            _LEG_LENGTH: self.lengths[np.where(leg < end[row], leg, -1)],
-        }
-
-    def visit(self, chosen: Arrays) -> None:
-        self.queue_head[chosen["place"]] += 1
-        for own_name, state_name in _NEW_STATE.items():
-            self.state[state_name][chosen["wave"]] = chosen[own_name]
-
-
-def _take(arrays: Arrays, which: np.ndarray) -> Arrays:
-    return {name: values[which] for name, values in arrays.items()}
-
-
-def _run_starts(numbers: np.ndarray) -> np.ndarray:
-    """Where each run of equal, non-negative numbers begins."""
-    return np.flatnonzero(np.diff(numbers, prepend=-1))
+    row = F.struct(*own, "score", "leg_distance", "predicted_time")
+    best = F.min_by(row, F.struct(-F.col("score"), "line_id")).alias("best")
+    return per_candidate.groupBy(*DAY_WAVE).agg(best).select(*DAY_WAVE, "best.*")

@@ -1,5 +1,6 @@
 import pytest
 
+from nextstop.models.settings import ROUNDS_SETTING
 from nextstop.operators.joins import BROADCAST_BYTES_SETTING
 from nextstop.operators.skew import GROUP_ROWS_SETTING
 from nextstop.session import build_session
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs gain nothing from the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Enough for the quality that the ready-made jobs must reach. Stalling is tested apart.
+        ROUNDS_SETTING: "10",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, since no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from nextstop.models.settings import CANDIDATE_FEATURES, Boosting
+from nextstop.models.settings import CANDIDATE_FEATURES
 from nextstop.queries import sql
 from nextstop.queries.catalog import QUERIES
 from nextstop.schemas import DAY_WAVE
@@ -66,7 +66,7 @@ def best_rows(rows, best_of):
     folds = grouped(sorted(rows), "fold")
     assert list(folds) == [(fold,) for fold in range(5)]
     for curve in folds.values():
-        assert [row.round_no for row in curve] == list(range(1, Boosting.max_rounds + 1))
+        assert [row.round_no for row in curve] == list(range(1, 11))
         assert [row for row in curve if row.is_best] == [best_of(curve, key=lambda row: row[3])]
     return [row for row in rows if row.is_best]
 
@@ -191,6 +191,18 @@ def the_time_model_stops_at_its_least_error(rows, db):
     assert fmean(row.valid_mae for row in best_rows(rows, min)) <= 1.15 * time_deviation(db)
 
 
+@checks("train_until_stalled")
+def every_fold_stops_fifty_rounds_after_its_best(rows, db):
+    classifier, regressor = grouped(sorted(rows), "model").values()
+    assert [row.fold for row in classifier + regressor] == [*range(5), *range(5)]
+    assert all(row.last_round == row.best_round + 50 for row in rows)
+    assert all(row.best_metric == max(row[-3:]) for row in classifier)
+    assert all(row.best_metric == min(row[-3:]) for row in regressor)
+    assert sum(row.n_waves for row in regressor) == db.value(f"SELECT count(*) {TIME_LABELS}")
+    assert 0.65 <= fmean(row.best_metric for row in classifier) <= 0.99
+    assert fmean(row.best_metric for row in regressor) <= 1.15 * time_deviation(db)
+
+
 @checks("predict_seconds_to_next_action")
 def relative_times_beat_the_mean(rows, db):
     labels = "FROM candidates WHERE target = 1 AND last_time > 0 AND expect_time >= last_time"
@@ -221,7 +233,14 @@ def the_restart_neither_loses_nor_doubles_a_wave(rows, db):
 @checks("forecast_relative_times")
 def actions_are_timed_shortly_after_the_last_known_one(rows, db):
     assert_covers(db, WAVE, TEST_CANDIDATES)
-    assert all(row.expect_time > 0 and row.mae < 600 for row in rows)
+    errors = db.rows(
+        "SELECT DISTINCT coalesce(last_time > 0, false), timed_by, mae "
+        "FROM result JOIN candidates USING (line_id) ORDER BY 1"
+    )
+    assert [row[:2] for row in errors] == [(False, "time_of_day"), (True, "last_action")]
+    assert errors[1][2] < 600 < errors[0][2] < 6 * 3600
+    day = "strftime(make_timestamp(floor(expect_time)::BIGINT * 1000000), '%Y%m%d')"
+    assert db.value(f"SELECT bool_and({day} IS NOT DISTINCT FROM file_date) FROM result")
     waits = db.value(
         "SELECT list(result.expect_time - last_time) "
         "FROM result JOIN candidates USING (line_id) WHERE last_time > 0"

@@ -1,26 +1,33 @@
 """How models are cut, saved and applied, on the odd tables."""
 
 from dataclasses import replace
+from statistics import fmean
 
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from nextstop.models import validation
+from nextstop.models.action_time import out_of_fold_seconds
 from nextstop.models.boosting import VECTOR, Booster
 from nextstop.models.ensemble import Ensemble
-from nextstop.models.inputs import input_vector, with_numbers
+from nextstop.models.inputs import input_vector
 from nextstop.models.next_action import classifier_training_set, score_candidates, train_and_save
-from nextstop.models.settings import NEXT_ACTION, Boosting
+from nextstop.models.settings import NEXT_ACTION, OPEN_BUDGET, Boosting
 from nextstop.models.validation import cross_validate
+from nextstop.operators.features import join_lookups
 from nextstop.operators.ranking import best_per_wave, highest
+from nextstop.operators.samples import pending_candidates
+from nextstop.plans.forecast import stage_validation
 from nextstop.queries.common import feature_table
-from nextstop.routing.batches import MAX_WAVE_SIZE_SETTING
+from nextstop.routing import learned
 from nextstop.routing.learned import RouteModels, model_route
 from nextstop.schemas import DAY_WAVE
+from nextstop.session import small_frame
 from nextstop.sources.inputs import Inputs
 from nextstop.streaming.replay import replay
 from nextstop.streaming.scoring import LiveForecast
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, grouped
 
 BRIEF = Boosting(max_rounds=3, n_folds=2, min_leaf_rows=2)
 
@@ -54,11 +61,11 @@ def best_candidates(models, features):
 @pytest.mark.parametrize("n_trees", [2, 3])
 def test_a_cut_model_predicts_like_one_trained_with_that_many_trees(booster, training, n_trees):
     shorter = Booster.fit(training, NEXT_ACTION, replace(BRIEF, max_rounds=n_trees)).model
-    rows = replace(booster, n_rounds=n_trees).with_prediction(training.rows, "cut")
-    rows = booster.with_staged_margins(rows, "margins")
+    rows = booster.cut(n_trees).with_prediction(training.rows, "cut")
+    rows = booster.with_staged_margins(rows, "margins", range(2, 4))
     rows = rows.withColumn(VECTOR, input_vector(NEXT_ACTION))
     native = [vector_to_array(F.col(name))[1] for name in ("_probabilities", "_margins")]
-    ours = ["cut", F.element_at("margins", n_trees)]
+    ours = ["cut", F.element_at("margins", n_trees - 1)]
     for row in shorter.transform(rows).select(*ours, *native).collect():
         assert row[:2] == pytest.approx(row[2:], abs=1e-12)
 
@@ -86,12 +93,31 @@ def test_a_folds_model_does_not_depend_on_that_folds_labels(training):
     assert_same_rows(first.collect(), second.collect())
 
 
-@pytest.mark.parametrize("role", ["classifier", "timer"])
-def test_predictions_inside_a_task_equal_those_in_the_jvm(models, features, role):
-    model = getattr(models, role)
-    rows = with_numbers(model.predict(features), model.task.features, model.vocabulary).toPandas()
-    assert rows["prediction"].nunique() > 1
-    assert model.for_tasks().predict(rows) == pytest.approx(rows["prediction"].to_numpy(), 1e-12)
+def test_a_training_set_holds_only_keys_label_and_numeric_inputs(training):
+    others = {name for name in training.rows.columns if not name.startswith("x_")}
+    assert others == {"line_id", "dataset", *DAY_WAVE, "fold", "target"}
+
+
+def test_training_ends_by_patience_and_grows_no_unneeded_budget(training, monkeypatch):
+    grown, fit = [], Booster.fit
+
+    def counting(training, task, boosting, fold):
+        grown.append(boosting.max_rounds)
+        return fit(training, task, boosting, fold)
+
+    monkeypatch.setattr(validation, "BLOCK_ROUNDS", 3)
+    monkeypatch.setattr(Booster, "fit", counting)
+    done = cross_validate(training, NEXT_ACTION, replace(BRIEF, max_rounds=OPEN_BUDGET, patience=2))
+    for booster, curve, (best, last) in zip(done.model.boosters, done.curves, done.stops):
+        assert booster.n_rounds == best == last - 2
+        assert curve.valid.index(max(curve.valid[:last])) == best - 1
+    assert 3 < max(grown) < 2 * max(stop.last_round for stop in done.stops)
+
+
+def test_the_pooled_error_is_staged(features, stage):
+    rows = stage_validation(stage, out_of_fold_seconds(features, BRIEF)).collect()
+    error = fmean(abs(row.gap_seconds - row.predicted_seconds) for row in rows)
+    assert_same_rows(stage.read("errors/gap_seconds").collect(), [("gap_seconds", len(rows), error)])
 
 
 def test_a_saved_ensemble_scores_every_row_as_before(spark, models, features, tmp_path):
@@ -118,23 +144,44 @@ def test_training_without_labels_fails_clearly(features):
         classifier_training_set(features.where("dataset = 'test'"))
 
 
-def test_trees_grow_with_the_data_up_to_64_leaves():
-    assert [Boosting().depth(n_rows) for n_rows in (10, 40_000, 10**12)] == [3, 4, 6]
-    assert Boosting(max_leaves=64).depth(10) == 6
+@pytest.mark.parametrize("n_rows", [2_000, 60_000])
+def test_the_row_count_does_not_change_the_size_of_the_trees(training, n_rows):
+    numbers = training.rows.sparkSession.range(n_rows)
+    rows = numbers.selectExpr("double(id) AS x_courier_id", "id AS target")
+    task = replace(NEXT_ACTION, is_classifier=False, features=("courier_id",))
+    [tree] = Booster.fit(replace(training, rows=rows), task, Boosting(max_rounds=1)).trees
+    assert len(tree.leaf_values) == 64
 
 
-def test_routes_are_the_same_in_tasks_and_by_joins(spark, odd_dir, models, best_candidates):
+def test_each_step_of_a_route_is_the_best_of_freshly_built_features(
+    spark, odd_dir, models, monkeypatch
+):
+    monkeypatch.setattr(learned, "STEPS_PER_REWRITE", 4)
     inputs = Inputs(spark, odd_dir)
-    in_tasks = model_route(inputs.actions, inputs.lookups, models).checkpoint()
-    first_steps = in_tasks.where("step_no = 1").select("line_id", "score")
-    assert_same_rows(first_steps.collect(), best_candidates)
-
-    short = in_tasks.groupBy(*DAY_WAVE).count().where("count BETWEEN 2 AND 9")
-    actions = inputs.actions.join(short, list(DAY_WAVE), "semi")
-    expected = in_tasks.join(short, list(DAY_WAVE), "semi").select(in_tasks.columns).collect()
-    assert expected
-    with configured(spark, {MAX_WAVE_SIZE_SETTING: 0}):
-        assert_same_rows(model_route(actions, inputs.lookups, models).collect(), expected)
+    steps = model_route(inputs.actions, inputs.lookups, models).orderBy("step_no").collect()
+    pending = pending_candidates(inputs.actions).withColumn("last_time", F.expr("double(last_time)"))
+    lines = {row.line_id: row.asDict() for row in pending.collect()}
+    assert sorted(step.line_id for step in steps) == sorted(lines)
+
+    situations = []
+    for route in grouped(steps, *DAY_WAVE).values():
+        state = {}
+        for no, step in enumerate(route):
+            ahead = [{**lines[later.line_id], **state} for later in route[no:]]
+            situations += [(*line.values(), step.line_id) for line in ahead]
+            state = {f"last_{name}": ahead[0][name] for name in ("tracking_id", "action_type")}
+            state["last_time"] = step.predicted_time
+    frame = small_frame(spark, situations, f"{pending.schema.toDDL()}, chosen bigint")
+    scored = models.classifier.predict(join_lookups(frame, inputs.lookups))
+    timed = models.timer.predict(scored.withColumnRenamed("prediction", "score"))
+    options = grouped(timed.collect(), "chosen")
+    for step in steps:
+        best = min(options[step.line_id,], key=lambda row: (-row.score, row.line_id))
+        own = [row for row in options[step.line_id,] if row.line_id == best.line_id]
+        seconds = max(0, fmean(row.prediction for row in own))
+        arrival = best.last_time + seconds if (best.last_time or 0) > 0 else None
+        length = min((row.leg_distance for row in own if row.leg_distance is not None), default=None)
+        assert_same_rows([(step.line_id, *step[-3:])], [(best.line_id, best.score, length, arrival)])
 
 
 def test_live_forecasts_end_up_as_the_batch_ones(spark, odd_dir, stage, models, best_candidates):

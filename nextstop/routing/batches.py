@@ -12,7 +12,7 @@ from nextstop.schemas import DAY_WAVE
 from nextstop.sources.scratch import materialize
 
 MAX_WAVE_SIZE_SETTING = "spark.nextstop.maxWaveSizePerTask"
-DEFAULT_MAX_WAVE_SIZE = 1_000_000
+DEFAULT_MAX_WAVE_SIZE = 250_000
 
 MIN_BATCH_SIZE = 15_000
 MAX_BATCH_SIZE = 150_000
@@ -22,15 +22,15 @@ class WaveBatches:
     """A division of waves, given as one row each with the `size` it takes in a task's memory.
 
     Route algorithms are sequential within a wave, and nearly all waves are tiny, so they run
-    inside tasks, many waves to a call. An oversized wave never enters a task: callers solve
-    it with joins instead.
+    inside tasks, many waves to a call. An oversized wave never enters a task whole: callers
+    get the same result for it from pieces of at most `limit`.
     """
 
     def __init__(self, sizes: DataFrame) -> None:
         spark = sizes.sparkSession
-        limit = int(spark.conf.get(MAX_WAVE_SIZE_SETTING, str(DEFAULT_MAX_WAVE_SIZE)))
+        self.limit = int(spark.conf.get(MAX_WAVE_SIZE_SETTING, str(DEFAULT_MAX_WAVE_SIZE)))
         size = F.col("size")
-        fits = size <= limit
+        fits = size <= self.limit
         total, n_oversized = sizes.agg(F.sum(F.when(fits, size)), F.count_if(~fits)).first()
         self.has_oversized = n_oversized > 0
         if self.has_oversized:

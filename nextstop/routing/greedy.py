@@ -10,7 +10,7 @@ import heapq
 from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, cycle, groupby, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,20 +20,16 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.actions import is_delivery
 from nextstop.operators.joins import lookup
-from nextstop.operators.ordering import annotate_groups, running_sum
-from nextstop.operators.ranking import best_per_wave, lowest, with_blocked_flag
+from nextstop.operators.ordering import annotate_groups, group_size, position, running_sum
 from nextstop.operators.samples import pending_candidates
 from nextstop.routing.batches import WaveBatches
-from nextstop.routing.open_waves import (
-    NOWHERE,
-    ROUTE_COLUMNS,
-    legs_ahead,
-    move_keys,
-    roll_out_by_joins,
-    stop_key,
-)
-from nextstop.schemas import DAY_WAVE, LEG, PICKUP
-from nextstop.sources.scratch import materialize
+from nextstop.routing.open_waves import NOWHERE, ROUTE_COLUMNS, legs_ahead, move_keys, stop_key
+from nextstop.schemas import DAY_WAVE, PICKUP
+from nextstop.sources.scratch import materialize, scratch_folder, scratch_table
+
+# A stop that stands for everything a task was not shown. A walk that reaches it must halt.
+BEYOND = "beyond"
+AFTER_ALL_LINES = 1 << 63
 
 # The length of each known leg, by the stop it starts at and the stop it ends at.
 Lengths = dict[str, dict[str, float]]
@@ -60,48 +56,62 @@ Route = list[Visit]
 
 @dataclass(frozen=True)
 class GreedyRoutes:
-    """The greedy routes of all open waves."""
+    """The greedy routes of all open waves: their `visits`, and the measured `legs` to them."""
 
-    pending: DataFrame
+    visits: DataFrame
     legs: DataFrame
     batches: WaveBatches
 
     @classmethod
     def of(cls, actions: DataFrame, distances: DataFrame) -> GreedyRoutes:
         pending = materialize(pending_candidates(actions))
-        measured = legs_ahead(pending, distances).where(F.isnotnull("leg_distance"))
-        legs = materialize(measured.groupBy(*LEG).agg(F.min("leg_distance").alias("leg_distance")))
-        return cls(pending, legs, WaveBatches.by_row_count(pending, legs))
+        legs = materialize(legs_ahead(pending, distances).where(F.isnotnull("leg_distance")))
+        own_pickup = F.nullif(stop_key("tracking_id", F.lit(PICKUP)), F.lit(NOWHERE))
+        pickup = F.when(is_delivery(), own_pickup).alias("pickup")
+        return cls(
+            pending.select("line_id", *DAY_WAVE, *move_keys(), pickup),
+            legs.select(*DAY_WAVE, *move_keys(), "leg_distance"),
+            WaveBatches.by_row_count(pending, legs),
+        )
 
     def in_tasks(self, rows_of: Callable[[list[Route], Lengths], list], ddl: str) -> DataFrame:
         """What `rows_of` makes of each batch of routes: `ROUTE_COLUMNS`, then those of `ddl`."""
 
         def solve(visits: pd.DataFrame, legs: pd.DataFrame) -> pd.DataFrame:
-            lengths: Lengths = defaultdict(dict)
-            for origin, stop, length in zip(legs["origin"], legs["stop"], legs["leg_distance"]):
-                lengths[origin][stop] = length
-            in_order = visits.sort_values([*DAY_WAVE, "line_id"])[list(Visit._fields)]
-            waves = groupby(map(Visit._make, in_order.itertuples(False)), attrgetter(*DAY_WAVE))
+            lengths = _lengths(legs)
+            waves = groupby(_in_line_order(visits), attrgetter(*DAY_WAVE))
             routes = [walk_nearest(list(wave), lengths) for _, wave in waves]
             return pd.DataFrame(rows_of(routes, lengths))
 
-        own_pickup = F.nullif(stop_key("tracking_id", F.lit(PICKUP)), F.lit(NOWHERE))
-        pickup = F.when(is_delivery(), own_pickup).alias("pickup")
-        visits = self.pending.select("line_id", *DAY_WAVE, *move_keys(), pickup)
-        legs = self.legs.select(*DAY_WAVE, *move_keys(), "leg_distance")
-        paired = self.batches.batched(visits).cogroup(self.batches.batched(legs))
+        paired = self.batches.batched(self.visits).cogroup(self.batches.batched(self.legs))
         return paired.applyInPandas(solve, f"{ROUTE_COLUMNS}, {ddl}")
 
-    def by_joins(self) -> DataFrame:
-        """The routes of the oversized waves, with the `leg_distance` of each step."""
-        legs = materialize(self.batches.oversized(self.legs))
-
-        def choose(unvisited: DataFrame) -> DataFrame:
-            allowed = with_blocked_flag(unvisited).where("NOT is_blocked")
-            return best_per_wave(lookup(allowed, legs, LEG), lowest(F.col("leg_distance")))
-
-        steps = roll_out_by_joins(self.batches.oversized(self.pending), choose)
-        return steps.select("line_id", *DAY_WAVE, "step_no", "leg_distance")
+    def in_pieces(self) -> tuple[DataFrame, DataFrame]:
+        """The oversized waves' visits with `step_no` and `n_steps`, and their shortest legs.
+
+        Two moves alternate: a run of steps that a task can prove right from a bounded piece of
+        the wave, and one step by joins, which is always possible.
+        """
+        visits = scratch_table(self.batches.oversized(self.visits), "visits")
+        legs = self.batches.oversized(self.legs).groupBy("origin", "stop")
+        legs = scratch_table(legs.agg(F.min("leg_distance").alias("leg_distance")), "legs")
+        spark, unvisited = visits.sparkSession, visits
+        folder = scratch_folder(spark, "route")
+        moves = cycle([lambda *wave: _sure_steps(*wave, self.batches.limit), _next_step])
+        for turn, move in enumerate(moves):
+            move(unvisited, legs).write.parquet(f"{folder}/turn={turn}")
+            steps = spark.read.parquet(f"{folder}/turn={turn}")
+            here = steps.groupBy(*DAY_WAVE).agg(F.max_by("stop", "place").alias("here"))
+            left = lookup(unvisited.join(steps, "line_id", "left_anti"), here, DAY_WAVE)
+            left = left.withColumn("origin", F.coalesce("here", "origin")).drop("here")
+            unvisited = scratch_table(left, "visits")
+            if unvisited.isEmpty():
+                break
+        made = visits.join(spark.read.parquet(folder).select("line_id", "turn", "place"), "line_id")
+        numbered = annotate_groups(
+            made, DAY_WAVE, ["turn", "place"], step_no=position(), n_steps=group_size()
+        )
+        return scratch_table(numbered.drop("turn", "place"), "routes"), legs
 
 
 def greedy_route(actions: DataFrame, distances: DataFrame) -> DataFrame:
@@ -111,10 +121,78 @@ def greedy_route(actions: DataFrame, distances: DataFrame) -> DataFrame:
     if not routes.batches.has_oversized:
         return steps
     so_far = running_sum(F.coalesce("leg_distance", F.lit(0.0)))
-    return steps.unionByName(
-        annotate_groups(routes.by_joins(), DAY_WAVE, ["step_no"], total_distance=so_far)
+    measured = with_step_lengths(*routes.in_pieces())
+    return steps.union(annotate_groups(measured, DAY_WAVE, ["step_no"], total_distance=so_far))
+
+
+def with_step_lengths(visits: DataFrame, legs: DataFrame) -> DataFrame:
+    """`ROUTE_COLUMNS` and `leg_distance`, for numbered visits and shortest legs."""
+    before = visits.selectExpr(*DAY_WAVE, "step_no + 1 AS step_no", "stop AS previous")
+    moves = lookup(visits, before, [*DAY_WAVE, "step_no"])
+    moves = moves.withColumn("origin", F.coalesce("previous", "origin"))
+    measured = lookup(moves, legs, ["origin", "stop"])
+    return measured.select("line_id", *DAY_WAVE, "step_no", "leg_distance")
+
+
+def _next_step(unvisited: DataFrame, legs: DataFrame) -> DataFrame:
+    """Each wave's next visit."""
+    waiting = unvisited.select(F.col("stop").alias("pickup")).distinct()
+    options = lookup(lookup(unvisited, waiting, ["pickup"], "left_anti"), legs, ["origin", "stop"])
+    nearest = F.min(F.struct(F.isnull("leg_distance"), "leg_distance", "line_id", "stop"))
+    chosen = options.groupBy(*DAY_WAVE).agg(nearest.alias("nearest"))
+    return chosen.selectExpr("nearest.line_id", *DAY_WAVE, "nearest.stop", "0L AS place")
+
+
+def _sure_steps(unvisited: DataFrame, legs: DataFrame, limit: int) -> DataFrame:
+    """Each wave's next visits, as far as its first lines and their nearest legs decide them."""
+    n_shown = max(1, limit // 4)
+    ranked = annotate_groups(unvisited, DAY_WAVE, ["line_id"], rank=position(), n=group_size())
+    shown = scratch_table(ranked.where(F.col("rank") <= n_shown), "visits")
+    stops = ranked.groupBy("stop").agg((F.max("rank") <= n_shown).alias("is_shown"))
+    stops = scratch_table(stops, "stops")
+    hidden_pickups = stops.where("NOT is_shown").selectExpr("stop AS pickup", f"'{BEYOND}' AS to")
+    visits = lookup(shown, hidden_pickups, ["pickup"])
+    visits = visits.withColumn("pickup", F.coalesce("to", "pickup"))
+
+    n_nearest = (limit / (F.least("n", F.lit(n_shown)) + 1)).cast("long").alias("n_nearest")
+    origin = F.explode(F.array("origin", "stop")).alias("origin")
+    origins = shown.select(*DAY_WAVE, origin, n_nearest).distinct()
+    ahead = legs.join(origins, "origin").join(stops, "stop")
+    nearest = annotate_groups(ahead, ["origin"], ["leg_distance", "stop"], rank=position())
+    # The first leg left out marks the horizon. It is drawn in a little, since it may win a tie.
+    is_horizon, length = F.col("rank") > F.col("n_nearest"), F.col("leg_distance")
+    length = F.when(is_horizon, length - 1e-9 * (1 + F.abs(length))).otherwise(length)
+    piece = nearest.where("rank <= n_nearest + 1").select(
+        *[F.col(name).alias(name) for name in DAY_WAVE],
+        "origin",
+        F.when(F.col("is_shown") & ~is_horizon, F.col("stop")).otherwise(BEYOND).alias("stop"),
+        length.alias("leg_distance"),
     )
 
+    def walk(own_visits: pd.DataFrame, own_legs: pd.DataFrame) -> pd.DataFrame:
+        wave = _in_line_order(own_visits)
+        beyond = wave[0]._replace(line_id=AFTER_ALL_LINES, stop=BEYOND, pickup=None)
+        route = walk_nearest([*wave, beyond], _lengths(own_legs))
+        sure = enumerate(takewhile(lambda visit: visit is not beyond, route))
+        return pd.DataFrame([(*visit.identity, visit.stop, place) for place, visit in sure])
+
+    schema = unvisited.selectExpr("line_id", *DAY_WAVE, "stop", "0L AS place").schema
+    return visits.groupBy(*DAY_WAVE).cogroup(piece.groupBy(*DAY_WAVE)).applyInPandas(walk, schema)
+
+
+def _in_line_order(visits: pd.DataFrame) -> list[Visit]:
+    in_order = visits.sort_values([*DAY_WAVE, "line_id"])[list(Visit._fields)]
+    return list(map(Visit._make, in_order.itertuples(False)))
+
+
+def _lengths(legs: pd.DataFrame) -> Lengths:
+    """The shortest measurement of each leg."""
+    lengths: Lengths = defaultdict(dict)
+    legs = legs.sort_values("leg_distance", ascending=False)
+    for origin, stop, length in zip(legs["origin"], legs["stop"], legs["leg_distance"]):
+        lengths[origin][stop] = length
+    return lengths
+
 
 def walk_nearest(visits: Sequence[Visit], lengths: Lengths) -> Route:
     """The greedy order of one wave's visits, which are given in line order."""

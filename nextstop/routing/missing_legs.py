@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,17 +13,20 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.actions import all_present
 from nextstop.operators.joins import lookup
+from nextstop.operators.ordering import number_rows
 from nextstop.routing.batches import WaveBatches
 from nextstop.schemas import DAY_WAVE, DISTANCE_KEY
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import scratch_table
 
 SOURCE = ("tracking_id", "source_type")
 TARGET = ("target_tracking_id", "target_type")
-VIA = ("via_tracking_id", "via_type")
 
 # A wave's stops are counted with a small sketch: the count only decides how it is solved.
 STOP_COUNT_ERROR = 0.15
 
+# Adding the same lengths in another order can gain this much. Such a way is no discovery.
+ROUNDING = 1e-14
+
 
 def fill_missing_legs(distances: DataFrame) -> DataFrame:
     """Distance rows for the pairs of stops that have no leg, but are joined by a chain of legs.
@@ -30,14 +36,13 @@ def fill_missing_legs(distances: DataFrame) -> DataFrame:
     """
     usable = distances.where(all_present(*DISTANCE_KEY)).where("leg_distance >= 0")
     legs = _without_loops(usable).select(*DISTANCE_KEY, "leg_distance")
-    ends = legs.select(*DAY_WAVE, F.explode(F.array(F.xxhash64(*SOURCE), F.xxhash64(*TARGET))))
-    n_stops = F.approx_count_distinct("col", STOP_COUNT_ERROR)
-    size = F.greatest(F.pow(n_stops, 2), F.count("*") / 2)
-    batches = WaveBatches(ends.groupBy(*DAY_WAVE).agg(size.alias("size")))
+    ends = [F.approx_count_distinct(F.xxhash64(*end), STOP_COUNT_ERROR) for end in (SOURCE, TARGET)]
+    size = F.greatest(F.pow(F.greatest(*ends), 2), F.count("*"))
+    batches = WaveBatches(legs.groupBy(*DAY_WAVE).agg(size.alias("size")))
 
     filled = batches.batched(legs).applyInArrow(_fill_batch, legs.schema.toNullable())
     if batches.has_oversized:
-        return filled.unionByName(_fill_by_joins(batches.oversized(legs)))
+        return filled.unionByName(_fill_in_tiles(batches.oversized(legs), batches.limit))
     return filled
 
 
@@ -108,35 +113,63 @@ def _fill_numbered(
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
-def _fill_by_joins(legs: DataFrame) -> DataFrame:
-    """Join ways end to start until none gets shorter. Each pass doubles the legs per way."""
-    ways = _keep_shortest(legs.withColumns({"is_leg": F.lit(True), "is_new": F.lit(True)}))
-    while not (fresh := ways.where("is_new")).isEmpty():
-        first = fresh.select(*DISTANCE_KEY, F.col("leg_distance").alias("first_part"))
-        chained = lookup(
-            first.withColumnsRenamed(dict(zip(TARGET, VIA))),
-            ways.withColumnsRenamed(dict(zip(SOURCE, VIA))),
-            [*DAY_WAVE, *VIA],
-            "inner",
-        )
-        longer = _without_loops(chained).select(
-            *DISTANCE_KEY,
-            (F.col("first_part") + F.col("leg_distance")).alias("leg_distance"),
-            F.lit(False).alias("is_leg"),
-            F.lit(True).alias("is_new"),
-        )
-        ways = _keep_shortest(ways.withColumn("is_new", F.lit(False)).unionByName(longer))
-    return ways.where("NOT is_leg").select(*DISTANCE_KEY, "leg_distance")
-
-
-def _keep_shortest(ways: DataFrame) -> DataFrame:
-    """One way per pair of stops; it `is_new` if it beats the one known before."""
-    shortest = F.min("leg_distance")
-    before = F.min(F.when(~F.col("is_new"), F.col("leg_distance")))
-    return materialize(
-        ways.groupBy(*DISTANCE_KEY).agg(
-            shortest.alias("leg_distance"),
-            F.bool_or("is_leg").alias("is_leg"),
-            (before.isNull() | (shortest < before)).alias("is_new"),
-        )
-    )
+def _fill_in_tiles(legs: DataFrame, tile_cells: int) -> DataFrame:
+    """Lengthen ways by min-plus products of matrix tiles, until none gets shorter.
+
+    Only ways from stops that lack a leg are lengthened, and only those found in the last pass.
+    """
+    ends = legs.select(*DAY_WAVE, *SOURCE).union(legs.select(*DAY_WAVE, *TARGET)).distinct()
+    stops = number_rows(scratch_table(ends, "stops"), [*DAY_WAVE, *SOURCE], "start")
+    stops = scratch_table(stops, "numbered-stops")
+    targets = stops.withColumnsRenamed({"start": "end", **dict(zip(SOURCE, TARGET))})
+    numbered = lookup(lookup(legs, stops, [*DAY_WAVE, *SOURCE]), targets, [*DAY_WAVE, *TARGET])
+    known = numbered.groupBy("start", "end").agg(F.min("leg_distance").alias("length"))
+    known = scratch_table(known, "legs")
+
+    sized = lookup(stops, stops.groupBy(*DAY_WAVE).agg(F.count("*").alias("n_stops")), DAY_WAVE)
+    lacking = sized.join(known.groupBy("start").count(), "start").where("count < n_stops - 1")
+    ways, fresh = known, scratch_table(known.join(lacking, "start", "left_semi"), "ways")
+    side = max(1, math.isqrt(tile_cells))
+    n_tasks = int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while not fresh.isEmpty():
+        first = _tiles(fresh, side).toDF("row", "via", "first")
+        second = _tiles(ways, side).toDF("via", "column", "second")
+        products = lookup(first, second, ["via"], "inner").repartition(n_tasks, "row", "column")
+        longer = products.mapInArrow(_multiply, "start bigint, end bigint, length double")
+        offers = ways.selectExpr("start", "end", "length", "length AS before")
+        offers = offers.unionByName(longer, allowMissingColumns=True).groupBy("start", "end")
+        shortest = offers.agg(*[F.min(name).alias(name) for name in ("length", "before")])
+        ways = scratch_table(shortest, "ways")
+        fresh = ways.where(f"before IS NULL OR length < before * {1 - ROUNDING}")
+
+    gaps = ways.join(known, ["start", "end"], "left_anti")
+    named = lookup(lookup(gaps, stops, ["start"]), targets.drop(*DAY_WAVE), ["end"])
+    return named.select(*DISTANCE_KEY, F.col("length").alias("leg_distance"))
+
+
+def _tiles(ways: DataFrame, side: int) -> DataFrame:
+    """The ways in each square of `side` starts and `side` ends that holds any."""
+    square = ways.groupBy(F.expr(f"start DIV {side}"), F.expr(f"`end` DIV {side}"))
+    return square.agg(F.collect_list(F.struct("start", "end", "length")))
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair of tiles, the shortest ways that lead through both."""
+    for batch in batches:
+        for first, second in zip(batch["first"], batch["second"]):
+            (starts, arrivals, inbound), (departures, ends, outbound) = map(_dense, (first, second))
+            ways = np.full((len(starts), len(ends)), np.inf)
+            for column, row in zip(*np.intersect1d(arrivals, departures, return_indices=True)[1:]):
+                np.minimum(ways, inbound[:, column, None] + outbound[row], out=ways)
+            row, column = np.nonzero(np.isfinite(ways) & (starts[:, None] != ends))
+            found = {"start": starts[row], "end": ends[column], "length": ways[row, column]}
+            yield pa.record_batch(found)
+
+
+def _dense(tile: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends that occur in a tile, and the matrix of lengths between them."""
+    start, end, length = (field.to_numpy() for field in tile.values.flatten())
+    (row, starts), (column, ends) = pd.factorize(start), pd.factorize(end)
+    lengths = np.full((len(starts), len(ends)), np.inf)
+    lengths[row, column] = length
+    return starts, ends, lengths

@@ -1,19 +1,15 @@
-"""What all route forecasts share: the stops and legs of open waves, and the step-by-step loop."""
+"""What all route forecasts share: the stops and legs of open waves."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import all_present, wave_key
 from nextstop.operators.features import rekey_distance
-from nextstop.operators.joins import lookup, narrow_to
+from nextstop.operators.joins import narrow_to
 from nextstop.operators.samples import on_days, rows_per_date
 from nextstop.schemas import DAY_WAVE, LAST_STOP, LEG, STOP
-from nextstop.sources.scratch import materialize, scratch_folder
 
 ROUTE_COLUMNS = (
     "line_id bigint, file_date string, courier_id bigint, wave_index bigint, step_no bigint"
@@ -35,31 +31,7 @@ def move_keys() -> list[Column]:
 
 
 def legs_ahead(pending: DataFrame, distances: DataFrame) -> DataFrame:
-    """The rekeyed distance rows to a pending stop, from another or from the last known one."""
-    origins = pending.select(*DAY_WAVE, *LAST_STOP).union(pending.select(*DAY_WAVE, *STOP))
+    """The rekeyed distance rows that lead to a pending stop."""
     per_day = rows_per_date(pending)
-    n_pending = sum(per_day.values())
     legs = rekey_distance(on_days(distances, per_day)).where(all_present(*LEG))
-    to_pending = narrow_to(legs, pending, [*DAY_WAVE, *STOP], n_pending)
-    return narrow_to(to_pending, origins, [*DAY_WAVE, *LAST_STOP], 2 * n_pending)
-
-
-def roll_out_by_joins(pending: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Visit every candidate, all waves one step at a time, with no wave held in one task.
-
-    `choose` maps the unvisited candidates to one row per wave with the `line_id` and stop to go
-    to and the new `last_time`. Those rows are returned, numbered in `step_no`.
-    """
-    spark = pending.sparkSession
-    folder = scratch_folder(spark, "route-steps")
-    as_last = dict(zip(("line_id", *STOP), ("last_line_id", *LAST_STOP)))
-    for step_no in count(1):
-        chosen, step_folder = choose(pending), f"{folder}/step_no={step_no}"
-        chosen.write.parquet(step_folder)
-        written = spark.read.schema(chosen.schema).parquet(step_folder)
-        state = written.select(*DAY_WAVE, *as_last, "last_time").withColumnsRenamed(as_last)
-        moved = lookup(pending.drop(*as_last.values(), "last_time"), state, DAY_WAVE)
-        pending = materialize(moved.where("line_id != last_line_id"))
-        if pending.isEmpty():
-            break
-    return spark.read.parquet(folder).withColumn("step_no", F.col("step_no").cast("long"))
+    return narrow_to(legs, pending, [*DAY_WAVE, *STOP], sum(per_day.values()))

@@ -2,23 +2,33 @@
 
 The greedy route is cut into stretches of up to eight stops between fixed ones, and each stretch
 is put into its cheapest order by dynamic programming over subsets (Held and Karp, 1962). A route
-of up to eight stops is one stretch and so becomes optimal; a longer one never gets worse. Waves
-too large for a task keep their greedy order.
+of up to eight stops is one stretch and so becomes optimal; a longer one never gets worse. The
+stretches of a wave too large for a task are spread over many, with the same result.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextstop.operators.joins import lookup
 from nextstop.operators.ordering import annotate_groups, group_sum
-from nextstop.routing.greedy import GreedyRoutes, Lengths, Route, leg_lengths
+from nextstop.routing.greedy import (
+    GreedyRoutes,
+    Lengths,
+    Route,
+    Visit,
+    leg_lengths,
+    with_step_lengths,
+)
 from nextstop.schemas import DAY_WAVE, UNKNOWN_LEG_METRES
+from nextstop.sources.scratch import scratch_table
 
 STRETCH_STOPS = 8
 
@@ -41,8 +51,11 @@ def shortest_route(actions: DataFrame, distances: DataFrame) -> DataFrame:
     steps = routes.in_tasks(_step_rows, "move_cost double, route_cost double")
     if not routes.batches.has_oversized:
         return steps
+    visits, legs = routes.in_pieces()
+    for first_stops in FIRST_STRETCH_STOPS:
+        visits = scratch_table(_shorten_in_pieces(visits, legs, first_stops), "routes")
     cost = F.coalesce("leg_distance", F.lit(UNKNOWN_LEG_METRES))
-    costed = routes.by_joins().withColumn("move_cost", cost).drop("leg_distance")
+    costed = with_step_lengths(visits, legs).withColumn("move_cost", cost).drop("leg_distance")
     total = group_sum(F.col("move_cost"))
     return steps.unionByName(annotate_groups(costed, DAY_WAVE, ["step_no"], route_cost=total))
 
@@ -50,13 +63,7 @@ def shortest_route(actions: DataFrame, distances: DataFrame) -> DataFrame:
 def shorten(routes: list[Route], lengths: Lengths) -> None:
     """Reorder feasible routes in place."""
     for first_stops in FIRST_STRETCH_STOPS:
-        by_size = defaultdict(list)
-        for route in routes:
-            for stretch in _stretches(route, first_stops):
-                by_size[stretch.end - stretch.start].append(stretch)
-        for stretches in by_size.values():
-            for first in range(0, len(stretches), STRETCHES_AT_ONCE):
-                _reorder(stretches[first : first + STRETCHES_AT_ONCE], lengths)
+        _reorder_all((own for route in routes for own in _stretches(route, first_stops)), lengths)
         routes = [route for route in routes if len(route) > STRETCH_STOPS]
 
 
@@ -92,6 +99,57 @@ def _stretches(route: Route, first_stops: int) -> Iterator[Stretch]:
         yield Stretch(route, max(start, 0), min(start + STRETCH_STOPS, len(route)))
 
 
+def _shorten_in_pieces(visits: DataFrame, legs: DataFrame, first_stops: int) -> DataFrame:
+    """One pass of `shorten` over numbered visits, with a row per stretch and its fixed ends."""
+    is_due = F.col("n_steps") > (0 if first_stops == STRETCH_STOPS else STRETCH_STOPS)
+    shifted = F.col("step_no") - 1 - first_stops + STRETCH_STOPS
+    own = F.floor(shifted / (STRETCH_STOPS + 1))
+    is_fixed = shifted % (STRETCH_STOPS + 1) == STRETCH_STOPS
+    member = F.struct("step_no", is_fixed.alias("is_fixed"), F.struct(*Visit._fields).alias("visit"))
+    stretches = scratch_table(
+        visits.where(is_due)
+        .withColumn("stretch", F.explode(F.sequence(own, own + is_fixed.cast("int"))))
+        .groupBy(*DAY_WAVE, "stretch")
+        .agg(F.sort_array(F.collect_list(member)).alias("members")),
+        "stretches",
+    )
+    key = [*DAY_WAVE, "stretch"]
+    moves = stretches.withColumn(
+        "origin", F.explode(F.array_union("members.visit.stop", "members.visit.origin"))
+    ).select(*key, "origin", F.explode(F.array_distinct("members.visit.stop")).alias("stop"))
+    known = lookup(moves, legs, ["origin", "stop"], "inner").groupBy(key)
+    known = known.agg(F.collect_list(F.struct("origin", "stop", "leg_distance")).alias("legs"))
+    moved = lookup(stretches, known, key).mapInArrow(_renumber, "line_id bigint, moved_to bigint")
+    renumbered = lookup(visits, moved, ["line_id"])
+    return renumbered.withColumn("step_no", F.coalesce("moved_to", "step_no")).drop("moved_to")
+
+
+def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths: Lengths = defaultdict(dict)
+        stretches, step_nos = [], []
+        for members, legs in zip(batch["members"].to_pylist(), batch["legs"]):
+            for leg in legs.as_py() or []:
+                lengths[leg["origin"]][leg["stop"]] = leg["leg_distance"]
+            if free := [no for no, member in enumerate(members) if not member["is_fixed"]]:
+                route = [Visit(**member["visit"]) for member in members]
+                stretches.append(Stretch(route, free[0], free[-1] + 1))
+                step_nos += [members[no]["step_no"] for no in free]
+        _reorder_all(stretches, lengths)
+        line_ids = [visit.line_id for route, start, end in stretches for visit in route[start:end]]
+        if line_ids:
+            yield pa.record_batch({"line_id": line_ids, "moved_to": step_nos})
+
+
+def _reorder_all(stretches: Iterable[Stretch], lengths: Lengths) -> None:
+    by_size = defaultdict(list)
+    for stretch in stretches:
+        by_size[stretch.end - stretch.start].append(stretch)
+    for alike in by_size.values():
+        for first in range(0, len(alike), STRETCHES_AT_ONCE):
+            _reorder(alike[first : first + STRETCHES_AT_ONCE], lengths)
+
+
 def _reorder(stretches: list[Stretch], lengths: Lengths) -> None:
     """Put stretches of one size into their cheapest order."""
     costs, required = [], []

@@ -1,6 +1,7 @@
-"""Routes against brute force, both inside tasks and by the joins used for oversized waves."""
+"""Routes against brute force, both inside tasks and in the pieces used for oversized waves."""
 
 import math
+import random
 from functools import partial
 from itertools import accumulate, permutations, product
 
@@ -9,11 +10,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextstop.queries import routes
+from nextstop.routing import greedy
 from nextstop.routing.batches import MAX_WAVE_SIZE_SETTING
-from nextstop.routing.greedy import Visit, leg_lengths, walk_nearest
+from nextstop.routing.greedy import Visit, greedy_route, leg_lengths, walk_nearest
 from nextstop.routing.shortest import shorten
 from nextstop.schemas import DAY_WAVE, UNKNOWN_LEG_METRES
-from tests.support import Database, assert_same_rows, data_dir, grouped, started
+from nextstop.session import small_frame
+from tests.support import (
+    DISTANCE_DDL,
+    Database,
+    action_frame,
+    assert_same_rows,
+    data_dir,
+    grouped,
+    started,
+)
 
 SETUPS = ["sample", "odd", "oversized"]
 
@@ -101,6 +112,27 @@ def test_short_routes_are_optimal_and_long_ones_no_worse_than_greedy(results, se
             assert cost == min(sum(wave.costs(order)) for order in feasible)
 
 
+def test_the_shortest_route_does_not_depend_on_what_fits_into_a_task(results):
+    in_tasks, in_pieces = (results[routes.shortest_remaining_route, x].result() for x in SETUPS[1:])
+    assert_same_rows(in_pieces[0], in_tasks[0])
+
+
+def test_an_oversized_wave_advances_many_steps_per_job(spark, monkeypatch):
+    rng, wave, joined_steps, next_step = random.Random(8), ("20240301", 1, 0), [], greedy._next_step
+    stops = [(order, kind) for order in range(40) for kind in ("DELIVERY", "PICKUP")]
+    legs = [(*wave, *a, *b, float(rng.randrange(500))) for a, b in product(stops, stops)]
+    monkeypatch.setattr(greedy, "_next_step", lambda *x: joined_steps.append(1) or next_step(*x))
+
+    def route(limit):
+        session = spark.newSession()
+        session.conf.set(MAX_WAVE_SIZE_SETTING, limit)
+        actions = action_frame(session, [("test", *wave, *stop, 0) for stop in stops])
+        return greedy_route(actions, small_frame(session, legs, DISTANCE_DDL)).collect()
+
+    assert_same_rows(route(1_000), route(10_000))
+    assert 0 < len(joined_steps) < 6
+
+
 @pytest.mark.parametrize("setup", SETUPS)
 def test_filled_legs_equal_a_plain_closure(results, setup):
     rows, database = results[routes.fill_missing_legs, setup].result()

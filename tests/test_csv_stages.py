@@ -28,5 +28,5 @@ def test_every_value_but_empty_text_survives_the_files(spark, odd_dir):
         for name, kind in zip(rows.columns, rows.types):
             size = f"sum(length({name})), NULL" if kind == "VARCHAR" else f"NULL, avg({name})"
             counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
-            expected.append((stage, name, *rows.aggregate(f"{counts}, {size}").fetchone()))
+            expected.append((stage, name, *rows.aggregate(f"{counts}, {size}").fetchall()[0]))
     assert_same_rows(exchange_csv_stages(spark, odd_dir).collect(), expected)

@@ -1,10 +1,10 @@
 """Remove lines that repeat an earlier one exactly or nearly, by an exact set-similarity join.
 
-A line is the set of its lower-cased words, ordered from rare to common. Two similar lines must share
-a word within the first few of both (the prefix filter), be of similar size (length filter), and
-have enough words left after that one (positional filter); see Xiao et al., "Efficient Similarity
-Joins for Near Duplicate Detection", 2008. A 128-bit parity map of the words bounds their difference
-as well. What passes is verified on the words themselves. Everything runs in the JVM.
+A line is the set of its lower-cased words, ordered from rare to common. Two similar lines must
+share a word within the first few of both (the prefix filter), be of similar size (length filter),
+and have enough words left after that one (positional filter); see Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008. A 128-bit parity map of the words bounds their
+difference as well. What passes is verified on the words themselves. Everything runs in the JVM.
 
 One earlier match is enough to remove a line, so large groups are never expanded into pairs:
 
@@ -16,27 +16,25 @@ One earlier match is enough to remove a line, so large groups are never expanded
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
 from nextstop.llm.documents import document_key, keyed_rows
 from nextstop.operators.joins import broadcast_if_small, lookup, lookup_all
+from nextstop.operators.ordering import number_rows
 from nextstop.operators.skew import CUTS, find_large_groups
 from nextstop.sources.scratch import scratch_table
 
-# Words are counted by hash slot. The table has this fixed size, so every task can hold it.
-RARITY_SLOTS = 1 << 17
+# Words are counted by this many leading bits of their hash, so every task can hold the table.
+SLOT_BITS = 17
 
 OTHER_SPACES = "\t\x0b\x0c\r"
 
-_SKETCH = ("line", "size", "parity_a", "parity_b")
-_ENTRY = (*_SKETCH, "position")
-
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -48,19 +46,30 @@ class Jaccard:
     def prefix_length(self, size: Column) -> Column:
         return (size * (self.of - self.shared) / self.of).cast("int") + 1
 
-    def may_match(self) -> Column:
-        """True at least if two lines are similar and their entries hold their first common word."""
-        shared, of = self.shared, self.of
-        length = f"{of} * least(size, other_size) >= {shared} * greatest(size, other_size)"
-        rest = "least(size - position, other_size - other_position)"
-        positional = f"{of + shared} * {rest} >= {shared} * (size + other_size)"
-        differing = "bit_count(parity_a ^ other_parity_a) + bit_count(parity_b ^ other_parity_b)"
-        parity = f"{of + shared} * ({differing}) <= {of - shared} * (size + other_size)"
-        return F.expr(f"{length} AND {positional} AND {parity}")
+    def slack(self, size: Column) -> Column:
+        """The most words by which a line can differ from any similar one."""
+        return (size * (self.of - self.shared) / self.shared).cast("int")
+
+    def may_match(self, a: str = "", b: str = "other_") -> Column:
+        """True at least if two lines are similar and their entries hold their first common word.
 
-    def holds(self, words: str, other: str) -> Column:
-        common = F.size(F.array_intersect(words, other)).cast("long")
-        return common * self.of >= (F.size(words) + F.size(other) - common) * self.shared
+        `a` and `b` are what the column names of the two entries begin with.
+        """
+        shared, of, sizes = self.shared, self.of, f"{a}size, {b}size"
+        length = f"{of} * least({sizes}) >= {shared} * greatest({sizes})"
+        rest = f"least({a}size - {a}position, {b}size - {b}position)"
+        positional = f"{of + shared} * {rest} >= {shared} * ({a}size + {b}size)"
+        differing = " + ".join(f"bit_count({a}parity_{half} ^ {b}parity_{half})" for half in "ab")
+        parity = f"{of + shared} * ({differing}) <= {of - shared} * ({a}size + {b}size)"
+        # This follows from the others, but turns nearly all pairs away at less cost.
+        coarse = f"{differing} <= least({a}slack, {b}slack)"
+        return F.expr(f"{coarse} AND {length} AND {positional} AND {parity}")
+
+    def holds(self) -> Column:
+        """Whether the `words` of two lines reach the threshold."""
+        common = "size(array_intersect(split(words, ' '), split(other_words, ' ')))"
+        needed = f"{self.shared}L * (size + other_size)"
+        return F.expr(f"{self.of + self.shared}L * {common} >= {needed}")
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -78,64 +87,76 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select(document_key().alias("doc"), "text")
     lines = _distinct_lines(texts, rule)
     entries = _contested_entries(lines, rule)
-    words = _words_of(entries, texts)
 
-    settled = scratch_table(_verified(_with_leaders(entries, rule), words, rule), "settled-lines")
-    still_open = lookup(entries, settled, ["line"], "left_anti")
+    # From here on only lines with a candidate matter. They are ranked in the order of the corpus.
+    contested = _measured(entries.select("line").distinct())
+    places = scratch_table(lines.select("line", "place").join(contested, "line"), "places")
+    ranked = number_rows(places, ["place"], "rank")
+    entries = lookup(entries, _measured(ranked.drop("place")), ["line"], "inner").drop("line")
+    words = _words_of(ranked, texts)
+
+    settled = _measured(_verified(_with_leaders(entries), words, rule))
+    still_open = entries.join(settled, "rank", "left_anti")
     candidates = lookup_all(still_open, _as_other(entries, "token"), ["token"])
     matched = _verified(candidates.where(rule.may_match()), words, rule)
-    return _rebuild(docs, lines.join(settled.unionByName(matched), "line", "left_anti"))
+    kept = lines.join(settled, "line", "left_anti").join(_measured(matched), "line", "left_anti")
+    return _rebuild(docs, kept)
 
 
-def _normalized(text: Column, spaces: str = OTHER_SPACES) -> Column:
-    return F.lower(F.regexp_replace(text, f"[{spaces}]", " "))
+def _measured(ids: DataFrame) -> DataFrame:
+    """Store rows of a few numbers as a join side, which is broadcast if their count allows."""
+    ids = scratch_table(ids, "line-ids")
+    return broadcast_if_small(ids, ids.count())
 
 
-def _split(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+def _normalized() -> Column:
+    """`text` in lower case, with only spaces and line feeds as white space."""
+    text = F.col("text")
+    has_others = F.greatest(*[text.contains(space) for space in OTHER_SPACES])
+    spaced = F.regexp_replace(text, f"[{OTHER_SPACES}]", " ")
+    return F.lower(F.when(has_others, spaced).otherwise(text))
 
 
 def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - SLOT_BITS).cast("int")
 
 
-def _commonness(texts: DataFrame) -> Column:
-    """Per slot, the logarithm of its words' count in the whole corpus, from 0 to 127."""
-    words = texts.select(F.explode(F.split(_normalized(F.col("text"), OTHER_SPACES + "\n"), " ")))
-    counts = words.groupBy(_slot(F.xxhash64("col"))).count().toArrow()
-    levels = [0] * RARITY_SLOTS
-    for slot, count in zip(*counts.to_pydict().values()):
-        levels[slot] = round(2 * math.log2(count))
-    return array_literal(levels, "array<bigint>")
+def _rarity_masks(texts: DataFrame) -> Column:
+    """Per slot, the bits to flip in a hash so that hashes sort by their slot's count."""
+    words = texts.select(F.explode(F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")))
+    slots, totals = map(np.asarray, words.groupBy(_slot(F.xxhash64("col"))).count().toArrow())
+    rank = np.argsort(np.argsort(np.bincount(slots, totals, 1 << SLOT_BITS), kind="stable"))
+    signed_rank = rank - len(rank) // 2
+    masks = (signed_rank ^ np.arange(len(rank))) << (64 - SLOT_BITS)
+    return array_literal(masks.tolist(), "array<bigint>")
 
 
 def _distinct_lines(texts: DataFrame, rule: Jaccard) -> DataFrame:
     """Per distinct line: an id `line`, its first `place`, its size, parity map and `prefix`."""
-    commonness = _commonness(texts)
-
-    def rank(word_hash: Column) -> Column:
-        level = F.shiftleft(F.get(commonness, _slot(word_hash)), 56)
-        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    masks = _rarity_masks(texts)
 
     def parity(half: str) -> Column:
-        bit = f"shiftleft(shiftright({half}h, 6) & 1, int(h & 63))"
-        return F.expr(f"aggregate(hashes, 0L, (bits, h) -> bits ^ {bit})")
+        flipped = "bits ^ shiftleft(1L, int(h & 63))"
+        return F.expr(f"aggregate(hashes, 0L, (bits, h) -> if({half}, {flipped}, bits))")
 
-    hashes = F.array_distinct(F.transform(_split(F.col("col")), lambda word: F.xxhash64(word)))
+    hashed = F.transform(F.split("col", " "), lambda word: F.xxhash64(word))
+    hashes = F.array_except(hashed, F.array(F.xxhash64(F.lit(""))))
     size = F.size("hashes").cast("long")
-    rarest = F.slice(F.sort_array(F.transform("hashes", rank)), 1, rule.prefix_length(size))
+    by_rarity = F.sort_array(F.transform("hashes", lambda h: h.bitwiseXOR(F.get(masks, _slot(h)))))
     sketches = (
-        texts.select("doc", F.posexplode(F.split(_normalized(F.col("text")), "\n")))
-        # Passing through a generator has the hashes computed once for all their uses.
-        .select("*", F.explode(F.array(hashes)).alias("hashes"))
-        .where(size > 0)
+        texts.select("doc", F.posexplode(F.split(_normalized(), "\n")))
         .select(
             F.struct("doc", F.col("pos").alias("line_no")).alias("place"),
             F.xxhash64("col").alias("line_hash"),
+            hashes.alias("hashes"),
+        )
+        .select(
+            "place",
+            "line_hash",
             size.alias("size"),
-            parity("").alias("parity_a"),
-            parity("~").alias("parity_b"),
-            F.transform(rarest, lambda ranked: F.hash(ranked)).alias("prefix"),
+            parity("h < 0").alias("parity_a"),
+            parity("h >= 0").alias("parity_b"),
+            F.slice(by_rarity, 1, rule.prefix_length(size)).alias("prefix"),
         )
     )
     distinct = sketches.groupBy(sketches.columns[1:]).agg(F.min("place").alias("place"))
@@ -144,62 +165,65 @@ def _distinct_lines(texts: DataFrame, rule: Jaccard) -> DataFrame:
 
 
 def _contested_entries(lines: DataFrame, rule: Jaccard) -> DataFrame:
-    """The prefix words, as `token`, through which a line has a candidate; with its `place`.
+    """The prefix words, as `token`, through which a line has a candidate.
 
     A word with too many entries for one task is not searched here: all its entries go on.
     """
-    entries = lines.select(*_SKETCH, F.posexplode("prefix").alias("position", "token"))
+    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+    narrowed = {"token": F.hash("token"), "slack": rule.slack(F.col("size"))}
+    entries = entries.drop("place", "prefix").withColumns(narrowed)
     crowded = find_large_groups(entries, ["token"])
     usual = crowded.with_cuts(entries).where(F.isnull(CUTS)).drop(CUTS) if crowded else entries
-    meets = F.expr("token = other_token AND line != other_line") & rule.may_match()
-    contested = usual.join(_as_other(usual).hint("merge"), meets, "left_semi")
+    # Both sides have the same columns and a symmetric condition, so they read the same shuffle.
+    meets = rule.may_match("a.", "b.") & F.expr("a.token = b.token AND a.line != b.line")
+    contested = usual.alias("a").join(usual.alias("b").hint("merge"), meets, "left_semi")
     if crowded:
         contested = contested.unionByName(crowded.only(entries))
-    placed = lookup(contested, lines.select("line", "place"), ["line"], "inner")
-    return scratch_table(placed, "contested-words")
+    return scratch_table(contested, "contested-words")
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
 
 
-def _words_of(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct `words` of each `line` that has an entry."""
-    wanted = entries.select("place.doc", F.struct("line", "place.line_no").alias("item"))
-    found = texts.join(_listed_by_document(wanted), "doc")
-    split = F.explode(F.array(F.split(_normalized(F.col("text")), "\n"))).alias("lines")
-    picked = F.expr("transform(items, item -> struct(item.line AS line, lines[item.line_no] AS text))")
-    contents = found.select("items", split).select(F.inline(picked)).dropDuplicates(["line"])
-    words = F.array_distinct(_split(F.col("text"))).alias("words")
-    return scratch_table(contents.select("line", words), "contested-lines")
+def _words_of(ranked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per `rank` and `line`, its distinct `words`, joined by spaces, and their number `size`."""
+    found = texts.join(_by_document(ranked, F.struct("rank", "line", "place.line_no")), "doc")
+    # A generator has the text split once for all its lines.
+    split = F.explode(F.array(F.split(_normalized(), "\n"))).alias("lines")
+    words = "array_except(split(lines[item.line_no], ' '), array(''))"
+    picked = F.expr(f"transform(items, item -> struct(item, {words} AS words))")
+    contents = found.select("items", split).select(F.inline(picked).alias("item", "words"))
+    joined = ["size(words) AS size", "array_join(words, ' ') AS words"]
+    return scratch_table(contents.selectExpr("item.rank", "item.line", *joined), "contested-lines")
 
 
-def _listed_by_document(rows: DataFrame) -> DataFrame:
-    """Each `doc`'s distinct `item`s, at most one per line, measured for a join with the texts."""
-    lists = scratch_table(rows.groupBy("doc").agg(F.collect_set("item").alias("items")), "lists")
+def _by_document(lines: DataFrame, item: Column) -> DataFrame:
+    """Each `doc`'s `items`, one per line, measured for a join with the texts."""
+    grouped = lines.groupBy("place.doc.text_hash", F.col("place.doc").alias("doc"))
+    lists = scratch_table(grouped.agg(F.collect_list(item).alias("items")), "line-lists")
     n_docs, n_items = lists.select(F.count("*"), F.sum(F.size("items"))).first()
-    return broadcast_if_small(lists, n_docs, 32 * (n_items or 0))
+    return broadcast_if_small(lists.select("doc", "items"), n_docs, 40 * (n_items or 0))
 
 
-def _with_leaders(entries: DataFrame, rule: Jaccard) -> DataFrame:
+def _with_leaders(entries: DataFrame) -> DataFrame:
     """Pair each entry with the earliest that has its word and agrees in 16 of its parity bits."""
-    bits = "shiftright(parity_a ^ parity_b, 16 * (token & 3)) & 65535"
-    alike = entries.withColumn("look", F.expr(f"xxhash64(token, {bits})"))
-    leaders = alike.groupBy("look").agg(F.min(F.struct("place", *_ENTRY)).alias("leader"))
-    leaders = _as_other(leaders.select("look", "leader.*"), "look")
-    return lookup(alike, leaders, ["look"], "inner").where(rule.may_match())
+    bits = "shiftright(parity_a ^ parity_b, token & 48) & 65535"
+    alike = entries.selectExpr("rank", f"xxhash64(token, {bits}) AS look")
+    leaders = alike.groupBy("look").agg(F.min("rank").alias("other_rank"))
+    return lookup(alike, leaders, ["look"], "inner")
 
 
 def _verified(candidates: DataFrame, words: DataFrame, rule: Jaccard) -> DataFrame:
-    """Each `line` that is similar to one of its earlier candidates."""
-    pairs = candidates.where("other_place < place").select("line", "other_line").distinct()
-    pairs = lookup(pairs, words, ["line"], "inner")
-    pairs = lookup(pairs, _as_other(words), ["other_line"], "inner")
-    return pairs.where(rule.holds("words", "other_words")).select("line").distinct()
+    """The `rank` and id of each line that is similar to one of its earlier candidates."""
+    pairs = candidates.where("other_rank < rank").select("rank", "other_rank").distinct()
+    pairs = lookup(pairs, words, ["rank"], "inner")
+    pairs = lookup(pairs, _as_other(words), ["other_rank"], "inner")
+    return pairs.where(rule.holds()).select("rank", "line").distinct()
 
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    lists = _listed_by_document(kept.select("place.doc", F.col("place.line_no").alias("item")))
+    lists = _by_document(kept, F.col("place.line_no"))
     split = F.explode(F.array(F.split(F.coalesce("row.text", F.lit("")), "\n"))).alias("lines")
     rows = keyed_rows(docs).join(lists, "doc", "left").select("row", "items", split)
 
@@ -207,7 +231,8 @@ def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
         return F.get("lines", line_no)
 
     every = F.sequence(F.lit(0), F.size("lines") - 1)
-    filled = F.filter(every, lambda line_no: line(line_no).rlike(f"[^ {OTHER_SPACES}]"))
+    spaces = F.lit(f" {OTHER_SPACES}")
+    filled = F.filter(every, lambda line_no: F.ltrim(line(line_no), spaces) != "")
     rows = rows.withColumn("filled", filled)
     rows = rows.withColumn("removed", F.coalesce(F.array_except("filled", "items"), "filled"))
     rest = F.array_join(F.transform(F.array_except(every, "removed"), line), "\n")

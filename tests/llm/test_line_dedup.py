@@ -90,7 +90,7 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     verified = line_dedup._verified
 
     def counting(candidates, *others):
-        n_pairs.append(candidates.where("other_place < place").count())
+        n_pairs.append(candidates.where("other_rank < rank").count())
         return verified(candidates, *others)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)

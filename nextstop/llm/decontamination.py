@@ -1,9 +1,9 @@
 """Find and remove benchmark text in training documents.
 
-Both sides are reduced to words: runs of digits, letters a-z with A-Z lower-cased, and anything beyond
-ASCII. Every window of consecutive words of a benchmark item goes into a hash set, which is broadcast.
-Tasks slide rolling hashes over the documents and compare the words themselves at every hit.
-Documents are never shuffled.
+Both sides are reduced to words: runs of digits, letters a-z with A-Z lower-cased, and anything
+beyond ASCII. Every window of consecutive words of a benchmark item goes into a hash set, which is
+broadcast. Tasks slide rolling hashes over the documents and compare the words themselves at every
+hit. Documents are never shuffled.
 """
 
 from __future__ import annotations

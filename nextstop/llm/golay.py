@@ -6,8 +6,9 @@ bits have a neighbour in common, and therefore an index.
 
 A fingerprint is cut into nine blocks, and twelve segments of three blocks are chosen so that every
 two blocks share one. Two errors touch at most two blocks, so some segment holds both, and the bits
-outside it agree. A key is those outside bits with one fuzzy index of the segment. As a key pins down
-all 64 bits, at most 10,903 distinct fingerprints can share it, however large or skewed the corpus.
+outside it agree. A key is those outside bits with one fuzzy index of the segment. As a key pins
+down all 64 bits, at most 10,903 distinct fingerprints can share it, however large or skewed the
+corpus.
 """
 
 from __future__ import annotations

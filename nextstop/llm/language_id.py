@@ -1,8 +1,8 @@
 """Language identification for texts that may change language on the way.
 
-A word's script narrows the candidates to the languages written in it. Character n-grams, counted over
-all training texts, score the word for each candidate. The Viterbi algorithm then finds the labelling
-with the best total, where every change of language costs a penalty.
+A word's script narrows the candidates to the languages written in it. Character n-grams, counted
+over all training texts, score the word for each candidate. The Viterbi algorithm then finds the
+labelling with the best total, where every change of language costs a penalty.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ _FIELDS = "lang_pred string, score double, spans array<struct<start int, end int
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`languages`, the largest first, with `log_probs[language, slot]` and `writes[script, language]`."""
+    """`languages`, largest first; `log_probs[language, slot]`; `writes[script, language]`."""
 
     alphabet: Alphabet
     languages: list[str]
@@ -173,7 +173,8 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.StringArray) -> pa
     by_language = np.bincount(cell, n_known, len(texts) * n_languages).reshape(len(texts), -1)
     total = np.bincount(text, n_letters, len(texts))
     names = pa.array([*model.languages, UNDETERMINED])
-    first, last = np.flatnonzero(np.diff(cell, prepend=-1)), np.flatnonzero(np.diff(cell, append=-1))
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    last = np.flatnonzero(np.diff(cell, append=-1))
     spans = struct_of(start=start[first], end=end[last], lang=names.take(labels[first]))
     return struct_of(
         lang_pred=names.take(np.where(total > 0, by_language.argmax(axis=1), n_languages)),

@@ -1,8 +1,8 @@
 """Pack documents into fixed-length training sequences by the sum-of-squares rule.
 
 With N(g) open sequences that have g tokens of room left, a piece goes where the sum of N(g)²
-becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006). That keeps
-many different gaps on offer, so later pieces often fill one exactly. As all pieces are known
+becomes smallest (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006). That
+keeps many different gaps on offer, so later pieces often fill one exactly. As all pieces are known
 beforehand, they are placed longest first, and a sequence is opened only for one that fits nowhere.
 """
 

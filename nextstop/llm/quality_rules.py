@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision: rules vote, and a model learns how far to trust each.
 
 A rule calls a document good or bad, or abstains. Without any labels, expectation-maximisation
-estimates how each rule votes on good and on bad documents (Dawid and Skene, 1979). A document is kept
-by its posterior probability of being good, so one unreliable rule cannot reject it alone.
+estimates how each rule votes on good and on bad documents (Dawid and Skene, 1979). A document is
+kept by its posterior probability of being good, so one unreliable rule cannot reject it alone.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Judge web captures by the block and allow lists as they stood when each page was fetched.
 
-A list is a log of dated entries: `pattern`, `action` (`block`, `allow` or `remove`), `effective_at`,
-and optionally `expires_at` and `category`. A pattern is a host, perhaps with a path. It covers the
-host's subdomains and everything below the path. Scheme, user, port, query, fragment and the case of
-the host are ignored. Everything runs in the JVM.
+A list is a log of dated entries: `pattern`, `action` (`block`, `allow` or `remove`),
+`effective_at`, and optionally `expires_at` and `category`. A pattern is a host, perhaps with a
+path. It covers the host's subdomains and everything below the path. Scheme, user, port, query,
+fragment and the case of the host are ignored. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ PERIOD_DAYS = 90
 
 FOREVER = (1 << 63) - 1
 
-# Groups: the host and the path.
-URL = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+URL = (
+    r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and user
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*"  # host, as group 1, and port
+    r"([^?#\s]*)"  # path, as group 2
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -68,10 +71,10 @@ def judge_captures(
 ) -> DataFrame:
     """Add `blocked`, and the deciding `rule`, its `action`, `category` and `listed_at`.
 
-    `captures` has `url` and `fetched_at`. Of the rules in force at that time, the one with the longest
-    host decides, then that with the longest path. A capture without a host, a time or such a rule
-    is not blocked, and the other additions are null. URLs may have any length. Each row gets one
-    verdict, repeated or not, and keeps its other columns. Either table may be empty.
+    `captures` has `url` and `fetched_at`. Of the rules in force at that time, the one with the
+    longest host decides, then that with the longest path. A capture without a host, a time or such
+    a rule is not blocked, and the other additions are null. URLs may have any length. Each row gets
+    one verdict, repeated or not, and keeps its other columns. Either table may be empty.
 
     The as-of join is on rule and calendar period, so a capture meets only the intervals that touch
     its own `period_days`, however long the rule's history is.

@@ -40,7 +40,8 @@ def test_the_gradient_equals_finite_differences():
     rng = np.random.default_rng(0)
     shapes = [weights.shape for weights in attention.Network.initial(5, rng)]
     network = attention.Network(*[rng.normal(0, 0.4, shape) for shape in shapes])
-    instances, bounds, targets = rng.normal(size=(9, 5)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    instances = rng.normal(size=(9, 5))
+    bounds, targets = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
 
     def loss():
         probability = network.forward(instances, bounds).probability

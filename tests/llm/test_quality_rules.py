@@ -58,8 +58,9 @@ def test_the_sample_corpus_is_judged_as_its_unseen_labels_say(spark, sample):
 
 
 def test_a_corpus_without_junk_is_left_alone(spark, sample):
-    good = sample.rows("SELECT doc_id, text FROM documents JOIN labels USING (doc_id) WHERE quality")
-    assert judge_documents(documents(spark, good)).where("NOT kept AND NOT base_failed").count() == 0
+    good = "SELECT doc_id, text FROM documents JOIN labels USING (doc_id) WHERE quality = 1"
+    judged = judge_documents(documents(spark, sample.rows(good)))
+    assert judged.where("NOT kept AND NOT base_failed").count() == 0
 
 
 def test_accuracies_are_recovered_without_labels_and_beat_all_must_pass(spark):

@@ -18,6 +18,8 @@ from tests.llm.corpus import (
 )
 from tests.support import data_dir
 
+PIECES = st.from_regex(r"\A ?[abé]{1,3}\Z")
+
 
 def segmentations(text, model):
     """The (log probability, count) of every way to cut the text, shortest last piece first."""
@@ -53,7 +55,7 @@ def model():
 
 @settings(max_examples=200, deadline=None)
 @given(
-    st.dictionaries(st.from_regex(r"\A ?[abé]{1,3}\Z"), st.integers(-6, -1).map(float), min_size=1),
+    st.dictionaries(PIECES, st.integers(-6, -1).map(float), min_size=1),
     st.lists(st.text("ab é漢", max_size=9), min_size=1, max_size=8),
 )
 def test_counts_equal_a_search_of_all_segmentations(pieces, texts):

@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines seen before, drop the documents that lose all, and bring `n_chars` up to date."""
+    """Remove lines seen before, drop the documents that lose all, and update `n_chars`."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = dedup_lines(docs.select("doc_id", "text", others), queries.LINE_SIMILARITY)
     row = F.col("row").withField("text", F.col("text"))

@@ -35,7 +35,7 @@ def over_text(compute: TextCode, ddl: str, text: Column, chunk_bytes: int = CHUN
 
 
 def readable(text: Column) -> Column:
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def with_text_fields(

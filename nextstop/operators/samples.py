@@ -7,7 +7,7 @@ pending rows. `line_id` alone orders a wave; times never do.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -112,9 +112,16 @@ def assign_ids(candidates: DataFrame) -> DataFrame:
     return _led_by(numbered, "id", "line_id", *WAVE, "wave_key")
 
 
-def build_samples(actions: DataFrame, rule: SplitRule = SplitRule()) -> Samples:
-    """The labelled, numbered candidates and the history of every kept wave."""
-    split = split_waves(actions, rule)
+def build_samples(
+    actions: DataFrame, rule: SplitRule = SplitRule(), order: Sequence[str] = ("line_id",)
+) -> Samples:
+    """The labelled, numbered candidates and the history of every kept wave.
+
+    Rows that have no `line_id` get their place in the wave, by `order`, from the same window pass.
+    """
+    split = _split(actions, OrderedGroups(actions, WAVE, order), rule)
+    if "line_id" not in actions.columns:
+        split = split.withColumn("line_id", F.col("seq"))
     return Samples(assign_ids(candidate_rows(split)), history_rows(split))
 
 

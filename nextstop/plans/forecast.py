@@ -143,9 +143,9 @@ def stage_files(
             log.warning("the %s folder does not exist: %s", dataset, root)
 
     def samples() -> Samples:
-        ingest.ingest_actions(roots, stage, settings.all_columns)
-        actions = read_loaded(stage, ingest.ACTIONS, settings.all_columns)
-        return stage_samples(actions.withColumnRenamed("seq", "line_id"), stage, settings.split)
+        ingest.ingest_action_lines(roots, stage, settings.all_columns)
+        lines = read_loaded(stage, ingest.ACTION_LINES, settings.all_columns)
+        return stage_samples(build_samples(lines, settings.split, PLACE), stage)
 
     together(
         stage.spark,
@@ -158,7 +158,7 @@ def stage_files(
 
 def stage_tables(inputs: Inputs, stage: Stage, rule: SplitRule = SplitRule()) -> None:
     """Stage the five inputs of the forecast from typed tables. Parquet lookups are not copied."""
-    stage_samples(inputs.actions, stage, rule)
+    stage_samples(build_samples(inputs.actions, rule), stage)
     sources = {DISTANCES: "stop_distances", ORDERS: "delivery_orders", COURIERS: "courier_days"}
     for name, source in sources.items():
         if stage.file_format == "parquet":
@@ -167,9 +167,9 @@ def stage_tables(inputs: Inputs, stage: Stage, rule: SplitRule = SplitRule()) ->
             stage.overwrite(name, inputs.read(source))
 
 
-def stage_samples(actions: DataFrame, stage: Stage, rule: SplitRule = SplitRule()) -> Samples:
+def stage_samples(samples: Samples, stage: Stage) -> Samples:
     """Stage the candidate and history tables, and return them as read back."""
-    samples, split_id = build_samples(actions, rule), uuid.uuid4().hex
+    split_id = uuid.uuid4().hex
     return Samples._make(
         together(
             stage.spark,

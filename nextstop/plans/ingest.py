@@ -40,10 +40,15 @@ COURIER_WITH_VEHICLE = COURIER.extended(vehicle="string")
 Roots = Mapping[str, str]
 
 
+def ingest_action_lines(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
+    """Stage the actions with their `dataset`, ordered only by their place in the files."""
+    dataset = path_dataset()
+    return ingest_entity(roots, stage, ACTION, ACTION_LINES, keep_undeclared, dataset=dataset)
+
+
 def ingest_actions(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
     """Stage the actions with their `dataset` and with `seq`, their place in the wave."""
-    dataset = path_dataset()
-    lines = ingest_entity(roots, stage, ACTION, ACTION_LINES, keep_undeclared, dataset=dataset)
+    lines = ingest_action_lines(roots, stage, keep_undeclared)
     placed = OrderedGroups(lines, WAVE, PLACE).annotate(lines, seq=position())
     rows = placed.withColumn("seq", F.when(all_present("courier_id", "wave_index"), F.col("seq")))
     columns = dict.fromkeys([*PLACE, "file_date", "dataset", "seq", *lines.columns])

@@ -18,7 +18,8 @@ from nextstop.sources.inputs import Inputs
 
 def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled and numbered candidate next actions of every wave; history is staged too."""
-    return stage_samples(Inputs(spark, data_dir).actions, new_stage(spark)).candidates
+    split = samples.build_samples(Inputs(spark, data_dir).actions)
+    return stage_samples(split, new_stage(spark)).candidates
 
 
 def build_action_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Keep tables current as batches of whole days arrive, rewriting only the days concerned.
 
 Every function here can be run again on a batch, after a stop or by mistake, without effect.
+A table of orders has an index of the days on which each order is stored, so that a batch finds the
+days it concerns without a scan of the others.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from nextstop.operators.samples import (
 )
 from nextstop.schemas import CANDIDATE, COURIER_DAY, STOP
 from nextstop.session import together
+from nextstop.sources.by_order import rows_near, table_by_order
+from nextstop.sources.scratch import materialize
 from nextstop.sources.tables import Stage, Table
 
 CURRENT_ORDERS = "current_orders"
@@ -43,6 +47,30 @@ COURIER_ATTRIBUTES = ("courier_level", "courier_speed")
 PLANNED_TIMES = ("promise_deliver_time", "estimate_pick_time")
 
 
+class OrdersByDay:
+    """A `table` stored by `file_date`, and the index of the days that its orders may be on.
+
+    Orders are noted before they are stored. A note too many costs only the rewrite of a day.
+    """
+
+    def __init__(self, stage: Stage, name: str) -> None:
+        self.table = _by_file_date(stage, name)
+        self._index = table_by_order(stage, f"index/{name}")
+        if self.table.exists() and not self._index.exists():
+            self.note(self.table.read())
+
+    def note(self, rows: DataFrame) -> None:
+        keyed = rows.where(all_present("tracking_id"))
+        self._index.append(keyed.select("tracking_id", "file_date").distinct())
+
+    def days_with(self, orders: DataFrame) -> set[int]:
+        """The storage days that may hold one of the orders."""
+        if not self.table.exists():
+            return set()
+        ids = orders.select("tracking_id").where(all_present("tracking_id")).distinct()
+        return self.table.days_of(rows_near(self._index, ids).join(ids, "tracking_id", "left_semi"))
+
+
 def day_batches(n_batches: int, *tables: DataFrame) -> list[list[str]]:
     """The tables' days, oldest first, in at most `n_batches` runs and at least one."""
     days = distinct_dates(union_tables(*[table.select("file_date") for table in tables]))
@@ -53,7 +81,7 @@ def day_batches(n_batches: int, *tables: DataFrame) -> list[list[str]]:
 
 def upsert_orders(stage: Stage, listings: DataFrame) -> None:
     """Merge listings into `current_orders`, one row per order. Batches may come in any order."""
-    current, keyless = _by_file_date(stage, CURRENT_ORDERS), _by_file_date(stage, KEYLESS_ORDERS)
+    current, keyless = OrdersByDay(stage, CURRENT_ORDERS), _by_file_date(stage, KEYLESS_ORDERS)
     rejected = listings.where(F.isnull("tracking_id"))
     together(
         stage.spark,
@@ -98,7 +126,8 @@ def update_daily_candidates(
     stage: Stage, actions: DataFrame, listings: DataFrame, rule: SplitRule = SplitRule()
 ) -> None:
     """Add a batch's days to `daily_candidates`, and correct the days that its listings concern."""
-    table, latest = _by_file_date(stage, DAILY_CANDIDATES), _by_file_date(stage, LATEST_LISTINGS)
+    stored, latest = OrdersByDay(stage, DAILY_CANDIDATES), OrdersByDay(stage, LATEST_LISTINGS)
+    table = stored.table
     finished, new_days = _sort_out_days(table, actions, listings)
     if table.exists() and not new_days:
         return
@@ -107,13 +136,16 @@ def update_daily_candidates(
     _, corrected_days, split = together(
         stage.spark,
         lambda: _merge_listings(latest, listings),
-        lambda: _days_with_orders(table, listings),
+        lambda: stored.days_with(listings),
         lambda: split_waves(on_days(actions, new_days), rule),
     )
-    added = candidate_rows(split).select(*CANDIDATE, *STOP, "target")
+    added = materialize(candidate_rows(split).select(*CANDIDATE, *STOP, "target"))
     candidates = added.union(table.read_like(added, corrected_days).select(added.columns))
+    _, plan_days = together(
+        stage.spark, lambda: stored.note(added), lambda: latest.days_with(candidates)
+    )
     order_date = F.col("file_date").alias("order_date")
-    plans = latest.read().select("tracking_id", order_date, *PLANNED_TIMES)
+    plans = latest.table.read(plan_days).select("tracking_id", order_date, *PLANNED_TIMES)
     table.replace_days(
         lookup(candidates, plans, ["tracking_id"]),
         corrected_days,
@@ -131,19 +163,13 @@ def _sort_out_days(table: Table, *batch: DataFrame) -> tuple[list[str], list[str
     return finished, [day for day in day_batches(1, *batch)[0] if day not in finished]
 
 
-def _days_with_orders(table: Table, listings: DataFrame) -> set[int]:
-    """The stored days that hold one of the listed orders, from a scan of two columns."""
-    if not table.exists():
-        return set()
-    return table.days_of(table.read().join(listings, "tracking_id", "left_semi"))
-
-
-def _merge_listings(table: Table, listings: DataFrame) -> None:
-    keyed = listings.where(all_present("tracking_id"))
+def _merge_listings(orders: OrdersByDay, listings: DataFrame) -> None:
+    table, keyed = orders.table, listings.where(all_present("tracking_id"))
     changes = keyed.withColumn("first_date", F.col("file_date"))
     listed_days, stored_days = together(
-        table.spark, lambda: table.days_of(changes), lambda: _days_with_orders(table, changes)
+        table.spark, lambda: table.days_of(changes), lambda: orders.days_with(changes)
     )
+    orders.note(changes)
     days = listed_days | stored_days
     ranked = [name for name in LISTING_PRECEDENCE if name in listings.columns]
     listing = F.struct(*dict.fromkeys([*ranked, *listings.columns]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from nextstop.functions.actions import is_delivery, is_timed
 from nextstop.functions.days import storage_day, storage_day_of_time
 from nextstop.operators.features import order_deadlines
 from nextstop.operators.joins import narrow_to
+from nextstop.sources.by_order import copy_by_order, rows_near
 from nextstop.sources.scratch import materialize
-from nextstop.sources.tables import Stage
+from nextstop.sources.tables import Stage, Table
 from nextstop.streaming.job import StreamJob, has_batch
 
 
@@ -29,6 +32,11 @@ class OverdueOrders(StreamJob):
         self.orders = stage.table("promised_orders", promise_day)
         self.alerts = stage.table("alerts", promise_day)
 
+    @cached_property
+    def _listings_by_order(self) -> Table:
+        planned = self.listings.select("tracking_id", "estimate_pick_time", "promise_deliver_time")
+        return copy_by_order(self.stage, "planned_times", planned)
+
     def narrow(self, stream: DataFrame) -> DataFrame:
         deliver_time = F.when(is_delivery() & is_timed(), F.col("expect_time"))
         return stream.select("tracking_id", "expect_time", deliver_time.alias("deliver_time"))
@@ -54,7 +62,8 @@ class OverdueOrders(StreamJob):
         before = self.orders.notes.get("clock")
         latest = F.greatest(F.max("expect_time"), F.lit(before))
         n_lines, clock = batch.agg(F.count("*"), latest).first()
-        promises = order_deadlines(narrow_to(self.listings, batch, ["tracking_id"], n_lines))
+        listings = rows_near(self._listings_by_order, batch)
+        promises = order_deadlines(narrow_to(listings, batch, ["tracking_id"], n_lines))
         first_delivery = F.min("deliver_time").alias("deliver_time")
         changes = materialize(
             batch.groupBy("tracking_id")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import in_wave, is_test
 from nextstop.functions.days import storage_day_of_text
+from nextstop.models.action_time import relative_times
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.next_action import score_candidates
-from nextstop.operators.features import join_lookups, lookups_for
+from nextstop.operators.features import ORDER_FEATURES, join_lookups, lookups_for
 from nextstop.operators.ranking import best_per_wave, highest
 from nextstop.operators.samples import pending_candidates
-from nextstop.schemas import CANDIDATE, DAY_WAVE, STOP
+from nextstop.schemas import CANDIDATE, DAY_WAVE, STOP, WAVE
+from nextstop.sources.by_order import copy_by_order, rows_near
 from nextstop.sources.inputs import Lookups
 from nextstop.sources.scratch import materialize
-from nextstop.sources.tables import Stage
+from nextstop.sources.tables import Stage, Table
 from nextstop.streaming.job import StreamJob, append_batch, has_batch
 
 
@@ -25,19 +28,30 @@ class LiveForecast(StreamJob):
     """Score a wave again whenever one of its lines arrives, and upsert its best candidate.
 
     `current_model` is asked before each batch, so a newly promoted classifier takes over
-    without a restart. The stream itself trains nothing.
+    without a restart. So is `current_timer`, a model of the seconds to the next action, which adds
+    `predicted_time` if it is given. The stream itself trains nothing.
     """
 
     def __init__(
-        self, stage: Stage, lookups: Lookups, current_model: Callable[[], Ensemble]
+        self,
+        stage: Stage,
+        lookups: Lookups,
+        current_model: Callable[[], Ensemble],
+        current_timer: Callable[[], Ensemble] | None = None,
     ) -> None:
         super().__init__(stage)
         self.lookups = lookups
         self.current_model = current_model
+        self.current_timer = current_timer
         day = storage_day_of_text(F.col("file_date"))
         self.lines = stage.table("open_wave_lines", day)
         self.forecasts = stage.table("live_forecasts", day)
 
+    @cached_property
+    def _orders(self) -> Table:
+        listings = self.lookups.orders.select("tracking_id", *ORDER_FEATURES)
+        return copy_by_order(self.stage, "order_features", listings)
+
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_test() & in_wave()).select(*CANDIDATE, *STOP, "expect_time")
 
@@ -46,13 +60,17 @@ class LiveForecast(StreamJob):
             return
         append_batch(self.lines, batch, batch_id)
 
-        days, changed = self.lines.days_of(batch), batch.select(*DAY_WAVE)
+        days, changed = self.lines.days_of(batch), batch.select(*DAY_WAVE).distinct()
         lines = materialize(self.lines.read(days).join(changed, list(DAY_WAVE), "left_semi"))
-        features = join_lookups(pending_candidates(lines), lookups_for(lines, self.lookups))
+        lookups = lookups_for(lines, self.lookups._replace(orders=rows_near(self._orders, lines)))
+        features = materialize(join_lookups(pending_candidates(lines), lookups))
         scored = score_candidates(self.current_model(), features, ["last_line_id"])
         fresh = best_per_wave(scored, highest(F.col("score"))).select(
-            *DAY_WAVE, "n_candidates", "last_line_id", "line_id", "score"
+            *WAVE, "n_candidates", "last_line_id", "line_id", "score"
         )
+        if self.current_timer:
+            fresh = relative_times(self.current_timer(), materialize(fresh), features)
+        fresh = fresh.drop("dataset")
         if days & self.forecasts.days():
             kept = self.forecasts.read(days).join(changed, list(DAY_WAVE), "left_anti")
             fresh = fresh.unionByName(kept)

@@ -16,7 +16,7 @@ from nextstop.queries import sql
 from nextstop.schemas import COURIER, DISTANCE, ORDER
 from nextstop.session import small_frame
 from nextstop.sources.inputs import SCHEMAS
-from nextstop.sources.tables import Stage
+from nextstop.sources.tables import Stage, Table
 
 ACTION_DDL = (
     "line_id bigint, dataset string, file_date string, courier_id bigint, wave_index bigint, "
@@ -70,6 +70,20 @@ def selected_parameters(request, name):
     return [params[name] for params in calls if name in params]
 
 
+def recorded_reads(monkeypatch):
+    """From now on, the storage days of the files that are read, by the name of their table."""
+    opened, read = defaultdict(set), Table.read
+
+    def recording(table, days=None):
+        rows = read(table, days)
+        name = table.location.path.split("/stage/")[-1]
+        opened[name] |= {int(Path(path).parent.name.split("=")[1]) for path in rows.inputFiles()}
+        return rows
+
+    monkeypatch.setattr(Table, "read", recording)
+    return opened
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -9,7 +9,7 @@ from nextstop.plans import incremental
 from nextstop.queries import sql
 from nextstop.session import small_frame
 from nextstop.sources.inputs import Inputs
-from tests.support import ORDER_DDL, Database, ShakyStage, Stopped, action_frame
+from tests.support import ORDER_DDL, Database, ShakyStage, Stopped, action_frame, recorded_reads
 
 
 @pytest.fixture
@@ -19,10 +19,12 @@ def shaky(spark, tmp_path):
 
 def merge_with_restarts(merge, stage, batches, *tables):
     for days in batches:
-        for _ in range(3):
+        for _ in range(10):
             with suppress(Stopped):
                 merge(stage, *[on_days(table, days) for table in tables])
                 break
+        else:
+            raise AssertionError("the merge keeps committing the same batch")
 
 
 def test_orders_can_be_merged_newest_first_and_twice(spark, odd_dir, stage):
@@ -70,3 +72,17 @@ def test_a_late_listing_rewrites_only_the_day_it_concerns(spark, stage):
     table = stage.read(incremental.DAILY_CANDIDATES)
     assert dict(table.select("tracking_id", "order_date").collect()) == {1: None, 2: "20240305"}
     assert len(before) == 2 and len(before & set(table.inputFiles())) == 1
+
+
+def test_a_one_day_batch_reads_only_the_stored_files_that_concern_it(spark, stage, monkeypatch):
+    def merge(days, pending):
+        listings = [(day, order, None, None, None, 99, None, None) for day, order in days.items()]
+        incremental.upsert_orders(stage, small_frame(spark, listings, ORDER_DDL))
+        batch = action_frame(spark, pending), small_frame(spark, listings, ORDER_DDL)
+        incremental.update_daily_candidates(stage, *batch)
+
+    orders = {f"1970010{no + 1}": no << 22 for no in (1, 2, 3)}
+    merge(orders, [("test", day, 1, 0, order, "PICKUP", 0) for day, order in orders.items()])
+    opened = recorded_reads(monkeypatch)
+    merge({"19700109": 2 << 22}, [])
+    assert len(opened) == 6 and set().union(*opened.values()) == {2, 8}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,18 @@ from nextstop.functions.actions import is_test, is_train
 from nextstop.functions.days import file_date
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.next_action import validate_classifier
+from nextstop.models.settings import Boosting
 from nextstop.queries.common import dataset_roots, feature_table, new_stage
 from nextstop.schemas import ACTION
-from nextstop.sources.daily_files import is_data_file, no_lines
+from nextstop.sources.daily_files import is_data_file, no_lines, with_readable_names
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import scratch_folder
 from nextstop.sources.text_files import unpack_lines
 from nextstop.streaming import actions
 from nextstop.streaming.files import ActionFileLoader, watch_action_folders
 from nextstop.streaming.overdue import OverdueOrders
-from nextstop.streaming.refresh import CLASSIFIER, TIMER, ModelRefresh, ModelRegistry
-from nextstop.streaming.replay import N_DELIVERIES, delivery_by_day, replay
+from nextstop.streaming.refresh import ModelRefresh
+from nextstop.streaming.replay import N_DELIVERIES, deliveries, delivery_by_day, replay
 from nextstop.streaming.scoring import LiveForecast
 from nextstop.streaming.sessions import CourierSessions
 
@@ -33,7 +35,7 @@ def stream_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
     stage, folder = new_stage(spark), scratch_folder(spark, "files")
     delivery = delivery_by_day(lines)
     for delivery_no in range(N_DELIVERIES):
-        unpack_lines(lines.where(delivery == delivery_no), folder)
+        unpack_lines(with_readable_names(lines.where(delivery == delivery_no)), folder)
         stream = watch_action_folders(spark, dataset_roots(folder))
         ActionFileLoader(stage).start(stream).awaitTermination()
     loader = ActionFileLoader(stage)
@@ -78,18 +80,26 @@ def stream_courier_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_action_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live next-action forecast per open wave, from models trained and saved beforehand."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
-    validate_classifier(feature_table(spark, data_dir)).model.save(stage.path("model"))
+    validation = validate_classifier(feature_table(spark, data_dir), Boosting.of(spark))
+    validation.model.save(stage.path("model"))
     model = Ensemble.load(spark, stage.path("model"))
     job = partial(LiveForecast, stage, inputs.lookups, lambda: model)
     return replay(inputs.actions.where(is_test()), job)
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trials of models retrained as days finish; the winners then forecast the open waves."""
+    """The trials of models retrained as days finish, while live scoring follows the winners."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
-    lines, lookups = inputs.actions, inputs.lookups
-    trials = replay(lines.where(is_train()), partial(ModelRefresh, stage, lookups))
-    registry = ModelRegistry(stage)
-    if registry.live_trial(CLASSIFIER) and registry.live_trial(TIMER):
-        stage.overwrite("open_wave_forecast", registry.forecast(lines, lookups))
-    return trials
+    train, test = inputs.actions.where(is_train()), inputs.actions.where(is_test())
+    refresh = ModelRefresh(stage, inputs.lookups, boosting=Boosting.of(spark))
+    live = refresh.registry.live_forecast(new_stage(spark), inputs.lookups)
+    open_lines = None
+    for finished, opened in zip_longest(deliveries(train), deliveries(test)):
+        open_lines = opened or open_lines
+        if finished:
+            refresh.start(finished).awaitTermination()
+        if open_lines and refresh.registry.is_ready():
+            live.start(open_lines).awaitTermination()
+    if not refresh.registry.trials.exists():
+        refresh.update(refresh.narrow(train), 0)
+    return refresh.result()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,19 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.actions import in_wave, is_train
 from nextstop.functions.days import storage_day_of_text
-from nextstop.models.action_time import gap_labelled, relative_times, seconds_error
+from nextstop.models.action_time import gap_labelled, seconds_error
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.experiments import held_out_accuracy
-from nextstop.models.next_action import score_candidates
 from nextstop.models.settings import NEXT_ACTION, SECONDS_TO_ACTION, Boosting, Task
-from nextstop.operators.features import features_from_actions, join_lookups, lookups_for
-from nextstop.operators.ranking import best_per_wave, highest
-from nextstop.operators.samples import distinct_dates, pending_candidates
+from nextstop.operators.features import features_from_actions, lookups_for
+from nextstop.operators.samples import distinct_dates
 from nextstop.schemas import CANDIDATE, STOP
 from nextstop.session import for_each, small_frame, together
 from nextstop.sources.filesystem import Location, OwnFolder
 from nextstop.sources.inputs import Lookups
-from nextstop.sources.scratch import materialize
 from nextstop.sources.tables import Stage
-from nextstop.streaming.job import StreamJob, has_batch
+from nextstop.streaming.job import StreamJob, append_batch, has_batch
+from nextstop.streaming.scoring import LiveForecast
 
 
 @dataclass(frozen=True)
@@ -103,22 +102,18 @@ class ModelRegistry:
         rows = small_frame(self.models.spark, trials, TRIAL_COLUMNS)
         self.trials.append(rows, batch_id=batch_id, **winners)
 
-    def forecast(self, actions: DataFrame, lookups: Lookups) -> DataFrame:
-        """Each open wave's next action and its `predicted_time`, by the live versions."""
-        features, classifier, timer = together(
-            actions.sparkSession,
-            lambda: materialize(join_lookups(pending_candidates(actions), lookups)),
-            lambda: self.live_model(CLASSIFIER),
-            lambda: self.live_model(TIMER),
-        )
-        scored = score_candidates(classifier, features).select(*CANDIDATE, "score")
-        chosen = materialize(best_per_wave(scored, highest(F.col("score"))))
-        return relative_times(timer, chosen, features)
+    def is_ready(self) -> bool:
+        return all(map(self.live_trial, (CLASSIFIER, TIMER)))
+
+    def live_forecast(self, stage: Stage, lookups: Lookups) -> LiveForecast:
+        """A scoring job that follows every promotion of either model."""
+        return LiveForecast(stage, lookups, self.live_model, partial(self.live_model, TIMER))
 
 
 class ModelRefresh(StreamJob):
-    """Train new versions on every micro-batch, which must bring whole finished days.
+    """Train new versions on every micro-batch of lines from finished days.
 
+    A day may arrive in parts: its lines are kept, and it is labelled anew whenever it grows.
     New versions learn from all days but the latest `n_test_days`, on which they meet the live
     versions. The first version of a model has no rival and is promoted.
     """
@@ -130,7 +125,9 @@ class ModelRefresh(StreamJob):
         self.lookups = lookups
         self.n_test_days = n_test_days
         self.boosting = boosting
-        self.features = stage.table("labelled_features", storage_day_of_text(F.col("file_date")))
+        day = storage_day_of_text(F.col("file_date"))
+        self.lines = stage.table("finished_lines", day)
+        self.features = stage.table("labelled_features", day)
         self.registry = ModelRegistry(stage)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
@@ -139,9 +136,12 @@ class ModelRefresh(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.registry.trials, batch_id):
             return
+        append_batch(self.lines, batch, batch_id)
         if not has_batch(self.features, batch_id):
-            lookups = lookups_for(batch, self.lookups)
-            self.features.append(features_from_actions(batch, lookups), batch_id=batch_id)
+            touched = self.lines.days_of(batch)
+            lines = self.lines.read(touched)
+            labelled = features_from_actions(lines, lookups_for(lines, self.lookups))
+            self.features.replace_days(labelled, touched, batch_id=batch_id)
         features = self.features.read()
         days = distinct_dates(features)
         roles = (CLASSIFIER, TIMER) if len(days) > self.n_test_days else ()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +21,8 @@ def delivery_by_day(rows: DataFrame, n_deliveries: int = N_DELIVERIES) -> Column
     return sum(((F.col("file_date") >= day).cast("int") for day in first_days), F.lit(0))
 
 
-def replay(
-    rows: DataFrame, new_job: Callable[[], StreamJob], delivery: Column | None = None
-) -> DataFrame:
-    """Let `rows` land in a watched folder in order of `delivery`, and return the job's result.
-
-    After each delivery a fresh job resumes from the checkpoint, catches up and stops, as a
-    scheduled run would.
-    """
+def deliveries(rows: DataFrame, delivery: Column | None = None) -> Iterator[DataFrame]:
+    """Let `rows` land in a watched folder in order of `delivery`; yield its stream after each."""
     spark = rows.sparkSession
     folder = Location(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
@@ -36,12 +30,24 @@ def replay(
     numbered.write.partitionBy("delivery").parquet(waiting.path)
     inbox.make_folder()
 
-    deliveries = [name for name in waiting.names() if name.startswith("delivery=")]
-    for name in sorted(deliveries, key=lambda name: int(name.split("=")[1])):
+    names = [name for name in waiting.names() if name.startswith("delivery=")]
+    for name in sorted(names, key=lambda name: int(name.split("=")[1])):
         (waiting / name).rename(inbox / name)
-        stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+        yield spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+
+
+def replay(
+    rows: DataFrame, new_job: Callable[[], StreamJob], delivery: Column | None = None
+) -> DataFrame:
+    """The result of a job that gets `rows` in `deliveries`.
+
+    After each delivery a fresh job resumes from the checkpoint, catches up and stops, as a
+    scheduled run would.
+    """
+    stream = None
+    for stream in deliveries(rows, delivery):
         new_job().start(stream).awaitTermination()
     job = new_job()
-    if not deliveries:
+    if stream is None:
         job.update(job.narrow(rows), 0)
     return job.result()

@@ -6,17 +6,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from nextstop.models.ensemble import Ensemble
 from nextstop.models.settings import Boosting
 from nextstop.queries import sql, streams
 from nextstop.session import small_frame
 from nextstop.sources.inputs import Inputs
+from nextstop.sources.tables import Stage
 from nextstop.streaming import actions
 from nextstop.streaming.files import ActionFileLoader, watch_action_folders
 from nextstop.streaming.overdue import OverdueOrders
-from nextstop.streaming.refresh import CLASSIFIER, ModelRefresh, ModelRegistry
+from nextstop.streaming.refresh import CLASSIFIER, TIMER, ModelRefresh, ModelRegistry
 from nextstop.streaming.replay import replay
 from nextstop.streaming.sessions import CourierSessions
-from tests.support import ORDER_DDL, Database, ShakyStage, Stopped, action_frame, started
+from tests.support import (
+    ORDER_DDL,
+    Database,
+    ShakyStage,
+    Stopped,
+    action_frame,
+    recorded_reads,
+    started,
+)
 
 JOBS = {
     "stream_wave_state": lambda stage, inputs: actions.WaveState(stage),
@@ -123,21 +133,55 @@ def test_each_action_file_is_loaded_once(spark, tmp_path):
     assert [row.line_text for row in loader.quarantine.read().collect()] == ["five", "five"]
 
 
+def test_a_batch_reads_only_the_listings_near_its_own_orders(spark, stage, monkeypatch):
+    listings = [("20240201", no << 22, None, None, None, MIDNIGHT, None, None) for no in range(4)]
+    job = OverdueOrders(stage, small_frame(spark, listings, ORDER_DDL))
+    assert feed(job, [], 0) == []
+    opened = recorded_reads(monkeypatch)
+    assert len(feed(job, [(*WAVE, 2 << 22, "DELIVERY", MIDNIGHT + 1)], 1)) == 1
+    assert opened["planned_times"] == {2}
+
+
+def test_a_day_that_arrives_in_parts_gets_the_labels_of_the_whole_day(spark, odd_dir, stage):
+    job = ModelRefresh(stage, Inputs(spark, odd_dir).lookups)
+    lines = action_frame(spark, [(*WAVE, 1000 + no, "PICKUP", MIDNIGHT + no) for no in range(10)])
+    for batch_id, part in enumerate(["line_id <= 6", "line_id > 6"]):
+        job.update(job.narrow(lines.where(part)), batch_id)
+    labels = sorted(job.features.read().select("line_id", "target").collect())
+    assert labels == [(6, 1), (7, 0), (8, 0), (9, 0), (10, 0)]
+
+
 def test_live_scoring_switches_only_on_promotion(spark, odd_dir, stage):
     inputs = Inputs(spark, odd_dir)
     job = ModelRefresh(stage, inputs.lookups, n_test_days=1, boosting=Boosting(max_rounds=1))
     registry = ModelRegistry(stage)
+    live = registry.live_forecast(Stage(spark, stage.path("live")), inputs.lookups)
     with pytest.raises(LookupError):
         registry.live_model()
 
+    def forecast(batch_id):
+        """The score and time of a wave's one candidate, after its known line is sent again."""
+        wave = ("test", "20240303", 12, 0, 5)
+        lines = action_frame(spark, [(*wave, "PICKUP", MIDNIGHT), (*wave, "DELIVERY", 0)])
+        live.update(live.narrow(lines.limit(1) if batch_id else lines), batch_id)
+        return live.result().select("score", "predicted_time").first()
+
+    def promote(role, batch_id):
+        labelled = role.labelled(job.features.read()).withColumn(role.task.label, F.lit(1))
+        other = Ensemble.fit(labelled, role.task, job.boosting)
+        other.save((registry.models / role.name).path)
+        job.registry.record([registry.live_trial(role)._replace(folder=role.name)], batch_id)
+
     job.update(job.narrow(inputs.actions), 0)
-    first = registry.live_model()
+    first = forecast(0)
     for batch_id in (0, 1):
         job.update(job.narrow(inputs.actions.limit(0)), batch_id)
-    trials = job.result().where(F.col("model") == CLASSIFIER.name)
-    assert sorted(trials.select("version", "promoted").collect()) == [(1, True), (2, False)]
-    assert registry.live_model() is first
-
-    first.save((registry.models / "better").path)
-    job.registry.record([registry.live_trial(CLASSIFIER)._replace(folder="better")], 2)
-    assert registry.live_model() is not first
+    trials = job.result().select("version", "promoted")
+    assert sorted(trials.collect()) == [(1, True), (1, True), (2, False), (2, False)]
+    assert forecast(1) == first
+
+    promote(CLASSIFIER, 2)
+    second = forecast(2)
+    assert second.score != first.score and second.predicted_time == first.predicted_time
+    promote(TIMER, 3)
+    assert forecast(3) == (second.score, MIDNIGHT + 1) != second

@@ -9,22 +9,19 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from nextstop.models.next_action import score_with_saved, train_and_save
-from nextstop.models.settings import Boosting
-from nextstop.operators.features import features_from_actions, join_lookups
-from nextstop.operators.samples import SplitRule, filter_split, on_days, pending_candidates
-from nextstop.plans import forecast, incremental
+from nextstop.models.settings import OPEN_BUDGET, Boosting
+from nextstop.operators.samples import SplitRule, on_days
+from nextstop.plans import forecast, incremental, training
+from nextstop.plans.closing import OpenWaves
 from nextstop.queries.catalog import QUERIES
-from nextstop.schemas import TRAIN
+from nextstop.reports.outcomes import forecast_accuracy
 from nextstop.session import build_session
 from nextstop.sources.inputs import SCHEMAS, Inputs
-from nextstop.sources.scratch import materialize
-from nextstop.sources.tables import Stage
+from nextstop.sources.tables import FORMAT_OPTIONS, Stage
 from nextstop.streaming import actions
 from nextstop.streaming.job import StreamJob, watch_files
 from nextstop.streaming.overdue import OverdueOrders
 from nextstop.streaming.refresh import ModelRefresh, ModelRegistry
-from nextstop.streaming.scoring import LiveForecast
 from nextstop.streaming.sessions import CourierSessions
 
 SWITCHES = {
@@ -48,7 +45,9 @@ STREAMS = {
     "pairs": lambda stage, inputs: actions.PickupDeliveryPairs(stage),
     "sessions": lambda stage, inputs: CourierSessions(stage),
     "overdue-orders": lambda stage, inputs: OverdueOrders(stage, inputs.orders),
-    "model-refresh": lambda stage, inputs: ModelRefresh(stage, inputs.lookups),
+    "model-refresh": lambda stage, inputs: ModelRefresh(
+        stage, inputs.lookups, boosting=Boosting.of(stage.spark)
+    ),
 }
 
 
@@ -74,17 +73,37 @@ def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _report(forecast.forecast_from_stage(spark, arguments.stage, arguments.output, settings))
 
 
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs = Inputs(spark, arguments.data, arguments.all_columns)
+    forecast.stage_tables(inputs, Stage(spark, arguments.stage, arguments.stage_format))
+
+
+def _features(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    forecast.stage_features(Stage(spark, arguments.stage, arguments.stage_format))
+
+
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    inputs = Inputs(spark, arguments.data)
-    features = features_from_actions(filter_split(inputs.actions, TRAIN), inputs.lookups)
-    train_and_save(materialize(features), arguments.model, _boosting(arguments))
+    inputs = Inputs(spark, arguments.data, arguments.all_columns)
+    how = _boosting(arguments), arguments.until_stalled
+    training.train_from_tables(inputs.actions, inputs.lookups, arguments.model, *how)
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs = Inputs(spark, arguments.data, all_columns=True)
+    training.score_from_tables(inputs.actions, inputs.lookups, arguments.model, arguments.output)
+
+
+def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = Inputs(spark, arguments.data)
-    features = join_lookups(pending_candidates(inputs.actions), inputs.lookups)
-    scores = score_with_saved(spark, arguments.model, features).hint("rebalance", "file_date")
-    scores.write.parquet(arguments.output, partitionBy="file_date")
+    report = forecast_accuracy(arguments.results, inputs.actions, inputs.outcomes)
+    print(report.orderBy("file_date").toPandas().to_string(index=False))
+
+
+def _close(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs, waves = Inputs(spark, arguments.data), OpenWaves(Stage(spark, arguments.stage))
+    waves.store(inputs.actions)
+    waves.merge(inputs.outcomes)
+    print(f"{waves.release(arguments.output)} files of closed waves in {arguments.output}")
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -101,7 +120,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
     registry = ModelRegistry(Stage(spark, arguments.models))
     stage, lookups = Stage(spark, arguments.stage), Inputs(spark, arguments.data).lookups
-    _watch_inbox(LiveForecast(stage, lookups, registry.live_model), arguments)
+    _watch_inbox(registry.live_forecast(stage, lookups), arguments)
 
 
 def _watch_inbox(job: StreamJob, arguments: argparse.Namespace) -> None:
@@ -125,21 +144,28 @@ def _report(done: forecast.Forecast) -> None:
 
 
 def _boosting(arguments: argparse.Namespace) -> Boosting:
-    return Boosting(max_rounds=arguments.trees, max_leaves=arguments.leaves, seed=arguments.seed)
+    n_rounds = OPEN_BUDGET if arguments.until_stalled else arguments.trees
+    return Boosting(max_rounds=n_rounds, max_leaves=arguments.leaves, seed=arguments.seed)
 
 
 def _settings(arguments: argparse.Namespace) -> forecast.ForecastSettings:
-    switches = {name: getattr(arguments, name) for name in SWITCHES}
+    switches = {name: getattr(arguments, name) for name in (*SWITCHES, "stage_format")}
     return forecast.ForecastSettings(boosting=_boosting(arguments), **switches)
 
 
 def _parser() -> argparse.ArgumentParser:
     trees = argparse.ArgumentParser(add_help=False)
     trees.add_argument("--trees", type=int, default=Boosting.max_rounds, help="trees per model")
-    trees.add_argument("--leaves", type=int, help="leaves per tree (default: by data size)")
+    trees.add_argument("--leaves", type=int, default=Boosting.max_leaves, help="leaves per tree")
+    trees.add_argument(
+        "--until-stalled", action="store_true", help="add trees for as long as validation improves"
+    )
     trees.add_argument("--seed", type=int, default=Boosting.seed)
 
-    results = argparse.ArgumentParser(add_help=False, parents=[trees])
+    formats = argparse.ArgumentParser(add_help=False)
+    formats.add_argument("--stage-format", choices=FORMAT_OPTIONS, default="parquet")
+
+    results = argparse.ArgumentParser(add_help=False, parents=[trees, formats])
     results.add_argument("--output", required=True, help="folder for the result folders")
     for name, meaning in SWITCHES.items():
         results.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
@@ -147,6 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data", required=True, help="folder of the Parquet input tables")
 
+    extended = argparse.ArgumentParser(add_help=False, parents=[tables])
+    extended.add_argument(
+        "--all-columns", action="store_true", help="also use further distance and courier columns"
+    )
+
     watching = argparse.ArgumentParser(add_help=False, parents=[tables])
     watching.add_argument("--inbox", required=True, help="folder where Parquet action rows land")
     watching.add_argument("--stage", required=True, help="this job's own folder of tables")
@@ -166,7 +197,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stage", required=True, help="folder of the staged tables")
     command.set_defaults(run=_resume)
 
-    command = commands.add_parser("train", parents=[tables, trees], help="save a classifier")
+    command = commands.add_parser("stage", parents=[extended, formats], help="tables to stages")
+    command.add_argument("--stage", required=True, help="folder for the five staged inputs")
+    command.set_defaults(run=_stage)
+
+    command = commands.add_parser("features", parents=[formats], help="stages to features")
+    command.add_argument("--stage", required=True, help="folder of the staged inputs")
+    command.set_defaults(run=_features)
+
+    command = commands.add_parser("train", parents=[extended, trees], help="save a classifier")
     command.add_argument("--model", required=True, help="new folder for the model")
     command.set_defaults(run=_train)
 
@@ -175,6 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="new folder for the scores, by day")
     command.set_defaults(run=_score)
 
+    command = commands.add_parser("evaluate", parents=[tables], help="score results by outcomes")
+    command.add_argument("--results", required=True, help="a published folder of result files")
+    command.set_defaults(run=_evaluate)
+
+    command = commands.add_parser("close", parents=[tables], help="close waves with outcomes")
+    command.add_argument("--stage", required=True, help="folder of the stored open waves")
+    command.add_argument("--output", required=True, help="root for the closed waves' action files")
+    command.set_defaults(run=_close)
+
     command = commands.add_parser("merge", parents=[tables], help="merge days into a table")
     command.add_argument("table", choices=MERGES)
     command.add_argument("days", nargs="+", metavar="yyyyMMdd")

@@ -14,6 +14,7 @@ from nextstop.queries import (
     incremental,
     models,
     operations,
+    outcomes,
     quality,
     routes,
     samples,
@@ -31,6 +32,7 @@ _MODULES = (
     routes,
     quality,
     operations,
+    outcomes,
     incremental,
     streams,
 )

@@ -1,8 +1,12 @@
+import pytest
+from pyspark.sql import functions as F
+
 from nextstop import cli
+from nextstop.models.ensemble import Ensemble
 from nextstop.plans.incremental import COURIER_HISTORY
 from nextstop.queries import sql
 from nextstop.queries.catalog import QUERIES
-from nextstop.sources.inputs import Inputs
+from nextstop.sources.inputs import SCHEMAS, Inputs
 from tests.support import Database, assert_same_rows, options
 
 
@@ -15,6 +19,29 @@ def test_command_line_trains_and_scores_separately(spark, odd_dir, tmp_path):
     assert_same_rows(scored.collect(), expected)
 
 
+def test_command_line_learns_from_further_columns_and_then_needs_them(spark, odd_dir, tmp_path):
+    further = {"stop_distances": {"toll": F.lit(2.5)}, "courier_days": {"team": F.lit("north")}}
+    for table in SCHEMAS:
+        rows = Inputs(spark, odd_dir).read(table).withColumns(further.get(table, {}))
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    model, output = options(model=tmp_path / "model"), options(output=tmp_path / "scores")
+    cli.main(["train", *model, "--all-columns", *options(data=tmp_path, trees=1)])
+    assert {"toll", "team"} < set(Ensemble.load(spark, str(tmp_path / "model")).task.features)
+    with pytest.raises(ValueError, match="toll"):
+        cli.main(["score", *model, *output, *options(data=odd_dir)])
+    cli.main(["score", *model, *output, *options(data=tmp_path)])
+
+
+def test_command_line_builds_features_from_comma_separated_stages(odd_dir, stage):
+    shared = options(stage=stage.root, stage_format="csv")
+    with pytest.raises(FileNotFoundError, match="candidates, history, distances"):
+        cli.main(["features", *shared])
+    cli.main(["stage", *shared, *options(data=odd_dir)])
+    cli.main(["features", *shared])
+    for name in ("distances", "features"):
+        assert {path[-4:] for path in stage.read(name).inputFiles()} == {".csv"}
+
+
 def test_command_line_lists_and_runs_ready_made_jobs(spark, odd_dir, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

@@ -57,8 +57,8 @@ def find_large_groups(
     if n_rows <= limit:
         return None
     share = min(1.0, SLICES_AT_LIMIT * DRAWS_PER_SLICE / limit)
-    placed = rows.select(F.struct(*keys).alias("_large_group"), F.struct(*order or keys).alias("at"))
-    draws = materialize(placed.sample(share, seed=0))
+    group, place = F.struct(*keys).alias("_large_group"), F.struct(*order or keys).alias("at")
+    draws = materialize(rows.select(group, place).sample(share, seed=0))
     sizes = draws.groupBy("_large_group").count()
     large = sizes.where(F.col("count") > SLICES_AT_LIMIT * DRAWS_PER_SLICE / 2)
     n_draws = large.agg(F.sum("count")).first()[0]

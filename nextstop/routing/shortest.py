@@ -105,7 +105,8 @@ def _shorten_in_pieces(visits: DataFrame, legs: DataFrame, first_stops: int) ->
     shifted = F.col("step_no") - 1 - first_stops + STRETCH_STOPS
     own = F.floor(shifted / (STRETCH_STOPS + 1))
     is_fixed = shifted % (STRETCH_STOPS + 1) == STRETCH_STOPS
-    member = F.struct("step_no", is_fixed.alias("is_fixed"), F.struct(*Visit._fields).alias("visit"))
+    visit = F.struct(*Visit._fields).alias("visit")
+    member = F.struct("step_no", is_fixed.alias("is_fixed"), visit)
     stretches = scratch_table(
         visits.where(is_due)
         .withColumn("stretch", F.explode(F.sequence(own, own + is_fixed.cast("int"))))

@@ -225,8 +225,8 @@ def with_undeclared_columns(rows: DataFrame) -> DataFrame:
     found = rows.select(F.explode(F.map_keys(UNDECLARED))).distinct()
     header_names = sorted(name for (name,) in found.collect())
     names = _column_names(header_names, rows.columns)
-    spread = rows.withColumns({name: rows[UNDECLARED][key] for name, key in zip(names, header_names)})
-    return with_inferred_numbers(spread.drop(UNDECLARED), names)
+    spread = {name: F.col(UNDECLARED)[key] for name, key in zip(names, header_names)}
+    return with_inferred_numbers(rows.withColumns(spread).drop(UNDECLARED), names)
 
 
 def with_inferred_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -117,7 +117,8 @@ def test_training_ends_by_patience_and_grows_no_unneeded_budget(training, monkey
 def test_the_pooled_error_is_staged(features, stage):
     rows = stage_validation(stage, out_of_fold_seconds(features, BRIEF)).collect()
     error = fmean(abs(row.gap_seconds - row.predicted_seconds) for row in rows)
-    assert_same_rows(stage.read("errors/gap_seconds").collect(), [("gap_seconds", len(rows), error)])
+    report = stage.read("errors/gap_seconds").collect()
+    assert_same_rows(report, [("gap_seconds", len(rows), error)])
 
 
 def test_a_saved_ensemble_scores_every_row_as_before(spark, models, features, tmp_path):
@@ -159,7 +160,8 @@ def test_each_step_of_a_route_is_the_best_of_freshly_built_features(
     monkeypatch.setattr(learned, "STEPS_PER_REWRITE", 4)
     inputs = Inputs(spark, odd_dir)
     steps = model_route(inputs.actions, inputs.lookups, models).orderBy("step_no").collect()
-    pending = pending_candidates(inputs.actions).withColumn("last_time", F.expr("double(last_time)"))
+    pending = pending_candidates(inputs.actions)
+    pending = pending.withColumn("last_time", F.expr("double(last_time)"))
     lines = {row.line_id: row.asDict() for row in pending.collect()}
     assert sorted(step.line_id for step in steps) == sorted(lines)
 
@@ -180,8 +182,9 @@ def test_each_step_of_a_route_is_the_best_of_freshly_built_features(
         own = [row for row in options[step.line_id,] if row.line_id == best.line_id]
         seconds = max(0, fmean(row.prediction for row in own))
         arrival = best.last_time + seconds if (best.last_time or 0) > 0 else None
-        length = min((row.leg_distance for row in own if row.leg_distance is not None), default=None)
-        assert_same_rows([(step.line_id, *step[-3:])], [(best.line_id, best.score, length, arrival)])
+        length = min({row.leg_distance for row in own} - {None}, default=None)
+        expected = best.line_id, best.score, length, arrival
+        assert_same_rows([(step.line_id, *step[-3:])], [expected])
 
 
 def test_live_forecasts_end_up_as_the_batch_ones(spark, odd_dir, stage, models, best_candidates):

@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
 from nextstop.llm.documents import document_key, keyed_rows
-from nextstop.operators.joins import broadcast_if_small, lookup, lookup_all
+from nextstop.operators.joins import broadcast_if_small, lookup, lookup_all, union_tables
 from nextstop.operators.ordering import number_rows
 from nextstop.operators.skew import CUTS, find_large_groups
 from nextstop.sources.scratch import scratch_table
 
 # Words are counted by this many leading bits of their hash, so every task can hold the table.
-SLOT_BITS = 17
+SLOT_BITS = 16
 
 OTHER_SPACES = "\t\x0b\x0c\r"
 
@@ -46,9 +46,9 @@ class Jaccard:
     def prefix_length(self, size: Column) -> Column:
         return (size * (self.of - self.shared) / self.of).cast("int") + 1
 
-    def slack(self, size: Column) -> Column:
-        """The most words by which a line can differ from any similar one."""
-        return (size * (self.of - self.shared) / self.shared).cast("int")
+    def is_early(self) -> Column:
+        """True where the shorter of two similar lines can have their first common word."""
+        return F.expr(f"{self.of + self.shared} * (size - position) >= {2 * self.shared} * size")
 
     def may_match(self, a: str = "", b: str = "other_") -> Column:
         """True at least if two lines are similar and their entries hold their first common word.
@@ -61,9 +61,7 @@ class Jaccard:
         positional = f"{of + shared} * {rest} >= {shared} * ({a}size + {b}size)"
         differing = " + ".join(f"bit_count({a}parity_{half} ^ {b}parity_{half})" for half in "ab")
         parity = f"{of + shared} * ({differing}) <= {of - shared} * ({a}size + {b}size)"
-        # This follows from the others, but turns nearly all pairs away at less cost.
-        coarse = f"{differing} <= least({a}slack, {b}slack)"
-        return F.expr(f"{coarse} AND {length} AND {positional} AND {parity}")
+        return F.expr(f"{parity} AND {length} AND {positional}")
 
     def holds(self) -> Column:
         """Whether the `words` of two lines reach the threshold."""
@@ -92,7 +90,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     contested = _measured(entries.select("line").distinct())
     places = scratch_table(lines.select("line", "place").join(contested, "line"), "places")
     ranked = number_rows(places, ["place"], "rank")
-    entries = lookup(entries, _measured(ranked.drop("place")), ["line"], "inner").drop("line")
+    entries = lookup(entries, _measured(ranked.drop("place")), ["line"], "inner")
+    entries = scratch_table(entries.drop("line"), "ranked-words")
     words = _words_of(ranked, texts)
 
     settled = _measured(_verified(_with_leaders(entries), words, rule))
@@ -118,29 +117,31 @@ def _normalized() -> Column:
 
 
 def _slot(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - SLOT_BITS).cast("int")
+    return F.shiftrightunsigned(word_hash, 32 - SLOT_BITS)
 
 
 def _rarity_masks(texts: DataFrame) -> Column:
     """Per slot, the bits to flip in a hash so that hashes sort by their slot's count."""
     words = texts.select(F.explode(F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")))
-    slots, totals = map(np.asarray, words.groupBy(_slot(F.xxhash64("col"))).count().toArrow())
+    slots, totals = map(np.asarray, words.groupBy(_slot(F.hash("col"))).count().toArrow())
     rank = np.argsort(np.argsort(np.bincount(slots, totals, 1 << SLOT_BITS), kind="stable"))
     signed_rank = rank - len(rank) // 2
-    masks = (signed_rank ^ np.arange(len(rank))) << (64 - SLOT_BITS)
-    return array_literal(masks.tolist(), "array<bigint>")
+    masks = (signed_rank ^ np.arange(len(rank))) << (32 - SLOT_BITS)
+    return array_literal(masks.astype(np.int32).tolist(), "array<int>")
 
 
 def _distinct_lines(texts: DataFrame, rule: Jaccard) -> DataFrame:
-    """Per distinct line: an id `line`, its first `place`, its size, parity map and `prefix`."""
+    """Per distinct line: an id `line`, its first `place`, its size, parity map and `prefix`.
+
+    Words are made distinct before they are hashed, so a shared hash can only add candidates.
+    """
     masks = _rarity_masks(texts)
 
     def parity(half: str) -> Column:
-        flipped = "bits ^ shiftleft(1L, int(h & 63))"
+        flipped = "bits ^ shiftleft(1L, h)"
         return F.expr(f"aggregate(hashes, 0L, (bits, h) -> if({half}, {flipped}, bits))")
 
-    hashed = F.transform(F.split("col", " "), lambda word: F.xxhash64(word))
-    hashes = F.array_except(hashed, F.array(F.xxhash64(F.lit(""))))
+    hashes = F.expr("transform(array_except(split(col, ' '), array('')), word -> hash(word))")
     size = F.size("hashes").cast("long")
     by_rarity = F.sort_array(F.transform("hashes", lambda h: h.bitwiseXOR(F.get(masks, _slot(h)))))
     sketches = (
@@ -170,16 +171,19 @@ def _contested_entries(lines: DataFrame, rule: Jaccard) -> DataFrame:
     A word with too many entries for one task is not searched here: all its entries go on.
     """
     entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    narrowed = {"token": F.hash("token"), "slack": rule.slack(F.col("size"))}
-    entries = entries.drop("place", "prefix").withColumns(narrowed)
+    entries = entries.drop("place", "prefix")
     crowded = find_large_groups(entries, ["token"])
     usual = crowded.with_cuts(entries).where(F.isnull(CUTS)).drop(CUTS) if crowded else entries
-    # Both sides have the same columns and a symmetric condition, so they read the same shuffle.
+    early, late = usual.where(rule.is_early()), usual.where(~rule.is_early())
+    # The condition is symmetric, so each part is shuffled once for all the joins that read it.
     meets = rule.may_match("a.", "b.") & F.expr("a.token = b.token AND a.line != b.line")
-    contested = usual.alias("a").join(usual.alias("b").hint("merge"), meets, "left_semi")
+    contested = [
+        own.alias("a").join(others.alias("b").hint("merge"), meets, "left_semi")
+        for own, others in ((early, early), (early, late), (late, early))
+    ]
     if crowded:
-        contested = contested.unionByName(crowded.only(entries))
-    return scratch_table(contested, "contested-words")
+        contested.append(crowded.only(entries))
+    return scratch_table(union_tables(*contested), "contested-words")
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:

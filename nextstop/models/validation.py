@@ -17,7 +17,6 @@ from nextstop.models.inputs import TrainingSet, numeric_name
 from nextstop.models.settings import Boosting, Task
 from nextstop.operators.joins import union_tables
 from nextstop.operators.metrics import mean_abs_error, roc_auc
-from nextstop.schemas import WAVE
 from nextstop.session import for_each, small_frame
 
 log = logging.getLogger(__name__)
@@ -80,34 +79,20 @@ class Validation:
         ddl = f"fold int, round_no int, train_{name} double, valid_{name} double, is_best boolean"
         return small_frame(self.training.rows.sparkSession, rows, ddl)
 
-    def fold_summary(self) -> DataFrame:
-        """Per fold, its waves, its best and last round, and the held-out metric on the way."""
-        rows = self.training.rows
-        n_waves = dict(rows.groupBy("fold").agg(F.count_distinct(*WAVE)).collect())
-        summary = [
-            (fold, n_waves.get(fold, 0), *stop, *[curve.valid[no - 1] for no in (1, *stop)])
-            for fold, (curve, stop) in enumerate(zip(self.curves, self.stops))
-        ]
-        ddl = (
-            "fold int, n_waves bigint, best_round int, last_round int, "
-            "first_metric double, best_metric double, last_metric double"
-        )
-        return small_frame(rows.sparkSession, summary, ddl)
-
 
 def cross_validate(
     training: TrainingSet, task: Task, boosting: Boosting, trace_train: bool = False
 ) -> Validation:
     """Fit one model per fold until its held-out AUC or error stalls, and cut it at its best.
 
-    MLlib cannot resume a fit. So a fold first gets little more than `patience` rounds, and twice
+    MLlib cannot resume a fit. So a fold first gets two times `patience` rounds, and then twice
     as many for as long as it has not stalled. The same seed grows the same first trees. The time
     thus follows the rounds that are needed, not the budget. `trace_train` also measures each
     model on its own training rows.
     """
     spark = training.rows.sparkSession
     finished: dict[int, tuple[Booster, Curve, Stopping]] = {}
-    n_rounds = (boosting.patience // BLOCK_ROUNDS + 1) * BLOCK_ROUNDS
+    n_rounds = 2 * boosting.patience
     while folds := [fold for fold in range(boosting.n_folds) if fold not in finished]:
         n_rounds = min(n_rounds, boosting.max_rounds)
         fit = partial(Booster.fit, training, task, replace(boosting, max_rounds=n_rounds))

@@ -191,18 +191,6 @@ def the_time_model_stops_at_its_least_error(rows, db):
     assert fmean(row.valid_mae for row in best_rows(rows, min)) <= 1.15 * time_deviation(db)
 
 
-@checks("train_until_stalled")
-def every_fold_stops_fifty_rounds_after_its_best(rows, db):
-    classifier, regressor = grouped(sorted(rows), "model").values()
-    assert [row.fold for row in classifier + regressor] == [*range(5), *range(5)]
-    assert all(row.last_round == row.best_round + 50 for row in rows)
-    assert all(row.best_metric == max(row[-3:]) for row in classifier)
-    assert all(row.best_metric == min(row[-3:]) for row in regressor)
-    assert sum(row.n_waves for row in regressor) == db.value(f"SELECT count(*) {TIME_LABELS}")
-    assert 0.65 <= fmean(row.best_metric for row in classifier) <= 0.99
-    assert fmean(row.best_metric for row in regressor) <= 1.15 * time_deviation(db)
-
-
 @checks("predict_seconds_to_next_action")
 def relative_times_beat_the_mean(rows, db):
     labels = "FROM candidates WHERE target = 1 AND last_time > 0 AND expect_time >= last_time"

@@ -111,7 +111,7 @@ def test_training_ends_by_patience_and_grows_no_unneeded_budget(training, monkey
     for booster, curve, (best, last) in zip(done.model.boosters, done.curves, done.stops):
         assert booster.n_rounds == best == last - 2
         assert curve.valid.index(max(curve.valid[:last])) == best - 1
-    assert 3 < max(grown) < 2 * max(stop.last_round for stop in done.stops)
+    assert 4 < max(grown) < 2 * max(stop.last_round for stop in done.stops)
 
 
 def test_the_pooled_error_is_staged(features, stage):

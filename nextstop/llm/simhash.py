@@ -34,7 +34,8 @@ def find_near_duplicates(
     Fingerprints within `max_distance` bits are linked, and `component_id` is the smallest `doc_id`
     that links reach. Null and wordless texts have fingerprint zero, which links like any other; a
     long text counts whole. Repeated rows come back as often as they went in. A null `doc_id`
-    names a component only if it has no other. Other columns are ignored; no rows give no rows.
+    names a component only if it has no other, and an id on unrelated texts can name several. Other
+    columns are ignored; no rows give no rows.
     """
     return _with_first(docs, shingle_words, max_distance).select(
         "doc.doc_id",

@@ -12,7 +12,7 @@ from tests.llm.corpus import (
     with_clashes,
 )
 from tests.llm.test_packing import count_sequences, plain_pieces
-from tests.llm.test_simhash import plain_groups
+from tests.llm.test_simhash import plain_members
 from tests.support import assert_same_rows, data_dir
 
 
@@ -57,7 +57,7 @@ def test_no_line_is_left_twice_and_lengths_are_current(outputs):
 
 
 def test_one_document_of_each_group_stays(outputs):
-    firsts = {row[2:] for row in plain_groups([row[:2] for row in outputs[2]])}
+    firsts = [group[:1] for group in plain_members([row[:2] for row in outputs[2]])]
     assert_same_rows([row[:1] for row in outputs[3]], firsts)
     assert len(outputs[3]) < len(outputs[2])
 

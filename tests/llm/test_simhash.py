@@ -37,13 +37,18 @@ def plain_components(nodes, links):
     return groups
 
 
-def plain_groups(rows):
+def plain_members(rows):
+    """Per component, its smallest id and the (id, fingerprint) of its rows."""
     prints = [plain_fingerprint(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
     links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 2]
-    for no, members in plain_components(range(len(rows)), links).items():
-        ids = [rows[member][0] for member in members if rows[member][0] is not None]
-        yield rows[no][0], f"{prints[no]:016x}", min(ids, default=None)
+    for group in set(map(frozenset, plain_components(range(len(rows)), links).values())):
+        first = min({rows[no][0] for no in group} - {None}, default=None)
+        yield first, [(rows[no][0], f"{prints[no]:016x}") for no in group]
+
+
+def plain_groups(rows):
+    return [(*member, first) for first, members in plain_members(rows) for member in members]
 
 
 def keys_of(fingerprints, max_distance):
@@ -114,7 +119,7 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_keeps_own_columns(kept := kept.collect())
-    assert_same_rows([row[:1] for row in kept], {row[2:] for row in plain_groups(rows)})
+    assert_same_rows([row[:1] for row in kept], [group[:1] for group in plain_members(rows)])
 
 
 def test_no_documents_have_no_duplicates(spark):

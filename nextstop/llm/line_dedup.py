@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
@@ -91,13 +91,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     places = scratch_table(lines.select("line", "place").join(contested, "line"), "places")
     ranked = number_rows(places, ["place"], "rank")
     entries = lookup(entries, _measured(ranked.drop("place")), ["line"], "inner")
-    entries = scratch_table(entries.drop("line"), "ranked-words")
+    entries = scratch_table(_with_previous(entries.drop("line")), "ranked-words")
     words = _words_of(ranked, texts)
 
     settled = _measured(_verified(_with_leaders(entries), words, rule))
     still_open = entries.join(settled, "rank", "left_anti")
     candidates = lookup_all(still_open, _as_other(entries, "token"), ["token"])
-    matched = _verified(candidates.where(rule.may_match()), words, rule)
+    # Lines that also share the word before have met there already.
+    is_new = F.expr("previous IS NULL OR NOT previous <=> other_previous")
+    matched = _verified(candidates.where(is_new & rule.may_match()), words, rule)
     kept = lines.join(settled, "line", "left_anti").join(_measured(matched), "line", "left_anti")
     return _rebuild(docs, kept)
 
@@ -186,6 +188,12 @@ def _contested_entries(lines: DataFrame, rule: Jaccard) -> DataFrame:
     return scratch_table(union_tables(*contested), "contested-words")
 
 
+def _with_previous(entries: DataFrame) -> DataFrame:
+    """Each entry once, with the token of its line's `previous` entry."""
+    previous = F.lag("token").over(Window.partitionBy("rank").orderBy("position"))
+    return entries.withColumn("previous", previous).where("NOT previous <=> token")
+
+
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*[name if name in shared else f"other_{name}" for name in rows.columns])
 

@@ -13,24 +13,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextstop.functions.actions import quoted
 
-CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 
 TextCode = Callable[[pa.StringArray], pa.Array]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session sets their size itself.
+
+    A batch is held several times over, outside the JVM's heap, by every running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def over_text(compute: TextCode, ddl: str, text: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """`compute`'s value for each text. It sees valid UTF-8 only, and null as the empty text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, chunks(batch, chunk_bytes))
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(run, ddl)(readable(text))
 
 

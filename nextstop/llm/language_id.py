@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.llm.batches import chunks, lists_of, readable, struct_of, with_text_fields
+from nextstop.llm.batches import (
+    bound_batches,
+    chunks,
+    lists_of,
+    readable,
+    struct_of,
+    with_text_fields,
+)
 from nextstop.llm.scripts import N_SCRIPTS, NGRAM_SLOTS, Alphabet, Words
 
 UNDETERMINED = "und"
@@ -71,6 +78,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     labelled = docs.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    bound_batches(docs.sparkSession)
     alphabet = Alphabet()
     totals = (
         labelled.select(F.col("lang").cast("string"), readable(F.col("text")))

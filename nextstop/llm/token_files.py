@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextstop.llm.batches import bounds_of, chunks, readable, texts_of
+from nextstop.llm.batches import bound_batches, bounds_of, chunks, readable, texts_of
 from nextstop.llm.elias_fano import EliasFano
 from nextstop.llm.tokenizing import ENCODE_CHUNK_BYTES, ID_TYPE, Encoder
 from nextstop.operators.ordering import annotate_groups, running_sum
@@ -60,6 +60,7 @@ def write_token_files(
     if manifest.exists():
         raise FileExistsError(f"{folder} already holds a tokenized corpus")
     target.make_folder()
+    bound_batches(spark)
     shards = (
         docs.select(F.col("doc_id").cast("long").alias("id"), readable(F.col("text")).alias("text"))
         .where("id IS NOT NULL")

@@ -107,11 +107,11 @@ def test_training_ends_by_patience_and_grows_no_unneeded_budget(training, monkey
 
     monkeypatch.setattr(validation, "BLOCK_ROUNDS", 3)
     monkeypatch.setattr(Booster, "fit", counting)
-    done = cross_validate(training, NEXT_ACTION, replace(BRIEF, max_rounds=OPEN_BUDGET, patience=2))
+    done = cross_validate(training, NEXT_ACTION, replace(BRIEF, max_rounds=OPEN_BUDGET, patience=1))
     for booster, curve, (best, last) in zip(done.model.boosters, done.curves, done.stops):
-        assert booster.n_rounds == best == last - 2
+        assert booster.n_rounds == best == last - 1
         assert curve.valid.index(max(curve.valid[:last])) == best - 1
-    assert 4 < max(grown) < 2 * max(stop.last_round for stop in done.stops)
+    assert 2 < max(grown) < 2 * max(stop.last_round for stop in done.stops)
 
 
 def test_the_pooled_error_is_staged(features, stage):

@@ -9,7 +9,7 @@ difference as well. What passes is verified on the words themselves. Everything
 One earlier match is enough to remove a line, so large groups are never expanded into pairs:
 
 1. Identical lines collapse to their first occurrence.
-2. A semi join keeps the prefix words through which some other line passes the filters.
+2. A semi join on prefix word and size class keeps the lines for which another passes the filters.
 3. Each such line is verified against the earliest of its look-alikes, which settles near copies.
 4. Only the lines that this leaves open are verified against all their earlier candidates.
 """
@@ -28,7 +28,7 @@ from nextstop.llm.documents import document_key, keyed_rows
 from nextstop.operators.joins import broadcast_if_small, lookup, lookup_all, union_tables
 from nextstop.operators.ordering import number_rows
 from nextstop.operators.skew import CUTS, find_large_groups
-from nextstop.sources.scratch import scratch_table
+from nextstop.sources.scratch import materialize, scratch_table
 
 # Words are counted by this many leading bits of their hash, so every task can hold the table.
 SLOT_BITS = 16
@@ -46,9 +46,10 @@ class Jaccard:
     def prefix_length(self, size: Column) -> Column:
         return (size * (self.of - self.shared) / self.of).cast("int") + 1
 
-    def is_early(self) -> Column:
-        """True where the shorter of two similar lines can have their first common word."""
-        return F.expr(f"{self.of + self.shared} * (size - position) >= {2 * self.shared} * size")
+    def longest_match(self) -> Column:
+        """The most words in the longer of two similar lines that first agree in this entry."""
+        other_size = f"{self.of + self.shared} * (size - position) div {self.shared} - size"
+        return F.expr(f"greatest(size, {other_size})")
 
     def may_match(self, a: str = "", b: str = "other_") -> Column:
         """True at least if two lines are similar and their entries hold their first common word.
@@ -83,7 +84,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     rule = Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = docs.select(document_key().alias("doc"), "text")
-    lines = _distinct_lines(texts, rule)
+    lines = _distinct_lines(_hashed_lines(texts), rule)
     entries = _contested_entries(lines, rule)
 
     # From here on only lines with a candidate matter. They are ranked in the order of the corpus.
@@ -122,45 +123,51 @@ def _slot(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 32 - SLOT_BITS)
 
 
-def _rarity_masks(texts: DataFrame) -> Column:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Per line: its `place`, `line_hash` and word `hashes`, stored so that texts are split once.
+
+    Words are made distinct before they are hashed, so a shared hash can only add candidates.
+    """
+    lines = texts.select("doc", F.posexplode(F.split(_normalized(), "\n"))).where("col != ''")
+    hashed = lines.selectExpr(
+        "struct(doc, pos AS line_no) AS place",
+        "xxhash64(col) AS line_hash",
+        "transform(array_except(split(col, ' '), array('')), word -> hash(word)) AS hashes",
+    )
+    return materialize(hashed)
+
+
+def _rarity_masks(hashed: DataFrame) -> Column:
     """Per slot, the bits to flip in a hash so that hashes sort by their slot's count."""
-    words = texts.select(F.explode(F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")))
-    slots, totals = map(np.asarray, words.groupBy(_slot(F.hash("col"))).count().toArrow())
+    counts = hashed.select(F.explode("hashes")).groupBy(_slot(F.col("col"))).count()
+    slots, totals = map(np.asarray, counts.toArrow())
     rank = np.argsort(np.argsort(np.bincount(slots, totals, 1 << SLOT_BITS), kind="stable"))
     signed_rank = rank - len(rank) // 2
     masks = (signed_rank ^ np.arange(len(rank))) << (32 - SLOT_BITS)
     return array_literal(masks.astype(np.int32).tolist(), "array<int>")
 
 
-def _distinct_lines(texts: DataFrame, rule: Jaccard) -> DataFrame:
-    """Per distinct line: an id `line`, its first `place`, its size, parity map and `prefix`.
-
-    Words are made distinct before they are hashed, so a shared hash can only add candidates.
-    """
-    masks = _rarity_masks(texts)
+def _distinct_lines(hashed: DataFrame, rule: Jaccard) -> DataFrame:
+    """Per distinct line: an id `line`, its first `place`, its size, parity map and `prefix`."""
+    masks = _rarity_masks(hashed)
 
     def parity(half: str) -> Column:
         flipped = "bits ^ shiftleft(1L, h)"
         return F.expr(f"aggregate(hashes, 0L, (bits, h) -> if({half}, {flipped}, bits))")
 
-    hashes = F.expr("transform(array_except(split(col, ' '), array('')), word -> hash(word))")
+    def rarity(word_hash: Column) -> Column:
+        # An array that is known to hold no null is sorted without boxing its numbers.
+        return word_hash.bitwiseXOR(F.coalesce(F.get(masks, _slot(word_hash)), F.lit(0)))
+
     size = F.size("hashes").cast("long")
-    by_rarity = F.sort_array(F.transform("hashes", lambda h: h.bitwiseXOR(F.get(masks, _slot(h)))))
-    sketches = (
-        texts.select("doc", F.posexplode(F.split(_normalized(), "\n")))
-        .select(
-            F.struct("doc", F.col("pos").alias("line_no")).alias("place"),
-            F.xxhash64("col").alias("line_hash"),
-            hashes.alias("hashes"),
-        )
-        .select(
-            "place",
-            "line_hash",
-            size.alias("size"),
-            parity("h < 0").alias("parity_a"),
-            parity("h >= 0").alias("parity_b"),
-            F.slice(by_rarity, 1, rule.prefix_length(size)).alias("prefix"),
-        )
+    by_rarity = F.sort_array(F.transform("hashes", rarity))
+    sketches = hashed.select(
+        "place",
+        "line_hash",
+        size.alias("size"),
+        parity("h < 0").alias("parity_a"),
+        parity("h >= 0").alias("parity_b"),
+        F.slice(by_rarity, 1, rule.prefix_length(size)).alias("prefix"),
     )
     distinct = sketches.groupBy(sketches.columns[1:]).agg(F.min("place").alias("place"))
     numbered = distinct.drop("line_hash").withColumn("line", F.monotonically_increasing_id())
@@ -168,21 +175,26 @@ def _distinct_lines(texts: DataFrame, rule: Jaccard) -> DataFrame:
 
 
 def _contested_entries(lines: DataFrame, rule: Jaccard) -> DataFrame:
-    """The prefix words, as `token`, through which a line has a candidate.
+    """The prefix words, as `token`, through which a line has a candidate. Some repeat.
 
-    A word with too many entries for one task is not searched here: all its entries go on.
+    Sizes form a class from each power of two to the next, and two lines meet in the class of the
+    longer. A word with too many entries for one task is not searched here: all its entries go on.
     """
     entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
     entries = entries.drop("place", "prefix")
     crowded = find_large_groups(entries, ["token"])
     usual = crowded.with_cuts(entries).where(F.isnull(CUTS)).drop(CUTS) if crowded else entries
-    early, late = usual.where(rule.is_early()), usual.where(~rule.is_early())
-    # The condition is symmetric, so each part is shuffled once for all the joins that read it.
-    meets = rule.may_match("a.", "b.") & F.expr("a.token = b.token AND a.line != b.line")
-    contested = [
-        own.alias("a").join(others.alias("b").hint("merge"), meets, "left_semi")
-        for own, others in ((early, early), (early, late), (late, early))
-    ]
+    classes = F.sequence(F.floor(F.log2("size")), F.floor(F.log2(rule.longest_match())))
+    # Word and class share one number, because a join on a single number sorts by radix.
+    bucketed = (
+        usual.withColumn("size_class", F.explode(classes))
+        .withColumn("bucket", F.expr("shiftleft(bigint(token), 8) + size_class"))
+        .drop("token", "size_class")
+    )
+    # The condition is symmetric, so both sides read the same shuffle.
+    meets = rule.may_match("a.", "b.") & F.expr("a.bucket = b.bucket AND a.line != b.line")
+    met = bucketed.alias("a").join(bucketed.alias("b").hint("merge"), meets, "left_semi")
+    contested = [met.withColumn("token", F.expr("int(shiftright(bucket, 8))")).drop("bucket")]
     if crowded:
         contested.append(crowded.only(entries))
     return scratch_table(union_tables(*contested), "contested-words")

@@ -76,6 +76,18 @@ def test_the_filters_lose_no_match(request, session, threshold):
     assert_same_rows(outcome(found), expected)
 
 
+def test_lines_in_neighbouring_size_classes_meet(spark):
+    rows = []
+    for edge in (8, 16, 32, 64, 128):
+        sizes = (edge - edge // 5, edge), (edge - 1, (edge - 1) * 5 // 4), (edge * 3 // 4, edge)
+        for pair in (*sizes, *map(reversed, sizes)):
+            lines = [" ".join(f"d{len(rows)}w{no}" for no in range(size)) for size in pair]
+            rows.append((len(rows), "\n".join(lines)))
+    expected = plain_dedup(rows, Fraction(4, 5))
+    assert [row[3] for row in expected] == [1, 1, 0] * 10
+    assert_same_rows(outcome(dedup_lines(documents(spark, rows))), expected)
+
+
 def test_odd_rows_and_a_near_copy_of_a_very_long_line(spark, capsys):
     rows = [*ODD_ROWS, (90, prose(1, 69_000))]
     found = dedup_lines(with_clashes(documents(spark, rows), "n_lines", "filled", "removed"))

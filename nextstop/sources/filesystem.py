@@ -6,7 +6,7 @@ import uuid
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -81,16 +81,30 @@ class Location:
         draft.rename(self)
 
 
-class OwnFolder(Location):
-    """A folder under a fresh random name. Only such folders are ever removed by the library."""
+class _Own(Location):
+    """A folder that came into being with this object. The library removes no others."""
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+class OwnFolder(_Own):
+    """A folder under a fresh random name."""
 
     def __init__(self, parent: Location, prefix: str) -> None:
         self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
     def remove_on_exit(self) -> None:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
+
+
+class OwnCheckpoint(_Own):
+    """The folder of a new checkpoint, and the `rows` that read from it."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows.checkpoint()
+        folder = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        super().__init__(rows.sparkSession, folder)

@@ -1,17 +1,25 @@
-"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
+
+Scratch data belongs to the scope in which it is made, and is removed when that scope ends. Outside
+any scope it lasts until the application ends. Threads started by `session.together` work in the
+scope of their caller.
+"""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextstop.sources.filesystem import Location, OwnFolder
+from nextstop.sources.filesystem import Location, OwnCheckpoint, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_owner: ContextVar[_Scope | None] = ContextVar("scratch_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,16 +40,19 @@ def _below_warehouse(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts until the application ends."""
+    """A new shared folder that lasts as long as the current scope."""
     folder = OwnFolder(Location(spark, shared_folder(spark)), purpose)
     folder.remove_on_exit()
+    at_scope_end(folder.remove)
     return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    checkpoint = OwnCheckpoint(rows)
+    at_scope_end(checkpoint.remove)
+    return checkpoint.rows
 
 
 def scratch_table(rows: DataFrame, purpose: str, folders_by: Sequence[str] = ()) -> DataFrame:
@@ -50,3 +61,70 @@ def scratch_table(rows: DataFrame, purpose: str, folders_by: Sequence[str] = ())
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path, partitionBy=list(folders_by))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch data made in this block or decorated function, also if it fails.
+
+    Whatever is to outlast the scope must have been written elsewhere by then.
+    """
+    scope = _Scope()
+    try:
+        with scope.owning():
+            yield
+    finally:
+        scope.free()
+
+
+def scratch_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """A `scratch_table` of what `compute` returns. All that it stored on the way is freed."""
+    working = _Scope()
+    try:
+        with working.owning():
+            rows = compute()
+        return scratch_table(rows, purpose)
+    finally:
+        working.free()
+
+
+def at_scope_end(release: Callable[[], None]) -> None:
+    """Have the current scope, if there is one, call `release` when it ends."""
+    if scope := _owner.get():
+        scope.releases.append(release)
+
+
+class ScratchSlot:
+    """Room for one version of a table that a loop keeps deriving from its previous version."""
+
+    def __init__(self) -> None:
+        self._held = _Scope()
+        at_scope_end(lambda: self._held.free())
+
+    def replace(self, store: Callable[[], DataFrame]) -> DataFrame:
+        """Hold what `store` writes to scratch space, and then free the version before it."""
+        spare = _Scope()
+        try:
+            with spare.owning():
+                stored = store()
+            self._held, spare = spare, self._held
+            return stored
+        finally:
+            spare.free()
+
+
+class _Scope:
+    def __init__(self) -> None:
+        self.releases: list[Callable[[], None]] = []
+
+    @contextmanager
+    def owning(self) -> Iterator[None]:
+        token = _owner.set(self)
+        try:
+            yield
+        finally:
+            _owner.reset(token)
+
+    def free(self) -> None:
+        while self.releases:
+            self.releases.pop()()

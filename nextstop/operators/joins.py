@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import all_present, quoted
+from nextstop.operators.bloom import BloomFilter
 from nextstop.operators.skew import CUTS, find_large_groups
 
 BROADCAST_BYTES_SETTING = "spark.nextstop.broadcastBytes"
@@ -51,23 +52,39 @@ def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.where("_salt = 0 OR _found").drop("_salt", "_found")
 
 
-def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
-    """Discard rows of a large table whose key is not in `wanted`, ahead of an exact join.
+def sift(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int
+) -> DataFrame | None:
+    """Without shuffling a large table, discard nearly all its rows whose key is not in `wanted`.
 
-    Only 64-bit hashes are compared; a collision keeps a needless row. The hashes are broadcast
-    if `n_wanted`, the counted rows of `wanted`, allows it, and the table is shuffled otherwise.
+    `n_wanted`, the counted rows of `wanted`, decides what is broadcast: the keys' 64-bit hashes,
+    or else a Bloom filter of them. The result is None if there is room for neither.
     """
-    tag = _key_hash(table, wanted, keys)
+    spark, tag = table.sparkSession, _key_hash(table, wanted, keys)
     hashes = wanted.where(all_present(*keys)).select(tag.alias("_wanted"))
-    if not fits_broadcast(table.sparkSession, n_wanted):
-        # A shuffled semi join cannot split its right side, so no key may repeat there.
-        hashes = hashes.distinct()
-    return table.join(broadcast_if_small(hashes, n_wanted), tag == F.col("_wanted"), "left_semi")
+    if fits_broadcast(spark, n_wanted):
+        return table.join(F.broadcast(hashes), tag == F.col("_wanted"), "left_semi")
+    if bloom := BloomFilter.within(broadcast_bytes(spark) - ROW_OVERHEAD_BYTES, n_wanted):
+        return bloom.keep(table, tag, bloom.build(hashes, F.col("_wanted")))
+    return None
+
+
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
+    """`sift`, or else a shuffle of the table. Either may keep a few needless rows."""
+    if (sifted := sift(table, wanted, keys, n_wanted)) is not None:
+        return sifted
+    tag = _key_hash(table, wanted, keys)
+    # A shuffled semi join cannot split its right side, so no key may repeat there.
+    hashes = wanted.where(all_present(*keys)).select(tag.alias("_wanted")).distinct()
+    return table.join(hashes.hint("merge"), tag == F.col("_wanted"), "left_semi")
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def fits_broadcast(spark: SparkSession, n_rows: int, text_bytes: int = 0) -> bool:
-    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return n_rows * ROW_OVERHEAD_BYTES + text_bytes <= limit
+    return n_rows * ROW_OVERHEAD_BYTES + text_bytes <= broadcast_bytes(spark)
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int, text_bytes: int = 0) -> DataFrame:

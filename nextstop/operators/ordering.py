@@ -40,11 +40,20 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def _xor(left: Column, right: Column) -> Column:
+    return F.coalesce(left.bitwiseXOR(right), left, right)
+
+
 def running_sum(value: Column) -> Measure:
     """The sum over the group's rows up to and including this one."""
     return Measure(value, F.sum, _add, _THROUGH)
 
 
+def running_xor(value: Column) -> Measure:
+    """The exclusive or of whole numbers, over the same rows."""
+    return Measure(value, F.bit_xor, _xor, _THROUGH)
+
+
 def group_sum(value: Column) -> Measure:
     return Measure(value, F.sum, _add, _WHOLE)
 

@@ -14,9 +14,11 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextstop.llm.collocations import mine_collocations
 from nextstop.llm.decontamination import find_contamination
 from nextstop.llm.language_id import identify_languages, train_language_model
 from nextstop.llm.line_dedup import dedup_lines
+from nextstop.llm.minhash_dedup import Similarity, group_near_duplicates
 from nextstop.llm.packing import pack_documents
 from nextstop.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from nextstop.llm.quality_rules import judge_documents
@@ -34,10 +36,12 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 LINE_SIMILARITY = 0.8
 MIN_QUALITY_SCORE = 0.7
+WORD_PAIR_SIMILARITY = Similarity(shingle_words=2, percent=80)
 
-# What two of the jobs return, as plain DuckDB SQL. The tests compare the jobs with it.
+# What some of the jobs return, as plain DuckDB SQL. The tests compare the jobs with it.
 BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql/benchmark_overlap.sql").read_text()
 DEDUPLICATED_LINES_SQL = (files(__package__) / "sql/deduplicated_lines.sql").read_text()
+PHRASE_COLLOCATIONS_SQL = (files(__package__) / "sql/phrase_collocations.sql").read_text()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -124,3 +128,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     scored = score_quality(docs, default_quality_model(docs, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share four fifths of their word pairs, and who stays."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), WORD_PAIR_SIMILARITY)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

@@ -1,8 +1,9 @@
 """The trie of the openings that conversations share, and the words that sharing them would save.
 
 A turn's id is a 128-bit digest of its role and text, so no text is shuffled. A conversation's key
-is its ids as big-endian bytes. Equal keys collapse, the rest are sorted, and each task puts a bounded
-run of them into an adaptive radix tree. Byte depths that are a whole number of ids emit nodes.
+is its ids as big-endian bytes. Equal keys collapse, the rest are sorted, and each task puts a
+bounded run of them into an adaptive radix tree. Byte depths that are a whole number of ids emit
+nodes.
 
 A node on the way to the first or last key of a run may continue in another run. It is handed on,
 with the totals of what is finished below it, to a far smaller next pass of the same kind.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +16,9 @@ import duckdb
 from nextstop.queries import sql
 from nextstop.schemas import COURIER, DISTANCE, ORDER
 from nextstop.session import small_frame
+from nextstop.sources.filesystem import Location
 from nextstop.sources.inputs import SCHEMAS
+from nextstop.sources.scratch import shared_folder
 from nextstop.sources.tables import Stage, Table
 
 ACTION_DDL = (
@@ -94,8 +97,8 @@ class ShakyStage(Stage):
 
     states: set = field(default_factory=set)
 
-    def table(self, name, day=None):
-        table = super().table(name, day)
+    def table(self, name, day=None, buckets=None):
+        table = super().table(name, day, buckets)
         replace_days = table.replace_days
 
         def replace_days_and_stop(rows, days, **notes):
@@ -145,6 +148,20 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_bytes(frame, capsys):
+    """Run a frame, and return the bytes that its shuffles moved."""
+    frame.collect()
+    sizes = r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)"
+    units = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20}
+    found = re.findall(sizes, plan_of(frame, capsys))
+    return sum(float(size) * units[unit] for size, unit in found)
+
+
+def scratch_entries(spark):
+    """The names of all that lies in scratch space."""
+    return set(Location(spark, shared_folder(spark)).names())
+
+
 def grouped(rows, *keys):
     groups = defaultdict(list)
     for row in rows:

@@ -1,90 +1,82 @@
-"""One MLlib gradient-boosted model, which can be measured and cut after any of its trees.
+"""One MLlib gradient-boosted model, which can be measured, cut and extended after any tree.
 
 MLlib can name the leaf that each tree sends a row to. Adding up those leaves' values gives the
 margin after every boosting round in one pass, from which validation picks the round to cut at.
+
+Only MLlib's Java API can assemble a model from trees, so this module needs a classic session.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Params
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
-from nextstop.models.inputs import TrainingSet, input_vector
-from nextstop.models.settings import Boosting, Task
+from nextstop.models.inputs import VECTOR
+from nextstop.models.settings import Task
 from nextstop.models.trees import Tree, read_trees
-from nextstop.sources.scratch import scratch_folder
+from nextstop.sources.scratch import scratch_folder, scratch_scope
 
-VECTOR = "_inputs"
 LEAVES = "_leaves"
 LEAF_TABLE = "_leaf_values"
 
-# MLlib's columns. Spark computes only those outputs that are used.
-COLUMNS = {
-    "featuresCol": VECTOR,
+# MLlib's columns. Spark computes only those that are used.
+OUTPUTS = {
     "leafCol": LEAVES,
     "predictionCol": "_prediction",
     "rawPredictionCol": "_margins",
     "probabilityCol": "_probabilities",
 }
 
+_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model and the task that it learned."""
+    """A fitted model and the task that it learned. It is applied to rows that have `VECTOR`.
+
+    A margin is the weighted sum of trees: a regressor's prediction, or half a classifier's log
+    odds.
+    """
 
     task: Task
     model: GBTClassificationModel | GBTRegressionModel
 
-    @classmethod
-    def fit(
-        cls, training: TrainingSet, task: Task, boosting: Boosting, held_out: int | None = None
-    ) -> Booster:
-        """Fit on all folds but `held_out`: by log loss as a classifier, else by squared error."""
-        rows = training.rows
-        if held_out is not None:
-            rows = rows.where(F.col("fold") != held_out)
-            if rows.isEmpty():
-                raise ValueError(f"validating {task.label} takes labelled waves in two folds")
-        estimator = (GBTClassifier if task.is_classifier else GBTRegressor)(
-            maxIter=boosting.max_rounds,
-            maxDepth=boosting.depth,
-            stepSize=boosting.learning_rate,
-            featureSubsetStrategy=str(float(boosting.feature_fraction)),
-            subsamplingRate=boosting.row_fraction,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            maxBins=boosting.max_bins,
-            seed=boosting.seed,
-        )
-        label = F.col(task.label).cast("double").alias("label")
-        examples = rows.select(input_vector(task).alias(VECTOR), label)
-        return cls(task, _with_columns(estimator).fit(examples.coalesce(training.n_partitions)))
-
     @classmethod
     def load(cls, path: str, task: Task) -> Booster:
         kind = GBTClassificationModel if task.is_classifier else GBTRegressionModel
         return cls(task, kind.load(path))
 
-    @property
+    @cached_property
     def n_rounds(self) -> int:
         return self.model.getNumTrees
 
     def cut(self, n_rounds: int) -> Booster:
-        """An MLlib model of the first trees. Only MLlib's Java API has the constructor for it."""
+        """The model of the first trees."""
+        return self._part(self.task, slice(n_rounds))
+
+    def rounds_after(self, n_before: int, last_round: int) -> Booster:
+        """A model that predicts what the rounds after `n_before` add to the margin."""
+        return self._part(replace(self.task, is_classifier=False), slice(n_before, last_round))
+
+    def extended(self, forest: RandomForestRegressionModel, weight: float) -> Booster:
+        """The model with one more round: the only tree of `forest`."""
         whole = self.model._java_obj
-        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        first = construct(whole.uid(), whole.trees()[:n_rounds], whole.treeWeights()[:n_rounds])
-        return Booster(self.task, _with_columns(type(self.model)(first)))
+        trees = _appended(whole.trees(), _java_class(_TREE_CLASS), forest._java_obj.trees()[0])
+        weights = _appended(whole.treeWeights(), _java_class("double"), float(weight))
+        return _assembled(self.task, whole.uid(), trees, weights)
 
     @cached_property
+    @scratch_scope()
     def trees(self) -> list[Tree]:
         spark = SparkSession.active()
         path = f"{scratch_folder(spark, 'trees')}/model"
@@ -97,29 +89,59 @@ class Booster:
         return {name: counts[place] for place, name in enumerate(self.task.input_names)}
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted probability or value to numeric rows."""
-        scored = self.model.transform(rows.withColumn(VECTOR, input_vector(self.task)))
+        """Add the predicted probability or value."""
         if self.task.is_classifier:
-            prediction = vector_to_array(F.col(COLUMNS["probabilityCol"]))[1]
+            prediction = vector_to_array(F.col(OUTPUTS["probabilityCol"]))[1]
         else:
-            prediction = F.col(COLUMNS["predictionCol"])
-        return scored.withColumn(name, prediction).drop(*COLUMNS.values())
-
-    def with_staged_margins(self, rows: DataFrame, name: str, rounds: range) -> DataFrame:
-        """Add an array of the sums of the first n trees, for each n in `rounds`."""
-        leaf_values = [tree.leaf_values for tree in self.trees[: rounds[-1]]]
-        table = array_literal(leaf_values, "array<array<double>>")
-        inputs = rows.withColumns({VECTOR: input_vector(self.task), LEAF_TABLE: table})
-        leaves = self.model.transform(inputs).withColumn(LEAVES, vector_to_array(F.col(LEAVES)))
-        reached = f"slice({LEAVES}, 1, {rounds[-1]})"
-        values = f"zip_with({LEAF_TABLE}, {reached}, (tree, no) -> tree[int(no)])"
-        last_sums = f"slice(sums, greatest(1, size(sums) - {len(rounds) - 2}), {len(rounds) - 1})"
-        extend = f"(sums, value) -> array_append({last_sums}, element_at(sums, -1) + value)"
-        staged = leaves.withColumn(name, F.expr(f"aggregate({values}, array(0D), {extend})"))
-        return staged.drop(LEAF_TABLE, *COLUMNS.values())
-
-
-def _with_columns(stage: Params) -> Params:
-    for param in filter(stage.hasParam, COLUMNS):
-        stage.set(stage.getParam(param), COLUMNS[param])
+            prediction = F.col(OUTPUTS["predictionCol"])
+        return self.model.transform(rows).withColumn(name, prediction).drop(*OUTPUTS.values())
+
+    def with_staged_margins(self, rows: DataFrame, name: str, start: Column) -> DataFrame:
+        """Add an array of the margins after 0, 1, 2 and so on trees, beginning with `start`."""
+        table = array_literal([tree.leaf_values for tree in self.trees], "array<array<double>>")
+        leaves = self.model.transform(rows.withColumns({LEAF_TABLE: table, name: F.array(start)}))
+        leaves = leaves.withColumn(LEAVES, vector_to_array(F.col(LEAVES)))
+        values = f"zip_with({LEAF_TABLE}, {LEAVES}, (tree, no) -> tree[int(no)])"
+        extend = "(sums, value) -> array_append(sums, element_at(sums, -1) + value)"
+        staged = leaves.withColumn(name, F.expr(f"aggregate({values}, {name}, {extend})"))
+        return staged.drop(LEAF_TABLE, *OUTPUTS.values())
+
+    def _part(self, task: Task, rounds: slice) -> Booster:
+        whole = self.model._java_obj
+        return _assembled(task, whole.uid(), whole.trees()[rounds], whole.treeWeights()[rounds])
+
+
+def with_columns(stage: Params) -> Params:
+    """Have an MLlib estimator or model read `VECTOR` and write the `OUTPUTS`."""
+    for param, column in {"featuresCol": VECTOR, **OUTPUTS}.items():
+        if stage.hasParam(param):
+            stage.set(stage.getParam(param), column)
     return stage
+
+
+# PySpark's own classes wrap each of their trees as soon as they are made. For a model that is
+# assembled anew after every round, that would take longer than growing it.
+class _Classifier(GBTClassificationModel):
+    java_class, trees = "org.apache.spark.ml.classification.GBTClassificationModel", None
+
+
+class _Regressor(GBTRegressionModel):
+    java_class, trees = "org.apache.spark.ml.regression.GBTRegressionModel", None
+
+
+def _java_class(name: str) -> Any:
+    return getattr(SparkSession.active()._jvm, name)
+
+
+def _appended(java_array: Any, element_class: Any, element: Any) -> Any:
+    size = len(java_array)
+    longer = SparkSession.active().sparkContext._gateway.new_array(element_class, size + 1)
+    _java_class("java.lang.System").arraycopy(java_array, 0, longer, 0, size)
+    longer[size] = element
+    return longer
+
+
+def _assembled(task: Task, uid: str, java_trees: Any, java_weights: Any) -> Booster:
+    kind = _Classifier if task.is_classifier else _Regressor
+    java_model = _java_class(kind.java_class)(uid, java_trees, java_weights)
+    return Booster(task, with_columns(kind(java_model)))

@@ -1,4 +1,4 @@
-"""Everything needed to score raw feature rows: the feature list, the vocabulary and the trees."""
+"""Everything needed to score raw feature rows: the feature list, vocabulary, bins and trees."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import quoted
+from nextstop.models.bins import Bins
 from nextstop.models.boosting import Booster
-from nextstop.models.inputs import TrainingSet, numeric_name, with_numbers
+from nextstop.models.growth import fit_booster
+from nextstop.models.inputs import VECTOR, TrainingSet, input_values, numeric_name, with_numbers
 from nextstop.models.settings import Boosting, Task
 from nextstop.operators.encoding import Vocabulary, text_columns
 from nextstop.schemas import DATASETS, TEST, TRAIN
@@ -28,13 +30,15 @@ class Ensemble:
 
     task: Task
     vocabulary: Vocabulary
+    bins: Bins
     boosters: list[Booster]
 
     @classmethod
     def fit(cls, labelled: DataFrame, task: Task, boosting: Boosting = Boosting()) -> Ensemble:
-        """A single booster and its vocabulary, from these materialized rows and nothing else."""
+        """One booster, vocabulary and bins, from these materialized rows and nothing else."""
         training = TrainingSet.whole(labelled, task, boosting)
-        return cls(task, training.vocabulary, [Booster.fit(training, task, boosting)])
+        booster = fit_booster(training, task, boosting)
+        return cls(task, training.vocabulary, training.bins, [booster])
 
     @property
     def member_columns(self) -> list[str]:
@@ -45,15 +49,16 @@ class Ensemble:
 
         Nulls and unknown text drop no row; input that lacks a feature column is refused.
         """
-        scored = self.predict_numeric(with_numbers(rows, self.task.features, self.vocabulary))
-        return scored.drop(*map(numeric_name, self.task.features))
+        return self._predict_vectors(self.with_vector(rows))
 
     def predict_numeric(self, rows: DataFrame) -> DataFrame:
         """`predict` for rows that have been through `with_numbers`."""
-        for booster, name in zip(self.boosters, self.member_columns):
-            rows = booster.with_prediction(rows, name)
-        mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
-        return rows.withColumn("prediction", mean)
+        return self._predict_vectors(self._with_vector_of_numbers(rows))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the `VECTOR` that the boosters take to raw feature rows."""
+        numeric = with_numbers(rows, self.task.features, self.vocabulary)
+        return self._with_vector_of_numbers(numeric).drop(*map(numeric_name, self.task.features))
 
     def feature_importance(self) -> DataFrame:
         """Each input's splits per booster and their mean, ranked from 1 in `sort_no`."""
@@ -100,7 +105,7 @@ class Ensemble:
             partial(self.vocabulary.entries.write.parquet, f"{path}/vocabulary"),
             *[partial(b.model.save, f"{path}/booster_{no}") for no, b in enumerate(self.boosters)],
         )
-        description = {**asdict(self.task), "n_boosters": len(self.boosters)}
+        description = {**asdict(self.task), **asdict(self.bins), "n_boosters": len(self.boosters)}
         (Location(spark, path) / DESCRIPTION_FILE).create_text(json.dumps(description))
 
     @classmethod
@@ -109,6 +114,8 @@ class Ensemble:
         if not description.exists():
             raise FileNotFoundError(f"no complete model at {path}")
         saved = json.loads(description.read_text())
+        if "edges" not in saved:
+            raise ValueError(f"the model at {path} has no bin edges; train it again")
         differences = tuple(map(tuple, saved["differences"]))
         task = Task(saved["label"], saved["is_classifier"], tuple(saved["features"]), differences)
         entries, *boosters = together(
@@ -119,4 +126,15 @@ class Ensemble:
                 for no in range(saved["n_boosters"])
             ],
         )
-        return cls(task, Vocabulary(entries), boosters)
+        return cls(task, Vocabulary(entries), Bins(saved["edges"]), boosters)
+
+    def _with_vector_of_numbers(self, rows: DataFrame) -> DataFrame:
+        binned = self.bins.with_bins(rows, input_values(self.task))
+        vector = self.bins.vector(self.task.input_names)
+        return binned.withColumn(VECTOR, vector).drop(*self.bins.columns())
+
+    def _predict_vectors(self, rows: DataFrame) -> DataFrame:
+        for booster, name in zip(self.boosters, self.member_columns):
+            rows = booster.with_prediction(rows, name)
+        mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
+        return rows.withColumn("prediction", mean).drop(VECTOR)

@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.actions import quoted
+from nextstop.models.bins import Bins
 from nextstop.models.settings import Boosting, Task
 from nextstop.operators.encoding import Vocabulary, text_columns
 from nextstop.operators.folds import shuffle_key, wave_folds
@@ -19,9 +19,7 @@ from nextstop.schemas import CANDIDATE, WAVE
 from nextstop.session import together
 from nextstop.sources.scratch import scratch_table
 
-# MLlib trees take no missing values. This one lies below every bigint, so a single split on the
-# feature itself can set the missing rows apart.
-MISSING = -1e19
+VECTOR = "_inputs"
 
 # Every tree level is a job over all training partitions, so small inputs get few of them.
 MIN_PARTITION_ROWS = 50_000
@@ -55,21 +53,25 @@ def with_numbers(rows: DataFrame, features: Sequence[str], vocabulary: Vocabular
     return rows
 
 
-def input_vector(task: Task) -> Column:
-    """The feature vector of a row from `with_numbers`."""
-    values = {name: f"`{numeric_name(name)}`" for name in task.features}
-    inputs = [*values.values(), *[f"{values[a]} - {values[b]}" for a, b in task.differences]]
-    filled = ", ".join(f"coalesce({value}, {MISSING}D)" for value in inputs)
-    return array_to_vector(F.expr(f"array({filled})"))
+def input_values(task: Task) -> dict[str, Column]:
+    """The task's inputs by name, over a row from `with_numbers`."""
+    numbers = {name: f"double({quoted(numeric_name(name))})" for name in task.features}
+    differences = [f"{numbers[left]} - {numbers[right]}" for left, right in task.differences]
+    return dict(zip(task.input_names, map(F.expr, [*numbers.values(), *differences])))
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    by_cores = min(math.ceil(n_rows / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
+    return max(by_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Keys, label and numeric inputs, shuffled and stored by fold for all the fits on them."""
+    """Keys, label and bin numbers, shuffled and stored by fold for all the fits on them."""
 
     rows: DataFrame
-    n_partitions: int
     vocabulary: Vocabulary
+    bins: Bins
 
     @classmethod
     def whole(cls, labelled: DataFrame, task: Task, boosting: Boosting) -> TrainingSet:
@@ -102,8 +104,12 @@ class TrainingSet:
             lambda: wave_folds(labelled, boosting.n_folds) if folds is None else folds,
             labelled.count,
         )
-        in_folds = lookup(labelled, dealt.select(*WAVE, "fold"), WAVE)
-        return cls._prepare(in_folds, n_rows, codes, task, boosting, keep)
+        return cls._prepare(labelled, n_rows, codes, task, boosting, dealt, keep)
+
+    def vectors(self, task: Task) -> DataFrame:
+        """The rows with the `VECTOR` of a task that uses some or all of the inputs."""
+        vector = self.bins.vector(task.input_names)
+        return self.rows.withColumn(VECTOR, vector).drop(*self.bins.columns())
 
     @classmethod
     def _prepare(
@@ -113,22 +119,22 @@ class TrainingSet:
         vocabulary: Vocabulary,
         task: Task,
         boosting: Boosting,
+        folds: DataFrame | None = None,
         keep: Sequence[str] = (),
     ) -> TrainingSet:
         if not n_rows:
             raise ValueError(f"there are no labelled rows to learn {task.label} from")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            min(math.ceil(n_rows / MIN_PARTITION_ROWS), cores),
-            math.ceil(n_rows / MAX_PARTITION_ROWS),
-        )
-        key, inputs = shuffle_key(boosting.seed), [quoted(numeric_name(x)) for x in task.features]
-        keys = [name for name in KEYS if name in rows.columns]
+        key, inputs = shuffle_key(boosting.seed), input_values(task)
+        numeric = with_numbers(rows, task.features, vocabulary)
+        bins = Bins.fit(numeric, n_rows, inputs, key, boosting.max_bins)
+        binned = bins.with_bins(numeric, inputs)
+        if folds is not None:
+            binned = lookup(binned, folds.select(*WAVE, "fold"), WAVE)
+        keys = [name for name in KEYS if name in binned.columns]
         by_fold = [name for name in keys if name == "fold"]
         shuffled = (
-            with_numbers(rows, task.features, vocabulary)
-            .select(*keys, *keep, task.label, *inputs)
-            .repartition(n_partitions, key)
-            .sortWithinPartitions(*by_fold, key, *inputs)
+            binned.select(*keys, *keep, task.label, *bins.columns())
+            .repartition(partitions_for(rows.sparkSession, n_rows), key)
+            .sortWithinPartitions(*by_fold, key, *bins.columns())
         )
-        return cls(scratch_table(shuffled, "training", by_fold), n_partitions, vocabulary)
+        return cls(scratch_table(shuffled, "training", by_fold), vocabulary, bins)

@@ -22,6 +22,10 @@ class Boosting:
 
     A fold's training ends after `patience` trees without a better validation score, or after
     `max_rounds`, and its model is cut at the best one. Without validation, all rounds are grown.
+
+    A split must lower its node's variance by `min_split_gain` of the label's. Else a model that has
+    learned all there is would creep on by ever smaller steps, and take thousands of rounds to
+    stall.
     """
 
     max_rounds: int = 100
@@ -32,15 +36,16 @@ class Boosting:
     feature_fraction: float = 0.8
     row_fraction: float = 1.0
     min_leaf_rows: int = 20
+    min_split_gain: float = 1e-6
     max_bins: int = 255
     n_folds: int = N_FOLDS
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience) < 1:
-            raise ValueError("max_rounds and patience must be at least 1")
-        if min(self.n_folds, self.max_leaves) < 2:
-            raise ValueError("max_leaves and n_folds must be at least 2")
+        if min(self.max_rounds, self.patience, self.min_leaf_rows) < 1:
+            raise ValueError("max_rounds, patience and min_leaf_rows must be at least 1")
+        if min(self.n_folds, self.max_leaves, self.max_bins) < 2:
+            raise ValueError("max_leaves, max_bins and n_folds must be at least 2")
 
     @classmethod
     def of(cls, spark: SparkSession) -> Boosting:

@@ -8,26 +8,54 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 _NODE_TABLE = (
-    "treeID int, "
-    "nodeData struct<id int, prediction double, leftChild int, split struct<featureIndex int>>"
+    "treeID int, nodeData struct<id int, prediction double, impurityStats array<double>, "
+    "leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"
 )
 
 
+class Node(NamedTuple):
+    """A node's `value` times its tree's weight, and the training rows that reached it.
+
+    Rows whose `input_no`-th input is at most `threshold` go `left`. A leaf has -1 for children.
+    """
+
+    value: float
+    n_rows: float
+    left: int
+    right: int
+    input_no: int
+    threshold: float | None
+
+
 class Tree(NamedTuple):
-    """The leaves' values times the tree's weight, from left to right, and each split's input."""
+    """The nodes in preorder, which meets the leaves from left to right."""
+
+    nodes: list[Node]
+
+    @property
+    def leaf_values(self) -> list[float]:
+        return [node.value for node in self.nodes if node.left < 0]
 
-    leaf_values: list[float]
-    split_features: list[int]
+    @property
+    def split_features(self) -> list[int]:
+        return [node.input_no for node in self.nodes if node.left >= 0]
 
 
 def read_trees(spark: SparkSession, model_path: str, weights: Sequence[float]) -> list[Tree]:
     """The trees with these weights. The model's settings bound their size."""
-    nodes = spark.read.schema(_NODE_TABLE).parquet(f"{model_path}/data")
-    trees = [Tree([], []) for _ in weights]
-    # Node ids run in preorder, which meets the leaves from left to right.
-    for no, _, value, left_child, split in sorted(nodes.select("treeID", "nodeData.*").collect()):
-        if left_child < 0:
-            trees[no].leaf_values.append(weights[no] * value)
-        else:
-            trees[no].split_features.append(split.featureIndex)
+    table = spark.read.schema(_NODE_TABLE).parquet(f"{model_path}/data")
+    nodes = table.select("treeID", "nodeData.*").selectExpr(
+        "treeID",
+        "id",
+        "prediction",
+        "impurityStats[0]",
+        "leftChild",
+        "rightChild",
+        "split.featureIndex",
+        "get(split.leftCategoriesOrThreshold, 0)",
+    )
+    trees = [Tree([]) for _ in weights]
+    for no, _, value, *others in sorted(nodes.collect()):
+        trees[no].nodes.append(Node(weights[no] * value, *others))
     return trees

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from nextstop.models.boosting import Booster
 from nextstop.models.ensemble import Ensemble
-from nextstop.models.inputs import TrainingSet, numeric_name
+from nextstop.models.growth import MARGIN, Growth, Margins
+from nextstop.models.inputs import VECTOR, TrainingSet
 from nextstop.models.settings import Boosting, Task
+from nextstop.operators.auc_bounds import auc_bounds, first_highest_auc
 from nextstop.operators.joins import union_tables
 from nextstop.operators.metrics import mean_abs_error, roc_auc
-from nextstop.session import for_each, small_frame
+from nextstop.schemas import WAVE
+from nextstop.session import for_each, small_frame, together
+from nextstop.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-# Rounds measured in one query, which handles every scored row this many times.
-BLOCK_ROUNDS = 32
-
 
 class Curve(NamedTuple):
-    """A fold's AUC or error after each boosting round. `train` is null unless it was asked for."""
+    """A fold's exact AUC or error after each boosting round, as far as it was measured."""
 
     train: list[float | None]
     valid: list[float | None]
@@ -37,6 +38,24 @@ class Stopping(NamedTuple):
     last_round: int
 
 
+class Progress(NamedTuple):
+    """Where a fold stood after a block of rounds. An AUC may be a close estimate."""
+
+    last_round: int
+    train_metric: float | None
+    best_round: int
+    best_valid_metric: float | None
+
+
+class FoldFit(NamedTuple):
+    """All the trees that were `grown` for one fold, where it stopped, and how it got there."""
+
+    grown: Booster
+    stop: Stopping
+    curve: Curve
+    progress: list[Progress]
+
+
 def best_iteration(
     curve: Sequence[float | None], higher_is_better: bool, patience: int
 ) -> Stopping:
@@ -57,86 +76,142 @@ class Validation:
 
     model: Ensemble
     training: TrainingSet
-    curves: list[Curve]
-    stops: list[Stopping]
+    fits: list[FoldFit]
 
     def out_of_fold(self) -> DataFrame:
         """Every training row with the `prediction` of the model that did not see its fold."""
         parts = [
-            booster.with_prediction(self.training.rows.where(F.col("fold") == fold), "prediction")
+            booster.with_prediction(self._held_out(fold), "prediction")
             for fold, booster in enumerate(self.model.boosters)
         ]
-        return union_tables(*parts).drop(*map(numeric_name, self.model.task.features))
+        return union_tables(*parts).drop(VECTOR)
 
     def learning_curve(self) -> DataFrame:
-        """Per fold and boosting round until it stopped, the train and validation AUC or error."""
+        """Per fold and round of a traced validation, the train and validation AUC or error."""
+        if not all(fit.curve.train for fit in self.fits):
+            raise ValueError("only a validation with trace=True has a learning curve")
         rows = [
-            (fold, no, curve.train[no - 1], curve.valid[no - 1], no == stop.best_round)
-            for fold, (curve, stop) in enumerate(zip(self.curves, self.stops))
-            for no in range(1, stop.last_round + 1)
+            (fold, no, train, valid, no == fit.stop.best_round)
+            for fold, fit in enumerate(self.fits)
+            for no, (train, valid) in enumerate(zip(*fit.curve), 1)
         ]
         name = "auc" if self.model.task.is_classifier else "mae"
         ddl = f"fold int, round_no int, train_{name} double, valid_{name} double, is_best boolean"
         return small_frame(self.training.rows.sparkSession, rows, ddl)
 
+    def stops(self) -> DataFrame:
+        """Per fold: its waves, its best and last round, and the exact metric there and at 1."""
+        spark = self.training.rows.sparkSession
+        waves = self.training.rows.select("fold", *WAVE).distinct()
+        n_waves = dict(waves.groupBy("fold").count().collect())
+        metrics = for_each(spark, self._metrics_at_stop, range(len(self.fits)))
+        return small_frame(
+            spark,
+            [(no, n_waves.get(no, 0), *fit.stop, *metrics[no]) for no, fit in enumerate(self.fits)],
+            "fold int, n_waves bigint, best_round int, last_round int, "
+            "first_metric double, best_metric double, last_metric double",
+        )
+
+    def _held_out(self, fold: int) -> DataFrame:
+        return self.training.vectors(self.model.task).where(F.col("fold") == fold)
+
+    def _metrics_at_stop(self, fold: int) -> list[float | None]:
+        fit, task = self.fits[fold], self.model.task
+        rounds = [1, *fit.stop]
+        if fit.curve.valid:
+            return [fit.curve.valid[no - 1] for no in rounds]
+        rows = self._held_out(fold).select(VECTOR, F.col(task.label).alias("target"))
+        scores = [
+            fit.grown.rounds_after(0, no).with_prediction(rows, "score").withColumn("no", F.lit(no))
+            for no in set(rounds)
+        ]
+        return _exact_metrics(task, union_tables(*scores), rounds)
+
 
 def cross_validate(
-    training: TrainingSet, task: Task, boosting: Boosting, trace_train: bool = False
+    training: TrainingSet, task: Task, boosting: Boosting, trace: bool = False
 ) -> Validation:
     """Fit one model per fold until its held-out AUC or error stalls, and cut it at its best.
 
-    MLlib cannot resume a fit. So a fold first gets two times `patience` rounds, and then twice
-    as many for as long as it has not stalled. The same seed grows the same first trees. The time
-    thus follows the rounds that are needed, not the budget. `trace_train` also measures each
-    model on its own training rows.
+    A fold cannot stall before `patience` rounds past its best one. So it grows just that far, has
+    the new rounds measured in one pass, and goes on only if one of them is better. No tree is grown
+    beyond the stop, and unused budget costs nothing. With `trace`, the exact train and validation
+    metric of every round is kept.
     """
-    spark = training.rows.sparkSession
-    finished: dict[int, tuple[Booster, Curve, Stopping]] = {}
-    n_rounds = 2 * boosting.patience
-    while folds := [fold for fold in range(boosting.n_folds) if fold not in finished]:
-        n_rounds = min(n_rounds, boosting.max_rounds)
-        fit = partial(Booster.fit, training, task, replace(boosting, max_rounds=n_rounds))
-        running = dict(zip(folds, for_each(spark, fit, folds)))
-        curves = {fold: Curve([], []) for fold in folds}
-        for first in range(1, n_rounds + 1, BLOCK_ROUNDS):
-            rounds = range(first, min(first + BLOCK_ROUNDS, n_rounds + 1))
-            measured = _measure(training, running, rounds, trace_train) if running else {}
-            for fold in list(running):
-                curve = curves[fold]
-                curve.train.extend(measured.get((fold, False, no)) for no in rounds)
-                curve.valid.extend(measured.get((fold, True, no)) for no in rounds)
-                latest = task.label, fold, rounds[-1], curve.train[-1], curve.valid[-1]
-                log.info("%s, fold %d, round %d: train %s, validation %s", *latest)
-                stop = best_iteration(curve.valid, task.is_classifier, boosting.patience)
-                if stop.last_round == min(stop.best_round + boosting.patience, boosting.max_rounds):
-                    finished[fold] = running.pop(fold).cut(stop.best_round), curve, stop
-        n_rounds *= 2
-    boosters, curves, stops = map(list, zip(*map(finished.get, sorted(finished))))
-    return Validation(Ensemble(task, training.vocabulary, boosters), training, curves, stops)
-
-
-def _measure(
-    training: TrainingSet, boosters: Mapping[int, Booster], rounds: range, trace_train: bool
-) -> dict[tuple[int, bool, int], float | None]:
-    """The metric by fold, part (True for the held-out one) and round, from one query."""
-    task = next(iter(boosters.values())).task
-
-    def staged_scores(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        rows = training.rows if trace_train else training.rows.where(held_out)
-        margins = boosters[fold].with_staged_margins(rows, "margins", rounds)
+    fit_fold = partial(_fit_fold, training, task, boosting, trace)
+    fits = for_each(training.rows.sparkSession, fit_fold, range(boosting.n_folds))
+    boosters = [fit.grown.cut(fit.stop.best_round) for fit in fits]
+    return Validation(Ensemble(task, training.vocabulary, training.bins, boosters), training, fits)
+
+
+@scratch_scope()
+def _fit_fold(
+    training: TrainingSet, task: Task, boosting: Boosting, trace: bool, fold: int
+) -> FoldFit:
+    growth = Growth(training, task, boosting, fold)
+    label, held_out = F.col(task.label).alias("target"), (F.col("fold") == fold).alias("held_out")
+    margins = Margins(training.vectors(task).select(VECTOR, label, held_out))
+    curve, progress, best, last = Curve([], []), [], 1, 0
+
+    def judge_train(scores: _Scores, rounds: range) -> float | None:
+        if not trace:
+            return _rough_metric(task, scores.of([rounds[-1]]))
+        curve.train.extend(_exact_metrics(task, scores.of(rounds), rounds))
+        return curve.train[-1]
+
+    def judge_held_out(scores: _Scores, rounds: range) -> tuple[int, float | None]:
+        if task.is_classifier and not trace:
+            return first_highest_auc(scores.of, "no", sorted({best, *rounds}))
+        curve.valid.extend(_exact_metrics(task, scores.of(rounds), rounds))
+        winner, _ = best_iteration(curve.valid, task.is_classifier, boosting.patience)
+        return winner, curve.valid[winner - 1]
+
+    while last < (due := min(best + boosting.patience, boosting.max_rounds)):
+        booster, rounds = growth.grow_to(due), range(last + 1, due + 1)
+        rows, recent = margins.after(booster, best - 1), booster.rounds_after(best - 1, due)
+        with scratch_scope():
+            train_metric, (best, best_metric) = together(
+                rows.sparkSession,
+                partial(judge_train, _Scores(rows.where("NOT held_out"), best - 1, recent), rounds),
+                partial(judge_held_out, _Scores(rows.where("held_out"), best - 1, recent), rounds),
+            )
+        last = due
+        progress.append(Progress(last, train_metric, best, best_metric))
+        message = "%s, fold %d, round %d: train %s; best validation in round %d: %s"
+        log.info(message, task.label, fold, *progress[-1])
+    return FoldFit(growth.booster, Stopping(best, last), curve, progress)
+
+
+class _Scores(NamedTuple):
+    """Rows with their margin after `n_before` rounds, and the `recent` rounds since."""
+
+    rows: DataFrame
+    n_before: int
+    recent: Booster
+
+    def of(self, rounds: Sequence[int]) -> DataFrame:
+        """Every row's `target` and `score` after each of these rounds, numbered in `no`."""
+        if list(rounds) == [self.n_before + self.recent.n_rounds]:
+            stepped = self.recent.with_prediction(self.rows, "step")
+            return stepped.selectExpr("target", f"{rounds[0]} AS no", f"{MARGIN} + step AS score")
+        staged = self.recent.with_staged_margins(self.rows, "margins", F.col(MARGIN))
         # An outer explode spares the check for empty arrays, which would score each row again.
-        return margins.select(
-            F.lit(fold).alias("fold"),
-            held_out.alias("held_out"),
-            F.col(task.label).alias("target"),
-            F.posexplode_outer("margins").alias("place", "score"),
-        )
+        scores = staged.select("target", F.posexplode_outer("margins").alias("no", "score"))
+        scores = scores.withColumn("no", F.col("no") + self.n_before)
+        return scores.where(f"no IN ({', '.join(map(str, rounds))})")
 
-    staged = union_tables(*for_each(training.rows.sparkSession, staged_scores, boosters))
-    by = ["fold", "held_out", "place"]
+
+@scratch_scope()
+def _exact_metrics(task: Task, scores: DataFrame, rounds: Sequence[int]) -> list[float | None]:
     if task.is_classifier:
-        measured = roc_auc(staged, by).select(*by, "auc")
+        measured = roc_auc(scores, ["no"]).select("no", "auc")
     else:
-        measured = staged.groupBy(*by).agg(mean_abs_error(F.col("target"), F.col("score")))
-    return {(fold, part, rounds[place]): value for fold, part, place, value in measured.collect()}
+        measured = scores.groupBy("no").agg(mean_abs_error(F.col("target"), F.col("score")))
+    return list(map(dict(measured.collect()).get, rounds))
+
+
+def _rough_metric(task: Task, scores: DataFrame) -> float | None:
+    """The metric of one round, without sorting rows."""
+    if task.is_classifier:
+        return auc_bounds(scores, ["no"]).selectExpr("(lower + upper) / 2").first()[0]
+    return scores.agg(mean_abs_error(F.col("target"), F.col("score"))).first()[0]

@@ -7,13 +7,11 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from nextstop.models import validation
 from nextstop.models.action_time import out_of_fold_seconds
-from nextstop.models.boosting import VECTOR, Booster
 from nextstop.models.ensemble import Ensemble
-from nextstop.models.inputs import input_vector
+from nextstop.models.growth import fit_booster
 from nextstop.models.next_action import classifier_training_set, score_candidates, train_and_save
-from nextstop.models.settings import NEXT_ACTION, OPEN_BUDGET, Boosting
+from nextstop.models.settings import NEXT_ACTION, Boosting
 from nextstop.models.validation import cross_validate
 from nextstop.operators.features import join_lookups
 from nextstop.operators.ranking import best_per_wave, highest
@@ -44,7 +42,7 @@ def training(features):
 
 @pytest.fixture(scope="module")
 def booster(training):
-    return Booster.fit(training, NEXT_ACTION, BRIEF)
+    return fit_booster(training, NEXT_ACTION, BRIEF)
 
 
 @pytest.fixture(scope="module")
@@ -60,12 +58,11 @@ def best_candidates(models, features):
 
 @pytest.mark.parametrize("n_trees", [2, 3])
 def test_a_cut_model_predicts_like_one_trained_with_that_many_trees(booster, training, n_trees):
-    shorter = Booster.fit(training, NEXT_ACTION, replace(BRIEF, max_rounds=n_trees)).model
-    rows = booster.cut(n_trees).with_prediction(training.rows, "cut")
-    rows = booster.with_staged_margins(rows, "margins", range(2, 4))
-    rows = rows.withColumn(VECTOR, input_vector(NEXT_ACTION))
+    shorter = fit_booster(training, NEXT_ACTION, replace(BRIEF, max_rounds=n_trees)).model
+    rows = booster.cut(n_trees).with_prediction(training.vectors(NEXT_ACTION), "cut")
+    rows = booster.with_staged_margins(rows, "margins", F.lit(0.0))
     native = [vector_to_array(F.col(name))[1] for name in ("_probabilities", "_margins")]
-    ours = ["cut", F.element_at("margins", n_trees - 1)]
+    ours = ["cut", F.get("margins", n_trees)]
     for row in shorter.transform(rows).select(*ours, *native).collect():
         assert row[:2] == pytest.approx(row[2:], abs=1e-12)
 
@@ -93,27 +90,11 @@ def test_a_folds_model_does_not_depend_on_that_folds_labels(training):
     assert_same_rows(first.collect(), second.collect())
 
 
-def test_a_training_set_holds_only_keys_label_and_numeric_inputs(training):
-    others = {name for name in training.rows.columns if not name.startswith("x_")}
+def test_a_training_set_holds_only_keys_label_and_bin_numbers(training):
+    others = set(training.rows.columns) - set(training.bins.columns(NEXT_ACTION.features))
     assert others == {"line_id", "dataset", *DAY_WAVE, "fold", "target"}
 
 
-def test_training_ends_by_patience_and_grows_no_unneeded_budget(training, monkeypatch):
-    grown, fit = [], Booster.fit
-
-    def counting(training, task, boosting, fold):
-        grown.append(boosting.max_rounds)
-        return fit(training, task, boosting, fold)
-
-    monkeypatch.setattr(validation, "BLOCK_ROUNDS", 3)
-    monkeypatch.setattr(Booster, "fit", counting)
-    done = cross_validate(training, NEXT_ACTION, replace(BRIEF, max_rounds=OPEN_BUDGET, patience=1))
-    for booster, curve, (best, last) in zip(done.model.boosters, done.curves, done.stops):
-        assert booster.n_rounds == best == last - 1
-        assert curve.valid.index(max(curve.valid[:last])) == best - 1
-    assert 2 < max(grown) < 2 * max(stop.last_round for stop in done.stops)
-
-
 def test_the_pooled_error_is_staged(features, stage):
     rows = stage_validation(stage, out_of_fold_seconds(features, BRIEF)).collect()
     error = fmean(abs(row.gap_seconds - row.predicted_seconds) for row in rows)
@@ -148,9 +129,9 @@ def test_training_without_labels_fails_clearly(features):
 @pytest.mark.parametrize("n_rows", [2_000, 60_000])
 def test_the_row_count_does_not_change_the_size_of_the_trees(training, n_rows):
     numbers = training.rows.sparkSession.range(n_rows)
-    rows = numbers.selectExpr("double(id) AS x_courier_id", "id AS target")
+    rows = numbers.selectExpr(f"int(id * 250 / {n_rows}) + 1 AS _bin_0", "id AS target")
     task = replace(NEXT_ACTION, is_classifier=False, features=("courier_id",))
-    [tree] = Booster.fit(replace(training, rows=rows), task, Boosting(max_rounds=1)).trees
+    [tree] = fit_booster(replace(training, rows=rows), task, Boosting(max_rounds=1)).trees
     assert len(tree.leaf_values) == 64
 
 

@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nextstop.models.ensemble import Ensemble
+from nextstop.models.explain import explain_with_saved
 from nextstop.models.next_action import score_with_saved, train_and_save
 from nextstop.models.settings import NEXT_ACTION, Boosting
 from nextstop.operators.features import features_from_actions, join_lookups
 from nextstop.operators.samples import filter_split, pending_candidates
 from nextstop.schemas import CANDIDATE, STOP, TRAIN
 from nextstop.sources.inputs import Lookups
-from nextstop.sources.scratch import scratch_table
+from nextstop.sources.scratch import scratch_scope, scratch_table
 
 
+@scratch_scope()
 def train_from_tables(
     actions: DataFrame,
     lookups: Lookups,
@@ -27,9 +29,11 @@ def train_from_tables(
     """Learn from the train waves, and save the model with its features and their vocabularies."""
     features = features_from_actions(filter_split(_bare(actions), TRAIN), lookups)
     features = scratch_table(features, "features")
-    return train_and_save(features, model_path, boosting, NEXT_ACTION.on_all(features), validated)
+    train_and_save(features, model_path, boosting, NEXT_ACTION.on_all(features), validated)
+    return Ensemble.load(actions.sparkSession, model_path)
 
 
+@scratch_scope()
 def score_from_tables(actions: DataFrame, lookups: Lookups, model_path: str, output: str) -> None:
     """Write every pending candidate's score and rank, by day. A lacking feature is refused."""
     features = join_lookups(pending_candidates(_bare(actions)), lookups)
@@ -37,6 +41,15 @@ def score_from_tables(actions: DataFrame, lookups: Lookups, model_path: str, out
     scores.hint("rebalance", "file_date").write.parquet(output, partitionBy="file_date")
 
 
+@scratch_scope()
+def explain_from_tables(actions: DataFrame, lookups: Lookups, model_path: str, output: str) -> None:
+    """Write what each feature adds to every open wave's best score, by day. Nothing is trained."""
+    features = join_lookups(pending_candidates(_bare(actions)), lookups)
+    parts = explain_with_saved(actions.sparkSession, model_path, features)
+    parts.hint("rebalance", "file_date").write.parquet(output, partitionBy="file_date")
+
+
+@scratch_scope()
 def describe_saved_model(actions: DataFrame, lookups: Lookups, model_path: str) -> DataFrame:
     """The features of a saved model, how well these tables fill them, and its splits on each."""
     model = Ensemble.load(actions.sparkSession, model_path)

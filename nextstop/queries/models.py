@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.actions import is_test, is_train
 from nextstop.functions.days import storage_day_of_text
-from nextstop.models import action_time, experiments, next_action
-from nextstop.models.settings import ACTION_TIME, NEXT_ACTION, Boosting
+from nextstop.models import action_time, experiments, explain, lateness, next_action, replay
+from nextstop.models.settings import ACTION_TIME, NEXT_ACTION, OPEN_BUDGET, Boosting
 from nextstop.models.validation import cross_validate
-from nextstop.operators.joins import lookup
+from nextstop.operators.joins import lookup, union_tables
 from nextstop.operators.ranking import flag_best, highest
 from nextstop.operators.samples import split_waves
 from nextstop.plans.forecast import stage_validation
 from nextstop.queries.common import feature_table, new_stage
 from nextstop.schemas import CANDIDATE, DAY_WAVE
+from nextstop.session import for_each
 from nextstop.sources.inputs import Inputs
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import materialize, scratch_scope
 
 
 def classifier_oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def classifier_ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's train and validation AUC after every tree, and each fold's best."""
     training = next_action.classifier_training_set(feature_table(spark, data_dir))
-    validation = cross_validate(training, NEXT_ACTION, Boosting.of(spark), trace_train=True)
+    validation = cross_validate(training, NEXT_ACTION, Boosting.of(spark), trace=True)
     return validation.learning_curve()
 
 
@@ -103,7 +104,7 @@ def regressor_oof_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def regressor_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time model's train and validation error after every tree, and each fold's best."""
     training = action_time.time_training_set(_true_next_actions(spark, data_dir))
-    validation = cross_validate(training, ACTION_TIME, Boosting.of(spark), trace_train=True)
+    validation = cross_validate(training, ACTION_TIME, Boosting.of(spark), trace=True)
     return validation.learning_curve()
 
 
@@ -115,6 +116,61 @@ def predict_seconds_to_next_action(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def train_until_stalled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each fold of both models stops by itself, after 50 rounds that bring no gain.
+
+    There is no budget to speak of. The fold models are saved as they were in their best rounds.
+    """
+    boosting, stage = Boosting(max_rounds=OPEN_BUDGET), new_stage(spark)
+
+    @scratch_scope()
+    def train(name: str) -> DataFrame:
+        if name == "classifier":
+            validation = next_action.validate_classifier(feature_table(spark, data_dir), boosting)
+        else:
+            training = action_time.time_training_set(_true_next_actions(spark, data_dir), boosting)
+            validation = cross_validate(training, ACTION_TIME, boosting)
+        validation.model.save(stage.path(name))
+        return validation.stops().select(F.lit(name).alias("model"), "*")
+
+    return union_tables(*for_each(spark, train, ["classifier", "regressor"]))
+
+
+def explain_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open wave's best score, split into the Shapley contributions of the twelve features."""
+    path, features = new_stage(spark).path("model"), feature_table(spark, data_dir)
+    with scratch_scope():
+        next_action.train_and_save(features, path, Boosting.of(spark))
+    return explain.explain_with_saved(spark, path, features.where(is_test()))
+
+
+def replay_finished_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast after every action of every finished wave, by a model that never saw the wave.
+
+    Accuracy and chance by the number of candidates left are staged as `replay_accuracy`.
+    """
+    inputs, stage = Inputs(spark, data_dir), new_stage(spark)
+    with scratch_scope():
+        features = feature_table(spark, data_dir)
+        validation = next_action.validate_classifier(features, Boosting.of(spark))
+        forecasts = replay.replay_waves(inputs.actions, inputs.lookups, validation)
+        replayed = stage.overwrite("replayed_forecasts", forecasts)
+    stage.overwrite("replay_accuracy", replay.accuracy_by_candidates_left(replayed))
+    return replayed
+
+
+def predict_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pending delivery's risk of missing its promise, learned from the finished waves.
+
+    The open waves' risks are staged by day, with the out-of-fold ROC AUC in the table's notes.
+    """
+    inputs = Inputs(spark, data_dir)
+    risks = lateness.predict_late_deliveries(inputs.actions, inputs.lookups, Boosting.of(spark))
+    table = new_stage(spark).table("late_risks", storage_day_of_text(F.col("file_date")))
+    table.overwrite(risks.rows.where(is_test()).drop("late", "fold"), auc=risks.auc)
+    return risks.rows
+
+
 def _true_next_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_waves(Inputs(spark, data_dir).actions.where(is_train()))
     return materialize(split.where("target = 1").select(*CANDIDATE, "action_type", "expect_time"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextstop.models.settings import Boosting
 from nextstop.queries.common import feature_table
 from nextstop.routing import greedy, learned, missing_legs, shortest
 from nextstop.sources.inputs import Inputs
@@ -24,7 +25,7 @@ def shortest_remaining_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_route_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and time of all pending stops, from applying both models step by step."""
     inputs = Inputs(spark, data_dir)
-    models = learned.RouteModels.train(feature_table(spark, data_dir))
+    models = learned.RouteModels.train(feature_table(spark, data_dir), Boosting.of(spark))
     return learned.model_route(inputs.actions, inputs.lookups, models)
 
 

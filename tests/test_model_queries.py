@@ -1,18 +1,23 @@
 """The learned queries: one row for everything they cover, and quality on held-out waves."""
 
+import math
 from collections import Counter
 from functools import partial
 from statistics import fmean
 
 import pytest
 
-from nextstop.models.settings import CANDIDATE_FEATURES
-from nextstop.queries import sql
+from nextstop.models.settings import CANDIDATE_FEATURES, ROUNDS_SETTING, Boosting
+from nextstop.queries import models, sql
 from nextstop.queries.catalog import QUERIES
+from nextstop.reports.outcomes import route_accuracy
+from nextstop.routing.learned import RouteModels
 from nextstop.schemas import DAY_WAVE
+from nextstop.sources.inputs import Inputs
 from nextstop.sources.scratch import materialize
 from tests.support import (
     Database,
+    Stopped,
     assert_same_rows,
     data_dir,
     grouped,
@@ -24,9 +29,13 @@ WAVE = ", ".join(DAY_WAVE)
 PLACE = "tracking_id, action_type, courier_wave_start_lng, courier_wave_start_lat"
 TEST_CANDIDATES = "FROM candidates WHERE dataset = 'test'"
 TIME_LABELS = "FROM candidates WHERE target = 1 AND expect_time > 0"
+FEATURE_NAMES = f"(SELECT unnest({list(CANDIDATE_FEATURES)}) AS feature)"
 
 CHECKS = {}
 
+# These are checked with the number of boosting rounds that users get.
+AT_FULL_BUDGET = ("predict_next_action", "predict_action_time", "forecast_from_files")
+
 
 def checks(name):
     """Register a check of a query, whose result is in `rows` and in the SQL table `result`."""
@@ -61,6 +70,12 @@ def time_deviation(db):
     return deviation(db.value(f"SELECT list(expect_time) {TIME_LABELS}"))
 
 
+def pairwise_auc(db, score, label, source):
+    rows = f"SELECT {score} AS score, {label} AS label {source}"
+    pairs = f"FROM ({rows}) p, ({rows}) n WHERE p.label AND NOT n.label"
+    return db.value(f"SELECT avg(sign(p.score - n.score) + 1) / 2 {pairs}")
+
+
 def best_rows(rows, best_of):
     """Each fold's row that is marked best, after checking that it is the first best one."""
     folds = grouped(sorted(rows), "fold")
@@ -88,8 +103,7 @@ def scores_are_calibrated_and_separate_the_classes(rows, db):
     assert len(grouped(rows, *DAY_WAVE)) == len(grouped(rows, *DAY_WAVE, "fold"))
     assert all(0 <= row.score <= 1 for row in rows)
     assert abs(db.value("SELECT avg(score - target) FROM result")) < 0.1
-    pairs = "FROM result p, result n WHERE p.target = 1 AND n.target = 0"
-    assert 0.65 <= db.value(f"SELECT avg(sign(p.score - n.score) + 1) / 2 {pairs}") <= 0.99
+    assert 0.65 <= pairwise_auc(db, "score", "target = 1", "FROM result") <= 0.99
 
 
 @checks("classifier_ensemble_scores")
@@ -265,6 +279,50 @@ def routes_visit_every_stop_and_time_never_runs_back(rows, db):
         assert times == (sorted(times) if times[0] > 0 else [times[0], *[None] * len(route)])
 
 
+@checks("explain_next_action")
+def contributions_add_up_to_the_score(rows, db):
+    assert_covers(db, f"{WAVE}, feature", f"FROM (SELECT * {TEST_CANDIDATES}), {FEATURE_NAMES}")
+    [baseline] = {row.baseline for row in rows}
+    for wave in grouped(rows, *DAY_WAVE, "line_id", "score").values():
+        log_odds = baseline + sum(row.contribution for row in wave)
+        assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(wave[0].score, abs=1e-9)
+    sizes = dict(db.rows("SELECT feature, avg(abs(contribution)) FROM result GROUP BY 1"))
+    assert sizes["leg_distance"] > max(sizes["weather_grade"], sizes["courier_level"])
+    assert not db.rows(
+        "SELECT line_id, is_missing FROM result WHERE feature = 'leg_distance' "
+        "EXCEPT SELECT line_id, leg_distance IS NULL FROM feature_rows"
+    )
+
+
+@checks("replay_finished_waves")
+def every_moment_of_every_wave_is_forecast_better_than_by_chance(rows, db):
+    moments = (
+        f"FROM (SELECT {WAVE}, seq AS n_known, line_id AS last_line_id, n - seq AS n_candidates, "
+        "lead(line_id) OVER (PARTITION BY wave_key ORDER BY seq) AS next_line_id "
+        "FROM wave_rows WHERE dataset = 'train' AND n >= 6) WHERE n_candidates > 0"
+    )
+    assert_covers(db, f"{WAVE}, n_known, last_line_id, next_line_id, n_candidates", moments)
+    assert len(grouped(rows, *DAY_WAVE)) == len(grouped(rows, *DAY_WAVE, "fold"))
+    assert fmean(1 / row.n_candidates for row in rows) + 0.1 <= fmean(r.hit for r in rows) < 0.95
+
+
+@checks("predict_late_deliveries")
+def risks_are_calibrated_and_hold_for_the_open_waves(rows, db):
+    deliveries = (
+        "FROM (SELECT *, if(dataset = 'train', (expect_time > promise_time)::INT, NULL) AS late "
+        "FROM candidates JOIN deadlines USING (tracking_id)) WHERE action_type = 'DELIVERY' "
+        "AND promise_time IS NOT NULL AND (dataset = 'test' OR expect_time > 0)"
+    )
+    assert_covers(db, f"line_id, dataset, {WAVE}, tracking_id, promise_time, late", deliveries)
+    assert all(0 <= row.risk <= 1 and (row.fold is None) == (row.late is None) for row in rows)
+    assert len(grouped(rows, *DAY_WAVE)) == len(grouped(rows, *DAY_WAVE, "fold"))
+    assert abs(db.value("SELECT avg(risk - late) FROM result")) < 0.1
+    assert 0.8 <= pairwise_auc(db, "risk", "late = 1", "FROM result") <= 0.99
+    done = f"FROM result JOIN stop_outcomes USING ({WAVE}, tracking_id)"
+    done += " WHERE action_type = 'DELIVERY'"
+    assert pairwise_auc(db, "risk", "done_time > promise_time", done) >= 0.75
+
+
 @checks("stream_next_action_scoring")
 def every_open_wave_has_a_live_forecast(rows, db):
     assert_covers(db, f"{WAVE}, n_candidates, last_line_id", TEST_CANDIDATES)
@@ -286,14 +344,57 @@ def only_better_versions_go_live(rows, db):
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    def run(name):
-        return materialize(QUERIES[name](spark, data_dir("sf0.01")))
+    sessions = {"brief": spark, "full": spark.newSession()}
+    sessions["full"].conf.set(ROUNDS_SETTING, Boosting.max_rounds)
+
+    def run(budget, name):
+        return materialize(QUERIES[name](sessions[budget], data_dir("sf0.01")))
+
+    cases = selected_parameters(request, "case")
+    yield from started({case: partial(run, *case.split(":")) for case in cases})
+
 
-    yield from started({name: partial(run, name) for name in selected_parameters(request, "name")})
+CASES = [f"full:{name}" for name in AT_FULL_BUDGET]
+CASES += [f"brief:{name}" for name in CHECKS if name not in AT_FULL_BUDGET]
 
 
-@pytest.mark.parametrize("name", CHECKS)
-def test_learned_query(results, name):
-    result, db = results[name].result(), Database(data_dir("sf0.01"))
+@pytest.mark.parametrize("case", CASES)
+def test_learned_query(results, case):
+    result, db = results[case].result(), Database(data_dir("sf0.01"))
     db.add("result", result)
-    CHECKS[name](result.collect(), db)
+    CHECKS[case.split(":")[1]](result.collect(), db)
+
+
+@pytest.mark.parametrize("case", ["brief:model_route_rollout"])
+def test_learned_routes_agree_with_the_order_ridden(spark, results, case):
+    inputs = Inputs(spark, data_dir("sf0.01"))
+    scored = route_accuracy(results[case].result(), inputs.actions, inputs.outcomes)
+    assert scored.selectExpr("sum(n_concordant) > sum(n_discordant)").first()[0]
+
+
+def test_learned_routes_take_the_sessions_budget(spark, odd_dir, monkeypatch):
+    def train(features, boosting):
+        raise Stopped(boosting.max_rounds)
+
+    monkeypatch.setattr(RouteModels, "train", train)
+    with pytest.raises(Stopped, match=f"^{spark.conf.get(ROUNDS_SETTING)}$"):
+        QUERIES["model_route_rollout"](spark, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "changes", [{"patience": 2, "learning_rate": 0.5}, pytest.param({}, marks=pytest.mark.slow)]
+)
+def test_every_fold_stops_by_itself_when_its_patience_is_over(spark, monkeypatch, changes):
+    monkeypatch.setattr(models, "Boosting", partial(Boosting, **changes))
+    rows = models.train_until_stalled(spark, data_dir("sf0.01")).collect()
+    db, patience = Database(data_dir("sf0.01")), changes.get("patience", 50)
+    n_waves = db.value("SELECT count(*) FROM candidates WHERE target = 1")
+    n_labels = db.value(f"SELECT count(*) {TIME_LABELS}")
+    classifier, regressor = grouped(sorted(rows), "model").values()
+    for folds, n_held_out, best_of in ((classifier, n_waves, max), (regressor, n_labels, min)):
+        assert [row.fold for row in folds] == [0, 1, 2, 3, 4]
+        assert sum(row.n_waves for row in folds) == n_held_out
+        assert all(row.last_round == row.best_round + patience > patience for row in folds)
+        assert all(row.best_metric == best_of(row[-3:]) for row in folds)
+    assert 0.65 <= fmean(row.best_metric for row in classifier) <= 0.99
+    assert fmean(row.best_metric for row in regressor) <= 1.15 * time_deviation(db)

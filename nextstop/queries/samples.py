@@ -10,10 +10,12 @@ from nextstop.operators import features, folds, samples
 from nextstop.operators.encoding import Vocabulary, label_encode, text_columns
 from nextstop.operators.joins import lookup
 from nextstop.operators.ordering import head_rows
+from nextstop.operators.track_records import track_records
 from nextstop.plans.forecast import FEATURES, HISTORY, stage_samples
 from nextstop.queries.common import feature_rows, new_stage
 from nextstop.schemas import CANDIDATE, DAY_WAVE, STOP, TRAIN, WAVE
 from nextstop.sources.inputs import Inputs
+from nextstop.sources.scratch import scratch_scope
 
 
 def build_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +50,15 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_stage(spark).overwrite(FEATURES, rows)
 
 
+def backfill_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's shop, area and courier delays as they stood at the time of its forecast."""
+    inputs, stage = Inputs(spark, data_dir), new_stage(spark)
+    with scratch_scope():
+        candidates = samples.candidates_with_state(inputs.actions)
+        records = track_records(candidates, inputs.actions, inputs.orders)
+        return stage.overwrite("track_records", records)
+
+
 def encode_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's numeric input: the allowed features only, with text replaced by codes."""
     rows = feature_rows(spark, data_dir).select("line_id", "dataset", "target", *CANDIDATE_FEATURES)

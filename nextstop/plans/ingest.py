@@ -1,30 +1,37 @@
 """Load daily files into staged tables, with bad lines in `quarantine/<entity>`.
 
 With `keep_undeclared`, columns that the schema does not name are staged too, in one column of
-JSON text. A file that Spark cannot read because of its name is quarantined without a line number.
+JSON text. Files load whatever their names are. Only on a file system that Arrow cannot reach is a
+name that Spark skips quarantined instead, without a line number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextstop.functions.actions import all_present, wave_key
+from nextstop.functions.days import file_date
+from nextstop.operators.joins import union_tables
 from nextstop.operators.ordering import OrderedGroups, position
 from nextstop.schemas import ACTION, COURIER, DISTANCE, ORDER, WAVE, Entity
-from nextstop.session import small_frame
+from nextstop.session import small_frame, together
 from nextstop.sources.daily_files import (
     PLACE,
     UNDECLARED,
     UNREADABLE_NAME,
+    data_files,
     path_dataset,
+    path_entity,
     scan_daily,
     unreadable_files,
     with_undeclared_columns,
 )
+from nextstop.sources.scratch import scratch_scope
 from nextstop.sources.tables import Stage
 
 ACTION_LINES = "action_lines"
@@ -32,6 +39,7 @@ ACTIONS = "actions"
 ORDERS = "orders"
 DISTANCES = "distances"
 COURIERS = "couriers"
+FILES = "files"
 
 # Later rosters also name the vehicle; it is null for the days before.
 COURIER_WITH_VEHICLE = COURIER.extended(vehicle="string")
@@ -40,12 +48,51 @@ COURIER_WITH_VEHICLE = COURIER.extended(vehicle="string")
 Roots = Mapping[str, str]
 
 
+def ingest_all(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> None:
+    """Stage every file of all four entities, and in `FILES` the paths of those that were found."""
+    loads = (ingest_actions, ingest_orders, ingest_distances, ingest_couriers)
+    together(
+        stage.spark,
+        partial(stage.overwrite, FILES, data_files(stage.spark, roots)),
+        *[partial(load, roots, stage, keep_undeclared) for load in loads],
+    )
+
+
+def file_accounts(stage: Stage) -> DataFrame:
+    """Per file of `ingest_all`, what the staged tables hold of it.
+
+    `n_good` lines were loaded and `n_bad` quarantined. `line_no_sum` is a checksum of the loaded
+    lines' numbers, and `n_null` counts their empty or absent values in the declared columns.
+    """
+    parts = [stage.read(FILES)]
+    tables = {ACTIONS: ACTION, ORDERS: ORDER, DISTANCES: DISTANCE, COURIERS: COURIER}
+    for table, entity in tables.items():
+        n_null = " + ".join(f"int({name} IS NULL)" for name in entity.columns)
+        parts.append(stage.read(table).selectExpr(*PLACE, f"{n_null} AS n_null"))
+        bad = stage.read(f"quarantine/{entity.name}")
+        parts.append(bad.selectExpr("file_path", "line_no AS bad_line_no"))
+    named = union_tables(*parts).groupBy("file_path").agg(
+        F.count("line_no").alias("n_good"),
+        F.count("bad_line_no").alias("n_bad"),
+        F.expr("coalesce(sum(line_no), 0) AS line_no_sum"),
+        F.expr("coalesce(sum(n_null), 0) AS n_null"),
+    )
+    return named.select(
+        "file_path",
+        path_dataset().alias("dataset"),
+        path_entity().alias("entity"),
+        file_date(F.col("file_path")).alias("file_date"),
+        *named.columns[1:],
+    )
+
+
 def ingest_action_lines(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
     """Stage the actions with their `dataset`, ordered only by their place in the files."""
     dataset = path_dataset()
     return ingest_entity(roots, stage, ACTION, ACTION_LINES, keep_undeclared, dataset=dataset)
 
 
+@scratch_scope()
 def ingest_actions(roots: Roots, stage: Stage, keep_undeclared: bool = False) -> DataFrame:
     """Stage the actions with their `dataset` and with `seq`, their place in the wave."""
     lines = ingest_action_lines(roots, stage, keep_undeclared)
@@ -70,6 +117,7 @@ def ingest_couriers(roots: Roots, stage: Stage, keep_undeclared: bool = True) ->
     return ingest_entity(roots, stage, COURIER_WITH_VEHICLE, COURIERS, keep_undeclared)
 
 
+@scratch_scope()
 def ingest_entity(
     roots: Roots, stage: Stage, entity: Entity, table: str, keep_undeclared: bool, **keys: Column
 ) -> DataFrame:

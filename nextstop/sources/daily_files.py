@@ -25,6 +25,8 @@ from nextstop.schemas import DATASETS, ENTITIES, Entity
 from nextstop.session import small_frame
 from nextstop.sources.filesystem import Location
 from nextstop.sources.scratch import materialize
+from nextstop.sources.skipped_files import CHECKSUM_NAME, SKIPPED_NAME, read_skipped_files
+from nextstop.sources.text_files import list_files
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +37,6 @@ UNREADABLE_NAME = "unreadable_name"
 # A JSON object of the fields that a line has beyond its entity's columns.
 UNDECLARED = "undeclared"
 
-# Spark skips names like these as unfinished, or cannot open them.
-UNREADABLE = re.compile(r"\A[_.]|\._COPYING_\Z|:")
-
 # Any other name than these is laid out as `=<name>=`, with `%` and `:` percent-encoded.
 PLAIN_NAME = r"\A[A-Za-z0-9][^:]*\.txt\z"
 
@@ -73,24 +72,41 @@ def with_readable_names(file_lines: DataFrame) -> DataFrame:
     return file_lines.withColumn("file_path", path)
 
 
-def unreadable_files(spark: SparkSession, roots: Mapping[str, str], entity: Entity) -> list[str]:
-    """The paths in an entity's folders that a scan leaves out, each with a warning."""
+def unreadable_files(
+    spark: SparkSession, roots: Mapping[str, str], entity: Entity, by_stream: bool = False
+) -> list[str]:
+    """The paths that are left out because Spark skips their names, each with a warning.
+
+    A stream leaves them all out. A load does so only in folders that Arrow cannot reach.
+    """
     paths = [
-        f"{dataset}/{entity.name}/{name}"
-        for dataset, root in roots.items()
-        for name in filter(UNREADABLE.search, (Location(spark, root) / entity.name).names())
+        f"{label}/{name}"
+        for label, folder in _folders(spark, roots, [entity]).items()
+        if by_stream or not folder.arrow_reaches()
+        for name in _skipped_names(folder)
     ]
     for path in paths:
         log.warning("not loaded, as Spark cannot read a file of this name: %s", path)
     return paths
 
 
+def data_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
+    """The `file_path` of every file in the entities' folders, empty ones included."""
+    found = [
+        list_files(spark, root).select(F.concat(F.lit(f"{dataset}/"), "path").alias("file_path"))
+        for dataset, root in roots.items()
+    ]
+    is_checksum = F.substring_index("file_path", "/", -1).rlike(rf"\A{CHECKSUM_NAME.pattern}\z")
+    files = union_tables(*found).where(is_data_file() & ~is_checksum)
+    return files.select(_unescaped(F.col("file_path")).alias("file_path"))
+
+
 def scan_folder(
     reader: DataFrameReader | DataStreamReader, folder: Location, label: str
 ) -> DataFrame:
     """The raw lines of the files directly in `folder`, which go by `<label>/<name>`.
 
-    That leaves out the `unreadable_files`.
+    That leaves out the names that Spark skips; see `scan_skipped`.
     """
     encoded_name = F.col("_metadata.file_name")
     address = folder.uri.split(":", 1)[1].lstrip("/")
@@ -103,6 +119,12 @@ def scan_folder(
     )
 
 
+def scan_skipped(folder: Location, label: str) -> DataFrame:
+    """`scan_folder` for the files that it leaves out."""
+    path = F.concat(F.lit(f"{label}/"), "encoded_name").alias("encoded_path")
+    return read_skipped_files(folder).select(path, "split_start", "line_text")
+
+
 def no_lines(spark: SparkSession) -> DataFrame:
     """What `scan_folder` gives where there are no files."""
     return small_frame(spark, [], "encoded_path string, split_start bigint, line_text string")
@@ -163,12 +185,11 @@ class TextFiles:
     ) -> TextFiles:
         """From the entities' folders under each dataset's root. Missing folders hold no lines."""
         _pin_file_splits(spark)
-        scans = [
-            scan_folder(spark.read, folder, f"{dataset}/{entity.name}")
-            for dataset, root in roots.items()
-            for entity in entities
-            if (folder := Location(spark, root) / entity.name).exists()
-        ]
+        scans = []
+        for label, folder in _folders(spark, roots, entities).items():
+            scans.append(scan_folder(spark.read, folder, label))
+            if _skipped_names(folder) and folder.arrow_reaches():
+                scans.append(scan_skipped(folder, label))
         return cls.from_scan(union_tables(*scans) if scans else no_lines(spark))
 
 
@@ -238,6 +259,22 @@ def with_inferred_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: numbers[name] for name, fit in zip(names, all_fit) if fit})
 
 
+def _folders(
+    spark: SparkSession, roots: Mapping[str, str], entities: Sequence[Entity]
+) -> dict[str, Location]:
+    """The entities' folders that exist, by `<dataset>/<entity>`."""
+    return {
+        f"{dataset}/{entity.name}": folder
+        for dataset, root in roots.items()
+        for entity in entities
+        if (folder := Location(spark, root) / entity.name).exists()
+    }
+
+
+def _skipped_names(folder: Location) -> list[str]:
+    return list(filter(SKIPPED_NAME.search, folder.names()))
+
+
 def _renamed(path: Column, name: Column) -> Column:
     return F.concat(F.substring_index(path, "/", 2), F.lit("/"), name)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
@@ -38,6 +39,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def arrow_reaches(self) -> bool:
+        """Whether tasks can open this folder through `arrow_file_system`."""
+        try:
+            files, path = arrow_file_system(self.uri)
+            return files.get_file_info(path).type == FileType.Directory
+        except (OSError, pa.ArrowException):
+            return False
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():

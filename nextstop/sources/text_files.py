@@ -51,7 +51,7 @@ def write_text_files(
     work = OwnFolder(target, "_writing")
     work.make_folder()
     try:
-        if _arrow_reaches(work):
+        if work.arrow_reaches():
             return _write_with_arrow(lines, order, header, work)
         return _write_and_rename(lines, order, header, work, target)
     finally:
@@ -90,7 +90,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     root = Location(spark, folder)
     if not root.exists():
         return small_frame(spark, [], "path string")
-    if not _arrow_reaches(root):
+    if not root.arrow_reaches():
         found = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
         return found.select(F.substr("path", F.lit(len(unquote(root.uri)) + 2)).alias("path"))
     listing = partial(_list, root.uri)
@@ -146,14 +146,6 @@ def _plain_path(file_path: str) -> str:
     return file_path
 
 
-def _arrow_reaches(folder: Location) -> bool:
-    try:
-        files, path = arrow_file_system(folder.uri)
-        return files.get_file_info(path).type == FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def _encoded(file_path: str, content: bytes) -> bytes:
     """Gzip members can be concatenated, so every piece is compressed by itself."""
     return gzip.compress(content, mtime=0) if file_path.endswith(GZIP_SUFFIX) else content

@@ -30,7 +30,7 @@ def watch_action_folders(
 
     Files already there that Spark cannot read because of their names are warned about.
     """
-    unreadable_files(spark, roots, ACTION)
+    unreadable_files(spark, roots, ACTION, by_stream=True)
     streams = []
     for dataset, root in roots.items():
         folder = Location(spark, root) / ACTION.name

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.functions.days import file_date
+from nextstop.operators.joins import union_tables
 from nextstop.schemas import ACTION
 from nextstop.session import small_frame
 from nextstop.sources.filesystem import Location
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import materialize, scratch_scope
 from nextstop.sources.text_files import GZIP_SUFFIX, write_csv_files
 
 COMPRESSED_FOLDER = "compressed"
@@ -25,12 +26,12 @@ RESULT = ACTION.extended(expect_time="double")
 
 @dataclass(frozen=True)
 class ResultFiles:
-    """The files that one run wrote into `folder`."""
+    """The files that one run wrote into `folder`, and those in which a value spans lines."""
 
     spark: SparkSession
     folder: str
     names: list[str]
-    has_line_breaks: bool
+    multi_line_names: frozenset[str]
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> ResultFiles:
@@ -38,20 +39,34 @@ class ResultFiles:
         location = Location(spark, folder)
         if not location.exists():
             raise FileNotFoundError(f"no result folder at {folder}")
-        return cls(spark, folder, list(filter(RESULT_NAME.fullmatch, location.names())), True)
+        names = list(filter(RESULT_NAME.fullmatch, location.names()))
+        if not names:
+            return cls(spark, folder, names, frozenset())
+        # A line with an odd number of quotes ends inside a value.
+        lines = spark.read.text([f"{folder}/{name}" for name in names], lineSep="\n")
+        unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+        spanning = unclosed.select("_metadata.file_name").distinct().collect()
+        return cls(spark, folder, names, frozenset(name for (name,) in spanning))
 
     def read(self) -> DataFrame:
-        """The rows as a consumer sees them, after `file_name` and the `file_date` it gives."""
+        """The rows as a consumer sees them, after `file_name` and the `file_date` it gives.
+
+        A file is split among tasks unless one of its values spans lines.
+        """
         if not self.names:
             return small_frame(self.spark, [], f"file_name string, file_date string, {RESULT.ddl}")
-        # A file is split among tasks unless one of its values spans lines.
+        kinds = {name in self.multi_line_names for name in self.names}
+        return union_tables(*map(self._read_kind, kinds))
+
+    def _read_kind(self, multi_line: bool) -> DataFrame:
+        names = [name for name in self.names if (name in self.multi_line_names) == multi_line]
         rows = self.spark.read.csv(
-            [f"{self.folder}/{name}" for name in self.names],
+            [f"{self.folder}/{name}" for name in names],
             schema=RESULT.ddl,
             header=True,
             escape='"',
             lineSep="\n",
-            multiLine=self.has_line_breaks,
+            multiLine=multi_line,
             mode="FAILFAST",
         )
         name = F.col("_metadata.file_name")
@@ -63,29 +78,24 @@ def result_folder(output_root: str, mae: float) -> str:
     return f"{output_root}/{int(mae)}"
 
 
+@scratch_scope()
 def write_daily(results: DataFrame, folder: str, compressed_copy: bool = False) -> ResultFiles:
     """Write `action_<file_date>.txt` for each day with results, replacing that day's file.
 
-    With `compressed_copy`, gzip copies of the files go to the subfolder `compressed`. Once there
-    are such copies, every run keeps them current. The library removes no file of an earlier run,
-    so a run that would leave one behind is refused before it writes anything.
+    Files of other days stay as they are. With `compressed_copy`, gzip copies of this run's files go
+    to the subfolder `compressed`. A copy that is already there is always kept current.
     """
-    spark = results.sparkSession
+    spark, path = results.sparkSession, F.col("file_path")
     name = F.concat(F.lit(f"{ACTION.name}_"), "file_date", F.lit(".txt"))
     rows = materialize(results.select(name.alias("file_path"), *ACTION.columns))
     breaks = F.count_if(F.col("action_type").contains("\n"))
-    breaks_by_file = dict(rows.groupBy("file_path").agg(breaks).collect())
-
-    target = Location(spark, folder)
-    copies = [name.removesuffix(GZIP_SUFFIX) for name in (target / COMPRESSED_FOLDER).names()]
-    earlier = set(filter(RESULT_NAME.fullmatch, [*target.names(), *copies]))
-    if stale := sorted(earlier - breaks_by_file.keys()):
-        raise FileExistsError(
-            f"{folder} holds results for days that this run lacks: {', '.join(stale)}. "
-            "Remove them and any compressed copies, or write to another folder."
-        )
-    if compressed_copy or earlier.intersection(copies):
-        copy = F.concat(F.lit(f"{COMPRESSED_FOLDER}/"), "file_path", F.lit(GZIP_SUFFIX))
-        rows = rows.withColumn("file_path", F.explode(F.array("file_path", copy)))
+    breaks_by_file = dict(rows.groupBy(path).agg(breaks).collect())
+
+    copies = (Location(spark, folder) / COMPRESSED_FOLDER).names()
+    copied = [name for name in breaks_by_file if compressed_copy or name + GZIP_SUFFIX in copies]
+    copy = F.concat(F.lit(f"{COMPRESSED_FOLDER}/"), path, F.lit(GZIP_SUFFIX))
+    paths = F.when(path.isin(copied), F.array(path, copy)).otherwise(F.array(path))
+    rows = rows.withColumn("file_path", F.explode(paths))
     write_csv_files(rows, folder, list(ACTION.columns), order=["courier_id", "wave_index"])
-    return ResultFiles(spark, folder, sorted(breaks_by_file), any(breaks_by_file.values()))
+    spanning = frozenset(filter(breaks_by_file.get, breaks_by_file))
+    return ResultFiles(spark, folder, sorted(breaks_by_file), spanning)

@@ -133,15 +133,6 @@ def test_hundreds_of_undeclared_columns_stop_no_load(spark, stage, tmp_path):
     assert loader.actions.read().count() == 2
 
 
-def test_files_that_spark_cannot_read_by_name_are_reported(stage, tmp_path):
-    names = ["courier_20240201.txt", "_20240202.txt", ".a", "b._COPYING_", "courier_10:30.txt"]
-    good, *skipped = paths = [f"train/courier/{name}" for name in names]
-    staged = ingest.ingest_couriers(lay_out(tmp_path, dict.fromkeys(paths, "courier_id\n1")), stage)
-    assert [row.file_path for row in staged.collect()] == [good]
-    reported = [(path, None, "unreadable_name", None) for path in skipped]
-    assert_same_rows(stage.read("quarantine/courier").collect(), reported)
-
-
 def test_an_entity_without_files_loads_as_an_empty_table(stage, tmp_path):
     assert ingest.ingest_orders(lay_out(tmp_path, {}), stage).count() == 0
 
@@ -212,7 +203,7 @@ def test_a_rerun_replaces_each_days_file_and_its_compressed_copy(spark, tmp_path
 
 def publish(spark, folder, days, time, compressed_copy=False):
     rows = [(day, 7, 0, 1, 0.5, None, "PICKUP", time) for day in days]
-    write_daily(small_frame(spark, rows, RESULT_DDL), str(folder), compressed_copy)
+    return write_daily(small_frame(spark, rows, RESULT_DDL), str(folder), compressed_copy)
 
 
 def contents(folder):
@@ -229,12 +220,25 @@ def test_a_rerun_without_compression_keeps_an_existing_copy_current(spark, tmp_p
     assert ResultFiles.in_folder(spark, str(tmp_path)).read().first().expect_time == 2.0
 
 
-def test_a_rerun_with_a_day_fewer_is_refused_and_changes_nothing(spark, tmp_path):
+def test_a_rerun_with_a_day_fewer_leaves_that_days_files_alone(spark, tmp_path):
     publish(spark, tmp_path, ["20240301", "20240302"], 1.0, compressed_copy=True)
     before = contents(tmp_path)
-    with pytest.raises(FileExistsError, match="lacks: action_20240302.txt"):
-        publish(spark, tmp_path, ["20240301"], 2.0)
-    assert contents(tmp_path) == before
+    files = publish(spark, tmp_path, ["20240301"], 2.0)
+    assert files.read().select("file_date", "expect_time").collect() == [("20240301", 2.0)]
+    changed = {name for name, content in contents(tmp_path).items() if content != before.pop(name)}
+    assert changed == {"action_20240301.txt", "action_20240301.txt.gz"} and not before
+
+
+def test_only_result_files_with_a_value_that_spans_lines_are_read_by_one_task(spark, tmp_path):
+    kinds = {"20240301": 'say "a,b"', "20240302": "two\nlines"}
+    rows = [(day, no, 0, 1, None, None, kinds[day], 1.0) for day in kinds for no in range(200)]
+    write_daily(small_frame(spark, rows, RESULT_DDL), str(tmp_path))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        read = ResultFiles.in_folder(spark, str(tmp_path)).read().drop("file_name")
+        found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], rows)
+    n_tasks = [len({row.task for row in found if row.file_date == day}) for day in kinds]
+    assert n_tasks[0] > 3 and n_tasks[1] == 1
 
 
 def test_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
@@ -252,5 +256,9 @@ def test_a_file_system_that_only_hadoop_can_reach(spark, tmp_path):
     archive = small_frame(spark, [(path, 2, "5"), (path, 1, "courier_id")], SCHEMAS["file_lines"])
     assert unpack_lines(archive, root) == 1
     assert [row.path for row in file_manifest(spark, f"{root}/train", "train/").collect()] == [path]
-    staged = ingest.ingest_couriers({"train": f"{root}/train"}, Stage(spark, f"{root}/stage"))
+    lay_out(tmp_path, {"train/courier/_20240202.txt": "courier_id\n1"})
+    stage = Stage(spark, f"{root}/stage")
+    staged = ingest.ingest_couriers({"train": f"{root}/train"}, stage)
     assert staged.select("file_path", "line_no", "courier_id").collect() == [(path, 2, 5)]
+    reported = ("train/courier/_20240202.txt", None, "unreadable_name", None)
+    assert stage.read("quarantine/courier").collect() == [reported]

@@ -15,6 +15,7 @@ from nextstop.operators.joins import lookup
 from nextstop.operators.ordering import annotate_groups, group_min, position
 from nextstop.reports.outcomes import WAVE_STOP, stop_outcomes
 from nextstop.schemas import ACTION, DAY_WAVE
+from nextstop.sources.scratch import materialize, scratch_scope
 from nextstop.sources.tables import Stage
 from nextstop.sources.text_files import write_csv_files
 
@@ -25,18 +26,26 @@ class OpenWaves:
     def __init__(self, stage: Stage) -> None:
         self.table = stage.table("open_waves", storage_day_of_text(F.col("file_date")))
 
+    @scratch_scope()
     def store(self, actions: DataFrame) -> None:
-        """Add the test waves of days that are not stored yet."""
-        rows = actions.where(is_test() & in_wave() & ~self.table.day.isin(self.table.days()))
-        unreported = rows.select(
+        """Add the lines of test waves that are not stored yet, also late ones of a stored day.
+
+        Reports are not kept. For a line that arrives after its report, merge that report again.
+        """
+        unreported = actions.where(is_test() & in_wave()).select(
             "line_id",
             "file_date",
             *ACTION.columns,
             is_pending().alias("was_pending"),
             F.lit(None).cast("long").alias("report_id"),
         )
-        self.table.append(_in_riding_order(unreported))
+        known = self.table.read_like(unreported, self.table.days_of(unreported))
+        new = materialize(unreported.join(known.select("line_id"), "line_id", "left_anti"))
+        days = self.table.days_of(new)
+        stored = self.table.read_like(new, days).select(new.columns)
+        self.table.replace_days(_in_riding_order(stored.unionByName(new)), days)
 
+    @scratch_scope()
     def merge(self, reports: DataFrame) -> None:
         """Apply a batch of reports. Those of unknown waves and stops are ignored."""
         days = self.table.days_of(reports) & self.table.days()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextstop.functions.actions import is_pending
 from nextstop.plans.closing import OpenWaves
 from nextstop.queries.common import new_stage
 from nextstop.reports.baselines import nearest_stop_forecast
@@ -29,9 +28,8 @@ def forecast_accuracy_on_outcomes(spark: SparkSession, data_dir: str) -> DataFra
 def route_accuracy_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per open wave, how well the greedy route agrees with the order that the courier rode."""
     inputs = Inputs(spark, data_dir)
-    stops = inputs.actions.where(is_pending()).select("line_id", *STOP)
-    routes = greedy_route(inputs.actions, inputs.distances).join(stops, "line_id")
-    return route_accuracy(routes, inputs.outcomes)
+    routes = greedy_route(inputs.actions, inputs.distances)
+    return route_accuracy(routes, inputs.actions, inputs.outcomes)
 
 
 def close_waves_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,16 @@ def forecast_accuracy(result_folder: str, actions: DataFrame, reports: DataFrame
     return with_rows_for(report, file_date=[ALL])
 
 
-def route_accuracy(routes: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per wave, how well the `step_no` order of any table of stops agrees with the order ridden.
+def route_accuracy(routes: DataFrame, actions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per wave, how well the `step_no` order of any table of routes agrees with the order ridden.
 
-    Only stops with an outcome count, each at its first step. `agreement` is Goodman and Kruskal's
-    gamma, from -1 to 1. `n_right_start` counts the stops before the first one out of place.
+    A step names its stop, or else the `line_id` of its pending row in `actions`. Only stops with an
+    outcome count, each at its first step. `agreement` is Goodman and Kruskal's gamma, from -1 to 1.
+    `n_right_start` counts the stops before the first one out of place.
     """
+    if not set(WAVE_STOP) <= set(routes.columns):
+        stops = actions.where(is_pending()).select("line_id", *WAVE_STOP)
+        routes = routes.select("line_id", "step_no").join(stops, "line_id")
     first_steps = routes.groupBy(*WAVE_STOP).agg(F.min("step_no").alias("step_no"))
     kept = lookup(first_steps, stop_outcomes(reports), WAVE_STOP, "inner")
     kept = annotate_groups(kept, DAY_WAVE, ["step_no"], forecast=position(), n=group_size())

@@ -8,7 +8,8 @@ from statistics import fmean
 from nextstop import cli
 from nextstop.plans.closing import OpenWaves
 from nextstop.queries import outcomes, routes, sql
-from nextstop.schemas import DAY_WAVE
+from nextstop.reports.outcomes import route_accuracy
+from nextstop.schemas import DAY_WAVE, STOP
 from nextstop.session import small_frame
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.results import RESULT, write_daily
@@ -37,6 +38,15 @@ def test_route_accuracy_equals_a_count_over_all_pairs(spark, strained, odd_dir):
     assert_same_rows(outcomes.route_accuracy_on_outcomes(strained, odd_dir).collect(), expected)
 
 
+def test_the_result_of_another_route_job_is_scored_as_it_is(spark, odd_dir):
+    inputs, steps = Inputs(spark, odd_dir), routes.shortest_remaining_route(spark, odd_dir)
+    named = steps.join(inputs.actions.select("line_id", *STOP), "line_id").drop("line_id")
+    by_line, by_stop = (
+        route_accuracy(table, inputs.actions, inputs.outcomes).collect() for table in (steps, named)
+    )
+    assert by_line and sorted(by_line) == sorted(by_stop)
+
+
 def test_any_result_folder_can_be_scored(spark, tmp_path, capsys):
     def stop(courier, order, **more):
         wave = dict(dataset="test", file_date="20240301", courier_id=courier, wave_index=0)
@@ -53,10 +63,10 @@ def test_any_result_folder_can_be_scored(spark, tmp_path, capsys):
     assert capsys.readouterr().out.split()[-7:] == ["all", "3", "2", "1", "0.5", "2", "50.0"]
 
 
-def test_waves_close_alike_in_any_batches_and_are_released_as_ridden(spark, odd_dir, tmp_path):
+def test_waves_close_alike_in_any_batches_of_lines_and_reports(spark, odd_dir, tmp_path):
     inputs, stage = Inputs(spark, odd_dir), ShakyStage(spark, str(tmp_path / "stage"))
     with suppress(Stopped):
-        OpenWaves(stage).store(inputs.actions)
+        OpenWaves(stage).store(inputs.actions.where("line_id % 2 = 0"))
     OpenWaves(stage).merge(inputs.outcomes.where("report_id > 500"))
     cli.main(["close", *options(data=odd_dir, stage=stage.root, output=tmp_path / "train")])
 

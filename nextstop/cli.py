@@ -9,12 +9,15 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from nextstop.functions.actions import is_test
+from nextstop.models.lateness import predict_late_deliveries
 from nextstop.models.settings import OPEN_BUDGET, Boosting
 from nextstop.operators.samples import SplitRule, on_days
-from nextstop.plans import forecast, incremental, training
+from nextstop.plans import forecast, incremental, ingest, training
 from nextstop.plans.closing import OpenWaves
 from nextstop.queries.catalog import QUERIES
 from nextstop.reports.outcomes import forecast_accuracy
+from nextstop.schemas import TEST, TRAIN
 from nextstop.session import build_session
 from nextstop.sources.inputs import SCHEMAS, Inputs
 from nextstop.sources.tables import FORMAT_OPTIONS, Stage
@@ -29,6 +32,7 @@ SWITCHES = {
     "derived_features": "also learn from deadline slack and from pickup-before-delivery",
     "relative_time": "time each action from the courier's last known one",
     "compressed_copy": "also write the result files with gzip",
+    "unique_lookups": "fail if repeated distance, order or courier rows multiply a candidate",
 }
 
 # How each table takes in a batch of whole days, and the input tables that make up the batch.
@@ -63,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    settings = replace(_settings(arguments), split=SplitRule(arguments.ratio))
+    staging = {"split": SplitRule(arguments.ratio), "distance_buckets": arguments.distance_buckets}
+    settings = replace(_settings(arguments), **staging)
     folders = arguments.train, arguments.test, arguments.output, arguments.stage
     _report(forecast.forecast_from_files(spark, *folders, settings))
 
@@ -75,7 +80,21 @@ def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = Inputs(spark, arguments.data, arguments.all_columns)
-    forecast.stage_tables(inputs, Stage(spark, arguments.stage, arguments.stage_format))
+    stage = Stage(spark, arguments.stage, arguments.stage_format)
+    forecast.stage_tables(inputs, stage, distance_buckets=arguments.distance_buckets)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    stage = Stage(spark, arguments.stage)
+    ingest.ingest_all({TRAIN: arguments.train, TEST: arguments.test}, stage)
+    accounts = stage.overwrite("file_accounts", ingest.file_accounts(stage))
+    totals = accounts.selectExpr("count(*)", "sum(n_good)", "sum(n_bad)").fillna(0).first()
+    print("{} files: {} lines loaded, {} quarantined".format(*totals))
+
+
+def _counts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    names = [*forecast.STAGED_INPUTS, *forecast.STEPS]
+    forecast.staged_counts(Stage(spark, arguments.stage), names).show()
 
 
 def _features(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -93,6 +112,19 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     training.score_from_tables(inputs.actions, inputs.lookups, arguments.model, arguments.output)
 
 
+def _explain(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs = Inputs(spark, arguments.data, all_columns=True)
+    training.explain_from_tables(inputs.actions, inputs.lookups, arguments.model, arguments.output)
+
+
+def _late_risks(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inputs = Inputs(spark, arguments.data)
+    risks = predict_late_deliveries(inputs.actions, inputs.lookups, _boosting(arguments))
+    pending = risks.rows.where(is_test()).drop("late", "fold").hint("rebalance", "file_date")
+    pending.write.parquet(arguments.output, partitionBy="file_date")
+    print(f"out-of-fold ROC AUC: {risks.auc}")
+
+
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = Inputs(spark, arguments.data)
     report = forecast_accuracy(arguments.results, inputs.actions, inputs.outcomes)
@@ -165,6 +197,15 @@ def _parser() -> argparse.ArgumentParser:
     formats = argparse.ArgumentParser(add_help=False)
     formats.add_argument("--stage-format", choices=FORMAT_OPTIONS, default="parquet")
 
+    buckets = argparse.ArgumentParser(add_help=False)
+    buckets.add_argument(
+        "--distance-buckets", type=int, default=0, help="stage the distances in so many buckets"
+    )
+
+    roots = argparse.ArgumentParser(add_help=False)
+    roots.add_argument("--train", required=True, help="folder of the finished days")
+    roots.add_argument("--test", required=True, help="folder of the days with open waves")
+
     results = argparse.ArgumentParser(add_help=False, parents=[trees, formats])
     results.add_argument("--output", required=True, help="folder for the result folders")
     for name, meaning in SWITCHES.items():
@@ -186,9 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nextstop", description="Forecast courier actions.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    command = commands.add_parser("forecast", parents=[results], help="daily files to results")
-    command.add_argument("--train", required=True, help="folder of the finished days")
-    command.add_argument("--test", required=True, help="folder of the days with open waves")
+    parents = [roots, results, buckets]
+    command = commands.add_parser("forecast", parents=parents, help="daily files to results")
     command.add_argument("--stage", help="folder that keeps the staged tables, for resume")
     command.add_argument("--ratio", type=float, default=SplitRule.ratio, help="candidate share")
     command.set_defaults(run=_forecast)
@@ -197,7 +237,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stage", required=True, help="folder of the staged tables")
     command.set_defaults(run=_resume)
 
-    command = commands.add_parser("stage", parents=[extended, formats], help="tables to stages")
+    command = commands.add_parser("load", parents=[roots], help="daily files to staged tables")
+    command.add_argument("--stage", required=True, help="folder for the tables and their accounts")
+    command.set_defaults(run=_load)
+
+    command = commands.add_parser("counts", help="show the row counts of staged tables")
+    command.add_argument("--stage", required=True, help="folder of the staged tables")
+    command.set_defaults(run=_counts)
+
+    parents = [extended, formats, buckets]
+    command = commands.add_parser("stage", parents=parents, help="tables to stages")
     command.add_argument("--stage", required=True, help="folder for the five staged inputs")
     command.set_defaults(run=_stage)
 
@@ -214,6 +263,15 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="new folder for the scores, by day")
     command.set_defaults(run=_score)
 
+    command = commands.add_parser("explain", parents=[tables], help="explain a saved classifier")
+    command.add_argument("--model", required=True, help="folder of a model of one booster")
+    command.add_argument("--output", required=True, help="new folder for the contributions, by day")
+    command.set_defaults(run=_explain)
+
+    command = commands.add_parser("late-risks", parents=[tables, trees], help="predict lateness")
+    command.add_argument("--output", required=True, help="new folder for the risks, by day")
+    command.set_defaults(run=_late_risks)
+
     command = commands.add_parser("evaluate", parents=[tables], help="score results by outcomes")
     command.add_argument("--results", required=True, help="a published folder of result files")
     command.set_defaults(run=_evaluate)

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.operators.joins import fits_broadcast, lookup, lookup_all, narrow_to
+from nextstop.functions.actions import quoted
+from nextstop.operators.joins import lookup, lookup_all, narrow_to, sift
 from nextstop.operators.samples import (
     Samples,
     SplitRule,
@@ -69,17 +70,20 @@ def join_last_state(candidates: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(candidates, last_state(history).drop("n_history", "last_line_id"), WAVE)
 
 
-def join_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
+def join_distance(rows: DataFrame, distances: DataFrame, is_bucketed: bool = False) -> DataFrame:
     """Add every measure of the leg from the last stop to the row's own.
 
-    If the wanted legs can be broadcast, they are picked out without a shuffle. Otherwise the
-    exact join is the one shuffle of the distances.
+    The wanted legs are first picked out without a shuffle, by their hashes or by a Bloom filter.
+    If there is room for neither, the exact join is the one shuffle of the distances. Those that are
+    bucketed are never shuffled: the rows go to their buckets.
     """
     per_day = rows_per_date(rows)
-    legs, n_rows = rekey_distance(on_days(distances, per_day)), sum(per_day.values())
-    if fits_broadcast(rows.sparkSession, n_rows):
-        legs = materialize(narrow_to(legs, rows, LEG, n_rows))
-    return _join_payload(rows, legs, LEG, "distance")
+    legs = _with_free_names(rekey_distance(on_days(distances, per_day)), rows, LEG, "distance")
+    sifted = sift(legs, rows, LEG, sum(per_day.values()))
+    if is_bucketed:
+        joined = rows.join((sifted or legs).hint("merge"), list(LEG), "left")
+        return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *legs.columns])))
+    return lookup_all(rows, legs if sifted is None else materialize(sifted), LEG)
 
 
 def join_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def join_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
 
 def join_courier(rows: DataFrame, couriers: DataFrame) -> DataFrame:
     """Add every attribute that the day's roster gives the courier."""
-    return _join_payload(rows, couriers, COURIER_DAY, "courier")
+    return lookup_all(rows, _with_free_names(couriers, rows, COURIER_DAY, "courier"), COURIER_DAY)
 
 
 def join_lookups(stated: DataFrame, lookups: Lookups) -> DataFrame:
@@ -137,11 +141,13 @@ def order_deadlines(orders: DataFrame) -> DataFrame:
 
 
 def _join_all(stated: DataFrame, lookups: Lookups) -> DataFrame:
-    with_leg = join_distance(stated, lookups.distances)
+    with_leg = join_distance(stated, lookups.distances, lookups.is_bucketed)
     return join_courier(join_order(with_leg, lookups.orders), lookups.couriers)
 
 
-def _join_payload(rows: DataFrame, table: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
-    """Join all of a table's columns; one whose name is taken gets the source as a prefix."""
+def _with_free_names(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], source: str
+) -> DataFrame:
+    """A table to join to `rows`; a column whose name is taken gets the source as a prefix."""
     taken = (set(table.columns) & set(rows.columns)) - set(keys)
-    return lookup_all(rows, table.withColumnsRenamed({n: f"{source}_{n}" for n in taken}), keys)
+    return table.withColumnsRenamed({name: f"{source}_{name}" for name in taken})

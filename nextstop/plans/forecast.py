@@ -5,14 +5,15 @@
 
 Each step reads its inputs from the stage folder and writes one table there. A table records
 which versions of its inputs and which settings it was made from, so a restart reuses exactly
-the steps that are finished and still valid.
+the steps that are finished and still valid. Once its table is stored, a step frees all the scratch
+space that it used.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -36,20 +37,21 @@ from nextstop.models.settings import (
     TIME_OF_DAY,
     Boosting,
 )
-from nextstop.operators.encoding import select_features
 from nextstop.operators.features import build_features
 from nextstop.operators.ranking import next_action_rows, with_blocked_flag
 from nextstop.operators.samples import Samples, SplitRule, build_samples
 from nextstop.plans import ingest
 from nextstop.plans.ingest import COURIERS, DISTANCES, ORDERS, Roots, read_loaded
-from nextstop.schemas import TEST, TRAIN
+from nextstop.schemas import ALL, DISTANCE_KEY, TEST, TRAIN
 from nextstop.session import small_frame, together
+from nextstop.sources.buckets import Buckets
+from nextstop.sources.counts import Counts
 from nextstop.sources.daily_files import PLACE
 from nextstop.sources.filesystem import Location
 from nextstop.sources.inputs import Inputs, Lookups
 from nextstop.sources.results import ResultFiles, result_folder, write_daily
-from nextstop.sources.scratch import materialize, scratch_folder
-from nextstop.sources.tables import Stage
+from nextstop.sources.scratch import materialize, scratch_folder, scratch_scope
+from nextstop.sources.tables import Stage, Table
 
 log = logging.getLogger(__name__)
 
@@ -72,6 +74,9 @@ class ForecastSettings:
     features too. `derived_features` also tells the classifier how soon an order is due and
     whether it is picked up yet. `relative_time` times each action from the last known one.
     `stage_format` is that of the tables written, `parquet` or `csv`.
+
+    `unique_lookups` refuses lookups that would multiply a candidate. With `distance_buckets`, the
+    distances are shuffled once when they are staged, and never by the runs that start from there.
     """
 
     split: SplitRule = SplitRule()
@@ -81,6 +86,8 @@ class ForecastSettings:
     relative_time: bool = False
     compressed_copy: bool = False
     stage_format: str = "parquet"
+    unique_lookups: bool = False
+    distance_buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -134,6 +141,7 @@ def forecast_from_stage(
     return publish(stage, output_root, settings)
 
 
+@scratch_scope()
 def stage_files(
     roots: Roots, stage: Stage, settings: ForecastSettings = ForecastSettings()
 ) -> None:
@@ -147,26 +155,41 @@ def stage_files(
         lines = read_loaded(stage, ingest.ACTION_LINES, settings.all_columns)
         return stage_samples(build_samples(lines, settings.split, PLACE), stage)
 
+    def distances() -> None:
+        legs = ingest.ingest_distances(roots, stage, settings.all_columns)
+        if settings.distance_buckets:
+            stage_bucketed_distances(legs, stage, settings.distance_buckets)
+
     together(
         stage.spark,
         samples,
         partial(ingest.ingest_orders, roots, stage),
-        partial(ingest.ingest_distances, roots, stage, settings.all_columns),
+        distances,
         partial(ingest.ingest_couriers, roots, stage, settings.all_columns),
     )
 
 
-def stage_tables(inputs: Inputs, stage: Stage, rule: SplitRule = SplitRule()) -> None:
+@scratch_scope()
+def stage_tables(
+    inputs: Inputs, stage: Stage, rule: SplitRule = SplitRule(), distance_buckets: int = 0
+) -> None:
     """Stage the five inputs of the forecast from typed tables. Parquet lookups are not copied."""
     stage_samples(build_samples(inputs.actions, rule), stage)
     sources = {DISTANCES: "stop_distances", ORDERS: "delivery_orders", COURIERS: "courier_days"}
     for name, source in sources.items():
-        if stage.file_format == "parquet":
+        if name == DISTANCES and distance_buckets:
+            stage_bucketed_distances(inputs.distances, stage, distance_buckets)
+        elif stage.file_format == "parquet":
             stage.table(name).point_to(inputs.path(source), inputs.read(source).schema)
         else:
             stage.overwrite(name, inputs.read(source))
 
 
+def stage_bucketed_distances(distances: DataFrame, stage: Stage, n_buckets: int) -> DataFrame:
+    """Stage the distances in buckets by wave and stops, so that no long wave fills a bucket."""
+    return stage.table(DISTANCES, buckets=Buckets(DISTANCE_KEY, n_buckets)).overwrite(distances)
+
+
 def stage_samples(samples: Samples, stage: Stage) -> Samples:
     """Stage the candidate and history tables, and return them as read back."""
     split_id = uuid.uuid4().hex
@@ -179,6 +202,7 @@ def stage_samples(samples: Samples, stage: Stage) -> Samples:
     )
 
 
+@scratch_scope()
 def stage_features(
     stage: Stage, settings: ForecastSettings = ForecastSettings(), **notes: Any
 ) -> DataFrame:
@@ -188,13 +212,23 @@ def stage_features(
         raise ValueError(f"{CANDIDATES} and {HISTORY} are from different runs; stage them again")
     _require_inputs(stage)
     samples = Samples(candidates.read(), history.read())
-    lookups = Lookups._make(
+    tables = [
         read_loaded(stage, name, settings.all_columns).drop(*PLACE, "wave_key")
         for name in (DISTANCES, ORDERS, COURIERS)
-    )
-    return stage.overwrite(FEATURES, build_features(samples, lookups), **notes)
+    ]
+    lookups = Lookups(*tables, is_bucketed=bool(stage.table(DISTANCES).commit.buckets))
+
+    # Left joins lose no candidate, so every further row comes from a repeated lookup key.
+    def check(counts: Counts) -> None:
+        n_added = counts[ALL] - _n_rows(candidates)
+        log.info("feature rows: %s, of which repeated lookup keys add %d", counts, n_added)
+        if n_added and settings.unique_lookups:
+            raise ValueError(f"repeated lookup keys add {n_added} rows; see lookup_key_conflicts")
+
+    return stage.table(FEATURES).overwrite(build_features(samples, lookups), check, **notes)
 
 
+@scratch_scope()
 def stage_choices(
     stage: Stage, settings: ForecastSettings = ForecastSettings(), **notes: Any
 ) -> DataFrame:
@@ -219,16 +253,18 @@ def stage_next_actions(
     stage: Stage, settings: ForecastSettings = ForecastSettings(), **notes: Any
 ) -> DataFrame:
     """Fetch the candidate row of every chosen id, and fail if that loses or doubles one."""
-    ids = stage.read(NEXT_ACTION_IDS)
-    rows = next_action_rows(ids, stage.read(CANDIDATES))
-    n_ids, counts = together(stage.spark, ids.count, rows.groupBy("dataset").count().collect)
-    n_rows = dict(counts)
-    if sum(n_rows.values()) != n_ids:
-        raise ValueError(f"{n_ids} chosen ids fetched {sum(n_rows.values())} candidate rows")
-    log.info("next actions per dataset: %s", n_rows)
-    return stage.overwrite(NEXT_ACTIONS, rows, n_rows=n_rows, **notes)
+    ids = stage.table(NEXT_ACTION_IDS)
 
+    def check(counts: Counts) -> None:
+        if counts[ALL] != (n_ids := _n_rows(ids)):
+            raise ValueError(f"{n_ids} chosen ids fetched {counts[ALL]} candidate rows")
+        log.info("next actions: %s", counts)
 
+    rows = next_action_rows(ids.read(), stage.read(CANDIDATES))
+    return stage.table(NEXT_ACTIONS).overwrite(rows, check, **notes)
+
+
+@scratch_scope()
 def stage_times(
     stage: Stage, settings: ForecastSettings = ForecastSettings(), **notes: Any
 ) -> DataFrame:
@@ -267,6 +303,21 @@ def publish(
     return Forecast(rows, files, stage.table(NEXT_ACTION_IDS).notes.get("accuracy"), mae)
 
 
+def staged_counts(stage: Stage, names: Sequence[str]) -> DataFrame:
+    """The rows of staged tables, from their commits alone; null where they were not counted."""
+    counts = {name: stage.table(name).commit.counts for name in names}
+    return small_frame(
+        stage.spark,
+        [(name, *map(own.get, (ALL, TRAIN, TEST))) for name, own in counts.items()],
+        "table_name string, n_rows bigint, n_train bigint, n_test bigint",
+    )
+
+
+def _n_rows(table: Table) -> int:
+    counts = table.commit.counts
+    return counts[ALL] if counts else table.read().count()
+
+
 def _require_inputs(stage: Stage) -> None:
     missing = [name for name in STAGED_INPUTS if not stage.table(name).exists()]
     if missing:
@@ -283,7 +334,7 @@ class Step:
 
 
 STEPS = {
-    FEATURES: Step(stage_features, STAGED_INPUTS, ("all_columns",)),
+    FEATURES: Step(stage_features, STAGED_INPUTS, ("all_columns", "unique_lookups")),
     NEXT_ACTION_IDS: Step(stage_choices, (FEATURES,), ("boosting", "derived_features")),
     NEXT_ACTIONS: Step(stage_next_actions, (NEXT_ACTION_IDS, CANDIDATES)),
     FORECAST: Step(stage_times, (NEXT_ACTIONS, FEATURES), ("boosting", "relative_time")),

@@ -23,7 +23,7 @@ from nextstop.operators.samples import (
 from nextstop.schemas import CANDIDATE, COURIER_DAY, STOP
 from nextstop.session import together
 from nextstop.sources.by_order import rows_near, table_by_order
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import materialize, scratch_scope
 from nextstop.sources.tables import Stage, Table
 
 CURRENT_ORDERS = "current_orders"
@@ -79,6 +79,7 @@ def day_batches(n_batches: int, *tables: DataFrame) -> list[list[str]]:
     return [days[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
+@scratch_scope()
 def upsert_orders(stage: Stage, listings: DataFrame) -> None:
     """Merge listings into `current_orders`, one row per order. Batches may come in any order."""
     current, keyless = OrdersByDay(stage, CURRENT_ORDERS), _by_file_date(stage, KEYLESS_ORDERS)
@@ -90,6 +91,7 @@ def upsert_orders(stage: Stage, listings: DataFrame) -> None:
     )
 
 
+@scratch_scope()
 def merge_courier_history(stage: Stage, roster: DataFrame) -> None:
     """Merge rosters, oldest batch first, into `courier_history`: one row per attribute version.
 
@@ -122,6 +124,7 @@ def merge_courier_history(stage: Stage, roster: DataFrame) -> None:
     table.replace_days(rows, {UNKNOWN_DAY}, finished_days=finished + new_days)
 
 
+@scratch_scope()
 def update_daily_candidates(
     stage: Stage, actions: DataFrame, listings: DataFrame, rule: SplitRule = SplitRule()
 ) -> None:

@@ -88,6 +88,21 @@ def exchange_csv_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tables(*profiles)
 
 
+def features_from_bucketed_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, from distances staged in buckets so that no later join shuffles them."""
+    stage, n_buckets = new_stage(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    forecast.stage_tables(Inputs(spark, data_dir), stage, distance_buckets=n_buckets)
+    return forecast.stage_features(stage)
+
+
+def staged_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per dataset of the staged samples and features, as counted while writing them."""
+    stage = new_stage(spark)
+    forecast.stage_tables(Inputs(spark, data_dir), stage)
+    forecast.stage_features(stage)
+    return forecast.staged_counts(stage, [forecast.CANDIDATES, forecast.HISTORY, forecast.FEATURES])
+
+
 def predict_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """One action per wave, chosen by a classifier validated on five folds of whole waves."""
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)

@@ -8,7 +8,7 @@ from nextstop.operators.features import features_from_actions
 from nextstop.operators.joins import union_tables
 from nextstop.operators.samples import candidates_with_state, filter_split
 from nextstop.queries.common import feature_rows, new_stage
-from nextstop.reports import lookups, sketches, waves
+from nextstop.reports import leg_filter, lookups, sketches, waves
 from nextstop.schemas import TRAIN
 from nextstop.sources.inputs import Inputs
 
@@ -45,6 +45,12 @@ def feature_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.join_coverage(candidates_with_state(inputs.actions), inputs.lookups)
 
 
+def leg_filter_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distance rows the feature join would shuffle behind Bloom filters of four sizes."""
+    inputs = Inputs(spark, data_dir)
+    return leg_filter.leg_filter_sizing(candidates_with_state(inputs.actions), inputs.distances)
+
+
 def distance_matrix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wave, the legs that are missing or contradict their reverse direction."""
     inputs = Inputs(spark, data_dir)

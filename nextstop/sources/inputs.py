@@ -23,11 +23,15 @@ SCHEMAS = {
 
 
 class Lookups(NamedTuple):
-    """The three tables that describe a candidate: its leg, its order and its courier."""
+    """The three tables that describe a candidate: its leg, its order and its courier.
+
+    `is_bucketed` says that the distances are stored in buckets by `DISTANCE_KEY`.
+    """
 
     distances: DataFrame
     orders: DataFrame
     couriers: DataFrame
+    is_bucketed: bool = False
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,9 @@ Every write goes to a new folder and then publishes a small commit file that lis
 making up the table. A stop before the commit leaves the previous contents readable. Tables
 stored by day can replace some days and leave the files of the others alone. A table has one
 writer at a time.
+
+A write that replaces a table counts its rows on the way. The counts can stop the commit, and are
+kept with it.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter, deque
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -21,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextstop.functions.days import UNKNOWN_DAY
+from nextstop.schemas import ALL
+from nextstop.sources.buckets import Buckets
+from nextstop.sources.counts import Counted, Counts
 from nextstop.sources.filesystem import Location, OwnFolder
 
 # In comma-separated files an empty field is null, so empty text comes back null. All else survives.
@@ -50,7 +56,8 @@ _VERSION_FOLDER = re.compile(r"v\d+-[0-9a-f]+")
 class Commit:
     """One version of a table: its data folders by day, and the writer's progress notes.
 
-    A folder is named relative to the table, or by its full address if it lies elsewhere.
+    A folder is named relative to the table, or by its full address if it lies elsewhere. `counts`
+    is empty unless the version was written whole.
     """
 
     version: int = 0
@@ -59,10 +66,15 @@ class Commit:
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[tuple[int, str]] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    counts: Counts = field(default_factory=dict)
+    buckets: Buckets | None = None
 
 
 class Table:
-    """A staged table. `day`, if given, computes the storage day of a row."""
+    """A staged table. `day`, if given, computes the storage day of a row.
+
+    With `buckets` it is written as such instead, always whole. Readers learn that from the commit.
+    """
 
     def __init__(
         self,
@@ -70,11 +82,15 @@ class Table:
         path: str,
         day: Column | None = None,
         file_format: str = "parquet",
+        buckets: Buckets | None = None,
     ) -> None:
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"format must be one of {sorted(FORMAT_OPTIONS)}: {file_format}")
+        if buckets and (day is not None or file_format != "parquet"):
+            raise ValueError("only a Parquet table that is not stored by day can have buckets")
         self.spark = spark
         self.day = day
+        self.buckets = buckets
         self.file_format = file_format
         self.location = Location(spark, path)
         self._commits = self.location / "_commits"
@@ -116,6 +132,8 @@ class Table:
         if not folders:
             blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(blanks).limit(0)
+        if commit.buckets:
+            return Buckets(*commit.buckets).read(self.location / folders[0], schema)
         reader = self.spark.read.schema(schema).options(**FORMAT_OPTIONS[commit.file_format])
         paths = [name if ":" in name else f"{self.location.path}/{name}" for name in folders]
         return reader.load(paths, commit.file_format)
@@ -124,9 +142,23 @@ class Table:
         """`read`, but before the first write an empty frame with `template`'s columns."""
         return self.read(days) if self.exists() else template.limit(0)
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace all rows and notes, and return the table as read back."""
-        self._publish(rows, [], notes)
+    def overwrite(
+        self, rows: DataFrame, check: Callable[[Counts], None] | None = None, **notes: Any
+    ) -> DataFrame:
+        """Replace all rows and notes, and return the table as read back.
+
+        `check` sees the counts of the written rows. If it raises, the table stays as it was.
+        """
+        folder, counted = self._new_folder(), Counted(self._arranged(rows))
+        try:
+            folders = self._write(counted.rows, folder)
+            if check:
+                check(counted.counts())
+        except Exception:
+            folder.remove()
+            raise
+        layout = {"counts": counted.counts(), "buckets": self.buckets}
+        self._commit(folder, self.file_format, rows.schema, folders, notes, **layout)
         return self.read()
 
     def point_to(self, parquet_path: str, schema: StructType) -> None:
@@ -145,8 +177,12 @@ class Table:
     def replace_days(self, rows: DataFrame, days: Collection[int], **notes: Any) -> None:
         """Drop the stored rows of `days`, add `rows` and update notes, in one commit."""
         commit = self.commit
+        if self.buckets or commit.buckets:
+            raise ValueError(f"a table with buckets can only be overwritten: {self.location.path}")
         kept = [(day, folder) for day, folder in commit.folders if day not in days]
-        self._publish(rows, kept, {**commit.notes, **notes})
+        folder = self._new_folder()
+        folders = kept + self._write(self._arranged(rows), folder)
+        self._commit(folder, self.file_format, rows.schema, folders, {**commit.notes, **notes})
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need, for a retention job to clear."""
@@ -154,11 +190,7 @@ class Table:
         unused = sorted(versions - _top_folders(self.commit))
         return [f"{self.location.path}/{name}" for name in unused]
 
-    def _publish(self, rows: DataFrame, kept: list[tuple[int, str]], notes: dict) -> None:
-        folder = self._new_folder()
-        self._commit(folder, self.file_format, rows.schema, kept + self._write(rows, folder), notes)
-
-    def _adopt(self, files: Location, schema: StructType, **notes: Any) -> DataFrame:
+    def _adopt(self, files: Location, schema: StructType, counts: Counts, notes: dict) -> DataFrame:
         """`overwrite` with a folder of Parquet files, which is moved in; no folder, no rows."""
         if self.file_format != "parquet" and files.exists():
             return self.overwrite(self.spark.read.schema(schema).parquet(files.path), **notes)
@@ -167,31 +199,45 @@ class Table:
             self.location.make_folder()
             files.rename(folder)
             folders.append((UNKNOWN_DAY, folder.name))
-        self._commit(folder, "parquet", schema, folders, notes)
+        counts = counts if "dataset" in schema.names else {ALL: counts[ALL]}
+        self._commit(folder, "parquet", schema, folders, notes, counts=counts)
         return self.read()
 
     def _new_folder(self) -> OwnFolder:
         return OwnFolder(self.location, f"v{self.commit.version + 1}")
 
     def _commit(
-        self, folder: OwnFolder, file_format: str, schema: StructType, folders: list, notes: dict
+        self,
+        folder: OwnFolder,
+        file_format: str,
+        schema: StructType,
+        folders: list,
+        notes: dict,
+        **layout: Any,
     ) -> None:
         """Publish the version after the one this write began with; fail if another writer has."""
         version = self._recent[-1].version + 1
-        commit = Commit(version, folder.name, file_format, schema.jsonValue(), folders, notes)
+        contents = file_format, schema.jsonValue(), folders, notes
+        commit = Commit(version, folder.name, *contents, **layout)
         self._commit_file(version).create_text(json.dumps(asdict(commit)))
         self._recent.append(commit)
         self._written.append(folder)
         self._remove_own_superseded_folders()
 
-    def _write(self, rows: DataFrame, folder: OwnFolder) -> list[tuple[int, str]]:
-        options = FORMAT_OPTIONS[self.file_format]
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         if self.day is None:
-            rows.write.save(folder.path, self.file_format, **options)
-            return [(UNKNOWN_DAY, folder.name)]
+            return self.buckets.arrange(rows) if self.buckets else rows
         # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        by_day = rows.withColumn(_DAY, self.day).hint("rebalance", _DAY)
-        by_day.write.save(folder.path, self.file_format, partitionBy=_DAY, **options)
+        return rows.withColumn(_DAY, self.day).hint("rebalance", _DAY)
+
+    def _write(self, arranged: DataFrame, folder: OwnFolder) -> list[tuple[int, str]]:
+        by, options = [] if self.day is None else [_DAY], FORMAT_OPTIONS[self.file_format]
+        if self.buckets:
+            self.buckets.write(arranged, folder)
+        else:
+            arranged.write.save(folder.path, self.file_format, partitionBy=by, **options)
+        if not by:
+            return [(UNKNOWN_DAY, folder.name)]
         names = [name for name in folder.names() if name.startswith(f"{_DAY}=")]
         return [(int(name.split("=")[1]), f"{folder.name}/{name}") for name in names]
 
@@ -223,8 +269,8 @@ class Stage:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, day: Column | None = None) -> Table:
-        return Table(self.spark, self.path(name), day, self.file_format)
+    def table(self, name: str, day: Column | None = None, buckets: Buckets | None = None) -> Table:
+        return Table(self.spark, self.path(name), day, self.file_format, buckets)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -238,10 +284,12 @@ class Stage:
     ) -> list[DataFrame]:
         """Replace several tables in one pass: each row goes to the `table_no`-th of `schemas`."""
         work = OwnFolder(Location(self.spark, self.root), "_writing")
+        parts = [F.col("table_no") == no for no in range(len(schemas))]
+        counted = Counted(rows.withColumn("table_no", table_no), parts)
         try:
-            rows.withColumn("table_no", table_no).write.parquet(work.path, partitionBy="table_no")
+            counted.rows.write.parquet(work.path, partitionBy="table_no")
             return [
-                self.table(name)._adopt(work / f"table_no={no}", schema, **notes)
+                self.table(name)._adopt(work / f"table_no={no}", schema, counted.counts(no), notes)
                 for no, (name, schema) in enumerate(schemas.items())
             ]
         finally:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from nextstop.sources.scratch import scratch_scope
 from nextstop.sources.tables import Stage, Table
 
 
@@ -16,7 +17,8 @@ class StreamJob(ABC):
     """A job whose tables and stream checkpoint live together in one stage folder.
 
     After a stop Spark delivers the unfinished micro-batch again, under the same number. Each
-    table commits that number with its rows, so `update` can skip what it has already done.
+    table commits that number with its rows, so `update` can skip what it has already done. The
+    scratch space of a micro-batch is freed when it ends.
     """
 
     def __init__(self, stage: Stage) -> None:
@@ -38,7 +40,7 @@ class StreamJob(ABC):
         """Start or resume. Without a `trigger`, the query ends once it has caught up."""
         return (
             self.narrow(stream)
-            .writeStream.foreachBatch(self.update)
+            .writeStream.foreachBatch(scratch_scope()(self.update))
             .option("checkpointLocation", self.stage.path("_stream"))
             .trigger(**(trigger or {"availableNow": True}))
             .start()

@@ -7,16 +7,20 @@ from nextstop.plans.incremental import COURIER_HISTORY
 from nextstop.queries import sql
 from nextstop.queries.catalog import QUERIES
 from nextstop.sources.inputs import SCHEMAS, Inputs
-from tests.support import Database, assert_same_rows, options
+from tests.support import Database, assert_same_rows, options, scratch_entries
 
 
-def test_command_line_trains_and_scores_separately(spark, odd_dir, tmp_path):
+def test_command_line_trains_scores_and_explains_separately(spark, odd_dir, tmp_path):
     shared = options(data=odd_dir, model=tmp_path / "model")
     cli.main(["train", *shared, *options(trees=1)])
     cli.main(["score", *shared, *options(output=tmp_path / "scores")])
     scored = spark.read.parquet(str(tmp_path / "scores")).dropna().select("line_id")
     expected = Database(odd_dir).rows("SELECT line_id FROM candidates WHERE dataset = 'test'")
     assert_same_rows(scored.collect(), expected)
+    cli.main(["explain", *shared, *options(output=tmp_path / "reasons")])
+    best = spark.read.parquet(str(tmp_path / "scores")).where("wave_rank = 1")
+    explained = spark.read.parquet(str(tmp_path / "reasons")).groupBy("line_id", "score").count()
+    assert_same_rows(explained.collect(), best.selectExpr("line_id", "score", "12").collect())
 
 
 def test_command_line_learns_from_further_columns_and_then_needs_them(spark, odd_dir, tmp_path):
@@ -32,7 +36,7 @@ def test_command_line_learns_from_further_columns_and_then_needs_them(spark, odd
     cli.main(["score", *model, *output, *options(data=tmp_path)])
 
 
-def test_command_line_builds_features_from_comma_separated_stages(odd_dir, stage):
+def test_command_line_builds_features_from_comma_separated_stages(odd_dir, stage, capsys):
     shared = options(stage=stage.root, stage_format="csv")
     with pytest.raises(FileNotFoundError, match="candidates, history, distances"):
         cli.main(["features", *shared])
@@ -40,6 +44,8 @@ def test_command_line_builds_features_from_comma_separated_stages(odd_dir, stage
     cli.main(["features", *shared])
     for name in ("distances", "features"):
         assert {path[-4:] for path in stage.read(name).inputFiles()} == {".csv"}
+    cli.main(["counts", *options(stage=stage.root)])
+    assert f"features|{stage.read('features').count()}|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_command_line_lists_and_runs_ready_made_jobs(spark, odd_dir, capsys):
@@ -59,8 +65,10 @@ def test_command_line_merges_days(odd_dir, stage):
 def test_command_line_scores_live_with_refreshed_models(spark, odd_dir, stage, tmp_path):
     Inputs(spark, odd_dir).actions.write.parquet(str(tmp_path / "inbox"))
     shared = options(data=odd_dir, inbox=tmp_path / "inbox")
+    before = scratch_entries(spark)
     cli.main(["stream", "model-refresh", *shared, *options(stage=tmp_path / "models")])
     cli.main(["live", *shared, *options(stage=stage.root, models=tmp_path / "models")])
+    assert scratch_entries(spark) <= before, "a batch has left a training set or another table"
     expected = Database(odd_dir).rows("SELECT n_candidates, last_line_id FROM nearest_candidates")
     live = stage.read("live_forecasts").select("n_candidates", "last_line_id")
     assert_same_rows(live.collect(), expected)

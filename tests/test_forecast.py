@@ -1,6 +1,7 @@
 """The forecast as a whole: its command line, its files and its restarts."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from nextstop.schemas import ACTION
 from nextstop.sources.inputs import Inputs
 from nextstop.sources.tables import Stage
 from nextstop.sources.text_files import unpack_lines
-from tests.support import Database, assert_same_rows, options
+from tests.support import Database, assert_same_rows, options, scratch_entries
 
 BRIEF = forecast.ForecastSettings(boosting=Boosting(max_rounds=1, n_folds=2))
 
@@ -25,7 +26,10 @@ def test_command_line_from_daily_files_to_result_files(spark, odd_dir, tmp_path,
     unpack_lines(Inputs(spark, odd_dir).file_lines, str(tmp_path))
     shared = options(stage=tmp_path / "stage", output=tmp_path / "out", trees=1)
     shared += ["--all-columns", "--derived-features"]
-    cli.main(["forecast", *shared, *options(train=tmp_path / "train", test=tmp_path / "test")])
+    before = scratch_entries(spark)
+    roots = options(train=tmp_path / "train", test=tmp_path / "test")
+    cli.main(["forecast", *shared, *roots, *options(distance_buckets=3)])
+    assert scratch_entries(spark) <= before
     cli.main(["resume", *shared])
     assert "top-1 accuracy" in capsys.readouterr().out
 
@@ -85,3 +89,17 @@ def test_a_chosen_id_without_a_candidate_is_an_error(spark, stage):
     with pytest.raises(ValueError, match="2 chosen ids fetched 1"):
         forecast.stage_next_actions(stage)
     assert not stage.table(forecast.NEXT_ACTIONS).exists()
+
+
+def test_repeated_lookup_keys_are_refused_on_request_by_the_write_itself(spark, odd_dir, stage):
+    inputs, strict = Inputs(spark, odd_dir), replace(BRIEF, unique_lookups=True)
+    forecast.stage_tables(inputs, stage)
+    n_added = Database(odd_dir).value("SELECT count(*) - count(DISTINCT id) FROM feature_rows")
+    with pytest.raises(ValueError, match=f"add {n_added} rows"):
+        forecast.stage_features(stage, strict)
+    assert not stage.table(forecast.FEATURES).exists()
+
+    for name, rows in zip(("distances", "orders", "couriers"), inputs.lookups):
+        stage.overwrite(name, rows.limit(1))
+    n_rows = forecast.stage_features(stage, strict).count()
+    assert n_rows == stage.table(forecast.CANDIDATES).commit.counts["all"] > 0

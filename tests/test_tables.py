@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from nextstop.session import small_frame
@@ -34,6 +35,42 @@ def test_a_failed_write_leaves_the_previous_version(spark, stage):
     assert (values(table), table.notes) == ([0, 1], {"step": "first"})
 
 
+def test_rows_are_counted_by_the_write_alone_and_once_despite_a_retry(spark, stage):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stands for a lost executor")
+
+    rows = spark.range(10, numPartitions=2).selectExpr("if(id < 7, 'train', 'test') AS dataset")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", stage.root)
+    stage.overwrite("lines", rows.mapInArrow(dying_once, rows.schema))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stage.table("lines").commit.counts == {"all": 10, "train": 7, "test": 3}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(stage.root)) == 1
+
+
+def test_counts_cover_empty_tables_days_and_tables_written_together(spark, stage):
+    numbers = spark.range(5)
+    stage.overwrite("none", numbers.groupBy("id").count().where("count > 1"))
+    stage.table("days", F.col("id").cast("int")).overwrite(numbers)
+    stage.overwrite_several(numbers, F.expr("int(id > 0)"), dict.fromkeys("abc", numbers.schema))
+    counts = [stage.table(name).commit.counts["all"] for name in ("none", "days", *"abc")]
+    assert counts == [0, 5, 1, 4, 0]
+    stage.table("a").append(numbers)
+    assert stage.table("a").commit.counts == {}
+
+
+def test_a_failed_check_of_the_counts_leaves_the_previous_version_and_no_files(spark, stage):
+    def at_most_two(counts):
+        assert counts["all"] <= 2
+
+    table = stage.table("numbers")
+    table.overwrite(spark.range(2), at_most_two)
+    with pytest.raises(AssertionError):
+        table.overwrite(spark.range(3), at_most_two)
+    assert (values(table), table.unused_folders()) == ([0, 1], [])
+
+
 def test_reading_an_unwritten_table_fails_clearly(stage):
     with pytest.raises(FileNotFoundError, match="no finished table"):
         stage.read("absent")

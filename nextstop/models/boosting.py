@@ -16,7 +16,8 @@ from typing import Any
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Params
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +69,11 @@ class Booster:
         """A model that predicts what the rounds after `n_before` add to the margin."""
         return self._part(replace(self.task, is_classifier=False), slice(n_before, last_round))
 
-    def extended(self, forest: RandomForestRegressionModel, weight: float) -> Booster:
-        """The model with one more round: the only tree of `forest`."""
-        whole = self.model._java_obj
-        trees = _appended(whole.trees(), _java_class(_TREE_CLASS), forest._java_obj.trees()[0])
-        weights = _appended(whole.treeWeights(), _java_class("double"), float(weight))
+    def extended(self, ensemble: JavaModel, weight: float, n_skipped: int = 0) -> Booster:
+        """The model with further rounds: the trees of an MLlib `ensemble` after `n_skipped`."""
+        whole, added = self.model._java_obj, list(ensemble._java_obj.trees())[n_skipped:]
+        trees = _appended(whole.trees(), _TREE_CLASS, added)
+        weights = _appended(whole.treeWeights(), "double", [float(weight)] * len(added))
         return _assembled(self.task, whole.uid(), trees, weights)
 
     @cached_property
@@ -133,11 +134,12 @@ def _java_class(name: str) -> Any:
     return getattr(SparkSession.active()._jvm, name)
 
 
-def _appended(java_array: Any, element_class: Any, element: Any) -> Any:
-    size = len(java_array)
-    longer = SparkSession.active().sparkContext._gateway.new_array(element_class, size + 1)
+def _appended(java_array: Any, element_class: str, elements: list) -> Any:
+    gateway, size = SparkSession.active().sparkContext._gateway, len(java_array)
+    longer = gateway.new_array(_java_class(element_class), size + len(elements))
     _java_class("java.lang.System").arraycopy(java_array, 0, longer, 0, size)
-    longer[size] = element
+    for place, element in enumerate(elements, size):
+        longer[place] = element
     return longer
 
 

@@ -1,15 +1,20 @@
 """A boosted fit that can be continued, so that no tree is grown twice or in vain.
 
-MLlib's boosting takes no model to start from. It grows the first rounds. Each later round is one
-MLlib regression tree on the residuals that the rounds so far leave, with the bins, settings and
-seed that boosting would have used. The result is the model of an uninterrupted fit.
+MLlib's boosting takes no model to start from. It grows the first rounds. Later ones are fitted, by
+MLlib too, on the residuals that the rounds so far leave, with the bins, settings and seeds that
+boosting would have used. The result is the model of an uninterrupted fit.
+
+A regressor on few inputs, such as the time model, continues a block of rounds at a time. Any other
+model does so tree by tree, which takes about twice as long a round.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +33,9 @@ TREES_PER_STORE = 10
 # sample behind the bins, so it meets them all.
 MLLIB_MAX_BINS = 2048
 
+# A block of rounds is fitted on copies of the cells, if that makes no more rows than this.
+MAX_COPIED_CELLS = 150_000
+
 # The negative slopes of MLlib's log loss and squared error.
 CLASSIFIER_RESIDUAL = "4 * (2 * label - 1) / (1 + exp(2 * (2 * label - 1) * margin))"
 REGRESSOR_RESIDUAL = "2 * (label - margin)"
@@ -72,9 +80,18 @@ class Growth:
             raise ValueError(f"validating {task.label} takes labelled waves in two folds")
         self._settings = _tree_settings(boosting, n_rows, variance)
 
-        # Squared error sees only the count and mean label of rows that share all their bins. With
-        # few inputs, the trees are thus grown on a small table however many rows there are.
         n_cells = training.bins.n_combinations(task.input_names)
+        self._n_copies = max(1, min(1 << boosting.depth, n_rows // boosting.min_leaf_rows))
+        self._copy_offset = 10 * math.sqrt(variance)
+        self._takes_blocks = (
+            not task.is_classifier
+            and n_cells * self._n_copies <= MAX_COPIED_CELLS
+            and (1 - boosting.feature_fraction) * len(task.input_names) < 0.999
+            and self._settings["minInfoGain"] > 0
+        )
+
+        # Squared error sees only the count and mean label of a cell, the rows that share all their
+        # bins. With few inputs, the trees are thus grown on a small table at any number of rows.
         if not task.is_classifier and n_cells <= MAX_PARTITION_ROWS:
             cells = rows.groupBy(training.bins.columns(task.input_names))
             rows = cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
@@ -93,13 +110,37 @@ class Growth:
             rate, seed = self.boosting.learning_rate, self.boosting.seed
             learner = kind(maxIter=n_rounds, stepSize=rate, seed=seed, **self._settings)
             self.booster = Booster(self.task, with_columns(learner).fit(self._examples))
-        while self.booster.n_rounds < n_rounds:
-            self.booster = self._with_next_tree(self.booster)
+        while (n_lacking := n_rounds - self.booster.n_rounds) > 0:
+            rows = self._margins.after(self.booster, self.booster.n_rounds)
+            if self._takes_blocks:
+                self.booster = self._with_block(self.booster, rows, n_lacking)
+            else:
+                self.booster = self._with_tree(self.booster, rows)
         return self.booster
 
-    def _with_next_tree(self, booster: Booster) -> Booster:
+    @scratch_scope()
+    def _with_block(self, booster: Booster, cells: DataFrame, n_rounds: int) -> Booster:
+        """Boost on the residuals. MLlib does not shrink its first tree, so that gets a decoy.
+
+        The cells are copied once for each leaf that a tree can have. The copies' labels lie far
+        apart, and a further input numbers them. The first tree spends all its splits on that input,
+        leaves the residuals as they were, and is dropped. No later tree gains from the decoy. This
+        needs every input to be on offer at every split.
+        """
+        copies = cells.selectExpr("*", f"explode(sequence(1, {self._n_copies})) AS copy")
+        inputs = F.array_append(vector_to_array(F.col(VECTOR)), F.col("copy").cast("double"))
+        decoyed = copies.select(
+            array_to_vector(inputs).alias(VECTOR),
+            F.expr(f"label - {MARGIN} + copy * {self._copy_offset}D AS label"),
+            F.expr(f"weight / {self._n_copies} AS weight"),
+        )
+        rate = self.boosting.learning_rate
+        settings = {**self._settings, "featureSubsetStrategy": "all"}
+        learner = GBTRegressor(featuresCol=VECTOR, maxIter=1 + n_rounds, stepSize=rate, **settings)
+        return booster.extended(learner.fit(materialize(decoyed)), rate, n_skipped=1)
+
+    def _with_tree(self, booster: Booster, rows: DataFrame) -> Booster:
         residual = CLASSIFIER_RESIDUAL if self.task.is_classifier else REGRESSOR_RESIDUAL
-        rows = self._margins.after(booster, booster.n_rounds)
         # Of MLlib's learners of single trees, only a forest can draw features for each split.
         learner = RandomForestRegressor(
             featuresCol=VECTOR,

@@ -80,7 +80,7 @@ def test_edges_and_splits_are_the_same_on_two_and_on_eight_cores(examples, monke
     assert fitted[0] == fitted[1] and len(whole.bins.edges["a"]) == BOOSTING.max_bins - 1
 
 
-@pytest.mark.parametrize("task", [CLASSIFIER, ON_FEW_CELLS])
+@pytest.mark.parametrize("task", [CLASSIFIER, REGRESSOR, ON_FEW_CELLS])
 def test_a_continued_fit_is_the_uninterrupted_one(spark, training, monkeypatch, task):
     monkeypatch.setattr(growth, "TREES_PER_STORE", 2)
     before = scratch_entries(spark)
@@ -94,6 +94,15 @@ def test_a_continued_fit_is_the_uninterrupted_one(spark, training, monkeypatch,
     assert scratch_entries(spark) <= before
 
 
+@pytest.mark.parametrize("min_leaf_rows", [49, 700, 800])
+def test_a_block_is_exact_also_where_the_rows_fill_few_leaves(training, min_leaf_rows):
+    boosting = replace(BOOSTING, max_rounds=3, max_leaves=64, min_leaf_rows=min_leaf_rows)
+    fit = Growth(training, ON_FEW_CELLS, boosting)
+    continued = [fit.grow_to(n_rounds) for n_rounds in (1, 3)][-1]
+    whole = fit_booster(training, ON_FEW_CELLS, boosting)
+    assert predictions(continued, training) == pytest.approx(predictions(whole, training))
+
+
 def test_trees_grown_on_cells_are_those_of_plain_boosting_on_the_rows(training):
     rows = training.vectors(ON_FEW_CELLS).coalesce(1)
     boosting = replace(BOOSTING, max_rounds=3, feature_fraction=1, min_leaf_rows=150)
@@ -111,7 +120,7 @@ def test_trees_grown_on_cells_are_those_of_plain_boosting_on_the_rows(training):
     assert both.selectExpr("max(abs(prediction - on_cells))").first()[0] < 1e-9
 
 
-@pytest.mark.parametrize("task", [CLASSIFIER, REGRESSOR])
+@pytest.mark.parametrize("task", [CLASSIFIER, ON_FEW_CELLS])
 def test_training_stalls_where_the_exact_curve_does_and_grows_each_tree_once(
     spark, training, monkeypatch, caplog, task
 ):
@@ -119,7 +128,8 @@ def test_training_stalls_where_the_exact_curve_does_and_grows_each_tree_once(
 
     def counting(learner, rows):
         model = super(type(learner), learner).fit(rows)
-        n_grown.append(model.getNumTrees)
+        n_decoys = model.numFeatures - len(task.features)
+        n_grown.append(model.getNumTrees - n_decoys)
         return model
 
     for kind in (GBTClassifier, GBTRegressor, RandomForestRegressor):

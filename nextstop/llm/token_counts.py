@@ -3,6 +3,10 @@
 The best segmentation of a prefix does not depend on what follows it. So each task puts the distinct
 pre-tokens of a run of texts into a trie and computes the forward scores once per node, a whole
 depth at a time. A pre-token's count is read at its terminal node. Nothing is shuffled.
+
+Pre-tokens are first cut between any two characters that follow each other in no piece. Every
+segmentation has a boundary there, so the counts stay exact, and the trie stays shallow also for
+scripts that are written without spaces.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from nextstop.llm.batches import (
     code_points,
     cut_before,
     is_first,
+    owners,
     pair_codes,
     struct_of,
     with_text_fields,
@@ -30,9 +35,6 @@ COUNT_CHUNK_BYTES = 4 << 20
 # A character outside the vocabulary scores this much below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 
-# Deeper than this a trie is a few bare chains, which a plain loop follows faster.
-TRIE_DEPTH = 128
-
 SPACE_MARK = "▁"
 
 _NO_PIECE, _ROOT = 0, 1
@@ -77,7 +79,9 @@ class UnigramModel:
     def __init__(self, log_probs: Mapping[str, float]) -> None:
         self.log_probs = dict(log_probs)
         self.unknown = min(log_probs.values()) - UNKNOWN_PENALTY
-        self._longest = max(map(len, log_probs))
+        chars, bounds = code_points(pa.array(list(log_probs)))
+        within_piece = np.diff(owners(bounds)) == 0
+        self._joins = np.unique(_edge(chars[:-1], chars[1:])[within_piece])
 
         # The pieces form a trie of their own, kept as sorted (state, character) edges.
         piece_scores = np.array(list(log_probs.values()))
@@ -111,18 +115,20 @@ class UnigramModel:
     def count(self, texts: pa.StringArray) -> pa.StructArray:
         lead = pc.if_else(pc.equal(texts, ""), "", " ")
         parts = cut_before(pc.binary_join_element_wise(lead, texts, ""), _space_runs)
-        n_tokens = np.zeros(len(parts.distinct), np.int64)
-        log_prob = np.zeros(len(parts.distinct))
-        short = pc.utf8_length(parts.distinct).to_numpy() <= TRIE_DEPTH
-        n_tokens[short], log_prob[short] = self._forward_over_trie(parts.distinct.filter(short))
-        for no in np.flatnonzero(~short):
-            n_tokens[no], log_prob[no] = self._forward_along_chain(parts.distinct[no].as_py())
+        runs = cut_before(parts.distinct, self._certain_boundaries)
+        n_tokens, log_prob = self._forward_over_trie(runs.distinct)
         return struct_of(
             n_pretokens=np.diff(parts.bounds),
-            n_tokens=parts.total(n_tokens),
-            log_prob=parts.total(log_prob),
+            n_tokens=parts.total(runs.total(n_tokens)),
+            log_prob=parts.total(runs.total(log_prob)),
         )
 
+    def _certain_boundaries(self, data: np.ndarray) -> np.ndarray:
+        """Where, in UTF-8 bytes, a character begins that no piece joins to the one before."""
+        chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        is_joined = pc.is_in(pa.array(_edge(chars[:-1], chars[1:])), pa.array(self._joins))
+        return np.flatnonzero(data & 0xC0 != 0x80)[1:][~is_joined.to_numpy(zero_copy_only=False)]
+
     def _forward_over_trie(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         n_tokens, log_prob = np.zeros(len(words), np.int64), np.zeros(len(words))
         # A row per node of the current level. Column k holds the best score and count of its
@@ -154,18 +160,6 @@ class UnigramModel:
         state[live] = np.where(self._edges[place] == wanted, self._targets[place], _NO_PIECE)
         return state
 
-    def _forward_along_chain(self, word: str) -> tuple[int, float]:
-        count, best = [0], [0.0]
-        for end, char in enumerate(word, 1):
-            known = char in self.log_probs
-            count.append(count[-1] + (1 if known else len(char.encode())))
-            best.append(best[-1] + self.log_probs.get(char, self.unknown))
-            for start in reversed(range(max(0, end - self._longest), end - 1)):
-                score = best[start] + self.log_probs.get(word[start:end], -np.inf)
-                if score > best[end]:
-                    count[end], best[end] = count[start] + 1, score
-        return count[-1], best[-1]
-
 
 def _edge(state: np.ndarray, char: np.ndarray) -> np.ndarray:
     return state.astype(np.int64) << 32 | char

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from nextstop.llm import queries
+from nextstop.llm import queries, token_counts
 from nextstop.llm.token_counts import UnigramModel, count_tokens, trie_levels
 from nextstop.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import (
@@ -71,6 +72,21 @@ def test_a_shared_prefix_is_one_path_in_the_trie():
     assert [level.ended_words.tolist() for level in levels] == [[], [3], [0, 2], [1]]
 
 
+def test_text_without_spaces_goes_through_a_shallow_trie(model, monkeypatch):
+    # Made-up Chinese, with a few Latin words that are not set off by spaces.
+    rng, alphabet = random.Random(1), [*map(chr, range(0x4E00, 0x5200)), "，", "。", "token", "42"]
+    texts, inserted = ["".join(rng.choices(alphabet, k=3000)) for _ in range(5)], []
+
+    def recording(words):
+        inserted.extend(words.to_pylist())
+        return trie_levels(words)
+
+    monkeypatch.setattr(token_counts, "trie_levels", recording)
+    for text, found in zip(texts, model.count(pa.array(texts)).to_pylist()):
+        assert (found["log_prob"], found["n_tokens"]) == pytest.approx(plain_viterbi(text, model))
+    assert set("".join(inserted)) == set(" ".join(texts)) and max(map(len, inserted)) < 20
+
+
 def test_odd_rows_count_as_by_a_plain_pass_over_the_whole_text(spark, model):
     rows = count_tokens(with_clashes(documents(spark, ODD_ROWS), "N_Tokens"), model).collect()
     assert len(rows) == len(ODD_ROWS)

@@ -2,17 +2,16 @@
 
 Both sides are reduced to words: runs of digits, letters a-z with A-Z lower-cased, and anything
 beyond ASCII. Every window of consecutive words of a benchmark item goes into a hash set, which is
-broadcast. Tasks slide rolling hashes over the documents and compare the words themselves at every
-hit. Documents are never shuffled.
+broadcast: sorted 64-bit hashes that point into one copy of the items' words. Tasks slide rolling
+hashes over the documents and compare the words themselves at every hit. Documents are not shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +19,27 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.llm.batches import over_text, split_words, struct_of, text_bytes, texts_of
-from nextstop.sources.scratch import scratch_table
+from nextstop.llm.batches import (
+    bounds_of,
+    over_text,
+    owners,
+    split_words,
+    struct_of,
+    text_bytes,
+    texts_of,
+)
+from nextstop.operators.joins import broadcast_if_small, union_tables
+from nextstop.sources.scratch import at_scope_end, scratch_result, scratch_table
 
 WINDOW_WORDS = 10
 
-# The memory that one broadcast set may take in a Python worker, and what a window adds to its text.
-INDEX_BYTES = 128 << 20
-WINDOW_OVERHEAD_BYTES = 300
+# The memory that one broadcast set may take in a Python worker, and what a window adds to the
+# items' text. That is room for some six million windows.
+INDEX_BYTES = 160 << 20
+WINDOW_BYTES = 20
+
+# Items are cut into overlapping stretches of this many windows, which can go to different passes.
+STRETCH_WINDOWS = 1024
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
@@ -40,6 +52,7 @@ _FOUND = (
     "n_words bigint, hit_words array<struct<word_no int, start int, end int>>, "
     "item_ids array<string>"
 )
+_LISTS = ("hit_words", "item_ids")
 _HIT_WORDS = pa.list_(pa.struct({name: pa.int32() for name in ("word_no", "start", "end")}))
 
 
@@ -57,7 +70,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side; long ones are scanned whole. Each document
     row is judged by itself, repeated or not, and keeps its other columns. An empty benchmark hits
-    nothing. One whose windows exceed `index_bytes` is searched in several passes.
+    nothing. One whose windows exceed `index_bytes` is searched in several passes, between which
+    only the hits are stored.
     """
     rows = _scan(docs, benchmark, window_words, index_bytes)
     n_hit = F.size("found.hit_words").cast("long")
@@ -109,28 +123,45 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, index_bytes:
     """The caller's columns as `row`, and what was `found` in its text."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    cut = over_text(partial(_windows, window_words), "array<string>", F.col("text"))
+    cut = over_text(partial(_stretches, window_words), "array<string>", F.col("text"))
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    windows = benchmark.select(item_id, F.explode(cut).alias("window")).distinct()
-    windows = scratch_table(windows, "benchmark-windows")
-    n_bytes = windows.select(F.sum(F.octet_length("window") + WINDOW_OVERHEAD_BYTES)).first()[0]
-    n_passes = math.ceil((n_bytes or 1) / index_bytes)
-
-    rows = docs.select(F.struct("*").alias("row"))
-    for pass_no in range(n_passes):
-        share = windows.where(F.pmod(F.xxhash64("window", "item_id"), n_passes) == pass_no)
-        index = docs.sparkSession.sparkContext.broadcast(_build_index(share.toArrow()))
+    stretches = benchmark.select(item_id, F.explode(cut).alias("words")).distinct()
+    stretches = scratch_table(stretches, "benchmark-words")
+    size = F.expr(f"octet_length(item_id || words) + {WINDOW_BYTES} * size(split(words, ' '))")
+    n_passes = math.ceil((stretches.select(F.sum(size)).first()[0] or 1) / index_bytes)
+    rows, context = docs.select(F.struct("*").alias("row")), docs.sparkSession.sparkContext
+
+    def search(pass_no: int) -> DataFrame:
+        share = stretches.where(F.pmod(F.xxhash64("words", "item_id"), n_passes) == pass_no)
+        index = context.broadcast(_build_index(share.toArrow(), window_words))
+        at_scope_end(index.destroy)
         found = over_text(partial(_search, index), _FOUND, F.col("row.text"))
-        if pass_no == 0:
-            rows = rows.select("row", F.explode(F.array(found)).alias("found"))
-        else:
-            rows = scratch_table(rows, "scanned").select("*", F.inline(F.array(found)))
-            lists = [
-                F.array_sort(F.array_union(name, f"found.{name}")).alias(name)
-                for name in ("hit_words", "item_ids")
-            ]
-            rows = rows.select("row", F.struct("n_words", *lists).alias("found"))
-    return rows
+        return rows.select("row", F.explode(F.array(found)).alias("found"))
+
+    def hits(pass_no: int) -> DataFrame:
+        hit = search(pass_no).where("size(found.item_ids) > 0")
+        return hit.select(_digest(), *[f"found.{name}" for name in _LISTS]).distinct()
+
+    others = [scratch_result(partial(hits, no), "benchmark-hits") for no in range(1, n_passes)]
+    return _with_hits(search(0), union_tables(*others)) if others else search(0)
+
+
+def _digest() -> Column:
+    return F.sha2(F.col("row.text").cast("string"), 256).alias("digest")
+
+
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add the hits of other passes to what was `found`. A text has one row for each at most."""
+    n_bytes = F.expr("sum(64 + 48 * size(hit_words) + octet_length(to_json(item_ids)))")
+    n_rows, n_bytes = hits.select(F.count("*"), n_bytes).first()
+    merged = hits.groupBy("digest").agg(*[F.flatten(F.collect_list(x)).alias(x) for x in _LISTS])
+    merged = broadcast_if_small(merged, n_rows, n_bytes or 0)
+    lists = [
+        F.expr(f"array_sort(array_union(found.{name}, coalesce({name}, array())))").alias(name)
+        for name in _LISTS
+    ]
+    joined = rows.select("*", _digest()).join(merged, "digest", "left")
+    return joined.select("row", F.struct("found.n_words", *lists).alias("found"))
 
 
 def _normalized(texts: pa.StringArray) -> pa.StringArray:
@@ -138,10 +169,10 @@ def _normalized(texts: pa.StringArray) -> pa.StringArray:
     return texts_of(_NORMAL_BYTES[data], bounds)
 
 
-def _windows(width: int, texts: pa.StringArray) -> pa.ListArray:
+def _stretches(width: int, texts: pa.StringArray) -> pa.ListArray:
     def of_item(words: list[bytes]) -> list[bytes]:
-        n_windows = max(len(words) - width + 1, min(len(words), 1))
-        return [b" ".join(words[start : start + width]) for start in range(n_windows)]
+        starts = range(0, max(len(words) - width + 1, min(len(words), 1)), STRETCH_WINDOWS)
+        return [b" ".join(words[start : start + STRETCH_WINDOWS + width - 1]) for start in starts]
 
     items = _normalized(texts).cast(pa.binary()).to_pylist()
     return pa.array([of_item(item.split()) for item in items], pa.list_(pa.string()))
@@ -156,39 +187,65 @@ def _rolling_hashes(word_hashes: np.ndarray, widths: set[int]) -> Iterator[tuple
             yield width, hashes
 
 
-def _build_index(windows: pa.Table) -> dict:
-    """Plain values only, which a worker can load without this package."""
-    items = defaultdict(list)
-    for window, item_id in zip(windows["window"].to_pylist(), windows["item_id"].to_pylist()):
-        items[window].append(item_id)
-    words = split_words(pa.array(list(items), pa.string()))
-    sizes = np.diff(words.bounds)
-    widths = set(sizes.tolist())
-    hashes = np.zeros(len(items), np.uint64)
-    for width, rolled in _rolling_hashes(words.hashes(), widths):
-        hashes[sizes == width] = rolled[words.bounds[:-1][sizes == width]]
-    slots = np.zeros(16 << len(items).bit_length(), bool)
+def _build_index(stretches: pa.Table, window_words: int) -> dict:
+    """Plain values only, which a worker can load without this package.
+
+    Beside each sorted hash, `spans` tells where its window lies in `text`.
+    """
+    texts = pa.array(stretches["words"].to_pylist(), pa.string())
+    words, (data, bounds) = split_words(texts), text_bytes(texts)
+    stretch, sizes = owners(words.bounds), np.minimum(np.diff(words.bounds), window_words)
+    # A space follows each word but the last of its stretch.
+    word_bounds = bounds_of(np.diff(text_bytes(words.distinct)[1])[words.codes] + 1)
+    first = np.flatnonzero(np.arange(len(stretch)) <= (words.bounds[1:] - sizes)[stretch])
+    width, widths = sizes[stretch[first]], set(sizes.tolist())
+    spans = np.stack([word_bounds[first], word_bounds[first + width] - 1], dtype=np.int32)
+    spans -= stretch[first]
+
+    hashes = np.zeros(len(first), np.uint64)
+    for size, rolled in _rolling_hashes(words.hashes(), widths):
+        hashes[width == size] = rolled[first[width == size]]
+    slots = np.zeros(16 << len(hashes).bit_length(), bool)
     slots[hashes & (len(slots) - 1)] = True
-    return {"widths": widths, "slots": slots, "hashes": np.sort(hashes), "items": dict(items)}
+    order = np.argsort(hashes)
+    return {
+        "widths": widths,
+        "slots": np.packbits(slots, bitorder="little"),
+        "hashes": hashes[order],
+        "spans": spans.T[order],
+        "text": data.tobytes(),
+        "bounds": bounds,
+        "item_ids": stretches["item_id"],
+    }
 
 
 def _hash_hits(index: dict, hashes: np.ndarray) -> np.ndarray:
     """The places of the hashes that are in the set. Empty slots turn most away at one look."""
-    slots, known = index["slots"], index["hashes"]
-    places = np.flatnonzero(slots[hashes & (len(slots) - 1)])
+    slot, known = (hashes & (8 * len(index["slots"]) - 1)).view(np.int64), index["hashes"]
+    places = np.flatnonzero(index["slots"][slot >> 3] >> (slot.astype(np.uint8) & 7) & 1)
     return places[known[np.searchsorted(known, hashes[places]) % len(known)] == hashes[places]]
 
 
+def _items_with(index: dict, window_hash: np.uint64, window: str) -> set[str]:
+    """The items that have these very words among the windows with this hash."""
+    first, last = (index["hashes"].searchsorted(window_hash, side) for side in ("left", "right"))
+    text, words = index["text"], window.encode()
+    starts = [start for start, end in index["spans"][first:last] if text[start:end] == words]
+    stretches = index["bounds"].searchsorted(starts, "right") - 1
+    return {index["item_ids"][stretch].as_py() for stretch in stretches}
+
+
 def _search(index: Broadcast, texts: pa.StringArray) -> pa.StructArray:
     words = split_words(_normalized(texts))
     spelled = words.distinct.to_numpy(zero_copy_only=False)
     is_hit = np.zeros(len(words.codes), bool)
     item_ids: list[set[str]] = [set() for _ in texts]
+    items_with = cache(partial(_items_with, index.value))
     for width, hashes in _rolling_hashes(words.hashes(), index.value["widths"]):
         starts = _hash_hits(index.value, hashes)
         for start, doc in zip(starts, np.searchsorted(words.bounds, starts, side="right") - 1):
             end = start + width
-            items = index.value["items"].get(" ".join(spelled[words.codes[start:end]]))
+            items = items_with(hashes[start], " ".join(spelled[words.codes[start:end]]))
             if items and end <= words.bounds[doc + 1]:
                 is_hit[start:end] = True
                 item_ids[doc].update(items)

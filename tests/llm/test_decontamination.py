@@ -8,6 +8,7 @@ from nextstop.llm import decontamination, queries
 from nextstop.llm.batches import Parts
 from nextstop.llm.decontamination import decontaminate, find_contamination
 from nextstop.session import small_frame
+from nextstop.sources.scratch import scratch_scope
 from tests.llm.corpus import (
     ODD_ROWS,
     CorpusDatabase,
@@ -16,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import assert_same_rows, data_dir, plan_of
+from tests.support import assert_same_rows, data_dir, plan_of, scratch_entries
 
 # A made-up benchmark.
 ITEMS = [
@@ -36,7 +37,7 @@ ITEMS = [
 
 
 def benchmark(spark, items):
-    return with_clashes(small_frame(spark, items, "item_id bigint, text string"), "window")
+    return with_clashes(small_frame(spark, items, "item_id bigint, text string"), "words")
 
 
 def plain_words(text):
@@ -57,7 +58,7 @@ def plain_search(text):
     return len(words), sorted(hit), sorted(items)
 
 
-@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 2_500])
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 500])
 def test_odd_rows_are_hit_as_by_brute_force_in_one_pass_or_several(spark, index_bytes):
     docs = with_clashes(documents(spark, ODD_ROWS), "n_hit", "item_ids")
     rows = find_contamination(docs, benchmark(spark, ITEMS), index_bytes=index_bytes).collect()
@@ -87,11 +88,24 @@ def test_spans_or_whole_documents_are_removed(spark, capsys):
 
 def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     monkeypatch.setattr(Parts, "hashes", lambda words: np.zeros(len(words.codes), np.uint64))
-    index = decontamination._build_index(pa.table({"window": ["a b"], "item_id": ["1"]}))
+    index = decontamination._build_index(pa.table({"words": ["a b"], "item_id": ["1"]}), 10)
     found = decontamination._search(spark.sparkContext.broadcast(index), pa.array(["b a", "b a b"]))
     assert found.field("item_ids").to_pylist() == [[], ["1"]]
 
 
+def test_five_million_windows_take_one_pass_and_no_copy_of_the_texts(spark, capsys):
+    words = "transform(sequence(0, 2008), no -> 'w' || pmod(hash(id, no), 50000))"
+    items = spark.range(2_500).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    quoted = items.where("item_id = 77").first().text.split()[1015:1040]
+    docs = documents(spark, [(1, " ".join(["own", *quoted, "words"])), (2, " ".join(quoted[:9]))])
+    with scratch_scope():
+        before, found = scratch_entries(spark), find_contamination(docs, items)
+        [stored] = scratch_entries(spark) - before
+        assert stored.startswith("benchmark-words") and "Join" not in plan_of(found, capsys)
+        hits = found.select("doc_id", "n_hit", "item_ids").collect()
+    assert sorted(hits) == [(1, 25, ["77"]), (2, 0, [])]
+
+
 def test_either_table_may_be_empty(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert decontaminate(documents(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, "a")]

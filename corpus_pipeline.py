@@ -2,31 +2,52 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder that holds the
 `labels` and `benchmark` tables. All but the last return the columns of their input.
+
+    python corpus_pipeline.py <folder of the tables> <new folder for the results>
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextstop.llm import queries
 from nextstop.llm.decontamination import decontaminate
 from nextstop.llm.line_dedup import dedup_lines
-from nextstop.llm.packing import pack_documents
+from nextstop.llm.packing import build_sequences, pack_documents
 from nextstop.llm.quality_classifier import score_quality
 from nextstop.llm.simhash import drop_near_duplicates
-from nextstop.sources.scratch import scratch_table
+from nextstop.session import build_session
+from nextstop.sources.scratch import ScratchSlot, scratch_result, scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes every text without a word."""
+    """Drop what the quality classifier rejects, which includes null, empty and wordless texts.
+
+    Each row is judged by its whole text alone, so repeated rows, equal texts and rows without
+    `doc_id` stay or go like any other. Columns of any name are kept, and no rows give no rows.
+    Without a usable label every text with a word stays, with a warning.
+    """
     model = queries.default_quality_model(docs, sf_dir)
+    if model.network is None:
+        log.warning("no document has a usable quality label, so every text with a word is kept")
     scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where(F.col("score") >= queries.MIN_QUALITY_SCORE).select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines seen before, drop the documents that lose all, and update `n_chars`."""
+    """Remove lines seen before, drop the documents that lose all, and update `n_chars`.
+
+    Null, empty and wordless texts stay unchanged; long ones count whole. Earlier means a smaller
+    `doc_id`, nulls last, and for equal ids a smaller hash of the text. Repeated rows keep the same
+    lines. Columns of any name are kept, and no rows give no rows.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = dedup_lines(docs.select("doc_id", "text", others), queries.LINE_SIMILARITY)
     row = F.col("row").withField("text", F.col("text"))
@@ -37,17 +58,32 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group."""
+    """Keep one document of each SimHash group: the smallest `doc_id`, nulls last.
+
+    Line dedup has already taken most copies apart; this stage adds those with other line breaks. Of
+    repeated rows one stays, and so does one of all null, empty and wordless texts. Long texts count
+    whole. Columns of any name are kept, and no rows give no rows.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that quotes a benchmark item."""
+    """Drop every document that quotes a benchmark item.
+
+    Null and empty texts stay, and such items match nothing. Each row is judged by its whole text
+    alone, also a repeated one or one without `doc_id`. Columns of any name are kept, and no rows
+    give no rows.
+    """
     return decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, or piece of a long one, its place in a sequence."""
+    """Give each document, or piece of a long one, its place in a sequence.
+
+    A null or empty text is the end id alone. Every row is packed, also a repeated one or one
+    without `doc_id`. Pieces of equal length are placed in the order of their ids. Other columns are
+    ignored, and no rows give no rows.
+    """
     return pack_documents(docs, queries.default_encoder(), queries.SEQUENCE_TOKENS)
 
 
@@ -61,8 +97,40 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+    """Apply all stages to `documents`, and return the packing plan. See also `deliver`."""
+    return _apply(STAGES, spark, queries.read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@scratch_scope()
+def deliver(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """`run`, and keep what training needs as Parquet tables in the new folder `output`.
+
+    `documents` holds the cleaned texts, `plan` the place of each of their pieces, and `sequences`
+    the packed token ids.
+    """
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{output}/{name}.parquet")
+        return queries.read_table(spark, output, name)
+
+    raw = queries.read_table(spark, sf_dir, "documents")
+    docs = keep(_apply(STAGES[:-1], spark, raw, sf_dir), "documents")
+    plan = keep(_apply(STAGES[-1:], spark, docs, sf_dir), "plan")
+    encoder = queries.default_encoder()
+    keep(build_sequences(docs, plan, encoder, queries.SEQUENCE_TOKENS), "sequences")
+
+
+def _apply(stages: list, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each result is written to the shared folder and reread. All that led to it is then freed."""
+    latest = ScratchSlot()
+    for name, stage in stages:
+        docs = latest.replace(partial(scratch_result, partial(stage, spark, docs, sf_dir), name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a text corpus.")
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the documents, the plan and the sequences")
+    arguments = parser.parse_args()
+    deliver(build_session(), arguments.data, arguments.output)

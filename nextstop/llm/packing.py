@@ -119,6 +119,10 @@ def build_sequences(docs: DataFrame, plan: DataFrame, encoder: Encoder, capacity
 
     `ids` holds little-endian unsigned 32-bit integers. Texts are encoded again, so that no ids
     need be stored or shuffled while the plan is made.
+
+    `docs` must be the rows that were packed. A null or empty text is the end id alone, and a long
+    one fills several sequences. Repeated rows and rows without `doc_id` each fill their own places.
+    Other columns are ignored, and an empty plan gives no sequences.
     """
     key = F.struct("doc_id", "piece", "ids_crc32").alias("key")
     pieces = cut_documents(docs, encoder, capacity, with_ids=True).select(key, "ids")

@@ -49,7 +49,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component, with all its columns: the smallest `doc_id`.
 
-    Ties go to the smallest hash of the text; of rows equal in both, any one stays.
+    Ties go to the smallest hash of the text; of rows equal in both, any one stays. A row
+    without `doc_id` stays only if its component has no other. Null and wordless texts all have
+    fingerprint zero, so one of them stays; a long text counts whole. Columns of any name are kept,
+    and no rows give no rows.
     """
     stays = (F.col("doc") == F.col("first")).alias("stays")
     counted = _with_first(docs, shingle_words, max_distance).groupBy("doc", stays).count()

@@ -1,3 +1,5 @@
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tests.llm.corpus import (
 )
 from tests.llm.test_packing import count_sequences, plain_pieces
 from tests.llm.test_simhash import plain_members
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, scratch_entries
 
 
 @pytest.fixture(scope="module")
@@ -22,9 +24,19 @@ def sample():
 
 
 @pytest.fixture(scope="module")
-def outputs(spark):
-    """The sample documents with the odd rows among them, and what each stage makes of them."""
+def reflowed(sample):
+    """Copies of good documents as one long line, which is like none of the original's lines."""
+    return sample.rows(
+        "SELECT doc_id + 20000, replace(text, chr(10), ' ') FROM documents JOIN labels "
+        "USING (doc_id) WHERE quality = 1 AND n_chars > 3000 ORDER BY doc_id LIMIT 20"
+    )
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, reflowed):
+    """The sample documents with odd rows and copies, and what each stage makes of them."""
     odd = documents(spark, ODD_ROWS).withColumn("doc_id", F.col("doc_id") + 10_000)
+    odd = odd.union(documents(spark, reflowed))
     docs = read_table(spark, data_dir("sf0.01"), "documents").unionByName(odd, True)
     frames = [with_clashes(docs, "score", "n_lines", "n_removed")]
     for name, stage in corpus_pipeline.STAGES:
@@ -62,6 +74,12 @@ def test_one_document_of_each_group_stays(outputs):
     assert len(outputs[3]) < len(outputs[2])
 
 
+def test_copies_that_line_dedup_cannot_see_go_in_the_simhash_stage(outputs, reflowed):
+    before, after = ({row.doc_id: row.text for row in rows} for rows in (outputs[0], outputs[2]))
+    copies = {no for no, _ in reflowed if after.get(no - 20_000) == before[no - 20_000]}
+    assert len(copies) >= 5 and copies <= ids(outputs[2]) - ids(outputs[3])
+
+
 def test_exactly_the_documents_that_quote_the_benchmark_go(spark, outputs):
     db = CorpusDatabase(data_dir("sf0.01"))
     db.add("documents", documents(spark, [row[:2] for row in outputs[3]]))
@@ -75,8 +93,22 @@ def test_what_is_left_is_packed_whole(outputs, plain_ids):
     assert count_sequences(outputs[5], 1024) > 0
 
 
-def test_empty_tables_run_through(spark, tmp_path):
+def test_the_delivered_tables_agree_and_nothing_else_is_left(spark, tmp_path, plain_ids):
+    before = scratch_entries(spark)
+    corpus_pipeline.deliver(spark, data_dir("sf0.001"), str(tmp_path))
+    assert scratch_entries(spark) <= before
+    names = "documents", "plan", "sequences"
+    docs, plan, sequences = (read_table(spark, str(tmp_path), name).collect() for name in names)
+    pieces = plain_pieces([row[:2] for row in docs], plain_ids, 1024)
+    assert_same_rows([row[:5] for row in plan], pieces)
+    packed = {row.sequence_id: row.ids for row in sequences}
+    stored = [packed[row.sequence_id][4 * row.offset :][: 4 * row.length] for row in plan]
+    assert list(map(zlib.crc32, stored)) == [row.ids_crc32 for row in plan] != []
+
+
+def test_empty_tables_run_through_with_a_warning(spark, tmp_path, caplog):
     for name in ("documents", "labels", "benchmark"):
         empty = read_table(spark, data_dir("sf0.001"), name).limit(0)
         empty.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert "no document has a usable quality label" in caplog.text

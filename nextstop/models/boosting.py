@@ -3,7 +3,8 @@
 MLlib can name the leaf that each tree sends a row to. Adding up those leaves' values gives the
 margin after every boosting round in one pass, from which validation picks the round to cut at.
 
-Only MLlib's Java API can assemble a model from trees, so this module needs a classic session.
+Only MLlib's Java API can assemble a model from trees, so this module needs a classic session. It
+also keeps to the Java model in between: making a PySpark wrapper takes as long as growing a tree.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Params
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.ml.wrapper import JavaModel
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +28,11 @@ from nextstop.models.settings import Task
 from nextstop.models.trees import Tree, read_trees
 from nextstop.sources.scratch import scratch_folder, scratch_scope
 
-LEAVES = "_leaves"
-LEAF_TABLE = "_leaf_values"
-
 # MLlib's columns. Spark computes only those that are used.
-OUTPUTS = {
-    "leafCol": LEAVES,
-    "predictionCol": "_prediction",
-    "rawPredictionCol": "_margins",
-    "probabilityCol": "_probabilities",
-}
+OUTPUTS = ("_leaves", "_prediction", "_margins", "_probabilities")
+LEAVES, PREDICTION, MARGINS, PROBABILITIES = OUTPUTS
+
+LEAF_TABLE = "_leaf_values"
 
 _TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
 
@@ -50,16 +46,32 @@ class Booster:
     """
 
     task: Task
-    model: GBTClassificationModel | GBTRegressionModel
+    java_model: Any
+
+    @classmethod
+    def of(cls, task: Task, java_model: Any) -> Booster:
+        """Have a new Java model read `VECTOR` and write the `OUTPUTS`."""
+        java_model.setFeaturesCol(VECTOR).setLeafCol(LEAVES).setPredictionCol(PREDICTION)
+        if task.is_classifier:
+            java_model.setRawPredictionCol(MARGINS).setProbabilityCol(PROBABILITIES)
+        return cls(task, java_model)
 
     @classmethod
     def load(cls, path: str, task: Task) -> Booster:
-        kind = GBTClassificationModel if task.is_classifier else GBTRegressionModel
-        return cls(task, kind.load(path))
+        return cls(task, _model_class(task).load(path))
+
+    def save(self, path: str) -> None:
+        self.java_model.save(path)
+
+    @cached_property
+    def model(self) -> GBTClassificationModel | GBTRegressionModel:
+        """A copy as a PySpark model."""
+        kind = GBTClassificationModel if self.task.is_classifier else GBTRegressionModel
+        return kind._from_java(self.cut(self.n_rounds).java_model)
 
     @cached_property
     def n_rounds(self) -> int:
-        return self.model.getNumTrees
+        return self.java_model.getNumTrees()
 
     def cut(self, n_rounds: int) -> Booster:
         """The model of the first trees."""
@@ -69,9 +81,9 @@ class Booster:
         """A model that predicts what the rounds after `n_before` add to the margin."""
         return self._part(replace(self.task, is_classifier=False), slice(n_before, last_round))
 
-    def extended(self, ensemble: JavaModel, weight: float, n_skipped: int = 0) -> Booster:
-        """The model with further rounds: the trees of an MLlib `ensemble` after `n_skipped`."""
-        whole, added = self.model._java_obj, list(ensemble._java_obj.trees())[n_skipped:]
+    def extended(self, ensemble: Any, weight: float, n_skipped: int = 0) -> Booster:
+        """The model with further rounds: the trees of a Java `ensemble` after `n_skipped`."""
+        whole, added = self.java_model, list(ensemble.trees())[n_skipped:]
         trees = _appended(whole.trees(), _TREE_CLASS, added)
         weights = _appended(whole.treeWeights(), "double", [float(weight)] * len(added))
         return _assembled(self.task, whole.uid(), trees, weights)
@@ -81,8 +93,8 @@ class Booster:
     def trees(self) -> list[Tree]:
         spark = SparkSession.active()
         path = f"{scratch_folder(spark, 'trees')}/model"
-        self.model.save(path)
-        return read_trees(spark, path, self.model.treeWeights)
+        self.save(path)
+        return read_trees(spark, path, list(self.java_model.treeWeights()))
 
     def split_counts(self) -> dict[str, int]:
         """How often each input is split on."""
@@ -92,50 +104,53 @@ class Booster:
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability or value."""
         if self.task.is_classifier:
-            prediction = vector_to_array(F.col(OUTPUTS["probabilityCol"]))[1]
+            prediction = vector_to_array(F.col(PROBABILITIES))[1]
         else:
-            prediction = F.col(OUTPUTS["predictionCol"])
-        return self.model.transform(rows).withColumn(name, prediction).drop(*OUTPUTS.values())
+            prediction = F.col(PREDICTION)
+        return self._transform(rows).withColumn(name, prediction).drop(*OUTPUTS)
 
     def with_staged_margins(self, rows: DataFrame, name: str, start: Column) -> DataFrame:
         """Add an array of the margins after 0, 1, 2 and so on trees, beginning with `start`."""
         table = array_literal([tree.leaf_values for tree in self.trees], "array<array<double>>")
-        leaves = self.model.transform(rows.withColumns({LEAF_TABLE: table, name: F.array(start)}))
+        leaves = self._transform(rows.withColumns({LEAF_TABLE: table, name: F.array(start)}))
         leaves = leaves.withColumn(LEAVES, vector_to_array(F.col(LEAVES)))
         values = f"zip_with({LEAF_TABLE}, {LEAVES}, (tree, no) -> tree[int(no)])"
         extend = "(sums, value) -> array_append(sums, element_at(sums, -1) + value)"
         staged = leaves.withColumn(name, F.expr(f"aggregate({values}, {name}, {extend})"))
-        return staged.drop(LEAF_TABLE, *OUTPUTS.values())
+        return staged.drop(LEAF_TABLE, *OUTPUTS)
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return DataFrame(self.java_model.transform(rows._jdf), rows.sparkSession)
 
     def _part(self, task: Task, rounds: slice) -> Booster:
-        whole = self.model._java_obj
+        whole = self.java_model
         return _assembled(task, whole.uid(), whole.trees()[rounds], whole.treeWeights()[rounds])
 
 
-def with_columns(stage: Params) -> Params:
-    """Have an MLlib estimator or model read `VECTOR` and write the `OUTPUTS`."""
-    for param, column in {"featuresCol": VECTOR, **OUTPUTS}.items():
-        if stage.hasParam(param):
-            stage.set(stage.getParam(param), column)
-    return stage
+class Learner:
+    """An MLlib estimator that is set up once, and fits Java models that read `VECTOR`."""
 
+    def __init__(self, estimator: JavaEstimator) -> None:
+        # The Java object lives only as long as its wrapper.
+        self._wrapper = estimator.setFeaturesCol(VECTOR)
+        self._estimator = self._wrapper._to_java()
 
-# PySpark's own classes wrap each of their trees as soon as they are made. For a model that is
-# assembled anew after every round, that would take longer than growing it.
-class _Classifier(GBTClassificationModel):
-    java_class, trees = "org.apache.spark.ml.classification.GBTClassificationModel", None
+    def fit(self, rows: DataFrame, seed: int) -> Any:
+        return self._estimator.setSeed(seed).fit(rows._jdf)
 
 
-class _Regressor(GBTRegressionModel):
-    java_class, trees = "org.apache.spark.ml.regression.GBTRegressionModel", None
+def _model_class(task: Task) -> Any:
+    if task.is_classifier:
+        return _java_class("org.apache.spark.ml.classification.GBTClassificationModel")
+    return _java_class("org.apache.spark.ml.regression.GBTRegressionModel")
 
 
 def _java_class(name: str) -> Any:
-    return getattr(SparkSession.active()._jvm, name)
+    return getattr(SparkContext._jvm, name)
 
 
 def _appended(java_array: Any, element_class: str, elements: list) -> Any:
-    gateway, size = SparkSession.active().sparkContext._gateway, len(java_array)
+    gateway, size = SparkContext._gateway, len(java_array)
     longer = gateway.new_array(_java_class(element_class), size + len(elements))
     _java_class("java.lang.System").arraycopy(java_array, 0, longer, 0, size)
     for place, element in enumerate(elements, size):
@@ -144,6 +159,4 @@ def _appended(java_array: Any, element_class: str, elements: list) -> Any:
 
 
 def _assembled(task: Task, uid: str, java_trees: Any, java_weights: Any) -> Booster:
-    kind = _Classifier if task.is_classifier else _Regressor
-    java_model = _java_class(kind.java_class)(uid, java_trees, java_weights)
-    return Booster(task, with_columns(kind(java_model)))
+    return Booster.of(task, _model_class(task)(uid, java_trees, java_weights))

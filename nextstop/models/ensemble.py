@@ -103,7 +103,7 @@ class Ensemble:
         together(
             spark,
             partial(self.vocabulary.entries.write.parquet, f"{path}/vocabulary"),
-            *[partial(b.model.save, f"{path}/booster_{no}") for no, b in enumerate(self.boosters)],
+            *[partial(b.save, f"{path}/booster_{no}") for no, b in enumerate(self.boosters)],
         )
         description = {**asdict(self.task), **asdict(self.bins), "n_boosters": len(self.boosters)}
         (Location(spark, path) / DESCRIPTION_FILE).create_text(json.dumps(description))

@@ -2,7 +2,8 @@
 
 MLlib's boosting takes no model to start from. It grows the first rounds. Later ones are fitted, by
 MLlib too, on the residuals that the rounds so far leave, with the bins, settings and seeds that
-boosting would have used. The result is the model of an uninterrupted fit.
+boosting would have used. Unless rows are subsampled, the result is the model of an uninterrupted
+fit.
 
 A regressor on few inputs, such as the time model, continues a block of rounds at a time. Any other
 model does so tree by tree, which takes about twice as long a round.
@@ -11,6 +12,7 @@ model does so tree by tree, which takes about twice as long a round.
 from __future__ import annotations
 
 import math
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml.classification import GBTClassifier
@@ -19,7 +21,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.models.boosting import Booster, with_columns
+from nextstop.models.boosting import Booster, Learner
 from nextstop.models.inputs import MAX_PARTITION_ROWS, VECTOR, TrainingSet, partitions_for
 from nextstop.models.settings import Boosting, Task
 from nextstop.sources.scratch import ScratchSlot, materialize, scratch_scope
@@ -88,6 +90,7 @@ class Growth:
             and n_cells * self._n_copies <= MAX_COPIED_CELLS
             and (1 - boosting.feature_fraction) * len(task.input_names) < 0.999
             and self._settings["minInfoGain"] > 0
+            and boosting.row_fraction == 1
         )
 
         # Squared error sees only the count and mean label of a cell, the rows that share all their
@@ -107,9 +110,9 @@ class Growth:
         """Add trees until there are `n_rounds`."""
         if self.booster is None:
             kind = GBTClassifier if self.task.is_classifier else GBTRegressor
-            rate, seed = self.boosting.learning_rate, self.boosting.seed
-            learner = kind(maxIter=n_rounds, stepSize=rate, seed=seed, **self._settings)
-            self.booster = Booster(self.task, with_columns(learner).fit(self._examples))
+            rate = self.boosting.learning_rate
+            learner = Learner(kind(maxIter=n_rounds, stepSize=rate, **self._settings))
+            self.booster = Booster.of(self.task, learner.fit(self._examples, self.boosting.seed))
         while (n_lacking := n_rounds - self.booster.n_rounds) > 0:
             rows = self._margins.after(self.booster, self.booster.n_rounds)
             if self._takes_blocks:
@@ -136,22 +139,21 @@ class Growth:
         )
         rate = self.boosting.learning_rate
         settings = {**self._settings, "featureSubsetStrategy": "all"}
-        learner = GBTRegressor(featuresCol=VECTOR, maxIter=1 + n_rounds, stepSize=rate, **settings)
-        return booster.extended(learner.fit(materialize(decoyed)), rate, n_skipped=1)
+        learner = Learner(GBTRegressor(maxIter=1 + n_rounds, stepSize=rate, **settings))
+        block = learner.fit(materialize(decoyed), self.boosting.seed + booster.n_rounds)
+        return booster.extended(block, rate, n_skipped=1)
 
     def _with_tree(self, booster: Booster, rows: DataFrame) -> Booster:
         residual = CLASSIFIER_RESIDUAL if self.task.is_classifier else REGRESSOR_RESIDUAL
-        # Of MLlib's learners of single trees, only a forest can draw features for each split.
-        learner = RandomForestRegressor(
-            featuresCol=VECTOR,
-            numTrees=1,
-            bootstrap=False,
-            seed=self.boosting.seed + booster.n_rounds,
-            **self._settings,
-        )
-        forest = learner.fit(rows.selectExpr(VECTOR, f"{residual} AS label", "weight"))
+        residuals = rows.selectExpr(VECTOR, f"{residual} AS label", "weight")
+        forest = self._tree_learner.fit(residuals, self.boosting.seed + booster.n_rounds)
         return booster.extended(forest, self.boosting.learning_rate)
 
+    @cached_property
+    def _tree_learner(self) -> Learner:
+        """Of MLlib's learners of single trees, only a forest can draw inputs for each split."""
+        return Learner(RandomForestRegressor(numTrees=1, bootstrap=False, **self._settings))
+
 
 @scratch_scope()
 def fit_booster(training: TrainingSet, task: Task, boosting: Boosting) -> Booster:

@@ -4,12 +4,12 @@ import logging
 from dataclasses import replace
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from nextstop.models import bins, growth, inputs
 from nextstop.models.bins import Bins
+from nextstop.models.boosting import Learner
 from nextstop.models.growth import Growth, fit_booster
 from nextstop.models.inputs import VECTOR, TrainingSet
 from nextstop.models.settings import OPEN_BUDGET, Boosting, Task
@@ -126,14 +126,13 @@ def test_training_stalls_where_the_exact_curve_does_and_grows_each_tree_once(
 ):
     n_grown, boosting = [], replace(BOOSTING, max_rounds=OPEN_BUDGET, patience=3)
 
-    def counting(learner, rows):
-        model = super(type(learner), learner).fit(rows)
-        n_decoys = model.numFeatures - len(task.features)
-        n_grown.append(model.getNumTrees - n_decoys)
+    def counting(learner, rows, seed, fit=Learner.fit):
+        model = fit(learner, rows, seed)
+        n_decoys = model.numFeatures() - len(task.features)
+        n_grown.append(model.getNumTrees() - n_decoys)
         return model
 
-    for kind in (GBTClassifier, GBTRegressor, RandomForestRegressor):
-        monkeypatch.setattr(kind, "fit", counting)
+    monkeypatch.setattr(Learner, "fit", counting)
     monkeypatch.delattr(auc_bounds, "roc_auc")
     with caplog.at_level(logging.INFO, "nextstop"):
         plain, traced = together(

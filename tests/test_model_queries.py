@@ -34,7 +34,7 @@ FEATURE_NAMES = f"(SELECT unnest({list(CANDIDATE_FEATURES)}) AS feature)"
 CHECKS = {}
 
 # These are checked with the number of boosting rounds that users get.
-AT_FULL_BUDGET = ("predict_next_action", "predict_action_time", "forecast_from_files")
+AT_FULL_BUDGET = ("predict_next_action", "predict_action_time")
 
 
 def checks(name):
@@ -356,6 +356,7 @@ def results(request, spark):
 
 CASES = [f"full:{name}" for name in AT_FULL_BUDGET]
 CASES += [f"brief:{name}" for name in CHECKS if name not in AT_FULL_BUDGET]
+CASES += [pytest.param("full:forecast_from_files", marks=pytest.mark.slow)]
 
 
 @pytest.mark.parametrize("case", CASES)

@@ -23,7 +23,7 @@ class Boosting:
     A fold's training ends after `patience` trees without a better validation score, or after
     `max_rounds`, and its model is cut at the best one. Without validation, all rounds are grown.
 
-    A split must lower its node's variance by `min_split_gain` of the label's. Else a model that has
+    A split's gain must reach `min_split_gain` times the label's variance. Else a model that has
     learned all there is would creep on by ever smaller steps, and take thousands of rounds to
     stall.
     """

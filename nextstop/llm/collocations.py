@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nextstop.llm.frequent_phrases import N_SHARDS, count_frequent_phrases
 from nextstop.operators.joins import broadcast_if_small, lookup
-from nextstop.sources.scratch import scratch_result, scratch_table
+from nextstop.sources.scratch import scratch_result
 
 # The most phrases of one language that are ranked in one task, unless more are to be returned.
 RANKED_PER_TASK = 100_000

@@ -1,77 +1,55 @@
 """Remove lines that repeat an earlier one exactly or nearly, by an exact set-similarity join.
 
-A line is the set of its lower-cased words, ordered from rare to common. Two similar lines must
-share a word within the first few of both (the prefix filter), be of similar size (length filter),
-and have enough words left after that one (positional filter); see Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", 2008. A 128-bit parity map of the words bounds their
-difference as well. What passes is verified on the words themselves. Everything runs in the JVM.
+A line is the set of its lower-cased words, ordered from rare to common. Lines meet in the buckets
+of `line_buckets`, where the prefix, length and positional filters apply. What passes is verified on
+the words themselves. Everything runs in the JVM.
 
 One earlier match is enough to remove a line, so large groups are never expanded into pairs:
 
 1. Identical lines collapse to their first occurrence.
-2. A semi join on prefix word and size class keeps the lines for which another passes the filters.
-3. Each such line is verified against the earliest of its look-alikes, which settles near copies.
+2. A semi join within small buckets keeps the lines for which another passes the filters. The lines
+   of a crowded bucket are kept unsearched.
+3. Each such line is verified against the best of its earliest look-alikes, which settles near
+   copies.
 4. Only the lines that this leaves open are verified against all their earlier candidates.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import array_literal
 from nextstop.llm.documents import document_key, keyed_rows
-from nextstop.operators.joins import broadcast_if_small, lookup, lookup_all, union_tables
+from nextstop.llm.line_buckets import (
+    BUCKET_LINES,
+    SKETCH,
+    Buckets,
+    Jaccard,
+    least_difference,
+    measured,
+    prefix_words,
+    sketch_columns,
+)
+from nextstop.operators.joins import broadcast_if_small, lookup, sift, union_tables
 from nextstop.operators.ordering import number_rows
-from nextstop.operators.skew import CUTS, find_large_groups
-from nextstop.sources.scratch import materialize, scratch_table
+from nextstop.sources.scratch import materialize, scratch_result, scratch_table
 
 # Words are counted by this many leading bits of their hash, so every task can hold the table.
 SLOT_BITS = 16
 
-OTHER_SPACES = "\t\x0b\x0c\r"
-
-
-@dataclass(frozen=True)
-class Jaccard:
-    """The threshold `shared / of` and the filters that follow from it, in whole numbers."""
-
-    shared: int
-    of: int
-
-    def prefix_length(self, size: Column) -> Column:
-        return (size * (self.of - self.shared) / self.of).cast("int") + 1
-
-    def longest_match(self) -> Column:
-        """The most words in the longer of two similar lines that first agree in this entry."""
-        other_size = f"{self.of + self.shared} * (size - position) div {self.shared} - size"
-        return F.expr(f"greatest(size, {other_size})")
-
-    def may_match(self, a: str = "", b: str = "other_") -> Column:
-        """True at least if two lines are similar and their entries hold their first common word.
+# A crowded bucket is searched in square tiles, whose side is this many times a full bucket.
+TILE_BUCKETS = 8
 
-        `a` and `b` are what the column names of the two entries begin with.
-        """
-        shared, of, sizes = self.shared, self.of, f"{a}size, {b}size"
-        length = f"{of} * least({sizes}) >= {shared} * greatest({sizes})"
-        rest = f"least({a}size - {a}position, {b}size - {b}position)"
-        positional = f"{of + shared} * {rest} >= {shared} * ({a}size + {b}size)"
-        differing = " + ".join(f"bit_count({a}parity_{half} ^ {b}parity_{half})" for half in "ab")
-        parity = f"{of + shared} * ({differing}) <= {of - shared} * ({a}size + {b}size)"
-        return F.expr(f"{parity} AND {length} AND {positional}")
-
-    def holds(self) -> Column:
-        """Whether the `words` of two lines reach the threshold."""
-        common = "size(array_intersect(split(words, ' '), split(other_words, ' ')))"
-        needed = f"{self.shared}L * (size + other_size)"
-        return F.expr(f"{self.of + self.shared}L * {common} >= {needed}")
+OTHER_SPACES = "\t\x0b\x0c\r"
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, threshold: float = 0.8, bucket_lines: int = BUCKET_LINES
+) -> DataFrame:
     """Remove from `text` each line whose Jaccard similarity to an earlier line reaches `threshold`.
 
     Lines are ordered by `doc_id`, nulls last, ties by a hash of the text, then by their place. The
@@ -79,38 +57,35 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     with a word, and `n_removed`; other columns are kept. Lines without a word always stay, so a
     null or empty text is unchanged. Texts and lines of any length count whole. Rows equal in
     `doc_id` and `text` are one document and get the same result. No rows give no rows.
+
+    `bucket_lines` divides the work, and changes no result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or bucket_lines < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and bucket_lines at least 1")
     rule = Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = docs.select(document_key().alias("doc"), "text")
-    lines = _distinct_lines(_hashed_lines(texts), rule)
-    entries = _contested_entries(lines, rule)
+    lines = scratch_result(lambda: _distinct_lines(_hashed_lines(texts), rule), "lines")
+    buckets = Buckets.plan(lines, rule, bucket_lines)
 
     # From here on only lines with a candidate matter. They are ranked in the order of the corpus.
-    contested = _measured(entries.select("line").distinct())
-    places = scratch_table(lines.select("line", "place").join(contested, "line"), "places")
-    ranked = number_rows(places, ["place"], "rank")
-    entries = lookup(entries, _measured(ranked.drop("place")), ["line"], "inner")
-    entries = scratch_table(_with_previous(entries.drop("line")), "ranked-words")
+    meetings = scratch_table(_contested(lines, buckets), "contested-buckets")
+    contested = lines.join(measured(meetings.select("line").distinct()), "line")
+    contested = scratch_table(contested, "contested-sketches")
+    ranked = scratch_result(lambda: number_rows(contested, ["place"], "rank"), "ranked-lines")
     words = _words_of(ranked, texts)
 
-    settled = _measured(_verified(_with_leaders(entries), words, rule))
-    still_open = entries.join(settled, "rank", "left_anti")
-    candidates = lookup_all(still_open, _as_other(entries, "token"), ["token"])
-    # Lines that also share the word before have met there already.
-    is_new = F.expr("previous IS NULL OR NOT previous <=> other_previous")
-    matched = _verified(candidates.where(is_new & rule.may_match()), words, rule)
-    kept = lines.join(settled, "line", "left_anti").join(_measured(matched), "line", "left_anti")
+    settled = measured(_verified(_best_leaders(ranked, rule), words, rule))
+    still_open = ranked.join(settled, "line", "left_anti")
+    wanted = meetings.join(settled, "line", "left_anti").select("bucket").distinct()
+    wanted = scratch_table(wanted, "open-buckets")
+    asks = _among(buckets.entries(still_open, "rank"), wanted, "bucket")
+    offers = _among(buckets.entries(ranked, "rank"), wanted, "bucket")
+    candidates = _earlier_candidates(asks, offers, rule, TILE_BUCKETS * bucket_lines)
+    matched = measured(_verified(candidates, words, rule))
+    kept = lines.join(settled, "line", "left_anti").join(matched, "line", "left_anti")
     return _rebuild(docs, kept)
 
 
-def _measured(ids: DataFrame) -> DataFrame:
-    """Store rows of a few numbers as a join side, which is broadcast if their count allows."""
-    ids = scratch_table(ids, "line-ids")
-    return broadcast_if_small(ids, ids.count())
-
-
 def _normalized() -> Column:
     """`text` in lower case, with only spaces and line feeds as white space."""
     text = F.col("text")
@@ -148,62 +123,32 @@ def _rarity_masks(hashed: DataFrame) -> Column:
 
 
 def _distinct_lines(hashed: DataFrame, rule: Jaccard) -> DataFrame:
-    """Per distinct line: an id `line`, its first `place`, its size, parity map and `prefix`."""
+    """Per distinct line: its first `place`, its `sketch_columns` and, once stored, an id `line`."""
     masks = _rarity_masks(hashed)
 
-    def parity(half: str) -> Column:
-        flipped = "bits ^ shiftleft(1L, h)"
-        return F.expr(f"aggregate(hashes, 0L, (bits, h) -> if({half}, {flipped}, bits))")
-
     def rarity(word_hash: Column) -> Column:
         # An array that is known to hold no null is sorted without boxing its numbers.
         return word_hash.bitwiseXOR(F.coalesce(F.get(masks, _slot(word_hash)), F.lit(0)))
 
-    size = F.size("hashes").cast("long")
     by_rarity = F.sort_array(F.transform("hashes", rarity))
-    sketches = hashed.select(
-        "place",
-        "line_hash",
-        size.alias("size"),
-        parity("h < 0").alias("parity_a"),
-        parity("h >= 0").alias("parity_b"),
-        F.slice(by_rarity, 1, rule.prefix_length(size)).alias("prefix"),
-    )
+    sketches = hashed.select("place", "line_hash", *sketch_columns(rule, by_rarity))
     distinct = sketches.groupBy(sketches.columns[1:]).agg(F.min("place").alias("place"))
-    numbered = distinct.drop("line_hash").withColumn("line", F.monotonically_increasing_id())
-    return scratch_table(numbered, "lines")
-
+    return distinct.drop("line_hash").withColumn("line", F.monotonically_increasing_id())
 
-def _contested_entries(lines: DataFrame, rule: Jaccard) -> DataFrame:
-    """The prefix words, as `token`, through which a line has a candidate. Some repeat.
 
-    Sizes form a class from each power of two to the next, and two lines meet in the class of the
-    longer. A word with too many entries for one task is not searched here: all its entries go on.
-    """
-    entries = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.drop("place", "prefix")
-    crowded = find_large_groups(entries, ["token"])
-    usual = crowded.with_cuts(entries).where(F.isnull(CUTS)).drop(CUTS) if crowded else entries
-    classes = F.sequence(F.floor(F.log2("size")), F.floor(F.log2(rule.longest_match())))
-    # Word and class share one number, because a join on a single number sorts by radix.
-    bucketed = (
-        usual.withColumn("size_class", F.explode(classes))
-        .withColumn("bucket", F.expr("shiftleft(bigint(token), 8) + size_class"))
-        .drop("token", "size_class")
-    )
-    # The condition is symmetric, so both sides read the same shuffle.
-    meets = rule.may_match("a.", "b.") & F.expr("a.bucket = b.bucket AND a.line != b.line")
-    met = bucketed.alias("a").join(bucketed.alias("b").hint("merge"), meets, "left_semi")
-    contested = [met.withColumn("token", F.expr("int(shiftright(bucket, 8))")).drop("bucket")]
-    if crowded:
-        contested.append(crowded.only(entries))
-    return scratch_table(union_tables(*contested), "contested-words")
+def _contested(lines: DataFrame, buckets: Buckets) -> DataFrame:
+    """Each `line` with every `bucket` in which it has a candidate, or which is crowded."""
+    entries = buckets.entries(lines, "line")
+    usual = entries.where("NOT is_crowded").drop("is_crowded", "previous")
+    # The condition is symmetric and uses every column, so both sides read the same shuffle.
+    meets = buckets.rule.may_match("a.", "b.") & F.expr("a.bucket = b.bucket AND a.line != b.line")
+    met = usual.alias("a").join(usual.alias("b").hint("merge"), meets, "left_semi")
+    return met.select("line", "bucket").union(entries.where("is_crowded").select("line", "bucket"))
 
 
-def _with_previous(entries: DataFrame) -> DataFrame:
-    """Each entry once, with the token of its line's `previous` entry."""
-    previous = F.lag("token").over(Window.partitionBy("rank").orderBy("position"))
-    return entries.withColumn("previous", previous).where("NOT previous <=> token")
+def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a later shuffle the rows whose `key` a stored table lacks, as far as memory allows."""
+    return sift(rows, wanted, [key], wanted.count()) or rows
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -212,7 +157,11 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 def _words_of(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     """Per `rank` and `line`, its distinct `words`, joined by spaces, and their number `size`."""
-    found = texts.join(_by_document(ranked, F.struct("rank", "line", "place.line_no")), "doc")
+    lists = _by_document(ranked, F.struct("rank", "line", "place.line_no"))
+    # Other texts are turned away by their id, before they are hashed or shuffled.
+    id_hash = F.xxhash64("doc.doc_id").alias("id_hash")
+    texts = _among(texts.select("*", id_hash), lists.select(id_hash), "id_hash")
+    found = texts.join(lists, "doc")
     # A generator has the text split once for all its lines.
     split = F.explode(F.array(F.split(_normalized(), "\n"))).alias("lines")
     words = "array_except(split(lines[item.line_no], ' '), array(''))"
@@ -230,20 +179,72 @@ def _by_document(lines: DataFrame, item: Column) -> DataFrame:
     return broadcast_if_small(lists.select("doc", "items"), n_docs, 40 * (n_items or 0))
 
 
-def _with_leaders(entries: DataFrame) -> DataFrame:
-    """Pair each entry with the earliest that has its word and agrees in 16 of its parity bits."""
-    bits = "shiftright(parity_a ^ parity_b, token & 48) & 65535"
-    alike = entries.selectExpr("rank", f"xxhash64(token, {bits}) AS look")
-    leaders = alike.groupBy("look").agg(F.min("rank").alias("other_rank"))
-    return lookup(alike, leaders, ["look"], "inner")
+def _best_leaders(ranked: DataFrame, rule: Jaccard) -> DataFrame:
+    """At most one `other_rank` for each `rank`: the likeliest of the lines that lead its looks.
+
+    A look is a prefix word and, for three words in four, 16 parity bits. Its earliest line leads.
+    """
+    bits = "if(token & 3 = 0, 0, shiftright(parity_a ^ parity_b, token & 48) & 65535)"
+    looks = prefix_words(ranked, rule).selectExpr("rank", f"xxhash64(token, {bits}) AS look")
+    leaders = looks.groupBy("look").agg(F.min("rank").alias("other_rank"), F.count("*").alias("n"))
+    led = lookup(looks, leaders.where("n > 1"), ["look"], "inner").where("other_rank < rank")
+    pairs = _with_both(led.groupBy("rank", "other_rank").count(), ranked.select("rank", *SKETCH))
+    promise = (F.col("count") - least_difference()).alias("promise")
+    best = F.max(F.struct(promise, "other_rank"))["other_rank"]
+    return pairs.where(rule.may_be_similar()).groupBy("rank").agg(best.alias("other_rank"))
+
+
+def _earlier_candidates(
+    asks: DataFrame, offers: DataFrame, rule: Jaccard, tile_lines: int
+) -> DataFrame:
+    """Each asking `rank` with every `other_rank` on offer before it that passes the filters.
+
+    The entry of the shorter of two similar lines is `early`: it leaves words enough for a line of
+    its own size. Two late entries never meet, which keeps the lines around one template apart.
+    """
+    is_early = rule.longest_match() >= F.col("size")
+    sides = F.when(is_early, F.lit([True, False])).otherwise(F.lit([True]))
+    asks = asks.withColumn("early", F.explode(sides))
+    offers = offers.withColumn("early", is_early)
+    asks, offers = _tiled(asks, offers, ["bucket", "early"], tile_lines)
+    met = asks.join(_as_other(offers, "tile").hint("merge"), "tile")
+    # Lines that also share the word before have met there already.
+    is_new = F.expr("other_rank < rank AND (previous IS NULL OR NOT previous <=> other_previous)")
+    return met.where(is_new & rule.may_match()).select("rank", "other_rank").distinct()
+
+
+def _tiled(
+    asks: DataFrame, offers: DataFrame, keys: list[str], tile_lines: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `tile` in which each ask meets each offer of its key, some `tile_lines` of either."""
+    sides = [asks.withColumn("is_ask", F.lit(True)), offers.withColumn("is_ask", F.lit(False))]
+    grids = union_tables(*sides).where("is_crowded").groupBy(keys)
+    grids = grids.agg(
+        F.expr(f"ceil(count_if(is_ask) / {tile_lines}) AS n_rows"),
+        F.expr(f"ceil(count_if(NOT is_ask) / {tile_lines}) AS n_columns"),
+    )
+    grids = measured(grids.where("n_rows * n_columns != 1"))
+
+    def spread(entries: DataFrame, own: str, across: str) -> DataFrame:
+        placed = entries.join(grids, keys, "left").where(f"NOT n_{across}s <=> 0")
+        copies = placed.withColumn(across, F.expr(f"explode_outer(sequence(0, n_{across}s - 1))"))
+        copies = copies.withColumn(own, F.pmod(F.xxhash64("rank"), f"n_{own}s"))
+        tile = F.xxhash64(*keys, "row", "column").alias("tile")
+        return copies.select(tile, "rank", *SKETCH, "position", "previous")
+
+    return spread(asks, "row", "column"), spread(offers, "column", "row")
+
+
+def _verified(pairs: DataFrame, words: DataFrame, rule: Jaccard) -> DataFrame:
+    """The id of each `line` whose `rank` is paired with the `other_rank` of a similar one."""
+    return _with_both(pairs, words).where(rule.holds()).select("line").distinct()
 
 
-def _verified(candidates: DataFrame, words: DataFrame, rule: Jaccard) -> DataFrame:
-    """The `rank` and id of each line that is similar to one of its earlier candidates."""
-    pairs = candidates.where("other_rank < rank").select("rank", "other_rank").distinct()
-    pairs = lookup(pairs, words, ["rank"], "inner")
-    pairs = lookup(pairs, _as_other(words), ["other_rank"], "inner")
-    return pairs.where(rule.holds()).select("rank", "line").distinct()
+def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Add a table's columns for `rank` and for `other_rank`, shuffling few of its other rows."""
+    pairs = scratch_table(pairs, "line-pairs")
+    own = lookup(pairs, _among(table, pairs, "rank"), ["rank"], "inner")
+    return lookup(own, _among(_as_other(table), pairs, "other_rank"), ["other_rank"], "inner")
 
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:

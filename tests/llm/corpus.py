@@ -63,3 +63,16 @@ class CorpusDatabase(Database):
         self.connection = duckdb.connect()
         for table in ("documents", "benchmark", "labels", "pages"):
             self.connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+
+
+def lines_of_few_words(n_lines, seed):
+    """Word lists of all sizes over a small vocabulary. Many are near copies of an earlier one."""
+    rng, lines, words = random.Random(seed), [], [f"w{no}" for no in range(300)]
+    for _ in range(n_lines):
+        if lines and rng.random() < 0.4:
+            base = rng.choice(lines if rng.random() < 0.7 else lines[:2])
+            n_changed = rng.randint(0, 1 + len(base) // 5)
+            lines.append(base[rng.randint(0, n_changed) :] + rng.sample(words, n_changed))
+        else:
+            lines.append(rng.sample(words, rng.choice([1, 2, 3, 5, 7, 12, 15, 20, 30, 60, 120])))
+    return lines

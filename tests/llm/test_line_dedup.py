@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     CorpusDatabase,
     assert_keeps_own_columns,
     documents,
+    lines_of_few_words,
     prose,
     with_clashes,
 )
@@ -76,6 +77,16 @@ def test_the_filters_lose_no_match(request, session, threshold):
     assert_same_rows(outcome(found), expected)
 
 
+@pytest.mark.parametrize(("session", "threshold"), [("spark", "4/5"), ("strained", "1/2")])
+def test_split_and_tiled_buckets_lose_no_match(request, session, threshold):
+    lines, threshold = lines_of_few_words(600, seed=3), Fraction(threshold)
+    rows = [(no, "\n".join(map(" ".join, lines[no::100]))) for no in range(100)]
+    expected = plain_dedup(rows, threshold)
+    assert 50 < sum(row[3] for row in expected) < 450
+    found = dedup_lines(documents(request.getfixturevalue(session), rows), float(threshold), 2)
+    assert_same_rows(outcome(found), expected)
+
+
 def test_lines_in_neighbouring_size_classes_meet(spark):
     rows = []
     for edge in (8, 16, 32, 64, 128):
@@ -111,6 +122,21 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert sum(n_pairs) < 30 * len(rows)
 
 
+def test_near_copies_of_a_long_line_are_settled_by_their_leaders(spark, monkeypatch):
+    words, rng, n_pairs = [f"w{no}" for no in range(600)], random.Random(7), []
+    rows = [(no, " ".join(rng.sample(words, 570))) for no in range(200)]
+    verified = line_dedup._verified
+
+    def counting(pairs, *others):
+        n_pairs.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    left = dedup_lines(documents(spark, rows)).where("n_removed = 0")
+    assert [row.doc_id for row in left.collect()] == [0]
+    assert sum(n_pairs) < 2 * len(rows)
+
+
 def test_the_sample_corpus_equals_its_statement(spark):
     found = queries.deduplicated_lines(spark, data_dir("sf0.001"))
     CorpusDatabase(data_dir("sf0.001")).assert_equal(found, queries.DEDUPLICATED_LINES_SQL)

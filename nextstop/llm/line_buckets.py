@@ -68,26 +68,40 @@ class Jaccard:
         return self.may_be_similar(a, b) & F.expr(positional)
 
     def holds(self) -> Column:
-        """Whether the `words` of two lines reach the threshold."""
-        common = "size(array_intersect(split(words, ' '), split(other_words, ' ')))"
+        """Whether the `words` of two lines, which may repeat or be empty, reach the threshold."""
+        both = "array_intersect(split(words, ' '), split(other_words, ' '))"
+        common = f"size(array_remove({both}, ''))"
         needed = f"{self.shared}L * (size + other_size)"
         return F.expr(f"{self.of + self.shared}L * {common} >= {needed}")
 
 
-def sketch_columns(rule: Jaccard, by_rarity: Column) -> list[Column]:
-    """The `SKETCH` of a line's word `hashes`, and the `prefix` from which its buckets are made."""
+def sketches(lines: DataFrame, rule: Jaccard, middle: int = 0) -> DataFrame:
+    """Replace each line's `tokens` by its `SKETCH` and the `prefix` that its buckets are made from.
+
+    Tokens are integers that sort from rare to common. Those below `middle` fill one half of the
+    parity map and the others the second, so that Spark's slow array loop visits each token once.
+    """
+    others = [name for name in lines.columns if name != "tokens"]
+    marked = F.sort_array(F.concat("tokens", F.array(F.lit(middle)))).alias("marked")
+    cut = F.array_position("marked", middle).cast("int")
+    halves = lines.select(*others, marked).select(
+        *others,
+        F.slice("marked", 1, cut - 1).alias("rare"),
+        F.slice("marked", cut + 1, F.size("marked") - cut).alias("common"),
+    )
 
     def parity(half: str) -> Column:
-        flipped = "bits ^ shiftleft(1L, h)"
-        return F.expr(f"aggregate(hashes, 0L, (bits, h) -> if({half}, {flipped}, bits))")
+        return F.expr(f"aggregate({half}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
 
-    size = F.size("hashes").cast("long")
-    return [
+    size = (F.size("rare") + F.size("common")).cast("long")
+    n_kept = rule.prefix_length(size) + len(SPLIT_BELOW)
+    return halves.select(
+        *others,
         size.alias("size"),
-        parity("h < 0").alias("parity_a"),
-        parity("h >= 0").alias("parity_b"),
-        F.slice(by_rarity, 1, rule.prefix_length(size) + len(SPLIT_BELOW)).alias("prefix"),
-    ]
+        parity("rare").alias("parity_a"),
+        parity("common").alias("parity_b"),
+        F.slice(F.concat("rare", "common"), 1, n_kept).alias("prefix"),
+    )
 
 
 def least_difference(a: str = "", b: str = "other_") -> Column:
@@ -149,7 +163,10 @@ class Buckets:
     def _placed(self, lines: DataFrame) -> DataFrame:
         """Sizes form a class from each power of two to the next; the longer line's class counts."""
         longest = F.greatest("size", self.rule.longest_match())
-        classes = F.sequence(F.log2("size").cast("int"), F.log2(longest).cast("int"))
+        # A logarithm is slow, so it is taken per line, and per entry only beyond the line's class.
+        lines = lines.withColumn("own_class", F.log2("size").cast("int"))
+        beyond = F.when(longest >= F.expr("shiftleft(2L, own_class)"), F.log2(longest).cast("int"))
+        classes = F.sequence("own_class", F.coalesce(beyond, "own_class"))
         entries = prefix_words(lines, self.rule).withColumn("size_class", F.explode(classes))
         start = {
             # Word and class share one number, because a join on a single number sorts by radix.

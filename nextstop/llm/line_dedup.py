@@ -32,11 +32,11 @@ from nextstop.llm.line_buckets import (
     least_difference,
     measured,
     prefix_words,
-    sketch_columns,
+    sketches,
 )
 from nextstop.operators.joins import broadcast_if_small, lookup, sift, union_tables
 from nextstop.operators.ordering import number_rows
-from nextstop.sources.scratch import materialize, scratch_result, scratch_table
+from nextstop.sources.scratch import ScratchSlot, materialize, scratch_result, scratch_table
 
 # Words are counted by this many leading bits of their hash, so every task can hold the table.
 SLOT_BITS = 16
@@ -44,6 +44,9 @@ SLOT_BITS = 16
 # A crowded bucket is searched in square tiles, whose side is this many times a full bucket.
 TILE_BUCKETS = 8
 
+# A line with more bytes than this per distinct word loses its repeats before it is compared.
+BYTES_PER_WORD = 16
+
 OTHER_SPACES = "\t\x0b\x0c\r"
 
 
@@ -64,7 +67,9 @@ def dedup_lines(
         raise ValueError("threshold must be above 0 and at most 1, and bucket_lines at least 1")
     rule = Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = docs.select(document_key().alias("doc"), "text")
-    lines = scratch_result(lambda: _distinct_lines(_hashed_lines(texts), rule), "lines")
+    stored = ScratchSlot()
+    hashed = stored.replace(lambda: _hashed_lines(texts))
+    lines = stored.replace(lambda: _distinct_lines(hashed, rule))
     buckets = Buckets.plan(lines, rule, bucket_lines)
 
     # From here on only lines with a candidate matter. They are ranked in the order of the corpus.
@@ -112,38 +117,51 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     return materialize(hashed)
 
 
-def _rarity_masks(hashed: DataFrame) -> Column:
-    """Per slot, the bits to flip in a hash so that hashes sort by their slot's count."""
-    counts = hashed.select(F.explode("hashes")).groupBy(_slot(F.col("col"))).count()
-    slots, totals = map(np.asarray, counts.toArrow())
-    rank = np.argsort(np.argsort(np.bincount(slots, totals, 1 << SLOT_BITS), kind="stable"))
-    signed_rank = rank - len(rank) // 2
-    masks = (signed_rank ^ np.arange(len(rank))) << (32 - SLOT_BITS)
-    return array_literal(masks.astype(np.int32).tolist(), "array<int>")
+def _rarity_order(hashed: DataFrame) -> tuple[Column, int]:
+    """Per slot, the bits to flip in a hash so that hashes sort by their slot's count.
+
+    The second result is the flipped hash that about half of all words lie below.
+    """
+    counted = hashed.select(F.explode("hashes")).groupBy(_slot(F.col("col"))).count()
+    counts = np.bincount(*map(np.asarray, counted.toArrow()), 1 << SLOT_BITS)
+    by_count = np.argsort(counts, kind="stable")
+    signed_rank = np.argsort(by_count) - len(counts) // 2
+    masks = (signed_rank ^ np.arange(len(counts))) << (32 - SLOT_BITS)
+    middle_slot = by_count[np.searchsorted(counts[by_count].cumsum(), counts.sum() / 2)]
+    middle = int(signed_rank[middle_slot]) << (32 - SLOT_BITS)
+    return array_literal(masks.astype(np.int32).tolist(), "array<int>"), middle
 
 
 def _distinct_lines(hashed: DataFrame, rule: Jaccard) -> DataFrame:
-    """Per distinct line: its first `place`, its `sketch_columns` and, once stored, an id `line`."""
-    masks = _rarity_masks(hashed)
+    """Store the `sketches` of the distinct lines, each with its first `place` and an id `line`."""
+    masks, middle = _rarity_order(hashed)
 
     def rarity(word_hash: Column) -> Column:
         # An array that is known to hold no null is sorted without boxing its numbers.
         return word_hash.bitwiseXOR(F.coalesce(F.get(masks, _slot(word_hash)), F.lit(0)))
 
-    by_rarity = F.sort_array(F.transform("hashes", rarity))
-    sketches = hashed.select("place", "line_hash", *sketch_columns(rule, by_rarity))
-    distinct = sketches.groupBy(sketches.columns[1:]).agg(F.min("place").alias("place"))
-    return distinct.drop("line_hash").withColumn("line", F.monotonically_increasing_id())
+    tokens = hashed.select("place", "line_hash", F.transform("hashes", rarity).alias("tokens"))
+    sketched = sketches(tokens, rule, middle)
+    distinct = sketched.groupBy(sketched.columns[1:]).agg(F.min("place").alias("place"))
+    numbered = distinct.withColumn("line", F.monotonically_increasing_id())
+    return materialize(numbered.drop("line_hash"))
 
 
 def _contested(lines: DataFrame, buckets: Buckets) -> DataFrame:
-    """Each `line` with every `bucket` in which it has a candidate, or which is crowded."""
+    """Each `line` with every `bucket` in which it has a candidate, or which is crowded.
+
+    The entries of a crowded bucket get position -1 and are scattered, each to meet only itself.
+    Scattering them a second time restores their bucket.
+    """
+    scattered = F.expr("if(position < 0, bucket ^ xxhash64(line), bucket)")
     entries = buckets.entries(lines, "line")
-    usual = entries.where("NOT is_crowded").drop("is_crowded", "previous")
-    # The condition is symmetric and uses every column, so both sides read the same shuffle.
-    meets = buckets.rule.may_match("a.", "b.") & F.expr("a.bucket = b.bucket AND a.line != b.line")
-    met = usual.alias("a").join(usual.alias("b").hint("merge"), meets, "left_semi")
-    return met.select("line", "bucket").union(entries.where("is_crowded").select("line", "bucket"))
+    entries = entries.withColumn("position", F.expr("if(is_crowded, -1, position)"))
+    entries = entries.withColumn("bucket", scattered).drop("is_crowded", "previous")
+    # Both sides use every column, so they read the same shuffle.
+    together = F.expr("a.bucket = b.bucket AND (a.line != b.line OR a.position < 0)")
+    meets = buckets.rule.may_match("a.", "b.") & together
+    met = entries.alias("a").join(entries.alias("b").hint("merge"), meets, "left_semi")
+    return met.select("line", scattered.alias("bucket"))
 
 
 def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -156,19 +174,21 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 
 def _words_of(ranked: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per `rank` and `line`, its distinct `words`, joined by spaces, and their number `size`."""
-    lists = _by_document(ranked, F.struct("rank", "line", "place.line_no"))
+    """Per `rank` and `line`, its `words` between spaces, of which `size` are distinct."""
+    lists = _by_document(ranked, F.struct("rank", "line", "size", "place.line_no"))
     # Other texts are turned away by their id, before they are hashed or shuffled.
     id_hash = F.xxhash64("doc.doc_id").alias("id_hash")
     texts = _among(texts.select("*", id_hash), lists.select(id_hash), "id_hash")
     found = texts.join(lists, "doc")
     # A generator has the text split once for all its lines.
-    split = F.explode(F.array(F.split(_normalized(), "\n"))).alias("lines")
-    words = "array_except(split(lines[item.line_no], ' '), array(''))"
-    picked = F.expr(f"transform(items, item -> struct(item, {words} AS words))")
-    contents = found.select("items", split).select(F.inline(picked).alias("item", "words"))
-    joined = ["size(words) AS size", "array_join(words, ' ') AS words"]
-    return scratch_table(contents.selectExpr("item.rank", "item.line", *joined), "contested-lines")
+    split = F.explode(F.array(F.split("text", "\n"))).alias("lines")
+    picked = F.expr("transform(items, item -> struct(item, lines[item.line_no] AS text))")
+    contents = found.select("items", split).select(F.inline(picked).alias("item", "text"))
+    distinct = F.array_join(F.array_distinct(F.split(_normalized(), " ")), " ")
+    is_wordy = F.octet_length("text") > BYTES_PER_WORD * F.col("item.size")
+    words = F.when(is_wordy, distinct).otherwise(_normalized()).alias("words")
+    contents = contents.select("item.rank", "item.line", "item.size", words)
+    return scratch_table(contents, "contested-lines")
 
 
 def _by_document(lines: DataFrame, item: Column) -> DataFrame:

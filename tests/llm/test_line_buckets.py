@@ -2,10 +2,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from nextstop.llm import line_dedup
-from nextstop.llm.line_buckets import Buckets, Jaccard, sketch_columns
+from nextstop.llm.line_buckets import Buckets, Jaccard, least_difference, sketches
 from nextstop.sources.scratch import scratch_table
 from tests.llm.corpus import lines_of_few_words
 
@@ -15,8 +16,8 @@ RULE = Jaccard(4, 5)
 def sketched(spark, lines):
     """The filters hold for any order of the words, so that of their hashes will do."""
     words = spark.createDataFrame(list(enumerate(lines)), "line bigint, words array<string>")
-    hashed = words.selectExpr("line", "transform(array_distinct(words), w -> hash(w)) AS hashes")
-    return scratch_table(hashed.select("line", *sketch_columns(RULE, F.sort_array("hashes"))), "l")
+    hashed = words.selectExpr("line", "transform(array_distinct(words), w -> hash(w)) AS tokens")
+    return scratch_table(sketches(hashed, RULE), "lines")
 
 
 def n_pairs(buckets, lines):
@@ -24,6 +25,22 @@ def n_pairs(buckets, lines):
     return sizes.selectExpr("sum(count * (count - 1) DIV 2)").first()[0]
 
 
+@pytest.mark.parametrize("middle", [-(2**31), -3, 0, 500])
+def test_a_sketch_bounds_the_difference_wherever_its_halves_part(spark, middle):
+    rng = random.Random(middle)
+    tokens = [[], [middle], *(rng.sample(range(-99, 99), size) for size in range(1, 120, 4))]
+    lines = spark.createDataFrame(list(enumerate(tokens)), "line bigint, tokens array<int>")
+    own = sketches(lines, RULE, middle)
+    others = own.toDF(*[f"other_{name}" for name in own.columns])
+    pairs = own.join(others, F.expr(f"other_line = (line + 1) % {len(tokens)}"))
+    found = pairs.withColumn("bound", least_difference()).collect()
+    assert len(found) == len(tokens) and max(row.bound for row in found) > 20
+    for row in found:
+        assert row.size == len(tokens[row.line])
+        assert row.prefix == sorted(tokens[row.line])[: row.size // 5 + 3]
+        assert row.bound <= len(set(tokens[row.line]) ^ set(tokens[row.other_line]))
+
+
 def test_every_similar_pair_meets_in_buckets_of_up_to_three_words(spark):
     words = lines_of_few_words(700, seed=1)
     similar = {
@@ -64,7 +81,9 @@ def test_near_copies_crowd_their_buckets_instead_of_splitting_them(spark):
     assert max(usual.values()) <= 16
 
     contested = line_dedup._contested(lines, buckets)
-    assert len({entry.line for entry in contested.collect()}) == 300
+    met = set(map(tuple, contested.collect()))
+    assert len({line for line, _ in met}) == 300
+    assert {(entry.line, entry.bucket) for entry in entries if entry.is_crowded} <= met
     plan = contested._jdf.queryExecution().executedPlan().toString()
     assert any("ReusedExchange" in step and "(bucket" in step for step in plan.splitlines())
 

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from nextstop.llm import line_dedup, queries
+from nextstop.llm.line_buckets import Jaccard
 from nextstop.llm.line_dedup import dedup_lines
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -18,6 +19,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, data_dir, plan_of
 
+PAIR_COLUMNS = ["words", "size", "other_words", "other_size"]
+
 
 def plain_dedup(rows, threshold):
     """Compare every line with every earlier one."""
@@ -87,6 +90,16 @@ def test_split_and_tiled_buckets_lose_no_match(request, session, threshold):
     assert_same_rows(outcome(found), expected)
 
 
+def test_repeated_words_and_runs_of_spaces_do_not_count_as_shared_words(spark):
+    lines = ["a  b c d ", "A b\tc d e " * 50, " p q  r s", "p q r  x p q r ", "x r q p " * 50]
+    rows = list(enumerate(lines))
+    expected = plain_dedup(rows, Fraction(4, 5))
+    assert [row[3] for row in expected] == [0, 1, 0, 0, 1]
+    assert_same_rows(outcome(dedup_lines(documents(spark, rows))), expected)
+    pair = spark.createDataFrame([(lines[2], 4, lines[3], 4)], PAIR_COLUMNS)
+    assert pair.where(Jaccard(4, 5).holds()).isEmpty()
+
+
 def test_lines_in_neighbouring_size_classes_meet(spark):
     rows = []
     for edge in (8, 16, 32, 64, 128):

@@ -81,8 +81,7 @@ def dedup_lines(
 
     settled = measured(_verified(_best_leaders(ranked, rule), words, rule))
     still_open = ranked.join(settled, "line", "left_anti")
-    wanted = meetings.join(settled, "line", "left_anti").select("bucket").distinct()
-    wanted = scratch_table(wanted, "open-buckets")
+    wanted = scratch_table(_open_buckets(meetings, ranked, settled), "open-buckets")
     asks = _among(buckets.entries(still_open, "rank"), wanted, "bucket")
     offers = _among(buckets.entries(ranked, "rank"), wanted, "bucket")
     candidates = _earlier_candidates(asks, offers, rule, TILE_BUCKETS * bucket_lines)
@@ -106,15 +105,19 @@ def _slot(word_hash: Column) -> Column:
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Per line: its `place`, `line_hash` and word `hashes`, stored so that texts are split once.
 
-    Words are made distinct before they are hashed, so a shared hash can only add candidates.
+    Words are made distinct before they are hashed, so a shared hash can only add candidates. A
+    document is stored as one row, since a checkpoint costs more per row than per byte.
     """
-    lines = texts.select("doc", F.posexplode(F.split(_normalized(), "\n"))).where("col != ''")
-    hashed = lines.selectExpr(
-        "struct(doc, pos AS line_no) AS place",
-        "xxhash64(col) AS line_hash",
-        "transform(array_except(split(col, ' '), array('')), word -> hash(word)) AS hashes",
-    )
-    return materialize(hashed)
+
+    def hashed(line: Column) -> Column:
+        words = F.array_except(F.split(line, " "), F.array(F.lit("")))
+        hashes = F.transform(words, lambda word: F.hash(word))
+        return F.struct(F.xxhash64(line).alias("line_hash"), hashes.alias("hashes"))
+
+    per_line = F.transform(F.split(_normalized(), "\n"), hashed).alias("lines")
+    lines = materialize(texts.select("doc", per_line)).select("doc", F.posexplode("lines"))
+    filled = lines.where("size(col.hashes) > 0")
+    return filled.selectExpr("struct(doc, pos AS line_no) AS place", "col.line_hash", "col.hashes")
 
 
 def _rarity_order(hashed: DataFrame) -> tuple[Column, int]:
@@ -214,6 +217,18 @@ def _best_leaders(ranked: DataFrame, rule: Jaccard) -> DataFrame:
     return pairs.where(rule.may_be_similar()).groupBy("rank").agg(best.alias("other_rank"))
 
 
+def _open_buckets(meetings: DataFrame, ranked: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each `bucket` in which a line that is not settled comes after another contested line.
+
+    The first of a group of near copies is never settled, but has nothing to look for either.
+    """
+    ranks = broadcast_if_small(ranked.select("line", "rank"), ranked.count())
+    members = meetings.join(ranks, "line")
+    members = members.join(settled.withColumn("is_settled", F.lit(True)), "line", "left")
+    is_open = F.expr("min(rank) < max(if(is_settled, NULL, rank)) AS is_open")
+    return members.groupBy("bucket").agg(is_open).where("is_open").select("bucket")
+
+
 def _earlier_candidates(
     asks: DataFrame, offers: DataFrame, rule: Jaccard, tile_lines: int
 ) -> DataFrame:

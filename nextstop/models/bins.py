@@ -59,6 +59,10 @@ class Bins:
         known = list(self.edges)
         return [f"_bin_{known.index(name)}" for name in (known if names is None else names)]
 
+    def starts(self, name: str) -> list[float]:
+        """Where each bin of an input begins. The first is that of missing values."""
+        return [-math.inf, _LOWEST, *self.edges[name][1:]]
+
     def with_bins(self, rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
         """Add the inputs' `columns`. Values beyond those seen in the fit join the outer bins."""
         columns, below_all = self.columns(list(inputs)), F.lit(-math.inf)
@@ -66,7 +70,7 @@ class Bins:
             f"{column}_value": F.coalesce(F.nanvl(value, below_all), below_all)
             for column, value in zip(columns, inputs.values())
         }
-        splits = [[-math.inf, _LOWEST, *self.edges[name][1:], math.inf] for name in inputs]
+        splits = [[*self.starts(name), math.inf] for name in inputs]
         binner = Bucketizer(splitsArray=splits, inputCols=list(filled), outputCols=columns)
         binned = binner.transform(rows.withColumns(filled)).drop(*filled)
         # Bins count from 1, because MLlib only estimates how often an input is 0.
@@ -77,6 +81,10 @@ class Bins:
         numbers = ", ".join(f"double({column})" for column in self.columns(names))
         return array_to_vector(F.expr(f"array({numbers})"))
 
+    def n_numbers(self, max_bins: int) -> int:
+        """A bound above all bin numbers."""
+        return 1 + max(max_bins, *[len(edges) + 1 for edges in self.edges.values()])
+
     def n_combinations(self, names: Sequence[str]) -> int:
         """How many different vectors these inputs can make."""
         return math.prod(len(self.edges[name]) + 2 for name in names)

@@ -10,10 +10,13 @@ also keeps to the Java model in between: making a PySpark wrapper takes as long
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -25,7 +28,15 @@ from pyspark.sql import functions as F
 from nextstop.functions.arrays import array_literal
 from nextstop.models.inputs import VECTOR
 from nextstop.models.settings import Task
-from nextstop.models.trees import Tree, read_trees
+from nextstop.models.trees import (
+    REGRESSOR_CLASS,
+    TREE_CLASS,
+    Tree,
+    probabilities,
+    read_trees,
+    write_trees,
+)
+from nextstop.sources.filesystem import Location
 from nextstop.sources.scratch import scratch_folder, scratch_scope
 
 # MLlib's columns. Spark computes only those that are used.
@@ -34,7 +45,8 @@ LEAVES, PREDICTION, MARGINS, PROBABILITIES = OUTPUTS
 
 LEAF_TABLE = "_leaf_values"
 
-_TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+# MLlib scores row by row. With more trees than this, scoring whole columns repays the way to NumPy.
+MAX_ROW_WISE_TREES = 16
 
 
 @dataclass(frozen=True)
@@ -56,6 +68,17 @@ class Booster:
             java_model.setRawPredictionCol(MARGINS).setProbabilityCol(PROBABILITIES)
         return cls(task, java_model)
 
+    @classmethod
+    @scratch_scope()
+    def from_trees(
+        cls, spark: SparkSession, task: Task, trees: Sequence[Tree], weights: Sequence[float]
+    ) -> Booster:
+        """The MLlib model of trees whose values have these weights in them."""
+        folder = Location(spark, scratch_folder(spark, "trees"))
+        write_trees(folder, trees, weights, len(task.input_names))
+        saved = _java_class(REGRESSOR_CLASS).load(folder.path)
+        return _assembled(task, saved.uid(), saved.trees(), saved.treeWeights())
+
     @classmethod
     def load(cls, path: str, task: Task) -> Booster:
         return cls(task, _model_class(task).load(path))
@@ -84,7 +107,7 @@ class Booster:
     def extended(self, ensemble: Any, weight: float, n_skipped: int = 0) -> Booster:
         """The model with further rounds: the trees of a Java `ensemble` after `n_skipped`."""
         whole, added = self.java_model, list(ensemble.trees())[n_skipped:]
-        trees = _appended(whole.trees(), _TREE_CLASS, added)
+        trees = _appended(whole.trees(), TREE_CLASS, added)
         weights = _appended(whole.treeWeights(), "double", [float(weight)] * len(added))
         return _assembled(self.task, whole.uid(), trees, weights)
 
@@ -103,6 +126,28 @@ class Booster:
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability or value."""
+        if self.by_columns is None:
+            return self.with_mllib_prediction(rows, name)
+        return rows.withColumn(name, self.by_columns(vector_to_array(F.col(VECTOR), "float32")))
+
+    @cached_property
+    def by_columns(self) -> Callable[[Column], Column] | None:
+        """The prediction from an array of bin numbers; None for a model of few trees."""
+        if self.n_rounds <= MAX_ROW_WISE_TREES:
+            return None
+        trees, is_classifier = self.trees, self.task.is_classifier
+        n_inputs = len(self.task.input_names)
+
+        def predict(vectors: pa.Array) -> pa.Array:
+            numbers = vectors.flatten().to_numpy().reshape(-1, n_inputs)
+            bins = numbers.T.astype(np.min_scalar_type(int(numbers.max(initial=0))), order="C")
+            margins = sum(tree.values(bins) for tree in trees)
+            return pa.array(probabilities(margins) if is_classifier else margins)
+
+        return F.arrow_udf(predict, "double")
+
+    def with_mllib_prediction(self, rows: DataFrame, name: str) -> DataFrame:
+        """`with_prediction` within the JVM, which needs no preparation."""
         if self.task.is_classifier:
             prediction = vector_to_array(F.col(PROBABILITIES))[1]
         else:
@@ -142,7 +187,7 @@ class Learner:
 def _model_class(task: Task) -> Any:
     if task.is_classifier:
         return _java_class("org.apache.spark.ml.classification.GBTClassificationModel")
-    return _java_class("org.apache.spark.ml.regression.GBTRegressionModel")
+    return _java_class(REGRESSOR_CLASS)
 
 
 def _java_class(name: str) -> Any:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
+from operator import attrgetter
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from nextstop.models.bins import Bins
 from nextstop.models.boosting import Booster
 from nextstop.models.growth import fit_booster
 from nextstop.models.inputs import VECTOR, TrainingSet, input_values, numeric_name, with_numbers
+from nextstop.models.scorer import Forest, Scorer
 from nextstop.models.settings import Boosting, Task
 from nextstop.operators.encoding import Vocabulary, text_columns
 from nextstop.schemas import DATASETS, TEST, TRAIN
@@ -44,6 +46,12 @@ class Ensemble:
     def member_columns(self) -> list[str]:
         return [f"score_{no}" for no in range(len(self.boosters))]
 
+    @cached_property
+    def ready_boosters(self) -> list[Booster]:
+        """The boosters, prepared for scoring side by side."""
+        for_each(self.vocabulary.entries.sparkSession, attrgetter("by_columns"), self.boosters)
+        return self.boosters
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each booster's prediction (`member_columns`) and their mean, `prediction`.
 
@@ -55,6 +63,17 @@ class Ensemble:
         """`predict` for rows that have been through `with_numbers`."""
         return self._predict_vectors(self._with_vector_of_numbers(rows))
 
+    def scorer(self) -> Scorer:
+        """`predict_numeric` in a form that can be used inside a task."""
+        trees = for_each(self.vocabulary.entries.sparkSession, attrgetter("trees"), self.boosters)
+        sources = [*[[name] for name in self.task.features], *self.task.differences]
+        return Scorer(
+            self.task.is_classifier,
+            [list(map(numeric_name, names)) for names in sources],
+            list(map(self.bins.starts, self.task.input_names)),
+            Forest.of(trees),
+        )
+
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the `VECTOR` that the boosters take to raw feature rows."""
         numeric = with_numbers(rows, self.task.features, self.vocabulary)
@@ -134,7 +153,7 @@ class Ensemble:
         return binned.withColumn(VECTOR, vector).drop(*self.bins.columns())
 
     def _predict_vectors(self, rows: DataFrame) -> DataFrame:
-        for booster, name in zip(self.boosters, self.member_columns):
+        for booster, name in zip(self.ready_boosters, self.member_columns):
             rows = booster.with_prediction(rows, name)
         mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
         return rows.withColumn("prediction", mean).drop(VECTOR)

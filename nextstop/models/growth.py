@@ -7,6 +7,9 @@ fit.
 
 A regressor on few inputs, such as the time model, continues a block of rounds at a time. Any other
 model does so tree by tree, which takes about twice as long a round.
+
+MLlib spends a shuffle on every level of a tree and handles the rows one by one. A fit of many rows
+or many rounds therefore gets its trees from `histograms`, by the same rules and seeds.
 """
 
 from __future__ import annotations
@@ -22,12 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.models.boosting import Booster, Learner
+from nextstop.models.histograms import Rules, boost
 from nextstop.models.inputs import MAX_PARTITION_ROWS, VECTOR, TrainingSet, partitions_for
+from nextstop.models.packed import PackedRows
 from nextstop.models.settings import Boosting, Task
+from nextstop.models.trees import Tree
 from nextstop.sources.scratch import ScratchSlot, materialize, scratch_scope
 
 MARGIN = "margin"
 
+# Beyond either limit, a fit works on packed rows.
+MAX_UNPACKED_ROWS = 10_000
+MAX_UNPACKED_ROUNDS = 100
+
 # Margins are stored again once they lack this many trees.
 TREES_PER_STORE = 10
 
@@ -55,7 +65,8 @@ class Margins:
         """The rows with their `MARGIN`, until the next call. `n_rounds` may never decrease."""
         if n_rounds == self._n_rounds:
             return self._stored
-        rows = booster.rounds_after(self._n_rounds, n_rounds).with_prediction(self._stored, "step")
+        recent = booster.rounds_after(self._n_rounds, n_rounds)
+        rows = recent.with_mllib_prediction(self._stored, "step")
         rows = rows.withColumn(MARGIN, F.expr(f"{MARGIN} + step")).drop("step")
         if n_rounds - self._n_rounds < TREES_PER_STORE:
             return rows
@@ -66,7 +77,7 @@ class Margins:
 class Growth:
     """A fit on all folds but `held_out`: by log loss for a classifier, else by squared error.
 
-    Its working copies of the rows last as long as the scratch scope in which it is made.
+    Its working copies of the rows last as long as the scratch scope in which it is grown.
     """
 
     def __init__(
@@ -80,7 +91,21 @@ class Growth:
         n_rows, variance = rows.agg(F.count("*"), F.var_pop("label")).first()
         if not n_rows:
             raise ValueError(f"validating {task.label} takes labelled waves in two folds")
+        self.n_rows = n_rows
         self._settings = _tree_settings(boosting, n_rows, variance)
+        self._columns = training.bins.columns(task.input_names)
+        self._n_fits = 1 if held_out is None else boosting.n_folds
+        self._rules = Rules(
+            is_classifier=task.is_classifier,
+            n_inputs=len(task.input_names),
+            n_bins=training.bins.n_numbers(boosting.max_bins),
+            depth=boosting.depth,
+            min_leaf_rows=boosting.min_leaf_rows,
+            min_gain=boosting.min_split_gain * variance,
+            feature_fraction=boosting.feature_fraction,
+            learning_rate=boosting.learning_rate,
+            seed=boosting.seed,
+        )
 
         n_cells = training.bins.n_combinations(task.input_names)
         self._n_copies = max(1, min(1 << boosting.depth, n_rows // boosting.min_leaf_rows))
@@ -95,19 +120,37 @@ class Growth:
 
         # Squared error sees only the count and mean label of a cell, the rows that share all their
         # bins. With few inputs, the trees are thus grown on a small table at any number of rows.
-        if not task.is_classifier and n_cells <= MAX_PARTITION_ROWS:
-            cells = rows.groupBy(training.bins.columns(task.input_names))
+        self._has_cells = not task.is_classifier and n_cells <= MAX_PARTITION_ROWS
+        if self._has_cells:
+            cells = rows.groupBy(self._columns)
             rows = cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
             n_rows = min(n_rows, n_cells)
-        else:
-            rows = rows.withColumn("weight", F.lit(1))
-        vector = training.bins.vector(task.input_names)
-        examples = rows.select(vector.alias(VECTOR), "label", "weight")
-        self._examples = materialize(examples.coalesce(partitions_for(rows.sparkSession, n_rows)))
-        self._margins = Margins(self._examples)
+        self._rows, self._n_examples = rows, n_rows
+        self._vector = training.bins.vector(task.input_names)
+        self._trees: list[Tree] = []
+
+    def is_packed(self, n_rounds: int) -> bool:
+        """Whether rounds up to this one are grown on packed rows. Only MLlib subsamples rows."""
+        is_large = self.n_rows > MAX_UNPACKED_ROWS or n_rounds > MAX_UNPACKED_ROUNDS
+        return is_large and self.boosting.row_fraction == 1
+
+    def pack(self, rows: DataFrame, n_rows: int, label: str, *weight: str) -> PackedRows:
+        """Rows of the training set, as this fit's trees read them."""
+        rows = rows.select(*self._columns, F.col(label).alias("label"), *weight)
+        return PackedRows(rows, n_rows, self._columns, self._rules.n_bins, self._n_fits)
+
+    def trees_to(self, n_rounds: int) -> list[Tree]:
+        """`grow_to` on packed rows, without making an MLlib model of the trees yet."""
+        earlier = self._trees or (self.booster.trees if self.booster else [])
+        self._trees = boost(self._packed, self._rules, earlier, n_rounds)
+        return self._trees
 
     def grow_to(self, n_rounds: int) -> Booster:
         """Add trees until there are `n_rounds`."""
+        if self.is_packed(n_rounds):
+            trees = self.trees_to(n_rounds)
+            weights = [1.0] + [float(self.boosting.learning_rate)] * (len(trees) - 1)
+            self.booster = Booster.from_trees(self._rows.sparkSession, self.task, trees, weights)
         if self.booster is None:
             kind = GBTClassifier if self.task.is_classifier else GBTRegressor
             rate = self.boosting.learning_rate
@@ -149,6 +192,22 @@ class Growth:
         forest = self._tree_learner.fit(residuals, self.boosting.seed + booster.n_rounds)
         return booster.extended(forest, self.boosting.learning_rate)
 
+    @cached_property
+    def _packed(self) -> PackedRows:
+        weight = ["weight"] if self._has_cells else []
+        return self.pack(self._rows, self._n_examples, "label", *weight)
+
+    @cached_property
+    def _examples(self) -> DataFrame:
+        rows = self._rows
+        weight = F.col("weight") if self._has_cells else F.lit(1)
+        examples = rows.select(self._vector.alias(VECTOR), "label", weight.alias("weight"))
+        return materialize(examples.coalesce(partitions_for(rows.sparkSession, self._n_examples)))
+
+    @cached_property
+    def _margins(self) -> Margins:
+        return Margins(self._examples)
+
     @cached_property
     def _tree_learner(self) -> Learner:
         """Of MLlib's learners of single trees, only a forest can draw inputs for each split."""

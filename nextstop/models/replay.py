@@ -40,7 +40,7 @@ def replay_waves(
     vectors = validation.model.with_vector(features)
     scored = [
         booster.with_prediction(vectors.where(F.col("fold") == fold), "score")
-        for fold, booster in enumerate(validation.model.boosters)
+        for fold, booster in enumerate(validation.model.ready_boosters)
     ]
     candidates = materialize(
         union_tables(*scored)

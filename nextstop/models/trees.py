@@ -1,23 +1,33 @@
-"""The leaves and splits of fitted trees, from the node table of a saved MLlib model."""
+"""The leaves and splits of fitted trees, to and from the node table of a saved MLlib model."""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import SparkSession
 
+from nextstop.session import small_frame
+from nextstop.sources.filesystem import Location
+
+TREE_CLASS = "org.apache.spark.ml.regression.DecisionTreeRegressionModel"
+REGRESSOR_CLASS = "org.apache.spark.ml.regression.GBTRegressionModel"
+
 _NODE_TABLE = (
-    "treeID int, nodeData struct<id int, prediction double, impurityStats array<double>, "
-    "leftChild int, rightChild int, "
-    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"
+    "treeID int, nodeData struct<id int, prediction double, impurity double, "
+    "impurityStats array<double>, rawCount bigint, gain double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
 )
 
 
 class Node(NamedTuple):
     """A node's `value` times its tree's weight, and the training rows that reached it.
 
-    Rows whose `input_no`-th input is at most `threshold` go `left`. A leaf has -1 for children.
+    Rows whose `input_no`-th input is at most `threshold` go `left`. A leaf has -1 for children,
+    and for the `gain` by which a split lowers the variance.
     """
 
     value: float
@@ -26,13 +36,18 @@ class Node(NamedTuple):
     right: int
     input_no: int
     threshold: float | None
+    gain: float = -1.0
 
 
 class Tree(NamedTuple):
-    """The nodes in preorder, which meets the leaves from left to right."""
+    """The nodes, each before its children. `read_trees` gives the leaves from left to right."""
 
     nodes: list[Node]
 
+    @classmethod
+    def of(cls, nodes: Sequence[tuple]) -> Tree:
+        return cls([Node(*node) for node in nodes])
+
     @property
     def leaf_values(self) -> list[float]:
         return [node.value for node in self.nodes if node.left < 0]
@@ -41,6 +56,30 @@ class Tree(NamedTuple):
     def split_features(self) -> list[int]:
         return [node.input_no for node in self.nodes if node.left >= 0]
 
+    def values(self, bins: np.ndarray) -> np.ndarray:
+        """What the tree adds to the margins of rows, given their bin numbers by input."""
+        node_nos = np.arange(len(self.nodes), dtype=np.min_scalar_type(len(self.nodes)))
+        return np.array([node.value for node in self.nodes]).take(self.leaf_marks(bins, node_nos))
+
+    def leaf_marks(self, bins: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """For each row, that one of the nodes' whole-number `marks` which its leaf has."""
+        return np.broadcast_to(self._marks_below(0, bins, marks), bins.shape[1])
+
+    def _marks_below(self, node_no: int, bins: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        # Comparing whole columns of bytes at every split is faster than following each row's path.
+        node = self.nodes[node_no]
+        if node.left < 0:
+            return marks[node_no]
+        left = self._marks_below(node.left, bins, marks)
+        right = self._marks_below(node.right, bins, marks)
+        goes_right = bins[node.input_no] > int(node.threshold)
+        return left ^ (left ^ right) * goes_right.view(np.uint8)
+
+
+def probabilities(margins: np.ndarray) -> np.ndarray:
+    """A classifier's predictions, from half its log odds."""
+    return 1 - 1 / (1 + np.exp(2 * margins))
+
 
 def read_trees(spark: SparkSession, model_path: str, weights: Sequence[float]) -> list[Tree]:
     """The trees with these weights. The model's settings bound their size."""
@@ -54,8 +93,39 @@ def read_trees(spark: SparkSession, model_path: str, weights: Sequence[float]) -
         "rightChild",
         "split.featureIndex",
         "get(split.leftCategoriesOrThreshold, 0)",
+        "gain",
     )
     trees = [Tree([]) for _ in weights]
     for no, _, value, *others in sorted(nodes.collect()):
         trees[no].nodes.append(Node(weights[no] * value, *others))
     return trees
+
+
+def write_trees(
+    folder: Location, trees: Sequence[Tree], weights: Sequence[float], n_inputs: int
+) -> None:
+    """Save trees with these weights as an MLlib regressor. The nodes' variances are left unknown."""
+    spark = folder.spark
+
+    def description(kind: str, **more: int) -> str:
+        params = {"paramMap": {"impurity": "variance"}, "defaultParamMap": {}}
+        origin = {"uid": "boosted_trees", "timestamp": 0, "sparkVersion": spark.version}
+        return json.dumps({"class": kind, **origin, **params, **more})
+
+    def stored(weight: float, no: int, node: Node) -> tuple:
+        mean = node.value / weight
+        statistics = math.nan, [node.n_rows, node.n_rows * mean, math.nan], int(node.n_rows)
+        split = node.input_no, [node.threshold] if node.left >= 0 else [], -1
+        return no, mean, *statistics, node.gain, node.left, node.right, split
+
+    nodes = [
+        (no, stored(weights[no], *node))
+        for no, tree in enumerate(trees)
+        for node in enumerate(tree.nodes)
+    ]
+    small_frame(spark, nodes, _NODE_TABLE).coalesce(1).write.parquet(f"{folder.path}/data")
+    members = [(no, description(TREE_CLASS), weight) for no, weight in enumerate(weights)]
+    listed = small_frame(spark, members, "_1 int, _2 string, _3 double")
+    listed.coalesce(1).write.parquet(f"{folder.path}/treesMetadata")
+    whole = description(REGRESSOR_CLASS, numFeatures=n_inputs, numTrees=len(trees))
+    (folder / "metadata" / "part-00000").create_text(whole)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.models.boosting import Booster
+from nextstop.models.curves import round_metrics
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.growth import MARGIN, Growth, Margins
 from nextstop.models.inputs import VECTOR, TrainingSet
@@ -25,6 +26,8 @@ from nextstop.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = "%s, fold %d, round %d: train %s; best validation in round %d: %s"
+
 
 class Curve(NamedTuple):
     """A fold's exact AUC or error after each boosting round, as far as it was measured."""
@@ -82,7 +85,7 @@ class Validation:
         """Every training row with the `prediction` of the model that did not see its fold."""
         parts = [
             booster.with_prediction(self._held_out(fold), "prediction")
-            for fold, booster in enumerate(self.model.boosters)
+            for fold, booster in enumerate(self.model.ready_boosters)
         ]
         return union_tables(*parts).drop(VECTOR)
 
@@ -167,6 +170,8 @@ def _fit_fold(
         return winner, curve.valid[winner - 1]
 
     while last < (due := min(best + boosting.patience, boosting.max_rounds)):
+        if growth.is_packed(due):
+            return _fit_packed(training, growth, fold, trace, curve, progress)
         booster, rounds = growth.grow_to(due), range(last + 1, due + 1)
         rows, recent = margins.after(booster, best - 1), booster.rounds_after(best - 1, due)
         with scratch_scope():
@@ -177,11 +182,36 @@ def _fit_fold(
             )
         last = due
         progress.append(Progress(last, train_metric, best, best_metric))
-        message = "%s, fold %d, round %d: train %s; best validation in round %d: %s"
-        log.info(message, task.label, fold, *progress[-1])
+        log.info(_PROGRESS, task.label, fold, *progress[-1])
     return FoldFit(growth.booster, Stopping(best, last), curve, progress)
 
 
+def _fit_packed(
+    training: TrainingSet,
+    growth: Growth,
+    fold: int,
+    trace: bool,
+    curve: Curve,
+    progress: list[Progress],
+) -> FoldFit:
+    """Take a fold from its `progress` so far to its stop, with all passes over packed rows."""
+    task, boosting = growth.task, growth.boosting
+    own, others = (training.rows.where(f"fold {side} {fold}") for side in ("=", "!="))
+    held_out = growth.pack(own, own.count(), task.label)
+    train = growth.pack(others, growth.n_rows, task.label)
+    best, last = (progress[-1].best_round, progress[-1].last_round) if progress else (1, 0)
+    while last < (due := min(best + boosting.patience, boosting.max_rounds)):
+        trees = growth.trees_to(due)
+        on_train = round_metrics(train, task.is_classifier, trees, last + 1 if trace else due)
+        if trace:
+            curve.train.extend(on_train)
+        curve.valid.extend(round_metrics(held_out, task.is_classifier, trees, len(curve.valid) + 1))
+        best, last = best_iteration(curve.valid, task.is_classifier, boosting.patience)[0], due
+        progress.append(Progress(last, on_train[-1], best, curve.valid[best - 1]))
+        log.info(_PROGRESS, task.label, fold, *progress[-1])
+    return FoldFit(growth.grow_to(last), Stopping(best, last), curve, progress)
+
+
 class _Scores(NamedTuple):
     """Rows with their margin after `n_before` rounds, and the `recent` rounds since."""
 
@@ -192,7 +222,7 @@ class _Scores(NamedTuple):
     def of(self, rounds: Sequence[int]) -> DataFrame:
         """Every row's `target` and `score` after each of these rounds, numbered in `no`."""
         if list(rounds) == [self.n_before + self.recent.n_rounds]:
-            stepped = self.recent.with_prediction(self.rows, "step")
+            stepped = self.recent.with_mllib_prediction(self.rows, "step")
             return stepped.selectExpr("target", f"{rounds[0]} AS no", f"{MARGIN} + step AS score")
         staged = self.recent.with_staged_margins(self.rows, "margins", F.col(MARGIN))
         # An outer explode spares the check for empty arrays, which would score each row again.

@@ -7,6 +7,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
@@ -117,3 +118,14 @@ class OwnCheckpoint(_Own):
         self.rows = rows.checkpoint()
         folder = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
         super().__init__(rows.sparkSession, folder)
+
+
+class OwnRddCheckpoint(_Own):
+    """The folder of a new checkpoint of `records`, which no job may have computed yet."""
+
+    def __init__(self, spark: SparkSession, records: RDD) -> None:
+        if records.isCheckpointed():
+            raise ValueError("these records already have a checkpoint")
+        records.checkpoint()
+        records._jrdd.count()
+        super().__init__(spark, records.getCheckpointFile())

@@ -11,13 +11,17 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
-from nextstop.sources.filesystem import Location, OwnCheckpoint, OwnFolder
+from nextstop.sources.filesystem import Location, OwnCheckpoint, OwnFolder, OwnRddCheckpoint
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Stored = TypeVar("_Stored", DataFrame, RDD)
+
 _setup = threading.Lock()
 _owner: ContextVar[_Scope | None] = ContextVar("scratch_owner", default=None)
 
@@ -55,6 +59,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return checkpoint.rows
 
 
+def materialize_rdd(spark: SparkSession, records: RDD) -> RDD:
+    """`materialize` for a persisted RDD that is yet to be computed."""
+    shared_folder(spark)
+    at_scope_end(OwnRddCheckpoint(spark, records).remove)
+    return records
+
+
 def scratch_table(rows: DataFrame, purpose: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into shared Parquet files, which are compact and can be pruned."""
     spark = rows.sparkSession
@@ -101,7 +112,7 @@ class ScratchSlot:
         self._held = _Scope()
         at_scope_end(lambda: self._held.free())
 
-    def replace(self, store: Callable[[], DataFrame]) -> DataFrame:
+    def replace(self, store: Callable[[], _Stored]) -> _Stored:
         """Hold what `store` writes to scratch space, and then free the version before it."""
         spare = _Scope()
         try:

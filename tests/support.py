@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -157,6 +158,17 @@ def shuffled_bytes(frame, capsys):
     return sum(float(size) * units[unit] for size, unit in found)
 
 
+@contextmanager
+def counted_jobs(spark):
+    """A function that tells how many Spark jobs this block has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def scratch_entries(spark):
     """The names of all that lies in scratch space."""
     return set(Location(spark, shared_folder(spark)).names())

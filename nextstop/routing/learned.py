@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +12,14 @@ from nextstop.models.action_time import validate_seconds
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.inputs import numeric_name, with_numbers
 from nextstop.models.next_action import classifier_training_set
+from nextstop.models.scorer import Scorer
 from nextstop.models.settings import NEXT_ACTION, Boosting
 from nextstop.models.validation import cross_validate
 from nextstop.operators.features import join_courier, join_order
 from nextstop.operators.joins import lookup
 from nextstop.operators.samples import pending_candidates
-from nextstop.routing.open_waves import legs_ahead
+from nextstop.routing.batches import WaveBatches
+from nextstop.routing.open_waves import ROUTE_COLUMNS, legs_ahead, move_keys
 from nextstop.schemas import DAY_WAVE, LAST_STOP, LEG, STOP
 from nextstop.session import together
 from nextstop.sources.inputs import Lookups
@@ -58,8 +61,8 @@ class RouteModels:
 def model_route(actions: DataFrame, lookups: Lookups, models: RouteModels) -> DataFrame:
     """Every pending action with its `step_no`, `score`, `leg_distance` and `predicted_time`.
 
-    Times are null in a wave whose last known action has none. All waves advance together, so there
-    is one round of joins and MLlib scoring for each step of the longest route.
+    Times are null in a wave whose last known action has none. Waves are walked inside tasks, many
+    at a time. Only those too large for a task take a round of joins for each step.
     """
     spark, vocabulary = actions.sparkSession, models.classifier.vocabulary
     pending = materialize(pending_candidates(actions))
@@ -70,13 +73,89 @@ def model_route(actions: DataFrame, lookups: Lookups, models: RouteModels) -> Da
     )
     numeric = vocabulary.encode_column(numeric, "type_as_last", "last_action_type")
     legs = legs_ahead(pending, lookups.distances).select(*LEG, "leg_distance")
-    candidates, legs, (n_steps,) = together(
+    candidates, legs, classifier, timer = together(
         spark,
         lambda: scratch_table(numeric, "candidates"),
         lambda: scratch_table(legs, "legs"),
-        pending.groupBy(*DAY_WAVE).count().agg(F.max("count")).first,
+        models.classifier.scorer,
+        models.timer.scorer,
     )
-
+    batches = WaveBatches.by_row_count(candidates, legs)
+    routes = _routes_in_tasks(candidates, legs, batches, classifier, timer)
+    if not batches.has_oversized:
+        return routes
+    oversized = [scratch_table(batches.oversized(rows), "oversized") for rows in (candidates, legs)]
+    return routes.unionByName(_routes_by_joins(*oversized, models))
+
+
+def _routes_in_tasks(
+    candidates: DataFrame, legs: DataFrame, batches: WaveBatches, classifier: Scorer, timer: Scorer
+) -> DataFrame:
+    numbers = map(numeric_name, NEXT_ACTION.without(["leg_distance"]).features)
+    candidates = candidates.where(F.isnotnull("line_id")).select(
+        "line_id", *DAY_WAVE, *move_keys(), *numbers, "order_as_last", "type_as_last"
+    )
+    # Pandas cannot tell a missing length from one that is not a number.
+    legs = legs.select(
+        *DAY_WAVE, *move_keys(), "leg_distance", F.expr("int(isnan(leg_distance)) AS is_nan")
+    )
+    paired = batches.batched(candidates).cogroup(batches.batched(legs))
+    steps = paired.applyInPandas(
+        lambda stops, ways: _walk(stops, ways, classifier, timer),
+        f"{ROUTE_COLUMNS}, score double, leg_distance double, predicted_time double, is_nan double",
+    )
+    length = F.expr("coalesce(leg_distance, if(is_nan = 1, double('nan'), NULL))")
+    return steps.withColumn("leg_distance", length).drop("is_nan")
+
+
+def _walk(
+    unvisited: pd.DataFrame, legs: pd.DataFrame, classifier: Scorer, timer: Scorer
+) -> pd.DataFrame:
+    """The steps of a batch of waves, which advance together, from their feature rows and legs."""
+    if unvisited.empty:
+        return pd.DataFrame()
+    unvisited = unvisited.assign(
+        wave=unvisited.groupby(list(DAY_WAVE)).ngroup(),
+        line=unvisited.groupby([*DAY_WAVE, "line_id"]).ngroup(),
+    )
+    legs, steps = legs[["origin", "stop", "leg_distance", "is_nan"]], []
+    while not unvisited.empty:
+        legs = legs[legs["stop"].isin(unvisited["stop"])]
+        onward = legs[legs["origin"].isin(unvisited["origin"])]
+        options = unvisited.merge(onward, "left", ["origin", "stop"])
+        options[numeric_name("leg_distance")] = options["leg_distance"]
+        options["score"] = classifier.predict(options)
+        ranked = options.sort_values(["score", "line_id"], ascending=[False, True])
+        best = ranked.drop_duplicates("wave").set_index("wave")
+
+        own = options.merge(best[["line", "stop"]])
+        per_wave = own.assign(seconds=timer.predict(own)).groupby("wave")
+        departure = best[_LAST_TIME].where(best[_LAST_TIME] > 0)
+        arrival = departure + per_wave["seconds"].mean().clip(lower=0)
+        steps.append(
+            best[["line_id", *DAY_WAVE, "score"]].assign(
+                step_no=len(steps) + 1,
+                leg_distance=per_wave["leg_distance"].min(),
+                is_nan=per_wave["is_nan"].max(),
+                predicted_time=arrival,
+            )
+        )
+        state = {
+            "origin": best["stop"],
+            _LAST_ORDER: best["order_as_last"],
+            _LAST_TYPE: best["type_as_last"],
+            _LAST_TIME: arrival,
+        }
+        unvisited = unvisited[~unvisited["line"].isin(best["line"])].drop(columns=list(state))
+        unvisited = unvisited.join(pd.DataFrame(state), "wave")
+    return pd.concat(steps, ignore_index=True)
+
+
+def _routes_by_joins(candidates: DataFrame, legs: DataFrame, models: RouteModels) -> DataFrame:
+    """The same routes, by one round of joins and MLlib scoring for each step of the longest."""
+    spark = candidates.sparkSession
+    sizes = candidates.groupBy(*DAY_WAVE).agg(F.count_distinct("line_id").alias("n_lines"))
+    (n_steps,) = sizes.agg(F.max("n_lines")).first()
     state = candidates.select(*DAY_WAVE, *_STATE).distinct()
     state = state.withColumn("visited", F.array().cast("array<bigint>"))
     candidates, folder = candidates.drop(*_STATE), scratch_folder(spark, "route-steps")

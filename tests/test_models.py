@@ -19,13 +19,14 @@ from nextstop.operators.samples import pending_candidates
 from nextstop.plans.forecast import stage_validation
 from nextstop.queries.common import feature_table
 from nextstop.routing import learned
+from nextstop.routing.batches import MAX_WAVE_SIZE_SETTING
 from nextstop.routing.learned import RouteModels, model_route
 from nextstop.schemas import DAY_WAVE
 from nextstop.session import small_frame
 from nextstop.sources.inputs import Inputs
 from nextstop.streaming.replay import replay
 from nextstop.streaming.scoring import LiveForecast
-from tests.support import assert_same_rows, grouped
+from tests.support import assert_same_rows, configured, counted_jobs, grouped
 
 BRIEF = Boosting(max_rounds=3, n_folds=2, min_leaf_rows=2)
 
@@ -168,6 +169,19 @@ def test_each_step_of_a_route_is_the_best_of_freshly_built_features(
         assert_same_rows([(step.line_id, *step[-3:])], [expected])
 
 
+def test_only_waves_too_large_for_a_task_take_jobs_for_each_step(
+    spark, odd_dir, models, monkeypatch
+):
+    monkeypatch.setattr(learned, "STEPS_PER_REWRITE", 4)
+    inputs = Inputs(spark, odd_dir)
+    with counted_jobs(spark) as n_jobs:
+        walked = model_route(inputs.actions, inputs.lookups, models).collect()
+    with configured(spark, {MAX_WAVE_SIZE_SETTING: 20}), counted_jobs(spark) as n_jobs_by_joins:
+        joined = model_route(inputs.actions, inputs.lookups, models).collect()
+    assert_same_rows(walked, joined)
+    assert n_jobs() < n_jobs_by_joins() - max(step.step_no for step in walked)
+
+
 def test_live_forecasts_end_up_as_the_batch_ones(spark, odd_dir, stage, models, best_candidates):
     inputs = Inputs(spark, odd_dir)
     live = replay(

@@ -43,6 +43,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# A comma-separated file may have line breaks within fields, so one task has to read all of it.
+MAX_CSV_FILE_ROWS = 250_000
+
 # Readers of this many recent versions can finish while the writer moves on.
 KEPT_VERSIONS = 5
 
@@ -232,6 +235,8 @@ class Table:
 
     def _write(self, arranged: DataFrame, folder: OwnFolder) -> list[tuple[int, str]]:
         by, options = [] if self.day is None else [_DAY], FORMAT_OPTIONS[self.file_format]
+        if self.file_format == "csv":
+            options = {**options, "maxRecordsPerFile": MAX_CSV_FILE_ROWS}
         if self.buckets:
             self.buckets.write(arranged, folder)
         else:

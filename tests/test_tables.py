@@ -26,6 +26,13 @@ def test_rows_read_back_unchanged(spark, tmp_path, file_format):
     assert_same_rows(Table(spark, str(tmp_path)).read().collect(), expected)
 
 
+def test_what_one_task_writes_as_csv_is_read_by_several(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'two\\nlines' AS text")
+    stored = Table(spark, str(tmp_path), file_format="csv").overwrite(rows)
+    per_file = stored.groupBy("_metadata.file_name", "text").count().drop("file_name").collect()
+    assert sorted(per_file) == [("two\nlines", n_rows) for n_rows in (100_000, 250_000, 250_000)]
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, stage):
     stage.overwrite("numbers", spark.range(2), step="first")
     failing = spark.range(8, numPartitions=4).where(F.assert_true(F.col("id") < 7).isNull())

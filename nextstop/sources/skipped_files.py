@@ -51,13 +51,27 @@ def read_skipped_files(folder: Location, split_bytes: int = SPLIT_BYTES) -> Data
     A split's lines come in order, from one task.
     """
     if folder.spark not in _registered:
-        folder.spark.dataSource.register(SkippedFiles)
-        _registered.add(folder.spark)
+        _register(folder.spark)
     reader = folder.spark.read.format(SkippedFiles.name())
     lines = reader.options(folder=folder.uri, split_bytes=split_bytes).load()
     return lines.selectExpr("encoded_name", "split_start", "string(line) AS line_text")
 
 
+def _register(spark: SparkSession) -> None:
+    """Spark looks for a name in the thread's active session, which may be another that has it."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    active = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        spark.dataSource.register(SkippedFiles)
+    finally:
+        if active.isDefined():
+            sessions.setActiveSession(active.get())
+        else:
+            sessions.clearActiveSession()
+    _registered.add(spark)
+
+
 class Split(NamedTuple):
     """The lines of a file that begin at a byte from `start` up to `end`."""
 

@@ -1,7 +1,7 @@
 """The exact ROC AUC or mean absolute error of packed rows after each boosting round.
 
-For the AUC, tasks count their rows per class and distinct score. Those counts are shuffled as sorted
-arrays, by round and range of scores, and the pairs won within each range are counted there.
+For the AUC, tasks count their rows per class and distinct score. Those counts are shuffled as
+sorted arrays, by round and range of scores, and the pairs won within each range are counted there.
 """
 
 from __future__ import annotations

@@ -104,7 +104,7 @@ def read_trees(spark: SparkSession, model_path: str, weights: Sequence[float]) -
 def write_trees(
     folder: Location, trees: Sequence[Tree], weights: Sequence[float], n_inputs: int
 ) -> None:
-    """Save trees with these weights as an MLlib regressor. The nodes' variances are left unknown."""
+    """Save trees with these weights as an MLlib regressor. Variances are left unknown."""
     spark = folder.spark
 
     def description(kind: str, **more: int) -> str:

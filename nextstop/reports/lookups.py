@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -33,6 +34,11 @@ DRIFT_FEATURES = (
 # A leg this many times as long as its reverse is taken for a unit error.
 LOPSIDED_FACTOR = 10
 
+# A task pairs up about this many distance rows. It takes up to four times as many before the
+# partitions exceed the number that Spark shuffles to without buffering rows.
+LEGS_PER_TASK = 500_000
+UNBUFFERED_PARTITIONS = 200
+
 
 def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The complete keys on more than one row, with `n_rows` and whether the rows differ."""
@@ -103,8 +109,17 @@ def join_coverage(stated: DataFrame, lookups: Lookups) -> DataFrame:
 
 def distance_matrix_audit(actions: DataFrame, distances: DataFrame) -> DataFrame:
     """Per wave, the legs between its stops that are known, missing or at odds with the reverse."""
+    n_wanted = math.ceil(distances.count() / LEGS_PER_TASK)
+    n_usual = int(distances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(n_usual, min(n_wanted, UNBUFFERED_PARTITIONS), math.ceil(n_wanted / 4))
+
+    def by_stop(rows: DataFrame, *names: str) -> DataFrame:
+        # A stated number also keeps Spark from merging partitions by their compressed size.
+        return rows.repartition(*([n_partitions] if n_wanted > 1 else []), *DAY_WAVE, *names)
+
     stop = F.when(all_present(*STOP), _stop(*STOP))
-    stops = actions.where(all_present(*DAY_WAVE)).select(*WAVE, stop.alias("stop")).distinct()
+    stops = actions.where(all_present(*DAY_WAVE)).select(*WAVE, stop.alias("stop"))
+    stops = by_stop(stops, "stop").distinct()
 
     # Both directions of a leg meet in one row, which halves the table and saves a self-join.
     source = _stop("tracking_id", "source_type")
@@ -120,17 +135,18 @@ def distance_matrix_audit(actions: DataFrame, distances: DataFrame) -> DataFrame
     known = sum(leg.isNotNull().cast("int") for leg, _ in directions)
     lopsided = sum((leg > LOPSIDED_FACTOR * reverse).cast("int") for leg, reverse in directions)
 
-    def paired(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*by_low, "high").agg(known.alias("known"), lopsided.alias("lopsided"))
+    def paired(*names: str) -> DataFrame:
+        per_pair = by_stop(legs, *names).groupBy(*by_low, "high")
+        return per_pair.agg(known.alias("known"), lopsided.alias("lopsided"))
 
     if find_large_groups(distances, DAY_WAVE) is None:
         # No wave overfills a task, so one shuffle serves both the aggregate and the join.
-        pairs = paired(legs.repartition(*by_low)).join(lows, by_low)
+        pairs = paired("low").join(lows, by_low)
     else:
-        pairs = lookup(paired(legs), lows, by_low, "inner")
+        pairs = lookup(paired("low", "high"), lows, by_low, "inner")
     sums = [F.sum(name).alias(name) for name in ("known", "lopsided")]
     highs, by_high = stops.withColumnRenamed("stop", "high"), [*WAVE, "high"]
-    pairs = lookup(pairs.groupBy(by_high).agg(*sums), highs, by_high, "inner")
+    pairs = by_stop(pairs.drop("low"), "high").groupBy(by_high).agg(*sums).join(highs, by_high)
 
     n_stops, n_known = F.count("stop"), F.coalesce(F.sum("known"), F.lit(0))
     return (

@@ -54,6 +54,15 @@ def test_without_broadcasts_the_distance_join_shuffles_each_side_once(spark, cap
     assert plan.count("stop_distances.parquet") == 1 and plan.count("hashpartitioning") == 2
 
 
+def test_the_matrix_audit_pairs_more_legs_in_more_tasks(spark, capsys, monkeypatch, odd_dir):
+    expected = QUERIES["distance_matrix_audit"](spark, odd_dir).collect()
+    n_legs = spark.read.parquet(f"{odd_dir}/stop_distances.parquet").count()
+    monkeypatch.setattr("nextstop.reports.lookups.LEGS_PER_TASK", n_legs / 22.5)
+    audit = QUERIES["distance_matrix_audit"](spark, odd_dir)
+    assert re.search(r"hashpartitioning\(.*low#\d+, 23\)", plan_of(audit, capsys))
+    assert sorted(audit.collect()) == sorted(expected)
+
+
 def test_the_matrix_audit_shuffles_the_legs_once(spark, capsys):
     with configured(spark, NOTHING_FITS):
         plan = plan_of(QUERIES["distance_matrix_audit"](spark, data_dir("sf0.001")), capsys)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import cached_property
 from typing import Any
 
@@ -32,6 +32,7 @@ from nextstop.models.trees import (
     REGRESSOR_CLASS,
     TREE_CLASS,
     Tree,
+    as_stored,
     probabilities,
     read_trees,
     write_trees,
@@ -49,7 +50,6 @@ LEAF_TABLE = "_leaf_values"
 MAX_ROW_WISE_TREES = 16
 
 
-@dataclass(frozen=True)
 class Booster:
     """A fitted model and the task that it learned. It is applied to rows that have `VECTOR`.
 
@@ -57,8 +57,8 @@ class Booster:
     odds.
     """
 
-    task: Task
-    java_model: Any
+    def __init__(self, task: Task, java_model: Any) -> None:
+        self.task, self.java_model = task, java_model
 
     @classmethod
     def of(cls, task: Task, java_model: Any) -> Booster:
@@ -68,16 +68,12 @@ class Booster:
             java_model.setRawPredictionCol(MARGINS).setProbabilityCol(PROBABILITIES)
         return cls(task, java_model)
 
-    @classmethod
-    @scratch_scope()
+    @staticmethod
     def from_trees(
-        cls, spark: SparkSession, task: Task, trees: Sequence[Tree], weights: Sequence[float]
+        spark: SparkSession, task: Task, trees: Sequence[Tree], weights: Sequence[float]
     ) -> Booster:
-        """The MLlib model of trees whose values have these weights in them."""
-        folder = Location(spark, scratch_folder(spark, "trees"))
-        write_trees(folder, trees, weights, len(task.input_names))
-        saved = _java_class(REGRESSOR_CLASS).load(folder.path)
-        return _assembled(task, saved.uid(), saved.trees(), saved.treeWeights())
+        """The model of trees whose values have these weights in them."""
+        return _GrownBooster(spark, task, trees, weights)
 
     @classmethod
     def load(cls, path: str, task: Task) -> Booster:
@@ -124,6 +120,10 @@ class Booster:
         counts = Counter(feature for tree in self.trees for feature in tree.split_features)
         return {name: counts[place] for place, name in enumerate(self.task.input_names)}
 
+    def prepare(self) -> Any:
+        """Make what `with_prediction` scores with."""
+        return self.by_columns or self.java_model
+
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted probability or value."""
         if self.by_columns is None:
@@ -172,6 +172,31 @@ class Booster:
         return _assembled(task, whole.uid(), whole.trees()[rounds], whole.treeWeights()[rounds])
 
 
+class _GrownBooster(Booster):
+    """Trees that are at hand. Only saving them, or scoring in the JVM, takes an MLlib model."""
+
+    def __init__(
+        self, spark: SparkSession, task: Task, trees: Sequence[Tree], weights: Sequence[float]
+    ) -> None:
+        self.task, self.n_rounds = task, len(trees)
+        self._spark, self._grown, self._weights = spark, list(trees), list(weights)
+
+    @cached_property
+    @scratch_scope()
+    def java_model(self) -> Any:
+        folder = Location(self._spark, scratch_folder(self._spark, "trees"))
+        write_trees(folder, self._grown, self._weights, len(self.task.input_names))
+        saved = _java_class(REGRESSOR_CLASS).load(folder.path)
+        return _assembled(self.task, saved.uid(), saved.trees(), saved.treeWeights()).java_model
+
+    @cached_property
+    def trees(self) -> list[Tree]:
+        return list(map(as_stored, self._grown, self._weights))
+
+    def _part(self, task: Task, rounds: slice) -> Booster:
+        return _GrownBooster(self._spark, task, self._grown[rounds], self._weights[rounds])
+
+
 class Learner:
     """An MLlib estimator that is set up once, and fits Java models that read `VECTOR`."""
 

@@ -32,15 +32,23 @@ def round_metrics(
     metrics: list[float | None] = []
     while (n_before := first_round - 1 + len(metrics)) < len(trees):
         blocks = rows.after(trees[:n_before])
+        n_rounds = len(trees)
         if is_classifier:
             n_rounds = max(1, SCORES_PER_PASS * blocks.getNumPartitions() // rows.n_rows)
-            metrics += _aucs(blocks, trees[n_before : n_before + n_rounds])
-        else:
-            errors = blocks.map(partial(_error_sums, trees[n_before:])).sum()
-            metrics += (errors / rows.n_rows).tolist()
+        added = trees[n_before : n_before + n_rounds]
+        metrics += metrics_with(blocks, rows.n_rows, is_classifier, added)
     return metrics
 
 
+def metrics_with(
+    blocks: RDD, n_rows: int, is_classifier: bool, trees: Sequence[Tree]
+) -> list[float | None]:
+    """The metric as one of `trees` after another is added to the blocks' margins."""
+    if is_classifier:
+        return _aucs(blocks, trees)
+    return (blocks.map(partial(_error_sums, trees)).sum() / n_rows).tolist()
+
+
 def _staged(trees: Sequence[Tree], block: Block) -> Iterator[np.ndarray]:
     bins, _, _, margins = block
     for tree in trees:

@@ -49,7 +49,7 @@ class Ensemble:
     @cached_property
     def ready_boosters(self) -> list[Booster]:
         """The boosters, prepared for scoring side by side."""
-        for_each(self.vocabulary.entries.sparkSession, attrgetter("by_columns"), self.boosters)
+        for_each(self.vocabulary.entries.sparkSession, Booster.prepare, self.boosters)
         return self.boosters
 
     def predict(self, rows: DataFrame) -> DataFrame:

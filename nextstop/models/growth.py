@@ -15,6 +15,7 @@ or many rounds therefore gets its trees from `histograms`, by the same rules and
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from nextstop.models.boosting import Booster, Learner
 from nextstop.models.histograms import Rules, boost
 from nextstop.models.inputs import MAX_PARTITION_ROWS, VECTOR, TrainingSet, partitions_for
-from nextstop.models.packed import PackedRows
+from nextstop.models.packed import PackedRows, is_spread
 from nextstop.models.settings import Boosting, Task
 from nextstop.models.trees import Tree
 from nextstop.sources.scratch import ScratchSlot, materialize, scratch_scope
@@ -95,7 +96,7 @@ class Growth:
         self._settings = _tree_settings(boosting, n_rows, variance)
         self._columns = training.bins.columns(task.input_names)
         self._n_fits = 1 if held_out is None else boosting.n_folds
-        self._rules = Rules(
+        self.rules = Rules(
             is_classifier=task.is_classifier,
             n_inputs=len(task.input_names),
             n_bins=training.bins.n_numbers(boosting.max_bins),
@@ -134,23 +135,30 @@ class Growth:
         is_large = self.n_rows > MAX_UNPACKED_ROWS or n_rounds > MAX_UNPACKED_ROUNDS
         return is_large and self.boosting.row_fraction == 1
 
+    def can_share_rows(self) -> bool:
+        """Whether each level of a tree takes a job over the training set's own rows."""
+        return self.is_packed(1) and not self._has_cells and is_spread(self.n_rows)
+
     def pack(self, rows: DataFrame, n_rows: int, label: str, *weight: str) -> PackedRows:
         """Rows of the training set, as this fit's trees read them."""
         rows = rows.select(*self._columns, F.col(label).alias("label"), *weight)
-        return PackedRows(rows, n_rows, self._columns, self._rules.n_bins, self._n_fits)
+        return PackedRows(rows, n_rows, self._columns, self.rules.n_bins, self._n_fits)
 
     def trees_to(self, n_rounds: int) -> list[Tree]:
         """`grow_to` on packed rows, without making an MLlib model of the trees yet."""
         earlier = self._trees or (self.booster.trees if self.booster else [])
-        self._trees = boost(self._packed, self._rules, earlier, n_rounds)
+        self._trees = boost(self._packed, self.rules, earlier, n_rounds)
         return self._trees
 
+    def booster_of(self, trees: Sequence[Tree]) -> Booster:
+        """The model of trees that were grown by this fit's `rules`."""
+        weights = [1.0] + [float(self.boosting.learning_rate)] * (len(trees) - 1)
+        return Booster.from_trees(self._rows.sparkSession, self.task, trees, weights)
+
     def grow_to(self, n_rounds: int) -> Booster:
         """Add trees until there are `n_rounds`."""
         if self.is_packed(n_rounds):
-            trees = self.trees_to(n_rounds)
-            weights = [1.0] + [float(self.boosting.learning_rate)] * (len(trees) - 1)
-            self.booster = Booster.from_trees(self._rows.sparkSession, self.task, trees, weights)
+            self.booster = self.booster_of(self.trees_to(n_rounds))
         if self.booster is None:
             kind = GBTClassifier if self.task.is_classifier else GBTRegressor
             rate = self.boosting.learning_rate

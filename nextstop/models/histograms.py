@@ -3,12 +3,14 @@
 For each level of a tree, tasks add up their rows' residuals per node, input and bin, and Spark adds
 up those histograms, whose size does not depend on the rows. Of two siblings only the smaller is
 counted, since the other is the rest of their parent. Of equally good splits the first is taken.
+
+The fits of a validation grow their trees in step, so one pass over the rows serves all folds.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +18,7 @@ import numpy as np
 from pyspark import RDD
 
 from nextstop.models.draws import offered_inputs
-from nextstop.models.packed import Block, PackedRows
+from nextstop.models.packed import Block, PackedFolds, PackedRows
 from nextstop.models.trees import Node, Tree
 
 # Gains this close differ only by the order in which rows were added up.
@@ -40,13 +42,18 @@ class Rules(NamedTuple):
     seed: int
 
 
+# Per fit, its tree so far and the leaves whose histograms it needs.
+Wanted = Mapping[int, tuple[Tree, Sequence[int]]]
+
+
 def boost(rows: PackedRows, rules: Rules, earlier: Sequence[Tree], n_rounds: int) -> list[Tree]:
     """The `earlier` trees and further ones, until there are `n_rounds`."""
     trees = list(earlier)
     while len(trees) < n_rounds:
         blocks = rows.after(trees)
         if blocks.getNumPartitions() > 1:
-            trees.append(_grow_tree(rules, len(trees), partial(_sum_partitions, blocks)))
+            over_all_rows = partial(_sum_partitions, blocks.keyBy(lambda _: 0))
+            trees += _grow_trees(rules, len(trees), [0], over_all_rows)
         else:
             # A lone partition has no other to wait for, so its rounds take one job.
             grow = partial(_boost_partition, rules, range(len(trees), n_rounds))
@@ -54,87 +61,149 @@ def boost(rows: PackedRows, rules: Rules, earlier: Sequence[Tree], n_rounds: int
     return trees
 
 
+def boost_folds(
+    rows: PackedFolds, rules: Rules, earlier: Mapping[int, Sequence[Tree]], n_rounds: int
+) -> dict[int, list[Tree]]:
+    """`boost` for the fits that leave out these folds, which have equally many `earlier` trees."""
+    models = {fit: list(trees) for fit, trees in earlier.items()}
+    for round_no in range(min(map(len, models.values())), n_rounds):
+        over_all_rows = partial(_sum_partitions, rows.after(models))
+        for fit, tree in zip(models, _grow_trees(rules, round_no, models, over_all_rows)):
+            models[fit].append(tree)
+    return models
+
+
 def _boost_partition(rules: Rules, rounds: range, blocks: Iterable[Block]) -> Iterable[list]:
-    held = [(*columns, margins.copy()) for *columns, margins in blocks]
+    held = [(0, (*columns, margins.copy())) for *columns, margins in blocks]
     for round_no in rounds:
-        tree = _grow_tree(rules, round_no, lambda count: count(held))
-        for bins, _, _, margins in held:
+        [tree] = _grow_trees(rules, round_no, [0], lambda count: count(held))
+        for _, (bins, _, _, margins) in held:
             margins += tree.values(bins)
         yield [tuple(node) for node in tree.nodes]
 
 
-def _sum_partitions(blocks: RDD, count: Callable[[Iterable[Block]], np.ndarray]) -> np.ndarray:
-    parts = blocks.mapPartitions(lambda own: [count(own)])
+def _sum_partitions(blocks: RDD, count: Callable[[Iterable], np.ndarray]) -> np.ndarray:
+    parts = blocks.mapPartitions(lambda own: [_compact(count(own))])
     if blocks.getNumPartitions() > MAX_COLLECTED_HISTOGRAMS:
-        return parts.treeReduce(np.add)
-    return sum(parts.collect())
-
-
-def _grow_tree(rules: Rules, round_no: int, over_all_rows: Callable[..., np.ndarray]) -> Tree:
-    """The tree of a round, counted from 0. Its nodes are listed level by level."""
-    rate = rules.learning_rate if round_no else 1.0
-    offers = offered_inputs(rules.seed + round_no, rules.n_inputs, rules.feature_fraction)
-
-    def leaf(n_rows: float, total: float) -> Node:
-        return Node(rate * float(total / n_rows), float(n_rows), -1, -1, -1, None)
-
-    def histograms_of(node_nos: list[int]) -> np.ndarray:
-        return over_all_rows(partial(_histograms, rules, round_no, Tree(nodes), node_nos))
-
-    nodes = [leaf(1, 0)]
-    [root] = histograms_of([0])
-    nodes, level = [leaf(*root[:, 0].sum(axis=1))], {0: root}
-    for depth in range(1, rules.depth + 1):
-        families = []
-        for no, histogram in level.items():
-            if no and _is_pure(histogram):
-                continue
-            if split := _best_split(rules, histogram, next(offers)):
-                gain, input_no, last_bin, sides = split
-                n_unused = np.flatnonzero(root[0, input_no, last_bin + 1 :])[0]
-                threshold = float(last_bin + (n_unused + 1) / 2)
-                children = len(nodes), len(nodes) + 1
-                nodes[no] = Node(*nodes[no][:2], *children, input_no, threshold, gain)
-                nodes += [leaf(*side) for side in sides]
-                families.append((histogram, *sorted(children, key=lambda at: nodes[at].n_rows)))
-        if not families or depth == rules.depth:
-            break
-        counted, below = histograms_of([smaller for _, smaller, _ in families]), {}
-        for (parent, smaller, larger), histogram in zip(families, counted):
-            below[smaller], below[larger] = histogram, parent - histogram
+        return _added([parts.treeReduce(lambda *both: _compact(_added(both)))])
+    return _added(parts.collect())
+
+
+def _compact(sums: np.ndarray) -> tuple:
+    """Histograms as they travel: their shape, the bins that hold something, and what that is."""
+    is_filled = sums != 0
+    filled = sums[is_filled]
+    counts = filled.real.astype(np.min_scalar_type(int(filled.real.max(initial=0))))
+    if not np.array_equal(counts, filled.real):
+        counts = filled.real.copy()
+    return sums.shape, np.packbits(is_filled), counts, filled.imag.copy()
+
+
+def _added(parts: Sequence[tuple]) -> np.ndarray:
+    sums = np.zeros(parts[0][0], complex)
+    for _, is_filled, counts, totals in parts:
+        cells = np.flatnonzero(np.unpackbits(is_filled).view(bool))
+        np.add.at(sums.reshape(-1), cells, _paired(counts, totals))
+    return sums
+
+
+def _paired(counts: np.ndarray | int, totals: np.ndarray) -> np.ndarray:
+    """As the two parts of a complex number, a count and a sum reach their bin in one step."""
+    pairs = np.empty(len(totals), complex)
+    pairs.real, pairs.imag = counts, totals
+    return pairs
+
+
+def _grow_trees(
+    rules: Rules, round_no: int, fits: Iterable[int], over_all_rows: Callable[..., np.ndarray]
+) -> list[Tree]:
+    """Each fit's tree of a round, counted from 0. A level of all the trees takes one pass."""
+    trees = {fit: _GrowingTree(rules, round_no) for fit in fits}
+    while wanted := {fit: (Tree(own.nodes), own.asked) for fit, own in trees.items() if own.asked}:
+        sums = iter(over_all_rows(partial(_histograms, rules, round_no, wanted)))
+        for fit, (_, node_nos) in wanted.items():
+            trees[fit].add_level([next(sums) for _ in node_nos])
+    return [Tree(tree.nodes) for tree in trees.values()]
+
+
+class _GrowingTree:
+    """`nodes`, listed level by level. The next level needs the histograms of those `asked` for."""
+
+    def __init__(self, rules: Rules, round_no: int) -> None:
+        self._rules, self._rate = rules, rules.learning_rate if round_no else 1.0
+        self._offers = offered_inputs(rules.seed + round_no, rules.n_inputs, rules.feature_fraction)
+        self._depth = 0
+        self._root_counts = np.empty(0)
+        self._families: list[tuple[np.ndarray, int, int]] = []
+        self.nodes, self.asked = [self._leaf(1, 0)], [0]
+
+    def add_level(self, counted: Sequence[np.ndarray]) -> None:
+        level = {}
+        if not self._depth:
+            root = level[0] = counted[0]
+            self._root_counts = root.real
+            self.nodes = [self._leaf(root[0].real.sum(), root[0].imag.sum())]
+        for (parent, smaller, larger), histogram in zip(self._families, counted):
+            level[smaller], level[larger] = histogram, parent - histogram
+        self._depth, self._families = self._depth + 1, []
         # Inputs are drawn for the newest node first.
-        level = {no: below[no] for no in sorted(below, reverse=True)}
-    return Tree(nodes)
+        for no in sorted(level, reverse=True):
+            if self._depth <= self._rules.depth and not (no and _is_pure(level[no])):
+                self._split(no, level[no])
+        is_full = self._depth >= self._rules.depth
+        self.asked = [] if is_full else [smaller for _, smaller, _ in self._families]
+
+    def _split(self, no: int, histogram: np.ndarray) -> None:
+        if split := _best_split(self._rules, histogram, next(self._offers)):
+            nodes, (gain, input_no, last_bin, sides) = self.nodes, split
+            n_unused = np.flatnonzero(self._root_counts[input_no, last_bin + 1 :])[0]
+            threshold = float(last_bin + (n_unused + 1) / 2)
+            children = len(nodes), len(nodes) + 1
+            nodes[no] = Node(*nodes[no][:2], *children, input_no, threshold, gain)
+            nodes += [self._leaf(side.real, side.imag) for side in sides]
+            self._families.append((histogram, *sorted(children, key=lambda at: nodes[at].n_rows)))
+
+    def _leaf(self, n_rows: float, total: float) -> Node:
+        return Node(self._rate * float(total / n_rows), float(n_rows), -1, -1, -1, None)
 
 
 def _histograms(
-    rules: Rules, round_no: int, tree: Tree, node_nos: Sequence[int], blocks: Iterable[Block]
+    rules: Rules, round_no: int, wanted: Wanted, blocks: Iterable[tuple[int, Block]]
 ) -> np.ndarray:
-    """For each of these leaves, the rows and the sum of their residuals per input and bin.
+    """For each wanted leaf, the rows and the sum of their residuals per input and bin, `_paired`.
 
     One further input holds the sum of the squared residuals, in its first bin.
     """
-    n_nodes, size = len(node_nos), len(node_nos) * rules.n_bins
+    sizes = [len(node_nos) for _, node_nos in wanted.values()]
+    sums = np.zeros((rules.n_inputs + 1, sum(sizes) * rules.n_bins), complex)
+    shares = dict(zip(wanted, np.split(sums, np.cumsum(sizes) * rules.n_bins, axis=1)))
+    for fit, block in blocks:
+        if fit in wanted:
+            _count_block(rules, round_no, *wanted[fit], block, shares[fit])
+    return sums.reshape(len(sums), -1, rules.n_bins).transpose(1, 0, 2)
+
+
+def _count_block(
+    rules: Rules, round_no: int, tree: Tree, node_nos: Sequence[int], block: Block, sums: np.ndarray
+) -> None:
+    bins, labels, weights, margins = block
+    n_nodes, size = len(node_nos), sums.shape[1]
     marks = np.full(len(tree.nodes), n_nodes, np.min_scalar_type(n_nodes))
     marks[node_nos] = range(n_nodes)
-    sums = np.zeros((2, rules.n_inputs + 1, size))
-    for bins, labels, weights, margins in blocks:
-        places = tree.leaf_marks(bins, marks)
-        if len(tree.nodes) > 1:
-            wanted = np.flatnonzero(places < n_nodes)
-            bins, labels, weights, margins, places = (
-                None if column is None else column.take(wanted, axis=-1)
-                for column in (bins, labels, weights, margins, places)
-            )
-        residuals = _residuals(rules.is_classifier, round_no, labels, margins)
-        weighted = residuals if weights is None else weights * residuals
-        starts = places.astype(np.min_scalar_type(size)) * rules.n_bins
-        for input_no, column in enumerate(bins):
-            cells = (starts + column).astype(np.intp)
-            sums[0, input_no] += np.bincount(cells, weights, size)
-            sums[1, input_no] += np.bincount(cells, weighted, size)
-        sums[1, -1] += np.bincount(starts, weighted * residuals, size)
-    return sums.reshape(2, -1, n_nodes, rules.n_bins).transpose(2, 0, 1, 3)
+    places = tree.leaf_marks(bins, marks)
+    if len(tree.nodes) > 1:
+        chosen = np.flatnonzero(places < n_nodes)
+        bins, labels, weights, margins, places = (
+            None if column is None else column.take(chosen, axis=-1)
+            for column in (bins, labels, weights, margins, places)
+        )
+    residuals = _residuals(rules.is_classifier, round_no, labels, margins)
+    weighted = residuals if weights is None else weights * residuals
+    pairs = _paired(1 if weights is None else weights, weighted)
+    starts = places.astype(np.min_scalar_type(size)) * rules.n_bins
+    for own, column in zip(sums, bins):
+        np.add.at(own, (starts + column).astype(np.intp), pairs)
+    sums[-1, :: rules.n_bins].imag += np.bincount(places, weighted * residuals, n_nodes)
 
 
 def _residuals(
@@ -150,20 +219,21 @@ def _residuals(
 
 
 def _is_pure(histogram: np.ndarray) -> bool:
-    n_rows, total = histogram[:, 0].sum(axis=1)
-    return abs(histogram[1, -1, 0] - total * total / n_rows) / n_rows < sys.float_info.epsilon
+    n_rows, total = histogram[0].real.sum(), histogram[0].imag.sum()
+    return abs(histogram[-1, 0].imag - total * total / n_rows) / n_rows < sys.float_info.epsilon
 
 
 def _best_split(rules: Rules, histogram: np.ndarray, offered: list[int]) -> tuple | None:
     """The largest fall in variance: its size, input, last bin on the left, and both sides' sums."""
-    left = histogram[:, offered].cumsum(axis=2)
-    right = left[:, :, -1:] - left
-    inputs, bins = np.nonzero(np.minimum(left[0], right[0]) >= rules.min_leaf_rows)
-    left, right = left[:, inputs, bins], right[:, inputs, bins]
-    apart = left[1] / left[0] - right[1] / right[0]
-    gains = left[0] * right[0] * (apart / (left[0] + right[0])) ** 2
+    left = histogram[offered].cumsum(axis=1)
+    right = left[:, -1:] - left
+    allowed = np.flatnonzero(np.minimum(left.real, right.real) >= rules.min_leaf_rows)
+    left, right = left.take(allowed), right.take(allowed)
+    apart = left.imag / left.real - right.imag / right.real
+    gains = left.real * right.real * (apart / (left.real + right.real)) ** 2
     best = float(gains.max(initial=0))
     if best <= 0 or best < rules.min_gain:
         return None
     at = np.argmax(gains >= best * (1 - GAIN_TOLERANCE))
-    return best, offered[inputs[at]], int(bins[at]), (left[:, at], right[:, at])
+    place, last_bin = divmod(int(allowed[at]), rules.n_bins)
+    return best, offered[place], last_bin, (left[at], right[at])

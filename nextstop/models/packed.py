@@ -6,13 +6,13 @@ A row takes one byte per input, and a task works on whole columns of a block at
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nextstop.models.trees import Tree
 from nextstop.sources.scratch import ScratchSlot, at_scope_end, materialize_rdd
@@ -31,8 +31,39 @@ UPDATES_PER_STORE = 12
 Block = tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]
 
 
-class PackedRows:
-    """Blocks whose margins follow a growing model. They last as long as the current scratch scope.
+def is_spread(n_rows: int) -> bool:
+    """Whether so many rows take more than one partition."""
+    return n_rows > PARTITION_ROWS
+
+
+class _CachedBlocks:
+    """Blocks with the margins after `n_rounds`. They last as long as the current scratch scope."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD) -> None:
+        self.n_rounds = 0
+        self._cached: list[RDD] = []
+        self._spark, self._n_updates, self._slot = spark, 0, ScratchSlot()
+        at_scope_end(partial(self._keep_last, 0))
+        self._hold(blocks)
+
+    def _update(self, advance: Callable[[tuple], tuple], n_rounds: int) -> None:
+        self._keep_last(1)
+        self._hold(self._cached[-1].map(advance))
+        self.n_rounds, self._n_updates = n_rounds, self._n_updates + 1
+        if self._n_updates % UPDATES_PER_STORE == 0:
+            self._slot.replace(partial(materialize_rdd, self._spark, self._cached[-1]))
+
+    def _hold(self, blocks: RDD) -> None:
+        # Blocks are bytes already. At a serialized level, every pass would decompress them.
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+
+    def _keep_last(self, n_kept: int) -> None:
+        while len(self._cached) > n_kept:
+            self._cached.pop(0).unpersist()
+
+
+class PackedRows(_CachedBlocks):
+    """Blocks whose margins follow a growing model.
 
     `rows` have a `label`, perhaps a `weight`, and `columns` of bin numbers below `n_bins`. They
     are spread over their share of the cores, given `n_fits` that run side by side.
@@ -42,38 +73,66 @@ class PackedRows:
         self, rows: DataFrame, n_rows: int, columns: Sequence[str], n_bins: int, n_fits: int = 1
     ) -> None:
         n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
-        n_parts = 1
-        if n_rows > PARTITION_ROWS:
-            by_cores = min(n_cores, math.ceil(2 * n_rows / PARTITION_ROWS))
-            n_parts = max(2, by_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        kind = np.min_scalar_type(n_bins - 1)
-        numbers = [f"double({name})" for name in ("label", "weight") if name in rows.columns]
-        spread = rows.selectExpr(*columns, *numbers).repartition(n_parts)
-        pack = partial(_pack, len(columns), kind, BLOCK_ROWS)
-        packed = spread.mapInArrow(pack, "bins binary, numbers binary")
-
-        self.n_rows, self.n_rounds = n_rows, 0
-        self._cached: list[RDD] = []
-        self._spark, self._n_updates, self._slot = rows.sparkSession, 0, ScratchSlot()
-        at_scope_end(partial(self._keep_last, 0))
-        self._hold(packed.rdd.map(partial(_unpack, len(columns), kind)))
+        n_parts = _n_partitions(n_rows, n_cores) if is_spread(n_rows) else 1
+        numbers = [name for name in ("label", "weight") if name in rows.columns]
+        blocks = _blocks(rows, columns, n_bins, numbers, n_parts, BLOCK_ROWS)
+        super().__init__(rows.sparkSession, blocks)
+        self.n_rows = n_rows
 
     def after(self, trees: Sequence[Tree]) -> RDD:
         """The blocks with the margins of a model, which begins with that of the previous call."""
         if added := list(trees[self.n_rounds :]):
-            self._keep_last(1)
-            self._hold(self._cached[-1].map(partial(_advance, added)))
-            self.n_rounds, self._n_updates = len(trees), self._n_updates + 1
-            if self._n_updates % UPDATES_PER_STORE == 0:
-                self._slot.replace(partial(materialize_rdd, self._spark, self._cached[-1]))
+            self._update(partial(_advance, added), len(trees))
         return self._cached[-1]
 
-    def _hold(self, blocks: RDD) -> None:
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
 
-    def _keep_last(self, n_kept: int) -> None:
-        while len(self._cached) > n_kept:
-            self._cached.pop(0).unpersist()
+class PackedFolds(_CachedBlocks):
+    """One copy of the rows for `n_folds` fits, each named by the fold that it leaves out.
+
+    `rows` have a `label`, a `fold`, and `columns` of bin numbers below `n_bins`. A block holds rows
+    of one fold, and their margins in every fit that learns from them.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], n_bins: int, n_folds: int) -> None:
+        spark, rows = rows.sparkSession, rows.where("fold IS NOT NULL")
+        n_parts = _n_partitions(rows.count(), spark.sparkContext.defaultParallelism, n_folds - 1)
+        mixed = _blocks(rows, columns, n_bins, ["label", "fold"], n_parts, n_folds * BLOCK_ROWS)
+        super().__init__(spark, mixed.flatMap(partial(_split_by_fold, n_folds)))
+
+    def after(self, models: Mapping[int, Sequence[Tree]]) -> RDD:
+        """Pairs of a fit and a block of its rows. The `models` that go on are equally long."""
+        [n_rounds] = set(map(len, models.values()))
+        if n_rounds > self.n_rounds:
+            added = {fit: list(trees[self.n_rounds :]) for fit, trees in models.items()}
+            self._update(partial(_advance_fits, added), n_rounds)
+        return self._cached[-1].flatMap(_per_fit)
+
+    def blocks_of(self, fit: int) -> RDD:
+        """The rows that one fit learns from, with their margins after `n_rounds`."""
+        return self._cached[-1].flatMap(_per_fit).filter(lambda pair: pair[0] == fit).values()
+
+
+def _n_partitions(n_rows: int, n_cores: int, fits_per_row: int = 1) -> int:
+    """A pass waits for its last task, so more partitions than cores come in whole waves."""
+    by_size = math.ceil(n_rows / MAX_PARTITION_ROWS)
+    if by_size > n_cores:
+        return n_cores * math.ceil(by_size / n_cores)
+    return max(2, by_size, min(n_cores, math.ceil(2 * fits_per_row * n_rows / PARTITION_ROWS)))
+
+
+def _blocks(
+    rows: DataFrame,
+    columns: Sequence[str],
+    n_bins: int,
+    numbers: Sequence[str],
+    n_parts: int,
+    block_rows: int,
+) -> RDD:
+    kind = np.min_scalar_type(n_bins - 1)
+    spread = rows.selectExpr(*columns, *[f"double({name})" for name in numbers])
+    pack = partial(_pack, len(columns), kind, block_rows)
+    packed = spread.repartition(n_parts).mapInArrow(pack, "bins binary, numbers binary")
+    return packed.rdd.map(partial(_unpack, len(columns), kind))
 
 
 def _pack(
@@ -107,3 +166,21 @@ def _unpack(n_inputs: int, kind: np.dtype, row: Sequence[bytes]) -> Block:
 def _advance(trees: Sequence[Tree], block: Block) -> Block:
     bins, labels, weights, margins = block
     return bins, labels, weights, sum((tree.values(bins) for tree in trees), margins)
+
+
+def _split_by_fold(n_folds: int, mixed: tuple) -> Iterator[tuple]:
+    bins, labels, folds, _ = mixed
+    for fold in np.unique(folds):
+        own = np.flatnonzero(folds == fold)
+        margins = {fit: np.zeros(len(own)) for fit in range(n_folds) if fit != fold}
+        yield bins.take(own, axis=1), labels[own], margins
+
+
+def _advance_fits(added: Mapping[int, Sequence[Tree]], shared: tuple) -> tuple:
+    going_on = [(fit, block) for fit, block in _per_fit(shared) if fit in added]
+    return *shared[:2], {fit: _advance(added[fit], block)[3] for fit, block in going_on}
+
+
+def _per_fit(shared: tuple) -> list[tuple[int, Block]]:
+    bins, labels, margins = shared
+    return [(fit, (bins, labels, None, own)) for fit, own in margins.items()]

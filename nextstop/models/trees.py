@@ -81,6 +81,22 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
     return 1 - 1 / (1 + np.exp(2 * margins))
 
 
+def as_stored(tree: Tree, weight: float) -> Tree:
+    """The tree as `read_trees` would give it back, so that saving a model changes no score."""
+    order, waiting = [], [0]
+    while waiting:
+        order.append(no := waiting.pop())
+        if tree.nodes[no].left >= 0:
+            waiting += tree.nodes[no].right, tree.nodes[no].left
+    places = {-1: -1} | {no: place for place, no in enumerate(order)}
+    return Tree.of(
+        [
+            (weight * (value / weight), n_rows, places[left], places[right], *split)
+            for value, n_rows, left, right, *split in (tree.nodes[no] for no in order)
+        ]
+    )
+
+
 def read_trees(spark: SparkSession, model_path: str, weights: Sequence[float]) -> list[Tree]:
     """The trees with these weights. The model's settings bound their size."""
     table = spark.read.schema(_NODE_TABLE).parquet(f"{model_path}/data")

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextstop.models.boosting import Booster
-from nextstop.models.curves import round_metrics
+from nextstop.models.curves import metrics_with, round_metrics
 from nextstop.models.ensemble import Ensemble
 from nextstop.models.growth import MARGIN, Growth, Margins
+from nextstop.models.histograms import boost_folds
 from nextstop.models.inputs import VECTOR, TrainingSet
+from nextstop.models.packed import PackedFolds
 from nextstop.models.settings import Boosting, Task
+from nextstop.models.trees import Tree
 from nextstop.operators.auc_bounds import auc_bounds, first_highest_auc
 from nextstop.operators.joins import union_tables
 from nextstop.operators.metrics import mean_abs_error, roc_auc
@@ -141,17 +144,19 @@ def cross_validate(
     beyond the stop, and unused budget costs nothing. With `trace`, the exact train and validation
     metric of every round is kept.
     """
-    fit_fold = partial(_fit_fold, training, task, boosting, trace)
-    fits = for_each(training.rows.sparkSession, fit_fold, range(boosting.n_folds))
+    spark, folds = training.rows.sparkSession, range(boosting.n_folds)
+    growths = for_each(spark, partial(Growth, training, task, boosting), folds)
+    if all(growth.can_share_rows() for growth in growths):
+        fits = _fit_in_step(training, growths, trace)
+    else:
+        fits = for_each(spark, lambda fold: _fit_fold(training, growths[fold], fold, trace), folds)
     boosters = [fit.grown.cut(fit.stop.best_round) for fit in fits]
     return Validation(Ensemble(task, training.vocabulary, training.bins, boosters), training, fits)
 
 
 @scratch_scope()
-def _fit_fold(
-    training: TrainingSet, task: Task, boosting: Boosting, trace: bool, fold: int
-) -> FoldFit:
-    growth = Growth(training, task, boosting, fold)
+def _fit_fold(training: TrainingSet, growth: Growth, fold: int, trace: bool) -> FoldFit:
+    task, boosting = growth.task, growth.boosting
     label, held_out = F.col(task.label).alias("target"), (F.col("fold") == fold).alias("held_out")
     margins = Margins(training.vectors(task).select(VECTOR, label, held_out))
     curve, progress, best, last = Curve([], []), [], 1, 0
@@ -171,7 +176,7 @@ def _fit_fold(
 
     while last < (due := min(best + boosting.patience, boosting.max_rounds)):
         if growth.is_packed(due):
-            return _fit_packed(training, growth, fold, trace, curve, progress)
+            return _fit_packed(_PackedFit(training, growth, fold, trace, curve, progress))
         booster, rounds = growth.grow_to(due), range(last + 1, due + 1)
         rows, recent = margins.after(booster, best - 1), booster.rounds_after(best - 1, due)
         with scratch_scope():
@@ -186,30 +191,94 @@ def _fit_fold(
     return FoldFit(growth.booster, Stopping(best, last), curve, progress)
 
 
-def _fit_packed(
-    training: TrainingSet,
-    growth: Growth,
-    fold: int,
-    trace: bool,
-    curve: Curve,
-    progress: list[Progress],
-) -> FoldFit:
-    """Take a fold from its `progress` so far to its stop, with all passes over packed rows."""
-    task, boosting = growth.task, growth.boosting
-    own, others = (training.rows.where(f"fold {side} {fold}") for side in ("=", "!="))
-    held_out = growth.pack(own, own.count(), task.label)
-    train = growth.pack(others, growth.n_rows, task.label)
-    best, last = (progress[-1].best_round, progress[-1].last_round) if progress else (1, 0)
-    while last < (due := min(best + boosting.patience, boosting.max_rounds)):
-        trees = growth.trees_to(due)
-        on_train = round_metrics(train, task.is_classifier, trees, last + 1 if trace else due)
-        if trace:
-            curve.train.extend(on_train)
-        curve.valid.extend(round_metrics(held_out, task.is_classifier, trees, len(curve.valid) + 1))
-        best, last = best_iteration(curve.valid, task.is_classifier, boosting.patience)[0], due
-        progress.append(Progress(last, on_train[-1], best, curve.valid[best - 1]))
-        log.info(_PROGRESS, task.label, fold, *progress[-1])
-    return FoldFit(growth.grow_to(last), Stopping(best, last), curve, progress)
+class _PackedFit:
+    """A fold from its `progress` so far to its stop, with all passes over packed rows."""
+
+    def __init__(
+        self,
+        training: TrainingSet,
+        growth: Growth,
+        fold: int,
+        trace: bool,
+        curve: Curve,
+        progress: list[Progress],
+        shared: PackedFolds | None = None,
+    ) -> None:
+        self.growth, self.fold = growth, fold
+        self.trees: list[Tree] = []
+        self._trace, self._curve, self._progress = trace, curve, progress
+        own, others = (training.rows.where(f"fold {side} {fold}") for side in ("=", "!="))
+        self._held_out = growth.pack(own, own.count(), growth.task.label)
+        # The shared rows have only the latest margins, and a trace needs those of every round.
+        self._shared = None if trace else shared
+        if not self._shared:
+            self._train = growth.pack(others, growth.n_rows, growth.task.label)
+
+    @property
+    def stop(self) -> Stopping:
+        if not self._progress:
+            return Stopping(1, 0)
+        return Stopping(self._progress[-1].best_round, self._progress[-1].last_round)
+
+    @property
+    def due(self) -> int:
+        """The round before which the fold cannot stall."""
+        boosting = self.growth.boosting
+        return min(self.stop.best_round + boosting.patience, boosting.max_rounds)
+
+    @property
+    def goes_on(self) -> bool:
+        return self.stop.last_round < self.due
+
+    def judge(self) -> None:
+        """Measure the new ones among `trees`, which have reached the round that is `due`."""
+        task, trees, valid = self.growth.task, self.trees, self._curve.valid
+        on_train = self._train_metrics()
+        if self._trace:
+            self._curve.train.extend(on_train)
+        valid.extend(round_metrics(self._held_out, task.is_classifier, trees, len(valid) + 1))
+        best, _ = best_iteration(valid, task.is_classifier, self.growth.boosting.patience)
+        self._progress.append(Progress(len(trees), on_train[-1], best, valid[best - 1]))
+        log.info(_PROGRESS, task.label, self.fold, *self._progress[-1])
+
+    def result(self) -> FoldFit:
+        return FoldFit(self.growth.booster_of(self.trees), self.stop, self._curve, self._progress)
+
+    def _train_metrics(self) -> list[float | None]:
+        is_classifier = self.growth.task.is_classifier
+        if self._shared:
+            blocks, added = self._shared.blocks_of(self.fold), self.trees[self._shared.n_rounds :]
+            return metrics_with(blocks, self.growth.n_rows, is_classifier, added)
+        first_round = self.stop.last_round + 1 if self._trace else len(self.trees)
+        return round_metrics(self._train, is_classifier, self.trees, first_round)
+
+
+def _fit_packed(fit: _PackedFit) -> FoldFit:
+    while fit.goes_on:
+        fit.trees = fit.growth.trees_to(fit.due)
+        fit.judge()
+    return fit.result()
+
+
+@scratch_scope()
+def _fit_in_step(training: TrainingSet, growths: Sequence[Growth], trace: bool) -> list[FoldFit]:
+    """Grow all folds on one copy of the rows. Each drops out where it would stop on its own."""
+    spark, task, rules = training.rows.sparkSession, growths[0].task, growths[0].rules
+    columns = training.bins.columns(task.input_names)
+    rows = training.rows.select(*columns, F.col(task.label).alias("label"), "fold")
+    shared = PackedFolds(rows, columns, rules.n_bins, len(growths))
+
+    def start(fold: int) -> _PackedFit:
+        return _PackedFit(training, growths[fold], fold, trace, Curve([], []), [], shared)
+
+    fits = for_each(spark, start, range(len(growths)))
+    while running := [fit for fit in fits if fit.goes_on]:
+        due = min(fit.due for fit in running)
+        grown = boost_folds(shared, rules, {fit.fold: fit.trees for fit in running}, due)
+        for fit in running:
+            fit.trees = grown[fit.fold]
+        for_each(spark, _PackedFit.judge, [fit for fit in running if fit.due == due])
+    return [fit.result() for fit in fits]
 
 
 class _Scores(NamedTuple):

@@ -60,8 +60,9 @@ class BloomFilter:
     def _with_bits(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         hashed = rows.withColumn("_word", key_hash).withColumn("_bits", F.xxhash64("_word"))
         bits = [f"shiftleft(1L, int(_bits >> {6 * no} & 63))" for no in range(self.n_probes)]
-        placed = {"_word": F.pmod("_word", F.lit(self.n_words)), "_bits": F.expr(" | ".join(bits))}
-        return hashed.withColumns(placed)
+        # A word that might be null gets a filter ahead of the join, which hashes every key again.
+        word = F.coalesce(F.pmod("_word", F.lit(self.n_words)), F.lit(0))
+        return hashed.withColumns({"_word": word, "_bits": F.expr(" | ".join(bits))})
 
 
 def _page() -> Column:

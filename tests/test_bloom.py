@@ -55,3 +55,10 @@ def test_larger_filters_pass_fewer_needless_rows(spark):
     assert {row.n_needed for row in rows} == {Database(data_dir("sf0.01")).value(needed)}
     passed = [row.n_passed for row in rows]
     assert passed == sorted(passed, reverse=True) and passed[-1] < 1.05 * rows[0].n_needed
+
+
+def test_a_probe_hashes_its_key_once(spark):
+    rows, key_hash = spark.range(1000), F.xxhash64("id")
+    bloom = BloomFilter.within(1 << 20, 10)
+    kept = bloom.keep(rows, key_hash, bloom.build(rows.limit(10), key_hash))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(id") == 1

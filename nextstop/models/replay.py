@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.functions.actions import is_train
+from nextstop.functions.actions import is_train, quoted
 from nextstop.models.validation import Validation
-from nextstop.operators.features import join_lookups
+from nextstop.operators.features import join_courier, join_distance, join_order
 from nextstop.operators.joins import lookup, union_tables
 from nextstop.operators.samples import SplitRule, as_state, split_waves
 from nextstop.schemas import CANDIDATE, DAY_WAVE, STOP, WAVE
@@ -23,6 +23,7 @@ from nextstop.sources.scratch import materialize, scratch_table
 TILE_ROWS = 256
 
 _MOMENT = (*DAY_WAVE, "n_known")
+_SITUATION = (*_MOMENT, "fold", "last_line_id", "seq", "line_id")
 
 
 def replay_waves(
@@ -36,16 +37,19 @@ def replay_waves(
     folds = validation.training.rows.select(*WAVE, "fold").distinct()
     split = split_waves(actions.where(is_train()).select(*CANDIDATE, *STOP, "expect_time"), rule)
     rows = materialize(lookup(split.drop("is_candidate", "target"), folds, WAVE, "inner"))
-    features = scratch_table(join_lookups(situations(rows), lookups), "situations", ["fold"])
+    needed = dict.fromkeys([*_SITUATION, "leg_distance", *validation.model.task.features])
+    joined = situation_features(rows, lookups).select(*map(quoted, needed))
+    features = scratch_table(joined, "situations", ["fold"])
     vectors = validation.model.with_vector(features)
     scored = [
         booster.with_prediction(vectors.where(F.col("fold") == fold), "score")
         for fold, booster in enumerate(validation.model.ready_boosters)
     ]
-    candidates = materialize(
+    candidates = scratch_table(
         union_tables(*scored)
-        .groupBy(*_MOMENT, "fold", "last_line_id", "seq", "line_id")
-        .agg(F.max("score").alias("score"), F.count("leg_distance").alias("n_legs"))
+        .groupBy(*_SITUATION)
+        .agg(F.max("score").alias("score"), F.count("leg_distance").alias("n_legs")),
+        "scored-situations",
     )
     truth = candidates.where("seq = n_known + 1").selectExpr(
         *_MOMENT, "line_id AS next_line_id", "score AS next_score"
@@ -64,8 +68,21 @@ def replay_waves(
     return ranked.withColumn("hit", F.expr("if(n_higher = 0, 1 / (1 + n_tied), 0D)"))
 
 
-def situations(rows: DataFrame) -> DataFrame:
-    """Each of a wave's materialized rows, numbered by `seq`, with every state that precedes it."""
+def situation_features(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """The `situations` of materialized rows, with all three lookups.
+
+    An order does not depend on the state, so it is joined once per row and not once per situation.
+    """
+    paired = scratch_table(situations(rows, join_order(rows, lookups.orders)), "paired-rows")
+    with_leg = join_distance(paired, lookups.distances, lookups.is_bucketed)
+    return join_courier(with_leg, lookups.couriers)
+
+
+def situations(rows: DataFrame, described: DataFrame | None = None) -> DataFrame:
+    """Each of a wave's materialized rows, numbered by `seq`, with every state that precedes it.
+
+    `described` holds the same rows after a left join, and gives the candidates if it is there.
+    """
     own_tile = F.expr(f"seq DIV {TILE_ROWS}")
     last_tiles = rows.groupBy(*WAVE).agg(F.max(own_tile).alias("last_tile"))
     states = lookup(rows, last_tiles, WAVE, "inner").select(
@@ -75,7 +92,7 @@ def situations(rows: DataFrame) -> DataFrame:
         own_tile.alias("state_tile"),
         F.explode(F.sequence(own_tile, "last_tile")).alias("tile"),
     )
-    candidates = rows.drop("expect_time").withColumn("tile", own_tile)
+    candidates = (described or rows).drop("expect_time").withColumn("tile", own_tile)
     candidates = candidates.withColumn("state_tile", F.explode(F.sequence(F.lit(0), "tile")))
     paired = lookup(candidates, states, [*WAVE, "state_tile", "tile"], "inner")
     return paired.where("n_known < seq").select("*", "state.*").drop("state", "state_tile", "tile")

@@ -1,4 +1,4 @@
-"""Constant arrays and binary search, both evaluated in the JVM."""
+"""Constant arrays, bit maps and binary search, all evaluated in the JVM."""
 
 from __future__ import annotations
 
@@ -6,15 +6,45 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# `parity_bits` spells out this many elements, and asks once per group whether the array has ended.
+UNROLLED_ELEMENTS = 64
+GROUP_ELEMENTS = 16
+
 
 def array_literal(values: Sequence[Any], ddl: str) -> Column:
     """A constant array, sent as one text instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(values)), ddl)
 
 
+def lookup_array(spark: SparkSession, values: Sequence[Any], ddl: str) -> Column:
+    """A long constant array for reads at random places. Select it before using it in a loop.
+
+    A literal holds an object per element. A subquery's result is flat, and stays in the processor's
+    cache.
+    """
+    return spark.range(1, numPartitions=1).select(F.first(array_literal(values, ddl))).scalar()
+
+
+def parity_bits(array: str) -> Column:
+    """64 bits, of which each integer in the column `array` flips the one that its low six name.
+
+    Spark interprets the body of an array loop but compiles other expressions, so only the end of
+    a long array is left to the loop.
+    """
+
+    def group(start: int) -> str:
+        places = range(start, start + GROUP_ELEMENTS)
+        flips = " ^ ".join(f"coalesce(shiftleft(1L, get({array}, {no})), 0L)" for no in places)
+        return f"if(size({array}) > {start}, {flips}, 0L)"
+
+    rest = f"slice({array}, {UNROLLED_ELEMENTS + 1}, size({array}))"
+    looped = f"aggregate({rest}, 0L, (bits, number) -> bits ^ shiftleft(1L, number))"
+    return F.expr(" ^ ".join([*map(group, range(0, UNROLLED_ELEMENTS, GROUP_ELEMENTS)), looped]))
+
+
 def with_search_position(
     rows: DataFrame, name: str, cuts: Column, value: Column, max_cuts: int
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextstop.functions.arrays import parity_bits
 from nextstop.operators.joins import broadcast_if_small
 from nextstop.sources.scratch import scratch_table
 
@@ -79,7 +80,7 @@ def sketches(lines: DataFrame, rule: Jaccard, middle: int = 0) -> DataFrame:
     """Replace each line's `tokens` by its `SKETCH` and the `prefix` that its buckets are made from.
 
     Tokens are integers that sort from rare to common. Those below `middle` fill one half of the
-    parity map and the others the second, so that Spark's slow array loop visits each token once.
+    parity map and the others the second, so that each token is visited once.
     """
     others = [name for name in lines.columns if name != "tokens"]
     marked = F.sort_array(F.concat("tokens", F.array(F.lit(middle)))).alias("marked")
@@ -89,17 +90,13 @@ def sketches(lines: DataFrame, rule: Jaccard, middle: int = 0) -> DataFrame:
         F.slice("marked", 1, cut - 1).alias("rare"),
         F.slice("marked", cut + 1, F.size("marked") - cut).alias("common"),
     )
-
-    def parity(half: str) -> Column:
-        return F.expr(f"aggregate({half}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
-
     size = (F.size("rare") + F.size("common")).cast("long")
     n_kept = rule.prefix_length(size) + len(SPLIT_BELOW)
     return halves.select(
         *others,
         size.alias("size"),
-        parity("rare").alias("parity_a"),
-        parity("common").alias("parity_b"),
+        parity_bits("rare").alias("parity_a"),
+        parity_bits("common").alias("parity_b"),
         F.slice(F.concat("rare", "common"), 1, n_kept).alias("prefix"),
     )
 

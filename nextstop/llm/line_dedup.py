@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextstop.functions.arrays import array_literal
+from nextstop.functions.arrays import lookup_array
 from nextstop.llm.documents import document_key, keyed_rows
 from nextstop.llm.line_buckets import (
     BUCKET_LINES,
@@ -132,7 +132,7 @@ def _rarity_order(hashed: DataFrame) -> tuple[Column, int]:
     masks = (signed_rank ^ np.arange(len(counts))) << (32 - SLOT_BITS)
     middle_slot = by_count[np.searchsorted(counts[by_count].cumsum(), counts.sum() / 2)]
     middle = int(signed_rank[middle_slot]) << (32 - SLOT_BITS)
-    return array_literal(masks.astype(np.int32).tolist(), "array<int>"), middle
+    return lookup_array(hashed.sparkSession, masks.astype(np.int32).tolist(), "array<int>"), middle
 
 
 def _distinct_lines(hashed: DataFrame, rule: Jaccard) -> DataFrame:
@@ -141,9 +141,10 @@ def _distinct_lines(hashed: DataFrame, rule: Jaccard) -> DataFrame:
 
     def rarity(word_hash: Column) -> Column:
         # An array that is known to hold no null is sorted without boxing its numbers.
-        return word_hash.bitwiseXOR(F.coalesce(F.get(masks, _slot(word_hash)), F.lit(0)))
+        return word_hash.bitwiseXOR(F.coalesce(F.get("masks", _slot(word_hash)), F.lit(0)))
 
-    tokens = hashed.select("place", "line_hash", F.transform("hashes", rarity).alias("tokens"))
+    masked = hashed.withColumn("masks", masks)
+    tokens = masked.select("place", "line_hash", F.transform("hashes", rarity).alias("tokens"))
     sketched = sketches(tokens, rule, middle)
     distinct = sketched.groupBy(sketched.columns[1:]).agg(F.min("place").alias("place"))
     numbered = distinct.withColumn("line", F.monotonically_increasing_id())

@@ -16,6 +16,7 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -43,6 +44,7 @@ OPEN_SHARE = 1 / 256
 SIGNATURES = {rb"\x1f\x8b": gzip.open, rb"BZh[1-9](1AY&SY|\x17rE8P\x90)": bz2.open}
 
 _registered: WeakSet[SparkSession] = WeakSet()
+_registering = Lock()
 
 
 def read_skipped_files(folder: Location, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -50,8 +52,9 @@ def read_skipped_files(folder: Location, split_bytes: int = SPLIT_BYTES) -> Data
 
     A split's lines come in order, from one task.
     """
-    if folder.spark not in _registered:
-        _register(folder.spark)
+    with _registering:
+        if folder.spark not in _registered:
+            _register(folder.spark)
     reader = folder.spark.read.format(SkippedFiles.name())
     lines = reader.options(folder=folder.uri, split_bytes=split_bytes).load()
     return lines.selectExpr("encoded_name", "split_start", "string(line) AS line_text")

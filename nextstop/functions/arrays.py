@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextstop.session import small_frame
+
 # `parity_bits` spells out this many elements, and asks once per group whether the array has ended.
 UNROLLED_ELEMENTS = 64
 GROUP_ELEMENTS = 16
@@ -22,10 +24,11 @@ def array_literal(values: Sequence[Any], ddl: str) -> Column:
 def lookup_array(spark: SparkSession, values: Sequence[Any], ddl: str) -> Column:
     """A long constant array for reads at random places. Select it before using it in a loop.
 
-    A literal holds an object per element. A subquery's result is flat, and stays in the processor's
+    A literal holds an object per element, and is spelled out in every description of the plan that
+    the driver keeps. A subquery over data is not. Its result is flat, and stays in the processor's
     cache.
     """
-    return spark.range(1, numPartitions=1).select(F.first(array_literal(values, ddl))).scalar()
+    return small_frame(spark, [[values]], f"elements {ddl}").scalar()
 
 
 def parity_bits(array: str) -> Column:

@@ -3,6 +3,7 @@ from functools import reduce
 from operator import xor
 
 from nextstop.functions.arrays import lookup_array, parity_bits
+from tests.support import plan_of
 
 
 def test_parity_bits_cover_arrays_of_any_length(spark):
@@ -20,3 +21,10 @@ def test_a_lookup_array_is_read_in_a_loop_without_being_copied_into_the_rows(spa
     assert [row.found for row in found.collect()] == [[no * no, 998_001] for no in range(3)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" in plan and "AS squares" not in plan
+
+
+def test_a_lookup_array_is_not_spelled_out_in_the_plan(spark, capsys):
+    numbers = lookup_array(spark, list(range(10**9, 10**9 + 2**16)), "array<int>")
+    found = spark.range(2).withColumn("numbers", numbers).selectExpr("numbers[int(id)] AS found")
+    assert [row.found for row in found.collect()] == [10**9, 10**9 + 1]
+    assert len(plan_of(found, capsys)) < 10_000

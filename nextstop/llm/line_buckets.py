@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.arrays import parity_bits
 from nextstop.operators.joins import broadcast_if_small
-from nextstop.sources.scratch import scratch_table
+from nextstop.sources.scratch import counted_table, scratch_table
 
 # A bucket is full at about this many lines. Around here, comparing a line with all the others costs
 # as much as shuffling it to the further buckets of a split.
@@ -114,8 +114,7 @@ def prefix_words(lines: DataFrame, rule: Jaccard) -> DataFrame:
 
 def measured(rows: DataFrame) -> DataFrame:
     """Store rows of a few numbers as a join side, which is broadcast if their count allows."""
-    rows = scratch_table(rows, "line-keys")
-    return broadcast_if_small(rows, rows.count())
+    return broadcast_if_small(*counted_table(rows, "line-keys"))
 
 
 @dataclass(frozen=True)
@@ -134,8 +133,8 @@ class Buckets:
         for size_limit in (*SPLIT_BELOW, 0):
             newest = buckets._placed(draws).where(f"last - position = {len(buckets.full)}")
             sizes = newest.groupBy("bucket").count().where(F.col("count") > bucket_lines * share)
-            sizes = scratch_table(sizes, "full-buckets")
-            if not (n_full := sizes.count()):
+            sizes, n_full = counted_table(sizes, "full-buckets")
+            if not n_full:
                 break
             members = newest.join(broadcast_if_small(sizes, n_full), "bucket", "left_semi")
             members = members.where(f"shiftleft(1L, size_class) < {size_limit}")

@@ -36,7 +36,13 @@ from nextstop.llm.line_buckets import (
 )
 from nextstop.operators.joins import broadcast_if_small, lookup, sift, union_tables
 from nextstop.operators.ordering import number_rows
-from nextstop.sources.scratch import ScratchSlot, materialize, scratch_result, scratch_table
+from nextstop.sources.scratch import (
+    ScratchSlot,
+    counted_table,
+    materialize,
+    scratch_result,
+    scratch_table,
+)
 
 # Words are counted by this many leading bits of their hash, so every task can hold the table.
 SLOT_BITS = 16
@@ -75,15 +81,16 @@ def dedup_lines(
     # From here on only lines with a candidate matter. They are ranked in the order of the corpus.
     meetings = scratch_table(_contested(lines, buckets), "contested-buckets")
     contested = lines.join(measured(meetings.select("line").distinct()), "line")
-    contested = scratch_table(contested, "contested-sketches")
+    contested, n_contested = counted_table(contested, "contested-sketches")
     ranked = scratch_result(lambda: number_rows(contested, ["place"], "rank"), "ranked-lines")
     words = _words_of(ranked, texts)
 
     settled = measured(_verified(_best_leaders(ranked, rule), words, rule))
     still_open = ranked.join(settled, "line", "left_anti")
-    wanted = scratch_table(_open_buckets(meetings, ranked, settled), "open-buckets")
-    asks = _among(buckets.entries(still_open, "rank"), wanted, "bucket")
-    offers = _among(buckets.entries(ranked, "rank"), wanted, "bucket")
+    ranks = broadcast_if_small(ranked.select("line", "rank"), n_contested)
+    wanted, n_wanted = counted_table(_open_buckets(meetings, ranks, settled), "open-buckets")
+    asks = _among(buckets.entries(still_open, "rank"), wanted, n_wanted, "bucket")
+    offers = _among(buckets.entries(ranked, "rank"), wanted, n_wanted, "bucket")
     candidates = _earlier_candidates(asks, offers, rule, TILE_BUCKETS * bucket_lines)
     matched = measured(_verified(candidates, words, rule))
     kept = lines.join(settled, "line", "left_anti").join(matched, "line", "left_anti")
@@ -168,9 +175,9 @@ def _contested(lines: DataFrame, buckets: Buckets) -> DataFrame:
     return met.select("line", scattered.alias("bucket"))
 
 
-def _among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def _among(rows: DataFrame, wanted: DataFrame, n_wanted: int, key: str) -> DataFrame:
     """Spare a later shuffle the rows whose `key` a stored table lacks, as far as memory allows."""
-    return sift(rows, wanted, [key], wanted.count()) or rows
+    return sift(rows, wanted, [key], n_wanted) or rows
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -179,10 +186,10 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 def _words_of(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     """Per `rank` and `line`, its `words` between spaces, of which `size` are distinct."""
-    lists = _by_document(ranked, F.struct("rank", "line", "size", "place.line_no"))
+    lists, n_docs = _by_document(ranked, F.struct("rank", "line", "size", "place.line_no"))
     # Other texts are turned away by their id, before they are hashed or shuffled.
     id_hash = F.xxhash64("doc.doc_id").alias("id_hash")
-    texts = _among(texts.select("*", id_hash), lists.select(id_hash), "id_hash")
+    texts = _among(texts.select("*", id_hash), lists.select(id_hash), n_docs, "id_hash")
     found = texts.join(lists, "doc")
     # A generator has the text split once for all its lines.
     split = F.explode(F.array(F.split("text", "\n"))).alias("lines")
@@ -195,12 +202,12 @@ def _words_of(ranked: DataFrame, texts: DataFrame) -> DataFrame:
     return scratch_table(contents, "contested-lines")
 
 
-def _by_document(lines: DataFrame, item: Column) -> DataFrame:
-    """Each `doc`'s `items`, one per line, measured for a join with the texts."""
+def _by_document(lines: DataFrame, item: Column) -> tuple[DataFrame, int]:
+    """Each `doc`'s `items`, one per line, measured for a join with the texts; and how many docs."""
     grouped = lines.groupBy("place.doc.text_hash", F.col("place.doc").alias("doc"))
-    lists = scratch_table(grouped.agg(F.collect_list(item).alias("items")), "line-lists")
-    n_docs, n_items = lists.select(F.count("*"), F.sum(F.size("items"))).first()
-    return broadcast_if_small(lists.select("doc", "items"), n_docs, 40 * (n_items or 0))
+    lists = grouped.agg(F.collect_list(item).alias("items"))
+    lists, n_docs, n_items = counted_table(lists, "line-lists", F.size("items"))
+    return broadcast_if_small(lists.select("doc", "items"), n_docs, 40 * n_items), n_docs
 
 
 def _best_leaders(ranked: DataFrame, rule: Jaccard) -> DataFrame:
@@ -218,12 +225,11 @@ def _best_leaders(ranked: DataFrame, rule: Jaccard) -> DataFrame:
     return pairs.where(rule.may_be_similar()).groupBy("rank").agg(best.alias("other_rank"))
 
 
-def _open_buckets(meetings: DataFrame, ranked: DataFrame, settled: DataFrame) -> DataFrame:
+def _open_buckets(meetings: DataFrame, ranks: DataFrame, settled: DataFrame) -> DataFrame:
     """Each `bucket` in which a line that is not settled comes after another contested line.
 
     The first of a group of near copies is never settled, but has nothing to look for either.
     """
-    ranks = broadcast_if_small(ranked.select("line", "rank"), ranked.count())
     members = meetings.join(ranks, "line")
     members = members.join(settled.withColumn("is_settled", F.lit(True)), "line", "left")
     is_open = F.expr("min(rank) < max(if(is_settled, NULL, rank)) AS is_open")
@@ -278,13 +284,14 @@ def _verified(pairs: DataFrame, words: DataFrame, rule: Jaccard) -> DataFrame:
 
 def _with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add a table's columns for `rank` and for `other_rank`, shuffling few of its other rows."""
-    pairs = scratch_table(pairs, "line-pairs")
-    own = lookup(pairs, _among(table, pairs, "rank"), ["rank"], "inner")
-    return lookup(own, _among(_as_other(table), pairs, "other_rank"), ["other_rank"], "inner")
+    pairs, n_pairs = counted_table(pairs, "line-pairs")
+    own = lookup(pairs, _among(table, pairs, n_pairs, "rank"), ["rank"], "inner")
+    others = _among(_as_other(table), pairs, n_pairs, "other_rank")
+    return lookup(own, others, ["other_rank"], "inner")
 
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    lists = _by_document(kept, F.col("place.line_no"))
+    lists, _ = _by_document(kept, F.col("place.line_no"))
     split = F.explode(F.array(F.split(F.coalesce("row.text", F.lit("")), "\n"))).alias("lines")
     rows = keyed_rows(docs).join(lists, "doc", "left").select("row", "items", split)
 

@@ -14,7 +14,8 @@ from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from nextstop.sources.filesystem import Location, OwnCheckpoint, OwnFolder, OwnRddCheckpoint
 
@@ -74,6 +75,15 @@ def scratch_table(rows: DataFrame, purpose: str, folders_by: Sequence[str] = ())
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def counted_table(rows: DataFrame, purpose: str, *summed: Column) -> tuple:
+    """A `scratch_table`, its number of rows, and the sum of each of `summed`, from one action."""
+    observation = Observation()
+    sums = [F.sum(value).alias(f"sum_{no}") for no, value in enumerate([F.lit(1), *summed])]
+    table = scratch_table(rows.observe(observation, *sums), purpose)
+    observed = observation.get
+    return table, *[observed[f"sum_{no}"] or 0 for no in range(len(sums))]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch data made in this block or decorated function, also if it fails.

@@ -150,6 +150,14 @@ def test_near_copies_of_a_long_line_are_settled_by_their_leaders(spark, monkeypa
     assert sum(n_pairs) < 2 * len(rows)
 
 
+def test_stored_tables_are_not_read_again_to_be_counted(spark, monkeypatch):
+    rows = crowded_corpus("counted")
+    docs = documents(spark, rows)
+    for action in ("count", "first"):
+        monkeypatch.setattr(type(docs), action, lambda _: pytest.fail("a job only to count"))
+    assert_same_rows(outcome(dedup_lines(docs)), plain_dedup(rows, Fraction(4, 5)))
+
+
 def test_the_sample_corpus_equals_its_statement(spark):
     found = queries.deduplicated_lines(spark, data_dir("sf0.001"))
     CorpusDatabase(data_dir("sf0.001")).assert_equal(found, queries.DEDUPLICATED_LINES_SQL)

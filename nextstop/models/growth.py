@@ -39,6 +39,9 @@ MARGIN = "margin"
 MAX_UNPACKED_ROWS = 10_000
 MAX_UNPACKED_ROUNDS = 100
 
+# With more patience than this, a fit with the budget for so many rounds is packed from the first.
+MAX_UNPACKED_PATIENCE = 25
+
 # Margins are stored again once they lack this many trees.
 TREES_PER_STORE = 10
 
@@ -132,6 +135,8 @@ class Growth:
 
     def is_packed(self, n_rounds: int) -> bool:
         """Whether rounds up to this one are grown on packed rows. Only MLlib subsamples rows."""
+        if self.boosting.patience > MAX_UNPACKED_PATIENCE:
+            n_rounds = max(n_rounds, self.boosting.max_rounds)
         is_large = self.n_rows > MAX_UNPACKED_ROWS or n_rounds > MAX_UNPACKED_ROUNDS
         return is_large and self.boosting.row_fraction == 1
 

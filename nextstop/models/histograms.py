@@ -10,7 +10,7 @@ The fits of a validation grow their trees in step, so one pass over the rows ser
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ GAIN_TOLERANCE = 1e-9
 # The histograms of more partitions than this are first added up among the executors.
 MAX_COLLECTED_HISTOGRAMS = 32
 
+# Two inputs are counted in one step if there are this many rows for each combination of their bins.
+ROWS_PER_JOINT_BIN = 8
+
 
 class Rules(NamedTuple):
     """How the trees of one fit are grown."""
@@ -187,7 +190,7 @@ def _count_block(
     rules: Rules, round_no: int, tree: Tree, node_nos: Sequence[int], block: Block, sums: np.ndarray
 ) -> None:
     bins, labels, weights, margins = block
-    n_nodes, size = len(node_nos), sums.shape[1]
+    n_nodes = len(node_nos)
     marks = np.full(len(tree.nodes), n_nodes, np.min_scalar_type(n_nodes))
     marks[node_nos] = range(n_nodes)
     places = tree.leaf_marks(bins, marks)
@@ -200,10 +203,40 @@ def _count_block(
     residuals = _residuals(rules.is_classifier, round_no, labels, margins)
     weighted = residuals if weights is None else weights * residuals
     pairs = _paired(1 if weights is None else weights, weighted)
-    starts = places.astype(np.min_scalar_type(size)) * rules.n_bins
-    for own, column in zip(sums, bins):
-        np.add.at(own, (starts + column).astype(np.intp), pairs)
-    sums[-1, :: rules.n_bins].imag += np.bincount(places, weighted * residuals, n_nodes)
+    _add_rows(sums, n_nodes, places, bins, pairs)
+    squares = weighted * residuals
+    sums[-1, :: rules.n_bins].imag += (
+        np.bincount(places, squares, n_nodes) if n_nodes > 1 else squares.sum()
+    )
+
+
+def _add_rows(
+    sums: np.ndarray, n_nodes: int, places: np.ndarray, bins: np.ndarray, pairs: np.ndarray
+) -> None:
+    """Add each row's pair to its bin of every input, within the node that `places` names."""
+    size = sums.shape[1]
+    starts = places.astype(np.min_scalar_type(size)) * (size // n_nodes)
+    widths = [highest + 1 for highest in bins.max(axis=1, initial=0).tolist()]
+    for first, second in _steps(widths, len(pairs) // (n_nodes * ROWS_PER_JOINT_BIN)):
+        if second is None:
+            np.add.at(sums[first], (starts + bins[first]).astype(np.intp), pairs)
+            continue
+        joint = np.zeros((n_nodes, widths[first], widths[second]), complex)
+        cells = places.astype(np.min_scalar_type(joint.size)) * widths[first] + bins[first]
+        np.add.at(joint.reshape(-1), (cells * widths[second] + bins[second]).astype(np.intp), pairs)
+        sums[first].reshape(n_nodes, -1)[:, : widths[first]] += joint.sum(axis=2)
+        sums[second].reshape(n_nodes, -1)[:, : widths[second]] += joint.sum(axis=1)
+
+
+def _steps(widths: Sequence[int], max_joint_bins: int) -> Iterator[tuple[int, int | None]]:
+    """Every input once: the narrowest that is left, with the widest that fits beside it, if any."""
+    left = sorted(range(len(widths)), key=widths.__getitem__, reverse=True)
+    while left:
+        first = left.pop()
+        second = next((no for no in left if widths[first] * widths[no] <= max_joint_bins), None)
+        if second is not None:
+            left.remove(second)
+        yield first, second
 
 
 def _residuals(
@@ -214,8 +247,8 @@ def _residuals(
         return 2 * (labels - margins) if round_no else labels.astype(float)
     if labels.dtype != np.int8:
         raise ValueError("a classifier's labels must be 0 or 1")
-    signs = 2.0 * labels - 1
-    return 4 * signs / (1 + np.exp(2 * signs * margins)) if round_no else signs
+    signs = 2 * labels - 1
+    return 4 * signs / (1 + np.exp(2 * signs * margins)) if round_no else signs.astype(float)
 
 
 def _is_pure(histogram: np.ndarray) -> bool:

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from nextstop.models import histograms
 from nextstop.models.boosting import Learner
 from nextstop.models.settings import OPEN_BUDGET
 from nextstop.models.validation import cross_validate
@@ -20,3 +22,17 @@ def test_a_patient_fit_without_a_budget_takes_no_job_per_tree_level(training, mo
     settings = replace(BOOSTING, max_rounds=OPEN_BUDGET, patience=50)
     fits = cross_validate(training, CLASSIFIER, settings).fits
     assert [fit.grown.n_rounds - fit.stop.best_round for fit in fits] == [50, 50]
+
+
+@pytest.mark.parametrize(("n_rows", "n_nodes"), [(60_000, 1), (20_000, 16), (50, 2), (0, 4)])
+def test_inputs_counted_in_pairs_get_the_histograms_of_each_alone(n_rows, n_nodes):
+    rng, widths = np.random.default_rng(0), [256, 9, 1, 200, 16, 16]
+    assert list(histograms._steps(widths, 2000)) == [(2, 0), (1, 3), (5, 4)]
+    bins = np.array([rng.integers(0, width, n_rows) for width in widths], np.uint8)
+    places, pairs = rng.integers(0, n_nodes, n_rows, np.uint8), 1 + 1j * rng.normal(size=n_rows)
+    expected = np.zeros((len(widths), n_nodes, 256), complex)
+    for own, column in zip(expected, bins):
+        np.add.at(own, (places, column), pairs)
+    found = np.zeros((len(widths), (n_nodes + 1) * 256), complex)[:, 256:]
+    histograms._add_rows(found, n_nodes, places, bins, pairs)
+    np.testing.assert_allclose(found.reshape(expected.shape), expected, rtol=0, atol=1e-9)

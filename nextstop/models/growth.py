@@ -149,6 +149,10 @@ class Growth:
         rows = rows.select(*self._columns, F.col(label).alias("label"), *weight)
         return PackedRows(rows, n_rows, self._columns, self.rules.n_bins, self._n_fits)
 
+    def own_rows(self) -> PackedRows | None:
+        """The packed rows that `trees_to` learns from; None if it learns from cells."""
+        return None if self._has_cells else self._packed
+
     def trees_to(self, n_rounds: int) -> list[Tree]:
         """`grow_to` on packed rows, without making an MLlib model of the trees yet."""
         earlier = self._trees or (self.booster.trees if self.booster else [])

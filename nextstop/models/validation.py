@@ -209,10 +209,11 @@ class _PackedFit:
         self._trace, self._curve, self._progress = trace, curve, progress
         own, others = (training.rows.where(f"fold {side} {fold}") for side in ("=", "!="))
         self._held_out = growth.pack(own, own.count(), growth.task.label)
-        # The shared rows have only the latest margins, and a trace needs those of every round.
+        # The rows that trees grow on have only the latest margins, and a trace needs every round's.
         self._shared = None if trace else shared
         if not self._shared:
-            self._train = growth.pack(others, growth.n_rows, growth.task.label)
+            grown_on = None if trace else growth.own_rows()
+            self._train = grown_on or growth.pack(others, growth.n_rows, growth.task.label)
 
     @property
     def stop(self) -> Stopping:

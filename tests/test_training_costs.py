@@ -5,11 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from nextstop.models import histograms
+from nextstop.models import histograms, packed
 from nextstop.models.boosting import Learner
 from nextstop.models.settings import OPEN_BUDGET
 from nextstop.models.validation import cross_validate
-from tests.test_packed import BOOSTING, CLASSIFIER, training_set
+from tests.support import assert_same_rows
+from tests.test_packed import BOOSTING, CLASSIFIER, pack_everything, training_set
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,20 @@ def test_inputs_counted_in_pairs_get_the_histograms_of_each_alone(n_rows, n_node
     found = np.zeros((len(widths), (n_nodes + 1) * 256), complex)[:, 256:]
     histograms._add_rows(found, n_nodes, places, bins, pairs)
     np.testing.assert_allclose(found.reshape(expected.shape), expected, rtol=0, atol=1e-9)
+
+
+def test_a_fold_is_judged_on_the_packed_rows_that_it_grew_on(training, monkeypatch):
+    pack_everything(monkeypatch, 1500)
+    settings = replace(BOOSTING, max_rounds=OPEN_BUDGET, patience=2, learning_rate=0.3)
+    traced = cross_validate(training, CLASSIFIER, settings, trace=True).fits
+    copies, blocks = [], packed._blocks
+
+    def counting(rows, *others):
+        copies.append(rows)
+        return blocks(rows, *others)
+
+    monkeypatch.setattr(packed, "_blocks", counting)
+    fits = cross_validate(training, CLASSIFIER, settings).fits
+    assert len(copies) == 2 * settings.n_folds
+    for found, expected in zip(fits, traced, strict=True):
+        assert_same_rows(found.progress, expected.progress)

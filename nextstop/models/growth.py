@@ -15,9 +15,9 @@ or many rounds therefore gets its trees from `histograms`, by the same rules and
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -78,6 +78,24 @@ class Margins:
         return self._stored
 
 
+class FitSize(NamedTuple):
+    """The rows that a fit learns from, their label's variance, and the rows that it holds out."""
+
+    n_rows: int
+    variance: float | None
+    n_held_out: int
+
+
+def fit_sizes(training: TrainingSet, task: Task, held_out: Iterable[int | None]) -> list[FitSize]:
+    """For the fits that each leave out one of these folds, or none, from one pass over the rows."""
+    label, sizes = F.col(task.label).cast("double"), []
+    for fold in held_out:
+        learns = F.lit(True) if fold is None else F.col("fold") != fold
+        variance = F.var_pop(F.when(learns, label))
+        sizes.append(F.struct(F.count_if(learns), variance, F.count_if(~learns)))
+    return [FitSize(*size) for size in training.rows.agg(*sizes).first()]
+
+
 class Growth:
     """A fit on all folds but `held_out`: by log loss for a classifier, else by squared error.
 
@@ -85,14 +103,19 @@ class Growth:
     """
 
     def __init__(
-        self, training: TrainingSet, task: Task, boosting: Boosting, held_out: int | None = None
+        self,
+        training: TrainingSet,
+        task: Task,
+        boosting: Boosting,
+        held_out: int | None = None,
+        size: FitSize | None = None,
     ) -> None:
         self.task, self.boosting = task, boosting
         self.booster: Booster | None = None
         rows = training.rows.withColumn("label", F.col(task.label).cast("double"))
         if held_out is not None:
             rows = rows.where(F.col("fold") != held_out)
-        n_rows, variance = rows.agg(F.count("*"), F.var_pop("label")).first()
+        n_rows, variance, self.n_held_out = size or fit_sizes(training, task, [held_out])[0]
         if not n_rows:
             raise ValueError(f"validating {task.label} takes labelled waves in two folds")
         self.n_rows = n_rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nextstop.models.boosting import Booster
 from nextstop.models.curves import metrics_with, round_metrics
 from nextstop.models.ensemble import Ensemble
-from nextstop.models.growth import MARGIN, Growth, Margins
+from nextstop.models.growth import MARGIN, Growth, Margins, fit_sizes
 from nextstop.models.histograms import boost_folds
 from nextstop.models.inputs import VECTOR, TrainingSet
 from nextstop.models.packed import PackedFolds
@@ -145,7 +145,8 @@ def cross_validate(
     metric of every round is kept.
     """
     spark, folds = training.rows.sparkSession, range(boosting.n_folds)
-    growths = for_each(spark, partial(Growth, training, task, boosting), folds)
+    sizes = fit_sizes(training, task, folds)
+    growths = [Growth(training, task, boosting, fold, sizes[fold]) for fold in folds]
     if all(growth.can_share_rows() for growth in growths):
         fits = _fit_in_step(training, growths, trace)
     else:
@@ -208,7 +209,7 @@ class _PackedFit:
         self.trees: list[Tree] = []
         self._trace, self._curve, self._progress = trace, curve, progress
         own, others = (training.rows.where(f"fold {side} {fold}") for side in ("=", "!="))
-        self._held_out = growth.pack(own, own.count(), growth.task.label)
+        self._held_out = growth.pack(own, growth.n_held_out, growth.task.label)
         # The rows that trees grow on have only the latest margins, and a trace needs every round's.
         self._shared = None if trace else shared
         if not self._shared:

@@ -7,9 +7,10 @@ import pytest
 
 from nextstop.models import histograms, packed
 from nextstop.models.boosting import Learner
+from nextstop.models.growth import Growth, fit_sizes
 from nextstop.models.settings import OPEN_BUDGET
 from nextstop.models.validation import cross_validate
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counted_jobs
 from tests.test_packed import BOOSTING, CLASSIFIER, pack_everything, training_set
 
 
@@ -54,3 +55,16 @@ def test_a_fold_is_judged_on_the_packed_rows_that_it_grew_on(training, monkeypat
     assert len(copies) == 2 * settings.n_folds
     for found, expected in zip(fits, traced, strict=True):
         assert_same_rows(found.progress, expected.progress)
+
+
+def test_one_pass_sizes_the_fits_of_all_folds(spark, training):
+    folds = [0, 1, None]
+    with counted_jobs(spark) as n_jobs:
+        sizes = fit_sizes(training, CLASSIFIER, folds)
+        fits = [Growth(training, CLASSIFIER, BOOSTING, *own) for own in zip(folds, sizes)]
+    assert n_jobs() <= 2
+    rows = training.rows.collect()
+    for fold, size, fit in zip(folds, sizes, fits, strict=True):
+        labels = [row.target for row in rows if row.fold != fold]
+        assert (fit.n_rows, fit.n_held_out) == (len(labels), len(rows) - len(labels))
+        assert size.variance == pytest.approx(np.var(labels), rel=1e-12)

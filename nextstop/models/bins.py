@@ -76,6 +76,10 @@ class Bins:
         # Bins count from 1, because MLlib only estimates how often an input is 0.
         return binned.withColumns({column: F.expr(f"int({column}) + 1") for column in columns})
 
+    def numbers(self, names: Sequence[str]) -> Column:
+        """The bin numbers of a row from `with_bins`, as an array."""
+        return F.expr(f"array({', '.join(self.columns(names))})")
+
     def vector(self, names: Sequence[str]) -> Column:
         """The feature vector of a row from `with_bins`."""
         numbers = ", ".join(f"double({column})" for column in self.columns(names))

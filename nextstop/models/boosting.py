@@ -124,11 +124,16 @@ class Booster:
         """Make what `with_prediction` scores with."""
         return self.by_columns or self.java_model
 
-    def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted probability or value."""
+    def with_prediction(self, rows: DataFrame, name: str, bins: Column | None = None) -> DataFrame:
+        """Add the predicted probability or value.
+
+        Given the numbers in `VECTOR` as the array `bins`, scoring by columns builds no vectors.
+        """
         if self.by_columns is None:
             return self.with_mllib_prediction(rows, name)
-        return rows.withColumn(name, self.by_columns(vector_to_array(F.col(VECTOR), "float32")))
+        if bins is None:
+            bins = vector_to_array(F.col(VECTOR), "float32")
+        return rows.withColumn(name, self.by_columns(bins))
 
     @cached_property
     def by_columns(self) -> Callable[[Column], Column] | None:

@@ -86,11 +86,13 @@ class Validation:
 
     def out_of_fold(self) -> DataFrame:
         """Every training row with the `prediction` of the model that did not see its fold."""
+        bins, names = self.training.bins, self.model.task.input_names
+        rows = self.training.rows.withColumn(VECTOR, bins.vector(names))
         parts = [
-            booster.with_prediction(self._held_out(fold), "prediction")
+            booster.with_prediction(rows.where(f"fold = {fold}"), "prediction", bins.numbers(names))
             for fold, booster in enumerate(self.model.ready_boosters)
         ]
-        return union_tables(*parts).drop(VECTOR)
+        return union_tables(*parts).drop(VECTOR, *bins.columns())
 
     def learning_curve(self) -> DataFrame:
         """Per fold and round of a traced validation, the train and validation AUC or error."""

@@ -1,5 +1,6 @@
 """Work that training and scoring must not repeat."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from nextstop.models import histograms, packed
 from nextstop.models.boosting import Learner
 from nextstop.models.growth import Growth, fit_sizes
+from nextstop.models.inputs import VECTOR
 from nextstop.models.settings import OPEN_BUDGET
 from nextstop.models.validation import cross_validate
-from tests.support import assert_same_rows, counted_jobs
+from tests.support import assert_same_rows, counted_jobs, plan_of
 from tests.test_packed import BOOSTING, CLASSIFIER, pack_everything, training_set
 
 
@@ -19,6 +21,19 @@ def training(spark):
     return training_set(spark, 1500)
 
 
+@pytest.fixture(scope="module")
+def many_trees(training):
+    """A validation whose fold models keep all their trees, enough to be scored by columns."""
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        pack_everything(monkeypatch, 1500)
+        done = cross_validate(training, CLASSIFIER, replace(BOOSTING, max_rounds=20))
+    return replace(done, model=replace(done.model, boosters=[fit.grown for fit in done.fits]))
+
+
+def builds_vectors(rows, capsys):
+    return re.search(r"UDF\(|arrayToVector", plan_of(rows, capsys))
+
+
 def test_a_patient_fit_without_a_budget_takes_no_job_per_tree_level(training, monkeypatch):
     monkeypatch.delattr(Learner, "fit")
     settings = replace(BOOSTING, max_rounds=OPEN_BUDGET, patience=50)
@@ -68,3 +83,12 @@ def test_one_pass_sizes_the_fits_of_all_folds(spark, training):
         labels = [row.target for row in rows if row.fold != fold]
         assert (fit.n_rows, fit.n_held_out) == (len(labels), len(rows) - len(labels))
         assert size.variance == pytest.approx(np.var(labels), rel=1e-12)
+
+
+def test_held_out_rows_are_scored_without_building_vectors(training, many_trees, capsys):
+    scored, vectors, expected = many_trees.out_of_fold(), training.vectors(CLASSIFIER), []
+    assert builds_vectors(vectors, capsys) and not builds_vectors(scored, capsys)
+    for fold, booster in enumerate(many_trees.model.boosters):
+        native = booster.with_mllib_prediction(vectors.where(f"fold = {fold}"), "prediction")
+        expected += native.drop(VECTOR).collect()
+    assert_same_rows(scored.collect(), expected)

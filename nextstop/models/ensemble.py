@@ -57,11 +57,16 @@ class Ensemble:
 
         Nulls and unknown text drop no row; input that lacks a feature column is refused.
         """
-        return self._predict_vectors(self.with_vector(rows))
+        numeric = with_numbers(rows, self.task.features, self.vocabulary)
+        return self.predict_numeric(numeric).drop(*map(numeric_name, self.task.features))
 
     def predict_numeric(self, rows: DataFrame) -> DataFrame:
         """`predict` for rows that have been through `with_numbers`."""
-        return self._predict_vectors(self._with_vector_of_numbers(rows))
+        rows, numbers = self._with_bins(rows), self.bins.numbers(self.task.input_names)
+        for booster, name in zip(self.ready_boosters, self.member_columns):
+            rows = booster.with_prediction(rows, name, numbers)
+        mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
+        return rows.withColumn("prediction", mean).drop(VECTOR, *self.bins.columns())
 
     def scorer(self) -> Scorer:
         """`predict_numeric` in a form that can be used inside a task."""
@@ -77,7 +82,8 @@ class Ensemble:
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the `VECTOR` that the boosters take to raw feature rows."""
         numeric = with_numbers(rows, self.task.features, self.vocabulary)
-        return self._with_vector_of_numbers(numeric).drop(*map(numeric_name, self.task.features))
+        used = *map(numeric_name, self.task.features), *self.bins.columns()
+        return self._with_bins(numeric).drop(*used)
 
     def feature_importance(self) -> DataFrame:
         """Each input's splits per booster and their mean, ranked from 1 in `sort_no`."""
@@ -147,13 +153,7 @@ class Ensemble:
         )
         return cls(task, Vocabulary(entries), Bins(saved["edges"]), boosters)
 
-    def _with_vector_of_numbers(self, rows: DataFrame) -> DataFrame:
-        binned = self.bins.with_bins(rows, input_values(self.task))
-        vector = self.bins.vector(self.task.input_names)
-        return binned.withColumn(VECTOR, vector).drop(*self.bins.columns())
-
-    def _predict_vectors(self, rows: DataFrame) -> DataFrame:
-        for booster, name in zip(self.ready_boosters, self.member_columns):
-            rows = booster.with_prediction(rows, name)
-        mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
-        return rows.withColumn("prediction", mean).drop(VECTOR)
+    def _with_bins(self, numeric: DataFrame) -> DataFrame:
+        """Add the bin numbers as columns and as `VECTOR`. Spark computes only what is used."""
+        binned = self.bins.with_bins(numeric, input_values(self.task))
+        return binned.withColumn(VECTOR, self.bins.vector(self.task.input_names))

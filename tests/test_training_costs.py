@@ -92,3 +92,15 @@ def test_held_out_rows_are_scored_without_building_vectors(training, many_trees,
         native = booster.with_mllib_prediction(vectors.where(f"fold = {fold}"), "prediction")
         expected += native.drop(VECTOR).collect()
     assert_same_rows(scored.collect(), expected)
+
+
+def test_an_ensemble_scores_raw_rows_without_building_vectors(spark, many_trees, capsys):
+    model = many_trees.model
+    rows = spark.range(200).selectExpr("id / 200 AS a", "nullif(id % 7, 0) AS b", "sin(id) AS c")
+    scored, native = model.predict(rows), model.with_vector(rows)
+    assert builds_vectors(native, capsys) and not builds_vectors(scored, capsys)
+    for booster, name in zip(model.boosters, model.member_columns):
+        native = booster.with_mllib_prediction(native, name)
+    expected = native.drop(VECTOR).selectExpr("*", "(score_0 + score_1) / 2 AS prediction")
+    assert scored.columns == expected.columns
+    assert_same_rows(scored.collect(), expected.collect())

@@ -77,7 +77,10 @@ class Booster:
 
     @classmethod
     def load(cls, path: str, task: Task) -> Booster:
-        return cls(task, _model_class(task).load(path))
+        """A saved model. It is read whole, so its folder may go afterwards."""
+        booster = cls(task, _model_class(task).load(path))
+        booster.trees = booster._trees_at(path)
+        return booster
 
     def save(self, path: str) -> None:
         self.java_model.save(path)
@@ -110,10 +113,9 @@ class Booster:
     @cached_property
     @scratch_scope()
     def trees(self) -> list[Tree]:
-        spark = SparkSession.active()
-        path = f"{scratch_folder(spark, 'trees')}/model"
+        path = f"{scratch_folder(SparkSession.active(), 'trees')}/model"
         self.save(path)
-        return read_trees(spark, path, list(self.java_model.treeWeights()))
+        return self._trees_at(path)
 
     def split_counts(self) -> dict[str, int]:
         """How often each input is split on."""
@@ -169,6 +171,9 @@ class Booster:
         staged = leaves.withColumn(name, F.expr(f"aggregate({values}, {name}, {extend})"))
         return staged.drop(LEAF_TABLE, *OUTPUTS)
 
+    def _trees_at(self, path: str) -> list[Tree]:
+        return read_trees(SparkSession.active(), path, list(self.java_model.treeWeights()))
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         return DataFrame(self.java_model.transform(rows._jdf), rows.sparkSession)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from nextstop.models import histograms, packed
-from nextstop.models.boosting import Learner
+from nextstop.models.boosting import Booster, Learner
 from nextstop.models.growth import Growth, fit_sizes
 from nextstop.models.inputs import VECTOR
 from nextstop.models.settings import OPEN_BUDGET
@@ -104,3 +104,11 @@ def test_an_ensemble_scores_raw_rows_without_building_vectors(spark, many_trees,
     expected = native.drop(VECTOR).selectExpr("*", "(score_0 + score_1) / 2 AS prediction")
     assert scored.columns == expected.columns
     assert_same_rows(scored.collect(), expected.collect())
+
+
+def test_a_loaded_model_is_not_saved_again_before_it_scores(many_trees, monkeypatch, tmp_path):
+    grown, path = many_trees.model.boosters[0], str(tmp_path / "model")
+    grown.save(path)
+    monkeypatch.delattr(Booster, "save")
+    loaded = Booster.load(path, CLASSIFIER)
+    assert loaded.by_columns and loaded.trees == grown.trees

@@ -21,7 +21,6 @@ from nextstop.models.next_action import (
 from nextstop.models.settings import NEXT_ACTION, SLACKS, Boosting, Task
 from nextstop.models.validation import cross_validate
 from nextstop.operators.folds import wave_folds
-from nextstop.operators.joins import union_tables
 from nextstop.operators.metrics import (
     mean_abs_error,
     roc_auc,
@@ -34,7 +33,7 @@ from nextstop.operators.ranking import with_blocked_flag
 from nextstop.operators.samples import distinct_dates
 from nextstop.schemas import ALL, CANDIDATE
 from nextstop.session import for_each, small_frame, together
-from nextstop.sources.scratch import materialize
+from nextstop.sources.scratch import materialize, scratch_scope
 
 # The features that each joined table contributes.
 SOURCE_FEATURES = {
@@ -150,14 +149,19 @@ def _compare_tasks(
 
 
 def _compare(training: TrainingSet, trials: Sequence[tuple[Task, Boosting]]) -> list[tuple]:
-    """Per trial, its number of waves and its pooled out-of-fold AUC and top-1 accuracy."""
+    """Per trial, its number of waves and its pooled out-of-fold AUC and top-1 accuracy.
 
-    def run(no: int) -> DataFrame:
+    A trial is measured, and its scores are freed, while slower ones are still growing trees.
+    """
+
+    @scratch_scope()
+    def run(no: int) -> tuple:
         scores = out_of_fold_scores(cross_validate(training, *trials[no]))
-        return materialize(scores.withColumn("trial", F.lit(no)))
+        scores = materialize(scores.withColumn("trial", F.lit(no)))
+        [quality] = _ranking_quality(scores, "trial").collect()
+        return quality[1:]
 
-    scores = union_tables(*for_each(training.rows.sparkSession, run, range(len(trials))))
-    return [row[1:] for row in sorted(_ranking_quality(scores, "trial").collect())]
+    return for_each(training.rows.sparkSession, run, range(len(trials)))
 
 
 def _ranking_quality(scores: DataFrame, by: str) -> DataFrame:

@@ -77,14 +77,21 @@ def boost_folds(
 
 
 def _boost_partition(rules: Rules, rounds: range, blocks: Iterable[Block]) -> Iterable[list]:
-    held = [(0, (*columns, margins.copy())) for *columns, margins in blocks]
+    held = [(*columns, margins.copy()) for *columns, margins in blocks]
     for round_no in rounds:
-        [tree] = _grow_trees(rules, round_no, [0], lambda count: count(held))
-        for _, (bins, _, _, margins) in held:
+        ready = [(0, _with_residuals(rules, round_no, block)) for block in held]
+        [tree] = _grow_trees(rules, round_no, [0], lambda count: count(ready))
+        for bins, _, _, margins in held:
             margins += tree.values(bins)
         yield [tuple(node) for node in tree.nodes]
 
 
+def _with_residuals(rules: Rules, round_no: int, block: Block) -> tuple:
+    """A block for all levels of one tree: its residuals stand in for its labels and margins."""
+    bins, labels, weights, margins = block
+    return bins, _residuals(rules.is_classifier, round_no, labels, margins), weights, None
+
+
 def _sum_partitions(blocks: RDD, count: Callable[[Iterable], np.ndarray]) -> np.ndarray:
     parts = blocks.mapPartitions(lambda own: [_compact(count(own))])
     if blocks.getNumPartitions() > MAX_COLLECTED_HISTOGRAMS:
@@ -200,7 +207,9 @@ def _count_block(
             None if column is None else column.take(chosen, axis=-1)
             for column in (bins, labels, weights, margins, places)
         )
-    residuals = _residuals(rules.is_classifier, round_no, labels, margins)
+    residuals = labels
+    if margins is not None:
+        residuals = _residuals(rules.is_classifier, round_no, labels, margins)
     weighted = residuals if weights is None else weights * residuals
     pairs = _paired(1 if weights is None else weights, weighted)
     _add_rows(sums, n_nodes, places, bins, pairs)

@@ -73,7 +73,11 @@ class Tree(NamedTuple):
         left = self._marks_below(node.left, bins, marks)
         right = self._marks_below(node.right, bins, marks)
         goes_right = bins[node.input_no] > int(node.threshold)
-        return left ^ (left ^ right) * goes_right.view(np.uint8)
+        # The marks from below are used only here, so their memory is used again.
+        right ^= left
+        right *= goes_right.view(np.uint8)
+        right ^= left
+        return right
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nextstop.functions.actions import quoted
 from nextstop.models.bins import Bins
+from nextstop.models.block_scores import all_predictions
 from nextstop.models.boosting import Booster
 from nextstop.models.growth import fit_booster
 from nextstop.models.inputs import VECTOR, TrainingSet, input_values, numeric_name, with_numbers
@@ -52,6 +53,11 @@ class Ensemble:
         for_each(self.vocabulary.entries.sparkSession, Booster.prepare, self.boosters)
         return self.boosters
 
+    @property
+    def scores_by_columns(self) -> bool:
+        """Whether every booster has too many trees to be scored row by row."""
+        return all(booster.by_columns for booster in self.ready_boosters)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each booster's prediction (`member_columns`) and their mean, `prediction`.
 
@@ -63,8 +69,13 @@ class Ensemble:
     def predict_numeric(self, rows: DataFrame) -> DataFrame:
         """`predict` for rows that have been through `with_numbers`."""
         rows, numbers = self._with_bins(rows), self.bins.numbers(self.task.input_names)
-        for booster, name in zip(self.ready_boosters, self.member_columns):
-            rows = booster.with_prediction(rows, name, numbers)
+        if self.scores_by_columns:
+            scores = all_predictions(self.boosters, numbers, self.member_columns)
+            members = {name: F.col("_scores")[name] for name in self.member_columns}
+            rows = rows.withColumn("_scores", scores).withColumns(members).drop("_scores")
+        else:
+            for booster, name in zip(self.boosters, self.member_columns):
+                rows = booster.with_prediction(rows, name, numbers)
         mean = sum(map(F.col, self.member_columns)) / len(self.boosters)
         return rows.withColumn("prediction", mean).drop(VECTOR, *self.bins.columns())
 

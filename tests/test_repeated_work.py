@@ -5,10 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from nextstop.models import experiments, histograms
+from nextstop.models import block_scores, experiments, histograms
 from nextstop.models.next_action import out_of_fold_scores
 from nextstop.models.validation import cross_validate
-from tests.support import assert_same_rows, scratch_entries
+from tests.support import assert_same_rows, configured, plan_of, scratch_entries
 from tests.test_packed import BOOSTING, CLASSIFIER, pack_everything, training_set
 
 RULES = histograms.Rules(True, 3, 16, 4, 5, 0.0, 1.0, 0.3, 1)
@@ -19,6 +19,15 @@ def training(spark):
     return training_set(spark, 1500)
 
 
+@pytest.fixture(scope="module")
+def many_trees(training):
+    """A validation whose fold models keep all their trees, enough to be scored by columns."""
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        pack_everything(monkeypatch, 1500)
+        done = cross_validate(training, CLASSIFIER, replace(BOOSTING, max_rounds=20))
+    return replace(done, model=replace(done.model, boosters=[fit.grown for fit in done.fits]))
+
+
 def random_block(n_rows=2000):
     rng = np.random.default_rng(0)
     bins = rng.integers(1, RULES.n_bins, (RULES.n_inputs, n_rows), np.uint8)
@@ -53,3 +62,19 @@ def test_a_measured_trial_leaves_no_scores_behind(spark, training, monkeypatch):
     scored = out_of_fold_scores(cross_validate(training, *trials[1])).select("target", "score")
     assert_same_rows([found[1][:2]], [(500, pairwise_auc(*np.array(scored.collect()).T))])
     assert found[0][1] < found[1][1]
+
+
+@pytest.mark.parametrize("n_rows", [0, 200])
+def test_fold_models_score_joined_batches_together(spark, many_trees, monkeypatch, capsys, n_rows):
+    monkeypatch.setattr(block_scores, "BLOCK_ROWS", 30)
+    model, ids = many_trees.model, spark.range(400, numPartitions=3).where(f"id < {n_rows}")
+    rows = ids.selectExpr("id / 200 AS a", "nullif(id % 7, 0) AS b", "sin(id) AS c")
+    expected = model.with_vector(rows)
+    for booster, name in zip(model.boosters, model.member_columns):
+        expected = booster.with_prediction(expected, name)
+    columns = ["a", *model.member_columns]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        scored = model.predict(rows)
+        assert plan_of(scored, capsys).count("predict(") == 1
+        found = scored.select(columns).collect()
+    assert sorted(found) == sorted(expected.select(columns).collect())

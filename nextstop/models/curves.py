@@ -2,6 +2,7 @@
 
 For the AUC, tasks count their rows per class and distinct score. Those counts are shuffled as
 sorted arrays, by round and range of scores, and the pairs won within each range are counted there.
+Rows that lie in one partition need no shuffle, and all their rounds are measured in one pass.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import groupby
 import numpy as np
 from pyspark import RDD
 
-from nextstop.models.packed import Block, PackedRows
+from nextstop.models.packed import BLOCK_ROWS, Block, PackedRows
 from nextstop.models.trees import Tree
 
 # One pass shuffles at most about this many scores per partition, however many rounds are measured.
@@ -33,7 +34,7 @@ def round_metrics(
     while (n_before := first_round - 1 + len(metrics)) < len(trees):
         blocks = rows.after(trees[:n_before])
         n_rounds = len(trees)
-        if is_classifier:
+        if is_classifier and blocks.getNumPartitions() > 1:
             n_rounds = max(1, SCORES_PER_PASS * blocks.getNumPartitions() // rows.n_rows)
         added = trees[n_before : n_before + n_rounds]
         metrics += metrics_with(blocks, rows.n_rows, is_classifier, added)
@@ -63,8 +64,7 @@ def _error_sums(trees: Sequence[Tree], block: Block) -> np.ndarray:
 def _aucs(blocks: RDD, trees: Sequence[Tree]) -> list[float | None]:
     n_ranges = blocks.getNumPartitions()
     if n_ranges == 1:
-        pieces = blocks.mapPartitions(partial(_score_counts, trees, [[]] * len(trees)))
-        ranges = pieces.mapValues(lambda piece: _pairs_won([piece])).collect()
+        ranges = blocks.mapPartitions(partial(_pairs_won_alone, trees)).collect()
     else:
         proposed = np.hstack(blocks.mapPartitions(partial(_proposed_cuts, trees)).collect())
         cuts = np.quantile(proposed, np.arange(1, n_ranges) / n_ranges, axis=1, method="lower").T
@@ -90,19 +90,30 @@ def _proposed_cuts(trees: Sequence[Tree], blocks: Iterable[Block]) -> Iterator[n
         yield np.array(list(_staged(trees, (bins[:, at], None, None, margins[at]))))
 
 
+def _class_scores(trees: Sequence[Tree], blocks: Iterable[Block]) -> Iterator[list[np.ndarray]]:
+    """Per round, the scores of a partition's negatives and those of its positives."""
+    held = list(blocks)
+    if not held:
+        return
+    classes = []
+    for label in (0, 1):
+        bins = np.hstack([block[0].compress(block[1] == label, axis=1) for block in held])
+        margins = np.concatenate([block[3][block[1] == label] for block in held])
+        n_blocks = max(1, len(margins) // BLOCK_ROWS)
+        parts = zip(np.array_split(bins, n_blocks, axis=1), np.array_split(margins, n_blocks))
+        classes.append(zip(*[_staged(trees, (own, None, None, start)) for own, start in parts]))
+    for both in zip(*classes):
+        yield list(map(np.concatenate, both))
+
+
 def _score_counts(
     trees: Sequence[Tree], cuts: Sequence[Sequence[float]], blocks: Iterable[Block]
 ) -> Iterator[tuple]:
     """Per round and range: the negatives' distinct scores and their counts, then the positives'."""
-    held = list(blocks)
-    if not held:
-        return
-    labels = np.concatenate([block[1] for block in held])
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for round_no, margins in enumerate(zip(*[_staged(trees, block) for block in held])):
-        scores, columns = np.concatenate(margins), []
-        for members in classes:
-            values, counts = np.unique(scores[members], return_counts=True)
+    for round_no, classes in enumerate(_class_scores(trees, blocks)):
+        columns = []
+        for scores in classes:
+            values, counts = np.unique(scores, return_counts=True)
             counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
             limits = np.searchsorted(values, cuts[round_no])
             columns += [np.split(values, limits), np.split(counts, limits)]
@@ -117,3 +128,12 @@ def _pairs_won(pieces: Iterable[tuple]) -> tuple[int, int, int]:
     negatives, below = negatives[order], np.append(0, n_negative[order].cumsum(dtype=np.int64))
     beaten = sum(below[np.searchsorted(negatives, positives, side)] for side in ("left", "right"))
     return int(beaten @ n_positive.astype(np.int64)), int(n_positive.sum()), int(below[-1])
+
+
+def _pairs_won_alone(trees: Sequence[Tree], blocks: Iterable[Block]) -> Iterator[tuple]:
+    """Per round, `_pairs_won` for the one range of a lone partition."""
+    for round_no, (negatives, positives) in enumerate(_class_scores(trees, blocks)):
+        negatives.sort()
+        positives.sort()
+        beaten = sum(np.searchsorted(negatives, positives, side) for side in ("left", "right"))
+        yield (round_no, 0), (int(beaten.sum()), len(positives), len(negatives))

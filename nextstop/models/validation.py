@@ -207,7 +207,7 @@ class _PackedFit:
         progress: list[Progress],
         shared: PackedFolds | None = None,
     ) -> None:
-        self.growth, self.fold = growth, fold
+        self.growth, self.fold, self._spark = growth, fold, training.rows.sparkSession
         self.trees: list[Tree] = []
         self._trace, self._curve, self._progress = trace, curve, progress
         own, others = (training.rows.where(f"fold {side} {fold}") for side in ("=", "!="))
@@ -237,10 +237,14 @@ class _PackedFit:
     def judge(self) -> None:
         """Measure the new ones among `trees`, which have reached the round that is `due`."""
         task, trees, valid = self.growth.task, self.trees, self._curve.valid
-        on_train = self._train_metrics()
+        on_train, on_held_out = together(
+            self._spark,
+            self._train_metrics,
+            partial(round_metrics, self._held_out, task.is_classifier, trees, len(valid) + 1),
+        )
         if self._trace:
             self._curve.train.extend(on_train)
-        valid.extend(round_metrics(self._held_out, task.is_classifier, trees, len(valid) + 1))
+        valid.extend(on_held_out)
         best, _ = best_iteration(valid, task.is_classifier, self.growth.boosting.patience)
         self._progress.append(Progress(len(trees), on_train[-1], best, valid[best - 1]))
         log.info(_PROGRESS, task.label, self.fold, *self._progress[-1])

@@ -5,10 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from nextstop.models import block_scores, experiments, histograms
+from nextstop.models import block_scores, curves, experiments, histograms
 from nextstop.models.next_action import out_of_fold_scores
+from nextstop.models.packed import PackedRows
+from nextstop.models.trees import Tree
 from nextstop.models.validation import cross_validate
-from tests.support import assert_same_rows, configured, plan_of, scratch_entries
+from nextstop.session import small_frame
+from nextstop.sources.scratch import scratch_scope
+from tests.support import assert_same_rows, configured, counted_jobs, plan_of, scratch_entries
 from tests.test_packed import BOOSTING, CLASSIFIER, pack_everything, training_set
 
 RULES = histograms.Rules(True, 3, 16, 4, 5, 0.0, 1.0, 0.3, 1)
@@ -35,6 +39,12 @@ def random_block(n_rows=2000):
     return bins, labels, None, np.zeros(n_rows)
 
 
+def packed_rows(spark, bins, labels):
+    numbers = np.vstack([bins, labels]).T.tolist()
+    rows = small_frame(spark, numbers, "a int, b int, c int, label int")
+    return PackedRows(rows, len(labels), ["a", "b", "c"], RULES.n_bins)
+
+
 def pairwise_auc(labels, scores):
     return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
 
@@ -78,3 +88,18 @@ def test_fold_models_score_joined_batches_together(spark, many_trees, monkeypatc
         assert plan_of(scored, capsys).count("predict(") == 1
         found = scored.select(columns).collect()
     assert sorted(found) == sorted(expected.select(columns).collect())
+
+
+@scratch_scope()
+def test_a_lone_partition_gets_the_exact_auc_of_all_rounds_from_one_job(spark, monkeypatch):
+    monkeypatch.setattr(curves, "SCORES_PER_PASS", 2000)
+    monkeypatch.setattr(curves, "BLOCK_ROWS", 300)
+    bins, labels, *_ = block = random_block()
+    trees = list(map(Tree.of, histograms._boost_partition(RULES, range(5), [block])))
+    rows = packed_rows(spark, bins, labels)
+    with counted_jobs(spark) as n_jobs:
+        found = curves.round_metrics(rows, True, trees, 1)
+    margins = np.cumsum([tree.values(bins) for tree in trees], axis=0)
+    assert found == pytest.approx([pairwise_auc(labels, own) for own in margins], abs=1e-12)
+    assert n_jobs() == 1
+    assert curves.round_metrics(packed_rows(spark, bins, 0 * labels), True, trees, 4) == [None] * 2

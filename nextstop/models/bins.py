@@ -7,6 +7,7 @@ a fit can be continued on them, and they do not depend on the number of cores.
 
 from __future__ import annotations
 
+import json
 import math
 import sys
 from collections.abc import Mapping, Sequence
@@ -71,7 +72,7 @@ class Bins:
             for column, value in zip(columns, inputs.values())
         }
         splits = [[*self.starts(name), math.inf] for name in inputs]
-        binner = Bucketizer(splitsArray=splits, inputCols=list(filled), outputCols=columns)
+        binner = _with_splits(Bucketizer(inputCols=list(filled), outputCols=columns), splits)
         binned = binner.transform(rows.withColumns(filled)).drop(*filled)
         # Bins count from 1, because MLlib only estimates how often an input is 0.
         return binned.withColumns({column: F.expr(f"int({column}) + 1") for column in columns})
@@ -92,3 +93,12 @@ class Bins:
     def n_combinations(self, names: Sequence[str]) -> int:
         """How many different vectors these inputs can make."""
         return math.prod(len(self.edges[name]) + 2 for name in names)
+
+
+def _with_splits(binner: Bucketizer, splits: Sequence[Sequence[float]]) -> Bucketizer:
+    """Send the splits as one text. PySpark would call the JVM once for each of their thousands."""
+    names = {-math.inf: "-Inf", math.inf: "Inf"}
+    text = json.dumps([[names.get(split, float(split)) for split in own] for own in splits])
+    java = binner._java_obj
+    java.setSplitsArray(java.splitsArray().jsonDecode(text))
+    return binner

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from nextstop.functions.actions import is_test, is_train
 from nextstop.functions.days import file_date
@@ -88,18 +90,36 @@ def stream_next_action_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trials of models retrained as days finish, while live scoring follows the winners."""
+    """The trials of models retrained as days finish, while live scoring follows the winners.
+
+    Open waves are scored while the next versions are trained; those go live once that has ended.
+    """
     inputs, stage = Inputs(spark, data_dir), new_stage(spark)
     train, test = inputs.actions.where(is_train()), inputs.actions.where(is_test())
-    refresh = ModelRefresh(stage, inputs.lookups, boosting=Boosting.of(spark))
+    scoring: list[StreamingQuery] = []
+
+    def finish_scoring() -> None:
+        while scoring:
+            scoring.pop().awaitTermination()
+
+    def open_deliveries() -> Iterator[DataFrame]:
+        for lines in deliveries(test):
+            yield lines
+            finish_scoring()
+
+    boosting = Boosting.of(spark)
+    refresh = ModelRefresh(stage, inputs.lookups, boosting=boosting, before_switch=finish_scoring)
     live = refresh.registry.live_forecast(new_stage(spark), inputs.lookups)
     open_lines = None
-    for finished, opened in zip_longest(deliveries(train), deliveries(test)):
-        open_lines = opened or open_lines
-        if finished:
-            refresh.start(finished).awaitTermination()
-        if open_lines and refresh.registry.is_ready():
-            live.start(open_lines).awaitTermination()
+    refreshes = (refresh.start(finished).awaitTermination() for finished in deliveries(train))
+    try:
+        for _, opened in zip_longest(refreshes, open_deliveries()):
+            finish_scoring()
+            open_lines = opened or open_lines
+            if open_lines and refresh.registry.is_ready():
+                scoring.append(live.start(open_lines))
+    finally:
+        finish_scoring()
     if not refresh.registry.trials.exists():
         refresh.update(refresh.narrow(train), 0)
     return refresh.result()

@@ -116,15 +116,24 @@ class ModelRefresh(StreamJob):
     A day may arrive in parts: its lines are kept, and it is labelled anew whenever it grows.
     New versions learn from all days but the latest `n_test_days`, on which they meet the live
     versions. The first version of a model has no rival and is promoted.
+
+    `before_switch` is called once a batch's versions are measured, and before any goes live. It may
+    wait for scoring that runs beside the training and is to end with the versions it began with.
     """
 
     def __init__(
-        self, stage: Stage, lookups: Lookups, n_test_days: int = 3, boosting: Boosting = Boosting()
+        self,
+        stage: Stage,
+        lookups: Lookups,
+        n_test_days: int = 3,
+        boosting: Boosting = Boosting(),
+        before_switch: Callable[[], None] | None = None,
     ) -> None:
         super().__init__(stage)
         self.lookups = lookups
         self.n_test_days = n_test_days
         self.boosting = boosting
+        self.before_switch = before_switch
         day = storage_day_of_text(F.col("file_date"))
         self.lines = stage.table("finished_lines", day)
         self.features = stage.table("labelled_features", day)
@@ -148,6 +157,8 @@ class ModelRefresh(StreamJob):
         trials = for_each(
             self.stage.spark, lambda role: self._try(role, batch_id + 1, features, days), roles
         )
+        if self.before_switch:
+            self.before_switch()
         self.registry.record([trial for trial in trials if trial], batch_id)
 
     def result(self) -> DataFrame:
@@ -163,8 +174,8 @@ class ModelRefresh(StreamJob):
 
         def measure_new() -> float | None:
             model = Ensemble.fit(labelled, role.task, self.boosting)
-            model.save(folder.path)
-            return role.measure(model, held_out)
+            steps = partial(role.measure, model, held_out), partial(model.save, folder.path)
+            return together(self.stage.spark, *steps)[0]
 
         def measure_live() -> float | None:
             return role.measure(self.registry.live_model(role), held_out) if live else None

@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nextstop.models import block_scores, curves, experiments, histograms
+from nextstop.models.bins import Bins
 from nextstop.models.next_action import out_of_fold_scores
 from nextstop.models.packed import PackedRows
 from nextstop.models.trees import Tree
@@ -103,3 +105,22 @@ def test_a_lone_partition_gets_the_exact_auc_of_all_rounds_from_one_job(spark, m
     assert found == pytest.approx([pairwise_auc(labels, own) for own in margins], abs=1e-12)
     assert n_jobs() == 1
     assert curves.round_metrics(packed_rows(spark, bins, 0 * labels), True, trees, 4) == [None] * 2
+
+
+def test_bin_edges_reach_the_jvm_exactly_and_all_at_once(spark, monkeypatch):
+    edges = [-1e300, *[no / 7 for no in range(1000)], 4_000_000_000_001, 1e22]
+    values = [float(value) for edge in edges[1:] for value in (np.nextafter(edge, -1), edge)]
+    rows = small_frame(spark, zip([None, *values]), "a double")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *others, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *others, **options)
+
+    with monkeypatch.context() as counted:
+        counted.setattr(client, "send_command", counting)
+        binned = Bins({"a": edges}).with_bins(rows, {"a": F.col("a")})
+    assert sum(calls) < len(edges) / 2
+    expected = dict(zip(values, np.searchsorted(edges, values, "right") + 1))
+    assert dict(binned.collect()) == {None: 1, **expected}

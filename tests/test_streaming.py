@@ -185,3 +185,16 @@ def test_live_scoring_switches_only_on_promotion(spark, odd_dir, stage):
     assert second.score != first.score and second.predicted_time == first.predicted_time
     promote(TIMER, 3)
     assert forecast(3) == (second.score, MIDNIGHT + 1) != second
+
+
+def test_new_versions_are_saved_but_not_live_until_the_switch_is_allowed(spark, odd_dir, stage):
+    inputs, registry, seen = Inputs(spark, odd_dir), ModelRegistry(stage), []
+
+    def look():
+        folder = registry.models
+        saved = [(folder / name / "model.json").exists() for name in folder.names()]
+        seen.append((saved, registry.is_ready()))
+
+    job = ModelRefresh(stage, inputs.lookups, 1, Boosting(max_rounds=1), before_switch=look)
+    job.update(job.narrow(inputs.actions), 0)
+    assert seen == [([True, True], False)] and registry.is_ready()

@@ -17,10 +17,7 @@ FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 QUOTING = r'\A"|"\z|"(")'
 
 # What a field must look like to be read as a number: no padding, no "nan", no type suffix.
-NUMBER_FORMATS = {
-    "bigint": r"\A[+-]?[0-9]++\z",
-    "double": r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
-}
+NUMBER_FORMAT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # A number pattern with room for the fraction of the smallest double.
 ALL_DIGITS = "0.0" + "#" * 339
@@ -40,9 +37,11 @@ def parse_field(text: Column, kind: str) -> Column:
     if kind == "string":
         return text
     value = text.try_cast(kind)
-    fits = text.rlike(NUMBER_FORMATS[kind])
     if kind == "double":
-        fits &= F.abs(value) < float("inf")
+        fits = text.rlike(NUMBER_FORMAT) & (F.abs(value) < float("inf"))
+    else:
+        # Beyond a sign and digits, the cast takes only padding. So it is enough to check both ends.
+        fits = text.between("+", ":") & F.substring(text, -1, 1).between("0", "9")
     return F.when(fits, value)
 
 

@@ -112,7 +112,8 @@ def scan_folder(
     address = folder.uri.split(":", 1)[1].lstrip("/")
     is_child = F.col("_metadata.file_path").endswith(F.concat(F.lit(f"/{address}/"), encoded_name))
     raw = reader.text(folder.path, lineSep="\n", recursiveFileLookup=True)
-    return raw.where(is_child & ~encoded_name.rlike(":|%3A")).select(
+    has_colon = encoded_name.contains(":") | encoded_name.contains("%3A")
+    return raw.where(is_child & ~has_colon).select(
         F.concat(F.lit(f"{label}/"), encoded_name).alias("encoded_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

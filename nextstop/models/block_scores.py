@@ -31,6 +31,22 @@ def all_predictions(boosters: Sequence[Booster], bins: Column, names: Sequence[s
     return F.arrow_udf(predict, ", ".join(f"{name} double" for name in names))(bins)
 
 
+def own_prediction(boosters: Sequence[Booster], bins: Column, booster_no: Column) -> Column:
+    """Each row's prediction by that one of the boosters which its `booster_no` names."""
+    task, models = boosters[0].task, [booster.trees for booster in boosters]
+    is_classifier, n_inputs = task.is_classifier, len(task.input_names)
+
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in _blocks(batches, n_inputs + 1):
+            predictions = np.empty(block.shape[1])
+            for no in np.unique(block[-1]):
+                own = np.flatnonzero(block[-1] == no)
+                predictions[own] = _predictions(is_classifier, models[no], block.take(own, axis=1))
+            yield pa.array(predictions)
+
+    return F.arrow_udf(predict, "double")(F.concat(bins, F.array(booster_no.cast("int"))))
+
+
 def _blocks(batches: Iterable[pa.Array], width: int) -> Iterator[np.ndarray]:
     """Arrays of `width` whole numbers each, as the columns of about `BLOCK_ROWS` rows at a time."""
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextstop.models.block_scores import own_prediction
 from nextstop.models.boosting import Booster
 from nextstop.models.curves import metrics_with, round_metrics
 from nextstop.models.ensemble import Ensemble
@@ -87,6 +88,11 @@ class Validation:
     def out_of_fold(self) -> DataFrame:
         """Every training row with the `prediction` of the model that did not see its fold."""
         bins, names = self.training.bins, self.model.task.input_names
+        if self.model.scores_by_columns:
+            boosters, fold = self.model.boosters, F.col("fold")
+            rows = self.training.rows.where(fold.isin(*range(len(boosters))))
+            prediction = own_prediction(boosters, bins.numbers(names), fold)
+            return rows.withColumn("prediction", prediction).drop(*bins.columns())
         rows = self.training.rows.withColumn(VECTOR, bins.vector(names))
         parts = [
             booster.with_prediction(rows.where(f"fold = {fold}"), "prediction", bins.numbers(names))

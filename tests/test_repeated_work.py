@@ -124,3 +124,14 @@ def test_bin_edges_reach_the_jvm_exactly_and_all_at_once(spark, monkeypatch):
     assert sum(calls) < len(edges) / 2
     expected = dict(zip(values, np.searchsorted(edges, values, "right") + 1))
     assert dict(binned.collect()) == {None: 1, **expected}
+
+
+def test_one_scan_scores_each_row_by_its_own_folds_model(training, many_trees, capsys):
+    vectors, expected = training.vectors(CLASSIFIER).where("line_id > 0"), {}
+    for fold, booster in enumerate(many_trees.model.boosters):
+        own = booster.with_prediction(vectors.where(f"fold = {fold}"), "prediction")
+        expected.update(own.select("line_id", "prediction").collect())
+    mixed = training.rows.withColumn("fold", F.expr("if(line_id > 0, fold, NULL)")).repartition(2)
+    scored = replace(many_trees, training=replace(training, rows=mixed)).out_of_fold()
+    assert plan_of(scored, capsys).count("Location: ") == 1
+    assert sorted(scored.select("line_id", "prediction").collect()) == sorted(expected.items())

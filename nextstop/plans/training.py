@@ -1,6 +1,9 @@
 """Train a classifier from typed tables, and score later days from the saved copy.
 
 Every column that the distance and courier lookups have beyond their keys becomes a feature.
+
+Given a `stage`, training and scoring keep the rows that they joined there. Describing the model on
+the same tables then counts those rows, and joins nothing again.
 """
 
 from __future__ import annotations
@@ -12,10 +15,15 @@ from nextstop.models.explain import explain_with_saved
 from nextstop.models.next_action import score_with_saved, train_and_save
 from nextstop.models.settings import NEXT_ACTION, Boosting
 from nextstop.operators.features import features_from_actions, join_lookups
+from nextstop.operators.joins import union_tables
 from nextstop.operators.samples import filter_split, pending_candidates
 from nextstop.schemas import CANDIDATE, STOP, TRAIN
 from nextstop.sources.inputs import Lookups
 from nextstop.sources.scratch import scratch_scope, scratch_table
+from nextstop.sources.tables import Stage
+
+JOINED_TABLES = ("train_features", "test_features")
+TRAIN_FEATURES, TEST_FEATURES = JOINED_TABLES
 
 
 @scratch_scope()
@@ -25,18 +33,26 @@ def train_from_tables(
     model_path: str,
     boosting: Boosting = Boosting(),
     validated: bool = False,
+    stage: Stage | None = None,
 ) -> Ensemble:
     """Learn from the train waves, and save the model with its features and their vocabularies."""
     features = features_from_actions(filter_split(_bare(actions), TRAIN), lookups)
-    features = scratch_table(features, "features")
+    if stage:
+        features = stage.overwrite(TRAIN_FEATURES, features)
+    else:
+        features = scratch_table(features, "features")
     train_and_save(features, model_path, boosting, NEXT_ACTION.on_all(features), validated)
     return Ensemble.load(actions.sparkSession, model_path)
 
 
 @scratch_scope()
-def score_from_tables(actions: DataFrame, lookups: Lookups, model_path: str, output: str) -> None:
+def score_from_tables(
+    actions: DataFrame, lookups: Lookups, model_path: str, output: str, stage: Stage | None = None
+) -> None:
     """Write every pending candidate's score and rank, by day. A lacking feature is refused."""
     features = join_lookups(pending_candidates(_bare(actions)), lookups)
+    if stage:
+        features = stage.overwrite(TEST_FEATURES, features)
     scores = score_with_saved(actions.sparkSession, model_path, features)
     scores.hint("rebalance", "file_date").write.parquet(output, partitionBy="file_date")
 
@@ -50,9 +66,13 @@ def explain_from_tables(actions: DataFrame, lookups: Lookups, model_path: str, o
 
 
 @scratch_scope()
-def describe_saved_model(actions: DataFrame, lookups: Lookups, model_path: str) -> DataFrame:
+def describe_saved_model(
+    actions: DataFrame, lookups: Lookups, model_path: str, stage: Stage | None = None
+) -> DataFrame:
     """The features of a saved model, how well these tables fill them, and its splits on each."""
     model = Ensemble.load(actions.sparkSession, model_path)
+    if stage and all(stage.table(name).exists() for name in JOINED_TABLES):
+        return model.describe_features(union_tables(*map(stage.read, JOINED_TABLES)))
     return model.describe_features(features_from_actions(_bare(actions), lookups))
 
 

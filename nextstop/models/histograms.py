@@ -9,13 +9,14 @@ The fits of a validation grow their trees in step, so one pass over the rows ser
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from nextstop.models.draws import offered_inputs
 from nextstop.models.packed import Block, PackedFolds, PackedRows
@@ -45,8 +46,8 @@ class Rules(NamedTuple):
     seed: int
 
 
-# Per fit, its tree so far and the leaves whose histograms it needs.
-Wanted = Mapping[int, tuple[Tree, Sequence[int]]]
+# Per fit, the nodes of its tree so far and the leaves whose histograms it needs.
+Wanted = Mapping[int, tuple[Sequence[tuple], Sequence[int]]]
 
 
 def boost(rows: PackedRows, rules: Rules, earlier: Sequence[Tree], n_rounds: int) -> list[Tree]:
@@ -92,8 +93,24 @@ def _with_residuals(rules: Rules, round_no: int, block: Block) -> tuple:
     return bins, _residuals(rules.is_classifier, round_no, labels, margins), weights, None
 
 
-def _sum_partitions(blocks: RDD, count: Callable[[Iterable], np.ndarray]) -> np.ndarray:
-    parts = blocks.mapPartitions(lambda own: [_compact(count(own))])
+class _Serialized:
+    """Arrives in a task as the function. Its code is serialized once, and not for every job."""
+
+    def __init__(self, function: Callable) -> None:
+        self._code = _code_of(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._code,)
+
+
+@cache
+def _code_of(function: Callable) -> bytes:
+    return cloudpickle.dumps(function)
+
+
+def _sum_partitions(blocks: RDD, count: partial) -> np.ndarray:
+    compact, counter, arguments = _Serialized(_compact), _Serialized(count.func), count.args
+    parts = blocks.mapPartitions(lambda own: [compact(counter(*arguments, own))])
     if blocks.getNumPartitions() > MAX_COLLECTED_HISTOGRAMS:
         return _added([parts.treeReduce(lambda *both: _compact(_added(both)))])
     return _added(parts.collect())
@@ -129,8 +146,10 @@ def _grow_trees(
 ) -> list[Tree]:
     """Each fit's tree of a round, counted from 0. A level of all the trees takes one pass."""
     trees = {fit: _GrowingTree(rules, round_no) for fit in fits}
-    while wanted := {fit: (Tree(own.nodes), own.asked) for fit, own in trees.items() if own.asked}:
-        sums = iter(over_all_rows(partial(_histograms, rules, round_no, wanted)))
+    while growing := {fit: tree for fit, tree in trees.items() if tree.asked}:
+        # Plain tuples travel without the code of their classes.
+        wanted = {fit: (list(map(tuple, own.nodes)), own.asked) for fit, own in growing.items()}
+        sums = iter(over_all_rows(partial(_histograms, tuple(rules), round_no, wanted)))
         for fit, (_, node_nos) in wanted.items():
             trees[fit].add_level([next(sums) for _ in node_nos])
     return [Tree(tree.nodes) for tree in trees.values()]
@@ -178,18 +197,20 @@ class _GrowingTree:
 
 
 def _histograms(
-    rules: Rules, round_no: int, wanted: Wanted, blocks: Iterable[tuple[int, Block]]
+    settings: tuple, round_no: int, wanted: Wanted, blocks: Iterable[tuple[int, Block]]
 ) -> np.ndarray:
     """For each wanted leaf, the rows and the sum of their residuals per input and bin, `_paired`.
 
     One further input holds the sum of the squared residuals, in its first bin.
     """
+    rules = Rules(*settings)
+    trees = {fit: (Tree.of(nodes), node_nos) for fit, (nodes, node_nos) in wanted.items()}
     sizes = [len(node_nos) for _, node_nos in wanted.values()]
     sums = np.zeros((rules.n_inputs + 1, sum(sizes) * rules.n_bins), complex)
     shares = dict(zip(wanted, np.split(sums, np.cumsum(sizes) * rules.n_bins, axis=1)))
     for fit, block in blocks:
         if fit in wanted:
-            _count_block(rules, round_no, *wanted[fit], block, shares[fit])
+            _count_block(rules, round_no, *trees[fit], block, shares[fit])
     return sums.reshape(len(sums), -1, rules.n_bins).transpose(1, 0, 2)
 
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from nextstop.models import block_scores, curves, experiments, histograms
@@ -135,3 +136,21 @@ def test_one_scan_scores_each_row_by_its_own_folds_model(training, many_trees, c
     scored = replace(many_trees, training=replace(training, rows=mixed)).out_of_fold()
     assert plan_of(scored, capsys).count("Location: ") == 1
     assert sorted(scored.select("line_id", "prediction").collect()) == sorted(expected.items())
+
+
+@scratch_scope()
+def test_passes_over_many_partitions_do_not_serialize_their_code_again(spark, monkeypatch):
+    pack_everything(monkeypatch, 1000)
+    bins, labels, *_ = block = random_block()
+    rows = packed_rows(spark, bins, labels)
+    histograms.boost(rows, RULES._replace(depth=1), [], 1)
+    serialized, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def recording(pickler, part):
+        serialized.append(getattr(part, "__name__", None))
+        return reduce(pickler, part)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recording)
+    [tree] = histograms.boost(rows, RULES, [], 1)
+    assert serialized and not {"_histograms", "_compact", "Rules", "Tree", "Node"} & {*serialized}
+    assert [tree.nodes] == list(histograms._boost_partition(RULES, range(1), [block]))
